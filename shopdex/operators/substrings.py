@@ -65,4 +65,5 @@ def _look_up(texts: DataFrame, needles: DataFrame, group: Sequence[str]) -> Data
         .withColumn("_length", F.explode(F.coalesce("_lengths", F.array())))
         .withColumn("needle", F.left("_tail", "_length"))
     )
-    return lookup(cuts, needles.hint("merge"), [*group, "needle"], "inner")
+    bare = needles.drop("_needles", "_shortest", "_longest", "_spaced")
+    return lookup(cuts, bare.hint("merge"), [*group, "needle"], "inner")
