@@ -1,35 +1,27 @@
-"""What to fetch next, and how well the list of contact paths serves."""
+"""What to fetch next, and how well the list of contact paths serves. Both read ``crawl_sites``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.sites import CONTACT_PATHS, contact_pages
+from shopdex.crawl.sites import CONTACT_PATHS, HOME_TURNS, crawl_addresses
 from shopdex.functions import urls
-from shopdex.operators.keyed import lookup
+from shopdex.operators.columns import computed_once
 from shopdex.operators.ordered import number_sorted
 
 
-def plan_fetches(
-    crawled: DataFrame, responses: DataFrame, paths: Sequence[str] = CONTACT_PATHS
-) -> DataFrame:
-    """The next untried address of every crawled site without a phone, queued by host.
+def plan_fetches(crawled: DataFrame, paths: Sequence[str] = CONTACT_PATHS) -> DataFrame:
+    """The next untried address of every site without a phone, queued by host.
 
     Pages that more ``sites`` wait for get an earlier ``host_slot``. Failed fetches are not retried.
     """
-    contact_addresses = F.array(*[F.concat("origin", F.lit(path)) for path in paths])
-    addresses = F.when(F.col("reached"), contact_addresses).otherwise(F.array("site", "origin"))
-    options = (
-        crawled.where("phone IS NULL")
-        .withColumn("origin", urls.origin("site"))
-        .select("site", F.posexplode(addresses).alias("turn", "address"))
-        .select("site", "turn", urls.page_key("address").alias("page_key"))
-    )
+    turns = list(range(HOME_TURNS + len(paths)))
+    due = F.when(F.col("reached"), F.lit(turns[HOME_TURNS:])).otherwise(F.lit(turns[:HOME_TURNS]))
+    address = F.get(crawl_addresses(paths), F.array_min(F.array_except(due, "pages.turn")))
     wanted = (
-        lookup(options, responses.select("page_key"), ["page_key"], "anti")
-        .groupBy("site")
-        .agg(F.min_by("page_key", "turn").alias("page_key"))
+        computed_once(crawled.where("phone IS NULL"), page_key=urls.page_key(address))
+        .where("page_key IS NOT NULL")
         .groupBy("page_key", urls.host("site").alias("host"))
         .agg(F.count("*").alias("sites"))
         .withColumn("urgency", -F.col("sites"))
@@ -37,34 +29,27 @@ def plan_fetches(
     return number_sorted(wanted, ["host"], ["urgency", "page_key"], "host_slot").drop("urgency")
 
 
-def path_yield(
-    crawled: DataFrame, responses: DataFrame, paths: Sequence[str] = CONTACT_PATHS
-) -> DataFrame:
+def path_yield(crawled: DataFrame, paths: Sequence[str] = CONTACT_PATHS) -> DataFrame:
     """For each contact path: how many crawls got to it, found a page there, and won with it."""
-    answering = (
-        contact_pages(responses, paths)
-        .groupBy("origin")
-        .agg(F.collect_set("path_no").alias("answering"))
-    )
     searching = crawled.where("reached AND NOT found_at <=> 'home'").select(
-        urls.origin("site").alias("origin"),
-        F.array_position(F.lit(list(paths)), F.col("found_at")).alias("won_at"),
+        F.col("find.turn").alias("won_at"),
+        F.filter("pages", lambda page: page["ok"])["turn"].alias("answering"),
     )
 
     def figures(path_no: int, path: str) -> Column:
-        tried = F.isnull("won_at") | (F.col("won_at") >= path_no)
+        turn = HOME_TURNS + path_no - 1
+        tried = F.isnull("won_at") | (F.col("won_at") >= turn)
         return F.struct(
             F.lit(path_no).alias("path_no"),
             F.lit(path).alias("contact_path"),
             F.count_if(tried).alias("tried"),
-            F.count_if(tried & F.array_contains("answering", path_no)).alias("answered"),
-            F.count_if(F.col("won_at") == path_no).alias("wins"),
+            F.count_if(tried & F.array_contains("answering", turn)).alias("answered"),
+            F.count_if(F.col("won_at") == turn).alias("wins"),
         )
 
     per_path = F.array(*[figures(path_no, path) for path_no, path in enumerate(paths, start=1)])
     return (
-        lookup(searching, answering, ["origin"])
-        .agg(per_path.alias("paths"))
+        searching.agg(per_path.alias("paths"))
         .select(F.inline_outer("paths"))
         .withColumn("win_rate", F.try_divide("wins", "tried"))
     )

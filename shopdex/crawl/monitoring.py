@@ -1,16 +1,18 @@
 """How pages and hosts behave over time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import FETCH_ORDER, as_responses, is_ok
+from shopdex.crawl.responses import FETCH_ORDER, as_responses, is_ok, latest_responses
+from shopdex.crawl.sites import brand_sites, crawl_sites
 from shopdex.functions import markup, phones, urls
-from shopdex.functions.dates import utc_date, utc_week
+from shopdex.functions.dates import utc_date, utc_hour, utc_week
 from shopdex.functions.text import strip
 from shopdex.listings.cleaning import clean_listing
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup
-from shopdex.operators.ordered import greatest_before, scan_sorted
+from shopdex.operators.ordered import with_previous
+from shopdex.sources.host_rules import HostRules
 
 TIMEOUT_SECONDS = 12
 
@@ -22,27 +24,54 @@ QUANTILE_ACCURACY = 2000
 
 
 def outages(fetches: DataFrame) -> DataFrame:
-    """One row per run of consecutive failures of a page, with when it recovered, if it has."""
+    """One row per run of consecutive failures of a page, with when it recovered, if it has.
+
+    Runs are found hour by hour, so that a much-fetched page is spread over many tasks. Only the
+    runs at the two ends of each hour then need to be joined up.
+    """
+    ok = F.col("ok")
+    failure = F.when(~ok, F.struct(*FETCH_ORDER, "status"))
     attempts = as_responses(fetches).drop("final_url").distinct()
-    ok, moment = F.col("ok"), F.struct(*FETCH_ORDER)
-    # The failures of an outage, and the success that ends it, all follow the same success.
-    placed = scan_sorted(
-        attempts, ["page_key"], FETCH_ORDER, last_success=greatest_before(F.when(ok, moment))
-    )
-    stretches = placed.groupBy("last_success", "page_key").agg(
-        F.min(F.when(~ok, moment)).alias("start"),
-        F.count_if(~ok).alias("failures"),
-        F.max_by("status", F.when(~ok, moment)).alias("last_status"),
-        F.max(F.when(ok, F.col("fetched_at"))).alias("recovered_at"),
+    hourly = _join_failures(
+        attempts.select(
+            "page_key",
+            utc_hour("fetched_at").alias("hour"),
+            F.struct(*FETCH_ORDER).alias("moment"),
+            failure.alias("first"),
+            failure.alias("last"),
+            (~ok).cast("long").alias("failures"),
+            F.when(ok, F.col("fetched_at")).alias("recovered_at"),
+        )
     )
-    return stretches.where("failures > 0").select(
+    is_inside_hour = F.col("was_up") & F.isnotnull("recovered_at")
+    whole = _join_failures(hourly.withColumn("hour", F.when(is_inside_hour, F.col("hour"))))
+    return whole.where("failures > 0").selectExpr(
         "page_key",
-        F.col("start.fetch_id").alias("first_fetch_id"),
-        F.col("start.fetched_at").alias("started_at"),
+        "first.fetch_id AS first_fetch_id",
+        "first.fetched_at AS started_at",
         "failures",
-        "last_status",
+        "last.status AS last_status",
         "recovered_at",
-        F.isnotnull("last_success").alias("was_up"),
+        "was_up OR hour IS NOT NULL AS was_up",
+    )
+
+
+def _join_failures(stretches: DataFrame) -> DataFrame:
+    """Within each page and ``hour``, merge consecutive stretches up to one that ``recovered_at``."""
+    part = ["page_hash", "hour", "page_key"]
+    earlier = Window.partitionBy(*part).orderBy("moment").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        stretches.withColumn("page_hash", F.xxhash64("page_key"))
+        .withColumn("recoveries", F.count("recovered_at").over(earlier))
+        .groupBy(*part, "recoveries")
+        .agg(
+            F.min("moment").alias("moment"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("failures").alias("failures"),
+            F.max("recovered_at").alias("recovered_at"),
+        )
+        .withColumn("was_up", F.col("recoveries") > 0)
     )
 
 
@@ -54,8 +83,9 @@ def phone_changes(fetches: DataFrame) -> DataFrame:
         .select(urls.page_key("url").alias("page_key"), *FETCH_ORDER, "phone")
         .distinct()
     )
-    previous = greatest_before(F.struct(*FETCH_ORDER, "phone"))
-    compared = scan_sorted(sightings, ["page_key"], FETCH_ORDER, previous=previous)
+    compared = with_previous(
+        sightings, ["page_key"], FETCH_ORDER, utc_hour("fetched_at"), F.struct("fetched_at", "phone")
+    )
     return compared.where("previous.phone != phone").selectExpr(
         "fetch_id",
         "page_key",
@@ -66,22 +96,18 @@ def phone_changes(fetches: DataFrame) -> DataFrame:
     )
 
 
-def all_phones_fact() -> dict[str, Column]:
-    return {"phones": F.array_union(markup.tel_phones("html"), markup.text_phones("html"))}
-
-
-def phone_conflicts(listing: DataFrame, crawled: DataFrame, responses: DataFrame) -> DataFrame:
+def phone_conflicts(listing: DataFrame, fetches: DataFrame, rules: HostRules) -> DataFrame:
     """Listed phones that are nowhere on the page where the shop's site shows its number."""
-    shown = lookup(
-        crawled.where("phone IS NOT NULL").selectExpr("site", "phone AS site_phone", "fetch_id"),
-        responses.select("fetch_id", "phones"),
-        ["fetch_id"],
-    )
+    numbers = F.array_union(markup.tel_phones("html"), markup.text_phones("html"))
+    pages = latest_responses(fetches, phones=numbers).withColumn("phone", F.get("phones", 0))
     listed = computed_once(
         clean_listing(listing, ["website", "phone"]),
         site=urls.canonical("website"),
         listed_phone=phones.standard_phone("phone"),
     ).dropna(subset=["site", "listed_phone"])
+    shown = crawl_sites(brand_sites(listed, rules), pages.where("ok")).selectExpr(
+        "site", "phone AS site_phone", "fetch_id", "find.phones"
+    )
     return (
         lookup(listed, shown, ["site"], "inner")
         .where(~F.array_contains("phones", F.col("listed_phone")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import with_page
+from shopdex.crawl.responses import with_site_page
 from shopdex.crawl.sites import distinct_websites
 from shopdex.functions import markup, urls
 from shopdex.listings.cleaning import clean_listing
@@ -37,9 +37,8 @@ def platform_fact(rules: HostRules) -> dict[str, Column]:
 
 def detect_platforms(listing: DataFrame, responses: DataFrame, rules: HostRules) -> DataFrame:
     """Add ``platform`` and its ``evidence``: the website's own host, or else its page."""
-    addresses = urls.canonical("website"), urls.origin("website")
     pages = responses.select("page_key", "ok", "platform_rule")
-    visited = with_page(distinct_websites(listing), pages, "page", *addresses).withColumn(
+    visited = with_site_page(distinct_websites(listing), pages).withColumn(
         "own_rule", _first_rule(F.array(urls.host("website")), rules)
     )
     evidence = F.when(F.isnotnull("own_rule"), "website").when(

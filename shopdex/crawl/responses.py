@@ -7,14 +7,16 @@ are read, as named facts, and only those facts are shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.functions import markup, urls
-from shopdex.functions.text import null_if_empty, strip
+from shopdex.functions import arrays, markup, urls
+from shopdex.functions.text import strip_to_null
 from shopdex.operators.keyed import last_per_key, lookup
 from shopdex.sources.host_rules import HostRules
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 FIRST_ERROR_STATUS = 400
 
+_BOOKKEEPING = ("page_key", "fetched_at", "status")
+
 
 def is_ok() -> Column:
     return F.coalesce(F.col("status") < FIRST_ERROR_STATUS, F.lit(False))
@@ -22,7 +24,7 @@ def is_ok() -> Column:
 
 def final_url() -> Column:
     """Where a fetch ended up after redirects."""
-    return F.coalesce(null_if_empty(strip("final_url")), "url")
+    return F.coalesce(strip_to_null("final_url"), "url")
 
 
 def as_responses(fetches: DataFrame, **facts: Column) -> DataFrame:
@@ -53,19 +55,38 @@ def hop_facts(rules: HostRules) -> dict[str, Column]:
     def leads_to_brand(href: Column) -> Column:
         return urls.is_http(href) & ~rules.match(urls.host(href), "directory", "crawl_ban")
 
-    brand_link = F.get(F.filter(markup.links("html"), leads_to_brand), 0)
+    brand_link = arrays.first_where(markup.links("html"), leads_to_brand)
     on_directory = rules.match(F.lower("url"), "directory")
     return {**phone_fact(), "brand_link": F.when(on_directory, brand_link)}
 
 
-def with_page(rows: DataFrame, responses: DataFrame, name: str, *addresses: Column) -> DataFrame:
-    """Add as the struct ``name`` the good response for the first of the addresses that has one."""
-    details = [c for c in responses.columns if c not in ("page_key", "fetched_at", "status", "ok")]
-    pages = responses.where("ok").select(
-        F.col("page_key").alias("_page_key"), F.struct(*details).alias("_page")
+def try_addresses(rows: DataFrame, responses: DataFrame, addresses: Column) -> DataFrame:
+    """Add to distinct rows ``pages``: the responses to those of their addresses that were fetched.
+
+    ``addresses`` is a short array. The pages keep its order, and ``turn`` is each one's place in
+    it, from 0. All turns are looked up in one join, so the responses are read only once.
+    """
+    tries = rows.select("*", F.posexplode_outer(addresses).alias("turn", "page_key"))
+    details = F.struct(*[column for column in responses.columns if column not in _BOOKKEEPING])
+    answered = lookup(
+        tries.withColumn("page_key", urls.page_key("page_key")),
+        responses.select("page_key", details.alias("response")),
+        ["page_key"],
     )
-    for attempt, address in enumerate(addresses):
-        found = lookup(rows.withColumn("_page_key", urls.page_key(address)), pages, ["_page_key"])
-        page = F.coalesce(name, "_page") if attempt else F.col("_page")
-        rows = found.withColumn(name, page).drop("_page_key", "_page")
-    return rows
+    page = F.when(F.isnotnull("response"), F.struct("turn", "response.*"))
+    return (
+        answered.where("response IS NOT NULL OR coalesce(turn, 0) = 0")
+        .groupBy(*rows.columns)
+        .agg(F.sort_array(F.collect_list(page)).alias("pages"))
+    )
+
+
+def with_page(rows: DataFrame, responses: DataFrame, *addresses: Column) -> DataFrame:
+    """Add to distinct rows ``page``: the good response for the first address that has one."""
+    tried = try_addresses(rows, responses.where("ok"), F.array(*addresses))
+    return tried.select(*rows.columns, F.get("pages", 0).alias("page"))
+
+
+def with_site_page(websites: DataFrame, responses: DataFrame) -> DataFrame:
+    """``with_page`` for each ``website`` in canonical form, else for its origin."""
+    return with_page(websites, responses, urls.canonical("website"), urls.origin("website"))

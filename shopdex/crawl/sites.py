@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import with_page
-from shopdex.functions import urls
+from shopdex.crawl.responses import try_addresses, with_page
+from shopdex.functions import ColumnOrName, arrays, urls
 from shopdex.listings.cleaning import clean_listing
 from shopdex.listings.websites import with_website
 from shopdex.operators.columns import computed_once
-from shopdex.operators.keyed import first_per_key, lookup
+from shopdex.operators.keyed import lookup
 from shopdex.sources.host_rules import HostRules
 from shopdex.sources.workspace import materialize
 
@@ -30,6 +30,7 @@ CONTACT_PATHS = (
     "/about-us",
 )
 HOME_VISIT_PATHS = tuple(path for path in CONTACT_PATHS if not path.startswith("/store"))
+HOME_TURNS = 2
 
 # The endings tried after a shop's name when a domain is guessed, and their stand-ins under the
 # reserved example domains, with which a guess cannot name a stranger's site.
@@ -52,27 +53,15 @@ def brand_sites(listing: DataFrame, rules: HostRules) -> DataFrame:
     return own.select(urls.canonical("website").alias("site")).distinct()
 
 
-def contact_pages(responses: DataFrame, paths: Sequence[str] = CONTACT_PATHS) -> DataFrame:
-    """The good responses for contact paths, with their ``origin``, ``path`` and ``path_no``.
-
-    Reading the paths off the pages spares multiplying every site by the list of paths.
-    """
-    split = computed_once(
-        responses.where("ok"), origin=F.regexp_extract("page_key", urls.ORIGIN, 0)
-    ).withColumn("path", F.substr("page_key", F.length("origin") + 1))
-    path_no = F.array_position(F.lit(list(paths)), F.col("path")).cast("int")
-    return split.where(F.col("path").isin(*paths)).withColumn("path_no", path_no)
+def contact_addresses(site: ColumnOrName, paths: Sequence[str]) -> Column:
+    """The contact pages at a site's origin."""
+    origins = F.array_repeat(urls.origin(site), len(paths))
+    return F.zip_with(origins, F.lit(list(paths)), lambda origin, path: F.concat(origin, path))
 
 
-def _with_contact_page(
-    rows: DataFrame, responses: DataFrame, site: str, paths: Sequence[str]
-) -> DataFrame:
-    """Add as ``contact`` the first contact page with a phone at the origin of ``site``."""
-    showing = contact_pages(responses.where("phone IS NOT NULL"), paths).select(
-        "origin", "path_no", F.struct("path", "phone", "fetch_id").alias("contact")
-    )
-    first = first_per_key(showing, ["origin"], ["path_no"]).drop("path_no")
-    return lookup(rows.withColumn("origin", urls.origin(site)), first, ["origin"]).drop("origin")
+def crawl_addresses(paths: Sequence[str] = CONTACT_PATHS) -> Column:
+    """What is tried for a ``site``: itself and its origin, the ``HOME_TURNS``, then the paths."""
+    return F.concat(F.array("site", urls.origin("site")), contact_addresses("site", paths))
 
 
 def crawl_sites(
@@ -80,20 +69,30 @@ def crawl_sites(
 ) -> DataFrame:
     """Look for a phone on each canonical ``site``, else its origin, and then on its contact pages.
 
-    Adds ``reached``, ``final_site``, ``phone``, ``found_at`` and the ``fetch_id`` that showed it.
+    Adds ``reached``, ``final_site``, ``phone``, ``found_at`` and the ``fetch_id`` that showed it,
+    as well as the ``pages`` of all ``crawl_addresses`` and the one among them that is the ``find``.
     """
-    rows = with_page(sites, responses, "home", F.col("site"), urls.origin("site"))
-    rows = _with_contact_page(rows, responses, "site", paths)
-    at_home = F.struct(F.lit("home").alias("path"), "home.phone", "home.fetch_id")
+    home = arrays.first_where("pages", lambda page: (page["turn"] < HOME_TURNS) & page["ok"])
+    contact = arrays.first_where(
+        "pages", lambda page: (page["turn"] >= HOME_TURNS) & page["phone"].isNotNull()
+    )
     reached = F.isnotnull("home")
-    found = F.when(F.isnotnull("home.phone"), at_home).when(reached, F.col("contact"))
-    return rows.select(
+    places = F.lit(["home"] * HOME_TURNS + list(paths))
+    visited = computed_once(
+        try_addresses(sites, responses, F.when(F.isnotnull("site"), crawl_addresses(paths))),
+        home=home,
+        contact=contact,
+    )
+    find = F.when(F.isnotnull("home.phone"), F.col("home")).when(reached, F.col("contact"))
+    return visited.withColumn("find", find).select(
         *sites.columns,
         reached.alias("reached"),
         F.coalesce(urls.canonical("home.final_url"), "site").alias("final_site"),
-        found["phone"].alias("phone"),
-        found["path"].alias("found_at"),
-        found["fetch_id"].alias("fetch_id"),
+        "find.phone",
+        F.get(places, "find.turn").alias("found_at"),
+        "find.fetch_id",
+        "pages",
+        "find",
     )
 
 
@@ -108,28 +107,33 @@ def follow_websites(
     A brand's site is crawled. A directory page gives its own phone, or leads on to the
     ``brand_site`` it links to, which is crawled in its place; ``outcome`` tells which.
     """
-    outcome = (
-        F.when(~is_directory("website", rules), "brand")
-        .when(F.isnull("listed"), "unreachable")
-        .when(F.isnotnull("listed.phone"), "directory_phone")
-        .when(F.isnull("listed.brand_link"), "no_brand")
-        .otherwise("hopped")
+    directory_pages = responses.where(F.col("ok") & rules.match(F.lower("page_key"), "directory"))
+    listed = lookup(
+        websites.withColumn("page_key", urls.page_key("website")),
+        directory_pages.select("page_key", "ok", "phone", "brand_link"),
+        ["page_key"],
     )
-    on_directories = responses.where(rules.match(F.lower("page_key"), "directory"))
-    rows = with_page(websites, on_directories, "listed", F.col("website"))
-    brand_site = F.when(F.col("outcome") == "hopped", urls.canonical("listed.brand_link"))
-    rows = (
-        rows.withColumn("outcome", outcome)
-        .withColumn("brand_site", brand_site)
-        .withColumn("site", F.coalesce("brand_site", urls.canonical("website")))
+    outcome = F.col("outcome")
+    brand_site = F.when(outcome == "hopped", urls.canonical("brand_link"))
+    routed = listed.withColumn(
+        "outcome",
+        F.when(~is_directory("website", rules), "brand")
+        .when(F.isnull("ok"), "unreachable")
+        .when(F.isnotnull("phone"), "directory_phone")
+        .when(F.isnull("brand_link"), "no_brand")
+        .otherwise("hopped"),
+    ).select(
+        "website",
+        "outcome",
+        F.when(outcome == "directory_phone", F.col("phone")).alias("directory_phone"),
+        F.when(outcome == "brand", urls.canonical("website")).otherwise(brand_site).alias("site"),
     )
-    crawled = F.col("outcome").isin("brand", "hopped")
-    return crawl_sites(rows, responses.drop("brand_link"), paths).select(
+    return crawl_sites(routed, responses.where("ok").drop("brand_link"), paths).select(
         "website",
         "outcome",
-        "brand_site",
-        F.when(crawled, F.col("final_site")).otherwise(F.col("website")).alias("final_site"),
-        F.when(crawled, F.col("phone")).otherwise(F.col("listed.phone")).alias("phone"),
+        F.when(outcome == "hopped", F.col("site")).alias("brand_site"),
+        F.coalesce("final_site", "website").alias("final_site"),
+        F.coalesce("phone", "directory_phone").alias("phone"),
     )
 
 
@@ -140,12 +144,15 @@ def visit_home_pages(
 
     Unlike in ``crawl_sites``, contact pages are sought where the home page redirected to.
     """
-    addresses = urls.origin("website"), urls.canonical("website")
-    homes = with_page(websites, responses, "home", *addresses).where("home IS NOT NULL")
-    return _with_contact_page(homes, responses, "home.final_url", paths).select(
-        "website",
-        F.col("home.final_url").alias("final_site"),
-        F.coalesce("home.phone", "contact.phone").alias("phone"),
+    homes = (
+        with_page(websites, responses, urls.origin("website"), urls.canonical("website"))
+        .where("page IS NOT NULL")
+        .selectExpr("website", "page.final_url AS final_site", "page.phone")
+    )
+    showing = responses.where("phone IS NOT NULL").select("page_key", "phone")
+    further = F.when(F.isnull("phone"), contact_addresses("final_site", paths))
+    return try_addresses(homes, showing, further).select(
+        "website", "final_site", F.coalesce("phone", F.get("pages.phone", 0)).alias("phone")
     )
 
 
@@ -189,14 +196,10 @@ def guess_domains(listing: DataFrame, responses: DataFrame, endings: Sequence[st
     usable = F.isnull("website") & (F.length(letters) >= SHORTEST_SLUG)
     rows = computed_once(clean_listing(listing), slug=F.when(usable, letters))
     addresses = [F.concat(F.lit("https://"), "slug", F.lit(ending)) for ending in endings]
-    tries = (
-        rows.select("slug")
-        .dropna()
-        .distinct()
-        .select("slug", F.posexplode(F.array(*addresses)).alias("attempt", "guess"))
+    slugs = rows.select("slug").dropna().distinct()
+    guesses = with_page(slugs, responses.select("page_key", "ok"), *addresses).select(
+        "slug", F.get(F.array(*addresses), "page.turn").alias("guess")
     )
-    answering = with_page(tries, responses, "page", F.col("guess")).where("page IS NOT NULL")
-    guesses = answering.groupBy("slug").agg(F.min_by("guess", "attempt").alias("guess"))
     return lookup(rows, guesses, ["slug"]).withColumn("website", F.coalesce("website", "guess"))
 
 

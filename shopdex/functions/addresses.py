@@ -4,19 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
-from shopdex.functions.text import SPACE, literal_pattern, null_if_empty, strip
+from shopdex.functions.text import SPACE, first_match, literal_pattern, null_if_empty, strip_to_null
 
 DEFAULT_STATE = "NJ"
+ADDRESS_COLUMNS = ("street", "city", "state", "zip")
 
 _WORD = r"\p{L}\p{N}_"
-_LONE_ZIP = rf"(?<![{_WORD}])[0-9]{{5}}(?![{_WORD}])"
+_LONE_ZIP = f"(?<![{_WORD}])[0-9]{{5}}(?![{_WORD}])"
 
 
 def _address_pattern(state: str) -> str:
     """``street, city, ST zip`` with an optional zip; more text, such as a country, may follow."""
     return (
         rf"^([^\n]+?){SPACE}*+,{SPACE}*([A-Za-z'.\-{SPACE}]++),"
-        rf"{SPACE}*+({literal_pattern(state)}){SPACE}*+([0-9]{{5}})?"
+        f"{SPACE}*+({literal_pattern(state)}){SPACE}*+([0-9]{{5}})?"
     )
 
 
@@ -35,29 +36,27 @@ def is_address_line(line: Column, state: str = DEFAULT_STATE) -> Column:
     return line.contains(state) & (line.contains(f", {state}") | with_zip)
 
 
-def address_parts(line: ColumnOrName, state: str = DEFAULT_STATE) -> dict[str, Column]:
-    """Street, city, state and zip of a line; all null if it does not read as an address."""
-    street, city, code, zip_code = _groups(line, _address_pattern(state))
-    return {
-        "street": null_if_empty(F.btrim(street, F.lit(" ,"))),
-        "city": null_if_empty(F.btrim(city, F.lit(" ,"))),
-        "state": null_if_empty(code),
-        "zip": null_if_empty(zip_code),
-    }
-
-
 def is_strict_address(line: Column, state: str = DEFAULT_STATE) -> Column:
     return line.contains(state) & line.rlike(_strict_pattern(state))
 
 
+def address_parts(line: ColumnOrName, state: str = DEFAULT_STATE) -> dict[str, Column]:
+    """Street, city, state and zip of a line; all null if it does not read as an address."""
+    parts = _groups(line, _address_pattern(state))
+    return {name: null_if_empty(F.btrim(part, F.lit(" ,"))) for name, part in parts.items()}
+
+
 def strict_address_parts(line: ColumnOrName, state: str = DEFAULT_STATE) -> dict[str, Column]:
     """The untrimmed parts of a line for which ``is_strict_address`` holds."""
-    street, city, code, zip_code = _groups(line, _strict_pattern(state))
-    return {"street": street, "city": city, "state": code, "zip": null_if_empty(zip_code)}
+    parts = _groups(line, _strict_pattern(state))
+    return {name: null_if_empty(part) for name, part in parts.items()}
 
 
-def _groups(line: ColumnOrName, pattern: str) -> list[Column]:
-    return [F.regexp_extract(line, pattern, group) for group in (1, 2, 3, 4)]
+def _groups(line: ColumnOrName, pattern: str) -> dict[str, Column]:
+    return {
+        name: F.regexp_extract(line, pattern, group)
+        for group, name in enumerate(ADDRESS_COLUMNS, start=1)
+    }
 
 
 def split_street(line: ColumnOrName) -> Column:
@@ -71,9 +70,9 @@ def split_city(line: ColumnOrName) -> Column:
 
 
 def _comma_piece(line: ColumnOrName, place: int) -> Column:
-    return null_if_empty(strip(F.try_element_at(F.split(line, ","), F.lit(place))))
+    return strip_to_null(F.try_element_at(F.split(line, ","), F.lit(place)))
 
 
 def standard_zip(zip_code: ColumnOrName) -> Column:
     """Five digits, undoing a read as a number (``7304.0`` was ``07304``); null for other text."""
-    return F.lpad(F.regexp_substr(zip_code, F.lit(r"^[0-9]{4,5}(?=(?:\.0)?\z)")), 5, "0")
+    return F.lpad(first_match(zip_code, r"^([0-9]{4,5})(?:\.0)?\z"), 5, "0")

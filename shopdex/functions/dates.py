@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
 
+_SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86_400
 
 
+def utc_hour(moment: ColumnOrName) -> Column:
+    """Whole hours since 1970."""
+    return F.floor(F.unix_seconds(moment) / _SECONDS_PER_HOUR)
+
+
 def utc_date(moment: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
 

@@ -2,14 +2,18 @@
 
 Markup is read left to right without building a tree, so a broken page costs no more than a
 sound one. A comment, script, style or tag that is never closed runs to the end of the page.
+
+Repeated groups are possessive (``*+``). Java keeps a stack frame for each turn of any other kind
+of group, which a long page would overflow.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopdex.functions import ColumnOrName
-from shopdex.functions.phones import first_written_phone, standard_phone, written_phones
-from shopdex.functions.text import SPACE, squeeze, strip
+from shopdex.functions import ColumnOrName, phones
+from shopdex.functions.text import SPACE, squeeze, strip_to_null
 
 # The character entities that are decoded. The ampersand is last, so nothing is decoded twice.
 ENTITIES = {
@@ -29,22 +33,26 @@ LINE_TAGS = (
     "title tr ul"
 ).split()
 
-NAME_END = rf"(?=[{SPACE}/>]|\z)"
+
+def tag_name(*names: str) -> str:
+    """A pattern for one of the names as the whole name of a tag, in any case."""
+    return rf"(?i:{'|'.join(names)})(?=[{SPACE}/>]|\z)"
+
+
+def _raw_element(name: str) -> str:
+    return f"{tag_name(name)}(?:[^<]+|<(?!/{tag_name(name)}))*+(?:<[^>]*>?)?"
+
 
 # Each of these patterns continues after an opening "<".
-_COMMENT = r"!--(?s:.*?)(?:-->|\z)"
-_SCRIPT = rf"(?i:script){NAME_END}(?s:.*?)(?:</(?i:script){NAME_END}[^>]*+>?|\z)"
-_STYLE = rf"(?i:style){NAME_END}(?s:.*?)(?:</(?i:style){NAME_END}[^>]*+>?|\z)"
-_HIDDEN = f"{_COMMENT}|{_SCRIPT}|{_STYLE}"
-_TAG = r"[A-Za-z/!][^>]*+>?"
+_COMMENT = "!--(?:[^-]+|-(?!->))*+(?:-->)?"
+_HIDDEN = f"(?=[!sS])(?:{_COMMENT}|{_raw_element('script')}|{_raw_element('style')})"
+_TAG = "[A-Za-z/!][^>]*>?"
+
+_MARKUP = f"<(?>{_HIDDEN}|{_TAG})"
 
-_EQUALS = rf"{SPACE}*+={SPACE}*+"
-_OTHER_ATTRIBUTE = (
-    rf"(?!(?i:href)(?:[{SPACE}/=>]|\z))[^{SPACE}/>][^{SPACE}/=>]*+"
-    rf"""(?:{_EQUALS}(?:"[^">]*+"?|'[^'>]*+'?|[^{SPACE}>]*+))?"""
-)
-_VALUE = rf"""["']?+((?<=")[^">]*+(?=")|(?<=')[^'>]*+(?=')|(?<!["'])[^{SPACE}>]++)"""
-_ANCHOR = rf"[aA]{NAME_END}(?:[{SPACE}/]++|{_OTHER_ATTRIBUTE})*+(?i:href){_EQUALS}{_VALUE}[^>]*+>?"
+# Markup reads as a space, so it may stand wherever a number allows one.
+_PHONE = phones.phone_pattern(f"{phones.SEPARATOR}|&nbsp;|{_MARKUP}")
+_NEXT_PHONE = f"(?:{_MARKUP}|[^<{phones.OPENERS}]+|(?!{_PHONE}).)*+({_PHONE})?"
 
 
 def decode_entities(text: Column) -> Column:
@@ -55,58 +63,74 @@ def decode_entities(text: Column) -> Column:
 
 def without_hidden(html: ColumnOrName) -> Column:
     """The page with each comment, script and style reduced to an empty tag, ``<!>``."""
-    return F.regexp_replace(html, rf"\G((?:[^<]++|<(?!{_HIDDEN})(?:{_TAG})?)*+)<(?:{_HIDDEN})", "$1<!>")
+    shown = f"(?:[^<]+|<(?!{_HIDDEN})(?:{_TAG})?)*+"
+    return F.regexp_replace(html, rf"\G({shown})<{_HIDDEN}", "$1<!>")
 
 
-def _without_tags(html: ColumnOrName) -> Column:
-    return F.regexp_replace(html, f"<(?:{_HIDDEN}|{_TAG})", " ")
+def without_markup(html: ColumnOrName) -> Column:
+    """The page with a space for each run of markup; entities and white space are left alone."""
+    return F.regexp_replace(html, f"{_MARKUP}(?:{_MARKUP})*+", " ")
 
 
 def visible_text(html: ColumnOrName) -> Column:
     """What a visitor can read, title included, on one line."""
-    return squeeze(decode_entities(_without_tags(html)))
+    return squeeze(decode_entities(without_markup(html)))
 
 
-def text_lines(html: ColumnOrName, line_tags: list[str] = LINE_TAGS) -> Column:
+def text_lines(html: ColumnOrName, line_tags: Sequence[str] = LINE_TAGS) -> Column:
     """The non-empty lines of a page. Line breaks in the source are ordinary white space."""
     flat = F.replace(html, F.lit("\n"), F.lit(" "))
-    line_end = rf"/?(?i:{'|'.join(line_tags)}){NAME_END}[^>]*+>?"
-    one_line = rf"((?:[^<]++|<(?!{line_end})(?:{_HIDDEN}|{_TAG})?)*+)(?:<{line_end})?"
+    line_end = f"</?{tag_name(*line_tags)}[^>]*>?"
+    one_line = f"((?:[^<]+|(?!{line_end})(?:{_MARKUP}|<))*+)(?:{line_end})*+"
     marked_up = F.array_join(F.regexp_extract_all(flat, F.lit(one_line), 1), "\n")
-    text = decode_entities(F.regexp_replace(marked_up, f"<(?:{_HIDDEN}|{_TAG})", ""))
-    blank = rf"[{SPACE}&&[^\n]]"
-    squeezed = F.regexp_replace(text, rf"{blank}(?:{blank}++|(?<! ))", " ")
+    text = decode_entities(F.regexp_replace(marked_up, _MARKUP, ""))
+    blank = rf"{SPACE}(?<!\n)"
+    squeezed = F.regexp_replace(text, f"{blank}(?:(?:{blank})++|(?<! ))", " ")
     return F.regexp_extract_all(squeezed, F.lit(r"[^ \n](?:[^\n]*[^ \n])?"), 0)
 
 
+def attribute_values(html: ColumnOrName, tag: str, attribute: str) -> Column:
+    """The decoded, stripped, non-empty values of an attribute on all tags of a name, in order."""
+    equals = f"{SPACE}*+={SPACE}*+"
+    other_attribute = (
+        rf"(?!(?i:{attribute})(?:[{SPACE}/=>]|\z))[^{SPACE}/>][^{SPACE}/=>]*+"
+        f"""(?:{equals}(?:"[^">]*"?|'[^'>]*'?|[^{SPACE}>]*))?"""
+    )
+    # A value is double-quoted, single-quoted or bare. Look-behinds let one group hold all three.
+    value = f"""["']?+((?<=")[^">]*(?=")|(?<=')[^'>]*(?=')|(?<!["'])[^{SPACE}>]+)"""
+    wanted = f"(?:[{SPACE}/]+|{other_attribute})*+(?i:{attribute}){equals}{value}"
+    up_to_tag = f"(?:[^<]+|(?!<{tag_name(tag)})(?:{_MARKUP}|<))*+"
+    per_tag = f"{up_to_tag}(?:<{tag_name(tag)}(?:{wanted})?[^>]*>?)?"
+    raw = F.array_remove(F.regexp_extract_all(html, F.lit(per_tag), 1), "")
+    return F.array_compact(F.transform(raw, lambda text: strip_to_null(decode_entities(text))))
+
+
 def links(html: ColumnOrName) -> Column:
     """The targets of a page's ``a`` tags in page order, with repeats, not resolved."""
-    per_tag = F.regexp_extract_all(html, F.lit(f"<(?:{_HIDDEN}|{_ANCHOR}|{_TAG})"), 1)
-    decoded = F.transform(F.array_remove(per_tag, ""), lambda href: strip(decode_entities(href)))
-    return F.array_remove(decoded, "")
+    return attribute_values(html, "a", "href")
 
 
 def tel_phones(html: ColumnOrName) -> Column:
     """The standard numbers of a page's ``tel:`` links in page order."""
     tel_links = F.filter(links(html), lambda href: href.startswith("tel:"))
-    numbers = F.array_compact(F.transform(tel_links, standard_phone))
+    numbers = F.array_compact(F.transform(tel_links, phones.standard_phone))
     return F.when(F.contains(html, F.lit("tel:")), numbers).otherwise(F.array())
 
 
-def _phone_text(html: ColumnOrName) -> Column:
-    """The visible text as far as it matters to numbers, which allow any white space in them."""
-    return F.replace(_without_tags(html), F.lit("&nbsp;"), F.lit(" "))
-
-
 def text_phones(html: ColumnOrName) -> Column:
     """The standard numbers in a page's visible text, left to right."""
-    return F.transform(written_phones(_phone_text(html)), standard_phone)
+    written = F.regexp_extract_all(html, F.lit(_NEXT_PHONE), 1)
+    return F.transform(F.array_remove(written, ""), _standard_phone)
 
 
 def first_phone(html: ColumnOrName) -> Column:
     """The number a page is best reached by: its first ``tel:`` link, else the first in its text."""
-    in_text = F.transform(F.array(first_written_phone(_phone_text(html))), standard_phone)
-    return F.coalesce(F.get(tel_phones(html), 0), F.get(in_text, 0))
+    in_text = _standard_phone(F.regexp_extract(html, _NEXT_PHONE, 1))
+    return F.coalesce(F.get(tel_phones(html), 0), in_text)
+
+
+def _standard_phone(written: Column) -> Column:
+    return phones.standard_phone(without_markup(written))
 
 
 def linked_hosts(html: ColumnOrName) -> Column:

@@ -1,36 +1,49 @@
 """North American phone numbers."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
-from shopdex.functions.text import SPACE
+from shopdex.functions.text import SPACE, first_match
+
+# What a number can begin with, and what may stand between its parts.
+OPENERS = f"+({digits}"
+SEPARATOR = rf"[{SPACE}\-.)]"
+
+
+def phone_pattern(separator: str = SEPARATOR) -> str:
+    """A number in running text: optional country code, area code, exchange and line."""
+    gap = f"(?:{separator})*+"
+    return rf"(?:\+?1{gap})?\(?[0-9]{{3}}{gap}[0-9]{{3}}{gap}[0-9]{{4}}"
+
+
+PHONE = phone_pattern()
 
-# A number in running text: optional country code, area code, exchange and line. The look-ahead
-# changes no match; it lets the scan pass over letters quickly.
-_GAP = rf"[{SPACE}\-.)]*+"
-PHONE = rf"(?=[+(0-9])(?:\+?1{_GAP})?\(?[0-9]{{3}}\)?{_GAP}[0-9]{{3}}{_GAP}[0-9]{{4}}"
+# Passing over text in runs is several times faster than trying for a number at every character.
+_UP_TO_NEXT_PHONE = f"(?:[^{OPENERS}]+|(?!{PHONE}).)*+"
 
 
 def standard_phone(text: ColumnOrName) -> Column:
     """``(ddd) ddd-dddd`` if the text holds ten digits after an optional leading 1, else null."""
-    digits = F.regexp_replace(text, "[^0-9]+", "")
-    number = r"^1?([0-9]{3})([0-9]{3})([0-9]{4})$"
-    return F.when(digits.rlike(number), F.regexp_replace(digits, number, "($1) $2-$3"))
+    number = first_match(F.regexp_replace(text, "[^0-9]+", ""), "^1?(.{10})$")
+    return F.regexp_replace(number, "^(...)(...)", "($1) $2-")
 
 
 def written_phones(text: ColumnOrName) -> Column:
     """All numbers in the text, as written, left to right."""
-    return F.regexp_extract_all(text, F.lit(PHONE), 0)
+    found = F.regexp_extract_all(text, F.lit(f"{_UP_TO_NEXT_PHONE}({PHONE})?"), 1)
+    return F.array_remove(found, "")
 
 
 def first_written_phone(text: ColumnOrName) -> Column:
-    return F.regexp_substr(text, F.lit(PHONE))
+    return first_match(text, f"^{_UP_TO_NEXT_PHONE}({PHONE})")
 
 
 def dial_string(tel_link: ColumnOrName) -> Column:
-    """The digits and plus signs of a ``tel:`` link."""
-    return F.regexp_replace(tel_link, "[^0-9+]+", "")
+    """The digits and plus signs of a ``tel:`` link, null if it has none."""
+    return first_match(F.regexp_replace(tel_link, "[^0-9+]+", ""), "^(.+)")
 
 
 def phone_digest(text: ColumnOrName) -> Column:
@@ -39,6 +52,6 @@ def phone_digest(text: ColumnOrName) -> Column:
     Nothing after the piece's own first number matters, and before that only the runs of phone
     characters at its two ends do.
     """
-    through_first = F.regexp_replace(text, f"(?s)({PHONE}).*", "$1")
-    other = rf"[^0-9+(){SPACE}\-.]"
+    through_first = F.regexp_extract(text, f"^{_UP_TO_NEXT_PHONE}(?:{PHONE})?", 0)
+    other = f"(?![{OPENERS}]|{SEPARATOR})."
     return F.regexp_replace(through_first, f"(?s){other}.*{other}", "x")

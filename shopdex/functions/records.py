@@ -77,6 +77,13 @@ def json_scalar(value: Column) -> Column:
     return F.when(value.startswith("="), F.substr(value, F.lit(2)))
 
 
-def field(names: ColumnOrName, values: ColumnOrName, name: Column | str) -> Column:
-    """The value of the last field with this name. There must be no more values than names."""
-    return F.get(values, F.size(names) - F.array_position(F.reverse(names), name).cast("int"))
+def json_member(fields: str, name: str) -> Column:
+    """The text of the last of ``json_fields`` with exactly this name."""
+    named = F.filter(fields, lambda member: json_scalar(member["key"]) == name)
+    return json_scalar(F.try_element_at(named, F.lit(-1))["value"])
+
+
+def field(backwards: ColumnOrName, values: ColumnOrName, name: Column | str) -> Column:
+    """The value of the last field with this name, given the field names in reverse order."""
+    from_the_end = F.nullifzero(F.array_position(backwards, name)).cast("int")
+    return F.get(values, F.size(backwards) - from_the_end)

@@ -7,39 +7,46 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
 
-# Every character with the Unicode property White_Space, as a list and as a pattern.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space. Spark's ``trim`` and Java's ``\s`` both miss the no-break space.
 SPACE = r"\p{IsWhite_Space}"
+NOT_SPACE = r"\P{IsWhite_Space}"
 
 # What spreadsheets and data-frame exports leave behind in place of a missing value.
-BLANK_SPELLINGS = ("", "nan", "none")
+BLANK_SPELLINGS = ("nan", "none")
 
+_STRIPPED = rf"(?s)^{SPACE}*+(.*{NOT_SPACE})"
+_CLEANED = rf"(?s)^{SPACE}*+(?!(?i:{'|'.join(BLANK_SPELLINGS)}){SPACE}*+\z)(.*{NOT_SPACE})"
 
-def strip(text: ColumnOrName) -> Column:
-    """Remove Unicode white space from both ends; Spark's ``trim`` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
 
+def first_match(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of the first match, or null. Unlike ``regexp_substr`` it reads ``text`` only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
-def null_if_empty(text: ColumnOrName) -> Column:
-    return F.nullif(text, F.lit(""))
 
+def strip(text: ColumnOrName) -> Column:
+    """Remove white space from both ends."""
+    return F.regexp_extract(text, _STRIPPED, 1)
 
-def null_if_blank(stripped: Column) -> Column:
-    return F.when(~F.lower(stripped).isin(*BLANK_SPELLINGS), stripped)
+
+def strip_to_null(text: ColumnOrName) -> Column:
+    """Like ``strip``, but null if nothing is left."""
+    return first_match(text, _STRIPPED)
 
 
 def clean(text: ColumnOrName) -> Column:
     """Strip a value and make every spelling of "missing" null."""
-    return null_if_blank(strip(text))
+    return first_match(text, _CLEANED)
+
+
+def null_if_empty(text: ColumnOrName) -> Column:
+    """Like ``nullif``, which in a filter would evaluate ``text`` twice."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def squeeze(text: ColumnOrName) -> Column:
     """Make each run of white space one space and drop it at the ends."""
-    needs_change = rf"{SPACE}(?:{SPACE}++|(?<! ))"
-    return F.trim(F.regexp_replace(text, needs_change, " "))
+    other_than_one_space = rf"{SPACE}(?:{SPACE}++|(?<! ))"
+    return F.trim(F.regexp_replace(text, other_than_one_space, " "))
 
 
 def contains_any(text: ColumnOrName, fragments: Sequence[str]) -> Column:
@@ -49,9 +56,10 @@ def contains_any(text: ColumnOrName, fragments: Sequence[str]) -> Column:
     if not fragments:
         return F.rlike(text, F.lit("^(?!)"))
     # The look-ahead rejects most positions before the alternatives are tried one by one.
-    openers = literal_pattern("".join(sorted({fragment[0] for fragment in fragments})))
-    choices = "|".join(literal_pattern(fragment) for fragment in fragments)
-    return F.rlike(text, F.lit(f"(?=[{openers}])(?:{choices})"))
+    places = range(min(2, *map(len, fragments)))
+    letters = ("".join(sorted({fragment[place] for fragment in fragments})) for place in places)
+    opening = "".join(f"[{literal_pattern(choice)}]" for choice in letters)
+    return F.rlike(text, F.lit(f"(?={opening})(?:{'|'.join(map(literal_pattern, fragments))})"))
 
 
 def literal_pattern(text: str) -> str:
@@ -66,9 +74,16 @@ def words(text: ColumnOrName) -> Column:
 
 def long_words(text: ColumnOrName) -> Column:
     """The white-space-separated words of over three characters: enough to recognise a name by."""
-    return F.regexp_extract_all(text, F.lit(rf"[^{SPACE}]{{4,}}"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}{{4,}}"), 0)
 
 
 def trigrams(text: ColumnOrName) -> Column:
     """The distinct substrings of three code points."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))."), 1))
+
+    def in_threes(letters: Column) -> Column:
+        return F.transform(
+            letters, lambda first, at: F.concat(first, F.get(letters, at + 1), F.get(letters, at + 2))
+        )
+
+    runs = F.flatten(F.transform(F.array(F.split(text, "")), in_threes))
+    return F.array_distinct(F.array_compact(runs))

@@ -1,20 +1,22 @@
-"""Web addresses. Nothing is decoded or rejected, since listings hold all sorts of half-addresses."""
+"""Forms of a web address, which must have no white space at its ends.
+
+Nothing is decoded or rejected, since listings hold all sorts of half-addresses.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
-from shopdex.functions.text import strip
 
-ORIGIN = r"^https?://[^/?#]*+"
-_ANY_SCHEME = r"^(?:https?://)?+"
-_THROUGH_LAST_SLASH = r"(?>[^?#]*/)"
+ORIGIN = "^https?://(?>[^/?#]*)"
+_ANY_SCHEME = "^(?:https?://)?+"
+_THROUGH_LAST_SLASH = "(?>[^?#]*/)"
 
 
 def _with_scheme(url: ColumnOrName) -> Column:
     """Lower-case a leading scheme, or put ``https://`` in front where there is none."""
-    plain_http = F.regexp_replace(strip(url), r"^(?i:http://)", "http://")
-    return F.regexp_replace(plain_http, r"^(?!http://)(?i:https://)?", "https://")
+    plain_http = F.regexp_replace(url, "^(?i:http://)", "http://")
+    return F.regexp_replace(plain_http, "^(?!https?://)(?i:https://)?", "https://")
 
 
 def origin(url: ColumnOrName) -> Column:
@@ -24,23 +26,23 @@ def origin(url: ColumnOrName) -> Column:
 
 def canonical_with_slash(url: ColumnOrName) -> Column:
     """Origin and path, without ``;parameters``, query and fragment."""
-    return F.regexp_extract(_with_scheme(url), rf"{ORIGIN}(?:{_THROUGH_LAST_SLASH}[^?#;]*)?", 0)
+    return F.regexp_extract(_with_scheme(url), f"{ORIGIN}(?:{_THROUGH_LAST_SLASH}[^?#;]*)?", 0)
 
 
 def canonical(url: ColumnOrName) -> Column:
     """Like ``canonical_with_slash`` less one trailing slash, unless the path is just ``/``."""
-    path = rf"(?:{_THROUGH_LAST_SLASH}[^?#;]++|[^?#]+(?=/)|/)?"
+    path = f"(?:{_THROUGH_LAST_SLASH}[^?#;]+|[^?#]+(?=/)|/)?"
     return F.regexp_extract(_with_scheme(url), ORIGIN + path, 0)
 
 
 def host(url: ColumnOrName) -> Column:
     """The lower-cased authority, with any user and port."""
-    return F.regexp_extract(F.lower(strip(url)), rf"{_ANY_SCHEME}([^/?#]*)", 1)
+    return F.regexp_extract(F.lower(url), f"{_ANY_SCHEME}([^/?#]*)", 1)
 
 
 def domain(url: ColumnOrName) -> Column:
     """The host without a leading ``www.``."""
-    return F.regexp_extract(F.lower(strip(url)), rf"{_ANY_SCHEME}(?:www\.)?([^/?#]*)", 1)
+    return F.regexp_extract(F.lower(url), rf"{_ANY_SCHEME}(?:www\.)?([^/?#]*)", 1)
 
 
 def printed_domain(link: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import addresses, markup
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.functions.markup import NAME_END
+from shopdex.functions.markup import tag_name
 from shopdex.functions.text import null_if_empty
 from shopdex.harvest.contacts import first_outside_link
 from shopdex.harvest.frames import MARKER_TAGS, MARKER_TEXT
@@ -20,10 +20,10 @@ from shopdex.sources.workspace import materialize
 # block at the depth of its list.
 NESTING_TAGS = ("div", "article", "section", "ul", "ol")
 
-_NESTING = rf"(?i:{'|'.join(NESTING_TAGS)}){NAME_END}"
-_ITEM = rf"(?i:li){NAME_END}"
+_NESTING = tag_name(*NESTING_TAGS)
+_ITEM = tag_name("li")
 _BORDER = f"(?:/?{_NESTING}|{_ITEM})"
-_CONTROL_NAME = rf"(?i:{'|'.join(MARKER_TAGS)}){NAME_END}"
+_CONTROL_NAME = tag_name(*MARKER_TAGS)
 _CONTROL = rf"<{_CONTROL_NAME}(?:[^<]++|<(?!/?{_CONTROL_NAME}))*+</{_CONTROL_NAME}[^>]*+>?"
 _PIECE = rf"(?:<{_BORDER})?(?:[^<]++|{_CONTROL}|<(?!{_BORDER}))*+"
 

@@ -1,108 +1,124 @@
 """Shop cards: a frame's elements after one directions control, through the next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopdex.functions import addresses, phones
+from shopdex.functions import addresses, arrays, phones
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.functions.text import null_if_empty
 from shopdex.harvest.captures import as_listing
-from shopdex.harvest.frames import FRAME, is_outside_link, tidy_elements
+from shopdex.harvest.frames import CHUNK, FRAME, frame_chunks, is_marker, is_outside_link
 from shopdex.listings.cleaning import first_complete, is_button_label
-from shopdex.operators.columns import computed_once
-from shopdex.operators.ordered import POSITION_BITS, greatest_before, scan_positions
+from shopdex.operators.keyed import first_given, last_given
 from shopdex.sources.host_rules import HostRules
 
 CARD = (*FRAME, "marker_pos")
 
 
-def _in_cards(elements: DataFrame) -> DataFrame:
-    """Distinct elements with the ``pos`` of the marker before them and of the line before them."""
-    pos = F.col("pos")
-    return scan_positions(
-        tidy_elements(elements).distinct(),
-        FRAME,
-        "pos",
-        marker_before=greatest_before(F.when(F.col("is_marker"), pos)),
-        line_before=greatest_before(F.when(F.isnotnull("line"), pos)),
+def cut_cards(elements: DataFrame, rules: HostRules, state: str = DEFAULT_STATE) -> DataFrame:
+    """One row per card, with what is picked from it.
+
+    These are the first ``name``, ``address_line`` and ``website``; the ``first_line``,
+    ``second_line`` and ``line_count``; and a ``phone``, which is the card's last ``tel:`` link
+    or else the first number in its text.
+    """
+    return join_pieces(card_pieces(card_chunks(elements, rules, state)))
+
+
+def card_chunks(elements: DataFrame, rules: HostRules, state: str = DEFAULT_STATE) -> DataFrame:
+    """``frame_chunks`` with the part that each element can play in a card."""
+    href = F.col("href")
+    return frame_chunks(
+        elements,
+        is_marker=is_marker(),
+        is_name=~is_button_label("line"),
+        is_address=addresses.is_address_line(F.col("line"), state),
+        website=F.when(is_outside_link(href, rules, "card_ban"), href),
+        tel=F.when(F.lower(href).startswith("tel:"), href),
     )
 
 
-def _candidate(condition: Column, value: str) -> Column:
-    """A value that competes by position, if the element qualifies."""
-    return F.when(condition, F.struct("pos", F.col(value).alias("value")))
+def card_pieces(chunks: DataFrame) -> DataFrame:
+    """Cut ``card_chunks`` after every marker, and pick from each piece as if it were a card."""
 
+    def first(value: str, flag: str) -> Column:
+        return F.get(f"piece.{value}", F.array_position(f"piece.{flag}", True).cast("int") - 1)
 
-def _main_candidates(rules: HostRules, state: str) -> dict[str, Column]:
-    return {
-        "marker_pos": _candidate(F.col("is_marker"), "pos"),
-        "name": _candidate(~is_button_label("line"), "line"),
-        "address_line": _candidate(addresses.is_address_line(F.col("line"), state), "line"),
-        "website": _candidate(is_outside_link(F.col("href"), rules, "card_ban"), "href"),
-    }
+    pieces = arrays.cut_after("elements", lambda element: element["is_marker"])
+    return (
+        chunks.select(*CHUNK, F.posexplode(pieces).alias("piece_no", "piece"))
+        .withColumn("lines", F.array_compact("piece.line"))
+        .select(
+            *CHUNK,
+            "piece_no",
+            first("pos", "is_marker").alias("marker_pos"),
+            first("line", "is_name").alias("name"),
+            first("line", "is_address").alias("address_line"),
+            F.get(F.array_compact("piece.website"), 0).alias("website"),
+            F.try_element_at(F.array_compact("piece.tel"), F.lit(-1)).alias("tel"),
+            F.slice("lines", 1, 2).alias("opening"),
+            F.size("lines").cast("long").alias("line_count"),
+            F.when(F.size("lines") > 0, F.array_join("lines", " ")).alias("text"),
+        )
+    )
 
 
-def cut_cards(elements: DataFrame, rules: HostRules, state: str = DEFAULT_STATE) -> DataFrame:
-    """One row per card: its first name, address line and website, and its first two lines."""
-    is_line = F.isnotnull("line")
-    firsts = {
-        **_main_candidates(rules, state),
-        "first_line": _candidate(is_line, "line"),
-        "second_line": _candidate(is_line & F.expr("NOT line_before <=> marker_before"), "line"),
-    }
-    return (
-        computed_once(_in_cards(elements), **firsts)
-        .groupBy(*FRAME, "marker_before")
-        .agg(*[F.min(c)["value"].alias(c) for c in firsts], F.count("line").alias("line_count"))
-        .where("marker_pos IS NOT NULL")
-        .drop("marker_before")
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Make cards of ``card_pieces``. Only a chunk's first and last piece can be incomplete."""
+    is_whole = (F.col("piece_no") > 0) & F.isnotnull("marker_pos")
+    whole = pieces.where(is_whole).drop("chunk", "piece_no")
+    return whole.unionByName(_stitch(pieces.where(~is_whole))).select(
+        *CARD,
+        "line_count",
+        "name",
+        "address_line",
+        "website",
+        F.get("opening", 0).alias("first_line"),
+        F.get("opening", 1).alias("second_line"),
+        F.coalesce(phones.dial_string("tel"), phones.first_written_phone("text")).alias("phone"),
     )
 
 
-def cut_cards_with_phone(
-    elements: DataFrame, rules: HostRules, state: str = DEFAULT_STATE
-) -> DataFrame:
-    """Cards with a ``phone``: the last ``tel:`` link, else the first number in the card's text.
+def _stitch(pieces: DataFrame) -> DataFrame:
+    """Merge the pieces at the ends of chunks, each with those up to the next marker.
 
-    A number may run across lines, so the lines have to be joined. A frame that lost its markers is
-    one giant card, so that happens a chunk of positions at a time, and each chunk passes on only
-    the few characters that can be part of the first number.
+    A frame that lost its markers is one giant card, so a piece brings along no more of its text
+    than can be part of the card's first phone number.
     """
-    firsts = _main_candidates(rules, state)
-    tel = _candidate(F.lower(F.left("href", F.lit(4))) == "tel:", "href")
-
-    def joined(text: str) -> Column:
-        pieces = F.collect_list(_candidate(F.isnotnull(text), text))
-        return null_if_empty(F.array_join(F.sort_array(pieces)["value"], " "))
-
-    picks = [*[F.min(c).alias(c) for c in firsts], F.max("tel").alias("tel")]
-    cards = (
-        computed_once(_in_cards(elements), **firsts, tel=tel)
-        .groupBy(*FRAME, "marker_before", F.shiftright("pos", POSITION_BITS[0]))
-        .agg(*picks, F.min("pos").alias("pos"), phones.phone_digest(joined("line")).alias("text"))
-        .groupBy(*FRAME, "marker_before")
-        .agg(*picks, joined("text").alias("text"))
-    )
-    phone = F.coalesce(
-        null_if_empty(phones.dial_string("tel.value")), phones.first_written_phone("text")
-    )
-    return cards.where("marker_pos IS NOT NULL").select(
-        *FRAME, *[F.col(f"{c}.value").alias(c) for c in firsts], phone.alias("phone")
+
+    def in_order(column: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("chunk", column)))[column]
+
+    from_the_end = Window.partitionBy(*FRAME).orderBy(F.desc("chunk"), F.desc("piece_no"))
+    return (
+        pieces.withColumn("text", phones.phone_digest("text"))
+        .withColumn("marker_pos", F.min("marker_pos").over(from_the_end))
+        .where("marker_pos IS NOT NULL")
+        .groupBy(*CARD)
+        .agg(
+            *[first_given(column, "chunk") for column in ("name", "address_line", "website")],
+            last_given("tel", "chunk"),
+            F.flatten(in_order("opening")).alias("opening"),
+            F.sum("line_count").alias("line_count"),
+            F.array_join(in_order("text"), " ").alias("text"),
+        )
     )
 
 
-def card_listing(
-    elements: DataFrame, captures: DataFrame, rules: HostRules, state: str = DEFAULT_STATE
-) -> DataFrame:
-    """Each capture's first card for every shop; cards that name no shop come with a ``reason``."""
-    cards = cut_cards(elements, rules, state).select(
+def card_listing(cards: DataFrame, captures: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """Each capture's first card for every shop; cards that name no shop come with a ``reason``.
+
+    In a card of two or more lines, these stand in for a missing name and address.
+    """
+    records = cards.select(
         *CARD,
         F.coalesce("name", F.when(F.col("line_count") >= 2, F.col("first_line"))).alias("name"),
         F.coalesce("address_line", "second_line").alias("address"),
         "website",
     )
-    records = cards.withColumns(addresses.address_parts("address", state)).drop("address")
     judged = first_complete(
-        records, ["capture_id"], ["name", "street", "city"], ["frame_no", "marker_pos"]
+        records.withColumns(addresses.address_parts("address", state)).drop("address"),
+        within=["capture_id"],
+        alike=["name", "street", "city"],
+        order=["frame_no", "marker_pos"],
     )
     return as_listing(judged, captures)

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.functions import addresses, markup
-from shopdex.functions.addresses import DEFAULT_STATE
+from shopdex.functions import addresses, arrays, markup
 from shopdex.functions.text import clean, contains_any
-from shopdex.harvest.cards import CARD, cut_cards_with_phone
+from shopdex.harvest.cards import CARD
 from shopdex.harvest.frames import is_outside_link
 from shopdex.listings.cleaning import match_key
-from shopdex.operators.keyed import last_per_key, lookup, top_per_key
+from shopdex.operators.keyed import first_given, last_per_key, lookup, top_per_key
 from shopdex.sources.host_rules import HostRules
 
 # Words that tell a shop's panel from the other containers on screen.
@@ -20,16 +19,13 @@ PANELS_PER_CARD = 20
 
 
 def first_outside_link(html: str, rules: HostRules, ban_list: str) -> Column:
-    outside = F.filter(markup.links(html), lambda href: is_outside_link(href, rules, ban_list))
-    return F.get(outside, 0)
+    links = markup.links(html)
+    return arrays.first_where(links, lambda href: is_outside_link(href, rules, ban_list))
 
 
-def card_contacts(
-    elements: DataFrame, captures: DataFrame, rules: HostRules, state: str = DEFAULT_STATE
-) -> DataFrame:
+def card_contacts(cards: DataFrame, captures: DataFrame) -> DataFrame:
     """The website and phone on the last card seen for each shop."""
-    cards = cut_cards_with_phone(elements, rules, state).dropna(subset=["name", "address_line"])
-    return _last_seen(_with_place(cards), captures)
+    return _last_seen(_with_place(cards.dropna(subset=["name", "address_line"])), captures)
 
 
 def panel_contacts(panels: DataFrame, rules: HostRules) -> DataFrame:
@@ -44,8 +40,8 @@ def panel_contacts(panels: DataFrame, rules: HostRules) -> DataFrame:
     ).distinct()
     firsts = []
     for column in ("website", "phone"):
-        panel_no = F.when(F.isnotnull(column), F.col("panel_no"))
-        firsts += [F.min_by(column, panel_no).alias(column), F.min(panel_no).alias(f"{column}_panel")]
+        showing = F.when(F.isnotnull(column), F.col("panel_no"))
+        firsts += [first_given(column, "panel_no"), F.min(showing).alias(f"{column}_panel")]
     considered = top_per_key(findings, CARD, ["panel_no"], PANELS_PER_CARD, "place")
     return considered.groupBy(*CARD).agg(*firsts)
 

@@ -1,7 +1,7 @@
 """The lines and links of a frame: the top page of a capture, or one embedded in it.
 
 One frame, the statewide list, can hold a large share of all elements, so nothing here or in the
-harvests built on it gathers a frame in one task.
+harvests built on it gathers a frame in one task. Work that needs page order is done on chunks.
 """
 
 import math
@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import addresses
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.functions.text import null_if_empty, strip
+from shopdex.functions.text import strip, strip_to_null
 from shopdex.listings.cleaning import is_button_label
 from shopdex.operators.columns import computed_once
-from shopdex.operators.ordered import number_positions
+from shopdex.operators.ordered import number_positions, position_chunk
 from shopdex.sources.host_rules import HostRules
-from shopdex.sources.workspace import materialize
+from shopdex.sources.workspace import materialize, materialize_measured
 
 FRAME = ("capture_id", "frame_no")
+CHUNK = (*FRAME, "chunk")
+ELEMENT = (*FRAME, "pos")
 
 # The control that closes every shop card.
 MARKER_TAGS = ("a", "button")
@@ -28,33 +30,14 @@ MARKER_TEXT = "Get Directions"
 FREQUENT_SHARE = 0.0015
 
 
-def _line() -> Column:
-    return null_if_empty(strip(F.replace("line", F.lit("\xa0"), F.lit(" "))))
-
-
 def tidy_elements(elements: DataFrame) -> DataFrame:
-    """Elements with ``line`` and ``href`` stripped, empty lines null, and ``is_marker``."""
-    tidy = computed_once(elements, line=_line(), href=strip("href"))
-    is_marker = F.col("tag").isin(*MARKER_TAGS) & F.col("line").contains(MARKER_TEXT)
-    return tidy.select(*FRAME, "pos", "line", "href", is_marker.alias("is_marker"))
+    """Elements with ``line`` and ``href`` stripped, and null where nothing is left."""
+    line = strip_to_null(F.replace("line", F.lit("\xa0"), F.lit(" ")))
+    return elements.withColumns({"line": line, "href": strip_to_null("href")})
 
 
-def frame_lines(elements: DataFrame) -> DataFrame:
-    """The non-empty lines of all frames, each element once."""
-    lines = computed_once(elements.select(*FRAME, "pos", "line"), line=_line())
-    return lines.where("line IS NOT NULL").distinct()
-
-
-def address_lines(elements: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
-    """The lines that look like addresses, split by pattern and, more crudely, by commas."""
-    lines = frame_lines(elements.where(F.col("line").contains(state)))
-    return lines.where(addresses.is_address_line(F.col("line"), state)).withColumns(
-        {
-            **addresses.address_parts("line", state),
-            "split_street": addresses.split_street("line"),
-            "split_city": addresses.split_city("line"),
-        }
-    )
+def is_marker() -> Column:
+    return F.col("tag").isin(*MARKER_TAGS) & F.col("line").contains(MARKER_TEXT)
 
 
 def is_outside_link(href: Column, rules: HostRules, ban_list: str) -> Column:
@@ -62,55 +45,70 @@ def is_outside_link(href: Column, rules: HostRules, ban_list: str) -> Column:
     return href.startswith("http") & ~rules.match(F.lower(href), ban_list)
 
 
-def _is_external(rules: HostRules) -> Column:
-    """Like ``is_outside_link`` for ``href`` and the list ``line_ban``, but case matters."""
-    return F.col("href").startswith("http") & ~rules.match("href", "line_ban")
+def is_external_link(href: Column, rules: HostRules) -> Column:
+    """Like ``is_outside_link`` for the list ``line_ban``, except that case matters."""
+    return href.startswith("http") & ~rules.match(href, "line_ban")
 
 
-def frame_links(elements: DataFrame) -> DataFrame:
-    """The stripped targets that may be absolute links, by frame and ``pos``, with repeats."""
-    linking = elements.where(F.col("href").contains("http")).select(*FRAME, "pos", "href")
-    return computed_once(linking, href=strip("href"))
+def frame_chunks(elements: DataFrame, **facts: Column) -> DataFrame:
+    """One row for each run of positions in a frame, with its ``elements`` in page order.
 
-
-def distinct_external_links(elements: DataFrame, rules: HostRules) -> DataFrame:
-    """Each frame's distinct outside links with their ``first_pos`` and ``occurrences``."""
+    Each element is there once, as its ``pos``, its tidy ``line`` and the facts, which may read
+    the columns of ``tidy_elements``. Most frames are a single chunk; a long one is many.
+    """
+    element = F.struct("pos", "line", *[fact.alias(name) for name, fact in facts.items()])
     return (
-        frame_links(elements)
-        .where(_is_external(rules))
-        .groupBy(*FRAME, "href")
-        .agg(F.min("pos").alias("first_pos"), F.count_distinct("pos").alias("occurrences"))
+        tidy_elements(elements)
+        .select(*FRAME, position_chunk("pos").alias("chunk"), element.alias("element"))
+        .groupBy(*CHUNK)
+        .agg(F.sort_array(F.collect_set("element")).alias("elements"))
     )
 
 
+def address_lines(elements: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """The lines that look like addresses, split by pattern and, more crudely, by commas."""
+    lines = tidy_elements(elements.where(F.col("line").contains(state)))
+    flagged = computed_once(lines, is_address=addresses.is_address_line(F.col("line"), state))
+    parts = {
+        **addresses.address_parts("line", state),
+        "split_street": addresses.split_street("line"),
+        "split_city": addresses.split_city("line"),
+    }
+    return flagged.where("is_address").select(*ELEMENT, "line").distinct().withColumns(parts)
+
+
 def external_links(elements: DataFrame, rules: HostRules) -> DataFrame:
-    """``distinct_external_links`` numbered in page order."""
-    links = distinct_external_links(elements, rules)
+    """Each frame's distinct outside links in page order, with how often each occurs."""
+    linking = elements.where(F.col("href").contains("http"))
+    links = materialize(
+        computed_once(linking, href=strip("href"))
+        .where(is_external_link(F.col("href"), rules))
+        .groupBy(*FRAME, "href")
+        .agg(F.min("pos").alias("first_pos"), F.count_distinct("pos").alias("occurrences"))
+    )
     numbered = number_positions(links, FRAME, "first_pos", "link_no")
     return numbered.select(*FRAME, "link_no", "href", "first_pos", "occurrences")
 
 
 def frame_counts(elements: DataFrame, rules: HostRules, state: str = DEFAULT_STATE) -> DataFrame:
     """How many elements, lines, addresses, cards and links each frame offers."""
-    tidy = tidy_elements(elements)
-    distinct = tidy.groupBy(*tidy.columns).agg(F.count("*").alias("copies"))
+    href = F.col("href")
     is_address = addresses.is_address_line(F.col("line"), state)
     is_parsed = addresses.address_parts("line", state)["state"].isNotNull()
-    flagged = distinct.select(
-        *FRAME,
-        "copies",
-        "is_marker",
+    flagged = tidy_elements(elements).select(
+        *ELEMENT,
         F.isnotnull("line").alias("is_line"),
-        is_address.alias("is_address"),
-        F.when(is_address, is_parsed).alias("is_parsed"),
-        F.when(_is_external(rules), F.col("href")).alias("link"),
+        F.when(is_address, is_parsed).alias("address_parsed"),
+        is_marker().alias("is_marker"),
+        F.when(is_external_link(href, rules), href).alias("link"),
     )
-    return flagged.groupBy(*FRAME).agg(
+    distinct = flagged.groupBy(*flagged.columns).agg(F.count("*").alias("copies"))
+    return distinct.groupBy(*FRAME).agg(
         F.sum("copies").alias("raw_rows"),
         F.count("*").alias("elements"),
         F.count_if("is_line").alias("line_count"),
-        F.count_if("is_address").alias("address_count"),
-        F.count_if("is_parsed").alias("parsed_count"),
+        F.count("address_parsed").alias("address_count"),
+        F.count_if("address_parsed").alias("parsed_count"),
         F.count_if("is_marker").alias("card_count"),
         F.count_distinct("link").alias("link_count"),
     )
@@ -118,12 +116,12 @@ def frame_counts(elements: DataFrame, rules: HostRules, state: str = DEFAULT_STA
 
 def frequent_lines(elements: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The lower-cased lines that make up at least ``share`` of all lines, with exact counts."""
-    counts = materialize(
-        frame_lines(elements)
-        .groupBy(F.lower("line").alias("line"))
-        .agg(F.count("*").alias("occurrences"))
+    lines = tidy_elements(elements).select(*ELEMENT, F.lower("line").alias("line")).distinct()
+    counts, seen = materialize_measured(
+        lines.groupBy("line").agg(F.count("line").alias("occurrences")),
+        total=F.sum("occurrences"),
     )
-    total = counts.agg(F.sum("occurrences")).first()[0] or 0
-    return counts.where(F.col("occurrences") >= math.ceil(total * share)).withColumns(
+    total = seen["total"] or 0
+    return counts.where(F.col("occurrences") >= max(1, math.ceil(total * share))).withColumns(
         {"total_lines": F.lit(total).cast("long"), "is_button": is_button_label("line")}
     )

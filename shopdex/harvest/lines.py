@@ -1,44 +1,24 @@
-"""Harvests for pages without recognisable cards: every address line is a shop."""
+"""The harvest for pages without recognisable cards: every address line is a shop."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.functions import addresses, urls
+from shopdex.functions import addresses, arrays, urls
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.functions.text import long_words, strip
 from shopdex.harvest.captures import as_listing
-from shopdex.harvest.frames import (
-    FRAME,
-    distinct_external_links,
-    frame_lines,
-    frame_links,
-    is_outside_link,
-)
+from shopdex.harvest.frames import ELEMENT, FRAME, is_outside_link, tidy_elements
+from shopdex.harvest.surroundings import Reading, addresses_with_websites, read_chunks
 from shopdex.listings.cleaning import is_complete
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import first_per_key, lookup
-from shopdex.operators.ordered import (
-    greatest_before,
-    number_positions,
-    place_after,
-    scan_positions,
-    sum_before,
-    with_neighbours,
-)
 from shopdex.operators.substrings import join_containing
 from shopdex.sources.host_rules import HostRules
-from shopdex.sources.workspace import materialize
-
-LINE = (*FRAME, "pos")
 
 # A line with this word is taken for a page heading, not for a shop's name.
 HEADING_WORD = "dispensary"
 
-# A top page with this many shops is the list itself; with fewer, the list is in a frame.
-FULL_TOP_PAGE = 10
-
 
 class Neighbourhood(NamedTuple):
     """The lines around an address in which its site may be mentioned, and the links to skip."""
@@ -58,34 +38,40 @@ def line_records(
     around: Neighbourhood = EMBEDDED_LIST,
     state: str = DEFAULT_STATE,
 ) -> DataFrame:
-    """Every address line with the nearest name before it and the first link mentioned near it."""
-    line = F.col("line")
-    may_be_name = (F.length(line) > 2) & ~F.lower(line).contains(HEADING_WORD)
-    lines = scan_positions(
-        frame_lines(elements),
-        FRAME,
-        "pos",
-        line_no=sum_before(F.lit(1)),
-        name=greatest_before(F.when(may_be_name, F.struct("pos", "line"))),
-    ).withColumns({"line_no": place_after("line_no"), "name": F.col("name.line")})
-    parts = addresses.address_parts("line", state)
-    records = materialize(
-        with_neighbours(lines, FRAME, "line_no", "line", around.before, around.after)
-        .where(addresses.is_address_line(line, state))
-        .withColumns({**parts, "text": F.lower(F.array_join("neighbours", " "))})
-        .select(*LINE, "name", *parts, "text")
+    """Every address line with the nearest name before it, and a website.
+
+    The website is the frame's first link whose domain is mentioned around the address.
+    """
+    line, domain = F.col("line"), urls.printed_domain("href")
+    reading = Reading(
+        is_address=addresses.is_address_line(line, state),
+        is_name=(F.length(line) > 2) & ~F.lower(line).contains(HEADING_WORD),
+        is_link=is_outside_link(F.col("href"), rules, around.ban_list),
+        link_text=domain,
+        before=around.before,
+        after=around.after,
+        name_may_be_far=True,
     )
+    found = addresses_with_websites(read_chunks(elements, reading), _try_links, _join_links)
+    parts = addresses.address_parts("line", state)
+    return computed_once(found, **parts).select(*ELEMENT, "name", *parts, "website")
+
 
-    links = frame_links(elements).where(is_outside_link(F.col("href"), rules, around.ban_list))
-    domains = materialize(
-        computed_once(links, needle=urls.printed_domain("href"))
-        .where("needle != ''")
-        .groupBy(*FRAME, "needle")
+def _try_links(links: str) -> Column:
+    def is_mentioned(link: Column) -> Column:
+        return F.contains("text", link["text"]) & (link["text"] != "")
+
+    return arrays.first_where(links, is_mentioned)["href"]
+
+
+def _join_links(found: DataFrame, links: DataFrame) -> DataFrame:
+    domains = (
+        links.where("text != ''")
+        .groupBy(*FRAME, F.col("text").alias("needle"))
         .agg(F.min(F.struct("pos", "href")).alias("link"))
     )
-    mentions = join_containing(records.select(*LINE, "text"), domains, FRAME)
-    websites = mentions.groupBy(*LINE).agg(F.min("link")["href"].alias("website"))
-    return records.drop("text").join(websites, list(LINE), "left")
+    mentions = join_containing(found.select(*ELEMENT, "text"), domains, FRAME)
+    return mentions.groupBy(*ELEMENT).agg(F.min("link")["href"].alias("website"))
 
 
 def frame_shops(
@@ -101,10 +87,13 @@ def frame_shops(
 
 def frame_yields(shops: DataFrame, elements: DataFrame, rules: HostRules) -> DataFrame:
     """The number of ``records`` and of ``external_links`` in every frame."""
-    is_link = is_outside_link(strip("href"), rules, EMBEDDED_LIST.ban_list)
-    links = F.count_distinct(F.when(is_link, F.col("pos"))).alias("external_links")
-    records = shops.groupBy(*FRAME).agg(F.count("*").alias("records"))
-    return elements.groupBy(*FRAME).agg(links).join(records, list(FRAME), "left").fillna(0)
+    is_link = is_outside_link(F.col("href"), rules, EMBEDDED_LIST.ban_list)
+    links = tidy_elements(elements).select(*FRAME, F.when(is_link, F.col("pos")).alias("link_pos"))
+    return (
+        links.unionByName(shops.select(*ELEMENT), allowMissingColumns=True)
+        .groupBy(*FRAME)
+        .agg(F.count("pos").alias("records"), F.count_distinct("link_pos").alias("external_links"))
+    )
 
 
 def best_frame_listing(shops: DataFrame, captures: DataFrame) -> DataFrame:
@@ -116,65 +105,3 @@ def best_frame_listing(shops: DataFrame, captures: DataFrame) -> DataFrame:
         .agg(F.max_by("frame_no", F.struct("shops", "frame_no")).alias("frame_no"))
     )
     return as_listing(lookup(shops, best, FRAME, "semi"), captures)
-
-
-def strict_records(elements: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
-    """Lines that are wholly an address, named by the nearest other line of the three before."""
-    is_address = addresses.is_strict_address(F.col("line"), state)
-    lines = number_positions(frame_lines(elements), FRAME, "pos", "line_no")
-    lines = lines.withColumn("label", F.when(~is_address, F.col("line")))
-    parts = addresses.strict_address_parts("line", state)
-    name = F.coalesce(*[F.get("neighbours", place) for place in (2, 1, 0)])
-    return (
-        with_neighbours(lines, FRAME, "line_no", "label", before=3, after=0)
-        .where("label IS NULL")
-        .withColumns({"name": name, **parts})
-        .select(*LINE, "name", *parts)
-    )
-
-
-def in_frames_used(rows: DataFrame, records: DataFrame) -> DataFrame:
-    """Leave out the embedded frames of captures whose top page has enough strict ``records``."""
-    full = (
-        records.where("frame_no = 0")
-        .select("capture_id", F.lower("name"), F.lower("street"))
-        .distinct()
-        .groupBy("capture_id")
-        .agg(F.count("*").alias("top_shops"))
-        .where(F.col("top_shops") >= FULL_TOP_PAGE)
-    )
-    marked = lookup(rows, full, ["capture_id"])
-    return marked.where("frame_no = 0 OR top_shops IS NULL").drop("top_shops")
-
-
-def strict_listing(
-    records: DataFrame, elements: DataFrame, captures: DataFrame, rules: HostRules
-) -> DataFrame:
-    """Each capture's first named strict record for every name and street, with a website.
-
-    The website is the frame's first link that holds a word of the name, else its first link.
-    """
-    shops = materialize(
-        first_per_key(
-            in_frames_used(records, records).where("name IS NOT NULL"),
-            ["capture_id", F.lower("name"), F.lower("street")],
-            ["frame_no", "pos"],
-        )
-    )
-    links = materialize(
-        distinct_external_links(elements, rules).select(
-            *FRAME, F.lower("href").alias("text"), F.struct("first_pos", "href").alias("link")
-        )
-    )
-    words = shops.select(*LINE, F.explode(long_words("name")).alias("word")).select(
-        *LINE, F.lower("word").alias("needle")
-    )
-    word = [*FRAME, "needle"]
-    first_link = F.min("link").alias("link")
-    holding = join_containing(links, materialize(words.select(*word).distinct()), FRAME)
-    by_word = lookup(words, holding.groupBy(*word).agg(first_link), word, "inner")
-    by_name = by_word.groupBy(*LINE).agg(first_link)
-    by_default = links.groupBy(*FRAME).agg(F.min("link").alias("default_link"))
-    linked = lookup(shops.join(by_name, list(LINE), "left"), by_default, FRAME)
-    website = F.coalesce("link.href", "default_link.href")
-    return as_listing(linked.withColumn("website", website).drop("link", "default_link"), captures)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopdex.functions import urls
 from shopdex.functions.addresses import is_address_line
 from shopdex.functions.text import words
-from shopdex.learning.cross_fit import cross_score, feature_vector, fold_of
+from shopdex.learning.cross_fit import cross_score, feature_array, fold_of
 from shopdex.listings.cleaning import is_button_label
 from shopdex.listings.merging import ADDRESS_KEY, with_address_key
 from shopdex.operators.keyed import lookup
@@ -27,7 +27,7 @@ def score_names(listings: DataFrame, curated: DataFrame) -> DataFrame:
     rows = lookup(lookup(_with_context(named), confirmed, _NAME_AT_ADDRESS), covered, ADDRESS_KEY)
     truth = F.when(F.col("covered"), F.isnull("confirmed")).alias("truth")
     return cross_score(
-        rows.select("listing_id", truth, fold_of(*ADDRESS_KEY), feature_vector(_features()))
+        rows.select("listing_id", truth, fold_of(*ADDRESS_KEY), feature_array(_features()))
     )
 
 

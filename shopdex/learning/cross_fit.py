@@ -3,12 +3,11 @@
 from collections import Counter
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,44 +23,39 @@ SCORE_DIGITS = 6
 
 def fold_of(*group: ColumnOrName) -> Column:
     """The fold of a group of rows that must be held out together."""
-    return F.pmod(F.xxhash64(*group), F.lit(FOLDS)).alias("fold")
+    return F.pmod(F.xxhash64(*group), FOLDS).cast("int").alias("fold")
 
 
-def feature_vector(features: Mapping[str, Column]) -> Column:
+def feature_array(features: Mapping[str, Column]) -> Column:
     """Numbers and flags as the column ``features``, null counting as zero."""
-    values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features.values()]
-    return array_to_vector(F.array(*values)).alias("features")
+    values = F.array(*[feature.cast("double") for feature in features.values()])
+    return F.transform(values, F.zeroifnull).alias("features")
 
 
-def cross_predict(rows: DataFrame, training: DataFrame, estimator: Estimator) -> DataFrame:
-    """Add class ``probabilities`` from a model fitted on the other folds of ``training``.
+def cross_fit(training: DataFrame, estimator: Estimator) -> list[Model | None]:
+    """For each fold a model fitted on the others, or None if those hold fewer than two classes.
 
-    Both tables have ``features`` and ``fold``; ``training`` has a ``label`` too, and gets a
-    ``weight`` that makes its classes count equally. The probabilities are null where the other
-    folds hold fewer than two classes.
+    The rows have ``features``, ``label`` and ``fold``. They get a ``weight`` that makes all
+    classes count equally.
     """
     sizes = training.groupBy("fold", "label").count().collect()
 
-    def predict(fold: int) -> DataFrame:
-        held_out = rows.where(F.col("fold") == fold)
+    def fit_without(held_out: int) -> Model | None:
         classes = Counter()
-        for size in sizes:
-            if size.fold != fold:
-                classes[size.label] += size["count"]
+        for fold, label, rows in sizes:
+            if fold != held_out:
+                classes[label] += rows
         if len(classes) < 2:
-            return held_out.withColumn("probabilities", F.lit(None).cast("array<double>"))
+            return None
         even = classes.total() / len(classes)
         weight = F.coalesce(*[F.when(F.col("label") == c, even / n) for c, n in classes.items()])
-        model = estimator.copy().fit(
-            training.where(F.col("fold") != fold).withColumn("weight", weight)
-        )
-        probabilities = vector_to_array("probability").alias("probabilities")
-        return model.transform(held_out).select(*rows.columns, probabilities)
+        others = training.where(F.col("fold") != held_out).withColumn("weight", weight)
+        return estimator.copy().fit(others)
 
+    in_session = inheritable_thread_target(training.sparkSession)
     with ThreadPoolExecutor(FOLDS) as pool:
-        in_session = inheritable_thread_target(rows.sparkSession)
-        parts = [pool.submit(in_session(predict), fold) for fold in range(FOLDS)]
-        return reduce(DataFrame.unionByName, [part.result() for part in parts])
+        fits = [pool.submit(in_session(fit_without), fold) for fold in range(FOLDS)]
+    return [fit.result() for fit in fits]
 
 
 def cross_score(examples: DataFrame) -> DataFrame:
@@ -70,8 +64,23 @@ def cross_score(examples: DataFrame) -> DataFrame:
     Rows whose truth is null are scored too. With nothing to learn from the score is undecided.
     """
     rows = materialize(examples)
-    training = rows.where("truth IS NOT NULL").withColumn("label", F.col("truth").cast("double"))
+    training = rows.where("truth IS NOT NULL").select(
+        "fold",
+        array_to_vector("features").alias("features"),
+        F.col("truth").cast("double").alias("label"),
+    )
     estimator = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=30, tol=1e-4)
-    belief = F.coalesce(F.round(F.get("probabilities", 1), SCORE_DIGITS), F.lit(UNDECIDED))
-    scored = cross_predict(rows, training, estimator).withColumn("score", belief)
-    return scored.drop("features", "fold", "probabilities")
+    beliefs = [
+        F.when(F.col("fold") == fold, _belief(model))
+        for fold, model in enumerate(cross_fit(training, estimator))
+        if model is not None
+    ]
+    score = F.round(F.coalesce(*beliefs, F.lit(UNDECIDED)), SCORE_DIGITS)
+    return rows.withColumn("score", score).drop("features", "fold")
+
+
+def _belief(model: LogisticRegressionModel) -> Column:
+    """The model as an expression, so that one pass scores all folds."""
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with("features", weights, lambda value, weight: value * weight)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))

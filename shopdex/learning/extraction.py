@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import with_page
+from shopdex.crawl.responses import with_site_page
 from shopdex.functions import markup, urls
 from shopdex.functions.phones import first_written_phone, standard_phone
 from shopdex.functions.text import SPACE, squeeze
 from shopdex.operators.keyed import lookup
+from shopdex.search.candidates import NO_LINK
 from shopdex.search.websites import with_results
 
 Model = Callable[[list[str]], list[str | None]]
@@ -47,7 +48,7 @@ def text_fact() -> dict[str, Column]:
 
 def website_questions(listing: DataFrame, leading: DataFrame) -> DataFrame:
     """A question for each named row without a website, showing its search's ``leading_hits``."""
-    links = F.filter("hits", lambda hit: hit.tier <= 1)
+    links = F.filter("hits", lambda hit: hit["tier"] != NO_LINK)
     lines = F.transform(links, lambda hit: squeeze(F.concat_ws(" ", hit.href, hit.title)))
     results = leading.select("query_key", F.array_join(lines, "\n").alias("evidence"))
     lacking = listing.where("website IS NULL AND name IS NOT NULL")
@@ -59,7 +60,7 @@ def phone_questions(listing: DataFrame, responses: DataFrame) -> DataFrame:
     """Questions for each row without a phone that together show the whole text of its site."""
     lacking = listing.where("phone IS NULL AND website IS NOT NULL")
     pages = responses.select("page_key", "ok", "text")
-    rows = with_page(lacking, pages, "page", urls.canonical("website"), urls.origin("website"))
+    rows = lookup(lacking, with_site_page(lacking.select("website").distinct(), pages), ["website"])
     passage = f"(?s)(?=(.{{1,{PASSAGE_LENGTH}}})).{{1,{PASSAGE_LENGTH - PASSAGE_OVERLAP}}}"
     passages = F.explode(F.regexp_extract_all("page.text", F.lit(passage), 1))
     return _questions(rows.withColumn("passage", passages), "phone", F.col("passage"))

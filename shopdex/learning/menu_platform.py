@@ -1,7 +1,10 @@
 """A menu's platform from the markup that embeds it, for shops that hide the platform's host."""
 
-from pyspark.ml.classification import NaiveBayes
+from functools import reduce
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from shopdex.crawl.platforms import platform_fact
 from shopdex.crawl.responses import latest_responses
 from shopdex.functions import urls
 from shopdex.functions.text import SPACE
-from shopdex.learning.cross_fit import FOLDS, SCORE_DIGITS, cross_predict, fold_of
+from shopdex.learning.cross_fit import SCORE_DIGITS, cross_fit, fold_of
 from shopdex.sources.host_rules import HostRules
 from shopdex.sources.workspace import materialize
 
@@ -49,22 +52,30 @@ def predict_platforms(fetches: DataFrame, rules: HostRules) -> DataFrame:
     seen = known.select("fold", "known_platform").distinct().collect()
 
     def platforms(held_out: int | None = None) -> Column:
-        names = sorted({row.known_platform for row in seen if row.fold != held_out})
+        names = sorted({platform for fold, platform in seen if fold != held_out})
         return F.lit(names).cast("array<string>")
 
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
     label = F.array_position(platforms(), F.col("known_platform")) - 1.0
     training = hashing.transform(known).withColumn("label", label)
-    estimator = NaiveBayes(weightCol="weight", smoothing=0.1)
-    scored = cross_predict(hashing.transform(pages), training, estimator)
+    models = cross_fit(training, NaiveBayes(weightCol="weight", smoothing=0.1))
+    predictions = [
+        _predict(hashing.transform(pages.where(F.col("fold") == fold)), model, platforms(fold))
+        for fold, model in enumerate(models)
+    ]
+    return reduce(DataFrame.unionByName, predictions)
+
 
-    # A model's probabilities cover the platforms that it was trained on, in order.
-    choices = F.get(F.array(*map(platforms, range(FOLDS))), F.col("fold").cast("int"))
-    beliefs = F.coalesce("probabilities", F.when(F.size(choices) == 1, F.array(F.lit(1.0))))
-    likeliest = F.array_position(beliefs, F.array_max(beliefs)).cast("int")
-    return scored.select(
+def _predict(pages: DataFrame, model: NaiveBayesModel | None, choices: Column) -> DataFrame:
+    """``choices`` are the platforms in the training data; with fewer than two there is no model."""
+    if model is None:
+        beliefs = F.when(F.size(choices) == 1, F.array(F.lit(1.0)))
+    else:
+        pages, beliefs = model.transform(pages), vector_to_array("probability")
+    likeliest = F.array_position("beliefs", F.array_max("beliefs")).cast("int")
+    return pages.withColumn("beliefs", beliefs).select(
         "page_key",
         "known_platform",
-        F.element_at(choices, likeliest).alias("predicted_platform"),
-        F.round(F.array_max(beliefs), SCORE_DIGITS).alias("score"),
+        F.try_element_at(choices, likeliest).alias("predicted_platform"),
+        F.round(F.array_max("beliefs"), SCORE_DIGITS).alias("score"),
     )

@@ -7,7 +7,7 @@ from shopdex.functions import urls
 from shopdex.functions.addresses import is_address_line, standard_zip
 from shopdex.functions.phones import standard_phone
 from shopdex.functions.text import trigrams
-from shopdex.learning.cross_fit import UNDECIDED, cross_score, feature_vector, fold_of
+from shopdex.learning.cross_fit import UNDECIDED, cross_score, feature_array, fold_of
 from shopdex.listings.cleaning import is_button_label, keyed_listing
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup
@@ -24,7 +24,7 @@ def score_pairs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     # All verdicts on the same two spellings share a fold, whichever side each stands on.
     fold = fold_of(F.sort_array(F.array("left.match_key", "right.match_key")))
     truth = F.col("same_shop").alias("truth")
-    examples = measured.select("pair_id", truth, fold, feature_vector(_features()))
+    examples = measured.select("pair_id", truth, fold, feature_array(_features()))
     return cross_score(examples).withColumn("predicted", F.col("score") >= UNDECIDED)
 
 

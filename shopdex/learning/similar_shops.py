@@ -3,26 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import with_page
+from shopdex.crawl.responses import with_site_page
 from shopdex.crawl.sites import distinct_websites
-from shopdex.functions import markup, urls
+from shopdex.functions import ColumnOrName, markup
+from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup, top_per_key
 from shopdex.sources.workspace import materialize, materialize_counted
 
 NEIGHBOURS = 5
 
-# A shop's profile is its most telling traits of each kind. Work doubles with every trait added.
+# A shop's profile is its rarest traits of each kind. Work doubles with every trait added.
 PROFILE = {"city": 1, "name": 2, "site": 2}
 
 
-def _traits(kind: str, text: Column) -> Column:
-    """The distinct words of four or more letters, each as ``kind:word``."""
-    found = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}"), 0))
-    return F.transform(found, lambda word: F.concat(F.lit(f"{kind}:"), word))
+def site_fact() -> dict[str, Column]:
+    return {"text": markup.without_markup("html")}
 
 
-def site_fact() -> dict[str, Column]:
-    return {"traits": _traits("site", markup.visible_text("html"))}
+def _terms(text: ColumnOrName) -> Column:
+    """The distinct words of four or more letters, leaving out the names of entities."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"&\w+;|(\p{L}{4,})"), 1))
 
 
 def shop_profiles(shops: DataFrame, responses: DataFrame) -> DataFrame:
@@ -30,32 +30,35 @@ def shop_profiles(shops: DataFrame, responses: DataFrame) -> DataFrame:
 
     Responses need the ``site_fact``. Traits that no other shop has are of no use and left out.
     """
-    addresses = urls.canonical("website"), urls.origin("website")
     shops, total = materialize_counted(shops.select("listing_id", "name", "city", "website"))
-    pages = responses.select("page_key", "ok", "traits")
-    sites = with_page(distinct_websites(shops), pages, "page", *addresses)
-    own_words = _traits("site", F.concat_ws(" ", "name", "city"))
-    traits = F.concat(
-        F.array_compact(F.array(F.concat(F.lit("city:"), F.lower("city")))),
-        _traits("name", F.col("name")),
-        F.coalesce(F.array_except("page.traits", own_words), F.array()),
-    )
+    pages = with_site_page(distinct_websites(shops), responses.select("page_key", "ok", "text"))
+    sites = pages.select("website", _terms("page.text").alias("site_terms"))
+    values = {
+        "city": F.array(F.lower("city")),
+        "name": _terms("name"),
+        "site": F.array_except("site_terms", _terms(F.concat_ws(" ", "name", "city"))),
+    }
     held = materialize(
-        lookup(shops, sites, ["website"]).select("listing_id", F.explode(traits).alias("trait"))
+        lookup(shops, sites, ["website"])
+        .withColumns(values)
+        .unpivot("listing_id", list(values), "kind", "values")
+        .select("listing_id", "kind", F.explode("values").alias("value"))
+        .where("value != ''")
     )
+
     # Whole numbers, so that sums do not depend on the order in which they are taken.
     weight = F.ceil(1000 * F.log1p(total / F.col("count"))).alias("weight")
-    weights = held.groupBy("trait").count().where("count > 1").select("trait", weight)
-    weighted = lookup(held, materialize(weights), ["trait"], "inner").withColumn(
-        "kind", F.substring_index("trait", ":", 1)
-    )
-    order = [F.desc("weight"), "trait"]
+    counts = held.groupBy("value", "kind").count().where("count > 1")
+    weighted = lookup(held, materialize(counts.select("value", "kind", weight)), ["value", "kind"], "inner")
+
+    order = [F.desc("weight"), "value"]
     quota = F.create_map(*[F.lit(part) for entry in PROFILE.items() for part in entry])
+    trait = F.struct(F.concat_ws(":", "kind", "value").alias("trait"), "weight")
     return (
         top_per_key(weighted, ["listing_id", "kind"], order, max(PROFILE.values()), "place")
         .where(F.col("place") <= quota[F.col("kind")])
         .groupBy("listing_id")
-        .agg(F.sort_array(F.collect_list(F.struct("trait", "weight"))).alias("profile"))
+        .agg(F.sort_array(F.collect_list(trait)).alias("profile"))
     )
 
 
@@ -66,42 +69,59 @@ def nearest_shops(profiles: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     its profile. A shop's best partners are among the first ``count + 1`` members of the group for
     the traits they share, since any earlier member shares at least as much.
     """
-    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    profiles = materialize(profiles.repartition(tasks, "listing_id"))
-    masks = F.sequence(F.lit(1), F.pow(2, F.size("profile")).cast("int") - 1)
-    subset = F.filter("profile", lambda _, place: F.bit_get("mask", place) == 1)
-    group, shared = F.xxhash64("subset").alias("group"), _weight("subset").alias("shared")
-    members = (
-        profiles.withColumn("mask", F.explode(masks))
-        .withColumn("subset", subset)
-        .select("listing_id", group, shared)
-    )
+    profiles = materialize(profiles)
+    members = _subsets(profiles)
     leaders = (
-        top_per_key(members.drop("shared"), ["group"], ["listing_id"], count + 1, "place")
+        top_per_key(members.select("group", "listing_id"), ["group"], ["listing_id"], count + 1, "n")
         .groupBy("group")
         .agg(F.collect_list("listing_id").alias("leaders"))
         .where("size(leaders) > 1")
     )
-    candidates = (
+    # Size estimates know nothing of the subsets' fan-out, so neither side may be broadcast.
+    offers = (
         lookup(members, leaders.hint("merge"), ["group"], "inner")
-        .select("listing_id", "shared", F.explode("leaders").alias("similar_id"))
-        .where("similar_id != listing_id")
-        .groupBy("listing_id", "similar_id")
-        .agg(F.max("shared").alias("shared"))
-    )
-    best = top_per_key(candidates, ["listing_id"], [F.desc("shared"), "similar_id"], count, "rank")
-    explained = lookup(
-        best.join(profiles, "listing_id"), profiles.toDF("similar_id", "other"), ["similar_id"]
+        .groupBy("listing_id")
+        .agg(F.collect_list(F.struct("shared", "leaders", "subset")).alias("offers"))
     )
-    in_common = F.array_intersect("profile.trait", "other.trait")
-    return explained.select(
+    best = _best_partners(offers, count).join(profiles, "listing_id")
+
+    in_common = F.filter("profile.trait", lambda _, place: F.bit_get("partner.subset", place) == 1)
+    own_weight = F.aggregate("profile.weight", F.lit(0).cast("long"), lambda a, b: a + b)
+    return best.select("*", F.posexplode("partners").alias("place", "partner")).select(
         "listing_id",
-        "rank",
-        "similar_id",
-        (F.col("shared") / _weight("profile")).alias("similarity"),
+        (F.col("place") + 1).alias("rank"),
+        F.col("partner.id").alias("similar_id"),
+        (-F.col("partner.distance") / own_weight).alias("similarity"),
         F.array_join(in_common, ", ").alias("shared_traits"),
     )
 
 
-def _weight(traits: str) -> Column:
-    return F.aggregate(f"{traits}.weight", F.lit(0).cast("long"), lambda total, part: total + part)
+def _subsets(profiles: DataFrame) -> DataFrame:
+    """Each non-empty ``subset`` of each profile as a bit mask, its ``group`` and ``shared`` weight."""
+    masks = F.sequence(F.lit(1), F.pow(2, F.size("profile")).cast("int") - 1)
+    chosen = [
+        F.when(F.bit_get("subset", F.lit(place)) == 1, F.get("profile", place))
+        for place in range(sum(PROFILE.values()))
+    ]
+    return profiles.withColumn("subset", F.explode(masks)).select(
+        "listing_id",
+        "subset",
+        F.xxhash64(*[entry["trait"] for entry in chosen]).alias("group"),
+        sum(F.zeroifnull(entry["weight"]) for entry in chosen).alias("shared"),
+    )
+
+
+def _best_partners(offers: DataFrame, count: int) -> DataFrame:
+    """Reduce a shop's offers to ``partners``: the nearest others, each with its best subset."""
+
+    def others(offer: Column) -> Column:
+        distance, subset = (-offer["shared"]).alias("distance"), offer["subset"].alias("subset")
+        ids = F.array_remove(offer["leaders"], F.col("listing_id"))
+        return F.transform(ids, lambda other: F.struct(distance, other.alias("id"), subset))
+
+    ranked = computed_once(offers, ranked=F.sort_array(F.flatten(F.transform("offers", others))))
+    nearest = F.transform(
+        F.slice(F.array_distinct("ranked.id"), 1, count),
+        lambda other: F.element_at("ranked", F.array_position("ranked.id", other).cast("int")),
+    )
+    return ranked.select("listing_id", nearest.alias("partners"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName, urls
 from shopdex.functions.text import literal_pattern, words
-from shopdex.learning.cross_fit import cross_score, feature_vector, fold_of
+from shopdex.learning.cross_fit import cross_score, feature_array, fold_of
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import last_per_key, lookup
 from shopdex.search import candidates as search
@@ -36,7 +36,7 @@ def choose_websites(hits: DataFrame, curated: DataFrame, rules: HostRules) -> Da
             (-F.col("candidate_no")).alias("earliness"),
             F.when(F.col("labelled"), F.isnotnull("correct")).alias("truth"),
             fold_of("shop"),
-            feature_vector(_features()),
+            feature_array(_features()),
         )
     )
     chosen = last_per_key(
@@ -64,10 +64,10 @@ def _candidates(hits: DataFrame, rules: HostRules) -> DataFrame:
         search.with_candidates(leading, rules),
         shop=shop,
         terms=F.filter(words(shop), lambda word: F.length(word) > 3),
-        addresses=F.transform("hits.href", urls.canonical),
+        addresses=F.transform("hits", search.hit_address),
     )
     place = F.array_position("addresses", F.col("url")).cast("int")
-    rows = search.candidate_rows(results, rules).withColumns(
+    rows = search.candidate_rows(results).withColumns(
         {"title": F.element_at("hits", place)["title"], "domain": urls.domain("url")}
     )
     siblings = F.count("*").over(Window.partitionBy("query_key", "domain"))

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from shopdex.functions import ColumnOrName
 from shopdex.functions.addresses import DEFAULT_STATE, is_address_line, standard_zip
 from shopdex.functions.phones import standard_phone
-from shopdex.functions.text import null_if_blank, strip
-from shopdex.operators.columns import computed_once
+from shopdex.functions.text import clean
 from shopdex.operators.keyed import first_per_key
 from shopdex.sources.tables import LISTING_COLUMNS
 
 # Labels of a card's controls, which a harvest can mistake for the shop's name.
 BUTTON_LABELS = ("get directions", "directions", "website", "view website")
 
+IDENTITY_COLUMNS = ("name", "street", "city")
+CONTACT_COLUMNS = ("website", "phone")
+
 INCOMPLETE_REASONS = ("no_name", "no_place")
 INVALID_REASONS = (*INCOMPLETE_REASONS, "name_is_button", "name_is_address")
 
@@ -24,9 +26,8 @@ def clean_listing(rows: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) ->
     """Strip the listing columns, make their blanks null, and add those that are missing."""
     present = rows.columns
     absent = F.lit(None).cast("string")
-    stripped = computed_once(rows, **{c: strip(c) if c in present else absent for c in columns})
     others = [column for column in present if column not in columns]
-    return stripped.select(*others, *[null_if_blank(F.col(c)).alias(c) for c in columns])
+    return rows.select(*others, *[(clean(c) if c in present else absent).alias(c) for c in columns])
 
 
 def match_key(
@@ -83,10 +84,10 @@ def standardize(listing: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     ).drop("_zip", "_phone")
 
 
-def distinct_shops(listings: DataFrame) -> DataFrame:
+def distinct_shops(listings: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
     """The first complete row of each match key, with its ``copies`` and ``last_listing_id``."""
     return first_per_key(
-        keyed_listing(listings).where(is_complete()),
+        keyed_listing(listings).where(is_complete()).select("listing_id", *columns, "match_key"),
         ["match_key"],
         ["listing_id"],
         copies=F.count("*"),

@@ -1,12 +1,14 @@
-"""How shops come, change and go across the saved runs. A run is one ``source`` and ``saved_at``."""
+"""How shops come, change and go across the saved runs. A run is one ``source`` and ``saved_at``.
+
+Rows are reduced to one per run, or one per shop and run, before any window sees them. However
+many rows a source or a shop has, a window then holds no more than the schedule has had runs.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopdex.listings.cleaning import city_key, keyed_listing
 from shopdex.operators.keyed import last_per_key, lookup, top_per_key
-from shopdex.operators.ordered import greatest_before, scan_sorted
-from shopdex.sources.workspace import materialize
 
 SHOP = ("source", "match_key")
 RUN = ("source", "saved_at")
@@ -23,21 +25,14 @@ def _named(saved: DataFrame) -> DataFrame:
     return clean_saved(saved).where("name IS NOT NULL")
 
 
-def _sightings(saved: DataFrame) -> DataFrame:
-    """One row per shop and run: the contact details of its last row there."""
-    rows = _named(saved).select(*SHOP, "saved_at", "row_id", F.struct(*_CONTACT).alias("contact"))
-    return last_per_key(rows, [*SHOP, "saved_at"], ["row_id"]).drop("row_id")
-
-
 def _runs(saved: DataFrame) -> DataFrame:
-    return _named(saved.select(*RUN, "name")).select(*RUN).distinct()
+    return _named(saved).select(*RUN).distinct()
 
 
 def _next_runs(saved: DataFrame) -> DataFrame:
-    """For every run that has a successor in its source, that one's time as ``next_at``."""
-    runs = _runs(saved).withColumnRenamed("saved_at", "next_at")
-    linked = scan_sorted(runs, ["source"], ["next_at"], saved_at=greatest_before(F.col("next_at")))
-    return linked.where("saved_at IS NOT NULL")
+    """Every run with the time of its source's next one as ``next_at``."""
+    in_order = Window.partitionBy("source").orderBy("saved_at")
+    return _runs(saved).withColumn("next_at", F.lead("saved_at").over(in_order))
 
 
 def snapshot_diff(saved: DataFrame) -> DataFrame:
@@ -51,7 +46,7 @@ def snapshot_diff(saved: DataFrame) -> DataFrame:
 
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
-        rows.groupBy(*SHOP)
+        rows.groupBy("match_key", "source")
         .agg(contact_in(2).alias("old"), contact_in(1).alias("new"))
         .where("NOT old <=> new")
         .select(
@@ -64,24 +59,35 @@ def snapshot_diff(saved: DataFrame) -> DataFrame:
 
 def contact_versions(saved: DataFrame) -> DataFrame:
     """One row per stretch of consecutive runs that list a shop with the same website and phone."""
-    sightings = lookup(_sightings(saved), _next_runs(saved), RUN)
-    # Every sighting is valid until the source's next run. Where one period's end meets the next
-    # one's start the two cancel out, and what is left are the starts of the versions.
-    periods = materialize(sightings)
-    version = [*SHOP, "contact"]
-    continued = periods.select(*version, F.col("next_at").alias("saved_at"), F.lit(True).alias("on"))
-    marked = periods.join(continued, [*version, "saved_at"], "left")
-    start = F.when(F.isnull("on"), F.col("saved_at"))
-    placed = scan_sorted(marked, SHOP, ["saved_at"], last_start=greatest_before(start))
+    rows = _named(saved).select(*SHOP, "saved_at", "row_id", F.struct(*_CONTACT).alias("contact"))
+    sightings = last_per_key(lookup(rows, _next_runs(saved), RUN), [*SHOP, "saved_at"], ["row_id"])
+
+    in_order = Window.partitionBy("match_key", "source").orderBy("saved_at")
+    expected = F.lag(F.struct(F.col("next_at").alias("saved_at"), "contact")).over(in_order)
+    starts = ~expected.eqNullSafe(F.struct("saved_at", "contact"))
     return (
-        placed.groupBy(*version, F.coalesce(start, "last_start").alias("valid_from"))
+        sightings.withColumn("start", F.when(starts, F.col("saved_at")))
+        .withColumn("valid_from", F.max("start").over(in_order))
+        .groupBy("match_key", "source", "valid_from", "contact")
         .agg(F.max_by("next_at", "saved_at").alias("valid_to"), F.count("*").alias("runs"))
         .select(*SHOP, "valid_from", "valid_to", "contact.*", "runs")
     )
 
 
+def shop_lifetimes(saved: DataFrame) -> DataFrame:
+    """Each shop's ``city``, ``first_seen`` and ``left_at``: the run after its last sighting."""
+    shops = last_per_key(
+        _named(saved).select(*SHOP, "saved_at", "row_id", city_key().alias("city")),
+        SHOP,
+        ["saved_at", "row_id"],
+        first_seen=F.min("saved_at"),
+    )
+    ended = lookup(shops, _next_runs(saved), RUN)
+    return ended.select("city", "first_seen", F.col("next_at").alias("left_at"))
+
+
 def shop_states(saved: DataFrame) -> DataFrame:
-    """Each named row as the state of a shop seen only there, ready for ``merge_states``.
+    """Each named row as the state of a shop seen only there; ``active`` is not yet known.
 
     Values carry the time and id of their row, so states merge to the same result in any order
     and any number of times.
@@ -95,43 +101,46 @@ def shop_states(saved: DataFrame) -> DataFrame:
         stamped(*_PLACE).alias("place"),
         *[F.when(F.isnotnull(c), stamped(c)).alias(c) for c in _CONTACT],
         F.col("saved_at").alias("first_seen"),
-        F.col("saved_at").alias("last_seen"),
+        F.lit(None).cast("boolean").alias("active"),
     )
 
 
 def merge_states(states: DataFrame) -> DataFrame:
-    """One state per shop: the newest of each value, so that a blank never erases a contact."""
+    """One state per shop: the newest of each value, so that a blank never erases a contact.
+
+    ``active`` is kept only for shops of which there is no news.
+    """
     newest = [F.max(column).alias(column) for column in ("place", *_CONTACT)]
-    seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    return states.groupBy(F.xxhash64(*SHOP), *SHOP).agg(*newest, *seen).select(*states.columns)
+    active = F.when(F.count("active") == F.count("*"), F.bool_and("active"))
+    return (
+        states.groupBy("match_key", "source")
+        .agg(*newest, F.min("first_seen").alias("first_seen"), active.alias("active"))
+        .select(*states.columns)
+    )
 
 
-def mark_active(states: DataFrame) -> DataFrame:
-    """Add ``active``: whether the shop is in the newest run of its source."""
-    newest = states.groupBy("source").agg(F.max("last_seen").alias("newest_run"))
-    marked = lookup(states, newest, ["source"])
-    return marked.withColumn("active", F.expr("last_seen = newest_run")).drop("newest_run")
+def changed_states(merged: DataFrame) -> DataFrame:
+    """Set ``active``, and keep the states that are new, updated or no longer active.
+
+    A shop is active if it is in the newest run of its source.
+    """
+    newest = merged.groupBy("source").agg(F.max("place.saved_at").alias("newest_run"))
+    active = F.col("place.saved_at") == F.col("newest_run")
+    return (
+        lookup(merged, newest, ["source"])
+        .where(~active.eqNullSafe(F.col("active")))
+        .withColumn("active", active)
+        .drop("newest_run")
+    )
 
 
 def directory_of(states: DataFrame) -> DataFrame:
-    """States with ``active`` as plain directory rows."""
+    """Stored states as plain directory rows."""
     return states.select(
         *SHOP,
         *[f"place.{column}" for column in _PLACE],
         *[f"{column}.{column}" for column in _CONTACT],
         "first_seen",
-        "last_seen",
+        F.col("place.saved_at").alias("last_seen"),
         "active",
     )
-
-
-def shop_lifetimes(saved: DataFrame) -> DataFrame:
-    """Each shop's ``city``, ``first_seen`` and ``left_at``: the first run that lacked it for good."""
-    shops = last_per_key(
-        _named(saved).select(*SHOP, "saved_at", "row_id", city_key().alias("city")),
-        SHOP,
-        ["saved_at", "row_id"],
-        first_seen=F.min("saved_at"),
-    )
-    ended = lookup(shops, _next_runs(saved), RUN)
-    return ended.select("city", "first_seen", F.col("next_at").alias("left_at"))

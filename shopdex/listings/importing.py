@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import records
 from shopdex.functions.addresses import DEFAULT_STATE
+from shopdex.functions.dates import utc_hour
 from shopdex.functions.text import clean, strip
 from shopdex.listings.cleaning import clean_listing, first_complete
 from shopdex.operators.columns import computed_once
-from shopdex.operators.ordered import greatest_before, scan_sorted
+from shopdex.operators.ordered import with_previous
 from shopdex.sources.tables import LISTING_COLUMNS
 
 # The names that feeds use for each listing column, most trusted first.
@@ -41,15 +42,14 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 
 def file_listings(files: DataFrame) -> DataFrame:
     """The records of all CSV files as cleaned listing rows, by ``file_id`` and ``row_no``."""
-    lines = computed_once(files, lines=records.csv_records("body"))
-    headed = lines.select("file_id", "lines", _header("lines").alias("names"))
-    rows = headed.select("file_id", "names", F.posexplode(_data("lines")).alias("place", "record"))
-    fields = rows.withColumn("values", _csv_values())
+    lines = computed_once(files.select("file_id", "body"), lines=records.csv_records("body"))
+    headed = computed_once(lines, backwards=F.reverse(_header("lines")))
+    rows = headed.select("file_id", "backwards", F.posexplode(_data("lines")).alias("place", "record"))
     return clean_listing(
-        fields.select(
+        computed_once(rows, values=records.csv_values(F.col("record"))).select(
             "file_id",
             (F.col("place") + 1).alias("row_no"),
-            *[records.field("names", "values", name).alias(name) for name in LISTING_COLUMNS],
+            *[records.field("backwards", "values", name).alias(name) for name in LISTING_COLUMNS],
         )
     )
 
@@ -62,10 +62,6 @@ def _data(lines: str) -> Column:
     return F.slice(lines, 2, F.greatest(F.array_size(lines), F.lit(0)))
 
 
-def _csv_values() -> Column:
-    return F.slice(records.csv_values(F.col("record")), 1, F.array_size("names"))
-
-
 def opened_pulls(pulls: DataFrame) -> DataFrame:
     """Each pull with the ``form`` that could be read, JSON before CSV, and its raw ``records``."""
     as_json = F.when(F.col("json_status") == 200, records.json_records("json_body"))
@@ -93,48 +89,43 @@ def pull_problems(pulls: DataFrame) -> DataFrame:
 
 
 def _named_values(opened: DataFrame) -> DataFrame:
-    """One row per record, with its lower-cased field ``names`` and their raw ``values``."""
+    """One row per record: its lower-cased field names ``backwards``, and their raw ``values``."""
     rows = opened.select("*", F.posexplode_outer("records").alias("place", "record"))
-    is_json = F.col("form") == "json"
+    is_json, record = F.col("form") == "json", F.col("record")
     members = computed_once(
         rows.where("place IS NOT NULL").drop("records"),
-        members=F.when(is_json, records.json_fields(F.col("record"))),
+        members=F.when(is_json, records.json_fields(record)),
     )
     keys = F.transform("members.key", lambda key: F.lower(records.json_scalar(key)))
-    named = members.withColumn("names", F.when(is_json, keys).otherwise(F.col("header")))
-    values = F.when(is_json, F.col("members.value")).otherwise(_csv_values())
-    return named.withColumns({"values": values, "record_no": F.col("place") + 1})
+    return computed_once(
+        members,
+        record_no=F.col("place") + 1,
+        backwards=F.reverse(F.when(is_json, keys).otherwise(F.col("header"))),
+        values=F.when(is_json, F.col("members.value")).otherwise(records.csv_values(record)),
+    )
 
 
 def feed_records(opened: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Every record of the opened pulls with its aliases resolved to cleaned listing columns."""
     is_json = F.col("form") == "json"
-    location = F.when(is_json, records.json_fields(records.field("names", "values", LOCATION)))
-    rows = computed_once(_named_values(opened), location=location)
-
-    # The members of the location join the record's fields under names that no alias can have.
-    nested_names = F.transform("location.key", lambda key: F.concat(F.lit("NESTED"), key))
-    no_fields = F.array().cast("array<string>")
-    all_values = F.concat("values", F.coalesce("location.value", no_fields))
-    rows = rows.withColumns(
-        {
-            "names": F.concat("names", F.coalesce(nested_names, no_fields)),
-            "values": F.when(is_json, F.transform(all_values, records.json_scalar)).otherwise(
-                F.col("values")
-            ),
-        }
+    rows = computed_once(
+        _named_values(opened),
+        location=F.when(is_json, records.json_fields(records.field("backwards", "values", LOCATION))),
+        values=F.when(is_json, F.transform("values", records.json_scalar)).otherwise(F.col("values")),
     )
 
-    def first_given(column: str) -> Column:
-        nested = [f"NESTED={LOCATION_FIELDS[column]}"] if column in LOCATION_FIELDS else []
-        aliases = F.lit([*FIELD_ALIASES[column], *nested])
-        given = F.transform(aliases, lambda alias: records.field("names", "values", alias))
-        return F.get(F.array_compact(F.transform(given, clean)), 0)
+    def resolved(column: str) -> Column:
+        aliases = F.lit(list(FIELD_ALIASES[column]))
+        given = F.transform(aliases, lambda alias: clean(records.field("backwards", "values", alias)))
+        choices = [F.get(F.array_compact(given), 0)]
+        if column in LOCATION_FIELDS:
+            choices.append(clean(records.json_member("location", LOCATION_FIELDS[column])))
+        if column == "state":
+            choices.append(F.lit(state))
+        return F.coalesce(*choices)
 
-    resolved = {column: first_given(column) for column in FIELD_ALIASES}
-    resolved["state"] = F.coalesce(resolved["state"], F.lit(state))
-    identity = ["pull_id", "record_no", "form", "feed"]
-    return computed_once(rows, **resolved).select(*identity, *FIELD_ALIASES)
+    listing = computed_once(rows, **{column: resolved(column) for column in FIELD_ALIASES})
+    return listing.select("pull_id", "record_no", "form", "feed", *FIELD_ALIASES)
 
 
 def feed_listing(resolved: DataFrame) -> DataFrame:
@@ -153,13 +144,13 @@ def schema_drift(opened: DataFrame) -> DataFrame:
     # The names of one pull come from a single document, so the set is no larger than that.
     fields = (
         _named_values(opened)
-        .select("feed", "pulled_at", "pull_id", F.explode_outer("names").alias("field_name"))
+        .select("feed", "pulled_at", "pull_id", F.explode_outer("backwards").alias("field_name"))
         .groupBy("feed", "pulled_at", "pull_id")
         .agg(F.collect_set("field_name").alias("fields"))
     )
     order = ["pulled_at", "pull_id"]
-    compared = scan_sorted(
-        fields, ["feed"], order, previous=greatest_before(F.struct(*order, "fields"))
+    compared = with_previous(
+        fields, ["feed"], order, utc_hour("pulled_at"), F.struct("pull_id", "fields")
     )
     changed = F.concat(
         F.array_except("fields", "previous.fields"), F.array_except("previous.fields", "fields")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shopdex.functions.phones import standard_phone
 from shopdex.functions.text import trigrams
-from shopdex.listings.cleaning import clean_listing, is_complete, keyed_listing
+from shopdex.listings.cleaning import IDENTITY_COLUMNS, clean_listing, is_complete, keyed_listing
 from shopdex.listings.websites import brand_domain
 from shopdex.operators.edit_join import pairs_within_edits
 from shopdex.operators.graphs import connected_components
 from shopdex.operators.keyed import first_per_key, lookup
-from shopdex.operators.set_join import similar_sets
+from shopdex.operators.set_join import similar_texts
 from shopdex.sources.host_rules import HostRules
 from shopdex.sources.workspace import materialize
 
@@ -20,23 +20,23 @@ MIN_KEY_SIMILARITY = 0.8
 # What forms put in when a phone is required but not known.
 PLACEHOLDER_PHONE = "(000) 000-0000"
 
-_IDENTITY = ("name", "street", "city")
-
 
 def near_duplicates(shops: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
     """Pairs of distinct shops in one city whose names and streets each differ by a few typos."""
-    spelled = shops.select("listing_id", *[F.lower(c).alias(c) for c in _IDENTITY]).dropna()
-    return pairs_within_edits(spelled, "listing_id", ["city"], ["name", "street"], max_typos)
+    spelled = shops.select("listing_id", *[F.lower(c).alias(c) for c in IDENTITY_COLUMNS]).dropna()
+    # Streets come first because they tell shops apart better: chains share their names.
+    pairs = pairs_within_edits(spelled, "listing_id", ["city"], ["street", "name"], max_typos)
+    return pairs.select("left_id", "right_id", "name_distance", "street_distance")
 
 
 def duplicate_clusters(listings: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
     """Give exact and mistyped copies one ``shop_id``, and all the cluster's first contact details."""
     contact = ("website", "phone")
-    rows = keyed_listing(listings, [*_IDENTITY, *contact]).where(is_complete())
+    rows = keyed_listing(listings, [*IDENTITY_COLUMNS, *contact]).where(is_complete())
     firsts = {c: F.min(F.when(F.isnotnull(c), F.struct("listing_id", c))) for c in contact}
     shops = materialize(
         first_per_key(
-            rows.select("listing_id", "match_key", *_IDENTITY, *contact),
+            rows.select("listing_id", "match_key", *IDENTITY_COLUMNS, *contact),
             ["match_key"],
             ["listing_id"],
             copies=F.count("*"),
@@ -44,7 +44,7 @@ def duplicate_clusters(listings: DataFrame, max_typos: int = MAX_TYPOS) -> DataF
         )
     )
     typos = near_duplicates(shops, max_typos).selectExpr("left_id AS a", "right_id AS b")
-    shops = materialize(_with_component(shops.drop(*_IDENTITY, *contact), typos))
+    shops = materialize(_with_component(shops.drop(*IDENTITY_COLUMNS, *contact), typos))
     clusters = shops.groupBy("component").agg(
         F.min("listing_id").alias("shop_id"),
         F.sum("copies").alias("cluster_size"),
@@ -95,26 +95,14 @@ def similar_to_curated(
 ) -> DataFrame:
     """All listing and curated rows whose keys differ but share most of their trigrams."""
 
-    def keyed(rows: DataFrame, identity: str, key: str) -> DataFrame:
-        named = keyed_listing(rows, _IDENTITY).where("name IS NOT NULL")
-        return named.select(identity, F.col("match_key").alias(key))
-
-    def spellings(rows: DataFrame) -> DataFrame:
-        identity, key = rows.columns
-        return rows.groupBy(key).agg(F.min(identity).alias("id"))
+    def keyed(rows: DataFrame, identity: str) -> DataFrame:
+        named = keyed_listing(rows).where("name IS NOT NULL")
+        return named.select(identity, F.col("match_key").alias("text"))
 
-    sides = keyed(listings, "listing_id", "left_key"), keyed(curated, "curated_id", "right_key")
-    left, right = (materialize(spellings(side)) for side in sides)
-    pairs = similar_sets(
-        left.withColumn("tokens", trigrams("left_key")),
-        right.withColumn("tokens", trigrams("right_key")),
-        threshold,
-    )
-    pairs = lookup(pairs, left.withColumnRenamed("id", "left_id"), ["left_id"])
-    pairs = lookup(pairs, right.withColumnRenamed("id", "right_id"), ["right_id"])
+    left, right = keyed(listings, "listing_id"), keyed(curated, "curated_id")
     return (
-        pairs.where("left_key != right_key")
-        .join(sides[0], "left_key")
-        .join(sides[1], "right_key")
+        similar_texts(left.select("text"), right.select("text"), trigrams, threshold)
+        .join(left.withColumnRenamed("text", "left_text"), "left_text")
+        .join(right.withColumnRenamed("text", "right_text"), "right_text")
         .select("listing_id", "curated_id", "similarity")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.listings.cleaning import (
+    CONTACT_COLUMNS,
     clean_listing,
     is_button_label,
     is_complete,
@@ -16,7 +17,6 @@ from shopdex.listings.cleaning import (
 from shopdex.operators.keyed import last_per_key, lookup
 from shopdex.sources.tables import LISTING_COLUMNS
 
-CONTACT_COLUMNS = ("website", "phone")
 ADDRESS_KEY = ("street_key", "city_key")
 
 

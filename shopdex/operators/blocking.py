@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,41 +10,46 @@ from pyspark.sql import functions as F
 from shopdex.operators.keyed import lookup
 from shopdex.sources.workspace import materialize, materialize_counted
 
-CROWD = 512
+CROWD = 1024
 
-Splitter = Callable[[DataFrame], DataFrame]
+Splitter = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]]
 
 
 def candidate_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    split_left: Splitter,
-    split_right: Splitter,
-    plausible: Column,
-    crowd: int = CROWD,
+    left: DataFrame, right: DataFrame, split: Splitter, plausible: Column, crowd: int = CROWD
 ) -> DataFrame:
-    """The ``left_id`` and ``right_id`` of plausible pairs that share a ``block``, with repeats.
+    """The distinct ``left_id`` and ``right_id`` of plausible pairs that share a ``block``.
 
-    The splitters turn each row into one row for every finer block it belongs to, such that a true
-    match that shared a block still shares one. ``split_left`` also tells in ``splittable`` whether
-    it can go on. Blocks with at most ``crowd`` left rows are joined; the others are split again.
-    No match is lost, and a right row meets a bounded number of partners in each block.
+    ``split`` gets both sides and a level, from 0. It turns each row into one row for every finer
+    block it belongs to, such that a true match that shared a block still shares one, and tells in
+    ``splittable`` whether a left row can go on.
+
+    Blocks with at most ``crowd`` such rows are joined, and the others are split again. So no match
+    is lost, and a right row meets a bounded number of partners in each block.
     """
-    found = []
-    while True:
-        left, right = split_left(left), split_right(right)
-        sizes = left.where("splittable").groupBy("block").agg(F.count("*").alias("_size"))
-        crowded, any_crowded = materialize_counted(sizes.where(F.col("_size") > crowd))
+    settled_left, settled_right = [], []
+    for level in count():
+        left, right = split(left, right, level)
+        crowded, any_crowded = materialize_counted(
+            left.groupBy("block")
+            .agg(F.count_if("splittable").alias("_size"), F.bool_and("splittable").alias("_all_go"))
+            .where(F.col("_size") > crowd)
+        )
         if not any_crowded:
-            return reduce(DataFrame.unionByName, found, _pairs(left, right, plausible))
-
-        marked = lookup(left, crowded, ["block"])
-        deferred = F.col("splittable") & F.col("_size").isNotNull()
-        found.append(_pairs(marked.where(~deferred), right, plausible))
-        left = materialize(marked.where(deferred).drop("_size"))
+            break
+        marked_left, marked_right = (lookup(side, crowded, ["block"]) for side in (left, right))
+        goes_on = F.isnotnull("_size") & F.col("splittable")
+        settled_left.append(marked_left.where(~goes_on).select(*left.columns))
+        settled_right.append(marked_right.where("_all_go IS NOT TRUE").select(*right.columns))
+        left = materialize(marked_left.where(goes_on).select(*left.columns))
         right = materialize(lookup(right, crowded, ["block"], "semi"))
 
-
-def _pairs(left: DataFrame, right: DataFrame, plausible: Column) -> DataFrame:
-    # Size estimates know nothing of the splitters' fan-out, so neither side may be broadcast.
-    return left.hint("merge").join(right, "block").where(plausible).select("left_id", "right_id")
+    # Size estimates know nothing of the splitter's fan-out, so neither side may be broadcast.
+    return (
+        reduce(DataFrame.unionByName, settled_left, left)
+        .hint("merge")
+        .join(reduce(DataFrame.unionByName, settled_right, right), "block")
+        .where(plausible)
+        .select("left_id", "right_id")
+        .distinct()
+    )

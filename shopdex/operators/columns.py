@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that later filters or joins depend on.
+    """Like ``withColumns``, for costly expressions that later filters, joins or lambdas read.
 
-    Spark pushes a filter below a projection by copying the expression into it, which runs a
-    pattern twice or more for each row. It cannot push one through a generator.
+    Spark copies an expression into the filters and lambdas that use it, which then run it again
+    for each row or array item. It does not look through a generator, so the values are passed
+    through one that yields exactly one row.
     """
     kept = [name for name in rows.columns if name not in columns]
     values = F.struct(*[column.alias(name) for name, column in columns.items()])

@@ -2,9 +2,9 @@
 
 The filter is the pigeonhole argument of Li et al., "Pass-Join" (VLDB 2012): cut a text into one
 more segment than there are edits, and some segment survives intact near its old place. A block is
-one surviving segment of every column, so a name shared by a whole chain, or an address shared by
-many shops, does not make a block on its own. Removing that segment from both texts leaves them as
-close as they were, which lets a crowded block be split again by the same rule.
+one such segment. Removing it from both texts leaves them as close as they were, so a crowded block
+can be split again by the same rule. The columns take turns, so neither a name shared by a whole
+chain nor an address shared by many shops keeps a block together.
 """
 
 from collections.abc import Sequence
@@ -30,44 +30,40 @@ def pairs_within_edits(
 
     Returns ``left_id`` < ``right_id`` and a ``<text>_distance`` for each text column.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = materialize(rows.select(identity, *same, *texts).repartition(tasks, identity))
-
-    def side(name: str) -> DataFrame:
-        return rows.select(
-            F.col(identity).alias(f"{name}_id"),
-            F.xxhash64(*same).alias("block"),
-            F.struct(*same).alias(f"{name}_same"),
-            *[F.col(text).alias(f"{name}_{text}") for text in texts],
-            *[_letter_mask(text).alias(f"{name}_{text}_mask") for text in texts],
-        )
+    masks = {f"{text}_mask": _letter_mask(text) for text in texts}
+    rows = materialize(
+        rows.select(F.col(identity).alias("id"), F.struct(*same).alias("same"), *texts)
+        .withColumns(masks)
+    )
+    left, right = (rows.toDF(*[f"{side}_{c}" for c in rows.columns]) for side in ("left", "right"))
 
-    def own_segments(left: DataFrame) -> DataFrame:
-        for text in texts:
-            left = _cut_out_segments(left, f"left_{text}", max_edits, probing=False)
+    def split(left: DataFrame, right: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
+        text = texts[level % len(texts)]
         longest = F.array_max(F.array(*[F.length(f"left_{text}") for text in texts]))
-        return left.withColumn("splittable", longest > max_edits)
-
-    def partner_segments(right: DataFrame) -> DataFrame:
-        for text in texts:
-            right = _cut_out_segments(right, f"right_{text}", max_edits, probing=True)
-        return right
+        own = _cut_out_segments(left, f"left_{text}", max_edits, probing=False)
+        probes = _cut_out_segments(right, f"right_{text}", max_edits, probing=True)
+        return own.withColumn("splittable", longest > max_edits), probes
 
     plausible = F.col("left_id") < F.col("right_id")
-    for text in texts:
-        differing = F.col(f"left_{text}_mask").bitwiseXOR(F.col(f"right_{text}_mask"))
-        plausible &= F.bit_count(differing) <= 2 * max_edits
-
-    left, right = side("left"), side("right")
-    pairs = candidate_pairs(left, right, own_segments, partner_segments, plausible, crowd)
-    pairs = lookup(pairs.distinct(), left.drop("block"), ["left_id"])
-    pairs = lookup(pairs, right.drop("block"), ["right_id"])
+    for mask in masks:
+        differing = F.bit_count(F.col(f"left_{mask}").bitwiseXOR(F.col(f"right_{mask}")))
+        plausible &= differing <= 2 * max_edits
+
+    pairs = candidate_pairs(
+        left.withColumn("block", F.xxhash64("left_same")).drop("left_same"),
+        right.withColumn("block", F.xxhash64("right_same")).drop("right_same"),
+        split,
+        plausible,
+        crowd,
+    )
+    spelled = lookup(lookup(pairs, left, ["left_id"]), right, ["right_id"])
     distances = {
         f"{text}_distance": F.levenshtein(f"left_{text}", f"right_{text}", max_edits)
         for text in texts
     }
+    # Beyond its threshold, levenshtein gives up and returns -1.
     return (
-        computed_once(pairs.where("left_same <=> right_same"), **distances)
+        computed_once(spelled.where("left_same <=> right_same"), **distances)
         .where(F.array_min(F.array(*distances)) >= 0)
         .select("left_id", "right_id", *distances)
     )
@@ -76,7 +72,7 @@ def pairs_within_edits(
 def _letter_mask(text: str) -> Column:
     """One bit for each character that occurs an odd number of times. An edit flips at most two."""
     return F.aggregate(
-        F.regexp_extract_all(text, F.lit("(?s)."), 0),
+        F.array_remove(F.split(text, ""), ""),
         F.lit(0).cast("long"),
         lambda mask, letter: mask.bitwiseXOR(
             F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))

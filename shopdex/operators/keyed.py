@@ -45,6 +45,16 @@ def _one_per_key(
     return chosen.select(*[c if c in named_keys else f"_row.{c}" for c in columns], *totals)
 
 
+def first_given(value: str, order: str) -> Column:
+    """An aggregate, named like the column: its non-null value that comes first in ``order``."""
+    return F.min_by(value, F.when(F.isnotnull(value), F.col(order))).alias(value)
+
+
+def last_given(value: str, order: str) -> Column:
+    """Like ``first_given`` for the value that comes last."""
+    return F.max_by(value, F.when(F.isnotnull(value), F.col(order))).alias(value)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, place: str
 ) -> DataFrame:
@@ -60,13 +70,16 @@ def top_per_key(
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
-    table that was just aggregated by the same keys would skip its shuffle, and the hot key would
-    stay in one task. Adding a hash of the keys to the condition rules that out. A table that
-    turns out to be small is still broadcast.
+    Adaptive execution splits a hot key over several tasks, but only if both sides come straight
+    from a shuffle. A table that was just aggregated by the same keys would skip its shuffle, so a
+    hash of the keys is added to the condition. A table that turns out small is still broadcast.
+
+    Rows whose key is null match nothing, and are salted so that they do not all meet in one task.
     """
-    digest = F.hash(*keys)
-    left, right = rows.withColumn("_digest", digest), table.withColumn("_digest", digest)
-    joined = left.join(right, ["_digest", *keys], how)
+    salt = F.hash(*keys)
+    table = table.withColumn("_salt", salt)
+    if how == "left":
+        salt = F.when(F.isnull(keys[0]), F.spark_partition_id()).otherwise(salt)
+    joined = rows.withColumn("_salt", salt).join(table, ["_salt", *keys], how)
     own = rows.columns
     return joined.select(*own, *[c for c in joined.columns[1:] if c not in own])

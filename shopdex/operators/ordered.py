@@ -1,129 +1,79 @@
-"""Running values and neighbours within ordered groups of any size.
+"""Row numbers, running totals and predecessors within ordered groups of any size.
 
-A plain window puts a whole group into one task. Here each group is cut into consecutive chunks:
-the window runs inside a chunk, and a much smaller table with one summary per chunk supplies what
-came before it.
+A plain window puts a whole group into one task. Here each group is cut into chunks of consecutive
+rows: the window runs inside a chunk, and only a row or two per chunk meet across the group.
+
+A ``chunk`` is an expression that never falls as the order rises, such as the hour of a time.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopdex.functions import ColumnOrName
 from shopdex.sources.workspace import materialize
 
-# Positions are cut into chunks of 2**12, and those into blocks of 2**24 chunks. The blocks keep
-# the summaries spread out even when huge gaps leave every row in a chunk of its own.
-POSITION_BITS = (12, 36)
-NEIGHBOUR_CHUNK = 4096
-
-
-class Fold(NamedTuple):
-    """An aggregate over all earlier rows, and how two of its partial results combine."""
-
-    value: Column
-    aggregate: Callable[[str], Column]
-    combine: Callable[[str, str], Column]
-
+POSITION_BITS = 13
 
-def greatest_before(value: Column) -> Fold:
-    """The greatest non-null value among the earlier rows, else null."""
-    return Fold(value, F.max, F.greatest)
-
-
-def sum_before(value: Column) -> Fold:
-    """The total over the earlier rows, null if there are none."""
-    return Fold(value, F.sum, lambda a, b: F.coalesce(F.col(a) + F.col(b), a, b))
-
-
-def scan_positions(
-    rows: DataFrame, group: Sequence[str], position: str, **folds: Fold
-) -> DataFrame:
-    """Add a column for each fold, in the order of an integer that is unique within its group."""
-    chunks = {f"_chunk{bits}": F.shiftright(position, bits) for bits in POSITION_BITS}
-    values = {name: fold.value for name, fold in folds.items()}
-    chunked = rows.withColumns({**chunks, **values})
-    return _scan(chunked, group, [position], list(chunks), folds).drop(*chunks)
 
+def position_chunk(position: ColumnOrName) -> Column:
+    """The chunk of an integer that counts up, with or without gaps: a run of 8192 values."""
+    return F.shiftright(position, POSITION_BITS)
 
-def scan_sorted(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **folds: Fold
-) -> DataFrame:
-    """Add a column for each fold, in the order of any columns that are unique within the group.
 
-    The chunks are the partitions of a range shuffle, so only the few groups that cross a boundary
-    are cut. They are stored first because the boundaries come from a sample.
-    """
-    values = {name: fold.value for name, fold in folds.items()}
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_chunk", F.spark_partition_id())
-    chunked = materialize(ranged).withColumns(values)
-    return _scan(chunked, group, order, ["_chunk"], folds).drop("_chunk")
-
-
-def _scan(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    chunks: Sequence[str],
-    folds: dict[str, Fold],
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], chunk: Column, **amounts: Column
 ) -> DataFrame:
-    """Replace each fold's column by its running value. ``chunks`` go from fine to coarse."""
-    part = [*group, *chunks]
-    earlier = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumns({n: fold.aggregate(n).over(earlier) for n, fold in folds.items()})
-    if not chunks:
-        return local
-
-    summaries = rows.groupBy(*part).agg(*[fold.aggregate(n).alias(n) for n, fold in folds.items()])
-    carried = {name: f"_carried_{name}" for name in folds}
-    carries = (
-        _scan(summaries, group, chunks[:1], chunks[1:], folds)
-        .dropna(how="all", subset=list(folds))
-        .withColumnsRenamed(carried)
-    )
-    return (
-        local.join(carries, part, "left")
-        .withColumns({name: fold.combine(name, carried[name]) for name, fold in folds.items()})
-        .select(*rows.columns)
-    )
+    """Add for each amount its total over the group through this row. ``rows`` is read twice."""
+    chunked, part = rows.withColumn("_chunk", chunk), [*group, "_chunk"]
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-
-def place_after(count_before: str) -> Column:
-    """A row's place from 1, given the column of a ``sum_before(lit(1))`` fold."""
-    return F.coalesce(count_before, F.lit(0)) + 1
+    sums = chunked.groupBy(*part).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    before = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts])
+    totals = {
+        name: F.sum(amount).over(so_far) + F.zeroifnull(f"_before.{name}")
+        for name, amount in amounts.items()
+    }
+    placed = chunked.join(sums.select(*part, before.alias("_before")), part, "left")
+    return placed.select(*rows.columns, *[total.alias(name) for name, total in totals.items()])
 
 
 def number_positions(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 without gaps."""
-    counted = scan_positions(rows, group, position, **{name: sum_before(F.lit(1))})
-    return counted.withColumn(name, place_after(name))
+    """Number each group's rows from 1 without gaps, in the order of an integer that counts up."""
+    return running_totals(rows, group, [position], position_chunk(position), **{name: F.lit(1)})
 
 
 def number_sorted(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Like ``number_positions`` for any order."""
-    counted = scan_sorted(rows, group, order, **{name: sum_before(F.lit(1))})
-    return counted.withColumn(name, place_after(name))
+    """Like ``number_positions`` for any order.
 
+    The chunks are the partitions of a range shuffle. They are stored first, because their
+    boundaries come from a sample and would differ between the two reads.
+    """
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    numbered = running_totals(materialize(ranged), group, order, F.col("_range"), **{name: F.lit(1)})
+    return numbered.drop("_range")
 
-def with_neighbours(
-    rows: DataFrame, group: Sequence[str], number: str, value: str, before: int, after: int
-) -> DataFrame:
-    """Add ``neighbours``: the values from ``before`` rows back through ``after`` rows ahead.
 
-    ``number`` counts each group's rows without gaps. Rows near the edge of a chunk are lent to
-    the chunk beside it, so every window sees all it needs. Past the group's ends the array holds
-    nulls.
-    """
-    place = F.col(number)
-    first, own, last = (F.floor((place + step) / NEIGHBOUR_CHUNK) for step in (-after, 0, before))
-    in_order = Window.partitionBy(*group, "_chunk").orderBy(number)
-    around = [F.lead(value, step).over(in_order) for step in range(-before, after + 1)]
+def with_previous(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], chunk: Column, value: Column
+) -> DataFrame:
+    """Add ``previous``: the value in the group's row before this one, null for the first."""
+    in_chunk = Window.partitionBy("_chunk", *group).orderBy(*order)
+    is_first, is_last = (shift(F.lit(1)).over(in_chunk).isNull() for shift in (F.lag, F.lead))
+    inside = {
+        "previous": F.lag(value).over(in_chunk),
+        "_is_first": is_first,
+        # The two ends of every chunk move to a common one, where each first row follows a last.
+        "_chunk": F.when(~is_first & ~is_last, F.col("_chunk")),
+    }
+    across = F.when(F.col("_is_first"), F.lag(value).over(in_chunk)).otherwise(F.col("previous"))
     return (
-        rows.withColumn("_chunk", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
-        .withColumn("neighbours", F.array(*around))
-        .where(F.col("_chunk") == own)
-        .drop("_chunk")
+        rows.withColumn("_chunk", chunk)
+        .withColumns(inside)
+        .withColumn("previous", across)
+        .drop("_chunk", "_is_first")
     )

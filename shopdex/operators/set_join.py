@@ -1,13 +1,17 @@
-"""Exact joins on the overlap of token sets.
+"""Exact joins of texts on the overlap of their token sets.
 
 Both joins use prefix filtering (Chaudhuri et al., ICDE 2006): with tokens ordered rarest first,
-two matching sets share one of their first few. A block is the first token that two sets share;
-a crowded block is split by the next one. Bit masks of the sets (Sandes et al., "Bitmap Filter",
-2020) discard nearly all false candidates before any set is fetched.
+two matching sets share one of their first few. A block is the first token that two sets share,
+and a crowded block is split by the next one. Bit masks of the sets (Sandes et al., "Bitmap
+Filter", 2020) discard nearly all false candidates before any text is fetched.
 
-Inputs have a unique ``id`` and ``tokens``, an array of distinct strings.
+The filters work on hashes, where a collision can only add candidates. Every candidate is then
+checked on its real tokens.
+
+Both sides are tables with a column ``text``, which may repeat.
 """
 
+import json
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -19,102 +23,144 @@ from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup
 from shopdex.sources.workspace import materialize
 
+# Gives the array of distinct tokens in the named column.
+Tokenizer = Callable[[str], Column]
+
+# Tokens are counted in this many hash slots, so the counts stay small whatever the vocabulary.
+_COUNTER_SLOTS = 1 << 15
+
 
-def similar_sets(
-    left: DataFrame, right: DataFrame, threshold: float, crowd: int = CROWD
+def similar_texts(
+    left: DataFrame, right: DataFrame, tokens: Tokenizer, threshold: float, crowd: int = CROWD
 ) -> DataFrame:
-    """``left_id``, ``right_id`` and Jaccard ``similarity`` of all pairs that reach the threshold."""
+    """All differing ``left_text`` and ``right_text`` with a Jaccard ``similarity`` this high."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     share, whole = Fraction(str(threshold)).as_integer_ratio()
+    left, right = _rarest_first(left, right, tokens, lambda mask, bit: mask.bitwiseXOR(bit))
 
-    def next_shared_token(name: str) -> Callable[[DataFrame], DataFrame]:
-        size = F.col(f"{name}_size")
-        may_skip = F.floor(size * (whole - share) / whole).cast("int")
+    def may_miss(side: str) -> Column:
+        """How many of a set's tokens its partner may lack."""
+        return F.floor(F.col(f"{side}_size") * (whole - share) / whole).cast("int")
 
-        def split(sets: DataFrame) -> DataFrame:
-            places = F.sequence(F.col("place") + 1, F.col("depth") + may_skip + 1)
-            taken = _take_token(sets.withColumn("place", F.explode(places)), name)
-            return taken.withColumn("splittable", F.col("depth") < size - may_skip)
-
-        return split
+    def split(left: DataFrame, right: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
+        shares_more = F.col("left_size") - may_miss("left") > level + 1
+        return (
+            _take_token(left, "left", may_miss("left") + level).withColumn("splittable", shares_more),
+            _take_token(right, "right", may_miss("right") + level),
+        )
 
-    left, right = _rarest_first(left, right)
-    both = F.col("left_size") + F.col("right_size")
+    # Very long texts have very long prefixes. Starting from classes of size keeps them out of the
+    # crowded blocks of ordinary texts, which they cannot match anyway.
+    size = F.col("right_size")
+    classes = F.sequence(_size_class(size * share / whole), _size_class(size * whole / share))
+    both = F.col("left_size") + size
     differing = F.bit_count(F.col("left_mask").bitwiseXOR(F.col("right_mask")))
-    plausible = differing * (whole + share) <= both * (whole - share)
     pairs = candidate_pairs(
-        left, right, next_shared_token("left"), next_shared_token("right"), plausible, crowd
+        left.withColumn("block", _size_class(F.col("left_size"))),
+        right.withColumn("block", F.explode(classes)),
+        split,
+        plausible=differing * (whole + share) <= both * (whole - share),
+        crowd=crowd,
     )
     shared = F.col("shared")
     return (
-        _with_overlap(pairs, left, right)
+        _with_overlap(_with_texts(pairs, left, right).where("NOT left_text <=> right_text"), tokens)
         .where(shared * whole >= (both - shared) * share)
-        .select("left_id", "right_id", (shared / (both - shared)).alias("similarity"))
+        .select("left_text", "right_text", (shared / (both - shared)).alias("similarity"))
     )
 
 
-def contained_sets(left: DataFrame, right: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """``left_id`` and ``right_id`` of all pairs where a non-empty left set lies in the right."""
-
-    def next_token(sets: DataFrame) -> DataFrame:
-        taken = _take_token(sets.withColumn("place", F.col("place") + 1), "left")
-        return taken.withColumn("splittable", F.col("depth") < F.col("left_size"))
-
-    def any_later_token(sets: DataFrame) -> DataFrame:
-        places = F.sequence(F.col("place") + 1, F.col("right_size").cast("int"))
-        unfinished = sets.where(F.col("place") < F.col("right_size"))
-        return _take_token(unfinished.withColumn("place", F.explode(places)), "right")
-
-    left, right = _rarest_first(left, right)
-    plausible = F.col("left_mask").bitwiseAND(F.col("right_mask")) == F.col("left_mask")
-    pairs = candidate_pairs(left, right, next_token, any_later_token, plausible, crowd)
-    contained = _with_overlap(pairs, left, right).where(F.col("shared") == F.col("left_size"))
-    return contained.select("left_id", "right_id")
-
+def contained_texts(
+    left: DataFrame, right: DataFrame, tokens: Tokenizer, crowd: int = CROWD
+) -> DataFrame:
+    """All ``left_text`` and ``right_text`` where the left has tokens and the right has them all."""
+    left, right = _rarest_first(left, right, tokens, lambda mask, bit: mask.bitwiseOR(bit))
+
+    def split(left: DataFrame, right: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
+        has_more = F.col("left_size") > level + 1
+        return (
+            _take_token(left, "left", F.lit(level)).withColumn("splittable", has_more),
+            _take_token(right, "right", F.size("right_tokens") - 1),
+        )
 
-def _rarest_first(left: DataFrame, right: DataFrame) -> list[DataFrame]:
-    """Both sides with their tokens in one order, their size and their mask, all in one block."""
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = left.select(F.col("id").alias("left_id"), "tokens").unionByName(
-        right.select(F.col("id").alias("right_id"), "tokens"), allowMissingColumns=True
-    )
-    tokens = materialize(sets.repartition(tasks, "left_id", "right_id")).select(
-        "left_id", "right_id", F.explode("tokens").alias("token")
+    one_block = F.lit(0).cast("long")
+    pairs = candidate_pairs(
+        left.withColumn("block", one_block),
+        right.withColumn("block", one_block),
+        split,
+        plausible=F.col("left_mask").bitwiseAND(F.col("right_mask")) == F.col("left_mask"),
+        crowd=crowd,
     )
-    frequencies = materialize(tokens.groupBy("token").agg(F.count("*").alias("frequency")))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("token"))
-    ordered = materialize(
-        lookup(tokens, frequencies, ["token"])
-        .groupBy("left_id", "right_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("tokens"),
-            F.count("*").alias("size"),
-            F.bit_or(bit).alias("mask"),
-        )
+    measured = _with_overlap(_with_texts(pairs, left, right), tokens)
+    return measured.where("shared <=> left_size").select("left_text", "right_text")
+
+
+def _rarest_first(
+    left: DataFrame, right: DataFrame, tokens: Tokenizer, mix: Callable[[Column, Column], Column]
+) -> list[DataFrame]:
+    """The distinct texts of each side with their hashed tokens in one order, size and mask."""
+    texts = materialize(
+        left.select("text", F.lit(True).alias("is_left"))
+        .unionByName(right.select("text", F.lit(False).alias("is_left")))
+        .groupBy("text")
+        .agg(F.bool_or("is_left").alias("in_left"), F.bool_or(~F.col("is_left")).alias("in_right"))
+        .withColumn("tokens", F.transform(tokens("text"), lambda token: F.hash(token)))
     )
+    ranks = _slot_ranks(texts)
+
+    def ranked(token: Column) -> Column:
+        return F.shiftleft(ranks[F.pmod(token, _COUNTER_SLOTS)], 32) + token
+
+    def add_bit(mask: Column, token: Column) -> Column:
+        return mix(mask, F.call_function("shiftleft", F.lit(1).cast("long"), token))
+
+    described = {
+        "id": F.xxhash64("text"),
+        "text": F.col("text"),
+        "tokens": F.sort_array(F.transform("tokens", ranked)),
+        "size": F.size("tokens").cast("long"),
+        "mask": F.aggregate("tokens", F.lit(0).cast("long"), add_bit),
+    }
+    ordered = materialize(texts.where("size(tokens) > 0").withColumns(described))
     return [
-        ordered.where(F.col(f"{name}_id").isNotNull()).select(
-            f"{name}_id",
-            *[F.col(column).alias(f"{name}_{column}") for column in ("tokens", "size", "mask")],
-            F.lit(0).cast("long").alias("block"),
-            F.lit(0).alias("place"),
-            F.lit(0).alias("depth"),
+        ordered.where(f"in_{side}").select(
+            *[F.col(part).alias(f"{side}_{part}") for part in described], F.lit(-1).alias("place")
         )
-        for name in ("left", "right")
+        for side in ("left", "right")
     ]
 
 
-def _take_token(sets: DataFrame, name: str) -> DataFrame:
-    """Narrow each row's block by the token at its ``place``."""
-    token = F.element_at(f"{name}_tokens", F.col("place"))
-    return sets.withColumns({"block": F.xxhash64("block", token), "depth": F.col("depth") + 1})
+def _slot_ranks(texts: DataFrame) -> Column:
+    """A literal array with the rank of each slot, from the one with the fewest tokens up."""
+    tokens = texts.select(F.explode("tokens").alias("token"))
+    found = dict(tokens.groupBy(F.pmod("token", _COUNTER_SLOTS)).count().collect())
+    counts = [found.get(slot, 0) for slot in range(_COUNTER_SLOTS)]
+    rank = {count: place for place, count in enumerate(sorted(set(counts)))}
+    # As JSON the array reaches the JVM in one call; as a list it would take one for each item.
+    return F.from_json(F.lit(json.dumps([rank[count] for count in counts])), "array<bigint>")
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log10(F.greatest(size, F.lit(1))))
+
+
+def _take_token(sets: DataFrame, side: str, furthest: Column) -> DataFrame:
+    """One row for each token after ``place`` and up to ``furthest``, which narrows the block."""
+    return (
+        sets.where(F.col("place") < furthest)
+        .withColumn("place", F.explode(F.sequence(F.col("place") + 1, furthest)))
+        .withColumn("block", F.xxhash64("block", F.get(f"{side}_tokens", "place")))
+    )
+
+
+def _with_texts(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    for side, sets in (("left", left), ("right", right)):
+        described = sets.select(f"{side}_id", f"{side}_text", f"{side}_size")
+        pairs = lookup(pairs, described, [f"{side}_id"])
+    return pairs
 
 
-def _with_overlap(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    pairs = pairs.distinct()
-    for name, sets in (("left", left), ("right", right)):
-        columns = [f"{name}_{column}" for column in ("id", "tokens", "size")]
-        pairs = lookup(pairs, sets.select(*columns), columns[:1])
-    shared = F.size(F.array_intersect("left_tokens", "right_tokens")).cast("long")
-    return computed_once(pairs, shared=shared)
+def _with_overlap(pairs: DataFrame, tokens: Tokenizer) -> DataFrame:
+    shared = F.array_intersect(tokens("left_text"), tokens("right_text"))
+    return computed_once(pairs, shared=F.size(shared).cast("long"))

@@ -6,64 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopdex.operators.keyed import lookup
-from shopdex.sources.workspace import materialize_counted
+from shopdex.sources.workspace import materialize_measured
 
-FEW_NEEDLES = 256
 
+def join_containing(texts: DataFrame, needles: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Pair each row's ``text`` with every ``needle`` of its group that it contains.
 
-def join_containing(
-    texts: DataFrame, needles: DataFrame, group: Sequence[str], few: int = FEW_NEEDLES
-) -> DataFrame:
-    """Pair each row's ``text`` with every non-empty ``needle`` of its group that it contains.
+    Needles must be non-empty and distinct within a group. A pair comes out once for each
+    occurrence, or more often.
 
-    Needles are distinct within a group. In a group with up to ``few`` of them each is simply
-    tried. In a larger group the texts' substrings are looked up by equality, so that no text
-    meets a needle it does not contain. A pair may come out once for each occurrence. Both inputs
-    are read several times and should be stored tables.
+    No text meets a needle that it does not contain. Each place in a text is looked up by its
+    first few characters, which gives the lengths of the needles that start that way. The
+    substrings of those lengths are then matched by equality.
     """
     length = F.length("needle")
-    crowded, any_crowded = materialize_counted(
-        needles.groupBy(*group)
-        .agg(
-            F.count("*").alias("_needles"),
-            F.min(length).alias("_shortest"),
-            F.max(length).alias("_longest"),
-            F.bool_or(F.col("needle").contains(" ")).alias("_spaced"),
-        )
-        .where(F.col("_needles") > few)
+    needles, seen = materialize_measured(
+        needles,
+        shortest=F.min(length),
+        longest=F.max(length),
+        spaced=F.bool_or(F.col("needle").contains(" ")),
     )
-    if not any_crowded:
-        return _try_each(texts, needles, group)
+    shortest, longest = (F.lit(seen[extreme] or 1) for extreme in ("shortest", "longest"))
+    lengths = needles.select(*group, F.left("needle", shortest).alias("_head"), length.alias("_length"))
 
-    tried = _try_each(*(lookup(side, crowded, group, "anti") for side in (texts, needles)), group)
-    found = _look_up(*(lookup(side, crowded, group, "inner") for side in (texts, needles)), group)
-    return tried.unionByName(found.select(*tried.columns))
-
-
-def _try_each(texts: DataFrame, needles: DataFrame, group: Sequence[str]) -> DataFrame:
-    return lookup(texts, needles, group, "inner").where(F.contains("text", "needle"))
-
-
-def _look_up(texts: DataFrame, needles: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Find where a needle begins by its first characters, then cut out and match the whole."""
-    lengths = needles.groupBy(*group, F.left("needle", "_shortest").alias("_head")).agg(
-        F.collect_set(F.length("needle")).alias("_lengths")
-    )
-    pieces = F.when(F.col("_spaced"), F.array("text")).otherwise(F.split("text", " "))
-    last_start = F.length("_piece") - F.col("_shortest") + 1
+    pieces = F.array("text") if seen["spaced"] else F.split("text", " ")
+    last_start = F.length("_piece") - shortest + 1
     tails = (
         texts.withColumn("_piece", F.explode(pieces))
         .where(last_start >= 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("_tail", F.substr("_piece", "_start", "_longest"))
-        .withColumn("_head", F.left("_tail", "_shortest"))
-    )
-    # Size estimates know nothing of the fan-out above. In a left join the tails are never the side
-    # that is broadcast.
-    cuts = (
-        lookup(tails, lengths, [*group, "_head"])
-        .withColumn("_length", F.explode(F.coalesce("_lengths", F.array())))
-        .withColumn("needle", F.left("_tail", "_length"))
+        .withColumn("_tail", F.substr("_piece", "_start", longest))
+        .withColumn("_head", F.left("_tail", shortest))
     )
-    bare = needles.drop("_needles", "_shortest", "_longest", "_spaced")
-    return lookup(cuts, bare.hint("merge"), [*group, "needle"], "inner")
+    # Size estimates know nothing of the fan-out above, so the tails must not be broadcast.
+    starts = lookup(tails, lengths.distinct().hint("merge"), ["_head", *group], "inner")
+    cuts = starts.select(*texts.columns, F.left("_tail", "_length").alias("needle"))
+    return lookup(cuts, needles.hint("merge"), ["needle", *group], "inner")

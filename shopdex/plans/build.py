@@ -19,7 +19,7 @@ from shopdex.sources.workspace import materialize
 
 STAGES = ("harvest", "websites", "phones", "platforms", "publish")
 
-_LISTING = (*lines.LINE, *LISTING_COLUMNS)
+_LISTING = (*lines.ELEMENT, *LISTING_COLUMNS)
 
 
 def directory_build(

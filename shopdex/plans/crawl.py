@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopdex.crawl import fetching, frontier, links, monitoring, pages, responses, sites
@@ -45,8 +45,7 @@ def document_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find a phone for each distinct brand site: the given page first, then its contact pages."""
-    tables = Tables(spark, data_dir)
-    return _crawl(tables, _current_pages(tables, responses.phone_fact()))
+    return _crawl(Tables(spark, data_dir)).drop("pages", "find")
 
 
 def directory_hops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,29 +53,28 @@ def directory_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     rules = tables.rules
     listed = sites.distinct_websites(tables["listings"]).where(sites.is_directory("website", rules))
-    return sites.follow_websites(listed, _current_pages(tables, responses.hop_facts(rules)), rules)
+    current = responses.latest_responses(tables.spread("site_fetches"), **responses.hop_facts(rules))
+    return sites.follow_websites(listed, materialize(current), rules)
 
 
 def phone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag listed phones that the shop's own site contradicts; enrichment never overwrites them."""
     tables = Tables(spark, data_dir)
-    current = _current_pages(tables, monitoring.all_phones_fact())
-    crawled = _crawl(tables, current.withColumn("phone", F.get("phones", 0)).drop("phones"))
-    return monitoring.phone_conflicts(tables["listings"], crawled, current)
+    fetches = tables.spread("site_fetches")
+    return monitoring.phone_conflicts(tables["listings"], fetches, tables.rules)
 
 
 def contact_path_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each contact path contributes to the phone crawl, to tune the list of paths."""
-    tables = Tables(spark, data_dir)
-    current = _current_pages(tables, responses.phone_fact())
-    return frontier.path_yield(_crawl(tables, current), current)
+    return frontier.path_yield(_crawl(Tables(spark, data_dir)))
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Plan the next fetches for sites that still lack a phone, queued by host."""
     tables = Tables(spark, data_dir)
     with Run("crawl_frontier", tables, out_dir) as run:
-        return run.table("queue", lambda: _queue(tables), {"hosts": F.col("host_slot") == 1})
+        hosts = {"hosts": F.col("host_slot") == 1}
+        return run.table("queue", lambda: frontier.plan_fetches(_crawl(tables)), hosts)
 
 
 def polite_site_fetch(
@@ -100,7 +98,7 @@ def polite_site_fetch(
 
     def planned() -> DataFrame:
         last_id = tables["site_fetches"].agg(F.max("fetch_id")).first()[0] or 0
-        return fetching.in_waves(_queue(tables), last_id, slots)
+        return fetching.in_waves(frontier.plan_fetches(_crawl(tables)), last_id, slots)
 
     with Run("waves", tables, folder, slots=slots) as run:
         queue = run.table("queue", planned, partition_by=["wave"])
@@ -139,14 +137,6 @@ def phone_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.phone_distances(Tables(spark, data_dir).spread("site_fetches"))
 
 
-def _current_pages(tables: Tables, facts: dict[str, Column]) -> DataFrame:
-    return materialize(responses.latest_responses(tables.spread("site_fetches"), **facts))
-
-
-def _crawl(tables: Tables, current: DataFrame) -> DataFrame:
+def _crawl(tables: Tables) -> DataFrame:
+    current = responses.latest_responses(tables.spread("site_fetches"), **responses.phone_fact())
     return sites.crawl_sites(sites.brand_sites(tables["listings"], tables.rules), current)
-
-
-def _queue(tables: Tables) -> DataFrame:
-    current = _current_pages(tables, responses.phone_fact())
-    return frontier.plan_fetches(_crawl(tables, current), current)

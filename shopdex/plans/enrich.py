@@ -192,7 +192,7 @@ def enrich_run_summary(
 
 def _card_contacts(tables: Tables, state: str) -> DataFrame:
     elements, visits = tables["finder_elements"], tables["finder_captures"]
-    return contacts.card_contacts(elements, visits, tables.rules, state)
+    return contacts.card_contacts(cards.cut_cards(elements, tables.rules, state), visits)
 
 
 def _panel_contacts(run: Run, tables: Tables, state: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Jobs that harvest listings and contacts from captured finder pages."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.harvest import blocks, captures, cards, contacts, frames, lines
+from shopdex.harvest import blocks, captures, cards, contacts, frames, lines, strict
 from shopdex.listings.cleaning import INCOMPLETE_REASONS, accepted, first_complete
 from shopdex.sources.runs import Run
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
@@ -48,8 +47,8 @@ def line_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE)
 def card_contacts(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Collect one website and phone per shop from finder cards, the last card seen winning."""
     tables = Tables(spark, data_dir)
-    elements, visits = tables["finder_elements"], tables["finder_captures"]
-    return contacts.card_contacts(elements, visits, tables.rules, state)
+    cut = cards.cut_cards(tables["finder_elements"], tables.rules, state)
+    return contacts.card_contacts(cut, tables["finder_captures"])
 
 
 def panel_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +73,9 @@ def harvest_cards(
 ) -> DataFrame:
     """Harvest a listing from the shop cards of every capture."""
     tables = _finder_tables(spark, data_dir)
-    elements, visits = tables["finder_elements"], tables["finder_captures"]
-    harvest = partial(cards.card_listing, elements, visits, tables.rules, state)
+    cut = cards.cut_cards(tables["finder_elements"], tables.rules, state)
     with Run("harvest_cards", tables, out_dir, state=state) as run:
-        return _publish_cards(run, harvest)
+        return _publish_cards(run, lambda: cards.card_listing(cut, tables["finder_captures"], state))
 
 
 def harvest_medicinal_cards(
@@ -89,8 +87,8 @@ def harvest_medicinal_cards(
     with Run("harvest_medicinal_cards", tables, out_dir, state=state) as run:
         visits = run.table("captures", lambda: captures.latest_captures(medicinal))
         elements = captures.in_captures(tables["finder_elements"], visits)
-        harvest = partial(cards.card_listing, elements, visits, tables.rules, state)
-        return _publish_cards(run, harvest)
+        cut = cards.cut_cards(elements, tables.rules, state)
+        return _publish_cards(run, lambda: cards.card_listing(cut, visits, state))
 
 
 def typed_listing(
@@ -98,10 +96,10 @@ def typed_listing(
 ) -> DataFrame:
     """Combine each finder's recreational and medicinal harvests into one listing with a type."""
     tables = _finder_tables(spark, data_dir)
-    elements, visits = tables["finder_elements"], tables["finder_captures"]
-    harvest = partial(cards.card_listing, elements, visits, tables.rules, state)
+    visits = tables["finder_captures"]
+    cut = cards.cut_cards(tables["finder_elements"], tables.rules, state)
     with Run("typed_listing", tables, out_dir, state=state) as run:
-        harvested = run.sift("cards", harvest, INCOMPLETE_REASONS)
+        harvested = run.sift("cards", lambda: cards.card_listing(cut, visits, state), INCOMPLETE_REASONS)
         per_type = {letter: F.col("shop_type") == letter for letter in "RM"}
         listing = run.table("listing", lambda: captures.typed_listing(harvested, visits), per_type)
         run.csv("listing_csv", listing, [*LISTING_COLUMNS, "shop_type"])
@@ -146,9 +144,10 @@ def harvest_strict_lines(
     tables = _finder_tables(spark, data_dir)
     elements, visits = tables["finder_elements"], tables["finder_captures"]
     with Run("harvest_strict_lines", tables, out_dir, state=state) as run:
-        records = run.table("records", lambda: lines.strict_records(elements, state))
-        run.table("frame_snapshots", lambda: lines.in_frames_used(elements, records))
-        return _publish(run, lambda: lines.strict_listing(records, elements, visits, tables.rules))
+        records = run.table("records", lambda: strict.strict_records(elements, tables.rules, state))
+        full = run.table("full_top_pages", lambda: strict.full_top_pages(records))
+        run.table("frame_snapshots", lambda: strict.in_frames_used(elements, full))
+        return _publish(run, lambda: strict.strict_listing(records, full, visits))
 
 
 def cards_from_raw_html(

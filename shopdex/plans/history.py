@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopdex.listings import history
-from shopdex.sources.keyed_table import KeyedTable, differences
+from shopdex.sources.keyed_table import KeyedTable
 from shopdex.sources.runs import Run, job_folder
 from shopdex.sources.tables import Tables
 from shopdex.sources.workspace import materialize
@@ -40,13 +40,13 @@ def daily_refresh_upsert(
     tables = Tables(spark, data_dir)
     saved = tables["saved_listings"]
     folder = job_folder(spark, "daily_refresh_upsert", out_dir)
-    schema = history.shop_states(saved).withColumn("active", F.lit(True)).schema
+    schema = history.shop_states(saved).schema
     directory = KeyedTable(spark, f"{folder}/directory", history.SHOP, schema)
 
     def changes(rows: DataFrame) -> DataFrame:
-        stored = materialize(directory.read(matching=rows.select("source")))
-        merged = history.merge_states(history.shop_states(rows).unionByName(stored.drop("active")))
-        return differences(stored, history.mark_active(merged), history.SHOP)
+        stored = directory.read(matching=rows.select("source"))
+        merged = history.merge_states(history.shop_states(rows).unionByName(stored))
+        return history.changed_states(materialize(merged))
 
     with Run("loads", tables, folder, loads=loads) as run:
         run.table("nameless_rows", lambda: history.clean_saved(saved).where("name IS NULL"))

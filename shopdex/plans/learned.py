@@ -90,8 +90,8 @@ def similar_shops(
     """Recommend for each shop those most like it in city, name and site content."""
     tables = Tables(spark, data_dir)
     pages = responses.latest_responses(tables.spread("site_fetches"), **similarity.site_fact())
-    profiles = similarity.shop_profiles(distinct_shops(tables["listings"]), materialize(pages))
-    return similarity.nearest_shops(profiles, count)
+    shops = distinct_shops(tables["listings"], ["name", "city", "website"])
+    return similarity.nearest_shops(similarity.shop_profiles(shops, pages), count)
 
 
 def model_contact_extraction(

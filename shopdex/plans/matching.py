@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopdex.listings import matching
-from shopdex.listings.cleaning import distinct_shops
+from shopdex.listings.cleaning import IDENTITY_COLUMNS, distinct_shops
 from shopdex.sources.tables import Tables
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of listings that exact de-duplication misses because of small typos."""
-    return matching.near_duplicates(distinct_shops(Tables(spark, data_dir)["listings"]))
+    shops = distinct_shops(Tables(spark, data_dir)["listings"], IDENTITY_COLUMNS)
+    return matching.near_duplicates(shops)
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

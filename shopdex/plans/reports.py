@@ -15,15 +15,17 @@ from shopdex.sources.workspace import materialize
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count shops and their website and phone coverage by city and type, with subtotals."""
     tables = Tables(spark, data_dir)
-    return regions.coverage(distinct_shops(tables["listings"]), tables["curated_listings"])
+    shops = distinct_shops(tables["listings"], ["city", "website", "phone"])
+    return regions.coverage(shops, tables["curated_listings"])
 
 
 def platform_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the menu platforms' shares of the shops in each city and statewide."""
     tables = Tables(spark, data_dir)
     pages = latest_responses(tables.spread("site_fetches"), **platform_fact(tables.rules))
-    shops = distinct_shops(tables["listings"]).select("city", "website")
-    return regions.platform_shares(detect_platforms(shops, materialize(pages), tables.rules))
+    columns = ["city", "website"]
+    shops = materialize(distinct_shops(tables["listings"], columns).select(*columns))
+    return regions.platform_shares(detect_platforms(shops, pages, tables.rules))
 
 
 def regional_growth(spark: SparkSession, data_dir: str) -> DataFrame:

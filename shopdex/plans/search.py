@@ -13,8 +13,7 @@ from shopdex.sources.tables import Tables
 def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each query's latest search to its leading distinct links, and mark the best one."""
     tables = Tables(spark, data_dir)
-    results = candidates.query_results(tables["search_hits"], tables.rules)
-    return candidates.candidate_rows(results.drop("search_id"), tables.rules)
+    return candidates.candidate_rows(candidates.query_results(tables["search_hits"], tables.rules))
 
 
 def search_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,5 +51,5 @@ def approx_host_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def directory_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged queries from the directory itself: the five best listings for each."""
     tables = Tables(spark, data_dir)
-    queries = tables["search_hits"].select(candidates.query_key().alias("query_key")).distinct()
-    return directory.answer_queries(queries, distinct_shops(tables["listings"]))
+    shops = distinct_shops(tables["listings"], ["name", "city"])
+    return directory.answer_queries(tables["search_hits"], shops)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopdex.listings.cleaning import clean_listing
-from shopdex.operators.ordered import number_positions, scan_positions, sum_before
+from shopdex.operators.ordered import number_positions, position_chunk, running_totals
 
 BATCH_SIZE = 25
 
@@ -53,7 +53,6 @@ def batch_ledger(enriched: DataFrame, done: Mapping[str, int]) -> DataFrame:
         F.count_if(F.expr("website_changed OR phone_filled")).alias("changed"),
         F.count("*").alias("rows"),
     )
-    own = {"rows_done": F.col("rows"), "changed_so_far": F.col("changed")}
-    scanned = scan_positions(batches, [], "batch_no", **{n: sum_before(v) for n, v in own.items()})
-    totals = {name: F.zeroifnull(name) + value + done[name] for name, value in own.items()}
-    return scanned.withColumns(totals).drop("rows")
+    amounts = {"rows_done": F.col("rows"), "changed_so_far": F.col("changed")}
+    summed = running_totals(batches, [], ["batch_no"], position_chunk("batch_no"), **amounts)
+    return summed.withColumns({name: F.col(name) + done[name] for name in amounts}).drop("rows")

@@ -9,6 +9,7 @@ from shopdex.functions import urls
 from shopdex.functions.text import strip
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import top_per_key
+from shopdex.operators.ordered import position_chunk
 from shopdex.sources.host_rules import HostRules
 
 LINKS_PER_SEARCH = 10
@@ -16,6 +17,7 @@ LINKS_PER_SEARCH = 10
 # The two result layouts. The second is only read when the first gave too few links.
 MAIN_LAYOUT, SPARE_LAYOUT = "new", "classic"
 ENOUGH_MAIN_LINKS = 2
+MAIN_TIER, SPARE_TIER, NO_LINK = range(3)
 
 SEARCH = ("query_key", "searched_at", "search_id")
 
@@ -29,65 +31,77 @@ def is_link() -> Column:
 
 
 def keyed_hits(hits: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """Hits under their ``query_key``, with a ``tier``: 0 and 1 for the layouts' links, else 2."""
+    """Hits under their ``query_key``, with a ``tier`` that ranks the layouts' links first."""
     layout = F.when(is_link(), F.col("layout"))
-    tier = F.when(layout == MAIN_LAYOUT, 0).when(layout == SPARE_LAYOUT, 1).otherwise(2)
-    return hits.select(
-        query_key().alias("query_key"), *SEARCH[1:], tier.alias("tier"), "pos", "href", *details
-    )
+    tier = F.when(layout == MAIN_LAYOUT, MAIN_TIER).when(layout == SPARE_LAYOUT, SPARE_TIER)
+    keyed = hits.withColumns({"query_key": query_key(), "tier": tier.otherwise(NO_LINK)})
+    return keyed.select(*SEARCH, "tier", "pos", "href", *details)
 
 
 def leading_hits(keyed: DataFrame) -> DataFrame:
     """One row per query: its latest search and the first ``hits`` of that, in order.
 
-    Leading hits of parts of the log, exploded and put together, give those of the whole log.
+    Hits are first packed by runs of positions, which drops repeats and bounds every group however
+    long a search is. Leading hits of parts of the log, put together, give those of the whole.
     """
-    order = [F.desc("searched_at"), F.desc("search_id"), "tier", "pos"]
-    top = top_per_key(keyed.distinct(), ["query_key"], order, LINKS_PER_SEARCH, "place")
-    search = F.struct(*SEARCH[1:])
-    latest = F.first(search).over(Window.partitionBy("query_key").orderBy(*order))
+
+    def leading(hits: Column) -> Column:
+        return F.slice(F.sort_array(hits), 1, LINKS_PER_SEARCH).alias("hits")
+
     hit = F.struct(*[column for column in keyed.columns if column not in SEARCH])
+    runs = keyed.groupBy(*reversed(SEARCH), "tier", position_chunk("pos").alias("run")).agg(
+        leading(F.collect_set(hit))
+    )
+    order = [F.desc("searched_at"), F.desc("search_id"), "tier", "run"]
+    search = F.struct("searched_at", "search_id")
+    latest = F.first(search).over(Window.partitionBy("query_key").orderBy(*order))
     return (
-        top.withColumn("is_latest", search == latest)
+        top_per_key(runs, ["query_key"], order, LINKS_PER_SEARCH, "place")
+        .withColumn("is_latest", search == latest)
         .where("is_latest")
         .groupBy(*SEARCH)
-        .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+        .agg(leading(F.flatten(F.collect_list("hits"))))
     )
 
 
-def with_candidates(leading: DataFrame, rules: HostRules) -> DataFrame:
-    """Add each query's distinct canonical ``urls`` and the ``best``: not banned if possible."""
-    main = F.filter("hits", lambda hit: hit.tier == 0)
-    either = F.filter("hits", lambda hit: hit.tier <= 1)
-    links = F.when(F.size(main) >= ENOUGH_MAIN_LINKS, main).otherwise(either)
-    listed = computed_once(leading, urls=F.array_distinct(F.transform(links["href"], urls.canonical)))
-    allowed = F.filter("urls", lambda url: ~is_banned(url, rules))
-    return computed_once(listed, best=F.coalesce(F.get(allowed, 0), F.get("urls", 0)))
+def hit_address(hit: Column) -> Column:
+    return urls.canonical(strip(hit["href"]))
+
 
+def with_candidates(leading: DataFrame, rules: HostRules) -> DataFrame:
+    """Add each query's distinct canonical ``urls``, their ``bans``, and the ``best`` of them.
 
-def is_banned(url: Column, rules: HostRules) -> Column:
-    return rules.match(urls.host(url), "search_ban")
+    The best is the first that is not banned, else the first.
+    """
+    main = F.filter("hits", lambda hit: hit["tier"] == MAIN_TIER)
+    either = F.filter("hits", lambda hit: hit["tier"] != NO_LINK)
+    links = F.when(F.size(main) >= ENOUGH_MAIN_LINKS, main).otherwise(either)
+    listed = computed_once(leading, urls=F.array_distinct(F.transform(links, hit_address)))
+    bans = F.transform("urls", lambda url: rules.match(urls.host(url), "search_ban"))
+    place = F.greatest(F.array_position("bans", False), F.lit(1)).cast("int")
+    return computed_once(listed, bans=bans).withColumn("best", F.try_element_at("urls", place))
 
 
 def query_results(hits: DataFrame, rules: HostRules) -> DataFrame:
-    """Every query ever searched, with the ``urls`` and the ``best`` of its latest search."""
+    """Every query ever searched, with the candidates of its latest search."""
     results = with_candidates(leading_hits(keyed_hits(hits)), rules)
-    return results.select("query_key", "search_id", "urls", "best")
+    return results.select("query_key", "urls", "bans", "best")
 
 
-def candidate_rows(results: DataFrame, rules: HostRules) -> DataFrame:
-    """The results with one row per candidate: ``candidate_no``, ``url``, ``banned``, ``is_best``."""
+def candidate_rows(results: DataFrame) -> DataFrame:
+    """One row per candidate, with ``candidate_no``, ``url``, ``banned`` and ``is_best``."""
     rows = results.select("*", F.posexplode("urls").alias("place", "url"))
     return rows.select(
-        *[column for column in results.columns if column not in ("urls", "best")],
+        *[column for column in results.columns if column not in ("urls", "bans", "best")],
         (F.col("place") + 1).alias("candidate_no"),
         "url",
-        is_banned(F.col("url"), rules).alias("banned"),
+        F.get("bans", "place").alias("banned"),
         (F.col("url") == F.col("best")).alias("is_best"),
     )
 
 
 def searched_queries(hits: DataFrame) -> DataFrame:
     """Every query ever searched, and whether its latest search ``has_links``."""
-    latest = F.max(F.struct(*SEARCH[1:], (F.col("tier") <= 1).alias("has_links")))
+    has_links = (F.col("tier") != NO_LINK).alias("has_links")
+    latest = F.max(F.struct("searched_at", "search_id", has_links))
     return keyed_hits(hits).groupBy("query_key").agg(latest["has_links"].alias("has_links"))

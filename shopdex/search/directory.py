@@ -4,35 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopdex.functions.text import words
-from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup, top_per_key
-from shopdex.operators.set_join import contained_sets
+from shopdex.operators.set_join import contained_texts
+from shopdex.search.candidates import query_key
 from shopdex.sources.workspace import materialize
 
 RESULTS_PER_QUERY = 5
 
 
-def answer_queries(queries: DataFrame, shops: DataFrame, count: int = RESULTS_PER_QUERY) -> DataFrame:
-    """For each distinct ``query_key``, the best shops whose name and city words it all contains.
+def answer_queries(hits: DataFrame, shops: DataFrame, count: int = RESULTS_PER_QUERY) -> DataFrame:
+    """For each query that was searched, the best shops whose name and city words it all contains.
 
     Shops with more words rank higher, then those listed earlier.
     """
-    worded = computed_once(
-        shops.where(F.size(words("name")) > 0),
-        tokens=F.sort_array(words(F.concat_ws(" ", "name", "city"))),
-    )
+    wording = F.array_join(F.sort_array(words(F.concat_ws(" ", "name", "city"))), " ")
+    worded = shops.where(F.size(words("name")) > 0).select("listing_id", wording.alias("text"))
     # Shops with the same words answer the same queries, so only their first few can ever rank.
-    alike = materialize(
-        top_per_key(worded.select("tokens", "listing_id"), ["tokens"], ["listing_id"], count, "place")
-        .groupBy("tokens")
-        .agg(F.min("listing_id").alias("id"), F.collect_list("listing_id").alias("listing_ids"))
-    )
-    asked = queries.select(F.col("query_key").alias("id"), words("query_key").alias("tokens"))
-    members = alike.selectExpr("id AS left_id", "listing_ids", "size(tokens) AS matched_words")
-    answers = lookup(contained_sets(alike, asked), members, ["left_id"]).select(
-        F.col("right_id").alias("query_key"),
-        F.explode("listing_ids").alias("listing_id"),
-        "matched_words",
+    rivals = materialize(top_per_key(worded, ["text"], ["listing_id"], count, "place"))
+    matches = contained_texts(rivals, hits.select(query_key().alias("text")), words)
+    answers = lookup(matches.toDF("text", "query_key"), rivals, ["text"]).withColumn(
+        "matched_words", F.size(F.split("text", " "))
     )
     order = [F.desc("matched_words"), "listing_id"]
     best = top_per_key(answers, ["query_key"], order, count, "result_no")

@@ -6,16 +6,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-from shopdex.sources.workspace import is_single_process
+from shopdex.sources.workspace import is_single_process, materialize_counted
 
 URL_SETTING = "spark.shopdex.jdbc.url"
+LOAD_ATTEMPTS = 3
+
+_ROWS_PER_ROUND_TRIP = 10_000
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database that knows standard identity columns, such as PostgreSQL.
+    """Any database with a JDBC connector and transactions, such as PostgreSQL.
 
     ``properties`` go to JDBC and carry the user and password. ``connections`` is how many tasks
     may talk to the database at once.
@@ -38,46 +41,64 @@ class Database:
             return cls(spark, url)
         if not is_single_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, "jdbc:derby:memory:shopdex;create=true", connections=2)
+        return cls(spark, "jdbc:derby:memory:shopdex;create=true", connections=4)
 
-    def replace_rows(self, table: str, rows: DataFrame, key: str) -> None:
+    def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Make the rows the table's content in one transaction; the table is created if need be.
 
-        Tasks write to a staging table. One that is retried after its commit writes its rows twice,
-        so only the first copy of each integer ``key`` is moved on.
+        Tasks write to a staging table, so clients never see half a load. A task that is retried
+        after its commit writes its rows twice; the count shows that, and the load starts over.
         """
-        staging = f"{table}_load_{uuid.uuid4().hex[:12]}"
+        rows, expected = materialize_counted(rows.repartition(self.connections))
         columns = ", ".join(f'"{column}"' for column in rows.columns)
         self._writer(rows.limit(0), table).mode("ignore").save()
-        self._writer(rows.limit(0), staging).save()
-        try:
-            self._execute(f"ALTER TABLE {staging} ADD copy_no BIGINT GENERATED ALWAYS AS IDENTITY")
-            self._writer(rows.repartition(self.connections, key), staging).mode("append").save()
-            self._execute(
-                f"DELETE FROM {table}",
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} "
-                f'WHERE copy_no IN (SELECT MIN(copy_no) FROM {staging} GROUP BY "{key}")',
-            )
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+        for _ in range(LOAD_ATTEMPTS):
+            with self._staged(rows, table) as staging:
+                if self._select_one(f"COUNT(*) AS loaded FROM {staging}")[0] == expected:
+                    self._execute(
+                        f"DELETE FROM {table}",
+                        f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+                    )
+                    return
+        raise RuntimeError(f"{LOAD_ATTEMPTS} loads of {table} did not give {expected} rows")
 
     def read(self, table: str, key: str) -> DataFrame:
         """Read a table in parallel, by ranges of an integer ``key``."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-        extent = f'(SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}) extent'
-        low, high = reader.load(dbtable=extent).first()
-        return reader.load(
+        low, high = self._select_one(f'MIN("{key}") AS low, MAX("{key}") AS high FROM {table}')
+        return self._reader().load(
             dbtable=table,
             partitionColumn=key,
             lowerBound=low or 0,
             upperBound=high or 0,
             numPartitions=self.connections,
-            fetchsize=10_000,
+            fetchsize=_ROWS_PER_ROUND_TRIP,
         )
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
+        """Write the rows to a new table, which is dropped after the block."""
+        staging = f"{table}_load_{uuid.uuid4().hex[:12]}"
+        self._writer(rows.limit(0), staging).save()
+        try:
+            self._writer(rows, staging).mode("append").save()
+            yield staging
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(url=self.url, **self.properties)
+
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        options = {"url": self.url, "dbtable": table, "batchsize": 10_000, **self.properties}
-        return rows.write.format("jdbc").options(**options)
+        return rows.write.format("jdbc").options(
+            url=self.url,
+            dbtable=table,
+            numPartitions=self.connections,
+            batchsize=_ROWS_PER_ROUND_TRIP,
+            **self.properties,
+        )
+
+    def _select_one(self, aggregates: str) -> tuple:
+        return self._reader().load(query=f"SELECT {aggregates}").first()
 
     def _execute(self, *statements: str) -> None:
         """Run statements as one transaction."""

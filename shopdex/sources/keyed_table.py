@@ -10,10 +10,11 @@ from shopdex.operators.keyed import last_per_key, lookup
 from shopdex.sources.files import Location
 
 _DONE = "_done"
+_FULL_COPY = "full"
 
 
 class KeyedTable:
-    """One row per key, kept as a folder for each load: ``<version>-<kind>-<load name>``.
+    """One row per key, kept as a folder for each load: ``<version>-load-<name>``.
 
     A load writes only the rows it changes, and readers take each key's newest row. It counts once
     its folder is marked done, so a stopped load changes nothing and a repeated one is skipped.
@@ -37,56 +38,65 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, those that agree with it on its key columns."""
-        versions = self._live_versions()
-        schema = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
-        paths = [f"{self.folder.path}/{name}" for name in versions]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        if not versions:
-            return rows.limit(0).select(*self.schema.names)
+        live = self._live_folders()
+        rows = self._scan(live)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "semi")
-        return self._newest(rows, len(versions)).select(*self.schema.names)
+        if len(live) > 1:
+            rows = last_per_key(rows, self.keys, ["_version"])
+        return self._without_marks(rows)
+
+    def all_versions(self) -> DataFrame:
+        """The current rows and some that they replaced. Unlike ``read`` this needs no shuffle."""
+        return self._without_marks(self._scan(self._live_folders()))
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one load inserted or updated."""
+        return self._without_marks(self._scan(self._done(f"*-load-{load}")))
 
     def upsert(self, load: str, changes: Callable[[], DataFrame]) -> bool:
         """Store a load, or return false if one of that name is stored already.
 
         ``changes`` gives at most one row per key. A row with ``removed`` true takes its key out.
         """
-        if self.folder.names(f"*-{{full,part}}-{load}", holding=_DONE):
+        if self._done(f"*-load-{load}"):
             return False
-        started, live = self.folder.names("[0-9]*"), self._live_versions()
-        version = int(started[-1].partition("-")[0]) + 1 if started else 1
-        rows = self._stamped(changes(), version)
-        compact = len(live) >= self.compact_after
-        if compact:
-            rows = self._newest(rows.unionByName(self._stamped(self.read(), version - 1)), 2)
-        target = self.folder / f"{version:010d}-{'full' if compact else 'part'}-{load}"
-        rows.write.parquet(target.path)
-        (target / _DONE).write_text("")
+        self._write(changes(), f"load-{load}")
+        if len(self._live_folders()) > self.compact_after:
+            self._write(self.read(), _FULL_COPY)
         return True
 
     def obsolete_folders(self) -> list[str]:
         """Folders before the newest full copy, for the operator's retention policy to clear."""
-        live = self._live_versions()
+        live = self._live_folders()
         older = [name for name in self.folder.names("[0-9]*") if live and name < live[0]]
         return [f"{self.folder.path}/{name}" for name in older]
 
-    def _live_versions(self) -> list[str]:
-        done = self.folder.names("[0-9]*", holding=_DONE)
-        full = [place for place, name in enumerate(done) if name.split("-")[1] == "full"]
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        started = self.folder.names("[0-9]*")
+        version = int(started[-1].partition("-")[0]) + 1 if started else 1
+        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
+        marks = F.lit(version).cast("long").alias("_version"), removed.alias("_removed")
+        target = self.folder / f"{version:010d}-{kind}"
+        rows.select(*self.schema.names, *marks).write.parquet(target.path)
+        (target / _DONE).write_text("")
+
+    def _done(self, pattern: str) -> list[str]:
+        return self.folder.names(pattern, holding=_DONE)
+
+    def _live_folders(self) -> list[str]:
+        done = self._done("[0-9]*")
+        full = [place for place, name in enumerate(done) if name.partition("-")[2] == _FULL_COPY]
         return done[full[-1] :] if full else done
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-        return rows.select(
-            *self.schema.names,
-            F.lit(version).cast("long").alias("_version"),
-            removed.alias("_removed"),
-        )
-
-    def _newest(self, rows: DataFrame, versions: int) -> DataFrame:
-        newest = last_per_key(rows, self.keys, ["_version"]) if versions > 1 else rows
-        return newest.where(~F.col("_removed"))
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
+        paths = [f"{self.folder.path}/{name}" for name in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _without_marks(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_removed")).select(*self.schema.names)
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

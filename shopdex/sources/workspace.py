@@ -6,8 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopdex.sources.files import Location
@@ -73,8 +74,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, counting the rows in the same pass."""
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, taking the named aggregates over all rows in the same pass."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(rows.observe(seen, *[m.alias(name) for name, m in measures.items()]))
+    return stored, seen.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, seen = materialize_measured(rows, count=F.count("*"))
+    return stored, seen["count"]

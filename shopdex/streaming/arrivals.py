@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -62,14 +63,16 @@ def process_arrivals(
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def store_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Upsert the groups of a streaming aggregation as they change; return the stored table."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys, aggregate.schema)
+def store_changes(table: KeyedTable, changed: DataFrame, load: str) -> DataFrame:
+    """Upsert the groups of a streaming aggregation that a batch changed; return them as stored."""
+    if not table.upsert(load, lambda: changed):
+        # They were stored just before a stop, but the state only advances if the batch is read.
+        changed.write.format("noop").mode("append").save()
+    return table.read_load(load)
 
-    def apply(changed: DataFrame, load: str) -> None:
-        if not table.upsert(load, lambda: changed):
-            # It was stored just before a stop, but the state only advances if the batch is read.
-            changed.write.format("noop").mode("append").save()
 
-    process_arrivals(aggregate, folder, apply)
+def store_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """Keep a streaming aggregation in a stored table, and return that."""
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys, aggregate.schema)
+    process_arrivals(aggregate, folder, partial(store_changes, table))
     return table.read()

@@ -4,67 +4,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopdex.crawl import sites
-from shopdex.crawl.responses import FETCH_ORDER, as_responses, hop_facts, latest_responses
+from shopdex.crawl.responses import hop_facts, latest_responses
 from shopdex.functions import urls
-from shopdex.harvest.captures import in_captures
-from shopdex.harvest.cards import CARD, card_listing
+from shopdex.functions.addresses import DEFAULT_STATE
+from shopdex.harvest import cards
+from shopdex.harvest.frames import CHUNK
 from shopdex.listings.cleaning import accepted, clean_listing
-from shopdex.operators.keyed import last_per_key, lookup
+from shopdex.operators.keyed import lookup
 from shopdex.search.candidates import SEARCH, keyed_hits, leading_hits, with_candidates
 from shopdex.sources.host_rules import HostRules
 from shopdex.sources.keyed_table import KeyedTable, differences
 from shopdex.sources.workspace import materialize
-from shopdex.streaming.arrivals import process_arrivals
+from shopdex.streaming.arrivals import process_arrivals, store_changes
 
 
 def maintain_search_picks(hits: DataFrame, rules: HostRules, folder: str) -> DataFrame:
     """Each query's latest search and best website. The state is that search's leading hits."""
-    spark = hits.sparkSession
+    keyed = keyed_hits(hits)
 
-    def picks(keyed: DataFrame) -> DataFrame:
-        return with_candidates(leading_hits(keyed), rules).selectExpr(
+    def picks(rows: DataFrame) -> DataFrame:
+        return with_candidates(leading_hits(rows), rules).selectExpr(
             *SEARCH, "hits", "size(urls) AS candidates", "best AS website"
         )
 
-    table = KeyedTable(spark, f"{folder}/table", ["query_key"], picks(keyed_hits(hits)).schema)
+    table = KeyedTable(hits.sparkSession, f"{folder}/table", ["query_key"], picks(keyed).schema)
 
-    def changes(batch: DataFrame) -> DataFrame:
+    def apply(batch: DataFrame, load: str) -> None:
         known = table.read(matching=batch.select("query_key"))
-        return picks(known.select(*SEARCH, F.inline("hits")).unionByName(batch))
+        table.upsert(load, lambda: picks(known.select(*SEARCH, F.inline("hits")).unionByName(batch)))
 
-    process_arrivals(
-        keyed_hits(hits), folder, lambda batch, load: table.upsert(load, lambda: changes(batch))
-    )
+    process_arrivals(keyed, folder, apply)
     return table.read().select("query_key", "search_id", "candidates", "website")
 
 
 def maintain_card_listing(
-    elements: DataFrame, captures: DataFrame, rules: HostRules, folder: str
+    elements: DataFrame,
+    captures: DataFrame,
+    rules: HostRules,
+    folder: str,
+    state: str = DEFAULT_STATE,
 ) -> DataFrame:
     """The card harvest of all elements so far.
 
-    A late element can change a card, split it, or change which duplicate comes first, but only
-    within its capture. So the captures that a batch touches are harvested again, and only the
-    rows that differ are written.
+    The state store holds the chunks of elements, so only those that a batch adds to are cut again.
+    A late element can also join or split cards across chunks and change which duplicate comes
+    first, but only within its capture. The listings of the touched captures are therefore made
+    again from the stored pieces, and the rows that differ are written.
     """
     spark = elements.sparkSession
+    pieces = cards.card_pieces(cards.card_chunks(elements, rules, state))
 
-    def harvest(rows: DataFrame) -> DataFrame:
-        return accepted(card_listing(rows, captures, rules))
+    def listing(some_pieces: DataFrame) -> DataFrame:
+        return accepted(cards.card_listing(cards.join_pieces(some_pieces), captures, state))
 
-    table = KeyedTable(spark, f"{folder}/table", CARD, harvest(elements).schema)
-    received = f"{folder}/elements"
+    # A chunk never loses an element, so its new pieces always replace all of its old ones.
+    stored_pieces = KeyedTable(spark, f"{folder}/pieces", [*CHUNK, "piece_no"], pieces.schema)
+    schema = listing(stored_pieces.read()).schema
+    table = KeyedTable(spark, f"{folder}/table", cards.CARD, schema)
 
-    def changes(batch: DataFrame) -> DataFrame:
-        # A stop may leave a batch appended twice, which is harmless: repeated elements count once.
-        batch.write.mode("append").parquet(received)
-        touched = materialize(batch.select("capture_id").distinct(), spark)
-        so_far = in_captures(spark.read.schema(batch.schema).parquet(received), touched)
-        return differences(table.read(matching=touched), harvest(so_far), CARD)
+    def apply(changed: DataFrame, load: str) -> None:
+        arrived = store_changes(stored_pieces, changed, load)
+        touched = materialize(arrived.select("capture_id").distinct())
+        before, after = table.read(matching=touched), listing(stored_pieces.read(matching=touched))
+        table.upsert(load, lambda: differences(before, after, cards.CARD))
 
-    process_arrivals(
-        elements, folder, lambda batch, load: table.upsert(load, lambda: changes(batch))
-    )
+    process_arrivals(pieces, folder, apply)
     return table.read()
 
 
@@ -73,49 +77,45 @@ def maintain_enriched_listing(
 ) -> DataFrame:
     """The listing as the phone enrichment leaves it, given all fetches so far.
 
-    Findings are always applied to the original listing, so a newer fetch can replace or withdraw
-    a phone that was filled earlier. Each stored row notes the sites its finding rests on, and
-    only rows with a site in the batch are worked out again.
+    The state store holds the current response for each address. When some of them change, only
+    the listings whose walk can touch them are worked out again. Findings are always applied to
+    the original listing, so a newer fetch can replace or withdraw a phone that was filled earlier.
     """
     spark = fetches.sparkSession
-    facts = hop_facts(rules)
-    original = clean_listing(listing).withColumn("listed_website", F.col("website"))
-
-    def site_of(address: str) -> Column:
-        """The pages that one walk can touch: a single directory page, or a brand's whole host."""
-        brand = urls.host(urls.page_key(urls.origin(address)))
-        page = F.when(sites.is_directory(address, rules), urls.page_key(address))
-        return F.coalesce(page, brand).alias("site")
-
-    def enriched(rows: DataFrame, known_pages: DataFrame) -> DataFrame:
-        websites = sites.distinct_websites(rows)
-        findings = sites.follow_websites(websites, known_pages.drop("site"), rules)
-        return sites.apply_findings(rows, findings, also=["brand_site"])
-
-    page_schema = as_responses(fetches, **facts).select("*", site_of("page_key")).schema
-    pages = KeyedTable(spark, f"{folder}/responses", ["site", "page_key"], page_schema)
+    current = latest_responses(fetches, **hop_facts(rules)).withColumns(
+        {"area": _area("page_key", rules), "linked_area": _area("brand_link", rules)}
+    )
+    pages = KeyedTable(spark, f"{folder}/responses", ["area", "page_key"], current.schema)
+    original = materialize(clean_listing(listing).withColumn("area", _area("website", rules)))
+
+    def enriched(rows: DataFrame, known: DataFrame) -> DataFrame:
+        return sites.enrich_phones(rows.drop("area"), known.drop("area", "linked_area"), rules)
+
     unvisited = enriched(original, pages.read().limit(0))
     table = KeyedTable(spark, f"{folder}/table", ["listing_id"], unvisited.schema)
     table.upsert("start", lambda: unvisited)
 
-    def newer_pages(arrived: DataFrame) -> DataFrame:
-        known = pages.read(matching=arrived.select("page_key"))
-        return last_per_key(known.unionByName(arrived), ["page_key"], FETCH_ORDER)
+    def refreshed(changed: DataFrame) -> DataFrame:
+        # Links that have since gone do no harm here; they only add rows that come out unchanged.
+        hops = pages.all_versions().select("area", "linked_area").dropna()
+        linking = lookup(hops, changed.selectExpr("area AS linked_area").distinct(), ["linked_area"], "semi")
+        affected = changed.select("area").union(linking.select("area")).distinct()
+        rows = materialize(lookup(original, affected, ["area"], "semi"))
 
-    def affected_rows(arrived: DataFrame) -> DataFrame:
-        rests_on = F.explode(F.array(site_of("listed_website"), site_of("brand_site")))
-        dependent = table.read().select("listing_id", rests_on.alias("site")).dropna()
-        affected = lookup(dependent, arrived.select("site").distinct(), ["site"], "semi")
-        rows = materialize(original.join(affected, "listing_id", "semi"))
-        listed = rows.select(site_of("website"))
-        linked = pages.read(matching=listed).select(site_of("brand_link"))
-        return enriched(rows, materialize(pages.read(matching=listed.unionByName(linked))))
+        listed = rows.select("area").distinct()
+        linked = lookup(hops, listed, ["area"], "semi").select("linked_area")
+        return enriched(rows, materialize(pages.read(matching=listed.union(linked))))
+
+    def apply(changed: DataFrame, load: str) -> None:
+        arrived = store_changes(pages, changed, load)
+        table.upsert(load, lambda: refreshed(arrived))
+
+    process_arrivals(current, folder, apply)
+    return table.read()
 
-    def apply(batch: DataFrame, load: str) -> None:
-        responses = latest_responses(batch, **facts).select("*", site_of("page_key"))
-        arrived = materialize(responses, spark)
-        pages.upsert(load, lambda: newer_pages(arrived))
-        table.upsert(load, lambda: affected_rows(arrived))
 
-    process_arrivals(fetches, folder, apply)
-    return table.read().drop("listed_website", "brand_site")
+def _area(address: str, rules: HostRules) -> Column:
+    """A hash for the pages that one walk can touch: a directory page, or a brand's whole host."""
+    brand = urls.host(urls.page_key(urls.origin(address)))
+    page = F.when(sites.is_directory(address, rules), urls.page_key(address))
+    return F.when(F.isnotnull(address), F.xxhash64(F.coalesce(page, brand)))
