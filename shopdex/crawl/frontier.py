@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.sites import CONTACT_PATHS, HOME_TURNS, crawl_addresses
+from shopdex.crawl.sites import CONTACT_PATHS
 from shopdex.functions import urls
 from shopdex.operators.columns import computed_once
 from shopdex.operators.ordered import number_sorted
@@ -16,9 +16,14 @@ def plan_fetches(crawled: DataFrame, paths: Sequence[str] = CONTACT_PATHS) -> Da
 
     Pages that more ``sites`` wait for get an earlier ``host_slot``. Failed fetches are not retried.
     """
-    turns = list(range(HOME_TURNS + len(paths)))
-    due = F.when(F.col("reached"), F.lit(turns[HOME_TURNS:])).otherwise(F.lit(turns[:HOME_TURNS]))
-    address = F.get(crawl_addresses(paths), F.array_min(F.array_except(due, "pages.turn")))
+
+    def first_missing(lowest: int, highest: int, fetched: str) -> Column:
+        return F.array_min(F.array_except(F.sequence(F.lit(lowest), F.lit(highest)), fetched))
+
+    origin = urls.origin("site")
+    home = F.get(F.array("site", origin), first_missing(0, 1, "walk.home_pages.turn"))
+    path = F.element_at(F.lit(list(paths)), first_missing(1, len(paths), "walk.contact_pages.path_no"))
+    address = F.when(F.col("reached"), F.concat(origin, path)).otherwise(home)
     wanted = (
         computed_once(crawled.where("phone IS NULL"), page_key=urls.page_key(address))
         .where("page_key IS NOT NULL")
@@ -32,19 +37,18 @@ def plan_fetches(crawled: DataFrame, paths: Sequence[str] = CONTACT_PATHS) -> Da
 def path_yield(crawled: DataFrame, paths: Sequence[str] = CONTACT_PATHS) -> DataFrame:
     """For each contact path: how many crawls got to it, found a page there, and won with it."""
     searching = crawled.where("reached AND NOT found_at <=> 'home'").select(
-        F.col("find.turn").alias("won_at"),
-        F.filter("pages", lambda page: page["ok"])["turn"].alias("answering"),
+        F.col("walk.find.path_no").alias("won_at"),
+        F.filter("walk.contact_pages", lambda page: page["ok"])["path_no"].alias("answering"),
     )
 
     def figures(path_no: int, path: str) -> Column:
-        turn = HOME_TURNS + path_no - 1
-        tried = F.isnull("won_at") | (F.col("won_at") >= turn)
+        tried = F.isnull("won_at") | (F.col("won_at") >= path_no)
         return F.struct(
             F.lit(path_no).alias("path_no"),
             F.lit(path).alias("contact_path"),
             F.count_if(tried).alias("tried"),
-            F.count_if(tried & F.array_contains("answering", turn)).alias("answered"),
-            F.count_if(F.col("won_at") == turn).alias("wins"),
+            F.count_if(tried & F.array_contains("answering", path_no)).alias("answered"),
+            F.count_if(F.col("won_at") == path_no).alias("wins"),
         )
 
     per_path = F.array(*[figures(path_no, path) for path_no, path in enumerate(paths, start=1)])

@@ -1,10 +1,11 @@
-"""Following redirects and a site's own links over any number of steps."""
+"""Where pages lead: redirects, a site's own links, and embedded frames."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import latest_responses
+from shopdex.crawl.responses import is_ok, latest_responses
 from shopdex.functions import markup, urls
+from shopdex.functions.text import strip
 from shopdex.operators.columns import computed_once
 from shopdex.operators.graphs import follow_to_end, nearest_goal
 from shopdex.sources.workspace import materialize
@@ -15,8 +16,8 @@ def redirect_chains(fetches: DataFrame) -> DataFrame:
     home_fetches = fetches.where(F.col("url").rlike(rf"{urls.ORIGIN}/*\z"))
     homes = computed_once(
         latest_responses(home_fetches).where("ok"),
-        node=urls.origin("page_key"),
-        target=urls.origin("final_url"),
+        node=urls.origin(strip("page_key")),
+        target=urls.origin(strip("final_url")),
     )
     return follow_to_end(homes.where("node = page_key AND target != node")).select(
         F.col("node").alias("origin"),
@@ -29,26 +30,39 @@ def redirect_chains(fetches: DataFrame) -> DataFrame:
 def phone_distances(fetches: DataFrame) -> DataFrame:
     """For every good page, how many links within its domain lead to a phone, and that phone."""
     # A page with a phone is a goal, so its links are never needed.
-    parsed = computed_once(fetches, first_phone=markup.first_phone("html"))
+    parsed = computed_once(fetches, first_phone=F.when(is_ok(), markup.first_phone("html")))
     links = F.when(F.isnull("first_phone"), F.array_distinct(markup.links("html")))
     pages = materialize(
         latest_responses(parsed, phone=F.col("first_phone"), links=links)
         .where("ok")
-        .select(F.col("page_key").alias("node"), "final_url", "phone", "links")
+        .select(F.col("page_key").alias("node"), strip("final_url").alias("base"), "phone", "links")
     )
-    linking = pages.where("links IS NOT NULL").withColumns(
-        {"origin": urls.origin("final_url"), "domain": urls.domain("final_url")}
-    )
-    addresses = linking.withColumn("href", F.explode("links")).withColumn("address", _absolute())
-    edges = addresses.where(urls.domain("address") == F.col("domain")).select(
-        "node", urls.page_key(urls.canonical("address")).alias("target")
+    edges = (
+        computed_once(pages.withColumn("href", F.explode("links")), address=_resolved("href", "base"))
+        .where(urls.domain("address") == urls.domain("base"))
+        .select("node", urls.page_key(urls.canonical("address")).alias("target"))
     )
     goals = pages.where("phone IS NOT NULL").select("node", F.col("phone").alias("label"))
     distances = pages.select("node").join(nearest_goal(edges, goals), "node", "left")
     return distances.selectExpr("node AS page_key", "hops", "label AS phone")
 
 
-def _absolute() -> Column:
-    """``href`` if it is absolute, resolved against ``origin`` if it starts at the root, else null."""
-    href = F.col("href")
-    return F.when(urls.is_http(href), href).when(href.rlike("^/(?!/)"), F.concat("origin", href))
+def embedded_frames(fetches: DataFrame) -> DataFrame:
+    """Each current page's frames in order; ``address`` is null where ``src`` cannot be resolved."""
+    sources = F.when(F.ilike("html", F.lit("%<iframe%")), markup.attribute_values("html", "iframe", "src"))
+    frames = latest_responses(fetches, sources=sources).select(
+        "page_key", strip("final_url").alias("base"), F.posexplode("sources").alias("place", "src")
+    )
+    return frames.withColumn("address", _resolved("src", "base")).select(
+        "page_key",
+        (F.col("place") + 1).alias("frame_no"),
+        "src",
+        "address",
+        (urls.domain("address") != urls.domain("base")).alias("is_external"),
+    )
+
+
+def _resolved(link: str, base: str) -> Column:
+    """A link if it is absolute, put after the base's origin if it starts at the root, else null."""
+    from_root = F.concat(urls.origin(base), link)
+    return F.when(urls.is_http(link), F.col(link)).when(F.col(link).rlike("^/(?!/)"), from_root)

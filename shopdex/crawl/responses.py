@@ -60,22 +60,18 @@ def hop_facts(rules: HostRules) -> dict[str, Column]:
     return {**phone_fact(), "brand_link": F.when(on_directory, brand_link)}
 
 
-def try_addresses(rows: DataFrame, responses: DataFrame, addresses: Column) -> DataFrame:
-    """Add to distinct rows ``pages``: the responses to those of their addresses that were fetched.
+def with_pages(rows: DataFrame, responses: DataFrame, *keys: Column) -> DataFrame:
+    """Add to distinct rows ``pages``: the responses that have one of the keys as ``page_key``.
 
-    ``addresses`` is a short array. The pages keep its order, and ``turn`` is each one's place in
-    it, from 0. All turns are looked up in one join, so the responses are read only once.
+    Each page has as ``turn`` the place of its key, from 0, and they come in that order. All keys
+    are looked up in one join, so the responses are read only once.
     """
-    tries = rows.select("*", F.posexplode_outer(addresses).alias("turn", "page_key"))
+    tries = rows.select("*", F.posexplode(F.array(*keys)).alias("turn", "page_key"))
     details = F.struct(*[column for column in responses.columns if column not in _BOOKKEEPING])
-    answered = lookup(
-        tries.withColumn("page_key", urls.page_key("page_key")),
-        responses.select("page_key", details.alias("response")),
-        ["page_key"],
-    )
+    answered = lookup(tries, responses.select("page_key", details.alias("response")), ["page_key"])
     page = F.when(F.isnotnull("response"), F.struct("turn", "response.*"))
     return (
-        answered.where("response IS NOT NULL OR coalesce(turn, 0) = 0")
+        answered.where("response IS NOT NULL OR turn = 0")
         .groupBy(*rows.columns)
         .agg(F.sort_array(F.collect_list(page)).alias("pages"))
     )
@@ -83,7 +79,7 @@ def try_addresses(rows: DataFrame, responses: DataFrame, addresses: Column) -> D
 
 def with_page(rows: DataFrame, responses: DataFrame, *addresses: Column) -> DataFrame:
     """Add to distinct rows ``page``: the good response for the first address that has one."""
-    tried = try_addresses(rows, responses.where("ok"), F.array(*addresses))
+    tried = with_pages(rows, responses.where("ok"), *map(urls.page_key, addresses))
     return tried.select(*rows.columns, F.get("pages", 0).alias("page"))
 
 

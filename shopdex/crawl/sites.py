@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import try_addresses, with_page
-from shopdex.functions import ColumnOrName, arrays, urls
+from shopdex.crawl.responses import with_page, with_pages
+from shopdex.functions import arrays, urls
+from shopdex.functions.text import strip
 from shopdex.listings.cleaning import clean_listing
 from shopdex.listings.websites import with_website
 from shopdex.operators.columns import computed_once
@@ -17,7 +18,8 @@ from shopdex.operators.keyed import lookup
 from shopdex.sources.host_rules import HostRules
 from shopdex.sources.workspace import materialize
 
-# Where sites keep their phone number, in the order in which the pages are tried.
+# Where sites keep their phone number, in the order in which the pages are tried. Each path is a
+# single segment.
 CONTACT_PATHS = (
     "/contact",
     "/contact-us",
@@ -30,7 +32,6 @@ CONTACT_PATHS = (
     "/about-us",
 )
 HOME_VISIT_PATHS = tuple(path for path in CONTACT_PATHS if not path.startswith("/store"))
-HOME_TURNS = 2
 
 # The endings tried after a shop's name when a domain is guessed, and their stand-ins under the
 # reserved example domains, with which a guess cannot name a stranger's site.
@@ -53,15 +54,20 @@ def brand_sites(listing: DataFrame, rules: HostRules) -> DataFrame:
     return own.select(urls.canonical("website").alias("site")).distinct()
 
 
-def contact_addresses(site: ColumnOrName, paths: Sequence[str]) -> Column:
-    """The contact pages at a site's origin."""
-    origins = F.array_repeat(urls.origin(site), len(paths))
-    return F.zip_with(origins, F.lit(list(paths)), lambda origin, path: F.concat(origin, path))
+def _as_contact_page(paths: Sequence[str]) -> Column:
+    """For a page whose last segment is one of the paths: its ``path_no`` and folder as ``page_key``.
+
+    Filing contact pages under their folder spares multiplying every site by the list of paths. The
+    folder ends in a slash, which no real page key does.
+    """
+    segment = F.substring_index("page_key", "/", -1)
+    path_no = F.array_position(F.lit([path.lstrip("/") for path in paths]), segment).cast("int")
+    folder = F.left("page_key", F.length("page_key") - F.length(segment))
+    return F.when(path_no > 0, F.struct(path_no.alias("path_no"), folder.alias("page_key")))
 
 
-def crawl_addresses(paths: Sequence[str] = CONTACT_PATHS) -> Column:
-    """What is tried for a ``site``: itself and its origin, the ``HOME_TURNS``, then the paths."""
-    return F.concat(F.array("site", urls.origin("site")), contact_addresses("site", paths))
+def _root_folder(site: Column) -> Column:
+    return F.concat(urls.origin(site), F.lit("/"))
 
 
 def crawl_sites(
@@ -69,30 +75,34 @@ def crawl_sites(
 ) -> DataFrame:
     """Look for a phone on each canonical ``site``, else its origin, and then on its contact pages.
 
-    Adds ``reached``, ``final_site``, ``phone``, ``found_at`` and the ``fetch_id`` that showed it,
-    as well as the ``pages`` of all ``crawl_addresses`` and the one among them that is the ``find``.
+    Adds ``reached``, ``final_site``, ``phone``, ``found_at`` and the ``fetch_id`` that showed it.
+    The struct ``walk`` has the details: all ``home_pages`` that were fetched, by ``turn``; all
+    ``contact_pages``, by ``path_no``; and the page with the phone, as ``find``.
     """
-    home = arrays.first_where("pages", lambda page: (page["turn"] < HOME_TURNS) & page["ok"])
-    contact = arrays.first_where(
-        "pages", lambda page: (page["turn"] >= HOME_TURNS) & page["phone"].isNotNull()
+    as_itself = F.struct(F.lit(0).alias("path_no"), "page_key")
+    filed = responses.select(
+        F.inline(F.array_compact(F.array(as_itself, _as_contact_page(paths)))),
+        *[column for column in responses.columns if column != "page_key"],
     )
-    reached = F.isnotnull("home")
-    places = F.lit(["home"] * HOME_TURNS + list(paths))
+    site = F.col("site")
+    keys = urls.page_key(site), urls.page_key(urls.origin(site)), _root_folder(site)
     visited = computed_once(
-        try_addresses(sites, responses, F.when(F.isnotnull("site"), crawl_addresses(paths))),
-        home=home,
-        contact=contact,
+        with_pages(sites, filed, *keys),
+        home_pages=F.filter("pages", lambda page: page["path_no"] == 0),
+        contact_pages=F.filter("pages", lambda page: page["path_no"] > 0),
     )
-    find = F.when(F.isnotnull("home.phone"), F.col("home")).when(reached, F.col("contact"))
-    return visited.withColumn("find", find).select(
+
+    home = arrays.first_where("home_pages", lambda page: page["ok"])
+    route = F.concat(F.array(home), "contact_pages")
+    find = F.when(home.isNotNull(), arrays.first_where(route, lambda page: page["phone"].isNotNull()))
+    return computed_once(visited, home=home, find=find).select(
         *sites.columns,
-        reached.alias("reached"),
-        F.coalesce(urls.canonical("home.final_url"), "site").alias("final_site"),
+        F.isnotnull("home").alias("reached"),
+        F.coalesce(urls.canonical(strip("home.final_url")), site).alias("final_site"),
         "find.phone",
-        F.get(places, "find.turn").alias("found_at"),
+        F.get(F.lit(["home", *paths]), "find.path_no").alias("found_at"),
         "find.fetch_id",
-        "pages",
-        "find",
+        F.struct("home_pages", "contact_pages", "find").alias("walk"),
     )
 
 
@@ -149,10 +159,16 @@ def visit_home_pages(
         .where("page IS NOT NULL")
         .selectExpr("website", "page.final_url AS final_site", "page.phone")
     )
-    showing = responses.where("phone IS NOT NULL").select("page_key", "phone")
-    further = F.when(F.isnull("phone"), contact_addresses("final_site", paths))
-    return try_addresses(homes, showing, further).select(
-        "website", "final_site", F.coalesce("phone", F.get("pages.phone", 0)).alias("phone")
+    contact_phones = (
+        responses.where("phone IS NOT NULL")
+        .select("phone", _as_contact_page(paths).alias("contact"))
+        .where("contact IS NOT NULL")
+        .groupBy(F.col("contact.page_key").alias("folder"))
+        .agg(F.min_by("phone", "contact.path_no").alias("contact_phone"))
+    )
+    folders = homes.withColumn("folder", _root_folder(strip("final_site")))
+    return lookup(folders, contact_phones, ["folder"]).select(
+        "website", "final_site", F.coalesce("phone", "contact_phone").alias("phone")
     )
 
 

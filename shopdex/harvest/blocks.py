@@ -5,27 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopdex.functions import addresses, markup
+from shopdex.functions import addresses, arrays, markup
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.functions.markup import tag_name
-from shopdex.functions.text import null_if_empty
+from shopdex.functions.text import first_match
 from shopdex.harvest.contacts import first_outside_link
 from shopdex.harvest.frames import MARKER_TAGS, MARKER_TEXT
 from shopdex.listings.cleaning import is_button_label
 from shopdex.operators.columns import computed_once
 from shopdex.sources.host_rules import HostRules
-from shopdex.sources.workspace import materialize
 
 # Blocks that nest. A list item needs no closing tag, so it is handled apart: it starts a new
 # block at the depth of its list.
 NESTING_TAGS = ("div", "article", "section", "ul", "ol")
 
-_NESTING = tag_name(*NESTING_TAGS)
-_ITEM = tag_name("li")
+_NESTING, _ITEM, _CONTROL_NAME = tag_name(*NESTING_TAGS), tag_name("li"), tag_name(*MARKER_TAGS)
 _BORDER = f"(?:/?{_NESTING}|{_ITEM})"
-_CONTROL_NAME = tag_name(*MARKER_TAGS)
-_CONTROL = rf"<{_CONTROL_NAME}(?:[^<]++|<(?!/?{_CONTROL_NAME}))*+</{_CONTROL_NAME}[^>]*+>?"
-_PIECE = rf"(?:<{_BORDER})?(?:[^<]++|{_CONTROL}|<(?!{_BORDER}))*+"
+_CONTROL = f"<{_CONTROL_NAME}(?:[^<]+|<(?!/?{_CONTROL_NAME}))*+</{_CONTROL_NAME}[^>]*>?"
+_PIECE = f"(?:<{_BORDER})?(?:[^<]+|{_CONTROL}|<(?!{_BORDER}))*+"
 
 # An address without a state: a street with a number, a comma and a town.
 _STREET_AND_TOWN = r"^(?=[^,]*[0-9])(.*[^, ]) ?, ?(\p{L}[^,0-9]*)\z"
@@ -36,42 +33,39 @@ def card_blocks(pages: DataFrame, page: Sequence[str]) -> DataFrame:
 
     A page is cut into pieces at each block border. A running sum gives each piece's depth, and
     its block is the last one opened at that depth. A control outside any block has the whole page
-    as its card.
+    as its card. No group here is larger than one page.
     """
-    last_word = MARKER_TEXT.split()[-1]
-    promising = pages.where(F.col("html").contains(last_word)).select(*page, "html").distinct()
+    promising = pages.where(F.col("html").contains(MARKER_TEXT.split()[-1]))
     cut = F.regexp_extract_all(markup.without_hidden("html"), F.lit(_PIECE), 0)
-    pieces = promising.select(*page, F.posexplode(cut).alias("piece_no", "piece"))
+    pieces = (
+        promising.select(*page, "html")
+        .distinct()
+        .select(*page, F.posexplode(cut).alias("piece_no", "piece"))
+    )
 
     piece, piece_no = F.col("piece"), F.col("piece_no")
     step = F.when(piece.rlike(f"^<{_NESTING}"), 1).when(piece.rlike(f"^</{_NESTING}"), -1)
     opening = F.when(piece.rlike(f"^<(?:{_NESTING}|{_ITEM})"), piece_no + 1)
     in_page = Window.partitionBy(*page).orderBy(piece_no)
     at_depth = Window.partitionBy(*page, "depth").orderBy(piece_no)
-    placed = materialize(
+    placed = (
         pieces.withColumn("depth", F.sum(step.otherwise(0)).over(in_page))
-        .withColumn("block_no", F.coalesce(F.max(opening).over(at_depth), F.lit(0)))
-        .withColumn(
-            "has_control",
-            F.exists(
-                F.regexp_extract_all(piece, F.lit(_CONTROL), 0),
-                lambda control: markup.visible_text(control).contains(MARKER_TEXT),
-            ),
-        )
+        .withColumn("block_no", F.zeroifnull(F.max(opening).over(at_depth)))
+        .withColumn("last_no", F.max(piece_no + 1).over(Window.partitionBy(*page, "block_no")))
     )
 
-    first_piece = F.greatest(F.col("block_no") - 1, F.lit(0))
-    members = (
-        placed.groupBy(*page, "block_no")
-        .agg(F.max(piece_no).alias("last_piece"), F.bool_or("has_control").alias("is_card"))
-        .where("is_card")
-        .withColumn("piece_no", F.explode(F.sequence(first_piece, "last_piece")))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(piece_no, piece)))
+    controls = F.regexp_extract_all(piece, F.lit(_CONTROL), 0)
+    has_marker = F.exists(controls, lambda html: markup.visible_text(html).contains(MARKER_TEXT))
+    first_no = F.greatest("block_no", F.lit(1))
+    card = F.array_join(F.slice("pieces", first_no, F.col("last_no") - first_no + 1), "")
     return (
-        members.join(placed.select(*page, piece_no, piece), [*page, "piece_no"])
-        .groupBy(*page, "block_no")
-        .agg(F.array_join(in_order["piece"], "").alias("html"))
+        placed.groupBy(*page)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(piece_no, piece)))["piece"].alias("pieces"),
+            F.collect_set(F.when(has_marker, F.struct("block_no", "last_no"))).alias("cards"),
+        )
+        .select(*page, "pieces", F.inline("cards"))
+        .select(*page, "block_no", card.alias("html"))
     )
 
 
@@ -80,13 +74,12 @@ def block_records(blocks: DataFrame, rules: HostRules, state: str = DEFAULT_STAT
     lines = markup.text_lines("html", [*markup.LINE_TAGS, *MARKER_TAGS])
     cards = computed_once(blocks, lines=F.filter(lines, lambda line: ~is_button_label(line)))
     address = F.coalesce(
-        F.get(F.filter("lines", lambda line: addresses.is_address_line(line, state)), 0),
+        arrays.first_where("lines", lambda line: addresses.is_address_line(line, state)),
         F.get(F.filter("lines", lambda line, n: (n > 0) & line.rlike(_STREET_AND_TOWN)), 0),
     )
     parts = addresses.address_parts("address", state)
     for group, column in enumerate(("street", "city"), start=1):
-        stateless = null_if_empty(F.regexp_extract("address", _STREET_AND_TOWN, group))
-        parts[column] = F.coalesce(parts[column], stateless)
+        parts[column] = F.coalesce(parts[column], first_match("address", _STREET_AND_TOWN, group))
     return computed_once(
         computed_once(cards, address=address),
         name=F.nullif(F.get("lines", 0), "address"),

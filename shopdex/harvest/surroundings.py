@@ -115,12 +115,11 @@ def addresses_with_websites(
     )
     # Addresses and the links of long frames are stored side by side, to get both in one pass.
     rows = sorted_out.select(*FRAME, "few_links", F.inline(F.arrays_zip("address", "link")))
-    outcome = {
-        "website": try_links("few_links"),
-        "text": F.when(F.isnull("few_links"), F.col("text")),
-    }
     stored, seen = materialize_measured(
-        rows.select("*", "address.*").withColumns(outcome).drop("few_links", "address"),
+        rows.select("*", "address.*")
+        .withColumn("website", try_links("few_links"))
+        .withColumn("text", F.when(F.isnull("few_links"), F.col("text")))
+        .drop("few_links", "address"),
         links=F.count("link"),
     )
     found = stored.where("pos IS NOT NULL").drop("link")

@@ -87,7 +87,7 @@ def nearest_shops(profiles: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
 
     in_common = F.filter("profile.trait", lambda _, place: F.bit_get("partner.subset", place) == 1)
     own_weight = F.aggregate("profile.weight", F.lit(0).cast("long"), lambda a, b: a + b)
-    return best.select("*", F.posexplode("partners").alias("place", "partner")).select(
+    return best.select("*", F.posexplode_outer("partners").alias("place", "partner")).select(
         "listing_id",
         (F.col("place") + 1).alias("rank"),
         F.col("partner.id").alias("similar_id"),

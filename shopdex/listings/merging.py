@@ -19,6 +19,9 @@ from shopdex.sources.tables import LISTING_COLUMNS
 
 ADDRESS_KEY = ("street_key", "city_key")
 
+# A city stands for a zip code if this share of its addresses have that one.
+ZIP_AGREEMENT = 0.9
+
 
 def fill_missing(listing: DataFrame, contacts: DataFrame) -> DataFrame:
     """Fill a missing website and phone from contacts that are unique by ``match_key``.
@@ -98,6 +101,28 @@ def repair_names(listing: DataFrame, curated: DataFrame) -> DataFrame:
     )
 
 
+def fill_zips(listing: DataFrame, agreement: float = ZIP_AGREEMENT) -> DataFrame:
+    """Repair zip codes, and give a row without one the zip that its city's addresses agree on.
+
+    Each address votes once for a zip, so copies of one listing cannot outvote the rest. Adds
+    ``zip_filled``.
+    """
+    rows = standardize(with_address_key(listing))
+    votes = rows.where("zip_ok").select(*ADDRESS_KEY, "zip").dropna().distinct()
+    agreed = (
+        votes.groupBy("city_key", "zip")
+        .agg(F.count("*").alias("votes"))
+        .groupBy("city_key")
+        .agg(F.max(F.struct("votes", "zip")).alias("usual"), F.sum("votes").alias("votes"))
+        .where((F.col("usual.votes") > 1) & (F.col("usual.votes") / F.col("votes") >= agreement))
+    )
+    filled = {
+        "zip": F.coalesce("zip", "usual.zip"),
+        "zip_filled": F.isnull("zip") & F.isnotnull("usual"),
+    }
+    return lookup(rows, agreed, ["city_key"]).withColumns(filled).select(*listing.columns, "zip_filled")
+
+
 def latest_pull_rows(feed_listing: DataFrame, pulls: DataFrame) -> DataFrame:
     """The rows of each feed's newest pull that has any."""
     fruitful = pulls.select("feed", "pulled_at", "pull_id").join(

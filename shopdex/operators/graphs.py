@@ -1,14 +1,16 @@
 """Graph algorithms as repeated joins. Each step is stored, so a lost executor costs one step."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopdex.operators.keyed import lookup
-from shopdex.sources.workspace import materialize, materialize_counted
+from shopdex.sources.workspace import materialize, materialize_counted, materialize_measured
 
-_STEPS_PER_EDGE_TABLE = 3
+# After this many steps of a search, the edges of settled nodes are shed for good.
+_STEPS_PER_EDGE_TABLE = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,44 +67,48 @@ def follow_to_end(moves: DataFrame) -> DataFrame:
     Every step doubles the distance covered. If any walk ends within the next doubling, one ends
     within this one, so once a step ends none, all that remain are caught in loops.
     """
-    moves = materialize(moves.select("node", "target"))
-    movers = moves.select(F.col("node").alias("target"), F.lit(True).alias("moving"))
-    walks = materialize(lookup(moves, movers, ["target"]).withColumn("hops", F.lit(1).cast("long")))
-    moving, moving_before = walks.where("moving").count(), None
+    # A walk is "moving" until a step finds that its target has no walk of its own.
+    walks, moving = materialize_counted(moves.selectExpr("node", "target", "1L AS hops", "true AS moving"))
+    moving_before = None
     while moving not in (0, moving_before):
-        onward = walks.select(
-            F.col("node").alias("target"), F.struct("target", "moving", "hops").alias("onward")
-        )
-        walks = materialize(
-            lookup(walks, onward, ["target"]).select(
+        onward = walks.selectExpr("node AS target", "struct(target, hops, moving) AS onward")
+        walks, seen = materialize_measured(
+            lookup(walks, onward, ["target"]).selectExpr(
                 "node",
-                F.coalesce("onward.target", "target").alias("target"),
-                "onward.moving",
-                (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            )
+                "coalesce(onward.target, target) AS target",
+                "hops + coalesce(onward.hops, 0) AS hops",
+                "coalesce(onward.moving, false) AS moving",
+            ),
+            moving=F.count_if("moving"),
         )
-        moving, moving_before = walks.where("moving").count(), moving
-    ended = F.col("moving").isNull()
+        moving, moving_before = seen["moving"], moving
+    ended = ~F.col("moving")
     return walks.select("node", *[F.when(ended, F.col(c)).alias(c) for c in ("target", "hops")])
 
 
 def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """For each ``node`` that can reach a goal: its ``hops`` and the least ``label`` that near.
 
-    Edges lead from ``node`` to ``target``; goals have a ``node`` and a ``label``. The search runs
-    backwards from all goals at once, one step per hop, and sheds the edges of settled nodes.
+    Edges lead from ``node`` to ``target``; goals have a ``node`` and a ``label`` and no edges of
+    their own. The search runs backwards from all goals at once, one step per hop.
     """
-    frontier = goals.select("node", "label")
-    settled = [frontier.withColumn("hops", F.lit(0))]
-    while True:
-        hops = len(settled)
-        edges = edges.join(frontier, "node", "anti")
-        if (hops - 1) % _STEPS_PER_EDGE_TABLE == 0:
-            edges = materialize(edges)
+    edges, frontier = materialize(edges), goals.select("node", "label")
+    found, recent = [frontier.withColumn("hops", F.lit(0))], []
+    for hops in count(1):
         arrivals = lookup(edges, frontier.toDF("target", "label"), ["target"], "inner")
-        frontier, reached = materialize_counted(
-            arrivals.groupBy("node").agg(F.min("label").alias("label"))
-        )
+        nearest = _without(arrivals, recent).groupBy("node").agg(F.min("label").alias("label"))
+        frontier, reached = materialize_counted(nearest)
         if not reached:
-            return reduce(DataFrame.unionByName, settled)
-        settled.append(frontier.withColumn("hops", F.lit(hops)))
+            break
+        found.append(frontier.withColumn("hops", F.lit(hops)))
+        recent.append(frontier)
+        if len(recent) == _STEPS_PER_EDGE_TABLE:
+            edges, recent = materialize(_without(edges, recent)), []
+    return reduce(DataFrame.unionByName, found)
+
+
+def _without(rows: DataFrame, settled: list[DataFrame]) -> DataFrame:
+    """The rows whose ``node`` is in none of the settled tables."""
+    if not settled:
+        return rows
+    return lookup(rows, reduce(DataFrame.unionByName, settled), ["node"], "anti")

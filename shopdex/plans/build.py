@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopdex.crawl import platforms, responses, sites
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import captures, lines
+from shopdex.harvest.frames import ELEMENT
 from shopdex.listings.merging import carry_over_websites
 from shopdex.plans.harvest import FINDER_TABLES
 from shopdex.search.candidates import query_results
@@ -19,92 +20,92 @@ from shopdex.sources.workspace import materialize
 
 STAGES = ("harvest", "websites", "phones", "platforms", "publish")
 
-_LISTING = (*lines.ELEMENT, *LISTING_COLUMNS)
+_LISTING = (*ELEMENT, *LISTING_COLUMNS)
 
 
 def directory_build(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    until: str = STAGES[-1],
+    only: str | None = None,
     state: str = DEFAULT_STATE,
 ) -> DataFrame:
     """Build the directory end to end, and return the listing as the last stage left it.
 
-    With ``until`` the run pauses after that stage. The next call with the same ``out_dir`` skips
-    what is finished, so a scheduler can run each stage as a task of its own.
+    A call with the same ``out_dir`` skips the stages that an unfinished build has done. With
+    ``only`` it runs that one stage alone, so a scheduler can make each stage a task of its own.
     """
-    if until not in STAGES:
-        raise ValueError(f"until must be one of {', '.join(STAGES)}")
+    if only not in (None, *STAGES):
+        raise ValueError(f"only must be one of {', '.join(STAGES)}")
     tables = Tables(spark, data_dir)
     tables.require(*FINDER_TABLES, "search_hits", "site_fetches")
-    build = _Build(Run("directory_build", tables, out_dir, state=state), tables, state)
-    listing = build.harvest()
-    later_stages = build.websites, build.phones, build.platforms, build.publish
-    for stage in later_stages[: STAGES.index(until)]:
-        listing = stage(listing)
+    run = Run("directory_build", tables, out_dir, state=state)
+    last = STAGES.index(only or STAGES[-1])
+    if only and last and not run.has_finished(STAGES[last - 1]):
+        raise FileNotFoundError(f"stage {only} needs the output of stage {STAGES[last - 1]}")
+
+    listing = _harvest(run, tables, state)
+    for stage in (_find_websites, _fill_phones, _detect_platforms, _publish)[:last]:
+        listing = stage(run, tables, listing)
     return listing
 
 
-class _Build:
-    """The stages of one run. Each stores the listing with counts of what it changed."""
-
-    def __init__(self, run: Run, tables: Tables, state: str):
-        self.run, self.tables, self.state = run, tables, state
-
-    def harvest(self) -> DataFrame:
-        """The best embedded frame of each finder's newest capture that yields anything."""
-
-        def current_listing() -> DataFrame:
-            visits = self.tables["finder_captures"]
-            embedded = self.tables["finder_elements"].where("frame_no >= 1")
-            shops = materialize(lines.frame_shops(embedded, self.tables.rules, state=self.state))
-            newest = captures.latest_captures(captures.having_rows(visits, shops))
-            return lines.best_frame_listing(shops, newest)
-
-        return self.run.table("harvest", current_listing, {"with_website": F.isnotnull("website")})
-
-    def websites(self, listing: DataFrame) -> DataFrame:
-        def searched() -> DataFrame:
-            results = query_results(self.tables["search_hits"], self.tables.rules)
-            picks = materialize(results.select("query_key", "best"))
-            return fill_from_search(carry_over_websites(listing, None), picks)
-
-        added = {"websites_added": F.col("found_by").isin(*QUERY_ENDINGS)}
-        return self.run.table("websites", searched, added).select(*_LISTING)
-
-    def phones(self, listing: DataFrame) -> DataFrame:
-        enriched = self.run.table(
-            "phones",
-            lambda: sites.enrich_phones(listing, self._pages(), self.tables.rules),
-            {"websites_updated": F.col("website_changed"), "phones_filled": F.col("phone_filled")},
-        )
-        return enriched.select(*_LISTING)
-
-    def platforms(self, listing: DataFrame) -> DataFrame:
-        detected = self.run.table(
-            "platforms",
-            lambda: platforms.detect_platforms(listing, self._pages(), self.tables.rules),
-            {"platforms_detected": F.isnotnull("platform")},
-        )
-        return detected.select(*_LISTING, "platform")
-
-    def publish(self, listing: DataFrame) -> DataFrame:
-        def write(path: str) -> dict:
-            target = f"{path}/directory_{datetime.now(UTC):%Y%m%dT%H%M%SZ}"
-            write_csv(listing, target, [*LISTING_COLUMNS, "platform"])
-            return {"csv": target}
-
-        self.run.stage("publish", write)
-        self.run.finish()
-        return listing
-
-    def _pages(self) -> DataFrame:
-        """The fetch log is read once for both stages that need it."""
-
-        def parsed() -> DataFrame:
-            rules = self.tables.rules
-            facts = {**responses.hop_facts(rules), **platforms.platform_fact(rules)}
-            return responses.latest_responses(self.tables.spread("site_fetches"), **facts)
-
-        return self.run.table("responses", parsed)
+def _harvest(run: Run, tables: Tables, state: str) -> DataFrame:
+    """The best embedded frame of each finder's newest capture that yields anything."""
+
+    def current_listing() -> DataFrame:
+        embedded = tables["finder_elements"].where("frame_no >= 1")
+        shops = materialize(lines.frame_shops(embedded, tables.rules, state=state))
+        newest = captures.latest_captures(captures.having_rows(tables["finder_captures"], shops))
+        return lines.best_frame_listing(shops, newest)
+
+    return run.table("harvest", current_listing, {"with_website": F.isnotnull("website")})
+
+
+def _find_websites(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
+    def searched() -> DataFrame:
+        results = query_results(tables["search_hits"], tables.rules)
+        picks = materialize(results.select("query_key", "best"))
+        return fill_from_search(carry_over_websites(listing, None), picks)
+
+    added = {"websites_added": F.col("found_by").isin(*QUERY_ENDINGS)}
+    return run.table("websites", searched, added).select(*_LISTING)
+
+
+def _fill_phones(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
+    enriched = run.table(
+        "phones",
+        lambda: sites.enrich_phones(listing, _pages(run, tables), tables.rules),
+        {"websites_updated": F.col("website_changed"), "phones_filled": F.col("phone_filled")},
+    )
+    return enriched.select(*_LISTING)
+
+
+def _detect_platforms(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
+    detected = run.table(
+        "platforms",
+        lambda: platforms.detect_platforms(listing, _pages(run, tables), tables.rules),
+        {"platforms_detected": F.isnotnull("platform")},
+    )
+    return detected.select(*_LISTING, "platform")
+
+
+def _publish(run: Run, _: Tables, listing: DataFrame) -> DataFrame:
+    def write(path: str) -> dict:
+        target = f"{path}/directory_{datetime.now(UTC):%Y%m%dT%H%M%SZ}"
+        write_csv(listing, target, [*LISTING_COLUMNS, "platform"])
+        return {"csv": target}
+
+    run.stage("publish", write)
+    run.finish()
+    return listing
+
+
+def _pages(run: Run, tables: Tables) -> DataFrame:
+    """The fetch log is read once for both stages that need it."""
+
+    def parsed() -> DataFrame:
+        facts = {**responses.hop_facts(tables.rules), **platforms.platform_fact(tables.rules)}
+        return responses.latest_responses(tables.spread("site_fetches"), **facts)
+
+    return run.table("responses", parsed)

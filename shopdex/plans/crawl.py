@@ -5,7 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopdex.crawl import fetching, frontier, links, monitoring, pages, responses, sites
+from shopdex.crawl import audit, fetching, frontier, links, monitoring, pages, responses, sites
+from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.sources.archive import add_to_archive
 from shopdex.sources.runs import Run, job_folder
 from shopdex.sources.tables import Tables
@@ -33,6 +34,11 @@ def page_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_phones(Tables(spark, data_dir).spread("site_fetches"))
 
 
+def embedded_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the frames that current pages embed: the maps, lists and menus to capture directly."""
+    return links.embedded_frames(Tables(spark, data_dir).spread("site_fetches"))
+
+
 def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw web pages into the ordered lines of text that the line harvests work on."""
     return pages.page_lines(Tables(spark, data_dir).spread("pages"))
@@ -45,7 +51,7 @@ def document_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find a phone for each distinct brand site: the given page first, then its contact pages."""
-    return _crawl(Tables(spark, data_dir)).drop("pages", "find")
+    return _crawl(Tables(spark, data_dir)).drop("walk")
 
 
 def directory_hops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +66,21 @@ def directory_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag listed phones that the shop's own site contradicts; enrichment never overwrites them."""
     tables = Tables(spark, data_dir)
-    fetches = tables.spread("site_fetches")
-    return monitoring.phone_conflicts(tables["listings"], fetches, tables.rules)
+    return audit.phone_conflicts(tables["listings"], tables.spread("site_fetches"), tables.rules)
+
+
+def website_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each listed website whether it is live, moved, parked, down or not yet fetched."""
+    tables = Tables(spark, data_dir)
+    current = materialize(responses.latest_responses(tables["site_fetches"], **audit.body_fact()))
+    return audit.website_status(tables["listings"], current)
+
+
+def unlisted_branches(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """Find addresses that shops give on their own sites and that the listing lacks."""
+    tables = Tables(spark, data_dir)
+    current = responses.latest_responses(tables.spread("site_fetches"), **audit.address_fact(state))
+    return audit.unlisted_branches(tables["listings"], current, tables.rules, state)
 
 
 def contact_path_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopdex.crawl import platforms, responses, sites
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import cards, contacts
+from shopdex.listings.cleaning import CONTACT_COLUMNS
 from shopdex.listings.merging import carry_over_websites, fill_missing
 from shopdex.listings.websites import without_website
 from shopdex.plans.harvest import FINDER_TABLES
@@ -40,8 +41,8 @@ def fill_from_cards(
     tables = Tables(spark, data_dir)
     tables.require("listings", *FINDER_TABLES)
     with Run("fill_from_cards", tables, out_dir, state=state) as run:
-        filled = fill_missing(tables["listings"], _card_contacts(tables, state))
-        return _publish(run, filled, _FILLED)
+        found = contacts.card_contacts(_cards(tables, state), tables["finder_captures"])
+        return _publish(run, fill_missing(tables["listings"], found), _FILLED)
 
 
 def fill_from_panels(
@@ -51,8 +52,8 @@ def fill_from_panels(
     tables = Tables(spark, data_dir)
     tables.require("listings", "detail_panels", *FINDER_TABLES)
     with Run("fill_from_panels", tables, out_dir, state=state) as run:
-        filled = fill_missing(tables["listings"], _panel_contacts(run, tables, state))
-        return _publish(run, filled, _FILLED)
+        seen = run.table("cards", lambda: _cards(tables, state).drop(*CONTACT_COLUMNS))
+        return _publish(run, fill_missing(tables["listings"], _panel_contacts(tables, seen)), _FILLED)
 
 
 def find_websites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -178,9 +179,11 @@ def enrich_run_summary(
     listing = progress.with_baseline(tables["listings"])
     with Run("enrich_run_summary", tables, out_dir, state=state) as run:
         pages = _pages(run, tables, responses.hop_facts(tables.rules))
+        seen = run.table("cards", lambda: _cards(tables, state))
+        on_cards = contacts.card_contacts(seen, tables["finder_captures"])
         outputs = {
-            "fill_from_cards": fill_missing(listing, _card_contacts(tables, state)),
-            "fill_from_panels": fill_missing(listing, _panel_contacts(run, tables, state)),
+            "fill_from_cards": fill_missing(listing, on_cards),
+            "fill_from_panels": fill_missing(listing, _panel_contacts(tables, seen)),
             "find_websites": _search(run, tables, listing),
             "enrich_from_sites": sites.enrich_from_home_pages(listing, pages),
             "enrich_phones": sites.enrich_phones(listing, pages, tables.rules),
@@ -190,14 +193,12 @@ def enrich_run_summary(
     return summary
 
 
-def _card_contacts(tables: Tables, state: str) -> DataFrame:
-    elements, visits = tables["finder_elements"], tables["finder_captures"]
-    return contacts.card_contacts(cards.cut_cards(elements, tables.rules, state), visits)
+def _cards(tables: Tables, state: str) -> DataFrame:
+    cut = cards.cut_cards(tables["finder_elements"], tables.rules, state)
+    return cut.select(*cards.CARD, "name", "address_line", *CONTACT_COLUMNS)
 
 
-def _panel_contacts(run: Run, tables: Tables, state: str) -> DataFrame:
-    elements = tables["finder_elements"]
-    seen = run.table("cards", lambda: cards.cut_cards(elements, tables.rules, state))
+def _panel_contacts(tables: Tables, seen: DataFrame) -> DataFrame:
     findings = contacts.panel_contacts(tables.spread("detail_panels"), tables.rules)
     return contacts.clicked_card_contacts(seen, findings, tables["finder_captures"])
 

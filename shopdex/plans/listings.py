@@ -83,6 +83,12 @@ def repair_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select("listing_id", "old_name", "name", "outcome")
 
 
+def fill_missing_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give listings without a zip code the one that the other addresses in their city agree on."""
+    filled = merging.fill_zips(Tables(spark, data_dir)["listings"])
+    return filled.select("listing_id", "zip", "zip_filled")
+
+
 def merged_directory(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:

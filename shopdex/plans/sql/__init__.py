@@ -23,6 +23,12 @@ _TERMS = {
 }
 
 
+def stated_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
+    paths = Path(__file__).parent.glob("*/*.sql")
+    return sorted(path.stem for path in paths if path.parent.name != "shared")
+
+
 @cache
 def statement(name: str) -> str:
     """The statement for the job of this name, with everything it includes."""

@@ -49,7 +49,7 @@ class Run:
         self._stages: dict[str, dict] = {}
         self._figures: dict[str, Any] = {}
         root = Location(self.spark, job_folder(self.spark, job, out_dir))
-        self.folder = _open_run(root, json.dumps({"input": tables.folder, **settings}))
+        self.folder = _open_run(root, json.dumps({"input": tables.locations(), **settings}))
         self.name = self.folder.path.rpartition("/")[2]
 
     def __enter__(self) -> "Run":
@@ -71,18 +71,23 @@ class Run:
 
     def stage(self, name: str, write: Callable[[str], dict | None]) -> dict:
         """Have ``write`` fill a new folder unless the stage is finished; return its details."""
-        attempts = f"{{{name},{name}.retry*}}"
-        finished = self.folder.names(attempts, holding=_STAGE)
+        finished = self._attempts(name, holding=_STAGE)
         if finished:
             details = json.loads((self.folder / finished[0] / _STAGE).read_text())
         else:
-            stopped = len(self.folder.names(attempts))
+            stopped = len(self._attempts(name))
             target = self.folder / (f"{name}.retry{stopped}" if stopped else name)
             details = {"path": target.path, **(write(target.path) or {})}
             (target / _STAGE).write_text(json.dumps(details))
         self._stages[name] = details
         return details
 
+    def has_finished(self, name: str) -> bool:
+        return bool(self._attempts(name, holding=_STAGE))
+
+    def _attempts(self, name: str, holding: str | None = None) -> list[str]:
+        return self.folder.names(f"{{{name},{name}.retry*}}", holding)
+
     def table(
         self,
         name: str,

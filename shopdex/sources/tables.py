@@ -49,19 +49,28 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
+TABLE_SETTING = "spark.shopdex.table."
+
 _WORTH_SPREADING_BYTES = 128 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
 
 class Tables:
-    """A folder with one ``<table>.parquet`` file or folder for each input table."""
+    """A folder with one ``<table>.parquet`` file or folder for each input table.
+
+    The setting ``spark.shopdex.table.<table>`` names another path for a table, such as the output
+    of an earlier job.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.spark.conf.get(TABLE_SETTING + name, f"{self.folder}/{name}.parquet")
+
+    def locations(self) -> dict[str, str]:
+        return {name: self.path(name) for name in SCHEMAS}
 
     def require(self, *names: str) -> None:
         """Fail before any work is done if one of the tables is missing."""

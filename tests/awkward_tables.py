@@ -81,6 +81,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "pages": [{"page_id": n, "html": draw.html()} for n in draw.ids(200)],
         "documents": [{"doc_id": n, "text": draw.html()} for n in draw.ids(200)],
     }
+    ids = [row["listing_id"] for row in tables["listings"]]
+    tables["reviewed_pairs"] = [draw.reviewed_pair(n, [*ids, 77_777]) for n in draw.ids(200)]
     for rows in tables.values():
         draw.shuffle(rows)
     return tables
@@ -139,6 +141,10 @@ class Draw(random.Random):
         shop_type = self.dirty(self.one("R", "M", "RM"))
         return {**self.shop(), "curated_id": curated_id, "shop_type": shop_type}
 
+    def reviewed_pair(self, pair_id: int, ids: list[int]) -> dict:
+        sides = {"left_id": self.choice(ids), "right_id": self.choice(ids)}
+        return {"pair_id": pair_id, **sides, "same_shop": self.one(True, False, None)}
+
     def csv_text(self, header: list[str], records: list[list]) -> str:
         text, line_end = io.StringIO(), self.one("\n", "\r\n")
         quoting = self.one(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
@@ -234,7 +240,8 @@ class Draw(random.Random):
         for (capture_id, frame_no), cards in frames.items():
             hosts = [f"shop{n}.example{'.com' * (n % 3)}" for n in range(cards)]
             elements = [element for host in hosts for element in self.card(host)]
-            for pos, element in zip(self.ids(len(elements)), elements):
+            positions = self.ids(len(elements)) if capture_id % 2 else range(len(elements))
+            for pos, element in zip(positions, elements):
                 rows.append({"capture_id": capture_id, "frame_no": frame_no, "pos": pos, **element})
         return rows
 
@@ -274,7 +281,9 @@ class Draw(random.Random):
             "\n", "\xa0", "1 < 2 > 0", "<é>", "&amp;lt;", "&nbsp;", "&copy;&middot;&quot;&#39;", "&eacute;",
             "&am<b>p;", self.choice(PHONES), "201<b>055</b>&nbsp;0199", f"<!-- {anchors[0]} -->",
             f"<script>'{anchors[0]}<p>'</script >", "<STYLE a>2010550198</style>", "<scripted>",
-            f'<iframe src="{self.url()}">', self.one("<!--", "<script>", "<a href=/x", "<", "", "", ""),
+            f'<iframe src="{self.url()}">', f"<IFRAME SRC={href}>", f"<p>{self.address_line()}</p>",
+            f"<li>{self.choice(STREETS)}<br>{self.one('Farport', *CITIES)}, NJ<br>",
+            self.one("<!--", "<script>", "<a href=/x", "<", "", "", ""),
         )
         if self.random() < 0.06 or 4 <= least < 19:
             return self.one(None, "")
@@ -286,11 +295,11 @@ class Draw(random.Random):
         elsewhere = f"https://moved{self.randrange(28)}.example/" if url == moved else self.url()
         return {
             "fetch_id": fetch_id,
-            "url": url,
+            "url": self.choices((url, f" {url}", f"{url} "), (20, 1, 1))[0],
             "host": self.dirty(self.choice(HOSTS[:4]), 0),
             "fetched_at": day(self.randrange(40) / 2 - 1e-9),
             "status": self.one(*[200] * 12, 301, 399, 400, 403, 429, 500, None),
             "final_url": self.one(url, self.dirty(elsewhere, 0.2), elsewhere),
             "elapsed_ms": self.one(self.randrange(13_000), self.randrange(500), 12_000, None),
-            "html": self.html(),
+            "html": self.choices((self.html(), "<h1>For sale</h1>"), (12, 1))[0],
         }

@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Dates must be UTC dates whatever the session's zone.
+            "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.ui.showConsoleProgress": "false",
         },

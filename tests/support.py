@@ -1,9 +1,12 @@
 """Helpers to lay out input tables and to compare results."""
 
+import csv
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from typing import NoReturn
 
 import duckdb
 import pyarrow as pa
@@ -23,6 +26,32 @@ def day(number: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=number)
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+def stop(*_: object, **__: object) -> NoReturn:
+    raise Stopped
+
+
+def stop_at_call(number: int, function: Callable) -> Callable:
+    """The function, except that its call with this number, counted from 1, stops the job."""
+    calls = count(1)
+    return lambda *args, **named: (stop if next(calls) == number else function)(*args, **named)
+
+
+def csv_rows(folder: str) -> tuple[list[str], list[tuple]]:
+    """The one header of a folder's CSV files, and their records in file order, empty as None."""
+    headers, records = set(), []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            header, *rest = csv.reader(file)
+        headers.add(tuple(header))
+        records += [tuple(field or None for field in record) for record in rest]
+    (header,) = headers
+    return list(header), records
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows in the schema of an input table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
