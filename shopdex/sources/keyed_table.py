@@ -68,8 +68,8 @@ class KeyedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Folders before the newest full copy, for the operator's retention policy to clear."""
-        live = self._live_folders()
-        older = [name for name in self.folder.names("[0-9]*") if live and name < live[0]]
+        newest = self._newest_full_copy(self._done("[0-9]*"))
+        older = [name for name in self.folder.names("[0-9]*") if name < newest]
         return [f"{self.folder.path}/{name}" for name in older]
 
     def _write(self, rows: DataFrame, kind: str) -> None:
@@ -86,8 +86,12 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         done = self._done("[0-9]*")
-        full = [place for place, name in enumerate(done) if name.partition("-")[2] == _FULL_COPY]
-        return done[full[-1] :] if full else done
+        newest = self._newest_full_copy(done)
+        return [name for name in done if name >= newest]
+
+    @staticmethod
+    def _newest_full_copy(folders: Sequence[str]) -> str:
+        return max((name for name in folders if name.partition("-")[2] == _FULL_COPY), default="")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")

@@ -103,11 +103,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert not surplus and not missing, f"\nsurplus: {surplus}\nmissing: {missing}"
 
 
-def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> None:
-    """The result must have the columns, types and rows of the SQL statement of that name."""
+def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> int:
+    """The result must have the columns, types and rows of the named statement; count the rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement(name))
     assert _columns(actual) == _columns(expected)
     assert_same_rows(*([tuple(row.values()) for row in t.to_pylist()] for t in (actual, expected)))
+    return len(actual)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

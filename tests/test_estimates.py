@@ -50,7 +50,9 @@ def test_host_reach(spark, data_dir):
     )
     estimates = dicts(search.approx_host_reach(spark, data_dir).orderBy("host", "period"))
     for estimate, true in zip(estimates, exact.to_pylist(), strict=True):
-        assert estimate == pytest.approx(true, rel=0.05)
+        assert (estimate["host"], estimate["period"]) == (true["host"], true["period"])
+        for figure in ("queries", "urls"):
+            assert estimate[figure] == pytest.approx(true[figure], rel=0.05)
 
 
 def test_response_time_percentiles(spark, data_dir):

@@ -1,18 +1,31 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from shopdex.cli import jobs
 from shopdex.plans.sql import stated_jobs
-from tests.support import assert_matches_statement, stated
+from tests.support import assert_matches_statement
 
 
-@pytest.mark.parametrize("name", stated_jobs())
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_statement(jobs()[name](spark, data_dir), data_dir, name)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """Jobs on small tables mostly wait for the scheduler, so the selected ones run side by side."""
+    data_dir, known = request.getfixturevalue(request.param), jobs()
+
+    def compare(name):
+        rows = assert_matches_statement(known[name](spark, data_dir), data_dir, name)
+        assert rows > 0 or request.param == "empty_dir", "the tables give this job nothing to do"
 
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-def test_the_awkward_tables_give_every_job_something_to_do(awkward_dir):
-    assert [name for name in stated_jobs() if not stated(awkward_dir, name)] == []
+
+@pytest.mark.parametrize("name", stated_jobs())
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
