@@ -49,6 +49,11 @@ def phone_fact() -> dict[str, Column]:
     return {"phone": markup.first_phone("html")}
 
 
+def text_fact() -> dict[str, Column]:
+    """The page's ``text``. Decoding and tidying it is left for the few pages that get used."""
+    return {"text": markup.without_markup("html")}
+
+
 def hop_facts(rules: HostRules) -> dict[str, Column]:
     """The page's ``phone`` and, on a directory, the ``brand_link`` to the shop's own site."""
 

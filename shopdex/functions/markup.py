@@ -8,12 +8,13 @@ of group, which a long page would overflow.
 """
 
 from collections.abc import Sequence
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName, phones
-from shopdex.functions.text import SPACE, squeeze, strip_to_null
+from shopdex.functions.text import SPACE, ascii_except, squeeze, strip_to_null
 
 # The character entities that are decoded. The ampersand is last, so nothing is decoded twice.
 ENTITIES = {
@@ -43,6 +44,15 @@ def _raw_element(name: str) -> str:
     return f"{tag_name(name)}(?:[^<]+|<(?!/{tag_name(name)}))*+(?:<[^>]*>?)?"
 
 
+def _plain_stretch(initials: str = "", stops: str = "") -> str:
+    """A quick way over most of a page: an ordinary tag and the plain text after it.
+
+    It leaves scripts, styles, tags with one of the ``initials`` and the ``stops`` to other rules.
+    """
+    letters = "".join(c for c in ascii_letters if c.lower() not in f"s{initials}")
+    return f"<[/{letters}]{ascii_except('>')}*>{ascii_except(f'<{stops}')}*"
+
+
 # Each of these patterns continues after an opening "<".
 _COMMENT = "!--(?:[^-]+|-(?!->))*+(?:-->)?"
 _HIDDEN = f"(?=[!sS])(?:{_COMMENT}|{_raw_element('script')}|{_raw_element('style')})"
@@ -52,7 +62,8 @@ _MARKUP = f"<(?>{_HIDDEN}|{_TAG})"
 
 # Markup reads as a space, so it may stand wherever a number allows one.
 _PHONE = phones.phone_pattern(f"{phones.SEPARATOR}|&nbsp;|{_MARKUP}")
-_NEXT_PHONE = f"(?:{_MARKUP}|[^<{phones.OPENERS}]+|(?!{_PHONE}).)*+({_PHONE})?"
+_NO_PHONE = f"{_plain_stretch(stops=phones.OPENERS)}|{_MARKUP}|[^<{phones.OPENERS}]+|(?!{_PHONE})."
+_NEXT_PHONE = f"(?:{_NO_PHONE})*+({_PHONE})?"
 
 
 def decode_entities(text: Column) -> Column:
@@ -99,7 +110,7 @@ def attribute_values(html: ColumnOrName, tag: str, attribute: str) -> Column:
     # A value is double-quoted, single-quoted or bare. Look-behinds let one group hold all three.
     value = f"""["']?+((?<=")[^">]*(?=")|(?<=')[^'>]*(?=')|(?<!["'])[^{SPACE}>]+)"""
     wanted = f"(?:[{SPACE}/]+|{other_attribute})*+(?i:{attribute}){equals}{value}"
-    up_to_tag = f"(?:[^<]+|(?!<{tag_name(tag)})(?:{_MARKUP}|<))*+"
+    up_to_tag = f"(?:{_plain_stretch(initials=tag[0])}|[^<]+|(?!<{tag_name(tag)})(?:{_MARKUP}|<))*+"
     per_tag = f"{up_to_tag}(?:<{tag_name(tag)}(?:{wanted})?[^>]*>?)?"
     raw = F.array_remove(F.regexp_extract_all(html, F.lit(per_tag), 1), "")
     return F.array_compact(F.transform(raw, lambda text: strip_to_null(decode_entities(text))))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
-from shopdex.functions.text import SPACE, first_match
+from shopdex.functions.text import SPACE, ascii_except, first_match
 
 # What a number can begin with, and what may stand between its parts.
 OPENERS = f"+({digits}"
@@ -22,7 +22,7 @@ def phone_pattern(separator: str = SEPARATOR) -> str:
 PHONE = phone_pattern()
 
 # Passing over text in runs is several times faster than trying for a number at every character.
-_UP_TO_NEXT_PHONE = f"(?:[^{OPENERS}]+|(?!{PHONE}).)*+"
+_UP_TO_NEXT_PHONE = f"(?:{ascii_except(OPENERS)}+|[^ -~]+|(?!{PHONE}).)*+"
 
 
 def standard_phone(text: ColumnOrName) -> Column:

@@ -1,5 +1,6 @@
 """White space, blanks and words."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -43,6 +44,11 @@ def null_if_empty(text: ColumnOrName) -> Column:
     return F.get(F.array_remove(F.array(text), ""), 0)
 
 
+def plain_spaces(text: ColumnOrName) -> Column:
+    """Make no-break spaces ordinary ones."""
+    return F.replace(text, F.lit("\xa0"), F.lit(" "))
+
+
 def squeeze(text: ColumnOrName) -> Column:
     """Make each run of white space one space and drop it at the ends."""
     other_than_one_space = rf"{SPACE}(?:{SPACE}++|(?<! ))"
@@ -67,6 +73,16 @@ def literal_pattern(text: str) -> str:
     return "".join(c if c.isalnum() else rf"\x{{{ord(c):x}}}" for c in text)
 
 
+def ascii_except(excluded: str) -> str:
+    """A character class of printable ASCII less some characters.
+
+    Java scans a class that lists its members about four times as fast as a negated one, so
+    patterns that pass over whole pages try this first and fall back on the general rule.
+    """
+    members = (c for c in map(chr, range(0x20, 0x7F)) if c not in excluded)
+    return f"[{re.escape(''.join(members))}]"
+
+
 def words(text: ColumnOrName) -> Column:
     """The distinct lower-cased runs of letters and decimal digits."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0))

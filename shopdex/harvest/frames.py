@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import addresses
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.functions.text import strip, strip_to_null
+from shopdex.functions.text import plain_spaces, strip, strip_to_null
 from shopdex.listings.cleaning import is_button_label
 from shopdex.operators.columns import computed_once
 from shopdex.operators.ordered import number_positions, position_chunk
@@ -32,7 +32,7 @@ FREQUENT_SHARE = 0.0015
 
 def tidy_elements(elements: DataFrame) -> DataFrame:
     """Elements with ``line`` and ``href`` stripped, and null where nothing is left."""
-    line = strip_to_null(F.replace("line", F.lit("\xa0"), F.lit(" ")))
+    line = strip_to_null(plain_spaces("line"))
     return elements.withColumns({"line": line, "href": strip_to_null("href")})
 
 

@@ -42,10 +42,6 @@ DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 KEYPAD = ("abcdefghijklmnopqrstuvwxyz", "22233344455566677778889999")
 
 
-def text_fact() -> dict[str, Column]:
-    return {"text": markup.visible_text("html")}
-
-
 def website_questions(listing: DataFrame, leading: DataFrame) -> DataFrame:
     """A question for each named row without a website, showing its search's ``leading_hits``."""
     links = F.filter("hits", lambda hit: hit["tier"] != NO_LINK)
@@ -62,7 +58,8 @@ def phone_questions(listing: DataFrame, responses: DataFrame) -> DataFrame:
     pages = responses.select("page_key", "ok", "text")
     rows = lookup(lacking, with_site_page(lacking.select("website").distinct(), pages), ["website"])
     passage = f"(?s)(?=(.{{1,{PASSAGE_LENGTH}}})).{{1,{PASSAGE_LENGTH - PASSAGE_OVERLAP}}}"
-    passages = F.explode(F.regexp_extract_all("page.text", F.lit(passage), 1))
+    text = squeeze(markup.decode_entities(F.col("page.text")))
+    passages = F.explode(F.regexp_extract_all(text, F.lit(passage), 1))
     return _questions(rows.withColumn("passage", passages), "phone", F.col("passage"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopdex.crawl.responses import with_site_page
 from shopdex.crawl.sites import distinct_websites
-from shopdex.functions import ColumnOrName, markup
+from shopdex.functions import ColumnOrName
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup, top_per_key
 from shopdex.sources.workspace import materialize, materialize_counted
@@ -16,10 +16,6 @@ NEIGHBOURS = 5
 PROFILE = {"city": 1, "name": 2, "site": 2}
 
 
-def site_fact() -> dict[str, Column]:
-    return {"text": markup.without_markup("html")}
-
-
 def _terms(text: ColumnOrName) -> Column:
     """The distinct words of four or more letters, leaving out the names of entities."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"&\w+;|(\p{L}{4,})"), 1))
@@ -28,7 +24,7 @@ def _terms(text: ColumnOrName) -> Column:
 def shop_profiles(shops: DataFrame, responses: DataFrame) -> DataFrame:
     """Each shop's ``profile``: traits with a weight that is higher the fewer shops have them.
 
-    Responses need the ``site_fact``. Traits that no other shop has are of no use and left out.
+    Responses need the ``text_fact``. Traits that no other shop has are of no use and left out.
     """
     shops, total = materialize_counted(shops.select("listing_id", "name", "city", "website"))
     pages = with_site_page(distinct_websites(shops), responses.select("page_key", "ok", "text"))

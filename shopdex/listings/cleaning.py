@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopdex.functions import ColumnOrName
 from shopdex.functions.addresses import DEFAULT_STATE, is_address_line, standard_zip
 from shopdex.functions.phones import standard_phone
-from shopdex.functions.text import clean
+from shopdex.functions.text import clean, plain_spaces
 from shopdex.operators.keyed import first_per_key
 from shopdex.sources.tables import LISTING_COLUMNS
 
@@ -65,7 +65,7 @@ def judge_listing(listing: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     reason = (
         incomplete_reason()
         .when(is_button_label("name"), "name_is_button")
-        .when(is_address_line(F.col("name"), state), "name_is_address")
+        .when(is_address_line(plain_spaces("name"), state), "name_is_address")
     )
     return listing.withColumn("reason", reason)
 

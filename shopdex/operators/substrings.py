@@ -27,7 +27,8 @@ def join_containing(texts: DataFrame, needles: DataFrame, group: Sequence[str])
         spaced=F.bool_or(F.col("needle").contains(" ")),
     )
     shortest, longest = (F.lit(seen[extreme] or 1) for extreme in ("shortest", "longest"))
-    lengths = needles.select(*group, F.left("needle", shortest).alias("_head"), length.alias("_length"))
+    heads = needles.groupBy(F.left("needle", shortest).alias("_head"), *group)
+    lengths = heads.agg(F.collect_set(length).alias("_lengths"))
 
     pieces = F.array("text") if seen["spaced"] else F.split("text", " ")
     last_start = F.length("_piece") - shortest + 1
@@ -38,7 +39,11 @@ def join_containing(texts: DataFrame, needles: DataFrame, group: Sequence[str])
         .withColumn("_tail", F.substr("_piece", "_start", longest))
         .withColumn("_head", F.left("_tail", shortest))
     )
-    # Size estimates know nothing of the fan-out above, so the tails must not be broadcast.
-    starts = lookup(tails, lengths.distinct().hint("merge"), ["_head", *group], "inner")
-    cuts = starts.select(*texts.columns, F.left("_tail", "_length").alias("needle"))
-    return lookup(cuts, needles.hint("merge"), ["needle", *group], "inner")
+    # Size estimates know nothing of the fan-out above. In a left join the tails are never the side
+    # that is broadcast.
+    cuts = (
+        lookup(tails, lengths, ["_head", *group])
+        .withColumn("_length", F.explode(F.coalesce("_lengths", F.array())))
+        .select(*texts.columns, F.left("_tail", "_length").alias("needle"))
+    )
+    return lookup(cuts, needles, ["needle", *group], "inner")

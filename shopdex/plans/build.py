@@ -9,8 +9,8 @@ from shopdex.crawl import platforms, responses, sites
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import captures, lines
 from shopdex.harvest.frames import ELEMENT
+from shopdex.harvest.inputs import FINDER_TABLES, finder_elements
 from shopdex.listings.merging import carry_over_websites
-from shopdex.plans.harvest import FINDER_TABLES
 from shopdex.search.candidates import query_results
 from shopdex.search.websites import QUERY_ENDINGS, fill_from_search
 from shopdex.sources.csv_files import write_csv
@@ -54,7 +54,7 @@ def _harvest(run: Run, tables: Tables, state: str) -> DataFrame:
     """The best embedded frame of each finder's newest capture that yields anything."""
 
     def current_listing() -> DataFrame:
-        embedded = tables["finder_elements"].where("frame_no >= 1")
+        embedded = finder_elements(tables).where("frame_no >= 1")
         shops = materialize(lines.frame_shops(embedded, tables.rules, state=state))
         newest = captures.latest_captures(captures.having_rows(tables["finder_captures"], shops))
         return lines.best_frame_listing(shops, newest)

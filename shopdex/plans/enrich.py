@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from shopdex.crawl import platforms, responses, sites
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import cards, contacts
+from shopdex.harvest.inputs import FINDER_TABLES, detail_panels, finder_elements
 from shopdex.listings.cleaning import CONTACT_COLUMNS
 from shopdex.listings.merging import carry_over_websites, fill_missing
 from shopdex.listings.websites import without_website
-from shopdex.plans.harvest import FINDER_TABLES
 from shopdex.reports import progress
 from shopdex.search.candidates import query_results
 from shopdex.search.websites import QUERY_ENDINGS, fill_from_search
@@ -194,12 +194,12 @@ def enrich_run_summary(
 
 
 def _cards(tables: Tables, state: str) -> DataFrame:
-    cut = cards.cut_cards(tables["finder_elements"], tables.rules, state)
+    cut = cards.cut_cards(finder_elements(tables), tables.rules, state)
     return cut.select(*cards.CARD, "name", "address_line", *CONTACT_COLUMNS)
 
 
 def _panel_contacts(tables: Tables, seen: DataFrame) -> DataFrame:
-    findings = contacts.panel_contacts(tables.spread("detail_panels"), tables.rules)
+    findings = contacts.panel_contacts(detail_panels(tables), tables.rules)
     return contacts.clicked_card_contacts(seen, findings, tables["finder_captures"])
 
 

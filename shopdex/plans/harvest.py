@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import blocks, captures, cards, contacts, frames, lines, strict
+from shopdex.harvest.inputs import FINDER_TABLES, detail_panels, finder_elements
 from shopdex.listings.cleaning import INCOMPLETE_REASONS, accepted, first_complete
 from shopdex.sources.runs import Run
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
 
-FINDER_TABLES = ("finder_captures", "finder_elements", "host_rules")
-
 
 def address_lines(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Find the lines of finder pages that look like addresses, and split them into parts."""
@@ -34,27 +33,27 @@ def capture_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def finder_cards(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Cut finder pages into shop cards and pick each card's name, address line and website."""
     tables = Tables(spark, data_dir)
-    cut = cards.cut_cards(tables["finder_elements"], tables.rules, state)
+    cut = cards.cut_cards(finder_elements(tables), tables.rules, state)
     return cut.select(*cards.CARD, "line_count", "name", "address_line", "website")
 
 
 def line_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Pair every address line with the name before it and a link that is mentioned near it."""
     tables = Tables(spark, data_dir)
-    return lines.line_records(tables["finder_elements"], tables.rules, state=state)
+    return lines.line_records(finder_elements(tables), tables.rules, state=state)
 
 
 def card_contacts(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Collect one website and phone per shop from finder cards, the last card seen winning."""
     tables = Tables(spark, data_dir)
-    cut = cards.cut_cards(tables["finder_elements"], tables.rules, state)
+    cut = cards.cut_cards(finder_elements(tables), tables.rules, state)
     return contacts.card_contacts(cut, tables["finder_captures"])
 
 
 def panel_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract a website and a phone from the detail panels opened for each card."""
     tables = Tables(spark, data_dir)
-    return contacts.panel_contacts(tables.spread("detail_panels"), tables.rules)
+    return contacts.panel_contacts(detail_panels(tables), tables.rules)
 
 
 def harvest_counts(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
@@ -73,7 +72,7 @@ def harvest_cards(
 ) -> DataFrame:
     """Harvest a listing from the shop cards of every capture."""
     tables = _finder_tables(spark, data_dir)
-    cut = cards.cut_cards(tables["finder_elements"], tables.rules, state)
+    cut = cards.cut_cards(finder_elements(tables), tables.rules, state)
     with Run("harvest_cards", tables, out_dir, state=state) as run:
         return _publish_cards(run, lambda: cards.card_listing(cut, tables["finder_captures"], state))
 
@@ -97,7 +96,7 @@ def typed_listing(
     """Combine each finder's recreational and medicinal harvests into one listing with a type."""
     tables = _finder_tables(spark, data_dir)
     visits = tables["finder_captures"]
-    cut = cards.cut_cards(tables["finder_elements"], tables.rules, state)
+    cut = cards.cut_cards(finder_elements(tables), tables.rules, state)
     with Run("typed_listing", tables, out_dir, state=state) as run:
         harvested = run.sift("cards", lambda: cards.card_listing(cut, visits, state), INCOMPLETE_REASONS)
         per_type = {letter: F.col("shop_type") == letter for letter in "RM"}
@@ -111,7 +110,7 @@ def harvest_best_frame(
 ) -> DataFrame:
     """Harvest the text lines of each capture's embedded frames, and keep the richest frame."""
     tables = _finder_tables(spark, data_dir)
-    embedded, rules = tables["finder_elements"].where("frame_no >= 1"), tables.rules
+    embedded, rules = finder_elements(tables).where("frame_no >= 1"), tables.rules
     with Run("harvest_best_frame", tables, out_dir, state=state) as run:
         shops = run.table("frame_shops", lambda: lines.frame_shops(embedded, rules, state=state))
         run.table("frames", lambda: lines.frame_yields(shops, embedded, rules))
@@ -124,7 +123,7 @@ def harvest_medicinal_lines(
     """Harvest the text lines of map pages that were captured with the medicinal category on."""
     tables = _finder_tables(spark, data_dir)
     visits = captures.of_category(tables["finder_captures"], "medicinal", "both")
-    top_pages = captures.in_captures(tables["finder_elements"].where("frame_no = 0"), visits)
+    top_pages = captures.in_captures(finder_elements(tables).where("frame_no = 0"), visits)
 
     def harvest() -> DataFrame:
         shops = lines.frame_shops(top_pages, tables.rules, lines.MAP_PAGE, state)
@@ -142,7 +141,7 @@ def harvest_strict_lines(
     The elements of the frames that were used are kept as ``frame_snapshots``.
     """
     tables = _finder_tables(spark, data_dir)
-    elements, visits = tables["finder_elements"], tables["finder_captures"]
+    elements, visits = finder_elements(tables), tables["finder_captures"]
     with Run("harvest_strict_lines", tables, out_dir, state=state) as run:
         records = run.table("records", lambda: strict.strict_records(elements, tables.rules, state))
         full = run.table("full_top_pages", lambda: strict.full_top_pages(records))
@@ -156,7 +155,7 @@ def cards_from_raw_html(
     """Harvest shop cards straight from saved HTML: each capture's first card for every shop."""
     tables = Tables(spark, data_dir)
     panel = [*cards.CARD, "panel_no"]
-    found = blocks.card_blocks(tables["detail_panels"], panel)
+    found = blocks.card_blocks(detail_panels(tables), panel)
     records = blocks.block_records(found, tables.rules, state)
     order = [*panel[1:], "block_no"]
     return accepted(first_complete(records, ["capture_id"], ["name", "street", "city"], order))

@@ -89,7 +89,7 @@ def similar_shops(
 ) -> DataFrame:
     """Recommend for each shop those most like it in city, name and site content."""
     tables = Tables(spark, data_dir)
-    pages = responses.latest_responses(tables.spread("site_fetches"), **similarity.site_fact())
+    pages = responses.latest_responses(tables.spread("site_fetches"), **responses.text_fact())
     shops = distinct_shops(tables["listings"], ["name", "city", "website"])
     return similarity.nearest_shops(similarity.shop_profiles(shops, pages), count)
 
@@ -106,7 +106,7 @@ def model_contact_extraction(
     tables.require("listings", "search_hits", "site_fetches")
 
     def open_questions() -> DataFrame:
-        facts = {**responses.phone_fact(), **extraction.text_fact()}
+        facts = {**responses.phone_fact(), **responses.text_fact()}
         pages = materialize(responses.latest_responses(tables.spread("site_fetches"), **facts))
         listing = materialize(sites.enrich_from_home_pages(tables["listings"], pages.drop("text")))
         searches = materialize(leading_hits(keyed_hits(tables["search_hits"], ["title"])))

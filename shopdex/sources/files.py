@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +29,12 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file, which is how many tasks can read it."""
+        parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(parquet.open(self._system.getConf(), self._path)) as reader:
+            return reader.getRowGroups().size()
+
     def names(self, pattern: str = "*", holding: str | None = None) -> list[str]:
         """The sorted entries that match a glob; with ``holding``, only folders with that file."""
         if holding is None:
@@ -41,20 +47,14 @@ class Location:
         return list(self._system.globStatus((self / pattern)._path) or [])
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create this file in one step, so that no reader sees half of it. It must be new."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft._path, False)
-        try:
+        with closing(self._system.create(draft._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopdex.functions import ColumnOrName
 from shopdex.sources.files import Location
 from shopdex.sources.host_rules import HostRules
 
@@ -52,7 +53,6 @@ SCHEMAS = {
 TABLE_SETTING = "spark.shopdex.table."
 
 _WORTH_SPREADING_BYTES = 128 << 10
-_ROW_GROUP_BYTES = 128 << 20
 
 
 class Tables:
@@ -87,19 +87,18 @@ class Tables:
         """A table that a job can do without, or None if it is missing."""
         return self[name] if Location(self.spark, self.path(name)).exists() else None
 
-    def spread(self, name: str) -> DataFrame:
+    def spread(self, name: str, *by: ColumnOrName) -> DataFrame:
         """A table that is costly to parse, laid out so that every core gets a share.
 
-        A scan cannot split a row group, so a table in a few small files would be parsed by as few
-        tasks. Only then is it shuffled; a large table is parsed where it is read.
+        A scan cannot split a row group, so a single file with few of them would be parsed by as
+        few tasks. Only such a file is shuffled, ``by`` some columns or else its first; any other
+        table is parsed where it is read.
         """
-        table = self[name]
+        table, file = self[name], Location(self.spark, self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
-        if len(table.inputFiles()) >= cores:
-            return table
-        size = Location(self.spark, self.path(name)).size()
-        small = _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES
-        return table.repartition(cores) if small else table
+        if file.is_file() and file.size() > _WORTH_SPREADING_BYTES and 2 * file.row_groups() < cores:
+            return table.repartition(cores, *(by or table.columns[:1]))
+        return table
 
     @cached_property
     def rules(self) -> HostRules:
