@@ -25,7 +25,8 @@ def jobs() -> dict[str, Job]:
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if entry.ispkg:
             continue
-        for name, job in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+        module = importlib.import_module(entry.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             if job.__module__ == entry.name and not name.startswith("_"):
                 found[name] = job
     return found
@@ -63,7 +64,7 @@ def _parser(known: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("out_dir", help="the folder in which each job keeps its output")
     repeatable = {"action": "append", "default": [], "type": _assignment}
     parser.add_argument("--set", **repeatable, metavar="NAME=VALUE", help="a parameter of the job")
-    parser.add_argument("--table", **repeatable, metavar="NAME=PATH", help="an input kept elsewhere")
+    parser.add_argument("--table", **repeatable, metavar="NAME=PATH", help="an input's own path")
     return parser
 
 

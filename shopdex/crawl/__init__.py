@@ -1 +1 @@
-"""What the shops' own sites say: pages, phones, redirects, menu platforms and what to fetch next."""
+"""The shops' own sites: pages, phones, redirects, menu platforms and what to fetch next."""

@@ -101,15 +101,13 @@ def unlisted_branches(
 ) -> DataFrame:
     """Addresses that a brand's own site gives and no listing has; needs the ``address_fact``."""
     landed_on = strip("final_url")
-    printed = (
-        responses.where(F.isnotnull("addresses") & ~rules.match(urls.host(landed_on), "search_ban"))
-        .select("page_key", urls.domain(landed_on).alias("domain"), F.explode("addresses").alias("line"))
+    is_own_site = ~rules.match(urls.host(landed_on), "search_ban")
+    printed = responses.where(F.isnotnull("addresses") & is_own_site).select(
+        "page_key", urls.domain(landed_on).alias("domain"), F.explode("addresses").alias("line")
     )
+    parsed = with_address_key(computed_once(printed, **addresses.address_parts("line", state)))
     branches = first_per_key(
-        with_address_key(computed_once(printed, **addresses.address_parts("line", state)))
-        .dropna(subset=ADDRESS_KEY),
-        [*ADDRESS_KEY, "domain"],
-        ["page_key", "line"],
+        parsed.dropna(subset=ADDRESS_KEY), [*ADDRESS_KEY, "domain"], ["page_key", "line"]
     )
     known = with_address_key(listing).select(*ADDRESS_KEY).distinct()
     unlisted = lookup(branches, known, ADDRESS_KEY, "anti")

@@ -1,8 +1,12 @@
 """Fetching a queue of pages across the cluster without crowding any host."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +21,10 @@ from shopdex.sources.web import Answer, http_get
 
 PAUSE_SECONDS = 1.0
 SLOTS_PER_WAVE = 1000
+REQUESTS_PER_TASK = 10
+
+# Bodies are held in memory until their batch is handed on.
+_PAGES_PER_BATCH = 200
 
 Getter = Callable[[str, float], Answer]
 
@@ -30,7 +38,7 @@ def in_waves(queue: DataFrame, last_fetch_id: int, slots: int = SLOTS_PER_WAVE)
     return number_sorted(queue, [], ["host_slot", "page_key"], "fetch_id").withColumns(
         {
             "fetch_id": F.col("fetch_id") + last_fetch_id,
-            "wave": F.expr(f"(host_slot - 1) div {int(slots)}"),
+            "wave": F.floor((F.col("host_slot") - 1) / slots),
         }
     )
 
@@ -43,30 +51,33 @@ def fetch_pages(
 ) -> DataFrame:
     """Request every page of a wave and return rows for the fetch log.
 
-    All pages of a host go to one task, which takes its hosts in turns, so the pause for one host
-    is spent on the others. Every evaluation makes requests: store the result before using it, and
-    keep ``spark.speculation`` off.
+    All pages of a host go to one task, which makes one request to it at a time and then pauses.
+    The task takes its hosts in turns and serves several at once, so little time is spent waiting.
+    Every evaluation makes requests: store the result before using it, and keep speculation off.
     """
     schema = StructType.fromDDL(SCHEMAS["site_fetches"])
     arrow_schema = to_arrow_schema(schema)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_at: dict[str, float] = {}
-        for batch in batches:
-            requests = batch.to_pylist()
-            for request in requests:
-                time.sleep(max(0.0, free_at.get(request["host"], 0.0) - time.monotonic()))
-                request["fetched_at"], started = datetime.now(UTC), time.monotonic()
-                answer = get(request["url"], timeout)
-                request["status"], request["final_url"], request["html"] = answer
-                request["elapsed_ms"] = int(1000 * (time.monotonic() - started))
-                free_at[request["host"]] = time.monotonic() + pause
-            yield pa.RecordBatch.from_pylist(requests, arrow_schema)
+    def fetch_one(request: dict, host_turn: AbstractContextManager) -> dict:
+        with host_turn:
+            fetched_at, started = datetime.now(UTC), time.monotonic()
+            answer = dict(zip(("status", "final_url", "html"), get(request["url"], timeout)))
+            elapsed_ms = int(1000 * (time.monotonic() - started))
+            time.sleep(pause)
+        return {**request, **answer, "fetched_at": fetched_at, "elapsed_ms": elapsed_ms}
+
+    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queued = (request for batch in batches for request in batch.to_pylist())
+        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+            for requests in batched(queued, _PAGES_PER_BATCH):
+                turns = {request["host"]: threading.Lock() for request in requests}
+                rows = pool.map(fetch_one, requests, [turns[r["host"]] for r in requests])
+                yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
     tasks = wave.sparkSession.sparkContext.defaultParallelism
     return (
         wave.repartition(tasks, "host")
         .sortWithinPartitions("host_slot", "host")
         .selectExpr("fetch_id", "page_key AS url", "host")
-        .mapInArrow(fetch, schema)
+        .mapInArrow(fetch_all, schema)
     )

@@ -37,8 +37,9 @@ def phone_distances(fetches: DataFrame) -> DataFrame:
         .where("ok")
         .select(F.col("page_key").alias("node"), strip("final_url").alias("base"), "phone", "links")
     )
+    linked = pages.withColumn("href", F.explode("links"))
     edges = (
-        computed_once(pages.withColumn("href", F.explode("links")), address=_resolved("href", "base"))
+        computed_once(linked, address=_resolved("href", "base"))
         .where(urls.domain("address") == urls.domain("base"))
         .select("node", urls.page_key(urls.canonical("address")).alias("target"))
     )
@@ -49,7 +50,8 @@ def phone_distances(fetches: DataFrame) -> DataFrame:
 
 def embedded_frames(fetches: DataFrame) -> DataFrame:
     """Each current page's frames in order; ``address`` is null where ``src`` cannot be resolved."""
-    sources = F.when(F.ilike("html", F.lit("%<iframe%")), markup.attribute_values("html", "iframe", "src"))
+    has_frames = F.lower("html").contains("<iframe")
+    sources = F.when(has_frames, markup.attribute_values("html", "iframe", "src"))
     frames = latest_responses(fetches, sources=sources).select(
         "page_key", strip("final_url").alias("base"), F.posexplode("sources").alias("place", "src")
     )

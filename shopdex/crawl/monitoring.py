@@ -53,7 +53,7 @@ def outages(fetches: DataFrame) -> DataFrame:
 
 
 def _join_failures(stretches: DataFrame) -> DataFrame:
-    """Within each page and ``hour``, merge consecutive stretches up to one that ``recovered_at``."""
+    """Within each page and ``hour``, merge consecutive stretches up to the next recovery."""
     part = ["page_hash", "hour", "page_key"]
     earlier = Window.partitionBy(*part).orderBy("moment").rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -79,9 +79,8 @@ def phone_changes(fetches: DataFrame) -> DataFrame:
         .select(urls.page_key("url").alias("page_key"), *FETCH_ORDER, "phone")
         .distinct()
     )
-    compared = with_previous(
-        sightings, ["page_key"], FETCH_ORDER, utc_hour("fetched_at"), F.struct("fetched_at", "phone")
-    )
+    sighting = F.struct("fetched_at", "phone")
+    compared = with_previous(sightings, ["page_key"], FETCH_ORDER, utc_hour("fetched_at"), sighting)
     return compared.where("previous.phone != phone").selectExpr(
         "fetch_id",
         "page_key",

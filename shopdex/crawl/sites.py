@@ -55,7 +55,7 @@ def brand_sites(listing: DataFrame, rules: HostRules) -> DataFrame:
 
 
 def _as_contact_page(paths: Sequence[str]) -> Column:
-    """For a page whose last segment is one of the paths: its ``path_no`` and folder as ``page_key``.
+    """For a page that ends in one of the paths: its ``path_no`` and folder as ``page_key``.
 
     Filing contact pages under their folder spares multiplying every site by the list of paths. The
     folder ends in a slash, which no real page key does.
@@ -93,8 +93,8 @@ def crawl_sites(
     )
 
     home = arrays.first_where("home_pages", lambda page: page["ok"])
-    route = F.concat(F.array(home), "contact_pages")
-    find = F.when(home.isNotNull(), arrays.first_where(route, lambda page: page["phone"].isNotNull()))
+    route = F.when(home.isNotNull(), F.concat(F.array(home), "contact_pages"))
+    find = arrays.first_where(route, lambda page: page["phone"].isNotNull())
     return computed_once(visited, home=home, find=find).select(
         *sites.columns,
         F.isnotnull("home").alias("reached"),

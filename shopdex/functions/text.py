@@ -98,7 +98,7 @@ def trigrams(text: ColumnOrName) -> Column:
 
     def in_threes(letters: Column) -> Column:
         return F.transform(
-            letters, lambda first, at: F.concat(first, F.get(letters, at + 1), F.get(letters, at + 2))
+            letters, lambda _, place: F.concat(*[F.get(letters, place + n) for n in range(3)])
         )
 
     runs = F.flatten(F.transform(F.array(F.split(text, "")), in_threes))

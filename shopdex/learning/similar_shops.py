@@ -45,7 +45,8 @@ def shop_profiles(shops: DataFrame, responses: DataFrame) -> DataFrame:
     # Whole numbers, so that sums do not depend on the order in which they are taken.
     weight = F.ceil(1000 * F.log1p(total / F.col("count"))).alias("weight")
     counts = held.groupBy("value", "kind").count().where("count > 1")
-    weighted = lookup(held, materialize(counts.select("value", "kind", weight)), ["value", "kind"], "inner")
+    weights = materialize(counts.select("value", "kind", weight))
+    weighted = lookup(held, weights, ["value", "kind"], "inner")
 
     order = [F.desc("weight"), "value"]
     quota = F.create_map(*[F.lit(part) for entry in PROFILE.items() for part in entry])
@@ -68,7 +69,7 @@ def nearest_shops(profiles: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     profiles = materialize(profiles)
     members = _subsets(profiles)
     leaders = (
-        top_per_key(members.select("group", "listing_id"), ["group"], ["listing_id"], count + 1, "n")
+        top_per_key(members, ["group"], ["listing_id"], count + 1, "place")
         .groupBy("group")
         .agg(F.collect_list("listing_id").alias("leaders"))
         .where("size(leaders) > 1")
@@ -93,7 +94,7 @@ def nearest_shops(profiles: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
 
 
 def _subsets(profiles: DataFrame) -> DataFrame:
-    """Each non-empty ``subset`` of each profile as a bit mask, its ``group`` and ``shared`` weight."""
+    """Every non-empty ``subset`` as a bit mask, with its ``group`` and ``shared`` weight."""
     masks = F.sequence(F.lit(1), F.pow(2, F.size("profile")).cast("int") - 1)
     chosen = [
         F.when(F.bit_get("subset", F.lit(place)) == 1, F.get("profile", place))

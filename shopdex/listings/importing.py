@@ -44,12 +44,13 @@ def file_listings(files: DataFrame) -> DataFrame:
     """The records of all CSV files as cleaned listing rows, by ``file_id`` and ``row_no``."""
     lines = computed_once(files.select("file_id", "body"), lines=records.csv_records("body"))
     headed = computed_once(lines, backwards=F.reverse(_header("lines")))
-    rows = headed.select("file_id", "backwards", F.posexplode(_data("lines")).alias("place", "record"))
+    numbered = F.posexplode(_data("lines")).alias("place", "record")
+    rows = headed.select("file_id", "backwards", numbered)
     return clean_listing(
         computed_once(rows, values=records.csv_values(F.col("record"))).select(
             "file_id",
             (F.col("place") + 1).alias("row_no"),
-            *[records.field("backwards", "values", name).alias(name) for name in LISTING_COLUMNS],
+            *[_field(name).alias(name) for name in LISTING_COLUMNS],
         )
     )
 
@@ -62,6 +63,10 @@ def _data(lines: str) -> Column:
     return F.slice(lines, 2, F.greatest(F.array_size(lines), F.lit(0)))
 
 
+def _field(name: Column | str) -> Column:
+    return records.field("backwards", "values", name)
+
+
 def opened_pulls(pulls: DataFrame) -> DataFrame:
     """Each pull with the ``form`` that could be read, JSON before CSV, and its raw ``records``."""
     as_json = F.when(F.col("json_status") == 200, records.json_records("json_body"))
@@ -107,16 +112,16 @@ def _named_values(opened: DataFrame) -> DataFrame:
 
 def feed_records(opened: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Every record of the opened pulls with its aliases resolved to cleaned listing columns."""
-    is_json = F.col("form") == "json"
+    is_json, values = F.col("form") == "json", F.col("values")
     rows = computed_once(
         _named_values(opened),
-        location=F.when(is_json, records.json_fields(records.field("backwards", "values", LOCATION))),
-        values=F.when(is_json, F.transform("values", records.json_scalar)).otherwise(F.col("values")),
+        location=F.when(is_json, records.json_fields(_field(LOCATION))),
+        values=F.when(is_json, F.transform(values, records.json_scalar)).otherwise(values),
     )
 
     def resolved(column: str) -> Column:
         aliases = F.lit(list(FIELD_ALIASES[column]))
-        given = F.transform(aliases, lambda alias: clean(records.field("backwards", "values", alias)))
+        given = F.transform(aliases, lambda alias: clean(_field(alias)))
         choices = [F.get(F.array_compact(given), 0)]
         if column in LOCATION_FIELDS:
             choices.append(clean(records.json_member("location", LOCATION_FIELDS[column])))

@@ -30,7 +30,7 @@ def near_duplicates(shops: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
 
 
 def duplicate_clusters(listings: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
-    """Give exact and mistyped copies one ``shop_id``, and all the cluster's first contact details."""
+    """Give exact and mistyped copies one ``shop_id``, and their cluster's first contacts."""
     contact = ("website", "phone")
     rows = keyed_listing(listings, [*IDENTITY_COLUMNS, *contact]).where(is_complete())
     firsts = {c: F.min(F.when(F.isnotnull(c), F.struct("listing_id", c))) for c in contact}

@@ -120,7 +120,8 @@ def fill_zips(listing: DataFrame, agreement: float = ZIP_AGREEMENT) -> DataFrame
         "zip": F.coalesce("zip", "usual.zip"),
         "zip_filled": F.isnull("zip") & F.isnotnull("usual"),
     }
-    return lookup(rows, agreed, ["city_key"]).withColumns(filled).select(*listing.columns, "zip_filled")
+    completed = lookup(rows, agreed, ["city_key"]).withColumns(filled)
+    return completed.select(*listing.columns, "zip_filled")
 
 
 def latest_pull_rows(feed_listing: DataFrame, pulls: DataFrame) -> DataFrame:

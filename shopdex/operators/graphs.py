@@ -68,7 +68,8 @@ def follow_to_end(moves: DataFrame) -> DataFrame:
     within this one, so once a step ends none, all that remain are caught in loops.
     """
     # A walk is "moving" until a step finds that its target has no walk of its own.
-    walks, moving = materialize_counted(moves.selectExpr("node", "target", "1L AS hops", "true AS moving"))
+    started = moves.selectExpr("node", "target", "1L AS hops", "true AS moving")
+    walks, moving = materialize_counted(started)
     moving_before = None
     while moving not in (0, moving_before):
         onward = walks.selectExpr("node AS target", "struct(target, hops, moving) AS onward")

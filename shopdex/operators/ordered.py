@@ -27,10 +27,13 @@ def running_totals(
 ) -> DataFrame:
     """Add for each amount its total over the group through this row. ``rows`` is read twice."""
     chunked, part = rows.withColumn("_chunk", chunk), [*group, "_chunk"]
-    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    by_chunk = Window.partitionBy(*group).orderBy("_chunk")
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    sums = chunked.groupBy(*part).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    sums = chunked.groupBy(*part).agg(
+        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
+    )
     before = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts])
     totals = {
         name: F.sum(amount).over(so_far) + F.zeroifnull(f"_before.{name}")
@@ -54,8 +57,8 @@ def number_sorted(
     boundaries come from a sample and would differ between the two reads.
     """
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    numbered = running_totals(materialize(ranged), group, order, F.col("_range"), **{name: F.lit(1)})
-    return numbered.drop("_range")
+    stored = materialize(ranged)
+    return running_totals(stored, group, order, F.col("_range"), **{name: F.lit(1)}).drop("_range")
 
 
 def with_previous(

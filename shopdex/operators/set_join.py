@@ -45,10 +45,9 @@ def similar_texts(
 
     def split(left: DataFrame, right: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
         shares_more = F.col("left_size") - may_miss("left") > level + 1
-        return (
-            _take_token(left, "left", may_miss("left") + level).withColumn("splittable", shares_more),
-            _take_token(right, "right", may_miss("right") + level),
-        )
+        left = _take_token(left, "left", may_miss("left") + level)
+        right = _take_token(right, "right", may_miss("right") + level)
+        return left.withColumn("splittable", shares_more), right
 
     # Very long texts have very long prefixes. Starting from classes of size keeps them out of the
     # crowded blocks of ordinary texts, which they cannot match anyway.
@@ -78,11 +77,9 @@ def contained_texts(
     left, right = _rarest_first(left, right, tokens, lambda mask, bit: mask.bitwiseOR(bit))
 
     def split(left: DataFrame, right: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
-        has_more = F.col("left_size") > level + 1
-        return (
-            _take_token(left, "left", F.lit(level)).withColumn("splittable", has_more),
-            _take_token(right, "right", F.size("right_tokens") - 1),
-        )
+        left = _take_token(left, "left", F.lit(level))
+        right = _take_token(right, "right", F.size("right_tokens") - 1)
+        return left.withColumn("splittable", F.col("left_size") > level + 1), right
 
     one_block = F.lit(0).cast("long")
     pairs = candidate_pairs(

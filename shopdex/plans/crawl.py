@@ -15,81 +15,135 @@ from shopdex.sources.workspace import materialize
 
 
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the fetch log to the current response for each address."""
+    """Keep only the newest fetch of each page, which is what every crawl decides by.
+
+    One row per ``page_key``, the address without trailing slashes. A page whose newest fetch failed
+    counts as failed, whatever came before.
+    """
     return responses.latest_responses(Tables(spark, data_dir)["site_fetches"])
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the visible text of every fetched page."""
+    """Turn each fetched body into the text that a visitor would read.
+
+    One row per fetch with a body. Scripts, styles and comments are left out, because they are full
+    of digits that look like phone numbers.
+    """
     return pages.page_text(Tables(spark, data_dir).spread("site_fetches"))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the links of every fetched page in page order."""
+    """List where each fetched page links to.
+
+    One row per link, numbered in page order. Repeats stay and relative links are not resolved.
+    """
     return pages.page_links(Tables(spark, data_dir).spread("site_fetches"))
 
 
 def page_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct phone numbers of every fetched page, from tel links and visible text."""
+    """List the phone numbers that each fetched page shows.
+
+    One row per fetch and number. Those in ``tel:`` links come first, since a site marks only the
+    number it wants to be called on.
+    """
     return pages.page_phones(Tables(spark, data_dir).spread("site_fetches"))
 
 
 def embedded_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the frames that current pages embed: the maps, lists and menus to capture directly."""
+    """List the frames that current pages embed.
+
+    A shop list, map or menu usually lives in a frame from another domain, and has to be captured at
+    that address. One row per page and frame, in page order.
+    """
     return links.embedded_frames(Tables(spark, data_dir).spread("site_fetches"))
 
 
 def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw web pages into the ordered lines of text that the line harvests work on."""
+    """Break raw pages into lines of text, as a browser would at block tags.
+
+    One row per non-empty line, numbered in page order.
+    """
     return pages.page_lines(Tables(spark, data_dir).spread("pages"))
 
 
 def document_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find and format the phone numbers in plain text."""
+    """Pull phone numbers out of plain text.
+
+    One row per document and number in standard form, with how often it occurs and how it was first
+    written.
+    """
     return pages.document_phones(Tables(spark, data_dir).spread("documents"))
 
 
 def site_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find a phone for each distinct brand site: the given page first, then its contact pages."""
+    """Walk each brand's site for a phone number.
+
+    One row per distinct canonical website. The listed page, or else the origin, is read first, and
+    then the contact pages in turn; ``found_at`` tells which one had the number.
+    """
     return _crawl(Tables(spark, data_dir)).drop("walk")
 
 
 def directory_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For websites that are directory pages, take their phone or hop on to the brand's own site."""
+    """Get past directory pages to the shop behind them.
+
+    One row per listed website that is on a directory. A phone on that page is taken as it is;
+    otherwise its first link to a brand is crawled. ``outcome`` tells what happened.
+    """
     tables = Tables(spark, data_dir)
-    rules = tables.rules
+    fetches, rules = tables.spread("site_fetches"), tables.rules
     listed = sites.distinct_websites(tables["listings"]).where(sites.is_directory("website", rules))
-    current = responses.latest_responses(tables.spread("site_fetches"), **responses.hop_facts(rules))
+    current = responses.latest_responses(fetches, **responses.hop_facts(rules))
     return sites.follow_websites(listed, materialize(current), rules)
 
 
 def phone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag listed phones that the shop's own site contradicts; enrichment never overwrites them."""
+    """Find listed phones that the shop's own site does not show.
+
+    Enrichment never overwrites a phone, so a wrong one would otherwise stay for good. One row per
+    such listing, with the site's number and the fetch that showed it.
+    """
     tables = Tables(spark, data_dir)
     return audit.phone_conflicts(tables["listings"], tables.spread("site_fetches"), tables.rules)
 
 
 def website_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each listed website whether it is live, moved, parked, down or not yet fetched."""
+    """Tell whether each listed website is live, moved, parked, down or not yet fetched.
+
+    One row per listing with a website. A parked domain answers like a live one, but its phone is a
+    broker's; it is recognised by serving the same page as many other domains.
+    """
     tables = Tables(spark, data_dir)
     current = materialize(responses.latest_responses(tables["site_fetches"], **audit.body_fact()))
     return audit.website_status(tables["listings"], current)
 
 
 def unlisted_branches(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
-    """Find addresses that shops give on their own sites and that the listing lacks."""
+    """Find addresses that shops give on their own sites and that the listing lacks.
+
+    One row per domain and address, with a page that shows it. These are new branches, or listings
+    with a mistyped address.
+    """
     tables = Tables(spark, data_dir)
     current = responses.latest_responses(tables.spread("site_fetches"), **audit.address_fact(state))
     return audit.unlisted_branches(tables["listings"], current, tables.rules, state)
 
 
 def contact_path_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what each contact path contributes to the phone crawl, to tune the list of paths."""
+    """Show which contact paths are worth their requests.
+
+    One row per path: how many crawls got as far as trying it, got an answer, and found their phone
+    there.
+    """
     return frontier.path_yield(_crawl(Tables(spark, data_dir)))
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Plan the next fetches for sites that still lack a phone, queued by host."""
+    """Write the queue of pages to fetch next.
+
+    Each site without a phone asks for the first address of its walk that was never fetched. One row
+    per page, with its place in its host's queue.
+    """
     tables = Tables(spark, data_dir)
     with Run("crawl_frontier", tables, out_dir) as run:
         hosts = {"hosts": F.col("host_slot") == 1}
@@ -132,27 +186,46 @@ def polite_site_fetch(
 
 
 def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which a page kept failing, and which pages are still down."""
+    """List the spells in which a page failed fetch after fetch.
+
+    One row per spell. ``recovered_at`` is null while it lasts, and ``was_up`` tells a page that
+    broke from one that never worked.
+    """
     return monitoring.outages(Tables(spark, data_dir)["site_fetches"])
 
 
 def page_phone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect pages whose phone changed between fetches, so that stale listings get refreshed."""
+    """Find the fetches at which a page began to show another phone number.
+
+    Listings filled from such a page are out of date. Failed fetches and fetches without a number
+    are passed over.
+    """
     return monitoring.phone_changes(Tables(spark, data_dir).spread("site_fetches"))
 
 
 def approx_fetch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate weekly response-time percentiles, to judge the crawler's timeout."""
+    """Show how long fetches take, so that the timeout can be set well.
+
+    One row per UTC week and outcome, with exact counts and estimated percentiles.
+    """
     return monitoring.response_times(Tables(spark, data_dir)["site_fetches"])
 
 
 def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow sites that moved several times to their present origin, and spot loops."""
+    """Trace each moved site through all of its moves.
+
+    One row per origin that redirects to another: where it ends up and after how many hops, or that
+    it runs into a loop.
+    """
     return links.redirect_chains(Tables(spark, data_dir)["site_fetches"])
 
 
 def phone_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reach phones that the contact paths miss by following a site's own links to any depth."""
+    """Measure how many clicks each page is from a phone number on its own site.
+
+    This finds numbers on pages that no contact path names. One row per good page; ``hops`` and
+    ``phone`` are null if no number can be reached.
+    """
     return links.phone_distances(Tables(spark, data_dir).spread("site_fetches"))
 
 

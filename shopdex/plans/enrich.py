@@ -37,7 +37,11 @@ _UPDATED = {
 def fill_from_cards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Fill missing websites and phones from the contacts on finder cards."""
+    """Complete the listing with the websites and phones printed on finder cards.
+
+    Shops are matched by name, street and city, and only blanks are filled. Returns every listing
+    with ``website_filled`` and ``phone_filled``.
+    """
     tables = Tables(spark, data_dir)
     tables.require("listings", *FINDER_TABLES)
     with Run("fill_from_cards", tables, out_dir, state=state) as run:
@@ -48,16 +52,24 @@ def fill_from_cards(
 def fill_from_panels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Fill missing websites and phones from the detail panels behind finder cards."""
+    """Complete the listing with what the finder shows when a card is clicked.
+
+    Like ``fill_from_cards``, for finders that keep contact details in a side panel.
+    """
     tables = Tables(spark, data_dir)
     tables.require("listings", "detail_panels", *FINDER_TABLES)
     with Run("fill_from_panels", tables, out_dir, state=state) as run:
         seen = run.table("cards", lambda: _cards(tables, state).drop(*CONTACT_COLUMNS))
-        return _publish(run, fill_missing(tables["listings"], _panel_contacts(tables, seen)), _FILLED)
+        found = _panel_contacts(tables, seen)
+        return _publish(run, fill_missing(tables["listings"], found), _FILLED)
 
 
 def find_websites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give listings without a website the best search result, after carrying over saved ones."""
+    """Look up a website for each listing that has none, in the logged searches.
+
+    Websites in ``saved_listings``, if there is such a table, are carried over first. Returns every
+    listing with ``found_by``: where its website came from.
+    """
     tables = Tables(spark, data_dir)
     tables.require("listings", "search_hits", "host_rules")
     with Run("find_websites", tables, out_dir) as run:
@@ -93,7 +105,11 @@ def guess_websites(
     out_dir: str | None = None,
     endings: Sequence[str] = sites.RESERVED_ENDINGS,
 ) -> DataFrame:
-    """Show what ``enrich_from_sites`` with guessing on does for the listings without a website."""
+    """Show what ``enrich_from_sites`` with guessing on does for listings without a website.
+
+    One row per such listing, with the ``slug`` made from its name and the ``guess`` that answered.
+    For the real web, pass ``sites.PUBLIC_ENDINGS``.
+    """
     tables = Tables(spark, data_dir)
     lacking = without_website(tables["listings"])
     with Run("guess_websites", tables, out_dir, endings=list(endings)) as run:
@@ -107,7 +123,11 @@ def guess_websites(
 
 
 def enrich_phones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill missing phones from brand sites, through directory pages if need be; tidy websites."""
+    """Fill missing phones from the shops' sites, and bring each website to its final form.
+
+    A website on a directory is followed to the brand's own. Returns every listing with
+    ``website_changed`` and ``phone_filled``.
+    """
     tables = Tables(spark, data_dir)
     tables.require("listings", "site_fetches", "host_rules")
     with Run("enrich_phones", tables, out_dir) as run:
@@ -118,7 +138,11 @@ def enrich_phones(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def detect_menu_platforms(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Tell which platform hosts each shop's online menu, and publish the listing with it."""
+    """Publish the listing with the platform that runs each shop's online menu.
+
+    The ``evidence`` is the website's own host, or else a host that its page links to, frames or
+    loads a script from.
+    """
     tables = Tables(spark, data_dir)
     tables.require("listings", "site_fetches", "host_rules")
     with Run("detect_menu_platforms", tables, out_dir) as run:
@@ -173,7 +197,11 @@ def _save_batches(enriched: DataFrame, done: Mapping[str, int], path: str) -> di
 def enrich_run_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Compare what each of the five enrichments achieves alone on the same listing."""
+    """Run each of the five enrichments alone on the listing, to see which is worth keeping.
+
+    One row per enrichment with what it changed and what it left missing. The rows also go into the
+    run's report.
+    """
     tables = Tables(spark, data_dir)
     tables.require("listings", "detail_panels", "search_hits", "site_fetches", *FINDER_TABLES)
     listing = progress.with_baseline(tables["listings"])

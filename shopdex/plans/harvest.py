@@ -14,91 +14,135 @@ from shopdex.sources.tables import LISTING_COLUMNS, Tables
 
 
 def address_lines(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
-    """Find the lines of finder pages that look like addresses, and split them into parts."""
+    """Pick out and split the addresses on finder pages.
+
+    One row per line that looks like an address in ``state``. Its parts are null if it does not
+    parse, which shows the spellings that the harvests lose.
+    """
     return frames.address_lines(Tables(spark, data_dir)["finder_elements"], state)
 
 
 def external_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each frame's distinct outside links in page order, without social and state ones."""
+    """List the links on finder pages that may be shops' own sites.
+
+    One row per frame and distinct link, numbered in page order. Social and government hosts are
+    left out.
+    """
     tables = Tables(spark, data_dir)
     return frames.external_links(tables["finder_elements"], tables.rules)
 
 
 def capture_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from a capture's filter switches which categories of shop it shows."""
+    """Tell whether each capture shows medicinal shops, adult-use ones, both or the default.
+
+    This is read from the captions of the filter switches that were pressed.
+    """
     categorised = captures.with_category(Tables(spark, data_dir)["finder_captures"])
     return categorised.select("capture_id", "medicinal_on", "adult_use_on", "category")
 
 
 def finder_cards(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
-    """Cut finder pages into shop cards and pick each card's name, address line and website."""
+    """Show how finder pages divide into shop cards, before any card is judged.
+
+    One row per directions control, with the name, address line and website picked from the elements
+    that lead up to it.
+    """
     tables = Tables(spark, data_dir)
     cut = cards.cut_cards(finder_elements(tables), tables.rules, state)
     return cut.select(*cards.CARD, "line_count", "name", "address_line", "website")
 
 
 def line_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
-    """Pair every address line with the name before it and a link that is mentioned near it."""
+    """Show what the line harvests make of every address, before any record is judged.
+
+    One row per address line, with the nearest name before it and the frame's first link whose
+    domain is printed nearby.
+    """
     tables = Tables(spark, data_dir)
     return lines.line_records(finder_elements(tables), tables.rules, state=state)
 
 
 def card_contacts(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
-    """Collect one website and phone per shop from finder cards, the last card seen winning."""
+    """Give each shop the website and phone on its most recently captured card.
+
+    One row per match key. The phone is as the card has it.
+    """
     tables = Tables(spark, data_dir)
     cut = cards.cut_cards(finder_elements(tables), tables.rules, state)
     return contacts.card_contacts(cut, tables["finder_captures"])
 
 
 def panel_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract a website and a phone from the detail panels opened for each card."""
+    """Read a website and a phone from the panels that each clicked card opened.
+
+    One row per clicked card, with the number of the panel that gave each value.
+    """
     tables = Tables(spark, data_dir)
     return contacts.panel_contacts(detail_panels(tables), tables.rules)
 
 
 def harvest_counts(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
-    """Count what each frame offers to the harvest, to spot pages whose layout broke it."""
+    """Count each frame's elements, lines, addresses, cards and links.
+
+    A frame with many addresses and few cards, or few that parse, has changed its layout.
+    """
     tables = Tables(spark, data_dir)
     return frames.frame_counts(tables["finder_elements"], tables.rules, state)
 
 
 def frequent_finder_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most repeated lines: labels and badges that should never pass for shop names."""
+    """List the lines that recur all over finder pages.
+
+    They are labels and badges. Those that are not yet ``is_button`` can still be mistaken for a
+    shop's name.
+    """
     return frames.frequent_lines(Tables(spark, data_dir)["finder_elements"])
 
 
 def harvest_cards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Harvest a listing from the shop cards of every capture."""
+    """Make a listing from the shop cards of every capture.
+
+    One row per capture and shop, from its first card. Cards without a name or a place are stored
+    apart with the reason.
+    """
     tables = _finder_tables(spark, data_dir)
     cut = cards.cut_cards(finder_elements(tables), tables.rules, state)
     with Run("harvest_cards", tables, out_dir, state=state) as run:
-        return _publish_cards(run, lambda: cards.card_listing(cut, tables["finder_captures"], state))
+        return _publish_cards(run, cards.card_listing(cut, tables["finder_captures"], state))
 
 
 def harvest_medicinal_cards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Harvest each finder's newest capture that shows medicinal shops and no adult-use ones."""
+    """Make the current medicinal listing.
+
+    This is ``harvest_cards`` for each finder's newest capture that shows medicinal shops and no
+    adult-use ones. If that capture is empty, no older one stands in.
+    """
     tables = _finder_tables(spark, data_dir)
     medicinal = captures.of_category(tables["finder_captures"], "medicinal")
     with Run("harvest_medicinal_cards", tables, out_dir, state=state) as run:
         visits = run.table("captures", lambda: captures.latest_captures(medicinal))
         elements = captures.in_captures(tables["finder_elements"], visits)
         cut = cards.cut_cards(elements, tables.rules, state)
-        return _publish_cards(run, lambda: cards.card_listing(cut, visits, state))
+        return _publish_cards(run, cards.card_listing(cut, visits, state))
 
 
 def typed_listing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Combine each finder's recreational and medicinal harvests into one listing with a type."""
+    """Make one listing of each finder's current recreational and medicinal shops.
+
+    ``shop_type`` is R or M. A shop of both kinds has two rows, marked ``in_both``.
+    """
     tables = _finder_tables(spark, data_dir)
     visits = tables["finder_captures"]
     cut = cards.cut_cards(finder_elements(tables), tables.rules, state)
+    judged = cards.card_listing(cut, visits, state)
     with Run("typed_listing", tables, out_dir, state=state) as run:
-        harvested = run.sift("cards", lambda: cards.card_listing(cut, visits, state), INCOMPLETE_REASONS)
+        harvested = run.sift("cards", lambda: judged, INCOMPLETE_REASONS)
         per_type = {letter: F.col("shop_type") == letter for letter in "RM"}
         listing = run.table("listing", lambda: captures.typed_listing(harvested, visits), per_type)
         run.csv("listing_csv", listing, [*LISTING_COLUMNS, "shop_type"])
@@ -108,7 +152,11 @@ def typed_listing(
 def harvest_best_frame(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Harvest the text lines of each capture's embedded frames, and keep the richest frame."""
+    """Make a listing from pages that keep their list in one of several embedded frames.
+
+    Every frame is harvested by its address lines, and each capture keeps the frame with the most
+    shops. The stage ``frames`` has the yield of all of them.
+    """
     tables = _finder_tables(spark, data_dir)
     embedded, rules = finder_elements(tables).where("frame_no >= 1"), tables.rules
     with Run("harvest_best_frame", tables, out_dir, state=state) as run:
@@ -120,7 +168,10 @@ def harvest_best_frame(
 def harvest_medicinal_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Harvest the text lines of map pages that were captured with the medicinal category on."""
+    """Make a listing from the address lines of map pages that show medicinal shops.
+
+    One row per capture, name and street. Only the top page is read.
+    """
     tables = _finder_tables(spark, data_dir)
     visits = captures.of_category(tables["finder_captures"], "medicinal", "both")
     top_pages = captures.in_captures(finder_elements(tables).where("frame_no = 0"), visits)
@@ -152,7 +203,10 @@ def harvest_strict_lines(
 def cards_from_raw_html(
     spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Harvest shop cards straight from saved HTML: each capture's first card for every shop."""
+    """Make a listing from saved HTML, for pages that no browser has taken apart.
+
+    A card is the nearest block around a directions control. One row per capture and shop.
+    """
     tables = Tables(spark, data_dir)
     panel = [*cards.CARD, "panel_no"]
     found = blocks.card_blocks(detail_panels(tables), panel)
@@ -173,7 +227,7 @@ def _publish(run: Run, harvest: Callable[[], DataFrame]) -> DataFrame:
     return listing
 
 
-def _publish_cards(run: Run, harvest: Callable[[], DataFrame]) -> DataFrame:
-    listing = run.sift("listing", harvest, INCOMPLETE_REASONS)
+def _publish_cards(run: Run, judged: DataFrame) -> DataFrame:
+    listing = run.sift("listing", lambda: judged, INCOMPLETE_REASONS)
     run.csv("listing_csv", listing)
     return listing

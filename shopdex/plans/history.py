@@ -15,12 +15,20 @@ BACKLOG_LOADS = 3
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the shops added, removed or changed between the last two runs of each source."""
+    """Compare the last two runs of each source.
+
+    One row per shop that was added, removed, or has another website or phone. A renamed shop shows
+    as one removed and one added.
+    """
     return history.snapshot_diff(Tables(spark, data_dir)["saved_listings"])
 
 
 def listing_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each shop's website and phone as versions with periods of validity."""
+    """Store what each shop's website and phone were at any time.
+
+    One row per version, valid from one run until a later one. A run that lacks the shop ends its
+    version too.
+    """
     tables = Tables(spark, data_dir)
     saved = tables["saved_listings"]
     with Run("listing_history", tables, out_dir) as run:

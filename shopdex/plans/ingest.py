@@ -18,7 +18,11 @@ FEED_CSV_COLUMNS = ("name", "street", "city", "state", "zip", "phone", "website"
 
 
 def feed_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
-    """Read open-data pulls with unknown field names into uniform records, JSON before CSV."""
+    """Bring the records of all open-data pulls into the listing's columns.
+
+    Each feed names its fields its own way, so every column takes the first alias with a value. A
+    pull's CSV form is read if its JSON form is missing or broken.
+    """
     opened = importing.opened_pulls(Tables(spark, data_dir).spread("feed_pulls"))
     return importing.feed_records(opened, state).drop("feed")
 
@@ -44,7 +48,10 @@ def open_data_listing(
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the fields that appear in or vanish from a feed between pulls."""
+    """Warn of fields that a feed gained or lost since its previous pull.
+
+    A known field that goes while an unknown one comes usually means that an alias is missing.
+    """
     pulls = Tables(spark, data_dir).spread("feed_pulls")
     return importing.schema_drift(importing.opened_pulls(pulls))
 
@@ -52,7 +59,11 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_files_import(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the landed listing CSV files, each by its own header, into one table."""
+    """Load the CSV files that were handed in into one listing table.
+
+    Each file is read by its own header, and everything stays text. Empty and cut-off files go to
+    ``unreadable_files``.
+    """
     tables = Tables(spark, data_dir)
     files = tables.spread("listing_files")
     with Run("listing_files_import", tables, out_dir) as run:
@@ -78,7 +89,11 @@ def _import_files(run: Run, files: DataFrame) -> DataFrame:
 
 
 def fetch_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the fetch log to an archive laid out by day, and report what the archive holds."""
+    """Add the fetch log to an archive with a folder for each day.
+
+    Pages can then be parsed again without fetching them again. Returns one row per day with what
+    the archive holds.
+    """
     folder = job_folder(spark, "fetch_archive", out_dir)
     add_to_archive(Tables(spark, data_dir)["site_fetches"], folder)
     return archive_contents(read_archive(spark, folder))

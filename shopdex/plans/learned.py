@@ -19,7 +19,10 @@ from shopdex.sources.workspace import materialize
 def learned_website_choice(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn from hand-checked websites which search result is a shop's own site."""
+    """Choose among search results with a model trained on hand-checked websites.
+
+    One row per query. The report compares the model's accuracy with the fixed rule's.
+    """
     tables = Tables(spark, data_dir)
     inputs = tables["search_hits"], tables["curated_listings"], tables.rules
     with Run("learned_website_choice", tables, out_dir) as run:
@@ -38,7 +41,11 @@ def learned_website_choice(
 
 
 def learned_pair_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn from judged pairs whether two listings are one shop, and score the waiting pairs."""
+    """Score suspected duplicates with a model trained on the pairs that were judged.
+
+    One row per pair, judged or not, so that the likeliest can be looked at first. The report has
+    precision and recall.
+    """
     tables = Tables(spark, data_dir)
     pairs, listings = tables["reviewed_pairs"], tables["listings"]
     with Run("learned_pair_match", tables, out_dir) as run:
@@ -57,7 +64,11 @@ def learned_pair_match(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def learned_bad_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn to spot harvested names that are really labels, opening hours or addresses."""
+    """Score how likely each name is to be a label, opening hours or an address.
+
+    One row per named listing. ``known_bad`` is what the hand-checked sheet says, where it has the
+    address.
+    """
     tables = Tables(spark, data_dir)
     listings, curated = tables.spread("listings"), tables["curated_listings"]
     with Run("learned_bad_names", tables, out_dir) as run:
@@ -73,7 +84,11 @@ def learned_bad_names(spark: SparkSession, data_dir: str, out_dir: str | None =
 def learned_menu_platform(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Recognise a menu platform from markup, for shops that serve the menu on their own domain."""
+    """Tell a page's menu platform from its markup, where no address gives it away.
+
+    The model learns from the pages that do name their platform's host. One row per good page on a
+    shop's own domain; the report has the accuracy for each platform.
+    """
     tables = Tables(spark, data_dir)
     fetches, rules = tables.spread("site_fetches"), tables.rules
     with Run("learned_menu_platform", tables, out_dir) as run:
@@ -87,7 +102,11 @@ def learned_menu_platform(
 def similar_shops(
     spark: SparkSession, data_dir: str, count: int = similarity.NEIGHBOURS
 ) -> DataFrame:
-    """Recommend for each shop those most like it in city, name and site content."""
+    """Recommend for each shop the ``count`` others most like it in city, name and site text.
+
+    ``similarity`` is the weighted share of the shop's traits that the other has, and
+    ``shared_traits`` names them.
+    """
     tables = Tables(spark, data_dir)
     pages = responses.latest_responses(tables.spread("site_fetches"), **responses.text_fact())
     shops = distinct_shops(tables["listings"], ["name", "city", "website"])

@@ -11,14 +11,20 @@ from shopdex.sources.tables import Tables
 
 
 def listings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make blanks uniform and derive the key by which shops are matched across sources."""
+    """Strip every value, make all spellings of a blank null, and add the ``match_key``.
+
+    One row per listing. Every other job sees listings in this form.
+    """
     return cleaning.keyed_listing(Tables(spark, data_dir)["listings"])
 
 
 def listings_validate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Store usable listings apart from broken ones, and give every reject a reason."""
+    """Store the usable listings apart from the broken ones.
+
+    Returns each listing's ``reason`` for rejection, if any. ``is_strict`` also asks for a street.
+    """
     tables = Tables(spark, data_dir)
     judged = cleaning.judge_listing(cleaning.clean_listing(tables["listings"]), state)
     with Run("listings_validate", tables, out_dir, state=state) as run:
@@ -34,19 +40,28 @@ def listings_validate(
 def listings_standardize(
     spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Bring phones to one format and repair zip codes that were once read as numbers."""
+    """Write phones as ``(ddd) ddd-dddd`` and zip codes as five digits.
+
+    A value that allows neither stays as it is, with ``phone_ok`` or ``zip_ok`` false.
+    """
     listing = cleaning.clean_listing(Tables(spark, data_dir)["listings"], ["state", "zip", "phone"])
     standard = cleaning.standardize(listing, state)
     return standard.select("listing_id", "state", "zip", "zip_ok", "phone", "phone_ok")
 
 
 def listings_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the listing to one row per shop, the first one winning."""
+    """Keep the first row of each shop, whole.
+
+    Rows without a name or a place are left out. ``copies`` counts the rows that each stands for.
+    """
     return cleaning.distinct_shops(Tables(spark, data_dir)["listings"]).drop("match_key")
 
 
 def canonical_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the canonical address, origin, host and domain of every listed website."""
+    """Give every listed website in the forms by which pages and sites are compared.
+
+    One row per listing with a website; see ``shopdex.functions.urls`` for the forms.
+    """
     return websites.with_website(Tables(spark, data_dir)["listings"]).select(
         "listing_id",
         urls.canonical("website").alias("canonical"),
@@ -58,33 +73,50 @@ def canonical_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def website_host_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class listed hosts as directory, social, banned or brand, and show where rules overreach."""
+    """Sort the listed hosts into directories, social sites, banned hosts and brands.
+
+    One row per host. Where ``host_class`` and ``strict_class`` differ, a rule's fragment is
+    catching a host that it was not meant for.
+    """
     tables = Tables(spark, data_dir)
     return websites.classify_hosts(tables["listings"], tables.rules)
 
 
 def chain_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find chains: brand domains that serve shops at several addresses."""
+    """Find the chains: brand domains that are listed for two or more addresses.
+
+    One row per domain, with its counts and its most usual name.
+    """
     tables = Tables(spark, data_dir)
     return websites.chain_domains(tables["listings"], tables.rules)
 
 
 def resume_websites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry websites over from earlier output, so that a new run does not search for them again."""
+    """Show which websites a search run would take over from earlier output.
+
+    One row per listing. In ``website`` the newest saved row wins even if it is blank; in
+    ``website_fill_only`` it only fills a gap.
+    """
     tables = Tables(spark, data_dir)
     resumed = merging.carry_over_websites(tables["listings"], tables["saved_listings"])
     return resumed.select("listing_id", "matched", "website", "website_fill_only")
 
 
 def repair_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace names that the harvest got wrong by the hand-checked name at the same address."""
+    """Mend names that are missing or are button labels, from the hand-checked sheet.
+
+    A name is only replaced if the sheet has exactly one at that address; ``outcome`` tells.
+    """
     tables = Tables(spark, data_dir)
     repaired = merging.repair_names(tables["listings"], tables["curated_listings"])
     return repaired.select("listing_id", "old_name", "name", "outcome")
 
 
 def fill_missing_zips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give listings without a zip code the one that the other addresses in their city agree on."""
+    """Give listings without a zip code the one that their city's other addresses agree on.
+
+    One row per listing. Cities with several zip codes are left alone.
+    """
     filled = merging.fill_zips(Tables(spark, data_dir)["listings"])
     return filled.select("listing_id", "zip", "zip_filled")
 
@@ -92,7 +124,11 @@ def fill_missing_zips(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_directory(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Merge the hand-checked, open-data and harvested listings into one record per shop."""
+    """Store one record per shop from everything that is known about it.
+
+    Each value comes from the most trusted source that has it: the hand-checked sheet, then each
+    feed's newest pull, then the harvested listing.
+    """
     tables = Tables(spark, data_dir)
     tables.require("curated_listings", "feed_pulls", "listings")
     records = importing.feed_records(importing.opened_pulls(tables.spread("feed_pulls")), state)

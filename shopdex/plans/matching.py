@@ -8,18 +8,28 @@ from shopdex.sources.tables import Tables
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of listings that exact de-duplication misses because of small typos."""
+    """Pair up shops in one city whose names and streets each differ by at most two typos.
+
+    One row per pair, with both edit distances. No pair is missed, however large the city.
+    """
     shops = distinct_shops(Tables(spark, data_dir)["listings"], IDENTITY_COLUMNS)
     return matching.near_duplicates(shops)
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve exact and mistyped duplicates into one shop identity per cluster."""
+    """Give all exact and mistyped copies of a shop, and copies of those, one ``shop_id``.
+
+    One row per complete listing, with the first website and phone found in its cluster.
+    """
     return matching.duplicate_clusters(Tables(spark, data_dir)["listings"])
 
 
 def operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group listings that probably have one operator, through shared phones, domains or names."""
+    """Group the listings that are probably run by one company.
+
+    Listings are linked by a shared phone, brand domain, or name and street, over any number of
+    steps. One row per listing.
+    """
     tables = Tables(spark, data_dir)
     return matching.operator_groups(tables["listings"], tables.rules)
 
@@ -27,6 +37,10 @@ def operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_curated_matches(
     spark: SparkSession, data_dir: str, threshold: float = matching.MIN_KEY_SIMILARITY
 ) -> DataFrame:
-    """Match harvested listings to hand-checked ones that are spelled a little differently."""
+    """Link listings to hand-checked rows that are nearly, but not exactly, the same.
+
+    One row per pair whose match keys share at least ``threshold`` of their trigrams. All such pairs
+    are found.
+    """
     tables = Tables(spark, data_dir)
     return matching.similar_to_curated(tables["listings"], tables["curated_listings"], threshold)

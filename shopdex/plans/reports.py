@@ -13,14 +13,20 @@ from shopdex.sources.workspace import materialize
 
 
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count shops and their website and phone coverage by city and type, with subtotals."""
+    """Show how complete the directory is, by city and type of shop.
+
+    Subtotals for each city and overall have ``ALL`` in place of the type and the city.
+    """
     tables = Tables(spark, data_dir)
     shops = distinct_shops(tables["listings"], ["city", "website", "phone"])
     return regions.coverage(shops, tables["curated_listings"])
 
 
 def platform_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the menu platforms' shares of the shops in each city and statewide."""
+    """Rank the menu platforms by their share of the shops in each city and in ``ALL``.
+
+    Shops without a known platform count towards the total as ``undetected``.
+    """
     tables = Tables(spark, data_dir)
     pages = latest_responses(tables.spread("site_fetches"), **platform_fact(tables.rules))
     columns = ["city", "website"]
@@ -29,7 +35,10 @@ def platform_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track by city and month how many shops entered and left the directory."""
+    """Count the shops that entered and left each city's directory, month by month.
+
+    A shop has left only if no later run lists it. ``listed`` is the running balance.
+    """
     return regions.growth(shop_lifetimes(Tables(spark, data_dir)["saved_listings"]))
 
 
@@ -40,7 +49,10 @@ def review_sample(
     size: int = regions.SAMPLE_PER_CITY,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw a repeatable random sample of shops from every city, and write it out for checking."""
+    """Draw up to ``size`` shops from every city, and write them as CSV for checking by hand.
+
+    The same ``seed`` gives the same draw. ``weight`` scales findings up to the whole city.
+    """
     tables = Tables(spark, data_dir)
     shops = distinct_shops(tables["listings"]).select("listing_id", *LISTING_COLUMNS)
     with Run("review_sample", tables, out_dir, size=size, seed=seed) as run:

@@ -11,13 +11,20 @@ from shopdex.sources.tables import Tables
 
 
 def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each query's latest search to its leading distinct links, and mark the best one."""
+    """List the websites on offer in the latest search for each query.
+
+    One row per distinct canonical link among the first ten. The first that is not banned, or else
+    the first, ``is_best``.
+    """
     tables = Tables(spark, data_dir)
     return candidates.candidate_rows(candidates.query_results(tables["search_hits"], tables.rules))
 
 
 def search_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the shops that still need a website, and write the searches to run next for them."""
+    """Write the searches to run next for the shops that still lack a website.
+
+    Returns those listings with their ``next_query``, which is null when nothing is left to try.
+    """
     tables = Tables(spark, data_dir)
     resumed = carry_over_websites(tables["listings"], tables.get("saved_listings"))
     pending = websites.pending_searches(resumed, candidates.searched_queries(tables["search_hits"]))
@@ -29,7 +36,10 @@ def search_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def search_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge the rule that picks websites from search results against hand-checked websites."""
+    """Check the choice of search results against the hand-checked websites.
+
+    One row per checked shop, with a ``verdict`` that tells a bad choice from a bad search.
+    """
     tables = Tables(spark, data_dir)
     hits, curated = tables["search_hits"], tables["curated_listings"]
     with Run("search_accuracy", tables, out_dir) as run:
@@ -39,17 +49,28 @@ def search_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def ban_list_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unbanned domains that turn up for many unrelated shops and should probably be banned."""
+    """Suggest domains for the search ban list.
+
+    One row per unbanned domain that turns up for many shops whose names it does not contain, with
+    how often it was wrongly picked.
+    """
     return quality.unrelated_domains(search_candidates(spark, data_dir))
 
 
 def approx_host_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for how many queries and addresses each host turns up, by month and overall."""
+    """Estimate how widely each host shows up in search results.
+
+    One row per host and month, and one for ``ALL``, with its distinct queries and addresses.
+    """
     return quality.host_reach(Tables(spark, data_dir).spread("search_hits"))
 
 
 def directory_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the logged queries from the directory itself: the five best listings for each."""
+    """Show what the directory itself would answer to each logged query.
+
+    A shop answers if the query has all the words of its name and city. Up to five rows per query,
+    the most specific first.
+    """
     tables = Tables(spark, data_dir)
     shops = distinct_shops(tables["listings"], ["name", "city"])
     return directory.answer_queries(tables["search_hits"], shops)

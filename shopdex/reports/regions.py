@@ -57,13 +57,13 @@ def platform_shares(shops: DataFrame) -> DataFrame:
 
 def growth(lifetimes: DataFrame) -> DataFrame:
     """Shops that entered and departed by city and month, and how many were then listed."""
-    events = lifetimes.selectExpr("city", "stack(2, first_seen, 1, left_at, -1) AS (moment, change)")
+    events = lifetimes.unpivot("city", ["first_seen", "left_at"], "event", "moment")
     monthly = (
         events.where("moment IS NOT NULL")
         .groupBy("city", utc_month("moment").alias("month_start"))
         .agg(
-            F.count_if(F.col("change") > 0).alias("entered"),
-            F.count_if(F.col("change") < 0).alias("departed"),
+            F.count_if(F.col("event") == "first_seen").alias("entered"),
+            F.count_if(F.col("event") == "left_at").alias("departed"),
         )
     )
     so_far = Window.partitionBy("city").orderBy("month_start")

@@ -39,9 +39,8 @@ def fill_from_search(resumed: DataFrame, results: DataFrame) -> DataFrame:
 
     ``found_by`` tells where each website came from.
     """
-    first, second = (
-        F.when(_needs_search(), F.col(f"{result}.best")) for result in ("first_result", "second_result")
-    )
+    first = F.when(_needs_search(), F.col("first_result.best"))
+    second = F.when(_needs_search(), F.col("second_result.best"))
     found_by = (
         F.when(F.isnotnull("website"), F.when(F.col("matched"), "saved").otherwise("listing"))
         .when(first.isNotNull(), "first_query")

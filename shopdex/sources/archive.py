@@ -15,7 +15,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_to_archive(fetches: DataFrame, folder: str) -> None:
-    """Append the fetches that the archive lacks, so a repeated or stopped load can just run again."""
+    """Append the fetches that the archive lacks, so a load can safely run again."""
     spark = fetches.sparkSession
     dated = fetches.withColumn("fetch_date", utc_date("fetched_at"))
     new = dated.distinct()

@@ -21,7 +21,9 @@ CSV_OPTIONS = {
 ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str, columns: Sequence[str], order: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, columns: Sequence[str], order: Sequence[str] = ()
+) -> None:
     """Write a new folder of CSV files. With ``order``, the files in name order are sorted by it."""
     ordered = rows.orderBy(*order) if order else rows
     writer = ordered.select(*columns).write.options(**CSV_OPTIONS)

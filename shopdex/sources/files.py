@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path on HDFS, an object store or the local disk. It serves marks and manifests, not data."""
+    """A path on HDFS, an object store or the local disk. It serves marks and reports, not data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

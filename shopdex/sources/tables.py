@@ -96,7 +96,8 @@ class Tables:
         """
         table, file = self[name], Location(self.spark, self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
-        if file.is_file() and file.size() > _WORTH_SPREADING_BYTES and 2 * file.row_groups() < cores:
+        is_sizeable_file = file.is_file() and file.size() > _WORTH_SPREADING_BYTES
+        if is_sizeable_file and 2 * file.row_groups() < cores:
             return table.repartition(cores, *(by or table.columns[:1]))
         return table
 

@@ -30,8 +30,8 @@ def maintain_search_picks(hits: DataFrame, rules: HostRules, folder: str) -> Dat
     table = KeyedTable(hits.sparkSession, f"{folder}/table", ["query_key"], picks(keyed).schema)
 
     def apply(batch: DataFrame, load: str) -> None:
-        known = table.read(matching=batch.select("query_key"))
-        table.upsert(load, lambda: picks(known.select(*SEARCH, F.inline("hits")).unionByName(batch)))
+        known = table.read(matching=batch.select("query_key")).select(*SEARCH, F.inline("hits"))
+        table.upsert(load, lambda: picks(known.unionByName(batch)))
 
     process_arrivals(keyed, folder, apply)
     return table.read().select("query_key", "search_id", "candidates", "website")
@@ -98,9 +98,9 @@ def maintain_enriched_listing(
     def refreshed(changed: DataFrame) -> DataFrame:
         # Links that have since gone do no harm here; they only add rows that come out unchanged.
         hops = pages.all_versions().select("area", "linked_area").dropna()
-        linking = lookup(hops, changed.selectExpr("area AS linked_area").distinct(), ["linked_area"], "semi")
-        affected = changed.select("area").union(linking.select("area")).distinct()
-        rows = materialize(lookup(original, affected, ["area"], "semi"))
+        touched = changed.select("area").distinct()
+        linking = lookup(hops, touched.toDF("linked_area"), ["linked_area"], "semi").select("area")
+        rows = materialize(lookup(original, touched.union(linking), ["area"], "semi"))
 
         listed = rows.select("area").distinct()
         linked = lookup(hops, listed, ["area"], "semi").select("linked_area")
