@@ -23,7 +23,7 @@ def plan_fetches(crawled: DataFrame, paths: Sequence[str] = CONTACT_PATHS) -> Da
     origin = urls.origin("site")
     home = F.get(F.array("site", origin), first_missing(0, 1, "walk.home_pages.turn"))
     path_no = first_missing(1, len(paths), "walk.contact_pages.path_no")
-    contact = F.concat(origin, F.element_at(F.lit(list(paths)), path_no))
+    contact = F.concat(origin, F.get(F.lit(list(paths)), path_no - 1))
     address = F.when(F.col("reached"), contact).otherwise(home)
     wanted = (
         computed_once(crawled.where("phone IS NULL"), page_key=urls.page_key(address))

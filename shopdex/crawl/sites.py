@@ -172,12 +172,12 @@ def visit_home_pages(
     )
 
 
-def apply_findings(listing: DataFrame, findings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def apply_findings(listing: DataFrame, findings: DataFrame) -> DataFrame:
     """Move each website to its ``final_site`` and fill missing phones; listed phones stay.
 
-    Adds ``website_changed``, ``phone_filled`` and the columns of the findings named in ``also``.
+    Adds ``website_changed`` and ``phone_filled``.
     """
-    found = findings.select("website", F.struct("final_site", "phone").alias("found"), *also)
+    found = findings.select("website", F.struct("final_site", "phone").alias("found"))
     website = F.coalesce("found.final_site", "website")
     return (
         lookup(clean_listing(listing), found, ["website"])

@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopdex.crawl import platforms, responses, sites
 from shopdex.functions.addresses import DEFAULT_STATE
@@ -11,8 +10,9 @@ from shopdex.harvest import captures, lines
 from shopdex.harvest.frames import ELEMENT
 from shopdex.harvest.inputs import FINDER_TABLES, finder_elements
 from shopdex.listings.merging import carry_over_websites
+from shopdex.reports import progress
 from shopdex.search.candidates import query_results
-from shopdex.search.websites import QUERY_ENDINGS, fill_from_search
+from shopdex.search.websites import fill_from_search
 from shopdex.sources.csv_files import write_csv
 from shopdex.sources.runs import Run
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
@@ -59,7 +59,7 @@ def _harvest(run: Run, tables: Tables, state: str) -> DataFrame:
         newest = captures.latest_captures(captures.having_rows(tables["finder_captures"], shops))
         return lines.best_frame_listing(shops, newest)
 
-    return run.table("harvest", current_listing, {"with_website": F.isnotnull("website")})
+    return run.table("harvest", current_listing, {"with_website": "website IS NOT NULL"})
 
 
 def _find_websites(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
@@ -68,15 +68,14 @@ def _find_websites(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
         picks = materialize(results.select("query_key", "best"))
         return fill_from_search(carry_over_websites(listing, None), picks)
 
-    added = {"websites_added": F.col("found_by").isin(*QUERY_ENDINGS)}
-    return run.table("websites", searched, added).select(*_LISTING)
+    return run.table("websites", searched, progress.WEBSITES_ADDED).select(*_LISTING)
 
 
 def _fill_phones(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
     enriched = run.table(
         "phones",
         lambda: sites.enrich_phones(listing, _pages(run, tables), tables.rules),
-        {"websites_updated": F.col("website_changed"), "phones_filled": F.col("phone_filled")},
+        progress.SITES_VISITED,
     )
     return enriched.select(*_LISTING)
 
@@ -85,7 +84,7 @@ def _detect_platforms(run: Run, tables: Tables, listing: DataFrame) -> DataFrame
     detected = run.table(
         "platforms",
         lambda: platforms.detect_platforms(listing, _pages(run, tables), tables.rules),
-        {"platforms_detected": F.isnotnull("platform")},
+        progress.PLATFORMS_DETECTED,
     )
     return detected.select(*_LISTING, "platform")
 

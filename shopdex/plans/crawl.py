@@ -146,7 +146,7 @@ def crawl_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     tables = Tables(spark, data_dir)
     with Run("crawl_frontier", tables, out_dir) as run:
-        hosts = {"hosts": F.col("host_slot") == 1}
+        hosts = {"hosts": "host_slot = 1"}
         return run.table("queue", lambda: frontier.plan_fetches(_crawl(tables)), hosts)
 
 
@@ -179,7 +179,7 @@ def polite_site_fetch(
         for number in range((queue.agg(F.max("wave")).first()[0] or 0) + 1):
             wave = queue.where(F.col("wave") == number)
             fetch = partial(fetching.fetch_pages, wave, get, timeout, pause)
-            waves.append(run.table(f"wave{number}", fetch, {"ok": responses.is_ok()}))
+            waves.append(run.table(f"wave{number}", fetch, {"no_answer": "status IS NULL"}))
         fetched = reduce(DataFrame.unionByName, waves)
         add_to_archive(fetched, log_dir or f"{folder}/log")
     return fetched

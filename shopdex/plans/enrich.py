@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopdex.crawl import platforms, responses, sites
@@ -20,19 +20,12 @@ from shopdex.listings.merging import carry_over_websites, fill_missing
 from shopdex.listings.websites import without_website
 from shopdex.reports import progress
 from shopdex.search.candidates import query_results
-from shopdex.search.websites import QUERY_ENDINGS, fill_from_search
+from shopdex.search.websites import fill_from_search
 from shopdex.sources.runs import Run
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
 
 SAVES_PER_RUN = 3
 
-_FILLED = {"websites_filled": "website_filled", "phones_filled": "phone_filled"}
-_UPDATED = {
-    "websites_updated": "website_changed",
-    "phones_filled": "phone_filled",
-    "rows_updated": "website_changed OR phone_filled",
-}
-
 
 def fill_from_cards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
@@ -46,7 +39,7 @@ def fill_from_cards(
     tables.require("listings", *FINDER_TABLES)
     with Run("fill_from_cards", tables, out_dir, state=state) as run:
         found = contacts.card_contacts(_cards(tables, state), tables["finder_captures"])
-        return _publish(run, fill_missing(tables["listings"], found), _FILLED)
+        return _publish(run, fill_missing(tables["listings"], found), progress.BLANKS_FILLED)
 
 
 def fill_from_panels(
@@ -61,7 +54,7 @@ def fill_from_panels(
     with Run("fill_from_panels", tables, out_dir, state=state) as run:
         seen = run.table("cards", lambda: _cards(tables, state).drop(*CONTACT_COLUMNS))
         found = _panel_contacts(tables, seen)
-        return _publish(run, fill_missing(tables["listings"], found), _FILLED)
+        return _publish(run, fill_missing(tables["listings"], found), progress.BLANKS_FILLED)
 
 
 def find_websites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,8 +66,7 @@ def find_websites(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Tables(spark, data_dir)
     tables.require("listings", "search_hits", "host_rules")
     with Run("find_websites", tables, out_dir) as run:
-        added = {"websites_added": f"found_by IN {tuple(QUERY_ENDINGS)}"}
-        return _publish(run, _search(run, tables, tables["listings"]), added)
+        return _publish(run, _search(run, tables, tables["listings"]), progress.WEBSITES_ADDED)
 
 
 def enrich_from_sites(
@@ -96,7 +88,7 @@ def enrich_from_sites(
             enriched = sites.enrich_with_guesses(listing, pages, endings).drop("slug", "guess")
         else:
             enriched = sites.enrich_from_home_pages(listing, pages)
-        return _publish(run, enriched, _UPDATED, order=["listing_id"])
+        return _publish(run, enriched, progress.SITES_VISITED, order=["listing_id"])
 
 
 def guess_websites(
@@ -132,7 +124,8 @@ def enrich_phones(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables.require("listings", "site_fetches", "host_rules")
     with Run("enrich_phones", tables, out_dir) as run:
         pages = _pages(run, tables, responses.hop_facts(tables.rules))
-        return _publish(run, sites.enrich_phones(tables["listings"], pages, tables.rules), _UPDATED)
+        enriched = sites.enrich_phones(tables["listings"], pages, tables.rules)
+        return _publish(run, enriched, progress.SITES_VISITED)
 
 
 def detect_menu_platforms(
@@ -148,8 +141,8 @@ def detect_menu_platforms(
     with Run("detect_menu_platforms", tables, out_dir) as run:
         pages = _pages(run, tables, platforms.platform_fact(tables.rules))
         detected = platforms.detect_platforms(tables["listings"], pages, tables.rules)
-        counts = {"platforms_detected": "platform IS NOT NULL"}
-        listing = _publish(run, detected, counts, [*LISTING_COLUMNS, "platform"])
+        columns = [*LISTING_COLUMNS, "platform"]
+        listing = _publish(run, detected, progress.PLATFORMS_DETECTED, columns)
     return listing.select("listing_id", "website", "platform", "evidence")
 
 
@@ -175,7 +168,7 @@ def enrich_checkpoints(
         ledgers, done = [], {"rows_done": 0, "changed_so_far": 0}
         for first in range(1, batches + 1, step):
             rows = batched.where(F.col("batch_no").between(first, first + step - 1))
-            save = partial(_save_batches, sites.apply_findings(rows, findings), done)
+            save = partial(progress.save_batches, sites.apply_findings(rows, findings), done)
             saved = run.stage(f"from_batch_{first}", save)
             done = saved["done"]
             ledgers.append(f"{saved['path']}/ledger")
@@ -183,17 +176,6 @@ def enrich_checkpoints(
     return spark.read.schema(progress.LEDGER_SCHEMA).parquet(*ledgers)
 
 
-def _save_batches(enriched: DataFrame, done: Mapping[str, int], path: str) -> dict:
-    """Write enriched batches and their ledger, which continues the totals in ``done``."""
-    seen = Observation()
-    changed = F.count_if(F.expr(_UPDATED["rows_updated"]))
-    totals = F.count("*").alias("rows_done"), changed.alias("changed_so_far")
-    enriched.observe(seen, *totals).write.parquet(f"{path}/rows")
-    stored = enriched.sparkSession.read.schema(enriched.schema).parquet(f"{path}/rows")
-    progress.batch_ledger(stored, done).write.parquet(f"{path}/ledger")
-    return {"done": {name: done[name] + count for name, count in seen.get.items()}}
-
-
 def enrich_run_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
@@ -251,7 +233,6 @@ def _publish(
     columns: Sequence[str] = LISTING_COLUMNS,
     order: Sequence[str] = (),
 ) -> DataFrame:
-    tests = {label: F.expr(test) for label, test in counts.items()}
-    listing = run.table("listing", lambda: enriched, tests)
+    listing = run.table("listing", lambda: enriched, counts)
     run.csv("listing_csv", listing, columns, order)
     return listing

@@ -3,13 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import blocks, captures, cards, contacts, frames, lines, strict
 from shopdex.harvest.inputs import FINDER_TABLES, detail_panels, finder_elements
 from shopdex.listings.cleaning import INCOMPLETE_REASONS, accepted, first_complete
-from shopdex.sources.runs import Run
+from shopdex.sources.runs import Run, each_value
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
 
 
@@ -143,7 +142,7 @@ def typed_listing(
     judged = cards.card_listing(cut, visits, state)
     with Run("typed_listing", tables, out_dir, state=state) as run:
         harvested = run.sift("cards", lambda: judged, INCOMPLETE_REASONS)
-        per_type = {letter: F.col("shop_type") == letter for letter in "RM"}
+        per_type = each_value("shop_type", ["R", "M"])
         listing = run.table("listing", lambda: captures.typed_listing(harvested, visits), per_type)
         run.csv("listing_csv", listing, [*LISTING_COLUMNS, "shop_type"])
     return listing
@@ -222,7 +221,7 @@ def _finder_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def _publish(run: Run, harvest: Callable[[], DataFrame]) -> DataFrame:
-    listing = run.table("listing", harvest, {"with_website": F.isnotnull("website")})
+    listing = run.table("listing", harvest, {"with_website": "website IS NOT NULL"})
     run.csv("listing_csv", listing)
     return listing
 

@@ -32,7 +32,7 @@ def listing_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables = Tables(spark, data_dir)
     saved = tables["saved_listings"]
     with Run("listing_history", tables, out_dir) as run:
-        current = {"current": F.isnull("valid_to")}
+        current = {"current": "valid_to IS NULL"}
         return run.table("history", lambda: history.contact_versions(saved), current)
 
 

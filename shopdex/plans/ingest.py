@@ -1,7 +1,6 @@
 """Jobs that take in open-data feeds, listing files and raw fetches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopdex.crawl.monitoring import archive_contents
 from shopdex.functions.addresses import DEFAULT_STATE
@@ -10,7 +9,7 @@ from shopdex.listings.cleaning import INCOMPLETE_REASONS
 from shopdex.operators.ordered import number_sorted
 from shopdex.sources.archive import add_to_archive, read_archive
 from shopdex.sources.csv_files import land_csv_files
-from shopdex.sources.runs import Run, job_folder
+from shopdex.sources.runs import Run, each_value, job_folder
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
 
 # Consumers of the open-data file expect the phone before the website.
@@ -40,7 +39,7 @@ def open_data_listing(
         records = run.table(
             "raw_records", lambda: importing.feed_records(importing.opened_pulls(pulls), state)
         )
-        problems = {problem: F.col("problem") == problem for problem in ("failed", "at_limit")}
+        problems = each_value("problem", ["failed", "at_limit"])
         run.table("problem_pulls", lambda: importing.pull_problems(pulls), problems)
         listing = run.sift("listing", lambda: importing.feed_listing(records), INCOMPLETE_REASONS)
         run.csv("listing_csv", listing, FEED_CSV_COLUMNS)
@@ -83,7 +82,7 @@ def listings_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _import_files(run: Run, files: DataFrame) -> DataFrame:
-    per_reason = {reason: F.col("reason") == reason for reason in importing.UNREADABLE_REASONS}
+    per_reason = each_value("reason", importing.UNREADABLE_REASONS)
     run.table("unreadable_files", lambda: importing.unreadable_files(files), per_reason)
     return run.table("records", lambda: importing.file_listings(files))
 

@@ -26,12 +26,12 @@ def learned_website_choice(
     tables = Tables(spark, data_dir)
     inputs = tables["search_hits"], tables["curated_listings"], tables.rules
     with Run("learned_website_choice", tables, out_dir) as run:
-        outcomes = {name: F.col(name) for name in ("model_right", "rule_right")}
-        choices = run.table(
-            "choices",
-            lambda: website_choice.choose_websites(*inputs),
-            {"checkable": F.isnotnull("model_right"), **outcomes},
-        )
+        outcomes = {
+            "checkable": "model_right IS NOT NULL",
+            "model_right": "model_right",
+            "rule_right": "rule_right",
+        }
+        choices = run.table("choices", lambda: website_choice.choose_websites(*inputs), outcomes)
         counts = run.counts("choices")
         run.report(
             model_accuracy=_share(counts["model_right"], counts["checkable"]),
@@ -50,9 +50,9 @@ def learned_pair_match(spark: SparkSession, data_dir: str, out_dir: str | None =
     pairs, listings = tables["reviewed_pairs"], tables["listings"]
     with Run("learned_pair_match", tables, out_dir) as run:
         outcomes = {
-            "same": F.col("truth"),
-            "claimed": F.expr("predicted AND truth IS NOT NULL"),
-            "found": F.expr("predicted AND truth"),
+            "same": "truth",
+            "claimed": "predicted AND truth IS NOT NULL",
+            "found": "predicted AND truth",
         }
         scores = run.table("scores", lambda: pair_match.score_pairs(pairs, listings), outcomes)
         counts = run.counts("scores")
@@ -72,7 +72,7 @@ def learned_bad_names(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Tables(spark, data_dir)
     listings, curated = tables.spread("listings"), tables["curated_listings"]
     with Run("learned_bad_names", tables, out_dir) as run:
-        labels = {"known_bad": F.col("truth"), "known_good": ~F.col("truth")}
+        labels = {"known_bad": "truth", "known_good": "NOT truth"}
         scores = run.table("scores", lambda: bad_names.score_names(listings, curated), labels)
         if all(run.counts("scores").values()):
             checked = scores.dropna().withColumn("label", F.col("truth").cast("double"))

@@ -1,7 +1,6 @@
 """Jobs that clean, check and merge listings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopdex.functions import urls
 from shopdex.functions.addresses import DEFAULT_STATE
@@ -136,5 +135,5 @@ def merged_directory(
         feeds = run.table("feeds", lambda: cleaning.accepted(importing.feed_listing(records)))
         current = merging.latest_pull_rows(feeds, tables["feed_pulls"])
         sources = tables["curated_listings"], current, tables["listings"]
-        known_to = {flag: F.col(flag) for flag in ("in_curated", "in_feed", "in_listings")}
+        known_to = {flag: flag for flag in ("in_curated", "in_feed", "in_listings")}
         return run.table("directory", lambda: merging.merge_sources(*sources, state), known_to)

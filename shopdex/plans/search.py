@@ -1,12 +1,11 @@
 """Jobs that work on the log of web searches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopdex.listings.cleaning import distinct_shops
 from shopdex.listings.merging import carry_over_websites
 from shopdex.search import candidates, directory, quality, websites
-from shopdex.sources.runs import Run
+from shopdex.sources.runs import Run, each_value
 from shopdex.sources.tables import Tables
 
 
@@ -44,7 +43,7 @@ def search_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = No
     hits, curated = tables["search_hits"], tables["curated_listings"]
     with Run("search_accuracy", tables, out_dir) as run:
         results = run.table("query_results", lambda: candidates.query_results(hits, tables.rules))
-        per_verdict = {verdict: F.col("verdict") == verdict for verdict in quality.VERDICTS}
+        per_verdict = each_value("verdict", quality.VERDICTS)
         return run.table("verdicts", lambda: quality.judge_picks(curated, results), per_verdict)
 
 

@@ -12,10 +12,10 @@ object stores cannot do atomically. One run of a job may write to a folder at a
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,11 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return f"{out_dir or fresh_folder(spark, 'output')}/{job}"
 
 
+def each_value(column: str, values: Iterable[str]) -> dict[str, str]:
+    """The ``counts`` for ``Run.table`` that tell how many rows have each of the values."""
+    return {value: f"{column} = '{value}'" for value in values}
+
+
 class Run:
     """A restartable run, used as a context manager.
 
@@ -92,44 +97,36 @@ class Run:
         self,
         name: str,
         build: Callable[[], DataFrame],
-        counts: Mapping[str, Column] | None = None,
+        counts: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """A stage that stores a Parquet table and returns it as stored.
 
-        The rows, and those that meet each condition in ``counts``, are counted for the report
+        The rows, and those that meet each SQL condition in ``counts``, are counted for the report
         while they are written.
         """
 
         def write(path: str) -> dict:
             rows, seen = build(), Observation()
-            totals = [F.count_if(test).alias(label) for label, test in (counts or {}).items()]
-            observed = rows.observe(seen, F.count("*").alias("rows"), *totals)
-            observed.write.partitionBy(*partition_by).parquet(path)
+            tests = {"rows": "true", **(counts or {})}
+            totals = [F.count_if(F.expr(test)).alias(label) for label, test in tests.items()]
+            rows.observe(seen, *totals).write.partitionBy(*partition_by).parquet(path)
             return {"schema": rows.schema.json(), "counts": seen.get}
 
         details = self.stage(name, write)
         self.report(**{name: details["counts"]})
         return _read_stage(self.spark, details)
 
-    def sift(
-        self,
-        name: str,
-        build: Callable[[], DataFrame],
-        reasons: Sequence[str],
-        counts: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
+    def sift(self, name: str, build: Callable[[], DataFrame], reasons: Sequence[str]) -> DataFrame:
         """A stage that stores rows with a ``reason`` apart from the others, and returns the others.
 
         One pass fills both ``verdict=kept`` and ``verdict=rejected`` and counts each reason.
         """
-        kept = F.col("reason").isNull()
-        verdict = F.when(kept, "kept").otherwise("rejected")
-        per_reason = {reason: F.col("reason") == reason for reason in reasons}
+        verdict = F.when(F.isnull("reason"), "kept").otherwise("rejected")
         stored = self.table(
             name,
             lambda: build().withColumn("verdict", verdict),
-            {"kept": kept, **per_reason, **(counts or {})},
+            {"kept": "reason IS NULL", **each_value("reason", reasons)},
             partition_by=["verdict"],
         )
         return stored.where("verdict = 'kept'").drop("verdict", "reason")

@@ -1,8 +1,8 @@
 """Small input tables in which nearly every row is odd in some way.
 
 All shops, addresses, numbers and pages are made up for the tests, and much of the text is
-corrupted on purpose. Values come from small pools, so that keys collide, references meet and
-ties occur, and one frame, page and source each hold a large share of their table.
+corrupted on purpose. Values come from small pools, so that keys collide, ids meet and ties occur,
+and one frame, page and source each hold a large share of their table.
 """
 
 import csv
@@ -12,31 +12,31 @@ import random
 
 from tests.support import day
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 BLANKS = (None, "", " ", "nan", "NaN", "None", "\xa0", "\t\n")
-PADDING = ("", "", "", " ", "\t", "\xa0", " ", "\r\n")
+PADDING = ("", "", "", " ", "\t", "\xa0", "\N{EM SPACE}", "\r\n")
 NAMES = (
-    "Fern Hall", "Fern Hill", "Fern Hills", "Fren Hall", "Café Moss", "Cafe Moss", "Moss’s",
-    "Moss's", "Oakwick Dispensary", "Oakwick", "ab", "🌿 Leaf", "🌱 Leaf", "a|b", "Pine, \"the\" Shop",
-    "back\\slash", "two\nlines", "Get Directions", "view website", "12 Elm St, Ashmere, NJ", "&&&",
-)
-STREETS = ("12 Elm St", "12 Elm Ct", "21 Elm St", "1 Main St", "7 Bay Rd, Suite 2", "9 Río Way", "b")
+    "Fern Hall; Fern Hill; Fern Hills; Fren Hall; Café Moss; Cafe Moss; Moss’s; Moss's; Oakwick; "
+    'Oakwick Dispensary; ab; 🌿 Leaf; 🌱 Leaf; a|b; Pine, "the" Shop; back\\slash; two\nlines; '
+    "Get Directions; view website; 12 Elm St, Ashmere,\xa0NJ; &&&"
+).split("; ")
+STREETS = "12 Elm St; 12 Elm Ct; 21 Elm St; 1 Main St; 7 Bay Rd, Suite 2; 9 Río Way; b".split("; ")
 CITIES = ("Ashmere", "Ashmere", "Ashmere", "Mt. Dell", "O'Hare", "São Vale", "all")
-ZIPS = ("07304", "7304", "7304.0", "07304.0", "07304-1234", "730", "7304.00", "０７３０４")
+ZIPS = "07304 7304 7304.0 07304.0 07304-1234 730 7304.00 ０７３０４".split()
 PHONES = (
-    "(201) 055-0100", "201.055.0100", "+1 201 055 0101", "1-201-055-0102", "12010550103",
-    "201\xa0055 0104", "201-055-0105 x12", "055-0106", "000-000-0000", "220105501079",
-    "+1(201)055-0108", "1201055010",
-)
+    "(201) 055-0100; 201.055.0100; +1 201 055 0101; 1-201-055-0102; 12010550103; 201\xa0055 0104; "
+    "201-055-0105 x12; 055-0106; 000-000-0000; 220105501079; +1(201)055-0108; 1201055010"
+).split("; ")
 HOSTS = (
-    "fernhall.example.com", "www.fernhall.example.com", "Fernhall.example.com", "fernhill.example.org",
-    "oakwick.example.net", "cafemoss.example.com", "cafmoss.example.org", "fuzz.example.com",
-    "moss.example:8080", "user@moss.example", "localhost", "guide.example", "www.guide.example",
-    "shop.carts.example", "friends.example", "menus.moss.example", "gov.example", "",
-)
+    "fernhall.example.com www.fernhall.example.com Fernhall.example.com fernhill.example.org "
+    "oakwick.example.net cafemoss.example.com cafmoss.example.org fuzz.example.com localhost "
+    "moss.example:8080 user@moss.example guide.example www.guide.example shop.carts.example "
+    "friends.example menus.moss.example gov.example"
+).split() + [""]
 PATHS = (
-    "", "", "", "/", "/", "//", "/shop", "/shop/", "/shop;id=1", "/a;b/c/;d", "/shop?tab=1", "?q=/x",
-    "#top", "/;x", "/contact", "/contact/", "/contact-us", "/store", "/about", "/about-us", "/Contact",
-)
+    "/ / // /shop /shop/ /shop;id=1 /a;b/c/;d /shop?tab=1 ?q=/x #top /;x /contact /contact/ "
+    "/contact-us /store /about /about-us /Contact /shop/contact"
+).split() + [""] * 3
 RULES = {
     "search_ban": ("friends.example", "z.example.com", "menus.", "guide.example", "gov.example"),
     "crawl_ban": ("friends.example", "z.example.com", "gov.example"),
@@ -49,6 +49,43 @@ RULES = {
     "platform": ("shop.carts", "guide.example", "carts.example"),
 }
 
+# Field names of feeds, and the listing column that each gets its value from.
+FEED_FIELDS = {
+    "name": "name",
+    "NAME": "street",
+    "Business_Name": "name",
+    "address": "street",
+    "site_address": "street",
+    "Town": "city",
+    "city": "city",
+    "st": "state",
+    "postal_code": "zip",
+    "telephone": "phone",
+    "URL": "website",
+    "permit": "zip",
+    "": "zip",
+}
+
+ANCHORS = (
+    '<a href="{}">',
+    "<A class=x HREF = '{}'>",
+    "<a\nhref={} id=1>",
+    '<a data-href="/x" title="href=/y" href=" {}&nbsp;" href="/z">',
+    '<a/href="{}"/>',
+    '<a href="{}>',
+    '<abbr href="{}">',
+    '<!-- <a href="{}"> -->',
+    """<script>'<a href="{}"><p>'</script >""",
+    '<p title="<a href={}>">',
+    '<iframe src="{}">',
+    "<IFRAME SRC={}>",
+)
+MARKUP = (
+    '<a href="">|<a href>|</a>|<p>|</P>|<br/>|<pre>|<b>|<b id=é>|<h7>|<!DOCTYPE x>|<scripted>|<é>|'
+    "Website|Get Directions| |\n|\xa0|1 < 2 > 0|&amp;lt;|&nbsp;|&copy;&middot;&quot;&#39;|&eacute;|"
+    "&am<b>p;|201<b>055</b>&nbsp;0199|<STYLE a>2010550198</style>"
+).split("|")
+
 
 def host_rules() -> list[dict]:
     listed = [(name, fragment) for name, fragments in RULES.items() for fragment in fragments]
@@ -65,11 +102,12 @@ def host_rules() -> list[dict]:
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     draw = Draw(seed)
-    elements = draw.finder_elements()
+    elements, listing_ids = draw.finder_elements(), draw.ids(400)
     tables = {
-        "listings": [{"listing_id": n, **draw.shop()} for n in draw.ids(400)],
+        "listings": [{"listing_id": n, **draw.shop()} for n in listing_ids],
         "saved_listings": [draw.saved_row(n) for n in draw.ids(900)],
         "curated_listings": [draw.curated_row(n) for n in draw.ids(120)],
+        "reviewed_pairs": [draw.reviewed_pair(n, listing_ids) for n in draw.ids(200)],
         "listing_files": [draw.listing_file(n) for n in draw.ids(40)],
         "feed_pulls": [draw.feed_pull(n) for n in draw.ids(60)],
         "finder_captures": [draw.capture(n) for n in range(1, 28)],
@@ -81,8 +119,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "pages": [{"page_id": n, "html": draw.html()} for n in draw.ids(200)],
         "documents": [{"doc_id": n, "text": draw.html()} for n in draw.ids(200)],
     }
-    ids = [row["listing_id"] for row in tables["listings"]]
-    tables["reviewed_pairs"] = [draw.reviewed_pair(n, [*ids, 77_777]) for n in draw.ids(200)]
     for rows in tables.values():
         draw.shuffle(rows)
     return tables
@@ -94,11 +130,14 @@ class Draw(random.Random):
     def one(self, *values):
         return self.choice(values)
 
+    def mostly(self, usual, *others):
+        return usual if self.random() < 0.82 else self.choice(others)
+
     def ids(self, count: int) -> list[int]:
         """Rising ids that start below zero and have gaps of every size."""
         ids = [-self.randrange(40)]
         while len(ids) < count:
-            ids.append(ids[-1] + self.choices((1, 3, 5000, 1 << 40), (80, 15, 4, 1))[0])
+            ids.append(ids[-1] + self.mostly(1, self.mostly(3, 5000, 5000, 1 << 40)))
         return ids
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
@@ -107,15 +146,15 @@ class Draw(random.Random):
     def dirty(self, text: str, blank: float = 0.1) -> str | None:
         if self.random() < blank:
             return self.choice(BLANKS)
-        spelled = self.choices((text, text.upper(), text.lower()), (8, 1, 1))[0]
+        spelled = self.mostly(text, text.upper(), text.lower())
         return self.choice(PADDING) + spelled + self.choice(PADDING)
 
     def url(self) -> str:
-        scheme = self.choices(("https://", "http://", "HTTP://", "", "httpx"), (20, 2, 1, 1, 1))[0]
+        scheme = self.mostly("https://", "http://", "HTTP://", "", "httpx")
         return scheme + self.choice(HOSTS) + self.choice(PATHS)
 
     def link(self) -> str:
-        tel = self.one("tel:", "tel:", "TEL:") + self.one(*PHONES, "", "call")
+        tel = self.mostly("tel:", "TEL:") + self.one(*PHONES, "", "call")
         return self.one(self.url(), self.url(), tel, self.choice(PATHS), "//moss.example")
 
     def shop(self) -> dict:
@@ -124,32 +163,34 @@ class Draw(random.Random):
             "street": self.dirty(self.choice(STREETS)),
             "city": self.dirty(self.choice(CITIES)),
             "state": self.dirty(self.one("NJ", "PA"), 0.3),
-            "zip": self.dirty(self.choice(ZIPS), 0.2),
+            "zip": self.dirty(self.mostly(self.choice(ZIPS), "08001", *ZIPS[:2]), 0.2),
             "website": self.dirty(self.url(), 0.4),
             "phone": self.dirty(self.choice(PHONES), 0.6),
             "source": self.dirty("https://gov.example/finder"),
         }
 
     def saved_row(self, row_id: int) -> dict:
-        row = {**self.shop(), "row_id": row_id, "saved_at": day(self.one(0, 30.99, 31, 70, 71, 150))}
+        row = self.shop()
         if self.random() < 0.3:
-            steady = {"street": "b", "city": "all", "website": None, "phone": self.one("1", "1", "")}
-            row.update(steady, name=self.choice(NAMES[:6]))
-        return {**row, "source": self.one("big", "big", "big", "Big", " big", "nan", f"s{row_id % 9}")}
+            row.update(name=self.choice(NAMES[:6]), street="b", city="all", website=None)
+            row.update(phone=self.mostly("1", ""))
+        source = self.one("big", "big", "big", "Big", " big", "nan", f"small{row_id % 9}")
+        saved_at = day(self.one(0, 30.99, 31, 70, 71, 150))
+        return {**row, "row_id": row_id, "saved_at": saved_at, "source": source}
 
     def curated_row(self, curated_id: int) -> dict:
         shop_type = self.dirty(self.one("R", "M", "RM"))
         return {**self.shop(), "curated_id": curated_id, "shop_type": shop_type}
 
     def reviewed_pair(self, pair_id: int, ids: list[int]) -> dict:
-        sides = {"left_id": self.choice(ids), "right_id": self.choice(ids)}
+        sides = {"left_id": self.choice(ids), "right_id": self.mostly(self.choice(ids), 77_777)}
         return {"pair_id": pair_id, **sides, "same_shop": self.one(True, False, None)}
 
     def csv_text(self, header: list[str], records: list[list]) -> str:
         text, line_end = io.StringIO(), self.one("\n", "\r\n")
         quoting = self.one(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
         writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
-        text.write(self.one("", "", "﻿"))
+        text.write(self.mostly("", BYTE_ORDER_MARK))
         writer.writerow(header)
         for record in records:
             writer.writerow(self.one(record, record, record[:2], [*record, "surplus"]))
@@ -160,82 +201,74 @@ class Draw(random.Random):
     def listing_file(self, file_id: int) -> dict:
         header = self.choices([*self.shop(), " Name ", "ZIP", "", "type"], k=self.randint(1, 10))
         shops = [self.shop() for _ in range(self.randrange(8))]
-        body = self.csv_text(header, [[s.get(h.strip().lower()) for h in header] for s in shops])
-        return {
-            "file_id": file_id,
-            "file_name": "shops.csv",
-            "landed_at": day(1),
-            "body": self.choices((body, None, "", "﻿"), (12, 1, 1, 1))[0],
-        }
+        records = [[shop.get(name.strip().lower()) for name in header] for shop in shops]
+        body = self.mostly(self.csv_text(header, records), None, "", BYTE_ORDER_MARK)
+        return {"file_id": file_id, "file_name": "shops.csv", "landed_at": day(1), "body": body}
 
-    def feed_record(self, fields: dict[str, str]) -> dict:
+    def feed_record(self, fields: list[str]) -> dict:
         shop = self.shop()
         oddities = (7304, 7304.0, True, {"a": 1}, [1, "x"], "[closed]", "{}", "=1", 'q"\\')
         record = {
-            field: self.choice(oddities) if self.random() < 0.15 else shop.get(column)
-            for field, column in fields.items()
+            field: self.mostly(shop[FEED_FIELDS[field]], *oddities)
+            for field in fields
             if self.random() < 0.9
         }
         if self.random() < 0.3:
             nested = {"address": shop["street"], "city": "Nested", "zip": 7304, "STATE": "PA"}
-            record[self.one("location", "Location")] = self.one(nested, nested, "near", {"state": "DE"})
+            record[self.one("location", "Location")] = self.one(nested, "near", {"state": "DE"})
         return record
 
     def feed_pull(self, pull_id: int) -> dict:
-        aliases = {
-            "name": "name", "NAME": "street", "Business_Name": "name", "address": "street",
-            "site_address": "street", "Town": "city", "city": "city", "st": "state",
-            "postal_code": "zip", "telephone": "phone", "URL": "website", "permit": "zip", "": "zip",
-        }
-        fields = dict(self.sample(list(aliases.items()), self.randint(4, 10)))
+        fields = self.sample(list(FEED_FIELDS), self.randint(4, 10))
         records = [self.feed_record(fields) for _ in range(self.randrange(9))]
-        as_json = json.dumps(records, ensure_ascii=self.one(True, False), indent=self.one(None, 1))
-        broken = (as_json[:-2], "<html>", '{"name": "x"}', "[1]", "[{}, null]", f"{as_json} x", None)
-        table = [[record.get(field) for field in fields] for record in records]
+        body = json.dumps(records, ensure_ascii=self.one(True, False), indent=self.one(None, 1))
+        broken = (body[:-2], "<html>", '{"name": "x"}', "[1]", "[{}, null]", f"{body} x", None)
         return {
             "pull_id": pull_id,
             "feed": self.one("portal a", "portal a", "portal b", f"portal {pull_id % 7}"),
             "pulled_at": day(self.randrange(9)),
             "json_status": self.one(200, 200, 200, 403, None),
-            "json_body": self.one(as_json, as_json, as_json, "[{}]", self.choice(broken)),
+            "json_body": self.one(body, body, body, "[{}]", self.choice(broken)),
             "csv_status": self.one(200, 200, 500, None),
-            "csv_body": self.csv_text(list(fields), table),
+            "csv_body": self.csv_text(fields, [list(map(r.get, fields)) for r in records]),
         }
 
+    def switch(self) -> dict | None:
+        captions = ("Medicinal", " ATCs", "watch", "Adult-Use", "recreational or medical", None)
+        switch = {"caption": self.choice(captions), "pressed": self.one(True, True, False, None)}
+        return self.mostly(switch, None)
+
     def capture(self, capture_id: int) -> dict:
-        captions = ("Medicinal", " ATCs", "watch", "Adult-Use", "recreational or medical", "Open", None)
-        switches = [
-            self.one({"caption": self.choice(captions), "pressed": self.one(True, True, False, None)}, None)
-            for _ in range(self.randrange(6))
-        ]
         return {
             "capture_id": capture_id,
             "url": f"https://gov.example/finder/{capture_id % 5}",
             "captured_at": day(self.randrange(4)),
-            "switches": None if capture_id % 9 == 0 else switches,
+            "switches": self.mostly([self.switch() for _ in range(self.randrange(4))], None),
         }
 
     def address_line(self) -> str:
         street, city = self.choice(STREETS), self.choice(CITIES)
-        sound = f"{street}, {city}, NJ{self.one(' 07304', '', ' 07304, USA', '07304', ' 073049')}"
-        odd = (f"{street}, {city} NJ 07304", ", , NJ", f"{street} ,\t{city} ,\xa0NJ", f"x\n{sound}", ", NJ")
-        return self.one(sound, sound, sound, self.choice(odd))
+        sound = f"{street}, {city}, NJ" + self.one(" 07304", "", " 07304, USA", "07304", " 073049")
+        odd = (f"{street}, {city} NJ 07304", f"{street} ,\t{city} ,\xa0NJ", f"x\n{sound}", ", , NJ")
+        return self.mostly(sound, *odd)
 
     def card(self, host: str) -> list[dict]:
-        site = {"tag": "a", "line": self.one(host, host.upper(), "Website", None), "href": f"https://{host}/"}
+        name = self.one(*NAMES, f"The {host.partition('.')[0]} Room")
         elements = [
-            {"tag": "h3", "line": self.dirty(self.one(*NAMES, f"The {host.partition('.')[0]} Room"))},
+            {"tag": "h3", "line": self.dirty(name)},
             {"tag": "p", "line": self.dirty(self.address_line(), 0.02)},
             *({"tag": "p", "line": part} for part in self.one(*PHONES, "Open").split("-")),
             {"tag": "a", "line": self.one("Directions", None), "href": self.dirty(self.link())},
-            site,
+            {"tag": "a", "line": self.dirty(self.one(host, "Website")), "href": f"https://{host}/"},
             {"tag": self.one("a", "button", "a", "p"), "line": self.dirty("Get Directions", 0)},
         ]
         return [element for element in elements if self.random() < 0.85]
 
     def finder_elements(self) -> list[dict]:
+        """Two long frames and many short ones. Positions have gaps in odd captures only."""
         frames = {(1, 1): 400, (2, 0): 330}
-        frames |= {(self.randint(3, 30), self.randrange(3)): self.randint(1, 25) for _ in range(60)}
+        for _ in range(60):
+            frames[self.randint(3, 30), self.randrange(3)] = self.randint(1, 25)
         rows = []
         for (capture_id, frame_no), cards in frames.items():
             hosts = [f"shop{n}.example{'.com' * (n % 3)}" for n in range(cards)]
@@ -246,12 +279,14 @@ class Draw(random.Random):
         return rows
 
     def detail_panels(self, elements: list[dict]) -> list[dict]:
-        clicked = [e for e in elements if "Directions" in (e["line"] or "") and self.random() < 0.2]
-        return [
-            {**element, "marker_pos": element["pos"], "panel_no": 2 * n, "html": self.html(n)}
-            for element in clicked
-            for n in range(self.one(1, 2, 4, 24))
-        ]
+        """Some cards have a long row of empty panels, so that the last places decide."""
+        rows = []
+        for element in elements:
+            if "Directions" in (element["line"] or "") and self.random() < 0.3:
+                pages = [None] * self.mostly(0, 18) + [self.html() for _ in range(self.one(1, 4))]
+                card = {**element, "marker_pos": element["pos"]}
+                rows += [{**card, "panel_no": 2 * n, "html": html} for n, html in enumerate(pages)]
+        return rows
 
     def search(self, search_id: int) -> list[dict]:
         ending = self.one("NJ dispensary", "New Jersey cannabis")
@@ -262,32 +297,24 @@ class Draw(random.Random):
             "searched_at": day(self.one(1, 40, 40, 90)),
         }
         return [
-            {**search, "layout": layout, "pos": pos, "href": self.one(self.url(), self.link(), None)}
+            {**search, "layout": layout, "pos": place**3, "href": self.search_link()}
             for layout in ("new", "classic")
-            for pos in range(1, self.one(1, 2, 3, 5, 30))
+            for place in self.sample(range(1, 40), self.one(0, 1, 2, 4, 30))
         ]
 
-    def html(self, least: int = 20) -> str | None:
-        """Tag soup. With ``least`` between 4 and 19 it is nearly empty, to use up panel places."""
-        href = self.link().replace("&", "&amp;")
-        anchors = (
-            f'<a href="{href}">', f"<A class=x HREF = '{href}'>", f"<a\nhref={href} id=1>",
-            f'<a data-href="/x" title="href=/y" href=" {href}&nbsp;" href="/z">', f'<a href="{href}>',
-            '<a href="">', "<a href>", f'<abbr href="{href}">', f'<a/href="{href}"/>',
-        )
+    def search_link(self) -> str | None:
+        return self.one(self.url(), self.dirty(self.link(), 0.3))
+
+    def html(self) -> str | None:
         pieces = (
-            *anchors, f'<a href="{self.url()}">', f'<a href="{self.choice(PATHS)}">', "</a>", "<p>",
-            "</P>", "<br/>", "<pre>", "<b>", "<h7>", "<!DOCTYPE x>", "Website", "Get Directions", " ",
-            "\n", "\xa0", "1 < 2 > 0", "<é>", "&amp;lt;", "&nbsp;", "&copy;&middot;&quot;&#39;", "&eacute;",
-            "&am<b>p;", self.choice(PHONES), "201<b>055</b>&nbsp;0199", f"<!-- {anchors[0]} -->",
-            f"<script>'{anchors[0]}<p>'</script >", "<STYLE a>2010550198</style>", "<scripted>",
-            f'<iframe src="{self.url()}">', f"<IFRAME SRC={href}>", f"<p>{self.address_line()}</p>",
+            *MARKUP,
+            *(anchor.format(self.link()) for anchor in ANCHORS),
+            self.choice(PHONES),
+            f"<p>{self.address_line()}</p>",
             f"<li>{self.choice(STREETS)}<br>{self.one('Farport', *CITIES)}, NJ<br>",
             self.one("<!--", "<script>", "<a href=/x", "<", "", "", ""),
         )
-        if self.random() < 0.06 or 4 <= least < 19:
-            return self.one(None, "")
-        return "".join(self.choices(pieces, k=self.randrange(16)))
+        return "".join(self.choices(pieces, k=self.randrange(14))) or self.one(None, "")
 
     def fetch(self, fetch_id: int) -> dict:
         moved = f"https://moved{self.randrange(25)}.example"
@@ -295,11 +322,11 @@ class Draw(random.Random):
         elsewhere = f"https://moved{self.randrange(28)}.example/" if url == moved else self.url()
         return {
             "fetch_id": fetch_id,
-            "url": self.choices((url, f" {url}", f"{url} "), (20, 1, 1))[0],
+            "url": self.mostly(url, url, f" {url}", f"{url} "),
             "host": self.dirty(self.choice(HOSTS[:4]), 0),
             "fetched_at": day(self.randrange(40) / 2 - 1e-9),
-            "status": self.one(*[200] * 12, 301, 399, 400, 403, 429, 500, None),
+            "status": self.mostly(self.mostly(200, 301, 399, 400), 403, 429, 500, None),
             "final_url": self.one(url, self.dirty(elsewhere, 0.2), elsewhere),
             "elapsed_ms": self.one(self.randrange(13_000), self.randrange(500), 12_000, None),
-            "html": self.choices((self.html(), "<h1>For sale</h1>"), (12, 1))[0],
+            "html": self.mostly(self.html(), "<h1>For sale</h1>", self.html()),
         }

@@ -34,6 +34,8 @@ def test_one_jobs_output_can_be_the_next_ones_input(spark, main, tmp_path):
     out_dir = str(tmp_path / "out")
     main(["listings_dedupe", data_dir, out_dir])
     deduped = current_report(spark, out_dir, "listings_dedupe")["stages"]["result"]["path"]
-    main(["listings_standardize", data_dir, out_dir, f"--table=listings={deduped}", "--set=state=PA"])
+    main(
+        ["listings_standardize", data_dir, out_dir, f"--table=listings={deduped}", "--set=state=PA"]
+    )
     result = current_table(spark, out_dir, "listings_standardize", "result")
     assert tuples(result.select("listing_id", "state", "zip")) == [(1, "PA", "07304")]

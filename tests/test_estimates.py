@@ -23,7 +23,11 @@ def crowded_dir(spark, tmp_path_factory):
             for n in range(90_000)
         ],
         site_fetches=[
-            {"fetch_id": n, "fetched_at": day(1), "elapsed_ms": n * n % 99_991} for n in range(90_000)
+            {
+                "fetch_id": n,
+                "fetched_at": day(1),
+                "elapsed_ms": n * n % 99_991,
+            } for n in range(90_000)
         ],
     )
 
@@ -40,7 +44,8 @@ def test_host_reach(spark, data_dir):
         SELECT
             regexp_extract(lower(href), '^(?:https?://)?([^/?#]*)', 1) AS host,
             coalesce(strftime(searched_at, '%Y-%m'), 'ALL') AS period,
-            count(DISTINCT lower(regexp_replace(query_text, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))) AS queries,
+            count(DISTINCT lower(regexp_replace(query_text, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')))
+                AS queries,
             count(DISTINCT href) AS urls
         FROM search_hits
         WHERE href LIKE 'http%'
@@ -87,7 +92,9 @@ def test_review_sample_is_even_repeatable_and_written(spark, request, tmp_path,
     sample = sorted(tuples(reports.review_sample(spark, data_dir, str(tmp_path))))
     for city, ids in cities.items():
         drawn = min(5, len(ids))
-        assert [row[2:] for row in sample if row[1] == city] == [(len(ids), len(ids) / drawn)] * drawn
+        assert [
+            row[2:] for row in sample if row[1] == city
+        ] == [(len(ids), len(ids) / drawn)] * drawn
     places = [(cities[city].index(shop) + 0.5) / size for shop, city, size, _ in sample if size > 5]
     assert abs(sum(places) / len(places) - 0.5) <= 1.2 / math.sqrt(len(places))
 

@@ -25,7 +25,9 @@ class MadeUpSite(urllib.request.BaseHandler):
         if request.selector not in SITE:
             raise TimeoutError
         status, header, body = SITE[request.selector]
-        response = addinfourl(io.BytesIO(body), message_from_string(header), request.full_url, status)
+        response = addinfourl(
+            io.BytesIO(body), message_from_string(header), request.full_url, status
+        )
         response.msg = "made up"
         return response
 
@@ -53,7 +55,11 @@ def test_hosts_get_their_pause_and_the_crawl_moves_on(spark, tmp_path):
     spark.conf.set(f"{TABLE_SETTING}site_fetches", log_dir)
     try:
         first, second, third = (
-            dicts(crawl.polite_site_fetch(spark, data_dir, log_dir=log_dir, pause=0.2, slots=3, get=get))
+            dicts(
+                crawl.polite_site_fetch(
+                    spark, data_dir, log_dir=log_dir, pause=0.2, slots=3, get=get
+                )
+            )
             for _ in range(3)
         )
         found_at = tuples(crawl.site_crawl(spark, data_dir).select("found_at"))

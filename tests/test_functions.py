@@ -72,7 +72,7 @@ def test_url_forms(check):
             "a.ex/": "https://a.ex/ https://a.ex/ https://a.ex a.ex a.ex",
             "https://a.ex/x/;p?q#f": "https://a.ex/x https://a.ex/x/ https://a.ex a.ex a.ex",
             "HTTP://WWW.A?/x": "http://WWW.A http://WWW.A http://WWW.A www.a a",
-            "u@a:80/b;c/d": "https://u@a:80/b;c/d https://u@a:80/b;c/d https://u@a:80 u@a:80 u@a:80",
+            "u@a:8/b;c/d": "https://u@a:8/b;c/d https://u@a:8/b;c/d https://u@a:8 u@a:8 u@a:8",
         },
     )
 
@@ -107,7 +107,12 @@ def test_address_parts(check):
     check(
         F.array(*addresses.address_parts("value").values()),
         {
-            "6 Elmway, Suite 15, Ashmere, NJ 07094": ["6 Elmway, Suite 15", "Ashmere", "NJ", "07094"],
+            "6 Elmway, Suite 15, Ashmere, NJ 07094": [
+                "6 Elmway, Suite 15",
+                "Ashmere",
+                "NJ",
+                "07094",
+            ],
             "6 Elmway , Mt. Dell ,NJ, USA": ["6 Elmway", "Mt. Dell", "NJ", None],
             "6 Elmway, São Vale, NJ": [None] * 4,
         },
@@ -120,7 +125,11 @@ def test_the_state_is_a_parameter(check):
 
 
 def test_strict_addresses_need_a_digit_past_the_first_place(check):
-    lines = {"12 Main St, Ash, NJ": True, "1 Main St, Ash, NJ": False, "12 Main, Ash, NJ, US": False}
+    lines = {
+        "12 Main St, Ash, NJ": True,
+        "1 Main St, Ash, NJ": False,
+        "12 Main, Ash, NJ, US": False,
+    }
     check(addresses.is_strict_address(F.col("value")), lines)
 
 
@@ -145,7 +154,10 @@ def test_links(check):
     check(
         markup.links("value"),
         {
-            "<A data-href=x\nHREF = '/a?b&amp;c' href=/second><a href=/bare id=1>": ["/a?b&c", "/bare"],
+            "<A data-href=x\nHREF = '/a?b&amp;c' href=/second><a href=/bare id=1>": [
+                "/a?b&c",
+                "/bare",
+            ],
             '<a href=" "><a href="/open><abbr href="/x"><!--<a href="/y">-->': [],
             None: None,
         },
@@ -153,7 +165,9 @@ def test_links(check):
 
 
 def test_text_lines(check):
-    lines = {"<h1>Fern\nHall</h1>12 <b>El</b>m<BR/> <p>&nbsp;</p>end": ["Fern Hall", "12 Elm", "end"]}
+    lines = {
+        "<h1>Fern\nHall</h1>12 <b>El</b>m<BR/> <p>&nbsp;</p>end": ["Fern Hall", "12 Elm", "end"]
+    }
     check(markup.text_lines("value"), lines)
 
 
@@ -195,10 +209,15 @@ def test_json_values_keep_their_spelling(check):
     check(
         F.transform(records.json_records("value"), values),
         {
-            '[{"a": 7304.0, "b": 1E3, "c": true, "d": null}, {}]': [["7304.0", "1E3", "true", None], []],
+            '[{"a": 7304.0, "b": 1E3, "c": true, "d": null}, {}]': [
+                ["7304.0", "1E3", "true", None],
+                [],
+            ],
             json.dumps([{"a": "[1]", "b": [1], "c": 'é"\\'}]): [["[1]", None, 'é"\\']],
             "[]": [],
-            **dict.fromkeys(['[{"a": 1}', "[{}] x", "[1]", "[null]", "{}", "[{'a': 1}]", '["{}"]', ""]),
+            **dict.fromkeys(
+                ['[{"a": 1}', "[{}] x", "[1]", "[null]", "{}", "[{'a': 1}]", '["{}"]', ""]
+            ),
         },
     )
 
@@ -212,7 +231,9 @@ def test_array_positions(check):
         return [items[start:end] for start, end in zip(ends, ends[1:]) if end > start]
 
     def nearest(items):
-        return [max((n for n in range(place) if items[n]), default=-1) for place in range(len(items))]
+        return [
+            max((n for n in range(place) if items[n]), default=-1) for place in range(len(items))
+        ]
 
     for expression, plain in ((arrays.cut_after, pieces), (arrays.nearest_earlier, nearest)):
         cases = [(items, plain(items)) for items in lists]

@@ -33,8 +33,21 @@ def link(href):
 
 def test_cards_take_their_first_site_and_their_last_or_written_phone(spark, page):
     data_dir = page(
-        *("Website", "Fern Hall", "12 Elm St, Ashmere, NJ", "Call (201)", None, "-", "055", "0100 now"),
-        *(link("https://friends.example/f"), link("https://fern.example"), link("https://b.example")),
+        *(
+            "Website",
+            "Fern Hall",
+            "12 Elm St, Ashmere, NJ",
+            "Call (201)",
+            None,
+            "-",
+            "055",
+            "0100 now",
+        ),
+        *(
+            link("https://friends.example/f"),
+            link("https://fern.example"),
+            link("https://b.example"),
+        ),
         MARKER,
         *("Moss", "9 Bay Rd, Dell, NJ", link("tel:1"), "201-055-0101", link("TEL:+1 (2)"), MARKER),
         *("Unclosed", "3 Oak St, Dell, NJ"),
@@ -46,7 +59,11 @@ def test_cards_take_their_first_site_and_their_last_or_written_phone(spark, page
 
 def test_line_records_look_back_any_distance_but_only_three_lines_for_a_site(spark, page):
     data_dir = page(
-        *(link("https://www.far.example/x"), link("https://near.example/"), "Fern Hall at far.example"),
+        *(
+            link("https://www.far.example/x"),
+            link("https://near.example/"),
+            "Fern Hall at far.example",
+        ),
         *["Dispensary"] * 9,
         *("12 Elm St, Ashmere, NJ", None, "a", " ", "b", "NEAR.example", "far.example"),
     )
@@ -56,7 +73,9 @@ def test_line_records_look_back_any_distance_but_only_three_lines_for_a_site(spa
 
 def test_strict_lines_give_up_on_a_name_after_three_lines(spark, page):
     addresses = [f"1{n} Elm St, Ashmere, NJ" for n in range(4)]
-    data_dir = page(link("https://a.example"), "Fern Hall", *addresses, link("https://FERN.example"))
+    data_dir = page(
+        link("https://a.example"), "Fern Hall", *addresses, link("https://FERN.example")
+    )
     found = harvest.harvest_strict_lines(spark, data_dir).select("street", "website")
     assert_same_rows(tuples(found), [(f"1{n} Elm St", "https://FERN.example") for n in range(3)])
 

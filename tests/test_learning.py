@@ -28,8 +28,12 @@ def figures(spark, folder, job):
 
 def test_a_rows_own_label_has_no_effect_on_its_score(spark):
     def scores(flipped_fold):
-        rows = [(n, n % FOLDS, [n / 90], (n > 45) != (n % FOLDS == flipped_fold)) for n in range(90)]
-        examples = spark.createDataFrame(rows, "n int, fold int, features array<double>, truth boolean")
+        rows = [
+            (n, n % FOLDS, [n / 90], (n > 45) != (n % FOLDS == flipped_fold)) for n in range(90)
+        ]
+        examples = spark.createDataFrame(
+            rows, "n int, fold int, features array<double>, truth boolean"
+        )
         return [row.score for row in cross_score(examples).orderBy("n").collect()]
 
     honest, tampered = scores(None), scores(0)
@@ -39,7 +43,9 @@ def test_a_rows_own_label_has_no_effect_on_its_score(spark):
 
 def test_the_learned_website_choice_beats_the_fixed_rule(spark, sample_dir, tmp_path):
     right, offered = defaultdict(set), defaultdict(set)
-    for shop, ending in product(stated(sample_dir, "clean_curated"), ["nj dispensary", "new jersey cannabis"]):
+    for shop, ending in product(
+        stated(sample_dir, "clean_curated"), ["nj dispensary", "new jersey cannabis"]
+    ):
         if shop["name"] and shop["website"]:
             query = " ".join(filter(None, [shop["name"], shop["city"], ending])).lower()
             right[query].add(domain(shop["website"]))
@@ -62,15 +68,21 @@ def test_the_learned_website_choice_beats_the_fixed_rule(spark, sample_dir, tmp_
 def test_pair_scores_are_accurate_and_do_not_depend_on_the_side(spark, sample_dir, tmp_path):
     tables = Tables(spark, sample_dir)
     pairs = dicts(tables["reviewed_pairs"])
-    scores = dict(tuples(learned.learned_pair_match(spark, sample_dir, str(tmp_path)).drop("predicted")))
+    scores = dict(
+        tuples(learned.learned_pair_match(spark, sample_dir, str(tmp_path)).drop("predicted"))
+    )
     for verdict in (True, False):
-        judged = [p["pair_id"] for p in pairs if p["same_shop"] is verdict and p["pair_id"] in scores]
+        judged = [
+            p["pair_id"] for p in pairs if p["same_shop"] is verdict and p["pair_id"] in scores
+        ]
         assert mean((scores[pair] >= 0.5) == verdict for pair in judged) >= 0.8
     reported = figures(spark, tmp_path, "learned_pair_match")
     assert min(reported["precision"], reported["recall"]) >= 0.8
 
     swapped = [{**p, "left_id": p["right_id"], "right_id": p["left_id"]} for p in pairs]
-    mirror = write_tables(tmp_path / "in", reviewed_pairs=swapped, listings=dicts(tables["listings"]))
+    mirror = write_tables(
+        tmp_path / "in", reviewed_pairs=swapped, listings=dicts(tables["listings"])
+    )
     mirrored = dict(tuples(learned.learned_pair_match(spark, mirror).drop("predicted")))
     assert mirrored == pytest.approx(scores, abs=1e-5)
 
@@ -88,11 +100,15 @@ def test_bad_names_outscore_good_ones(spark, sample_dir, tmp_path):
         """,
     )
     scored = tuples(learned.learned_bad_names(spark, sample_dir, str(tmp_path)))
-    assert_same_rows([row[:2] for row in scored], [tuple(row.values()) for row in labels.to_pylist()])
+    assert_same_rows(
+        [row[:2] for row in scored], [tuple(row.values()) for row in labels.to_pylist()]
+    )
     bad, good = ([score for _, known, score in scored if known is label] for label in (True, False))
     area = mean((b > g) + (b == g) / 2 for b, g in product(bad, good))
     assert area >= 0.8
-    assert figures(spark, tmp_path, "learned_bad_names")["area_under_roc"] == pytest.approx(area, abs=0.01)
+    assert figures(
+        spark, tmp_path, "learned_bad_names"
+    )["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
 def test_menu_platforms_are_recognised_without_their_addresses(spark, sample_dir, tmp_path):
@@ -105,12 +121,15 @@ def test_menu_platforms_are_recognised_without_their_addresses(spark, sample_dir
         LEFT JOIN host_rules ON rule_id = page_rule
         WHERE html != '' AND NOT EXISTS (
             FROM host_rules
-            WHERE list_name = 'platform' AND contains(lower(split_part(final_url, '/', 3)), fragment)
+            WHERE list_name = 'platform'
+                AND contains(lower(split_part(final_url, '/', 3)), fragment)
         )
         """,
     )
     pages = tuples(learned.learned_menu_platform(spark, sample_dir, str(tmp_path)))
-    assert_same_rows([row[:2] for row in pages], [tuple(row.values()) for row in labels.to_pylist()])
+    assert_same_rows(
+        [row[:2] for row in pages], [tuple(row.values()) for row in labels.to_pylist()]
+    )
     assert mean(known == predicted for _, known, predicted, _ in pages if known) >= 0.7
     reported = figures(spark, tmp_path, "learned_menu_platform")["accuracy"]
     assert set(reported) == {known for _, known, _, _ in pages if known}
@@ -119,14 +138,24 @@ def test_menu_platforms_are_recognised_without_their_addresses(spark, sample_dir
 def test_without_labels_the_models_stay_undecided(spark, tmp_path):
     tables = awkward_tables(seed=1)
     ids = [row["listing_id"] for row in tables["listings"]]
-    tables["reviewed_pairs"] = [{"pair_id": n, "left_id": ids[0], "right_id": n} for n in [*ids, 77_777]]
+    tables["reviewed_pairs"] = [
+        {"pair_id": n, "left_id": ids[0], "right_id": n} for n in [*ids, 77_777]
+    ]
     tables["host_rules"] = [rule for rule in tables["host_rules"] if not rule["platform"]]
     data_dir = write_tables(tmp_path, **{**tables, "curated_listings": []})
 
-    assert_same_rows(tuples(learned.learned_pair_match(spark, data_dir)), [(n, 0.5, True) for n in ids])
+    assert_same_rows(
+        tuples(learned.learned_pair_match(spark, data_dir)), [(n, 0.5, True) for n in ids]
+    )
     assert {row[1:] for row in tuples(learned.learned_bad_names(spark, data_dir))} == {(None, 0.5)}
-    assert {row[1:] for row in tuples(learned.learned_menu_platform(spark, data_dir))} == {(None,) * 3}
-    best = [(c["query_key"], c["url"], 0.5) for c in stated(data_dir, "search_candidates") if c["is_best"]]
+    assert {
+        row[1:] for row in tuples(learned.learned_menu_platform(spark, data_dir))
+    } == {(None,) * 3}
+    best = [
+        (c["query_key"], c["url"], 0.5)
+        for c in stated(data_dir, "search_candidates")
+        if c["is_best"]
+    ]
     assert_same_rows(tuples(learned.learned_website_choice(spark, data_dir)), best)
 
 
@@ -151,8 +180,12 @@ def test_nearest_shops_equal_a_comparison_of_all_pairs(spark):
     shops = {n: sorted(draw.sample(list(weights), draw.randint(1, 5))) for n in range(120)}
     expected = []
     for shop, traits in shops.items():
-        common = {other: [t for t in traits if t in shops[other]] for other in shops if other != shop}
-        ranked = sorted((-sum(map(weights.get, shared)), other) for other, shared in common.items() if shared)
+        common = {
+            other: [t for t in traits if t in shops[other]] for other in shops if other != shop
+        }
+        ranked = sorted(
+            (-sum(map(weights.get, shared)), other) for other, shared in common.items() if shared
+        )
         expected += [
             (shop, rank, other, -distance / sum(map(weights.get, traits)), ", ".join(common[other]))
             for rank, (distance, other) in enumerate(ranked[:5], start=1)
@@ -170,12 +203,21 @@ def test_similar_shops_share_rare_words(spark, tmp_path):
     fetch = {"fetched_at": day(1), "status": 200, "html": "<p>Rooftop&nbsp;lounge</p>"}
     data_dir = write_tables(
         tmp_path,
-        listings=[dict(zip(("listing_id", "name", "city", "website"), (n, *s))) for n, s in enumerate(shops)],
-        site_fetches=[{**fetch, "fetch_id": n, "url": f"https://{'ab'[n]}.example"} for n in (0, 1)],
+        listings=[
+            dict(zip(("listing_id", "name", "city", "website"), (n, *s)))
+            for n, s in enumerate(shops)
+        ],
+        site_fetches=[
+            {**fetch, "fetch_id": n, "url": f"https://{'ab'[n]}.example"} for n in (0, 1)
+        ],
+    )
+    nearest = learned.similar_shops(spark, data_dir, count=1).select(
+        "listing_id", "similar_id", "shared_traits"
     )
-    nearest = learned.similar_shops(spark, data_dir, count=1).select("listing_id", "similar_id", "shared_traits")
     words = "site:lounge, site:rooftop"
-    assert_same_rows(tuples(nearest), [(0, 1, words), (1, 0, words), (2, 0, "city:dell"), (3, 0, "city:dell")])
+    assert_same_rows(
+        tuples(nearest), [(0, 1, words), (1, 0, words), (2, 0, "city:dell"), (3, 0, "city:dell")]
+    )
 
 
 def test_model_answers_count_only_if_the_evidence_bears_them_out(spark, tmp_path):
@@ -198,11 +240,26 @@ def test_model_answers_count_only_if_the_evidence_bears_them_out(spark, tmp_path
             for n, name in enumerate(answers)
         ],
         search_hits=[
-            {**hit, "search_id": n, "query_text": f"{name} NJ dispensary"} for n, name in enumerate(answers)
+            {
+                **hit,
+                "search_id": n,
+                "query_text": f"{name} NJ dispensary",
+            } for n, name in enumerate(answers)
         ],
         site_fetches=[
-            {"fetch_id": 1, "url": "https://site.example", "fetched_at": day(1), "status": 200, "html": spelled}
+            {
+                "fetch_id": 1,
+                "url": "https://site.example",
+                "fetched_at": day(1),
+                "status": 200,
+                "html": spelled,
+            }
         ],
     )
-    expected = [(0, "https://fern.example/", None), (1, None, None), (2, None, "(201) 055-0100"), (3, None, None)]
+    expected = [
+        (0, "https://fern.example/", None),
+        (1, None, None),
+        (2, None, "(201) 055-0100"),
+        (3, None, None),
+    ]
     assert_same_rows(tuples(learned.model_contact_extraction(spark, data_dir, model)), expected)

@@ -33,17 +33,26 @@ def by_group(rows):
 
 def test_first_and_last_per_key_keep_rows_whole(spark):
     rows = spark.createDataFrame(
-        [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, "z")], "key string, n int, v string"
+        [
+            ("a", 2, "x"),
+            ("a", 1, None),
+            (None, 3, "y"),
+            (None, 4, "z"),
+        ], "key string, n int, v string"
     )
     first = keyed.first_per_key(rows, ["key"], ["n"], copies=F.count("*"))
     assert_same_rows(tuples(first), [("a", 1, None, 2), (None, 3, "y", 2)])
-    assert_same_rows(tuples(keyed.last_per_key(rows, ["key"], ["n"])), [("a", 2, "x"), (None, 4, "z")])
+    assert_same_rows(
+        tuples(keyed.last_per_key(rows, ["key"], ["n"])), [("a", 2, "x"), (None, 4, "z")]
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_is_a_plain_join(spark, how):
     rows = spark.createDataFrame(list(product([1, 2, None], repeat=2)) * 2, "a int, b int")
-    table = spark.createDataFrame([(1, 1, "x"), (None, 1, "y"), (2, None, "z")], "a int, b int, v string")
+    table = spark.createDataFrame(
+        [(1, 1, "x"), (None, 1, "y"), (2, None, "z")], "a int, b int, v string"
+    )
     expected = rows.join(table, ["a", "b"], how)
     assert_same_rows(tuples(keyed.lookup(rows, table, ["a", "b"], how)), tuples(expected))
 
@@ -60,7 +69,9 @@ def test_with_previous_crosses_chunks(spark, placed):
     chunk = ordered.position_chunk("position")
     linked = ordered.with_previous(rows, ["name"], ["position"], chunk, F.col("position"))
     expected = [
-        (*row, before[1]) for group in by_group(placed) for before, row in zip([(0, None), *group], group)
+        (*row, before[1]) for group in by_group(placed) for before, row in zip(
+            [(0, None), *group], group
+        )
     ]
     assert_same_rows(tuples(linked), expected)
 
@@ -77,7 +88,11 @@ def test_join_containing(spark, draw, letters):
         spark.createDataFrame(needles, "page int, needle string"),
         ["page"],
     )
-    expected = [(*text, n) for text, (page, n) in product(texts, needles) if page == text[0] and n in text[1]]
+    expected = [
+        (*text, n)
+        for text, (page, n) in product(texts, needles)
+        if page == text[0] and n in text[1]
+    ]
     assert_same_rows(tuples(found.distinct()), expected)
 
 
@@ -119,7 +134,9 @@ def word_sets(spark, draw):
         [" ".join(sorted(draw.sample("abcdefghijklm", draw.randrange(13)))) for _ in range(120)]
         for _ in range(2)
     ]
-    pairs = [(*texts, *(set(text.split()) for text in texts)) for texts in product(*map(set, sides))]
+    pairs = [
+        (*texts, *(set(text.split()) for text in texts)) for texts in product(*map(set, sides))
+    ]
     return *(spark.createDataFrame(zip(side), "text string") for side in sides), pairs
 
 
@@ -127,7 +144,11 @@ def word_sets(spark, draw):
 def test_similar_texts(word_sets, crowd):
     left, right, pairs = word_sets
     expected = [
-        (a, b, len(x & y) / len(x | y)) for a, b, x, y in pairs if a != b and 5 * len(x & y) >= 4 * len(x | y)
+        (
+            a,
+            b,
+            len(x & y) / len(x | y),
+        ) for a, b, x, y in pairs if a != b and 5 * len(x & y) >= 4 * len(x | y)
     ]
     assert_same_rows(tuples(similar_texts(left, right, words, 0.8, crowd)), expected)
 
@@ -142,9 +163,13 @@ def test_contained_texts(word_sets, crowd):
 def test_connected_components_of_a_path_a_star_and_a_ring(spark, draw):
     path = draw.sample(range(300), 300)
     edges = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(900, 1000)), (-1, -2), (-2, -1)]
-    labels = graphs.connected_components(spark.createDataFrame([*edges, (5000, 5000)], "a long, b long"))
+    labels = graphs.connected_components(
+        spark.createDataFrame([*edges, (5000, 5000)], "a long, b long")
+    )
     found = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert_same_rows(tuples(found.drop("component")), [(0, 299, 300), (900, 1000, 101), (-2, -1, 2)])
+    assert_same_rows(
+        tuples(found.drop("component")), [(0, 299, 300), (900, 1000, 101), (-2, -1, 2)]
+    )
 
 
 def test_follow_to_end_tells_long_chains_from_loops(spark):

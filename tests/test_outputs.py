@@ -130,7 +130,12 @@ def test_csv_files_become_a_listing_and_unreadable_ones_are_set_aside(spark, tmp
 def test_frame_reports_and_snapshots(spark, tmp_path, out_dir):
     def frame(capture_id, frame_no, shops):
         texts = [text for n in range(shops) for text in (f"Shop {n}", f"1{n} Elm St, Dell, NJ")]
-        place = {"capture_id": capture_id, "frame_no": frame_no, "tag": "a", "href": "http://a.example"}
+        place = {
+            "capture_id": capture_id,
+            "frame_no": frame_no,
+            "tag": "a",
+            "href": "http://a.example",
+        }
         return [{**place, "pos": pos, "line": line} for pos, line in enumerate(texts)]
 
     elements = frame(1, 0, 10) + frame(1, 1, 2) + frame(2, 0, 9) + frame(2, 1, 1)
@@ -151,7 +156,9 @@ def test_search_jobs_write_their_queries_and_count_their_verdicts(spark, awkward
     written = tuples(current_table(spark, out_dir, "search_worklist", "next_queries"))
     assert_same_rows(written, {(row["next_query"],) for row in worklist if row["next_query"]})
 
-    verdicts = Counter(row["verdict"] for row in dicts(search.search_accuracy(spark, awkward_dir, out_dir)))
+    verdicts = Counter(
+        row["verdict"] for row in dicts(search.search_accuracy(spark, awkward_dir, out_dir))
+    )
     counts = current_report(spark, out_dir, "search_accuracy")["figures"]["verdicts"]
     assert Counter(counts) == verdicts + Counter(rows=verdicts.total())
 

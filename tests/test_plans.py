@@ -56,7 +56,11 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_a_lookup(spark, hot_key):
 
 def test_one_long_frame_is_spread_over_bounded_chunks(spark):
     elements = spark.range(100_000).selectExpr(
-        "1 AS capture_id", "0 AS frame_no", "greatest(id, 33333) AS pos", "'x' AS line", "'' AS href"
+        "1 AS capture_id",
+        "0 AS frame_no",
+        "greatest(id, 33333) AS pos",
+        "'x' AS line",
+        "'' AS href",
     )
     sizes = [row[0] for row in frame_chunks(elements).select(F.size("elements")).collect()]
     assert sum(sizes) == 100_000 - 33_333 and max(sizes) == 8192

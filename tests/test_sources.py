@@ -28,7 +28,7 @@ def test_a_stopped_run_is_taken_up_and_leaves_the_earlier_output_readable(spark,
     with Run("job", tables, out_dir) as run:
         run.table("first", lambda: spark.range(1))
     with pytest.raises(Exception, match="is not true"), Run("job", tables, out_dir) as run:
-        run.table("first", lambda: spark.range(5), {"odd": F.col("id") % 2 == 1})
+        run.table("first", lambda: spark.range(5), {"odd": "id % 2 = 1"})
         run.table("second", lambda: failing(spark.range(9)))
     assert current_table(spark, out_dir, "job", "first").count() == 1
 
@@ -54,7 +54,12 @@ def test_keyed_table_follows_its_loads(spark, tmp_path, compact_after):
         return spark.createDataFrame(pairs, "key int, value string")
 
     table = KeyedTable(spark, str(tmp_path), ["key"], rows().schema, compact_after)
-    versions = [[(1, "a"), (2, "b")], [(1, None), (2, "b"), (3, "c")], [(3, "c")], [(2, "d"), (3, "c")]]
+    versions = [
+        [(1, "a"), (2, "b")],
+        [(1, None), (2, "b"), (3, "c")],
+        [(3, "c")],
+        [(2, "d"), (3, "c")],
+    ]
     for number, content in enumerate(versions):
         with pytest.raises(Exception, match="is not true"):
             table.upsert(f"load{number}", lambda: failing(rows((9, "lost"))))

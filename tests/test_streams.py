@@ -46,11 +46,15 @@ def test_a_late_element_changes_splits_and_overturns_cards(spark, tmp_path):
 
     def after(lines):
         place = {"capture_id": 1, "frame_no": 0, "tag": "a"}
-        add_file(data_dir, "finder_elements", [{**place, "pos": p, "line": lines[p]} for p in lines])
+        add_file(
+            data_dir, "finder_elements", [{**place, "pos": p, "line": lines[p]} for p in lines]
+        )
         listing = streams.stream_card_harvest(spark, data_dir, str(tmp_path / "out"))
         return tuples(listing.select("marker_pos", "name"))
 
-    assert after({5: "Moss", 7: "12 Elm St, Dell, NJ", 90_000: "Get Directions"}) == [(90_000, "Moss")]
+    assert after(
+        {5: "Moss", 7: "12 Elm St, Dell, NJ", 90_000: "Get Directions"}
+    ) == [(90_000, "Moss")]
     assert after({1: "Fern", 8: "Get Directions"}) == [(8, "Fern")]
 
 
