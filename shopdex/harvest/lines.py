@@ -42,12 +42,11 @@ def line_records(
 
     The website is the frame's first link whose domain is mentioned around the address.
     """
-    line, domain = F.col("line"), urls.printed_domain("href")
     reading = Reading(
-        is_address=addresses.is_address_line(line, state),
-        is_name=(F.length(line) > 2) & ~F.lower(line).contains(HEADING_WORD),
+        is_address=addresses.is_address_line(F.col("line"), state),
+        is_name=_may_be_name(),
         is_link=is_outside_link(F.col("href"), rules, around.ban_list),
-        link_text=domain,
+        link_text=urls.printed_domain("href"),
         before=around.before,
         after=around.after,
         name_may_be_far=True,
@@ -57,6 +56,10 @@ def line_records(
     return computed_once(found, **parts).select(*ELEMENT, "name", *parts, "website")
 
 
+def _may_be_name() -> Column:
+    return (F.length("line") > 2) & ~F.lower("line").contains(HEADING_WORD)
+
+
 def _try_links(links: str) -> Column:
     def is_mentioned(link: Column) -> Column:
         return F.contains("text", link["text"]) & (link["text"] != "")
@@ -85,6 +88,27 @@ def frame_shops(
     return first_per_key(records, [*FRAME, F.lower("name"), F.lower("street")], ["pos"])
 
 
+def frames_with_shops(elements: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """The frames that have any ``frame_shops``, at a fraction of the cost of harvesting them.
+
+    A name may be any distance back, so it is enough that one comes before the last usable address.
+    """
+    parts = addresses.address_parts("line", state)
+    is_usable = addresses.is_address_line(F.col("line"), state) & F.isnotnull(
+        F.coalesce(parts["street"], parts["city"])
+    )
+    return (
+        computed_once(tidy_elements(elements), is_name=_may_be_name(), is_usable=is_usable)
+        .groupBy(*FRAME)
+        .agg(
+            F.min(F.when(F.col("is_name"), F.col("pos"))).alias("first_name"),
+            F.max(F.when(F.col("is_usable"), F.col("pos"))).alias("last_address"),
+        )
+        .where("first_name < last_address")
+        .select(*FRAME)
+    )
+
+
 def frame_yields(shops: DataFrame, elements: DataFrame, rules: HostRules) -> DataFrame:
     """The number of ``records`` and of ``external_links`` in every frame."""
     is_link = is_outside_link(F.col("href"), rules, EMBEDDED_LIST.ban_list)

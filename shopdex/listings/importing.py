@@ -7,10 +7,12 @@ from shopdex.functions import records
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.functions.dates import utc_hour
 from shopdex.functions.text import clean, strip
-from shopdex.listings.cleaning import clean_listing, first_complete
+from shopdex.listings.cleaning import accepted, clean_listing, first_complete
 from shopdex.operators.columns import computed_once
+from shopdex.operators.keyed import last_per_key, lookup
 from shopdex.operators.ordered import with_previous
 from shopdex.sources.tables import LISTING_COLUMNS
+from shopdex.sources.workspace import materialize
 
 # The names that feeds use for each listing column, most trusted first.
 FIELD_ALIASES = {
@@ -144,6 +146,26 @@ def feed_listing(resolved: DataFrame) -> DataFrame:
     )
 
 
+def current_feed_rows(pulls: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """The valid rows of each feed's newest pull that has any.
+
+    Parsing is the costly part, so older pulls are only read for feeds whose newest gave nothing.
+    """
+    order = ["pulled_at", "pull_id"]
+    log = pulls.select("feed", *order)
+
+    def valid_rows(chosen: DataFrame) -> DataFrame:
+        opened = opened_pulls(lookup(pulls, chosen, ["pull_id"], "semi"))
+        return materialize(accepted(feed_listing(feed_records(opened, state))))
+
+    newest = valid_rows(last_per_key(log, ["feed"], order))
+    served = newest.selectExpr("source AS feed").distinct()
+    older = valid_rows(lookup(log, served, ["feed"], "anti"))
+    fruitful = lookup(log, older.select("pull_id").distinct(), ["pull_id"], "semi")
+    stand_ins = lookup(older, last_per_key(fruitful, ["feed"], order), ["pull_id"], "semi")
+    return newest.unionByName(stand_ins)
+
+
 def schema_drift(opened: DataFrame) -> DataFrame:
     """The fields that a pull gained or lost against its feed's previous pull with records."""
     # The names of one pull come from a single document, so the set is no larger than that.

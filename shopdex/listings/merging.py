@@ -124,15 +124,6 @@ def fill_zips(listing: DataFrame, agreement: float = ZIP_AGREEMENT) -> DataFrame
     return completed.select(*listing.columns, "zip_filled")
 
 
-def latest_pull_rows(feed_listing: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The rows of each feed's newest pull that has any."""
-    fruitful = pulls.select("feed", "pulled_at", "pull_id").join(
-        feed_listing.select("pull_id").distinct(), "pull_id", "semi"
-    )
-    newest = last_per_key(fruitful, ["feed"], ["pulled_at", "pull_id"])
-    return lookup(feed_listing, newest.select("pull_id"), ["pull_id"], "semi")
-
-
 def merge_sources(
     curated: DataFrame, feed_rows: DataFrame, listings: DataFrame, state: str = DEFAULT_STATE
 ) -> DataFrame:

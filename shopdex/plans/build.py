@@ -8,7 +8,7 @@ from shopdex.crawl import platforms, responses, sites
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import captures, lines
 from shopdex.harvest.frames import ELEMENT
-from shopdex.harvest.inputs import FINDER_TABLES, finder_elements
+from shopdex.harvest.inputs import FINDER_TABLES
 from shopdex.listings.merging import carry_over_websites
 from shopdex.reports import progress
 from shopdex.search.candidates import query_results
@@ -54,10 +54,12 @@ def _harvest(run: Run, tables: Tables, state: str) -> DataFrame:
     """The best embedded frame of each finder's newest capture that yields anything."""
 
     def current_listing() -> DataFrame:
-        embedded = finder_elements(tables).where("frame_no >= 1")
-        shops = materialize(lines.frame_shops(embedded, tables.rules, state=state))
-        newest = captures.latest_captures(captures.having_rows(tables["finder_captures"], shops))
-        return lines.best_frame_listing(shops, newest)
+        embedded = tables["finder_elements"].where("frame_no >= 1")
+        fruitful = lines.frames_with_shops(embedded, state)
+        visits = captures.having_rows(tables["finder_captures"], fruitful)
+        newest = materialize(captures.latest_captures(visits))
+        shops = lines.frame_shops(captures.in_captures(embedded, newest), tables.rules, state=state)
+        return lines.best_frame_listing(materialize(shops), newest)
 
     return run.table("harvest", current_listing, {"with_website": "website IS NOT NULL"})
 

@@ -109,7 +109,7 @@ def guess_websites(
         guessed = run.table(
             "guesses",
             lambda: sites.enrich_with_guesses(lacking, pages, endings),
-            {"websites_guessed": F.isnotnull("guess"), "phones_filled": F.col("phone_filled")},
+            {"websites_guessed": "guess IS NOT NULL", "phones_filled": "phone_filled"},
         )
     return guessed.select("listing_id", "slug", "guess", "website", "phone")
 

@@ -138,7 +138,7 @@ def model_contact_extraction(
         return run.table(
             "contacts",
             partial(extraction.grounded_contacts, questions, answers),
-            {"websites": F.isnotnull("website"), "phones": F.isnotnull("phone")},
+            {"websites": "website IS NOT NULL", "phones": "phone IS NOT NULL"},
         )
 
 

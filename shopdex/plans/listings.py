@@ -130,10 +130,11 @@ def merged_directory(
     """
     tables = Tables(spark, data_dir)
     tables.require("curated_listings", "feed_pulls", "listings")
-    records = importing.feed_records(importing.opened_pulls(tables.spread("feed_pulls")), state)
+
+    def merged() -> DataFrame:
+        feeds = importing.current_feed_rows(tables["feed_pulls"], state)
+        return merging.merge_sources(tables["curated_listings"], feeds, tables["listings"], state)
+
     with Run("merged_directory", tables, out_dir, state=state) as run:
-        feeds = run.table("feeds", lambda: cleaning.accepted(importing.feed_listing(records)))
-        current = merging.latest_pull_rows(feeds, tables["feed_pulls"])
-        sources = tables["curated_listings"], current, tables["listings"]
         known_to = {flag: flag for flag in ("in_curated", "in_feed", "in_listings")}
-        return run.table("directory", lambda: merging.merge_sources(*sources, state), known_to)
+        return run.table("directory", merged, known_to)

@@ -1,7 +1,8 @@
 """Jobs that keep a stored table current as files arrive in an input table's folder.
 
 Each call works off what has arrived since the last call with the same ``out_dir``, and returns
-the stored table.
+the stored table. The other input tables must stay as they are; if one changes, start over with a
+new ``out_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

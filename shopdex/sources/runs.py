@@ -12,6 +12,7 @@ object stores cannot do atomically. One run of a job may write to a folder at a
 
 import json
 import logging
+import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
@@ -78,13 +79,20 @@ class Run:
         """Have ``write`` fill a new folder unless the stage is finished; return its details."""
         finished = self._attempts(name, holding=_STAGE)
         if finished:
-            details = json.loads((self.folder / finished[0] / _STAGE).read_text())
+            logger.info("%s: stage %s is finished already", self.job, name)
+            self._stages[name] = json.loads((self.folder / finished[0] / _STAGE).read_text())
         else:
-            stopped = len(self._attempts(name))
-            target = self.folder / (f"{name}.retry{stopped}" if stopped else name)
-            details = {"path": target.path, **(write(target.path) or {})}
-            (target / _STAGE).write_text(json.dumps(details))
-        self._stages[name] = details
+            logger.info("%s: running stage %s", self.job, name)
+            self._stages[name] = self._attempt(name, write)
+        return self._stages[name]
+
+    def _attempt(self, name: str, write: Callable[[str], dict | None]) -> dict:
+        """What a stopped attempt left behind is not touched; the next one gets its own folder."""
+        stopped, started = len(self._attempts(name)), time.monotonic()
+        target = self.folder / (f"{name}.retry{stopped}" if stopped else name)
+        details = {"path": target.path, **(write(target.path) or {})}
+        details["seconds"] = int(time.monotonic() - started)
+        (target / _STAGE).write_text(json.dumps(details))
         return details
 
     def has_finished(self, name: str) -> bool:

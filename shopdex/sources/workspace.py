@@ -62,13 +62,13 @@ def _scratch_root(spark: SparkSession, shared: str) -> str:
     return root.path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows to the shared folder and read them back, into another session if one is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back.
 
     This cuts the lineage, lets several consumers share one computation, and gives the optimiser
     the table's true size in place of an estimate.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

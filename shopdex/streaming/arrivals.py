@@ -20,7 +20,7 @@ def arrivals(tables: Tables, name: str, folder: str, batches: int = BACKLOG_BATC
     """A table as a stream in which the files present make up about ``batches`` batches.
 
     A table that is a folder is watched in place. One that is a single file cannot be, so it is
-    cut into deliveries under the job's ``folder`` first.
+    cut into deliveries under the job's ``folder``, once, and then read as a backlog.
     """
     table = tables[name]
     inbox = Location(tables.spark, tables.path(name))
