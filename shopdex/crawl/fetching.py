@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopdex.crawl.monitoring import TIMEOUT_SECONDS
-from shopdex.operators.ordered import number_sorted
+from shopdex.operators.ordered import number_all
 from shopdex.sources.tables import SCHEMAS
 from shopdex.sources.web import Answer, http_get
 
@@ -35,7 +35,7 @@ def in_waves(queue: DataFrame, last_fetch_id: int, slots: int = SLOTS_PER_WAVE)
     A host's pages can only be fetched one after another. Waves keep a host with a long queue from
     making one endless task whose work would be lost with its executor.
     """
-    return number_sorted(queue, [], ["host_slot", "page_key"], "fetch_id").withColumns(
+    return number_all(queue, ["host_slot", "page_key"], "fetch_id").withColumns(
         {
             "fetch_id": F.col("fetch_id") + last_fetch_id,
             "wave": F.floor((F.col("host_slot") - 1) / slots),

@@ -1,9 +1,11 @@
-"""Positions within an ordered array. Each expression takes time linear in the array's length.
+"""Ordered arrays. Each expression takes time linear in the array's length.
 
-``items`` must be a stored column, not an expression: a lambda would evaluate it for every item.
+Where ``items`` has to be a column's name, that is because a lambda reads it, and would evaluate an
+expression again for every item.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ from shopdex.functions import ColumnOrName
 Test = Callable[[Column], Column]
 
 
+def literal_longs(values: Iterable[int]) -> Column:
+    """A literal array. As JSON it reaches the JVM in one call; ``lit`` takes one for each item."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
 def first_where(items: ColumnOrName, test: Test) -> Column:
     """The first item that passes the test, else null."""
     return F.get(F.filter(items, test), 0)

@@ -55,7 +55,8 @@ def card_pieces(chunks: DataFrame) -> DataFrame:
             first("line", "is_address").alias("address_line"),
             F.get(F.array_compact("piece.website"), 0).alias("website"),
             F.try_element_at(F.array_compact("piece.tel"), F.lit(-1)).alias("tel"),
-            F.slice("lines", 1, 2).alias("opening"),
+            F.get("lines", 0).alias("first_line"),
+            F.get("lines", 1).alias("second_line"),
             F.size("lines").cast("long").alias("line_count"),
             F.when(F.size("lines") > 0, F.array_join("lines", " ")).alias("text"),
         )
@@ -66,40 +67,39 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     """Make cards of ``card_pieces``. Only a chunk's first and last piece can be incomplete."""
     is_whole = (F.col("piece_no") > 0) & F.isnotnull("marker_pos")
     whole = pieces.where(is_whole).drop("chunk", "piece_no")
-    return whole.unionByName(_stitch(pieces.where(~is_whole))).select(
-        *CARD,
-        "line_count",
-        "name",
-        "address_line",
-        "website",
-        F.get("opening", 0).alias("first_line"),
-        F.get("opening", 1).alias("second_line"),
-        F.coalesce(phones.dial_string("tel"), phones.first_written_phone("text")).alias("phone"),
-    )
+    cards = whole.unionByName(_stitch(pieces.where(~is_whole)))
+    phone = F.coalesce(phones.dial_string("tel"), phones.first_written_phone("text"))
+    return cards.withColumn("phone", phone).drop("tel", "text")
 
 
 def _stitch(pieces: DataFrame) -> DataFrame:
     """Merge the pieces at the ends of chunks, each with those up to the next marker.
 
-    A frame that lost its markers is one giant card, so a piece brings along no more of its text
-    than can be part of the card's first phone number.
+    A frame that lost its markers is one giant card, so its text is not put together whole: only
+    the few characters of each piece that can be part of the card's first phone number.
     """
-
-    def in_order(column: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct("chunk", column)))[column]
-
     from_the_end = Window.partitionBy(*FRAME).orderBy(F.desc("chunk"), F.desc("piece_no"))
+    earlier = Window.partitionBy(*CARD).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.zeroifnull(F.sum("line_count").over(earlier))
+    phones_before = F.count(phones.first_written_phone("text")).over(earlier)
+    in_card = {
+        "second_line": F.when(lines_before == 1, F.col("first_line")).when(
+            lines_before == 0, F.col("second_line")
+        ),
+        "text": F.when(phones_before == 0, F.struct("chunk", "text")),
+    }
+    firsts = ("name", "address_line", "website", "first_line", "second_line")
     return (
         pieces.withColumn("text", phones.phone_digest("text"))
         .withColumn("marker_pos", F.min("marker_pos").over(from_the_end))
         .where("marker_pos IS NOT NULL")
+        .withColumns(in_card)
         .groupBy(*CARD)
         .agg(
-            *[first_given(column, "chunk") for column in ("name", "address_line", "website")],
+            *[first_given(column, "chunk") for column in firsts],
             last_given("tel", "chunk"),
-            F.flatten(in_order("opening")).alias("opening"),
             F.sum("line_count").alias("line_count"),
-            F.array_join(in_order("text"), " ").alias("text"),
+            F.array_join(F.sort_array(F.collect_list("text"))["text"], " ").alias("text"),
         )
     )
 

@@ -7,11 +7,13 @@ A ``chunk`` is an expression that never falls as the order rises, such as the ho
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
+from shopdex.functions.arrays import literal_longs
 from shopdex.sources.workspace import materialize
 
 POSITION_BITS = 13
@@ -22,43 +24,55 @@ def position_chunk(position: ColumnOrName) -> Column:
     return F.shiftright(position, POSITION_BITS)
 
 
-def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], chunk: Column, **amounts: Column
-) -> DataFrame:
-    """Add for each amount its total over the group through this row. ``rows`` is read twice."""
-    chunked, part = rows.withColumn("_chunk", chunk), [*group, "_chunk"]
-    by_chunk = Window.partitionBy(*group).orderBy("_chunk")
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    sums = chunked.groupBy(*part).agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
-    )
-    before = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts])
-    totals = {
-        name: F.sum(amount).over(so_far) + F.zeroifnull(f"_before.{name}")
-        for name, amount in amounts.items()
-    }
-    placed = chunked.join(sums.select(*part, before.alias("_before")), part, "left")
-    return placed.select(*rows.columns, *[total.alias(name) for name, total in totals.items()])
-
-
 def number_positions(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 without gaps, in the order of an integer that counts up."""
-    return running_totals(rows, group, [position], position_chunk(position), **{name: F.lit(1)})
+    """Number each group's rows from 1, by an integer that counts up. ``rows`` is read twice."""
+    chunked = rows.withColumn("_chunk", position_chunk(position))
+    return _number_chunked(chunked, group, [position], name)
 
 
 def number_sorted(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Like ``number_positions`` for any order.
+    """Number each group's rows from 1, in any order."""
+    return _number_chunked(_in_ranges(rows, [*group, *order]), group, order, name)
+
+
+def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1, in any order."""
+    chunked = _in_ranges(rows, order)
+    number = running_total(chunked, order, F.col("_chunk"), F.lit(1))
+    return chunked.withColumn(name, number).drop("_chunk")
+
+
+def running_total(rows: DataFrame, order: Sequence[str], chunk: Column, amount: Column) -> Column:
+    """An expression for the total of an amount over all rows through the current one.
 
-    The chunks are the partitions of a range shuffle. They are stored first, because their
-    boundaries come from a sample and would differ between the two reads.
+    The sum of each chunk is fetched right away, so chunks must count from 0 and be bounded in
+    number, like the partitions of a shuffle.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    stored = materialize(ranged)
-    return running_totals(stored, group, order, F.col("_range"), **{name: F.lit(1)}).drop("_range")
+    sums = dict(rows.groupBy(chunk).agg(F.sum(amount)).collect())
+    before = accumulate((sums.get(number, 0) for number in range(max(sums, default=0))), initial=0)
+    so_far = Window.partitionBy(chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.get(literal_longs(before), chunk) + F.sum(amount).over(so_far)
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows with their partition in a range shuffle as ``_chunk``.
+
+    They are stored, because the boundaries come from a sample and would differ between reads.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id()))
+
+
+def _number_chunked(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    part = [*group, "_chunk"]
+    through = F.sum("count").over(Window.partitionBy(*group).orderBy("_chunk"))
+    offsets = rows.groupBy(*part).count().select(*part, (through - F.col("count")).alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    numbered = rows.join(offsets, part, "left").select(*rows.columns, number.alias(name))
+    return numbered.drop("_chunk")
 
 
 def with_previous(

@@ -11,13 +11,13 @@ checked on its real tokens.
 Both sides are tables with a column ``text``, which may repeat.
 """
 
-import json
 from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopdex.functions.arrays import literal_longs
 from shopdex.operators.blocking import CROWD, candidate_pairs
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup
@@ -134,8 +134,7 @@ def _slot_ranks(texts: DataFrame) -> Column:
     found = dict(tokens.groupBy(F.pmod("token", _COUNTER_SLOTS)).count().collect())
     counts = [found.get(slot, 0) for slot in range(_COUNTER_SLOTS)]
     rank = {count: place for place, count in enumerate(sorted(set(counts)))}
-    # As JSON the array reaches the JVM in one call; as a list it would take one for each item.
-    return F.from_json(F.lit(json.dumps([rank[count] for count in counts])), "array<bigint>")
+    return literal_longs(rank[count] for count in counts)
 
 
 def _size_class(size: Column) -> Column:

@@ -4,7 +4,6 @@ Costly intermediate tables are saved as stages before the listing is touched, so
 stopped and started again with the same ``out_dir`` carries on from there.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -18,7 +17,7 @@ from shopdex.harvest.inputs import FINDER_TABLES, detail_panels, finder_elements
 from shopdex.listings.cleaning import CONTACT_COLUMNS
 from shopdex.listings.merging import carry_over_websites, fill_missing
 from shopdex.listings.websites import without_website
-from shopdex.reports import progress
+from shopdex.reports import ledger, progress
 from shopdex.search.candidates import query_results
 from shopdex.search.websites import fill_from_search
 from shopdex.sources.runs import Run
@@ -161,19 +160,18 @@ def enrich_checkpoints(
     with Run("enrich_checkpoints", tables, out_dir, saves=saves) as run:
         pages = _pages(run, tables, responses.hop_facts(rules))
         findings = run.table("findings", lambda: sites.follow_websites(websites, pages, rules))
-        batched = run.table("batches", lambda: progress.in_batches(listing))
-        batches = max(1, math.ceil(run.counts("batches")["rows"] / progress.BATCH_SIZE))
-        step = math.ceil(batches / saves)
-
-        ledgers, done = [], {"rows_done": 0, "changed_so_far": 0}
-        for first in range(1, batches + 1, step):
-            rows = batched.where(F.col("batch_no").between(first, first + step - 1))
-            save = partial(progress.save_batches, sites.apply_findings(rows, findings), done)
-            saved = run.stage(f"from_batch_{first}", save)
-            done = saved["done"]
-            ledgers.append(f"{saved['path']}/ledger")
-        run.report(**done)
-    return spark.read.schema(progress.LEDGER_SCHEMA).parquet(*ledgers)
+        batched = run.table("batches", lambda: ledger.in_batches(listing))
+
+        folders, changed = [], 0
+        for batches in ledger.batch_ranges(run.counts("batches")["rows"], saves):
+            rows = batched.where(F.col("batch_no").between(batches[0], batches[-1]))
+            enriched = sites.apply_findings(rows, findings)
+            save = partial(ledger.save_batches, enriched, batches, changed)
+            saved = run.stage(f"from_batch_{batches[0]}", save)
+            changed = saved["changed_so_far"]
+            folders.append(f"{saved['path']}/ledger")
+        run.report(rows_updated=changed)
+    return spark.read.schema(ledger.LEDGER_SCHEMA).parquet(*folders)
 
 
 def enrich_run_summary(

@@ -6,7 +6,7 @@ from shopdex.crawl.monitoring import archive_contents
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.listings import importing
 from shopdex.listings.cleaning import INCOMPLETE_REASONS
-from shopdex.operators.ordered import number_sorted
+from shopdex.operators.ordered import number_all
 from shopdex.sources.archive import add_to_archive, read_archive
 from shopdex.sources.csv_files import land_csv_files
 from shopdex.sources.runs import Run, each_value, job_folder
@@ -75,7 +75,7 @@ def listings_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
         records = _import_files(run, run.table("files", lambda: land_csv_files(spark, data_dir)))
 
         def numbered() -> DataFrame:
-            rows = number_sorted(records, [], ["file_id", "row_no"], "listing_id")
+            rows = number_all(records, ["file_id", "row_no"], "listing_id")
             return rows.select("listing_id", *LISTING_COLUMNS)
 
         return run.table("listings", numbered)

@@ -1,15 +1,12 @@
-"""What an enrichment achieved, in total and batch by batch."""
+"""What an enrichment achieved."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopdex.listings.cleaning import clean_listing
-from shopdex.operators.ordered import number_positions, position_chunk, running_totals
-
-BATCH_SIZE = 25
 
 # What each kind of enrichment reports: a label, and the condition on its rows that is counted.
 BLANKS_FILLED = {"websites_filled": "website_filled", "phones_filled": "phone_filled"}
@@ -21,11 +18,6 @@ SITES_VISITED = {
     "rows_updated": "website_changed OR phone_filled",
 }
 
-LEDGER_SCHEMA = (
-    "batch_no bigint, first_listing_id bigint, last_listing_id bigint, changed bigint, "
-    "rows_done bigint, changed_so_far bigint"
-)
-
 
 def with_baseline(listing: DataFrame) -> DataFrame:
     """Note each row's cleaned website and phone in ``before``, which enrichments pass through."""
@@ -47,36 +39,3 @@ def compare_jobs(outputs: Mapping[str, DataFrame]) -> DataFrame:
     ]
     rows = [output.agg(F.lit(job).alias("job"), *counts) for job, output in outputs.items()]
     return reduce(DataFrame.unionByName, rows)
-
-
-def in_batches(listing: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``batch_no``: consecutive batches of ``size`` rows in the order of ``listing_id``."""
-    numbered = number_positions(listing, [], "listing_id", "batch_no")
-    return numbered.withColumn("batch_no", F.expr(f"(batch_no - 1) div {int(size)} + 1"))
-
-
-def save_batches(enriched: DataFrame, done: Mapping[str, int], folder: str) -> dict:
-    """Write enriched batches as ``rows`` with their ``ledger``, and return the new totals."""
-    seen = Observation()
-    totals = F.count("*").alias("rows_done"), _changed_rows().alias("changed_so_far")
-    enriched.observe(seen, *totals).write.parquet(f"{folder}/rows")
-    stored = enriched.sparkSession.read.schema(enriched.schema).parquet(f"{folder}/rows")
-    batch_ledger(stored, done).write.parquet(f"{folder}/ledger")
-    return {"done": {name: done[name] + count for name, count in seen.get.items()}}
-
-
-def _changed_rows() -> Column:
-    return F.count_if(F.expr(SITES_VISITED["rows_updated"]))
-
-
-def batch_ledger(enriched: DataFrame, done: Mapping[str, int]) -> DataFrame:
-    """One row per batch of an enriched listing, with running totals that continue from ``done``."""
-    batches = enriched.groupBy("batch_no").agg(
-        F.min("listing_id").alias("first_listing_id"),
-        F.max("listing_id").alias("last_listing_id"),
-        _changed_rows().alias("changed"),
-        F.count("*").alias("rows"),
-    )
-    amounts = {"rows_done": F.col("rows"), "changed_so_far": F.col("changed")}
-    summed = running_totals(batches, [], ["batch_no"], position_chunk("batch_no"), **amounts)
-    return summed.withColumns({name: F.col(name) + done[name] for name in amounts}).drop("rows")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopdex.operators.ordered import number_sorted
+from shopdex.operators.ordered import number_all
 
 # Quotes are doubled, backslashes are ordinary and nothing is trimmed.
 CSV_OPTIONS = {
@@ -38,14 +38,14 @@ def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) ->
     records = reader.csv(path).select(
         "*", F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("place")
     )
-    return number_sorted(records, [], ["file_name", "place"], "row_no").select("row_no", *columns)
+    return number_all(records, ["file_name", "place"], "row_no").select("row_no", *columns)
 
 
 def land_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files below a path as rows of ``listing_files``, numbered in name order."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
     files = reader.option("pathGlobFilter", "*.[cC][sS][vV]").load(path)
-    numbers = number_sorted(files.select("path"), [], ["path"], "file_id")
+    numbers = number_all(files.select("path"), ["path"], "file_id")
     return files.join(numbers, "path").select(
         "file_id",
         F.col("path").alias("file_name"),

@@ -41,6 +41,8 @@ class Database:
             return cls(spark, url)
         if not is_single_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.field", "java.lang.System.err")
         return cls(spark, "jdbc:derby:memory:shopdex;create=true", connections=4)
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:

@@ -95,9 +95,11 @@ class KeyedTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
+        if not folders:
+            # The limit tells the optimiser that there are no rows.
+            return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.folder.path}/{name}" for name in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _without_marks(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_removed")).select(*self.schema.names)

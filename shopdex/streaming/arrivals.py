@@ -2,18 +2,20 @@
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shopdex.sources.files import Location
 from shopdex.sources.keyed_table import KeyedTable
 from shopdex.sources.tables import SCHEMAS, Tables
-from shopdex.sources.workspace import scratch_scope
+from shopdex.sources.workspace import is_single_process, scratch_scope
 
 BACKLOG_BATCHES = 3
 _BYTES_PER_DELIVERY = 256 << 10
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def arrivals(tables: Tables, name: str, folder: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
@@ -60,7 +62,26 @@ def process_arrivals(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer.option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with _fitting_state_partitions(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start with a state partition per core unless the session says otherwise.
+
+    Adaptive execution cannot merge state partitions, and each of Spark's default 200 would write
+    its own files for every batch.
+    """
+    if spark.conf.get(_PARTITIONS_SETTING, None) or not is_single_process(spark):
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS_SETTING)
 
 
 def store_changes(table: KeyedTable, changed: DataFrame, load: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shopdex.operators import graphs, keyed, ordered
 from shopdex.operators.edit_join import pairs_within_edits
 from shopdex.operators.set_join import contained_texts, similar_texts
 from shopdex.operators.substrings import join_containing
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, settings, tuples
 
 
 @pytest.fixture
@@ -61,7 +61,15 @@ def test_numbering(spark, placed):
     rows = spark.createDataFrame(placed, "name string, position long").repartition(5)
     expected = [(*row, n) for group in by_group(placed) for n, row in enumerate(group, start=1)]
     assert_same_rows(tuples(ordered.number_positions(rows, ["name"], "position", "n")), expected)
-    assert_same_rows(tuples(ordered.number_sorted(rows, ["name"], ["position"], "n")), expected)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(tuples(ordered.number_sorted(rows, ["name"], ["position"], "n")), expected)
+
+
+def test_numbering_all_rows(spark, placed):
+    rows = spark.createDataFrame(placed, "name string, position long").repartition(5)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = ordered.number_all(rows, ["name", "position"], "n")
+    assert_same_rows(tuples(numbered), [(*row, n) for n, row in enumerate(placed, start=1)])
 
 
 def test_with_previous_crosses_chunks(spark, placed):

@@ -11,7 +11,7 @@ from shopdex.crawl import responses, sites
 from shopdex.harvest import lines
 from shopdex.listings import history as listing_history
 from shopdex.plans import build, enrich, harvest, history, ingest, listings, search
-from shopdex.reports import progress
+from shopdex.reports import ledger
 from shopdex.sources import runs
 from shopdex.sources.runs import current_report, current_table
 from shopdex.sources.tables import LISTING_COLUMNS
@@ -187,14 +187,15 @@ def test_batches_are_saved_whole_and_not_done_twice(spark, sample_dir, out_dir,
         return sorted(row["listing_id"] for row in dicts(saved))
 
     all_ids = sorted(row["listing_id"] for row in stated(sample_dir, "listings_clean"))
-    ledger = progress.batch_ledger
-    monkeypatch.setattr(progress, "batch_ledger", stop_at_call(2, ledger))
+    # This stops the second save after its rows are written and before its ledger is.
+    summing = ledger.running_total
+    monkeypatch.setattr(ledger, "running_total", stop_at_call(2, summing))
     with pytest.raises(Stopped):
         enrich.enrich_checkpoints(spark, sample_dir, out_dir)
     so_far = saved_ids()
     assert so_far == all_ids[: len(so_far)] != all_ids and len(so_far) % 25 == 0
 
-    monkeypatch.setattr(progress, "batch_ledger", stop_at_call(enrich.SAVES_PER_RUN, ledger))
+    monkeypatch.setattr(ledger, "running_total", stop_at_call(enrich.SAVES_PER_RUN, summing))
     resumed = enrich.enrich_checkpoints(spark, sample_dir, out_dir)
     assert_matches_statement(resumed, sample_dir, "enrich_checkpoints")
     assert saved_ids() == all_ids

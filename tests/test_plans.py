@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from shopdex.harvest.frames import frame_chunks
 from shopdex.harvest.surroundings import Reading, read_chunks
 from shopdex.operators.keyed import lookup
 from shopdex.sources.tables import Tables
+from tests.support import settings
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,18 +22,6 @@ AS_ON_A_CLUSTER = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def plan_of(capsys):
     def plan_of(rows, mode="simple"):
