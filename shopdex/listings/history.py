@@ -86,6 +86,27 @@ def shop_lifetimes(saved: DataFrame) -> DataFrame:
     return ended.select("city", "first_seen", F.col("next_at").alias("left_at"))
 
 
+def in_loads(saved: DataFrame, loads: int) -> dict[str, DataFrame]:
+    """All rows, cut into equally long periods of ``saved_at``, oldest first.
+
+    A load's name holds a checksum of the row ids. If rows land after a stop, the loads therefore
+    get new names, and none is mistaken for one that is stored already.
+    """
+    moment = F.unix_micros("saved_at")
+    extent = saved.agg(F.min(moment), F.max(moment), F.hex(F.bit_xor(F.xxhash64("row_id"))))
+    first, last, checksum = extent.first()
+    if first is None:
+        return {}
+    length = (last - first) // loads + 1
+
+    def period(start: int) -> DataFrame:
+        bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + length - 1))
+        return saved.where(F.col("saved_at").between(*bounds))
+
+    starts = enumerate(range(first, last + 1, length), start=1)
+    return {f"{checksum}.{number}": period(start) for number, start in starts}
+
+
 def shop_states(saved: DataFrame) -> DataFrame:
     """Each named row as the state of a shop seen only there; ``active`` is not yet known.
 

@@ -34,6 +34,8 @@ PORTAL_LIMIT = 5000
 
 UNREADABLE_REASONS = ("no_body", "open_quote")
 
+_PULL_COLUMNS = ("pull_id", "feed", "json_status", "csv_status", "record_count")
+
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that cannot be read, each with the ``reason``."""
@@ -69,7 +71,7 @@ def _field(name: Column | str) -> Column:
     return records.field("backwards", "values", name)
 
 
-def opened_pulls(pulls: DataFrame) -> DataFrame:
+def _opened(pulls: DataFrame) -> DataFrame:
     """Each pull with the ``form`` that could be read, JSON before CSV, and its raw ``records``."""
     as_json = F.when(F.col("json_status") == 200, records.json_records("json_body"))
     needs_csv = F.isnull("objects") & (F.col("csv_status") == 200)
@@ -86,22 +88,16 @@ def opened_pulls(pulls: DataFrame) -> DataFrame:
     )
 
 
-def pull_problems(pulls: DataFrame) -> DataFrame:
-    """The pulls that need attention: both forms failed, or the portal's limit was reached."""
-    count = F.array_size("records")
-    problem = F.when(F.isnull("form"), "failed").when(count >= PORTAL_LIMIT, "at_limit")
-    statuses = ["pull_id", "feed", "json_status", "csv_status"]
-    judged = opened_pulls(pulls).select(*statuses, count.alias("records"), problem.alias("problem"))
-    return judged.where("problem IS NOT NULL")
-
-
 def _named_values(opened: DataFrame) -> DataFrame:
-    """One row per record: its lower-cased field names ``backwards``, and their raw ``values``."""
-    rows = opened.select("*", F.posexplode_outer("records").alias("place", "record"))
+    """One row per record: its lower-cased field names ``backwards``, and their raw ``values``.
+
+    A pull without records has one row, with a null ``record_no``.
+    """
+    counted = opened.withColumn("record_count", F.array_size("records"))
+    rows = counted.select("*", F.posexplode_outer("records").alias("place", "record"))
     is_json, record = F.col("form") == "json", F.col("record")
     members = computed_once(
-        rows.where("place IS NOT NULL").drop("records"),
-        members=F.when(is_json, records.json_fields(record)),
+        rows.drop("records"), members=F.when(is_json, records.json_fields(record))
     )
     keys = F.transform("members.key", lambda key: F.lower(records.json_scalar(key)))
     return computed_once(
@@ -112,11 +108,15 @@ def _named_values(opened: DataFrame) -> DataFrame:
     )
 
 
-def feed_records(opened: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
-    """Every record of the opened pulls with its aliases resolved to cleaned listing columns."""
+def read_pulls(pulls: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """Every record with its aliases resolved to cleaned listing columns, and how its pull went.
+
+    A pull without records has one row too, so that one parse serves both ``feed_records`` and
+    ``pull_problems``.
+    """
     is_json, values = F.col("form") == "json", F.col("values")
     rows = computed_once(
-        _named_values(opened),
+        _named_values(_opened(pulls)),
         location=F.when(is_json, records.json_fields(_field(LOCATION))),
         values=F.when(is_json, F.transform(values, records.json_scalar)).otherwise(values),
     )
@@ -132,7 +132,20 @@ def feed_records(opened: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
         return F.coalesce(*choices)
 
     listing = computed_once(rows, **{column: resolved(column) for column in FIELD_ALIASES})
-    return listing.select("pull_id", "record_no", "form", "feed", *FIELD_ALIASES)
+    return listing.select(*_PULL_COLUMNS, "record_no", "form", *FIELD_ALIASES)
+
+
+def feed_records(read: DataFrame) -> DataFrame:
+    """The records among the rows of ``read_pulls``."""
+    columns = ["pull_id", "record_no", "form", "feed", *FIELD_ALIASES]
+    return read.where("record_no IS NOT NULL").select(*columns)
+
+
+def pull_problems(read: DataFrame) -> DataFrame:
+    """The pulls of ``read_pulls`` where both forms failed, or that reached the portal's limit."""
+    at_limit = F.col("record_no") == PORTAL_LIMIT
+    problem = F.when(F.isnull("form"), "failed").when(at_limit, "at_limit")
+    return read.select(*_PULL_COLUMNS, problem.alias("problem")).where("problem IS NOT NULL")
 
 
 def feed_listing(resolved: DataFrame) -> DataFrame:
@@ -155,8 +168,8 @@ def current_feed_rows(pulls: DataFrame, state: str = DEFAULT_STATE) -> DataFrame
     log = pulls.select("feed", *order)
 
     def valid_rows(chosen: DataFrame) -> DataFrame:
-        opened = opened_pulls(lookup(pulls, chosen, ["pull_id"], "semi"))
-        return materialize(accepted(feed_listing(feed_records(opened, state))))
+        read = read_pulls(lookup(pulls, chosen, ["pull_id"], "semi"), state)
+        return materialize(accepted(feed_listing(feed_records(read))))
 
     newest = valid_rows(last_per_key(log, ["feed"], order))
     served = newest.selectExpr("source AS feed").distinct()
@@ -166,11 +179,11 @@ def current_feed_rows(pulls: DataFrame, state: str = DEFAULT_STATE) -> DataFrame
     return newest.unionByName(stand_ins)
 
 
-def schema_drift(opened: DataFrame) -> DataFrame:
+def schema_drift(pulls: DataFrame) -> DataFrame:
     """The fields that a pull gained or lost against its feed's previous pull with records."""
     # The names of one pull come from a single document, so the set is no larger than that.
     fields = (
-        _named_values(opened)
+        _named_values(_opened(pulls).where("size(records) > 0"))
         .select("feed", "pulled_at", "pull_id", F.explode_outer("backwards").alias("field_name"))
         .groupBy("feed", "pulled_at", "pull_id")
         .agg(F.collect_set("field_name").alias("fields"))

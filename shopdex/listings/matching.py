@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from shopdex.functions.phones import standard_phone
 from shopdex.functions.text import trigrams
-from shopdex.listings.cleaning import IDENTITY_COLUMNS, clean_listing, is_complete, keyed_listing
+from shopdex.listings.cleaning import (
+    CONTACT_COLUMNS,
+    IDENTITY_COLUMNS,
+    clean_listing,
+    is_complete,
+    keyed_listing,
+)
 from shopdex.listings.websites import brand_domain
 from shopdex.operators.edit_join import pairs_within_edits
 from shopdex.operators.graphs import connected_components
@@ -30,13 +36,16 @@ def near_duplicates(shops: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
 
 
 def duplicate_clusters(listings: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
-    """Give exact and mistyped copies one ``shop_id``, and their cluster's first contacts."""
-    contact = ("website", "phone")
-    rows = keyed_listing(listings, [*IDENTITY_COLUMNS, *contact]).where(is_complete())
-    firsts = {c: F.min(F.when(F.isnotnull(c), F.struct("listing_id", c))) for c in contact}
+    """Give exact and mistyped copies one ``shop_id``, and their cluster's first contacts.
+
+    Exact copies are folded into one row first, so however many there are, they add no pairs.
+    """
+    rows = keyed_listing(listings).where(is_complete())
+    values = (*IDENTITY_COLUMNS, *CONTACT_COLUMNS)
+    firsts = {c: F.min(F.when(F.isnotnull(c), F.struct("listing_id", c))) for c in CONTACT_COLUMNS}
     shops = materialize(
         first_per_key(
-            rows.select("listing_id", "match_key", *IDENTITY_COLUMNS, *contact),
+            rows.select("listing_id", "match_key", *values),
             ["match_key"],
             ["listing_id"],
             copies=F.count("*"),
@@ -44,11 +53,11 @@ def duplicate_clusters(listings: DataFrame, max_typos: int = MAX_TYPOS) -> DataF
         )
     )
     typos = near_duplicates(shops, max_typos).selectExpr("left_id AS a", "right_id AS b")
-    shops = materialize(_with_component(shops.drop(*IDENTITY_COLUMNS, *contact), typos))
+    shops = materialize(_with_component(shops.drop(*values), typos))
     clusters = shops.groupBy("component").agg(
         F.min("listing_id").alias("shop_id"),
         F.sum("copies").alias("cluster_size"),
-        *[F.min(f"first_{c}")[c].alias(c) for c in contact],
+        *[F.min(f"first_{c}")[c].alias(c) for c in CONTACT_COLUMNS],
     )
     per_key = lookup(shops.select("match_key", "component"), clusters, ["component"])
     members = lookup(rows.select("listing_id", "match_key"), per_key, ["match_key"])

@@ -25,14 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, remaining = materialize_counted(_simple(edges))
     while remaining:
-        step = len(merges)
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        lowest = F.least(_rank("node", step), F.min(_rank("other", step)))
-        merged = materialize(ends.groupBy("node").agg(lowest["id"].alias("component")))
+        choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
+        lowest = F.min_by("choice", _rank("choice", step=len(merges)))
+        merged = materialize(choices.groupBy("node").agg(lowest.alias("component")))
         merges.append(merged)
         edges = _relabel(_relabel(edges, "a", merged), "b", merged)
         edges, remaining = materialize_counted(_simple(edges))
 
+    # Going back through the steps hands each final label down to the nodes merged into it.
     labels = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
         labels = _relabel(merges.pop(), "component", labels)
@@ -50,8 +50,7 @@ def _rank(node: str, step: int) -> Column:
     The first order is by id, since callers link rows to the lowest id of their group.
     """
     draw = step // 2
-    rank = F.xxhash64(F.lit(draw), node) if draw else F.col(node)
-    return F.struct(rank.alias("rank"), F.col(node).alias("id"))
+    return F.xxhash64(F.lit(draw), node) if draw else F.col(node)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopdex.crawl import audit, fetching, frontier, links, monitoring, pages, responses, sites
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.sources.archive import add_to_archive
+from shopdex.sources.archive import add_to_archive, read_archive
+from shopdex.sources.files import Location
 from shopdex.sources.runs import Run, job_folder
 from shopdex.sources.tables import Tables
 from shopdex.sources.web import http_get
@@ -162,16 +163,20 @@ def polite_site_fetch(
 ) -> DataFrame:
     """Fetch the planned pages with a timeout and a pause per host; return the new log rows.
 
-    The rows are added to the archive at ``log_dir``, by default one in the job's folder. If the
-    ``site_fetches`` table is itself such an archive, name it, and the next call goes a step
-    further. A restart skips the waves that were saved.
+    The rows are added to the archive at ``log_dir``, by default one in the job's folder. Planning
+    takes that archive into account, so each call goes a step further. It may also be the
+    ``site_fetches`` table itself. A restart skips the waves that were saved.
     """
     tables = Tables(spark, data_dir)
     folder = job_folder(spark, "polite_site_fetch", out_dir)
+    log_dir = log_dir or f"{folder}/log"
 
     def planned() -> DataFrame:
-        last_id = tables["site_fetches"].agg(F.max("fetch_id")).first()[0] or 0
-        return fetching.in_waves(frontier.plan_fetches(_crawl(tables)), last_id, slots)
+        known = tables.spread("site_fetches")
+        if log_dir != tables.path("site_fetches") and Location(spark, log_dir).exists():
+            known = known.unionByName(read_archive(spark, log_dir).drop("fetch_date"))
+        last_id = known.agg(F.max("fetch_id")).first()[0] or 0
+        return fetching.in_waves(frontier.plan_fetches(_crawl(tables, known)), last_id, slots)
 
     with Run("waves", tables, folder, slots=slots) as run:
         queue = run.table("queue", planned, partition_by=["wave"])
@@ -181,7 +186,7 @@ def polite_site_fetch(
             fetch = partial(fetching.fetch_pages, wave, get, timeout, pause)
             waves.append(run.table(f"wave{number}", fetch, {"no_answer": "status IS NULL"}))
         fetched = reduce(DataFrame.unionByName, waves)
-        add_to_archive(fetched, log_dir or f"{folder}/log")
+        add_to_archive(fetched, log_dir)
     return fetched
 
 
@@ -229,6 +234,7 @@ def phone_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.phone_distances(Tables(spark, data_dir).spread("site_fetches"))
 
 
-def _crawl(tables: Tables) -> DataFrame:
-    current = responses.latest_responses(tables.spread("site_fetches"), **responses.phone_fact())
+def _crawl(tables: Tables, fetches: DataFrame | None = None) -> DataFrame:
+    fetches = tables.spread("site_fetches") if fetches is None else fetches
+    current = responses.latest_responses(fetches, **responses.phone_fact())
     return sites.crawl_sites(sites.brand_sites(tables["listings"], tables.rules), current)

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopdex.listings import history
 from shopdex.sources.keyed_table import KeyedTable
@@ -58,23 +57,6 @@ def daily_refresh_upsert(
 
     with Run("loads", tables, folder, loads=loads) as run:
         run.table("nameless_rows", lambda: history.clean_saved(saved).where("name IS NULL"))
-        for number, rows in enumerate(_by_period(saved, loads), start=1):
-            directory.upsert(f"{run.name}.{number}", partial(changes, rows))
+        for name, rows in history.in_loads(saved, loads).items():
+            directory.upsert(f"{run.name}.{name}", partial(changes, rows))
     return history.directory_of(directory.read())
-
-
-def _by_period(saved: DataFrame, periods: int) -> list[DataFrame]:
-    """All rows, cut into equally long periods of ``saved_at``."""
-    moment = F.unix_micros("saved_at")
-    first, last = saved.agg(F.min(moment), F.max(moment)).first()
-    if first is None:
-        return []
-    length = (last - first) // periods + 1
-    return [
-        saved.where(
-            F.col("saved_at").between(
-                F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + length - 1))
-            )
-        )
-        for start in range(first, last + 1, length)
-    ]

@@ -22,8 +22,8 @@ def feed_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE)
     Each feed names its fields its own way, so every column takes the first alias with a value. A
     pull's CSV form is read if its JSON form is missing or broken.
     """
-    opened = importing.opened_pulls(Tables(spark, data_dir).spread("feed_pulls"))
-    return importing.feed_records(opened, state).drop("feed")
+    read = importing.read_pulls(Tables(spark, data_dir).spread("feed_pulls"), state)
+    return importing.feed_records(read).drop("feed")
 
 
 def open_data_listing(
@@ -36,11 +36,11 @@ def open_data_listing(
     tables = Tables(spark, data_dir)
     pulls = tables.spread("feed_pulls")
     with Run("open_data_listing", tables, out_dir, state=state) as run:
-        records = run.table(
-            "raw_records", lambda: importing.feed_records(importing.opened_pulls(pulls), state)
-        )
+        counts = {"raw_records": "record_no IS NOT NULL"}
+        read = run.table("pulls", lambda: importing.read_pulls(pulls, state), counts)
         problems = each_value("problem", ["failed", "at_limit"])
-        run.table("problem_pulls", lambda: importing.pull_problems(pulls), problems)
+        run.table("problem_pulls", lambda: importing.pull_problems(read), problems)
+        records = importing.feed_records(read)
         listing = run.sift("listing", lambda: importing.feed_listing(records), INCOMPLETE_REASONS)
         run.csv("listing_csv", listing, FEED_CSV_COLUMNS)
     return listing
@@ -51,8 +51,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A known field that goes while an unknown one comes usually means that an alias is missing.
     """
-    pulls = Tables(spark, data_dir).spread("feed_pulls")
-    return importing.schema_drift(importing.opened_pulls(pulls))
+    return importing.schema_drift(Tables(spark, data_dir).spread("feed_pulls"))
 
 
 def listing_files_import(

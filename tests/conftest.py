@@ -8,6 +8,17 @@ from shopdex.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+# None of these changes a plan or a result. They save time in thousands of tiny jobs.
+LESS_OVERHEAD = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Dates must be UTC dates whatever the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.ui.showConsoleProgress": "false",
+            **LESS_OVERHEAD,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

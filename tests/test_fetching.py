@@ -6,8 +6,7 @@ from email import message_from_string
 from urllib.response import addinfourl
 
 from shopdex.plans import crawl
-from shopdex.sources.archive import add_to_archive
-from shopdex.sources.tables import TABLE_SETTING, Tables
+from shopdex.sources.tables import TABLE_SETTING
 from shopdex.sources.web import NO_ANSWER, http_get, web_opener
 from tests.support import dicts, tuples, write_tables
 
@@ -51,20 +50,13 @@ def test_hosts_get_their_pause_and_the_crawl_moves_on(spark, tmp_path):
     websites = [*(f"chain.example/{n}" for n in range(4)), "a.example", None]
     shops = [{"listing_id": n, "website": website} for n, website in enumerate(websites)]
     data_dir, log_dir = write_tables(tmp_path, listings=shops), str(tmp_path / "log")
-    add_to_archive(Tables(spark, data_dir)["site_fetches"], log_dir)
-    spark.conf.set(f"{TABLE_SETTING}site_fetches", log_dir)
-    try:
-        first, second, third = (
-            dicts(
-                crawl.polite_site_fetch(
-                    spark, data_dir, log_dir=log_dir, pause=0.2, slots=3, get=get
-                )
-            )
-            for _ in range(3)
-        )
-        found_at = tuples(crawl.site_crawl(spark, data_dir).select("found_at"))
-    finally:
-        spark.conf.unset(f"{TABLE_SETTING}site_fetches")
+    options = {"log_dir": log_dir, "pause": 0.2, "slots": 3, "get": get}
+    first, second, third = (
+        dicts(crawl.polite_site_fetch(spark, data_dir, **options)) for _ in range(3)
+    )
+    on_the_log = spark.newSession()
+    on_the_log.conf.set(f"{TABLE_SETTING}site_fetches", log_dir)
+    found_at = tuples(crawl.site_crawl(on_the_log, data_dir).select("found_at"))
 
     times = sorted(fetch["fetched_at"] for fetch in first if fetch["host"] == "chain.example")
     assert len(times) == 4

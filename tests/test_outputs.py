@@ -18,6 +18,7 @@ from shopdex.sources.tables import LISTING_COLUMNS
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     Stopped,
+    add_file,
     assert_matches_statement,
     assert_same_rows,
     csv_rows,
@@ -111,7 +112,7 @@ def test_failed_and_overlong_pulls_are_reported_and_nothing_is_cut(spark, tmp_pa
         [(1, "portal", 403, 500, 0, "failed"), (2, "portal", 403, 200, 5003, "at_limit")],
     )
     figures = current_report(spark, out_dir, "open_data_listing")["figures"]
-    assert figures["raw_records"] == {"rows": 5003}
+    assert figures["pulls"]["raw_records"] == 5003
     assert figures["listing"] == {"rows": 5003, "kept": 5001, "no_name": 1, "no_place": 1}
 
 
@@ -232,3 +233,17 @@ def test_runs_may_be_merged_late_twice_and_after_a_stop(spark, awkward_dir, tmp_
         merge("stopped", saved)
     assert_same_rows(tuples(merge("nothing", [])), before)
     assert_matches_statement(merge("all", saved), awkward_dir, "daily_refresh_upsert")
+
+
+def test_rows_that_land_between_a_stop_and_the_restart_are_merged(spark, tmp_path, monkeypatch):
+    def row(number, name):
+        return {"row_id": number, "saved_at": day(number % 10), "source": "finder", "name": name}
+
+    data_dir = write_tables(tmp_path, saved_listings=[row(1, "Fern"), row(9, "Moss")])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        halting = stop_at_call(2, listing_history.changed_states)
+        patch.setattr(listing_history, "changed_states", halting)
+        history.daily_refresh_upsert(spark, data_dir, str(tmp_path / "out"), loads=2)
+    add_file(data_dir, "saved_listings", [row(11, "Late")])
+    directory = history.daily_refresh_upsert(spark, data_dir, str(tmp_path / "out"), loads=2)
+    assert_matches_statement(directory, data_dir, "daily_refresh_upsert")
