@@ -88,32 +88,35 @@ def maintain_enriched_listing(
     pages = KeyedTable(spark, f"{folder}/responses", ["area", "page_key"], current.schema)
     original = materialize(clean_listing(listing).withColumn("area", _area("website", rules)))
 
-    def enriched(rows: DataFrame, known: DataFrame) -> DataFrame:
-        return sites.enrich_phones(rows.drop("area"), known.drop("area", "linked_area"), rules)
-
-    unvisited = enriched(original, pages.read().limit(0))
+    unchanged = {"website_changed": F.lit(False), "phone_filled": F.lit(False)}
+    unvisited = original.drop("area").withColumns(unchanged)
     table = KeyedTable(spark, f"{folder}/table", ["listing_id"], unvisited.schema)
     table.upsert("start", lambda: unvisited)
 
-    def refreshed(changed: DataFrame) -> DataFrame:
-        # Links that have since gone do no harm here; they only add rows that come out unchanged.
-        hops = pages.all_versions().select("area", "linked_area").dropna()
-        touched = changed.select("area").distinct()
-        linking = lookup(hops, touched.toDF("linked_area"), ["linked_area"], "semi").select("area")
-        rows = materialize(lookup(original, touched.union(linking), ["area"], "semi"))
-
-        listed = rows.select("area").distinct()
-        linked = lookup(hops, listed, ["area"], "semi").select("linked_area")
-        return enriched(rows, materialize(pages.read(matching=listed.union(linked))))
-
     def apply(changed: DataFrame, load: str) -> None:
         arrived = store_changes(pages, changed, load)
-        table.upsert(load, lambda: refreshed(arrived))
+        table.upsert(load, lambda: _refreshed(original, pages, arrived, rules))
 
     process_arrivals(current, folder, apply)
     return table.read()
 
 
+def _refreshed(
+    original: DataFrame, pages: KeyedTable, changed: DataFrame, rules: HostRules
+) -> DataFrame:
+    """Enrich the listings in the areas of changed pages, and those whose page links to one."""
+    # Links that have since gone do no harm here; they only add rows that come out unchanged.
+    hops = pages.all_versions().select("area", "linked_area").dropna()
+    touched = changed.select("area").distinct()
+    linking = lookup(hops, touched.toDF("linked_area"), ["linked_area"], "semi").select("area")
+    rows = materialize(lookup(original, touched.union(linking), ["area"], "semi"))
+
+    listed = rows.select("area").distinct()
+    linked = lookup(hops, listed, ["area"], "semi").select("linked_area")
+    needed = materialize(pages.read(matching=listed.union(linked)).drop("area", "linked_area"))
+    return sites.enrich_phones(rows.drop("area"), needed, rules)
+
+
 def _area(address: str, rules: HostRules) -> Column:
     """A hash for the pages that one walk can touch: a directory page, or a brand's whole host."""
     brand = urls.host(urls.page_key(urls.origin(address)))
