@@ -88,8 +88,8 @@ def maintain_enriched_listing(
     pages = KeyedTable(spark, f"{folder}/responses", ["area", "page_key"], current.schema)
     original = materialize(clean_listing(listing).withColumn("area", _area("website", rules)))
 
-    unchanged = {"website_changed": F.lit(False), "phone_filled": F.lit(False)}
-    unvisited = original.drop("area").withColumns(unchanged)
+    # Even without any page, the enrichment makes each brand's website canonical.
+    unvisited = sites.enrich_phones(original.drop("area"), pages.read().limit(0), rules)
     table = KeyedTable(spark, f"{folder}/table", ["listing_id"], unvisited.schema)
     table.upsert("start", lambda: unvisited)
 

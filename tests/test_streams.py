@@ -74,3 +74,9 @@ def test_a_newer_fetch_of_a_linked_site_replaces_or_withdraws_a_phone(spark, tmp
     assert after((1, shop["website"], 200, f"<a href={home}>"), (2, home, 200, "")) is None
     assert after((5, contact, 200, "201-055-0100")) == "(201) 055-0100"
     assert after((4, contact, 200, "201-055-0199"), (6, home, 503, "")) is None
+
+
+def test_a_website_that_no_fetch_touches_is_still_made_canonical(spark, tmp_path):
+    data_dir = write_tables(tmp_path, listings=[{"listing_id": 1, "website": "fern.example?x"}])
+    stored = streams.stream_phone_fill(spark, data_dir).select("website", "website_changed")
+    assert tuples(stored) == [("https://fern.example", True)]
