@@ -11,7 +11,8 @@ SLOTS = 1 << 18
 
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 # A term in more than this share of the documents has its postings stored as one dense row.
-_DENSE_SHARE = 1 / 24
+_DENSE_SHARE = 1 / 12
+_ROWS_AT_ONCE = 64
 _TERM_BITS = 40
 
 
@@ -80,8 +81,10 @@ class Bm25Index:
         lists = self._lists[self._bounds[seed] : self._bounds[seed + 1]]
         rows = self._dense_rows[lists]
         postings = self._postings(lists[rows < 0])
-        sparse = np.bincount(self._docs[postings], self._weights[postings], self._size)
-        return sparse + self._dense[rows[rows >= 0]].sum(axis=0)
+        rows, dense = rows[rows >= 0], np.zeros(self._size, np.float32)
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            dense += self._dense.take(rows[start : start + _ROWS_AT_ONCE], axis=0).sum(axis=0)
+        return dense + np.bincount(self._docs[postings], self._weights[postings], self._size)
 
     def _postings(self, lists: np.ndarray) -> np.ndarray:
         return ranges(self._starts[lists], self._lengths[lists])

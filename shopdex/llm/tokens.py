@@ -5,6 +5,7 @@ import os
 from collections.abc import Sequence
 from functools import cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,25 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _PLAIN_WORD = r"^[ \n][!-~\x{a1}-\x{52f}\x{2010}-\x{2027}]{1,64}$"
 # The bytes with which a white space character can start in UTF-8.
 _SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# An encoder remembers the words that it has seen until they take up this much memory.
+_MEMORY_BYTES = 16 << 20
+
+
+class _Encoded(NamedTuple):
+    """Distinct words and their ids, with the start and number of each word's among them."""
+
+    words: pa.Array
+    ids: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+    def extended(self, more: "_Encoded") -> "_Encoded":
+        return _Encoded(
+            pa.concat_arrays([self.words, more.words]),
+            np.append(self.ids, more.ids),
+            np.append(self.starts, len(self.ids) + more.starts),
+            np.append(self.counts, more.counts),
+        )
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -35,7 +55,7 @@ class Encoder:
     """Gives the ids of ``tokenizers`` with ``add_special_tokens=False``.
 
     For plain byte-level BPE it does so several times faster: no merge crosses the start of a word,
-    so each distinct word of a batch is encoded once, by ``tiktoken`` on the same vocabulary.
+    so each distinct word is encoded only once, by ``tiktoken`` on the same vocabulary.
 
     With ``specials_as_text``, the strings of special tokens are encoded like any other text.
     """
@@ -50,6 +70,8 @@ class Encoder:
         definition = json.loads(self.tokenizer.to_str())
         self.added_tokens = [token["content"] for token in definition["added_tokens"]]
         self._ranks = _as_ranks(definition)
+        ids, counts = self._encode_each([])
+        self._memory = _Encoded(pa.array([], pa.large_string()), ids, counts, counts)
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text's ids in it."""
@@ -58,7 +80,7 @@ class Encoder:
             return ids, bounds_of(counts)
         words, word_bounds = self._words(texts)
         distinct = words.dictionary_encode()
-        ids, starts, counts = self._encode_words(distinct.dictionary)
+        _, ids, starts, counts = self._recall_or_encode(distinct.dictionary)
         numbers = distinct.indices.to_numpy()
         counts = counts.take(numbers)
         return ids.take(ranges(starts.take(numbers), counts)), bounds_of(counts)[word_bounds]
@@ -91,8 +113,19 @@ class Encoder:
         words = pa.Array.from_buffers(whole.type, len(cuts) - 1, [None, pa.py_buffer(cuts), buffer])
         return words, cuts.searchsorted(offsets)
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and for each word the start and number of its own among them."""
+    def _recall_or_encode(self, words: pa.Array) -> _Encoded:
+        # Remembered words that are not asked for all land in one spare place at the end.
+        places = np.full(len(words) + 1, -1)
+        asked = pc.index_in(self._memory.words, words).fill_null(len(words)).to_numpy()
+        places[asked] = np.arange(len(asked))
+        places, is_new = places[:-1], places[:-1] < 0
+        known = self._memory.extended(self._encode_words(words.filter(is_new)))
+        places[is_new] = np.arange(len(asked), len(known.words))
+        if sum(part.nbytes for part in known) <= _MEMORY_BYTES:
+            self._memory = known
+        return _Encoded(words, known.ids, known.starts[places], known.counts[places])
+
+    def _encode_words(self, words: pa.Array) -> _Encoded:
         encoding, token_bytes = self._ranks
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain)
@@ -103,7 +136,7 @@ class Encoder:
         starts, counts = np.empty((2, len(words)), np.int64)
         starts[is_plain], counts[is_plain] = bounds[:-1], np.diff(bounds)
         starts[~is_plain], counts[~is_plain] = len(ids) + bounds_of(other_counts)[:-1], other_counts
-        return np.append(ids, other_ids), starts, counts
+        return _Encoded(words, np.append(ids, other_ids), starts, counts)
 
 
 @cache
