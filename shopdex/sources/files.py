@@ -25,15 +25,20 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
-    def row_groups(self) -> int:
-        """The number of row groups in this Parquet file, which is how many tasks can read it."""
-        parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(parquet.open(self._system.getConf(), self._path)) as reader:
-            return reader.getRowGroups().size()
+    def fingerprint(self) -> list[int] | None:
+        """Figures that change when a file lands here or is replaced; null if nothing is here."""
+        if not self.exists():
+            return None
+        content = self._system.getContentSummary(self._path)
+        modified = self._system.getFileStatus(self._path).getModificationTime()
+        return [content.getFileCount(), content.getLength(), modified]
+
+    def files(self) -> list[str]:
+        """The sorted full paths of this file, or of all files below this folder."""
+        found, listing = [], self.exists() and self._system.listFiles(self._path, True)
+        while listing and listing.hasNext():
+            found.append(listing.next().getPath().toString())
+        return sorted(found)
 
     def names(self, pattern: str = "*", holding: str | None = None) -> list[str]:
         """The sorted entries that match a glob; with ``holding``, only folders with that file."""
@@ -50,13 +55,22 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_start(self, size: int) -> bytes:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readNBytes(size))
+
+    def rename(self, name: str) -> None:
+        """Give this file another name in its folder, which must be free."""
+        target = Location(self.spark, f"{self.path.rpartition('/')[0]}/{name}")
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.path)
+
     def write_text(self, text: str) -> None:
         """Create this file in one step, so that no reader sees half of it. It must be new."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         with closing(self._system.create(draft._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(self.path)
+        draft.rename(self._path.getName())
 
     def make_folder_until_exit(self) -> None:
         """Create this folder and have it removed when the application ends. It must be new."""

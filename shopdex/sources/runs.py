@@ -30,6 +30,7 @@ logger = logging.getLogger(__name__)
 _REPORT = "report.json"
 _SETTINGS = "settings.json"
 _STAGE = "_stage.json"
+_FILES = "input_files"
 
 
 def job_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -45,8 +46,8 @@ def each_value(column: str, values: Iterable[str]) -> dict[str, str]:
 class Run:
     """A restartable run, used as a context manager.
 
-    If the job's newest run was stopped and had the same input folder and settings, it is taken up
-    again and its finished stages are skipped.
+    If the job's newest run was stopped and had the same settings, and no table that the job has
+    asked for has changed since, it is taken up again and its finished stages are skipped.
     """
 
     def __init__(self, job: str, tables: Tables, out_dir: str | None = None, **settings: Any):
@@ -54,8 +55,9 @@ class Run:
         self.job = job
         self._stages: dict[str, dict] = {}
         self._figures: dict[str, Any] = {}
-        root = Location(self.spark, job_folder(self.spark, job, out_dir))
-        self.folder = _open_run(root, json.dumps({"input": tables.locations(), **settings}))
+        self._root = Location(self.spark, job_folder(self.spark, job, out_dir))
+        given = {"input": tables.locations(), **settings, _FILES: tables.fingerprints()}
+        self.folder = _open_run(self._root, json.dumps(given))
         self.name = self.folder.path.rpartition("/")[2]
 
     def __enter__(self) -> "Run":
@@ -77,10 +79,9 @@ class Run:
 
     def stage(self, name: str, write: Callable[[str], dict | None]) -> dict:
         """Have ``write`` fill a new folder unless the stage is finished; return its details."""
-        finished = self._attempts(name, holding=_STAGE)
-        if finished:
+        if finished := _finished_stage(self.folder, name):
             logger.info("%s: stage %s is finished already", self.job, name)
-            self._stages[name] = json.loads((self.folder / finished[0] / _STAGE).read_text())
+            self._stages[name] = finished
         else:
             logger.info("%s: running stage %s", self.job, name)
             self._stages[name] = self._attempt(name, write)
@@ -88,18 +89,22 @@ class Run:
 
     def _attempt(self, name: str, write: Callable[[str], dict | None]) -> dict:
         """What a stopped attempt left behind is not touched; the next one gets its own folder."""
-        stopped, started = len(self._attempts(name)), time.monotonic()
+        stopped, started = len(_attempts(self.folder, name)), time.monotonic()
         target = self.folder / (f"{name}.retry{stopped}" if stopped else name)
         details = {"path": target.path, **(write(target.path) or {})}
         details["seconds"] = int(time.monotonic() - started)
         (target / _STAGE).write_text(json.dumps(details))
         return details
 
-    def has_finished(self, name: str) -> bool:
-        return bool(self._attempts(name, holding=_STAGE))
-
-    def _attempts(self, name: str, holding: str | None = None) -> list[str]:
-        return self.folder.names(f"{{{name},{name}.retry*}}", holding)
+    def take_over(self, names: Sequence[str]) -> None:
+        """Take these stages from the newest run with the same settings that finished them all."""
+        for earlier in reversed(self._root.names("run-*", holding=_SETTINGS)):
+            stages = [_finished_stage(self._root / earlier, name) for name in names]
+            if all(stages) and _settings_of(self._root / earlier) == _settings_of(self.folder):
+                for name, details in zip(names, stages):
+                    self.stage(name, lambda _, details=details: details)
+                return
+        raise FileNotFoundError(f"{self.job} needs the output of stage {names[-1]}")
 
     def table(
         self,
@@ -158,6 +163,19 @@ class Run:
         return self.stage(name, lambda path: write_csv(rows, path, columns, order))["path"]
 
 
+def _attempts(run: Location, name: str, holding: str | None = None) -> list[str]:
+    return run.names(f"{{{name},{name}.retry*}}", holding)
+
+
+def _finished_stage(run: Location, name: str) -> dict | None:
+    finished = _attempts(run, name, holding=_STAGE)
+    return json.loads((run / finished[0] / _STAGE).read_text()) if finished else None
+
+
+def _settings_of(run: Location) -> dict:
+    return json.loads((run / _SETTINGS).read_text()) | {_FILES: None}
+
+
 def _open_run(root: Location, settings: str) -> Location:
     runs = root.names("run-*")
     if runs:

@@ -1,5 +1,6 @@
 """The landed input tables and their declared schemas."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,20 +52,28 @@ SCHEMAS = {
 }
 
 TABLE_SETTING = "spark.shopdex.table."
+PARSE_TASKS_SETTING = "spark.shopdex.parseTasks"
 
-_WORTH_SPREADING_BYTES = 128 << 10
+# The column that tells when a row of each log came about.
+_EVENT_TIMES = {
+    "finder_captures": "captured_at",
+    "search_hits": "searched_at",
+    "site_fetches": "fetched_at",
+}
 
 
 class Tables:
     """A folder with one ``<table>.parquet`` file or folder for each input table.
 
     The setting ``spark.shopdex.table.<table>`` names another path for a table, such as the output
-    of an earlier job.
+    of an earlier job. With ``before``, only earlier captures, searches and fetches are seen.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, before: datetime | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.before = before
+        self._used: set[str] = set()
 
     def path(self, name: str) -> str:
         return self.spark.conf.get(TABLE_SETTING + name, f"{self.folder}/{name}.parquet")
@@ -72,8 +81,13 @@ class Tables:
     def locations(self) -> dict[str, str]:
         return {name: self.path(name) for name in SCHEMAS}
 
+    def fingerprints(self) -> dict[str, list[int] | None]:
+        """The present state of the files of each table that was asked for so far."""
+        return {n: Location(self.spark, self.path(n)).fingerprint() for n in sorted(self._used)}
+
     def require(self, *names: str) -> None:
         """Fail before any work is done if one of the tables is missing."""
+        self._used.update(names)
         missing = [name for name in names if not Location(self.spark, self.path(name)).exists()]
         if missing:
             raise FileNotFoundError(f"missing input in {self.folder}: {', '.join(missing)}")
@@ -81,25 +95,25 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         self.require(name)
         columns = StructType.fromDDL(SCHEMAS[name]).names
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).selectExpr(*columns)
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).selectExpr(*columns)
+        if self.before and name in _EVENT_TIMES:
+            return table.where(table[_EVENT_TIMES[name]] < self.before)
+        return table
 
     def get(self, name: str) -> DataFrame | None:
         """A table that a job can do without, or None if it is missing."""
+        self._used.add(name)
         return self[name] if Location(self.spark, self.path(name)).exists() else None
 
     def spread(self, name: str, *by: ColumnOrName) -> DataFrame:
-        """A table that is costly to parse, laid out so that every core gets a share.
+        """A table that is costly to parse. It is parsed where it is read, unless told otherwise.
 
-        A scan cannot split a row group, so a single file with few of them would be parsed by as
-        few tasks. Only such a file is shuffled, ``by`` some columns or else its first; any other
-        table is parsed where it is read.
+        A scan cannot split a row group. For inputs with too few of them, the setting
+        ``spark.shopdex.parseTasks`` has such tables shuffled to that many tasks first, ``by`` some
+        columns or else their first.
         """
-        table, file = self[name], Location(self.spark, self.path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        is_sizeable_file = file.is_file() and file.size() > _WORTH_SPREADING_BYTES
-        if is_sizeable_file and 2 * file.row_groups() < cores:
-            return table.repartition(cores, *(by or table.columns[:1]))
-        return table
+        table, tasks = self[name], self.spark.conf.get(PARSE_TASKS_SETTING, None)
+        return table.repartition(int(tasks), *(by or table.columns[:1])) if tasks else table
 
     @cached_property
     def rules(self) -> HostRules:

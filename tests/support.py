@@ -27,6 +27,11 @@ def day(number: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=number)
 
 
+def numbered(key: str, columns: str, rows: Iterable[tuple]) -> list[dict]:
+    """Rows under the space-separated column names, with their place from 0 as ``key``."""
+    return [{key: number, **dict(zip(columns.split(), row))} for number, row in enumerate(rows)]
+
+
 class Stopped(Exception):
     """Stands for whatever ends a job halfway."""
 
