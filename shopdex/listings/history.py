@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shopdex.listings.cleaning import city_key, keyed_listing
 from shopdex.operators.keyed import last_per_key, lookup, top_per_key
+from shopdex.sources.keyed_table import KeyedTable
+from shopdex.sources.workspace import materialize
 
 SHOP = ("source", "match_key")
 RUN = ("source", "saved_at")
@@ -155,6 +157,22 @@ def changed_states(merged: DataFrame) -> DataFrame:
     )
 
 
+def stored_directory(saved: DataFrame, folder: str) -> KeyedTable:
+    """The table of shop states into which rows like these are merged."""
+    schema = shop_states(saved).schema
+    return KeyedTable(saved.sparkSession, folder, SHOP, schema, bucket_by=["source"])
+
+
+def merge_runs(directory: KeyedTable, load: str, saved: DataFrame) -> None:
+    """Merge whole runs into the stored directory, reading only what it holds of their sources."""
+
+    def changes() -> DataFrame:
+        merged = merge_states(shop_states(saved).unionByName(directory.read(matching=saved)))
+        return changed_states(materialize(merged))
+
+    directory.upsert(load, changes)
+
+
 def directory_of(states: DataFrame) -> DataFrame:
     """Stored states as plain directory rows."""
     return states.select(

@@ -1,14 +1,10 @@
 """Jobs that follow shops across the scheduled runs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopdex.listings import history
-from shopdex.sources.keyed_table import KeyedTable
 from shopdex.sources.runs import Run, job_folder
 from shopdex.sources.tables import Tables
-from shopdex.sources.workspace import materialize
 
 BACKLOG_LOADS = 3
 
@@ -47,16 +43,9 @@ def daily_refresh_upsert(
     tables = Tables(spark, data_dir)
     saved = tables["saved_listings"]
     folder = job_folder(spark, "daily_refresh_upsert", out_dir)
-    schema = history.shop_states(saved).schema
-    directory = KeyedTable(spark, f"{folder}/directory", history.SHOP, schema)
-
-    def changes(rows: DataFrame) -> DataFrame:
-        stored = directory.read(matching=rows.select("source"))
-        merged = history.merge_states(history.shop_states(rows).unionByName(stored))
-        return history.changed_states(materialize(merged))
-
+    directory = history.stored_directory(saved, f"{folder}/directory")
     with Run("loads", tables, folder, loads=loads) as run:
         run.table("nameless_rows", lambda: history.clean_saved(saved).where("name IS NULL"))
         for name, rows in history.in_loads(saved, loads).items():
-            directory.upsert(f"{run.name}.{name}", partial(changes, rows))
+            history.merge_runs(directory, f"{run.name}.{name}", rows)
     return history.directory_of(directory.read())

@@ -7,6 +7,7 @@ new ``out_dir``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.sources.runs import job_folder
 from shopdex.sources.tables import Tables
 from shopdex.streaming import aggregates, refresh
@@ -46,12 +47,12 @@ def stream_search_picks(
 
 
 def stream_card_harvest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
     """Harvest shop cards while a long, lazily loaded list is still arriving."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_card_harvest", out_dir)
-    elements = arrivals(tables, "finder_elements", folder)
-    return refresh.maintain_card_listing(elements, tables["finder_captures"], tables.rules, folder)
+    elements, visits = arrivals(tables, "finder_elements", folder), tables["finder_captures"]
+    return refresh.maintain_card_listing(elements, visits, tables.rules, folder, state)
 
 
 def stream_phone_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

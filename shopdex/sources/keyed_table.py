@@ -1,25 +1,37 @@
 """A stored table that takes upserts, on plain Parquet."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopdex.operators.keyed import last_per_key, lookup
 from shopdex.sources.files import Location
 
+BUCKETS_SETTING = "spark.shopdex.buckets"
+
 _DONE = "_done"
-_FULL_COPY = "full"
+_BUCKETS = "_buckets"
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """The buckets of a new table or stream: as set, else the shuffle partitions if set, else 8."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", "8")
+    return int(spark.conf.get(BUCKETS_SETTING, partitions))
 
 
 class KeyedTable:
-    """One row per key, kept as a folder for each load: ``<version>-load-<name>``.
+    """One row per key, kept as a folder for each load: ``<version>-load-<name>/bucket=<n>``.
 
     A load writes only the rows it changes, and readers take each key's newest row. It counts once
     its folder is marked done, so a stopped load changes nothing and a repeated one is skipped.
-    After ``compact_after`` loads the whole table is written again, which bounds what a reader has
-    to merge. There may be one writer at a time.
+
+    Rows fall into buckets by ``bucket_by``, which must follow from the keys, and a lookup by those
+    columns reads only their buckets. A bucket that ``compact_after`` loads have changed is written
+    again, which bounds what a reader has to merge. There may be one writer at a time.
     """
 
     def __init__(
@@ -29,30 +41,32 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType,
         compact_after: int = 16,
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.keys = list(keys)
         self.schema = schema
         self.compact_after = compact_after
+        self.bucket_by = list(bucket_by or keys)
+        self._marks: dict[str, dict] = {}
+        layout = self.folder / _BUCKETS
+        if not layout.exists():
+            layout.write_text(str(bucket_count(spark)))
+        self.buckets = int(layout.read_text())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, those that agree with it on its key columns."""
-        live = self._live_folders()
-        rows = self._scan(live)
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "semi")
-        if len(live) > 1:
-            rows = last_per_key(rows, self.keys, ["_version"])
-        return self._without_marks(rows)
-
-    def all_versions(self) -> DataFrame:
-        """The current rows and some that they replaced. Unlike ``read`` this needs no shuffle."""
-        return self._without_marks(self._scan(self._live_folders()))
+        """The current rows; with ``matching``, those that agree with it in ``bucket_by``."""
+        live = self._live_paths()
+        if matching is None or not live:
+            return self._current(list(live.values()))
+        asked = matching.select(self._bucket()).distinct().collect()
+        return self._current([live.get(bucket, []) for (bucket,) in asked], matching)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load inserted or updated."""
-        return self._without_marks(self._scan(self._done(f"*-load-{load}")))
+        (name,) = self._done(f"*-load-{load}")
+        return self._without_marks(self._scan(self._paths(name).values()))
 
     def upsert(self, load: str, changes: Callable[[], DataFrame]) -> bool:
         """Store a load, or return false if one of that name is stored already.
@@ -62,43 +76,65 @@ class KeyedTable:
         if self._done(f"*-load-{load}"):
             return False
         self._write(changes(), f"load-{load}")
-        if len(self._live_folders()) > self.compact_after:
-            self._write(self.read(), _FULL_COPY)
+        due = {n: own for n, own in self._live_paths().items() if len(own) > self.compact_after}
+        if due:
+            self._write(self._current(list(due.values())), "compacted", replaced=list(due))
         return True
 
     def obsolete_folders(self) -> list[str]:
-        """Folders before the newest full copy, for the operator's retention policy to clear."""
-        newest = self._newest_full_copy(self._done("[0-9]*"))
-        older = [name for name in self.folder.names("[0-9]*") if name < newest]
-        return [f"{self.folder.path}/{name}" for name in older]
+        """Folders that no reader needs any more, for the operator's retention policy to clear."""
+        needed = {path.rpartition("/")[0] for own in self._live_paths().values() for path in own}
+        loads = self._done("*-load-*")
+        older = [name for name in self.folder.names("[0-9]*") if loads and name < loads[-1]]
+        return sorted({f"{self.folder.path}/{name}" for name in older} - needed)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).alias("bucket")
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, replaced: Sequence[int] = ()) -> None:
         started = self.folder.names("[0-9]*")
         version = int(started[-1].partition("-")[0]) + 1 if started else 1
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
         marks = F.lit(version).cast("long").alias("_version"), removed.alias("_removed")
         target = self.folder / f"{version:010d}-{kind}"
-        rows.select(*self.schema.names, *marks).write.parquet(target.path)
-        (target / _DONE).write_text("")
+        marked = rows.select(*self.schema.names, *marks, self._bucket())
+        marked.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(target.path)
+        written = [int(name.removeprefix("bucket=")) for name in target.names("bucket=*")]
+        (target / _DONE).write_text(json.dumps({"written": written, "replaced": replaced}))
 
     def _done(self, pattern: str) -> list[str]:
         return self.folder.names(pattern, holding=_DONE)
 
-    def _live_folders(self) -> list[str]:
-        done = self._done("[0-9]*")
-        newest = self._newest_full_copy(done)
-        return [name for name in done if name >= newest]
-
-    @staticmethod
-    def _newest_full_copy(folders: Sequence[str]) -> str:
-        return max((name for name in folders if name.partition("-")[2] == _FULL_COPY), default="")
+    def _mark(self, name: str) -> dict:
+        if name not in self._marks:
+            self._marks[name] = json.loads((self.folder / name / _DONE).read_text())
+        return self._marks[name]
+
+    def _paths(self, name: str) -> dict[int, str]:
+        return {n: f"{self.folder.path}/{name}/bucket={n}" for n in self._mark(name)["written"]}
+
+    def _live_paths(self) -> dict[int, list[str]]:
+        """For each bucket, its folders since it was last compacted."""
+        live: dict[int, list[str]] = {}
+        for name in self._done("[0-9]*"):
+            live |= {bucket: [] for bucket in self._mark(name)["replaced"]}
+            for bucket, path in self._paths(name).items():
+                live.setdefault(bucket, []).append(path)
+        return live
+
+    def _current(self, buckets: list[list[str]], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(chain.from_iterable(buckets))
+        if matching is not None:
+            rows = lookup(rows, matching.select(*self.bucket_by).distinct(), self.bucket_by, "semi")
+        if any(len(paths) > 1 for paths in buckets):
+            rows = last_per_key(rows, self.keys, ["_version"])
+        return self._without_marks(rows)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
-        if not folders:
+        if not (paths := list(paths)):
             # The limit tells the optimiser that there are no rows.
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.folder.path}/{name}" for name in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _without_marks(self, rows: DataFrame) -> DataFrame:

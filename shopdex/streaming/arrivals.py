@@ -1,48 +1,51 @@
 """Reading a landed table as a stream of files, and working off what has arrived."""
 
-import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopdex.sources.files import Location
-from shopdex.sources.keyed_table import KeyedTable
+from shopdex.sources.keyed_table import KeyedTable, bucket_count
 from shopdex.sources.tables import SCHEMAS, Tables
-from shopdex.sources.workspace import is_single_process, scratch_scope
+from shopdex.sources.workspace import scratch_scope
 
-BACKLOG_BATCHES = 3
-_BYTES_PER_DELIVERY = 256 << 10
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+BATCH_BYTES_SETTING = "spark.shopdex.batchBytes"
+DELIVERIES_SETTING = "spark.shopdex.deliveries"
 
+_BATCH_BYTES = 8 << 30
+_DELIVERIES = 3
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STARTING = Lock()
 
-def arrivals(tables: Tables, name: str, folder: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
-    """A table as a stream in which the files present make up about ``batches`` batches.
+
+def arrivals(tables: Tables, name: str, folder: str) -> DataFrame:
+    """A table as a stream, in batches of at most ``spark.shopdex.batchBytes``.
 
     A table that is a folder is watched in place. One that is a single file cannot be, so it is
-    cut into deliveries under the job's ``folder``, once, and then read as a backlog.
+    cut into ``spark.shopdex.deliveries`` files under the job's ``folder``, once, each a batch.
     """
-    table = tables[name]
-    inbox = Location(tables.spark, tables.path(name))
+    spark, table = tables.spark, tables[name]
+    inbox, reader = Location(spark, tables.path(name)), spark.readStream.schema(SCHEMAS[name])
     if inbox.is_file():
-        inbox = _deliveries(table, inbox.size(), Location(tables.spark, folder), batches)
-    files = tables.spark.read.schema(SCHEMAS[name]).parquet(inbox.path).inputFiles()
-    reader = tables.spark.readStream.schema(SCHEMAS[name])
-    reader.option("maxFilesPerTrigger", max(1, math.ceil(len(files) / batches)))
+        inbox = _deliveries(table, Location(spark, folder))
+        reader.option("maxFilesPerTrigger", 1)
+    else:
+        reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
     # By default a file is ignored if its time stamp is a week older than the newest one's.
     return reader.option("maxFileAge", "36500d").parquet(inbox.path).select(*table.columns)
 
 
-def _deliveries(table: DataFrame, size: int, folder: Location, batches: int) -> Location:
+def _deliveries(table: DataFrame, folder: Location) -> Location:
     finished = folder.names("deliveries-*", holding="_done")
     if finished:
         return folder / finished[0]
-    cores = folder.spark.sparkContext.defaultParallelism
-    per_batch = min(cores, math.ceil(size / batches / _BYTES_PER_DELIVERY))
     inbox = folder / f"deliveries-{uuid.uuid4().hex}"
-    table.repartition(batches * per_batch).write.parquet(inbox.path)
+    count = int(folder.spark.conf.get(DELIVERIES_SETTING, str(_DELIVERIES)))
+    table.repartition(count).write.parquet(inbox.path)
     (inbox / "_done").write_text("")
     return inbox
 
@@ -62,26 +65,33 @@ def process_arrivals(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer.option("checkpointLocation", f"{folder}/checkpoint")
-    with _fitting_state_partitions(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 @contextmanager
-def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start with a state partition per core unless the session says otherwise.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, keep state in RocksDB, in one partition per bucket.
 
-    Adaptive execution cannot merge state partitions, and each of Spark's default 200 would write
-    its own files for every batch.
+    No row is dropped for being late, so state grows with the keys and must not live on the heap.
     """
-    if spark.conf.get(_PARTITIONS_SETTING, None) or not is_single_process(spark):
-        yield
-        return
-    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS_SETTING)
+    defaults = {
+        "spark.sql.shuffle.partitions": bucket_count(spark),
+        f"{_STATE_STORE}.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def store_changes(table: KeyedTable, changed: DataFrame, load: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Tables kept current by running the batch transforms again on just what a batch touches."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def maintain_search_picks(hits: DataFrame, rules: HostRules, folder: str) -> Dat
     table = KeyedTable(hits.sparkSession, f"{folder}/table", ["query_key"], picks(keyed).schema)
 
     def apply(batch: DataFrame, load: str) -> None:
-        known = table.read(matching=batch.select("query_key")).select(*SEARCH, F.inline("hits"))
+        known = table.read(matching=batch).select(*SEARCH, F.inline("hits"))
         table.upsert(load, lambda: picks(known.unionByName(batch)))
 
     process_arrivals(keyed, folder, apply)
@@ -58,9 +60,9 @@ def maintain_card_listing(
         return accepted(cards.card_listing(cards.join_pieces(some_pieces), captures, state))
 
     # A chunk never loses an element, so its new pieces always replace all of its old ones.
-    stored_pieces = KeyedTable(spark, f"{folder}/pieces", [*CHUNK, "piece_no"], pieces.schema)
-    schema = listing(stored_pieces.read()).schema
-    table = KeyedTable(spark, f"{folder}/table", cards.CARD, schema)
+    by_capture = partial(KeyedTable, spark, bucket_by=["capture_id"])
+    stored_pieces = by_capture(f"{folder}/pieces", [*CHUNK, "piece_no"], pieces.schema)
+    table = by_capture(f"{folder}/table", cards.CARD, listing(stored_pieces.read()).schema)
 
     def apply(changed: DataFrame, load: str) -> None:
         arrived = store_changes(stored_pieces, changed, load)
@@ -85,36 +87,39 @@ def maintain_enriched_listing(
     current = latest_responses(fetches, **hop_facts(rules)).withColumns(
         {"area": _area("page_key", rules), "linked_area": _area("brand_link", rules)}
     )
-    pages = KeyedTable(spark, f"{folder}/responses", ["area", "page_key"], current.schema)
-    original = materialize(clean_listing(listing).withColumn("area", _area("website", rules)))
+    placed = clean_listing(listing).withColumn("area", _area("website", rules))
+    by_area, link = partial(KeyedTable, spark, bucket_by=["area"]), ["area", "linking_area"]
+    pages = by_area(f"{folder}/responses", ["area", "page_key"], current.schema)
+    links = by_area(f"{folder}/links", link, _links(current).schema)
+    original = by_area(f"{folder}/original", ["listing_id"], placed.schema)
+    original.upsert("start", lambda: placed.dropna(subset="area"))
 
     # Even without any page, the enrichment makes each brand's website canonical.
-    unvisited = sites.enrich_phones(original.drop("area"), pages.read().limit(0), rules)
+    unvisited = sites.enrich_phones(listing, pages.read().limit(0), rules)
     table = KeyedTable(spark, f"{folder}/table", ["listing_id"], unvisited.schema)
     table.upsert("start", lambda: unvisited)
 
+    def refreshed(arrived: DataFrame) -> DataFrame:
+        """Enrich the listings in the areas of changed pages, and those whose page links to one."""
+        linking = links.read(matching=arrived).select("linking_area")
+        touched = materialize(arrived.select("area").union(linking).distinct())
+        linked = pages.read(matching=touched).select("linked_area").dropna()
+        needed = materialize(pages.read(matching=materialize(touched.union(linked))))
+        rows = original.read(matching=touched).drop("area")
+        return sites.enrich_phones(rows, needed.drop("area", "linked_area"), rules)
+
     def apply(changed: DataFrame, load: str) -> None:
         arrived = store_changes(pages, changed, load)
-        table.upsert(load, lambda: _refreshed(original, pages, arrived, rules))
+        links.upsert(load, lambda: _links(arrived).distinct())
+        table.upsert(load, lambda: refreshed(arrived))
 
     process_arrivals(current, folder, apply)
     return table.read()
 
 
-def _refreshed(
-    original: DataFrame, pages: KeyedTable, changed: DataFrame, rules: HostRules
-) -> DataFrame:
-    """Enrich the listings in the areas of changed pages, and those whose page links to one."""
-    # Links that have since gone do no harm here; they only add rows that come out unchanged.
-    hops = pages.all_versions().select("area", "linked_area").dropna()
-    touched = changed.select("area").distinct()
-    linking = lookup(hops, touched.toDF("linked_area"), ["linked_area"], "semi").select("area")
-    rows = materialize(lookup(original, touched.union(linking), ["area"], "semi"))
-
-    listed = rows.select("area").distinct()
-    linked = lookup(hops, listed, ["area"], "semi").select("linked_area")
-    needed = materialize(pages.read(matching=listed.union(linked)).drop("area", "linked_area"))
-    return sites.enrich_phones(rows.drop("area"), needed, rules)
+def _links(pages: DataFrame) -> DataFrame:
+    """Which areas link to which. One that has since gone only adds rows that stay as they are."""
+    return pages.selectExpr("linked_area AS area", "area AS linking_area").dropna()
 
 
 def _area(address: str, rules: HostRules) -> Column:

@@ -73,6 +73,17 @@ def test_keyed_table_follows_its_loads(spark, tmp_path, compact_after):
     assert bool(table.obsolete_folders()) == (compact_after == 2)
 
 
+def test_a_load_of_one_row_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id AS key", "0 AS value")
+    table = KeyedTable(spark, str(tmp_path), ["key"], rows.schema, compact_after=1)
+    table.upsert("all", lambda: rows)
+    before, one = set(table.read().inputFiles()), rows.where("key = 7")
+    table.upsert("one", lambda: table.read(matching=one).withColumn("value", F.lit(1)))
+    (own,) = table.read(matching=one).inputFiles()
+    assert len(before) == 8 and set(table.read().inputFiles()) - before == {own}
+    assert_same_rows(tuples(table.read()), [(key, int(key == 7)) for key in range(200)])
+
+
 def test_archive_holds_each_fetch_once_however_it_is_loaded(spark, awkward_dir, tmp_path):
     fetches, folder = Tables(spark, awkward_dir)["site_fetches"], tmp_path / "archive"
     for piece in (fetches.limit(0), fetches.where("status = 200"), fetches, fetches):
