@@ -1,7 +1,6 @@
 """Graph algorithms as repeated joins. Each step is stored, so a lost executor costs one step."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from shopdex.operators.keyed import lookup
 from shopdex.sources.workspace import materialize, materialize_counted, materialize_measured
 
-# After this many steps of a search, the edges of settled nodes are shed for good.
-_STEPS_PER_EDGE_TABLE = 6
+# After this many steps of a search, what they found is folded into one table.
+_UNFOLDED_STEPS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -87,28 +86,46 @@ def follow_to_end(moves: DataFrame) -> DataFrame:
 
 
 def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """For each ``node`` that can reach a goal: its ``hops`` and the least ``label`` that near.
+    """For each ``node`` that can reach a goal: the least ``label`` of the nearest, and ``hops``.
 
     Edges lead from ``node`` to ``target``; goals have a ``node`` and a ``label`` and no edges of
-    their own. The search runs backwards from all goals at once, one step per hop.
+    their own. The search runs backwards from all goals at once. It takes a step for each fork on
+    the way, while a stretch without forks is crossed in one, however long.
     """
-    edges, frontier = materialize(edges), goals.select("node", "label")
-    found, recent = [frontier.withColumn("hops", F.lit(0))], []
-    for hops in count(1):
-        arrivals = lookup(edges, frontier.toDF("target", "label"), ["target"], "inner")
-        nearest = _without(arrivals, recent).groupBy("node").agg(F.min("label").alias("label"))
-        frontier, reached = materialize_counted(nearest)
+    steps = materialize(_past_chains(edges, goals))
+    frontier = goals.selectExpr("node", "struct(0L AS hops, label) AS way")
+    found = [frontier]
+    while True:
+        arrivals = lookup(steps, frontier.toDF("target", "way"), ["target"], "inner").selectExpr(
+            "node", "struct(way.hops + length AS hops, way.label) AS way"
+        )
+        known = reduce(DataFrame.union, found).toDF("known_node", "known_way")
+        no_better = F.expr("node = known_node AND known_way <= way")
+        frontier, reached = materialize_counted(_best([arrivals]).join(known, no_better, "anti"))
         if not reached:
-            break
-        found.append(frontier.withColumn("hops", F.lit(hops)))
-        recent.append(frontier)
-        if len(recent) == _STEPS_PER_EDGE_TABLE:
-            edges, recent = materialize(_without(edges, recent)), []
-    return reduce(DataFrame.unionByName, found)
-
-
-def _without(rows: DataFrame, settled: list[DataFrame]) -> DataFrame:
-    """The rows whose ``node`` is in none of the settled tables."""
-    if not settled:
-        return rows
-    return lookup(rows, reduce(DataFrame.unionByName, settled), ["node"], "anti")
+            return _best(found).selectExpr("node", "way.label", "int(way.hops) AS hops")
+        found.append(frontier)
+        if len(found) > _UNFOLDED_STEPS:
+            found = [materialize(_best(found))]
+
+
+def _past_chains(edges: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each edge drawn out to the next fork or goal, with its ``length``. Dead ends are left out."""
+    leading_on = edges.select("node").union(goals.select("node")).distinct().toDF("target")
+    edges = materialize(lookup(edges.where("node != target"), leading_on, ["target"], "semi"))
+    exits = F.min("target").alias("target"), F.max("target").alias("last")
+    chains = follow_to_end(edges.groupBy("node").agg(*exits).where("target = last"))
+    onward = chains.selectExpr("node AS target", "struct(target, hops) AS chain")
+    return (
+        lookup(edges, onward, ["target"])
+        .selectExpr(
+            "node",
+            "if(chain IS NULL, target, chain.target) AS target",
+            "1 + coalesce(chain.hops, 0) AS length",
+        )
+        .dropna()
+    )
+
+
+def _best(ways: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, ways).groupBy("node").agg(F.min("way").alias("way"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shopdex.functions.text import words
 from shopdex.operators import graphs, keyed, ordered
 from shopdex.operators.edit_join import pairs_within_edits
+from shopdex.operators.selection import transform_selected
 from shopdex.operators.set_join import contained_texts, similar_texts
 from shopdex.operators.substrings import join_containing
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, settings, stop_at_call, tuples
 
 
 @pytest.fixture
@@ -194,3 +195,20 @@ def test_nearest_goal_breaks_ties_by_label_and_ignores_cycles(spark):
     goals = spark.createDataFrame([(0, "z"), (16, "a")], "node int, label string")
     expected = [(n, "z" if n < 8 else "a", min(n, 16 - n)) for n in range(17)]
     assert_same_rows(tuples(graphs.nearest_goal(edges, goals)), expected)
+
+
+def test_a_chain_of_a_thousand_nodes_takes_few_steps(spark, monkeypatch):
+    chain = [(n, target) for n in range(1, 1001) for target in (n - 1, -n)]
+    edges = spark.createDataFrame([*chain, (2000, 1000), (2000, 5)], "node int, target int")
+    goals = spark.createDataFrame([(0, "a")], "node int, label string")
+    monkeypatch.setattr(graphs, "materialize_counted", stop_at_call(5, graphs.materialize_counted))
+    expected = [(n, "a", n) for n in range(1001)] + [(2000, "a", 6)]
+    assert_same_rows(tuples(graphs.nearest_goal(edges, goals)), expected)
+
+
+@pytest.mark.parametrize("max_cells", [4, 1000])
+def test_rows_are_selected_by_id_at_once_or_in_ranges(spark, draw, max_cells):
+    wanted = {*draw.sample(range(-300, 300), 80), -65, -64, -1, 0, 63, 64}
+    ids = spark.createDataFrame([(n,) for n in [*wanted, *wanted, 2**63 - 1]], "id long")
+    found = transform_selected(spark.range(-300, 300), ids, lambda rows: rows, max_cells)
+    assert_same_rows(tuples(found), zip(wanted))
