@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import with_site_page
+from shopdex.crawl.responses import site_responses, with_site_page
 from shopdex.crawl.sites import distinct_websites
 from shopdex.functions import markup, urls
 from shopdex.listings.cleaning import clean_listing
+from shopdex.listings.websites import with_website
 from shopdex.operators.keyed import lookup
 from shopdex.sources.host_rules import HostRules
 
@@ -35,6 +36,11 @@ def platform_fact(rules: HostRules) -> dict[str, Column]:
     return {"platform_rule": _first_rule(markup.linked_hosts("html"), rules)}
 
 
+def platform_pages(listing: DataFrame, fetches: DataFrame, rules: HostRules) -> DataFrame:
+    """The responses that ``detect_platforms`` looks at."""
+    return site_responses(fetches, with_website(listing.select("website")), **platform_fact(rules))
+
+
 def detect_platforms(listing: DataFrame, responses: DataFrame, rules: HostRules) -> DataFrame:
     """Add ``platform`` and its ``evidence``: the website's own host, or else its page."""
     pages = responses.select("page_key", "ok", "platform_rule")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopdex.functions import arrays, markup, urls
 from shopdex.functions.text import strip_to_null
 from shopdex.operators.keyed import last_per_key, lookup
+from shopdex.operators.selection import transform_selected
 from shopdex.sources.host_rules import HostRules
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -45,8 +46,27 @@ def latest_responses(fetches: DataFrame, **facts: Column) -> DataFrame:
     return last_per_key(as_responses(fetches, **facts), ["page_key"], FETCH_ORDER)
 
 
-def phone_fact() -> dict[str, Column]:
-    return {"phone": markup.first_phone("html")}
+def wanted_responses(fetches: DataFrame, addresses: DataFrame, **facts: Column) -> DataFrame:
+    """The ``latest_responses`` for a column of addresses. No other fetch's body is parsed."""
+    # The addresses join the log as rows without an id, so that one aggregation does it all.
+    log = fetches.select("url", *FETCH_ORDER).unionByName(addresses.toDF("url"), True)
+    newest = log.groupBy(F.xxhash64(urls.page_key("url")), urls.page_key("url")).agg(
+        F.max_by("fetch_id", F.struct(*FETCH_ORDER)).alias("fetch_id"),
+        F.bool_or(F.isnull("fetch_id")).alias("is_wanted"),
+    )
+    ids = newest.where("is_wanted").select("fetch_id").dropna()
+    return transform_selected(fetches, ids, lambda chosen: latest_responses(chosen, **facts))
+
+
+def site_responses(fetches: DataFrame, websites: DataFrame, **facts: Column) -> DataFrame:
+    """The responses that ``with_site_page`` looks at."""
+    addresses = F.explode(F.array(urls.canonical("website"), urls.origin("website")))
+    return wanted_responses(fetches, websites.select(addresses), **facts)
+
+
+def phone_fact(numeric_references: bool = False) -> dict[str, Column]:
+    first_phone = markup.first_decoded_phone if numeric_references else markup.first_phone
+    return {"phone": first_phone("html")}
 
 
 def text_fact() -> dict[str, Column]:
@@ -54,15 +74,16 @@ def text_fact() -> dict[str, Column]:
     return {"text": markup.without_markup("html")}
 
 
-def hop_facts(rules: HostRules) -> dict[str, Column]:
+def hop_facts(rules: HostRules, numeric_references: bool = False) -> dict[str, Column]:
     """The page's ``phone`` and, on a directory, the ``brand_link`` to the shop's own site."""
 
     def leads_to_brand(href: Column) -> Column:
         return urls.is_http(href) & ~rules.match(urls.host(href), "directory", "crawl_ban")
 
-    brand_link = arrays.first_where(markup.links("html"), leads_to_brand)
+    decode = markup.decode_all_references if numeric_references else markup.decode_entities
+    brand_link = arrays.first_where(markup.links("html", decode), leads_to_brand)
     on_directory = rules.match(F.lower("url"), "directory")
-    return {**phone_fact(), "brand_link": F.when(on_directory, brand_link)}
+    return {**phone_fact(numeric_references), "brand_link": F.when(on_directory, brand_link)}
 
 
 def with_pages(rows: DataFrame, responses: DataFrame, *keys: Column) -> DataFrame:

@@ -8,7 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import with_page, with_pages
+from shopdex.crawl.responses import (
+    hop_facts,
+    latest_responses,
+    phone_fact,
+    wanted_responses,
+    with_page,
+    with_pages,
+)
 from shopdex.functions import arrays, urls
 from shopdex.functions.text import strip
 from shopdex.listings.cleaning import clean_listing
@@ -54,6 +61,45 @@ def brand_sites(listing: DataFrame, rules: HostRules) -> DataFrame:
     return own.select(urls.canonical("website").alias("site")).distinct()
 
 
+def walk_addresses(site: Column, paths: Sequence[str] = CONTACT_PATHS) -> Column:
+    """The addresses that a walk may try: the canonical site, its origin and the contact pages."""
+    return F.array_prepend(_below_origin(site, ["", *paths]), site)
+
+
+def _below_origin(site: Column, paths: Sequence[str]) -> Column:
+    origins = F.array_repeat(urls.origin(site), len(paths))
+    return F.zip_with(origins, F.lit(list(paths)), lambda origin, path: F.concat(origin, path))
+
+
+def walked_pages(sites: DataFrame, fetches: DataFrame, **facts: Column) -> DataFrame:
+    """The responses that ``crawl_sites`` looks at."""
+    addresses = sites.select(F.explode(walk_addresses(F.col("site"))))
+    return wanted_responses(fetches, addresses, **facts)
+
+
+def followed_pages(
+    listing: DataFrame, fetches: DataFrame, rules: HostRules, numeric_references: bool = False
+) -> DataFrame:
+    """The responses that ``follow_websites`` looks at: directory pages, and then brands' sites."""
+    listed = with_website(listing.select("website"))
+    on_directory = is_directory("website", rules)
+    facts = hop_facts(rules, numeric_references)
+    directories = materialize(wanted_responses(fetches, listed.where(on_directory), **facts))
+    links = directories.where("phone IS NULL").select("brand_link").dropna()
+    brands = listed.where(~on_directory).union(links).select(urls.canonical("website"))
+    walked = walked_pages(brands.toDF("site"), fetches, **phone_fact(numeric_references))
+    return directories.unionByName(walked, allowMissingColumns=True)
+
+
+def home_visit_pages(listing: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The responses that ``visit_home_pages`` looks at."""
+    tried = urls.origin("website"), urls.canonical("website")
+    homes = with_page(distinct_websites(listing), latest_responses(fetches), *tried).dropna()
+    contact_pages = _below_origin(strip("page.final_url"), HOME_VISIT_PATHS)
+    addresses = F.array_prepend(contact_pages, F.get(F.array(*tried), "page.turn"))
+    return wanted_responses(fetches, homes.select(F.explode(addresses)), **phone_fact())
+
+
 def _as_contact_page(paths: Sequence[str]) -> Column:
     """For a page that ends in one of the paths: its ``path_no`` and folder as ``page_key``.
 
@@ -219,10 +265,7 @@ def guess_domains(listing: DataFrame, responses: DataFrame, endings: Sequence[st
     return lookup(rows, guesses, ["slug"]).withColumn("website", F.coalesce("website", "guess"))
 
 
-def enrich_with_guesses(
-    listing: DataFrame, responses: DataFrame, endings: Sequence[str]
-) -> DataFrame:
+def enrich_with_guesses(guessed: DataFrame, responses: DataFrame) -> DataFrame:
     """``enrich_from_home_pages`` after ``guess_domains``; a guessed website counts as changed."""
-    guessed = materialize(guess_domains(listing, responses, endings))
     changed = F.col("website_changed") | F.isnotnull("guess")
     return enrich_from_home_pages(guessed, responses).withColumn("website_changed", changed)

@@ -7,14 +7,17 @@ Repeated groups are possessive (``*+``). Java keeps a stack frame for each turn
 of group, which a long page would overflow.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName, phones
-from shopdex.functions.text import SPACE, ascii_except, squeeze, strip_to_null
+from shopdex.functions.text import SPACE, ascii_except, first_match, squeeze, strip_to_null
+
+Decoder = Callable[[Column], Column]
 
 # The character entities that are decoded. The ampersand is last, so nothing is decoded twice.
 ENTITIES = {
@@ -27,6 +30,7 @@ ENTITIES = {
     "&middot;": "·",
     "&amp;": "&",
 }
+_HEXADECIMAL = r"^&#[xX]0*(\p{XDigit}{1,6});"
 
 # Tags that end a line of text, opening or closing.
 LINE_TAGS = (
@@ -72,6 +76,20 @@ def decode_entities(text: Column) -> Column:
     return text
 
 
+def decode_all_references(text: Column) -> Column:
+    """``decode_entities`` that in the same pass decodes the numbers of valid characters too."""
+
+    def decoded(piece: Column) -> Column:
+        decimal = first_match(piece, "^&#0*([0-9]{1,7});").cast("long")
+        point = F.coalesce(decimal, F.conv(first_match(piece, _HEXADECIMAL), 16, 10).cast("long"))
+        is_valid = point.between(1, sys.maxunicode) & ~point.between(0xD800, 0xDFFF)
+        utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(F.when(is_valid, point)), 8, "0")))
+        replaced = F.concat(F.decode(utf32, "UTF-32"), F.regexp_replace(piece, "^[^;]*;", ""))
+        return F.coalesce(replaced, decode_entities(piece))
+
+    return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
+
+
 def without_hidden(html: ColumnOrName) -> Column:
     """The page with each comment, script and style reduced to an empty tag, ``<!>``."""
     shown = f"(?:[^<]+|<(?!{_HIDDEN})(?:{_TAG})?)*+"
@@ -100,7 +118,9 @@ def text_lines(html: ColumnOrName, line_tags: Sequence[str] = LINE_TAGS) -> Colu
     return F.regexp_extract_all(squeezed, F.lit(r"[^ \n](?:[^\n]*[^ \n])?"), 0)
 
 
-def attribute_values(html: ColumnOrName, tag: str, attribute: str) -> Column:
+def attribute_values(
+    html: ColumnOrName, tag: str, attribute: str, decode: Decoder = decode_entities
+) -> Column:
     """The decoded, stripped, non-empty values of an attribute on all tags of a name, in order."""
     equals = f"{SPACE}*+={SPACE}*+"
     other_attribute = (
@@ -113,12 +133,12 @@ def attribute_values(html: ColumnOrName, tag: str, attribute: str) -> Column:
     up_to_tag = f"(?:{_plain_stretch(initials=tag[0])}|[^<]+|(?!<{tag_name(tag)})(?:{_MARKUP}|<))*+"
     per_tag = f"{up_to_tag}(?:<{tag_name(tag)}(?:{wanted})?[^>]*>?)?"
     raw = F.array_remove(F.regexp_extract_all(html, F.lit(per_tag), 1), "")
-    return F.array_compact(F.transform(raw, lambda text: strip_to_null(decode_entities(text))))
+    return F.array_compact(F.transform(raw, lambda text: strip_to_null(decode(text))))
 
 
-def links(html: ColumnOrName) -> Column:
+def links(html: ColumnOrName, decode: Decoder = decode_entities) -> Column:
     """The targets of a page's ``a`` tags in page order, with repeats, not resolved."""
-    return attribute_values(html, "a", "href")
+    return attribute_values(html, "a", "href", decode)
 
 
 def tel_phones(html: ColumnOrName) -> Column:
@@ -140,6 +160,15 @@ def first_phone(html: ColumnOrName) -> Column:
     return F.coalesce(F.get(tel_phones(html), 0), in_text)
 
 
+def first_decoded_phone(html: ColumnOrName) -> Column:
+    """``first_phone`` with numeric character references decoded, as in ``201&#45;055&#45;0100``."""
+    tel_links = F.filter(links(html, decode_all_references), lambda href: href.startswith("tel:"))
+    in_text = phones.first_written_phone(decode_all_references(without_markup(html)))
+    numbers = F.transform(F.array_append(tel_links, in_text), phones.standard_phone)
+    first = F.get(F.array_compact(numbers), 0)
+    return F.when(F.contains(html, F.lit("&#")), first).otherwise(first_phone(html))
+
+
 def _standard_phone(written: Column) -> Column:
     return phones.standard_phone(without_markup(written))
 

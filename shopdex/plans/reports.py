@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopdex.crawl.platforms import detect_platforms, platform_fact
-from shopdex.crawl.responses import latest_responses
+from shopdex.crawl.platforms import detect_platforms, platform_pages
 from shopdex.listings.cleaning import distinct_shops
 from shopdex.listings.history import shop_lifetimes
 from shopdex.reports import regions
@@ -28,9 +27,9 @@ def platform_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     Shops without a known platform count towards the total as ``undetected``.
     """
     tables = Tables(spark, data_dir)
-    pages = latest_responses(tables.spread("site_fetches"), **platform_fact(tables.rules))
     columns = ["city", "website"]
     shops = materialize(distinct_shops(tables["listings"], columns).select(*columns))
+    pages = platform_pages(shops, tables.spread("site_fetches"), tables.rules)
     return regions.platform_shares(detect_platforms(shops, pages, tables.rules))
 
 
