@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import latest_responses, with_pages
-from shopdex.crawl.sites import brand_sites, crawl_sites, distinct_websites
+from shopdex.crawl.responses import final_url, with_pages
+from shopdex.crawl.sites import brand_sites, crawl_sites, distinct_websites, walked_pages
 from shopdex.functions import addresses, arrays, markup, phones, urls
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.functions.text import strip
@@ -18,6 +18,11 @@ from shopdex.sources.host_rules import HostRules
 # No shop has the very same page on this many domains; a domain broker does.
 PARKED_DOMAINS = 5
 
+# How brokers offer a domain, once its name is replaced by the word "domain".
+_DOMAIN_OFFER = (
+    r"domain(?: name)?(?: |<[^<>]*>)+(?:(?:is|may be) )?(?:for sale|parked)|buy this domain"
+)
+
 
 def phone_conflicts(listing: DataFrame, fetches: DataFrame, rules: HostRules) -> DataFrame:
     """Listed phones that are nowhere on the page where the shop's site shows its number."""
@@ -28,8 +33,9 @@ def phone_conflicts(listing: DataFrame, fetches: DataFrame, rules: HostRules) ->
     ).dropna(subset=["site", "listed_phone"])
 
     numbers = F.array_union(markup.tel_phones("html"), markup.text_phones("html"))
-    pages = latest_responses(fetches, phones=numbers).withColumn("phone", F.get("phones", 0))
-    shown = crawl_sites(brand_sites(listed, rules), pages.where("ok")).selectExpr(
+    sites = brand_sites(listed, rules)
+    pages = walked_pages(sites, fetches, phones=numbers).withColumn("phone", F.get("phones", 0))
+    shown = crawl_sites(sites, pages.where("ok")).selectExpr(
         "site", "phone AS site_phone", "fetch_id", "walk.find.phones"
     )
     return (
@@ -39,35 +45,49 @@ def phone_conflicts(listing: DataFrame, fetches: DataFrame, rules: HostRules) ->
     )
 
 
-def body_fact() -> dict[str, Column]:
-    """``body``: a digest that tells whether two pages are the same; null for an empty page."""
-    return {"body": F.when(F.col("html") != "", F.md5("html"))}
+def _without_own_domain() -> Column:
+    """A fetch's lower-cased body, with a word in place of the domains asked for and reached."""
+    page = F.lower("html")
+    for address in (strip("url"), strip(final_url())):
+        page = F.replace(page, urls.domain(address), F.lit("domain"))
+    return page
+
+
+def offers_domain() -> Column:
+    """Whether a fetched page says that its domain is for sale or parked."""
+    return _without_own_domain().rlike(_DOMAIN_OFFER)
+
+
+def parking_facts() -> dict[str, Column]:
+    """``offers_domain``, and as ``body`` a digest of a page that has anything at all for sale."""
+    body = F.when(F.lower("html").contains("for sale"), F.md5(_without_own_domain()))
+    return {"offers_domain": offers_domain(), "body": body}
 
 
 def parking_pages(responses: DataFrame, least: int = PARKED_DOMAINS) -> DataFrame:
-    """Each ``body`` that is the current page on at least ``least`` ``domains``."""
+    """Each ``body`` that at least ``least`` ``domains`` serve themselves, not by a redirect."""
     return (
         responses.where("body IS NOT NULL")
         .groupBy("body")
-        .agg(F.count_distinct(urls.domain(strip("page_key"))).alias("domains"))
+        .agg(F.count_distinct(urls.domain(strip("final_url"))).alias("domains"))
         .where(F.col("domains") >= least)
     )
 
 
 def website_status(listing: DataFrame, responses: DataFrame) -> DataFrame:
-    """What has become of each listed website; responses need the ``body_fact``.
+    """What has become of each listed website; responses need the ``parking_facts``.
 
     The ``status`` is ``unfetched``, ``down``, ``parked``, ``moved`` to another domain, or ``live``.
     """
     keys = map(urls.page_key, (urls.canonical("website"), urls.origin("website")))
-    pages = responses.select("page_key", "ok", "final_url", "body")
+    pages = responses.select("page_key", "ok", "final_url", "offers_domain", "body")
     visited = with_pages(distinct_websites(listing), pages, *keys).withColumn(
         "page", arrays.first_where("pages", lambda page: page["ok"])
     )
     status = (
         F.when(F.size("pages") == 0, "unfetched")
         .when(F.isnull("page"), "down")
-        .when(F.isnotnull("domains"), "parked")
+        .when(F.col("page.offers_domain") | F.isnotnull("domains"), "parked")
         .when(urls.domain(strip("page.final_url")) != urls.domain("website"), "moved")
         .otherwise("live")
     )
@@ -78,19 +98,19 @@ def website_status(listing: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def address_fact(state: str = DEFAULT_STATE) -> dict[str, Column]:
-    """``addresses``: the address lines of a page that begin with a house number.
+    """``addresses``: those in a page's lines, each from its house number on.
 
-    Sites often break an address after the street, so a line without one is joined to the one
-    before it.
+    Sites often break an address after the street, so a line that is only a city and state is joined
+    to the one before it.
     """
 
     def whole_addresses(lines: Column) -> Column:
-        def completed(line: Column, place: Column) -> Column:
-            joined = F.concat(F.get(lines, place - 1), F.lit(", "), line)
-            address = F.when(line.rlike("^[0-9]"), line).otherwise(joined)
-            return F.when(addresses.is_address_line(line, state), address)
+        def in_line(line: Column, place: Column) -> Column:
+            joined = F.concat(F.rtrim(F.get(lines, place - 1), F.lit(",")), F.lit(", "), line)
+            whole = F.when(addresses.is_city_line(line, state), joined).otherwise(line)
+            return F.when(line.contains(state), addresses.embedded_addresses(whole, state))
 
-        return F.filter(F.transform(lines, completed), lambda address: address.rlike("^[0-9]"))
+        return F.flatten(F.array_compact(F.transform(lines, in_line)))
 
     found = F.flatten(F.transform(F.array(markup.text_lines("html")), whole_addresses))
     return {"addresses": F.when(F.col("html").contains(state), found)}
@@ -105,10 +125,14 @@ def unlisted_branches(
     printed = responses.where(F.isnotnull("addresses") & is_own_site).select(
         "page_key", urls.domain(landed_on).alias("domain"), F.explode("addresses").alias("line")
     )
-    parsed = with_address_key(computed_once(printed, **addresses.address_parts("line", state)))
+    parsed = _with_building_key(computed_once(printed, **addresses.address_parts("line", state)))
     branches = first_per_key(
         parsed.dropna(subset=ADDRESS_KEY), [*ADDRESS_KEY, "domain"], ["page_key", "line"]
     )
-    known = with_address_key(listing).select(*ADDRESS_KEY).distinct()
+    known = _with_building_key(listing).select(*ADDRESS_KEY).distinct()
     unlisted = lookup(branches, known, ADDRESS_KEY, "anti")
     return unlisted.select("domain", *addresses.ADDRESS_COLUMNS, "page_key")
+
+
+def _with_building_key(rows: DataFrame) -> DataFrame:
+    return with_address_key(rows).withColumn("street_key", addresses.building_key("street_key"))

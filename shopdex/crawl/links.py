@@ -49,13 +49,13 @@ def phone_distances(fetches: DataFrame) -> DataFrame:
 
 
 def embedded_frames(fetches: DataFrame) -> DataFrame:
-    """Each current page's frames in order; ``address`` is null where ``src`` cannot be resolved."""
+    """Each current page's frames in order; ``address`` is null where ``src`` is not on the web."""
     has_frames = F.lower("html").contains("<iframe")
     sources = F.when(has_frames, markup.attribute_values("html", "iframe", "src"))
     frames = latest_responses(fetches, sources=sources).select(
         "page_key", strip("final_url").alias("base"), F.posexplode("sources").alias("place", "src")
     )
-    return frames.withColumn("address", _resolved("src", "base")).select(
+    return frames.withColumn("address", urls.resolve(F.col("src"), F.col("base"))).select(
         "page_key",
         (F.col("place") + 1).alias("frame_no"),
         "src",

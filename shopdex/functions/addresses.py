@@ -9,6 +9,29 @@ from shopdex.functions.text import SPACE, first_match, literal_pattern, null_if_
 DEFAULT_STATE = "NJ"
 ADDRESS_COLUMNS = ("street", "city", "state", "zip")
 
+# The postal codes and names of the states.
+STATE_NAMES = {
+    "AL": "Alabama", "AK": "Alaska", "AZ": "Arizona", "AR": "Arkansas", "CA": "California",
+    "CO": "Colorado", "CT": "Connecticut", "DE": "Delaware", "DC": "District of Columbia",
+    "FL": "Florida", "GA": "Georgia", "HI": "Hawaii", "ID": "Idaho", "IL": "Illinois",
+    "IN": "Indiana", "IA": "Iowa", "KS": "Kansas", "KY": "Kentucky", "LA": "Louisiana",
+    "ME": "Maine", "MD": "Maryland", "MA": "Massachusetts", "MI": "Michigan", "MN": "Minnesota",
+    "MS": "Mississippi", "MO": "Missouri", "MT": "Montana", "NE": "Nebraska", "NV": "Nevada",
+    "NH": "New Hampshire", "NJ": "New Jersey", "NM": "New Mexico", "NY": "New York",
+    "NC": "North Carolina", "ND": "North Dakota", "OH": "Ohio", "OK": "Oklahoma", "OR": "Oregon",
+    "PA": "Pennsylvania", "RI": "Rhode Island", "SC": "South Carolina", "SD": "South Dakota",
+    "TN": "Tennessee", "TX": "Texas", "UT": "Utah", "VT": "Vermont", "VA": "Virginia",
+    "WA": "Washington", "WV": "West Virginia", "WI": "Wisconsin", "WY": "Wyoming",
+}
+
+# Words of street names and their postal abbreviations.
+STREET_WORDS = {
+    "avenue": "ave", "boulevard": "blvd", "court": "ct", "drive": "dr", "highway": "hwy",
+    "lane": "ln", "parkway": "pkwy", "place": "pl", "road": "rd", "route": "rt", "street": "st",
+    "turnpike": "tpke", "north": "n", "east": "e", "south": "s", "west": "w",
+}
+
+_UNIT = r"(?i:(?:suite|ste|unit|apt|floor|bldg)\b\.?|#) ?[\w-]+"
 _WORD = r"\p{L}\p{N}_"
 _LONE_ZIP = f"(?<![{_WORD}])[0-9]{{5}}(?![{_WORD}])"
 
@@ -59,6 +82,35 @@ def _groups(line: ColumnOrName, pattern: str) -> dict[str, Column]:
     }
 
 
+def is_city_line(line: Column, state: str = DEFAULT_STATE) -> Column:
+    """Whether a squeezed line is only the second half of an address: ``city, ST zip``."""
+    return line.rlike(rf"^{_city_pattern(state)}(?:-[0-9]{{4}})?\z")
+
+
+def embedded_addresses(line: Column, state: str = DEFAULT_STATE) -> Column:
+    """The addresses in a squeezed line, each from its house number on.
+
+    Within running text, the street's words must be capitalised, which tells its number from others.
+    """
+    number = r"(?<![\w.:/#-])[0-9]{1,6}(?:[A-Za-z]|-[0-9]{1,3})?"
+    in_text = rf"{number}(?: (?:[\p{{Lu}}0-9#][^ ,]*|of|the)){{1,7}}"
+    alone = rf"^{number}(?: \p{{L}}[^ ,]*){{1,7}}"
+    address = f"(?:{in_text}|{alone})(?:,? {_UNIT})? ?, ?{_city_pattern(state)}"
+    return F.regexp_extract_all(line, F.lit(address), 0)
+
+
+def _city_pattern(state: str) -> str:
+    return rf"[A-Za-z'. -]+, ?{literal_pattern(state)}\b(?: ?[0-9]{{5}})?"
+
+
+def building_key(street: ColumnOrName) -> Column:
+    """A street in one spelling for the whole building: lower-case, abbreviated, without a suite."""
+    key = F.regexp_replace(F.lower(street), rf"(?<![{_WORD}]){_UNIT}", "")
+    for word, short in STREET_WORDS.items():
+        key = F.regexp_replace(key, rf"\b{word}\b", short)
+    return F.trim(F.regexp_replace(key, f"[^{_WORD}]+", " "))
+
+
 def split_street(line: ColumnOrName) -> Column:
     """The first comma-separated piece of a line."""
     return _comma_piece(line, 1)

@@ -57,3 +57,26 @@ def page_key(url: ColumnOrName) -> Column:
 
 def is_http(link: ColumnOrName) -> Column:
     return F.rlike(link, F.lit("^https?://"))
+
+
+def resolve(link: Column, base: Column) -> Column:
+    """The web address that a link on the page at ``base`` stands for; null for other schemes."""
+
+    def after(pattern: str) -> Column:
+        return F.concat(F.regexp_extract(_with_scheme(base), pattern, 0), link)
+
+    folder = F.regexp_extract(_with_scheme(base), f"{ORIGIN}(?:[^?#]*(?=/))?", 0)
+    address = (
+        F.when(link.rlike("^(?i)https?://"), _with_scheme(link))
+        .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(link.startswith("//"), after("^https?:"))
+        .when(link.startswith("/"), after(ORIGIN))
+        .when(link.startswith("?"), after("^[^?#]*"))
+        .when(link.startswith("#"), after("^[^#]*"))
+        .otherwise(F.concat(folder, F.lit("/"), link))
+    )
+    # Each turn takes out the first dot segment of the path; ".." takes the one before it along.
+    plain = r"/(?!\.\.?(?:[/?#]|\z))[^/?#]*+"
+    dots = rf"({ORIGIN}(?:{plain})*?)(?:/\.|(?:{plain})?/\.\.)(?:/|(?=[?#]|\z))"
+    turns = F.regexp_extract_all(link, F.lit(r"(?<![^/])\."), 0)
+    return F.aggregate(turns, address, lambda url, _: F.regexp_replace(url, dots, "$1/"))

@@ -94,7 +94,7 @@ def directory_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     fetches, rules = tables.spread("site_fetches"), tables.rules
     listed = sites.distinct_websites(tables["listings"]).where(sites.is_directory("website", rules))
-    current = responses.latest_responses(fetches, **responses.hop_facts(rules))
+    current = sites.followed_pages(listed, fetches, rules)
     return sites.follow_websites(listed, materialize(current), rules)
 
 
@@ -112,18 +112,18 @@ def website_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each listed website is live, moved, parked, down or not yet fetched.
 
     One row per listing with a website. A parked domain answers like a live one, but its phone is a
-    broker's; it is recognised by serving the same page as many other domains.
+    broker's. Its page offers the domain, or speaks of a sale just as many other domains do.
     """
     tables = Tables(spark, data_dir)
-    current = materialize(responses.latest_responses(tables["site_fetches"], **audit.body_fact()))
-    return audit.website_status(tables["listings"], current)
+    current = responses.latest_responses(tables["site_fetches"], **audit.parking_facts())
+    return audit.website_status(tables["listings"], materialize(current))
 
 
 def unlisted_branches(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Find addresses that shops give on their own sites and that the listing lacks.
 
     One row per domain and address, with a page that shows it. These are new branches, or listings
-    with a mistyped address.
+    with a mistyped address. A suite or a spelled-out "Street" makes no new branch.
     """
     tables = Tables(spark, data_dir)
     current = responses.latest_responses(tables.spread("site_fetches"), **audit.address_fact(state))
@@ -236,5 +236,5 @@ def phone_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _crawl(tables: Tables, fetches: DataFrame | None = None) -> DataFrame:
     fetches = tables.spread("site_fetches") if fetches is None else fetches
-    current = responses.latest_responses(fetches, **responses.phone_fact())
-    return sites.crawl_sites(sites.brand_sites(tables["listings"], tables.rules), current)
+    brands = sites.brand_sites(tables["listings"], tables.rules)
+    return sites.crawl_sites(brands, sites.walked_pages(brands, fetches, **responses.phone_fact()))

@@ -1,11 +1,15 @@
 """Walks over hand-made sites. All addresses and numbers are made up."""
 
+from urllib.parse import urljoin
+
 import pytest
+from pyspark.sql import functions as F
 
-from shopdex.crawl.sites import CONTACT_PATHS
+from shopdex.crawl.sites import CONTACT_PATHS, brand_sites, walked_pages
 from shopdex.plans import crawl, enrich
+from shopdex.sources.tables import Tables
 from tests.awkward_tables import host_rules
-from tests.support import assert_same_rows, day, tuples, write_tables
+from tests.support import assert_same_rows, day, numbered, tuples, write_tables
 
 
 @pytest.fixture
@@ -78,6 +82,60 @@ def test_website_status(spark, web):
     assert_same_rows(tuples(found), enumerate(statuses))
 
 
+def test_redirects_park_no_site_and_a_brokers_page_may_name_its_domain(spark, web):
+    shop, old = "Flowers for sale", [f"old{n}.example" for n in range(5)]
+    data_dir = web(
+        ["fern.example", old[0], "www.lapsed.example"],
+        page("fern.example", shop),
+        *[page(domain, shop, moved_to="https://fern.example") for domain in old],
+        page("www.lapsed.example", "<b>Lapsed.example</b> is for sale!"),
+    )
+    found = crawl.website_status(spark, data_dir).select("listing_id", "status")
+    assert_same_rows(tuples(found), enumerate(["live", "moved", "parked"]))
+
+
+def test_only_new_buildings_are_unlisted_branches(spark, tmp_path):
+    lines = [
+        *("201-055-0100", "Visit us at 12 Elm St, Dell, NJ 07304"),
+        *("12 Elm Street, Dell, NJ", "12 Elm St., Suite 4, Dell, NJ"),
+        *("Address: 9 Bay Rd, Dell, NJ 07304", "9 Bay Road #2, Dell, NJ"),
+        *("Open 9 to 5 at 100 Route 9 North,", "Ash Park, NJ 08001"),
+        *("Since 2019", "Proudly serving Dell, NJ"),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        listings=numbered("listing_id", "street city", [("12 ELM ST", "Dell")]),
+        site_fetches=[{"fetch_id": 1, **page("fern.example", "<br>".join(lines))}],
+    )
+    found = crawl.unlisted_branches(spark, data_dir).select("street", "city", "zip")
+    expected = [("9 Bay Rd", "Dell", "07304"), ("100 Route 9 North", "Ash Park", "08001")]
+    assert_same_rows(tuples(found), expected)
+
+
+@pytest.mark.parametrize("base", ["https://fern.example", "http://fern.example/a/b/c?d=/e#f"])
+def test_frames_are_resolved_as_a_browser_would(spark, web, base):
+    sources = ["//menus.example/e", "menu.html", "HTTPS://m.example/e", "/x", "?q", "#top", ".."]
+    sources += ["./m/../n?p=/../", "../../../up", ".hidden/./x", "about:blank"]
+    html = "".join(f'<iframe src="{source}">' for source in sources)
+    found = crawl.embedded_frames(spark, web([], page("fern.example", html, moved_to=base)))
+    expected = [(s, urljoin(base, s.lower()), "//m" in s) for s in sources[:-1]]
+    found = found.select("src", "address", "is_external")
+    assert_same_rows(tuples(found), [*expected, ("about:blank", None, None)])
+
+
+def test_superseded_and_unwanted_bodies_are_never_parsed(spark, web):
+    data_dir = web(
+        ["a.example", "b.example"],
+        *[page(url, "poison") for url in ("a.example", "a.example/blog", "unlisted.example")],
+        page("a.example/", "new"),
+    )
+    tables = Tables(spark, data_dir)
+    brands = brand_sites(tables["listings"], tables.rules)
+    body = F.when(F.col("html") == "poison", F.raise_error("parsed")).otherwise(F.col("html"))
+    parsed = walked_pages(brands, tables["site_fetches"], body=body).where("body IS NOT NULL")
+    assert tuples(parsed.select("page_key", "body")) == [("https://a.example", "new")]
+
+
 def test_outages_within_and_across_hours(spark, tmp_path):
     statuses = [500, 200, 404, None, 200, 503, 503, 503, 503, 503, 503, 503, 503, 200, 200, 410]
     log = [
