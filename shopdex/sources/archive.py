@@ -2,29 +2,51 @@
 
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopdex.functions.dates import utc_date
 from shopdex.sources.files import Location
 from shopdex.sources.tables import SCHEMAS
 
+FETCHES_PER_FILE = 20_000
+
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{SCHEMAS['site_fetches']}, fetch_date date").parquet(folder)
 
 
+def unarchived(fetches: DataFrame, archive: DataFrame | None) -> DataFrame:
+    """One copy of each fetch that the archive lacks, partitioned into files of one day each.
+
+    Copies of a fetch and its archived id meet in the same file's partition, so the bodies are
+    shuffled only once.
+    """
+    dated = fetches.withColumn("fetch_date", utc_date("fetched_at"))
+    files = dict(dated.groupBy("fetch_date").agg(F.ceil(F.count("*") / FETCHES_PER_FILE)).collect())
+    rows = dated.withColumn("is_new", F.lit(True))
+    if archive is not None:
+        stored = archive.where(F.col("fetch_date").isin(*files))
+        stored = stored.selectExpr("fetch_id", "fetch_date", "false AS is_new")
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+
+    heavy = [F.when(F.col("fetch_date") == day, count) for day, count in files.items() if count > 1]
+    file = F.pmod(F.xxhash64("fetch_id"), F.coalesce(*heavy, F.lit(1)))
+    copies = Window.partitionBy("fetch_date", "file", "fetch_id").orderBy("is_new")
+    return (
+        rows.withColumn("file", file)
+        .repartition("fetch_date", "file")
+        .withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1 AND is_new")
+        .select(*dated.columns)
+    )
+
+
 def add_to_archive(fetches: DataFrame, folder: str) -> None:
     """Append the fetches that the archive lacks, so a load can safely run again."""
     spark = fetches.sparkSession
-    dated = fetches.withColumn("fetch_date", utc_date("fetched_at"))
-    new = dated.distinct()
-    if Location(spark, folder).exists():
-        first, last = dated.agg(F.min("fetch_date"), F.max("fetch_date")).first()
-        stored = read_archive(spark, folder).where(F.col("fetch_date").between(first, last))
-        new = new.join(stored.select("fetch_id"), "fetch_id", "anti")
-    # Rebalancing gathers each day into few files and splits a heavy day over several tasks. With
-    # an attempt id of its own, this load never commits files that a stopped one left behind.
-    writer = new.hint("rebalance", "fetch_date").write.partitionBy("fetch_date")
+    archive = read_archive(spark, folder) if Location(spark, folder).exists() else None
+    # With an attempt id of its own, this load never commits files that a stopped one left behind.
+    writer = unarchived(fetches, archive).write.partitionBy("fetch_date")
     writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.mode("append").parquet(folder)

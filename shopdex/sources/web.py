@@ -12,6 +12,8 @@ USER_AGENT = "shopdex/0.1 (business directory crawler)"
 Answer = tuple[int | None, str | None, str | None]
 NO_ANSWER: Answer = (None, None, None)
 
+MAX_BODY_BYTES = 5 << 20
+
 
 def web_opener(*transports: urllib.request.BaseHandler) -> urllib.request.OpenerDirector:
     """An opener that follows redirects and speaks HTTP only, so no page can lead it to a file."""
@@ -32,7 +34,10 @@ def web_opener(*transports: urllib.request.BaseHandler) -> urllib.request.Opener
 def http_get(
     url: str, timeout: float, opener: urllib.request.OpenerDirector | None = None
 ) -> Answer:
-    """Fetch a page within about ``timeout`` seconds. An error status is an answer like others."""
+    """Fetch a page within about ``timeout`` seconds. An error status is an answer like others.
+
+    A body over ``MAX_BODY_BYTES`` is a download and not a page, and counts as no answer.
+    """
     deadline = time.monotonic() + timeout
     try:
         try:
@@ -42,7 +47,7 @@ def http_get(
         with response:
             body = bytearray()
             while chunk := response.read1(1 << 16):
-                if time.monotonic() > deadline:
+                if time.monotonic() > deadline or len(body) > MAX_BODY_BYTES:
                     return NO_ANSWER
                 body += chunk
             charset = response.headers.get_content_charset()

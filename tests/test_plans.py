@@ -9,6 +9,7 @@ from shopdex.cli import jobs
 from shopdex.harvest.frames import frame_chunks
 from shopdex.harvest.surroundings import Reading, read_chunks
 from shopdex.operators.keyed import lookup
+from shopdex.sources import archive
 from shopdex.sources.tables import Tables
 from tests.support import settings
 
@@ -70,14 +71,24 @@ def test_harvests_read_and_shuffle_the_elements_once(spark, awkward_dir, plan_of
 @pytest.mark.parametrize(
     "job", ["site_crawl", "page_phones", "page_phone_changes", "phone_conflicts", "embedded_frames"]
 )
-def test_page_bodies_are_parsed_in_the_jvm_and_never_shuffled(spark, awkward_dir, plan_of, job):
-    plan = plan_of(jobs()[job](spark, awkward_dir), "formatted")
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_page_bodies_are_parsed_in_the_jvm_and_never_shuffled(spark, request, plan_of, job, tables):
+    plan = plan_of(jobs()[job](spark, request.getfixturevalue(tables)), "formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert shuffled and not any("html#" in columns for columns in shuffled)
     assert len(re.findall("ReadSchema: .*html", plan)) == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_archiving_shuffles_the_bodies_once(spark, sample_dir, plan_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "FETCHES_PER_FILE", 30)
+    fetches = Tables(spark, sample_dir)["site_fetches"]
+    with settings(spark, AS_ON_A_CLUSTER):
+        new = archive.unarchived(fetches, archive.read_archive(spark, str(tmp_path)))
+        assert plan_of(new).count("Exchange") == 1
+    assert new.count() == fetches.select("fetch_id").distinct().count()
+
+
 @pytest.mark.parametrize(
     ("job", "unread"),
     [
