@@ -10,7 +10,7 @@ from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import last_per_key, lookup
 from shopdex.search import candidates as search
 from shopdex.search.quality import checked_websites
-from shopdex.search.websites import QUERY_ENDINGS, query_texts
+from shopdex.search.websites import query_endings, query_texts
 from shopdex.sources.host_rules import HostRules
 from shopdex.sources.workspace import materialize
 
@@ -57,7 +57,7 @@ def choose_websites(hits: DataFrame, curated: DataFrame, rules: HostRules) -> Da
 
 def _candidates(hits: DataFrame, rules: HostRules) -> DataFrame:
     """Candidates with ``title`` and ``domain``, and the ``shop`` and ``terms`` of their query."""
-    endings = "|".join(literal_pattern(ending.lower()) for ending in QUERY_ENDINGS.values())
+    endings = "|".join(literal_pattern(ending.lower()) for ending in query_endings().values())
     shop = F.regexp_replace("query_key", rf" (?:{endings})\z", "")
     leading = search.leading_hits(search.keyed_hits(hits, ["title"]))
     results = computed_once(

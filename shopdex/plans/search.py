@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.listings.cleaning import distinct_shops
+from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.listings.merging import carry_over_websites
 from shopdex.search import candidates, directory, quality, websites
 from shopdex.sources.runs import Run, each_value
@@ -19,16 +21,19 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.candidate_rows(candidates.query_results(tables["search_hits"], tables.rules))
 
 
-def search_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def search_worklist(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
+) -> DataFrame:
     """Write the searches to run next for the shops that still lack a website.
 
     Returns those listings with their ``next_query``, which is null when nothing is left to try.
     """
     tables = Tables(spark, data_dir)
     resumed = carry_over_websites(tables["listings"], tables.get("saved_listings"))
-    pending = websites.pending_searches(resumed, candidates.searched_queries(tables["search_hits"]))
-    columns = ["listing_id", *websites.QUERY_ENDINGS, "next_query"]
-    with Run("search_worklist", tables, out_dir) as run:
+    searched = candidates.searched_queries(tables["search_hits"])
+    pending = websites.pending_searches(resumed, searched, state)
+    columns = ["listing_id", *websites.query_endings(), "next_query"]
+    with Run("search_worklist", tables, out_dir, state=state) as run:
         worklist = run.table("worklist", lambda: pending.select(*columns))
         run.table("next_queries", lambda: worklist.select("next_query").dropna().distinct())
     return worklist

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import urls
 from shopdex.functions.dates import utc_month
-from shopdex.functions.text import long_words
+from shopdex.functions.text import long_words, strip
 from shopdex.listings.cleaning import clean_listing
 from shopdex.search.candidates import is_link, query_key
 from shopdex.search.websites import with_results
@@ -73,7 +73,7 @@ def host_reach(hits: DataFrame) -> DataFrame:
     counted = {"queries": query_key(), "urls": F.col("href")}
     monthly = (
         hits.where(is_link())
-        .groupBy(urls.host("href").alias("host"), utc_month("searched_at").alias("month"))
+        .groupBy(urls.host(strip("href")).alias("host"), utc_month("searched_at").alias("month"))
         .agg(*[F.hll_sketch_agg(F.xxhash64(v), SKETCH_BITS).alias(n) for n, v in counted.items()])
     )
     periods = F.array(F.left(F.col("month").cast("string"), F.lit(7)), F.lit("ALL"))

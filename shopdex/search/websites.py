@@ -3,27 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopdex.functions.addresses import DEFAULT_STATE, STATE_NAMES
 from shopdex.operators.keyed import lookup
 
-# What is typed after a shop's name and city. The second query is for when the first finds nothing.
-QUERY_ENDINGS = {"first_query": "NJ dispensary", "second_query": "New Jersey cannabis"}
 
+def query_endings(state: str = DEFAULT_STATE) -> dict[str, str]:
+    """What is typed after a shop's name and city; the second serves if the first finds nothing."""
+    name = STATE_NAMES.get(state, state)
+    return {"first_query": f"{state} dispensary", "second_query": f"{name} cannabis"}
 
-def query_texts() -> dict[str, Column]:
+
+def query_texts(state: str = DEFAULT_STATE) -> dict[str, Column]:
     """The searches for a cleaned listing row."""
     return {
         query: F.concat_ws(" ", "name", "city", F.lit(ending))
-        for query, ending in QUERY_ENDINGS.items()
+        for query, ending in query_endings(state).items()
     }
 
 
-def with_results(listing: DataFrame, results: DataFrame) -> DataFrame:
+def with_results(listing: DataFrame, results: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Add the results of both queries, as ``first_result`` and ``second_result``.
 
     A result is null if the query was never searched.
     """
     details = F.struct(*[column for column in results.columns if column != "query_key"])
-    for name, text in zip(("first_result", "second_result"), query_texts().values()):
+    for name, text in zip(("first_result", "second_result"), query_texts(state).values()):
         found = results.select("query_key", details.alias(name))
         asked = listing.withColumn("query_key", F.lower(text))
         listing = lookup(asked, found, ["query_key"]).drop("query_key")
@@ -34,7 +38,9 @@ def _needs_search() -> Column:
     return F.isnull("website") & F.isnotnull("name")
 
 
-def fill_from_search(resumed: DataFrame, results: DataFrame) -> DataFrame:
+def fill_from_search(
+    resumed: DataFrame, results: DataFrame, state: str = DEFAULT_STATE
+) -> DataFrame:
     """Give the best result to rows of ``carry_over_websites`` that still lack a website.
 
     ``found_by`` tells where each website came from.
@@ -47,18 +53,21 @@ def fill_from_search(resumed: DataFrame, results: DataFrame) -> DataFrame:
         .when(second.isNotNull(), "second_query")
     )
     return (
-        with_results(resumed, results.select("query_key", "best").dropna())
+        with_results(resumed, results.select("query_key", "best").dropna(), state)
         .withColumns({"website": F.coalesce("website", first, second), "found_by": found_by})
         .drop("matched", "website_fill_only", "first_result", "second_result")
     )
 
 
-def pending_searches(resumed: DataFrame, searched: DataFrame) -> DataFrame:
+def pending_searches(
+    resumed: DataFrame, searched: DataFrame, state: str = DEFAULT_STATE
+) -> DataFrame:
     """The rows that need a website, with both queries and the ``next_query`` not yet tried.
 
     ``searched`` tells for each ``query_key`` whether its latest search ``has_links``.
     """
-    rows = with_results(resumed.where(_needs_search()), searched).withColumns(query_texts())
+    rows = with_results(resumed.where(_needs_search()), searched, state)
+    rows = rows.withColumns(query_texts(state))
     second_is_due = ~F.col("first_result.has_links") & F.isnull("second_result")
     next_query = F.when(F.isnull("first_result"), F.col("first_query")).when(
         second_is_due, F.col("second_query")

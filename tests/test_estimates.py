@@ -8,7 +8,7 @@ import pytest
 from shopdex.plans import crawl, reports, search
 from shopdex.sources.runs import current_report
 from shopdex.sources.tables import Tables
-from tests.support import csv_rows, day, dicts, run_sql, stated, tuples, write_tables
+from tests.support import csv_rows, day, dicts, numbered, run_sql, stated, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -37,12 +37,21 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def test_white_space_after_a_link_makes_no_new_host(spark, tmp_path):
+    links = [("q", day(1), f"https://a.example{end}") for end in ("", " ", "\xa0")]
+    hits = numbered("search_id", "query_text searched_at href", links)
+    reach = dicts(search.approx_host_reach(spark, write_tables(tmp_path, search_hits=hits)))
+    found = sorted((row["host"], row["period"]) for row in reach)
+    assert found == [("a.example", "2025-01"), ("a.example", "ALL")]
+
+
 def test_host_reach(spark, data_dir):
     exact = run_sql(
         data_dir,
         r"""
         SELECT
-            regexp_extract(lower(href), '^(?:https?://)?([^/?#]*)', 1) AS host,
+            lower(href).regexp_replace('[\s\pZ]+$', '')
+                .regexp_extract('^(?:https?://)?([^/?#]*)', 1) AS host,
             coalesce(strftime(searched_at, '%Y-%m'), 'ALL') AS period,
             count(DISTINCT lower(regexp_replace(query_text, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')))
                 AS queries,
