@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.responses import with_site_page
+from shopdex.crawl.sites import walk_addresses
 from shopdex.functions import markup, urls
 from shopdex.functions.phones import first_written_phone, standard_phone
 from shopdex.functions.text import SPACE, squeeze
@@ -53,12 +53,13 @@ def website_questions(listing: DataFrame, leading: DataFrame) -> DataFrame:
 
 
 def phone_questions(listing: DataFrame, responses: DataFrame) -> DataFrame:
-    """Questions for each row without a phone that together show the whole text of its site."""
+    """Questions for each row without a phone that show all fetched pages of its site's walk."""
     lacking = listing.where("phone IS NULL AND website IS NOT NULL")
-    pages = responses.select("page_key", "ok", "text")
-    rows = lookup(lacking, with_site_page(lacking.select("website").distinct(), pages), ["website"])
+    keys = F.array_distinct(F.transform(walk_addresses(urls.canonical("website")), urls.page_key))
+    pages = responses.select("page_key", "text").dropna()
+    rows = lookup(lacking.withColumn("page_key", F.explode(keys)), pages, ["page_key"], "inner")
     passage = f"(?s)(?=(.{{1,{PASSAGE_LENGTH}}})).{{1,{PASSAGE_LENGTH - PASSAGE_OVERLAP}}}"
-    text = squeeze(markup.decode_entities(F.col("page.text")))
+    text = squeeze(markup.decode_entities(F.col("text")))
     passages = F.explode(F.regexp_extract_all(text, F.lit(passage), 1))
     return _questions(rows.withColumn("passage", passages), "phone", F.col("passage"))
 

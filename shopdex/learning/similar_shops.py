@@ -1,124 +1,138 @@
-"""Similar shops, by their city and the words that set their name and site apart."""
+"""Similar shops, by their city and all the words of their name and site."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopdex.crawl.audit import offers_domain
 from shopdex.crawl.responses import with_site_page
 from shopdex.crawl.sites import distinct_websites
-from shopdex.functions import ColumnOrName
+from shopdex.functions import ColumnOrName, markup
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup, top_per_key
-from shopdex.sources.workspace import materialize, materialize_counted
+from shopdex.operators.ordered import number_all
+from shopdex.sources.workspace import materialize
 
 NEIGHBOURS = 5
 
-# A shop's profile is its rarest traits of each kind. Work doubles with every trait added.
-PROFILE = {"city": 1, "name": 2, "site": 2}
+# A shop looks for partners among the holders of this many of its traits, drawn by weight.
+DRAWS = 32
+BLOCK_SIZE = 512
+
+_TRAITS_AT_ONCE = 2048
 
 
 def _terms(text: ColumnOrName) -> Column:
-    """The distinct words of four or more letters, leaving out the names of entities."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"&\w+;|(\p{L}{4,})"), 1))
+    """The distinct words of two or more letters, leaving out the names of entities."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"&\w+;|(\p{L}{2,})"), 1))
+
 
+def terms_fact() -> dict[str, Column]:
+    """The ``terms`` of a page's text. A domain broker's page says nothing about the shop."""
+    return {"terms": F.when(~offers_domain(), _terms(markup.without_markup("html")))}
 
-def shop_profiles(shops: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each shop's ``profile``: traits with a weight that is higher the fewer shops have them.
 
-    Responses need the ``text_fact``. Traits that no other shop has are of no use and left out.
+def shop_profiles(shops: DataFrame, responses: DataFrame, shop_count: int) -> DataFrame:
+    """Each shop's ``profile``: all its traits, weighted by their squared inverse frequency.
+
+    Responses need the ``terms_fact``.
     """
-    shops, total = materialize_counted(shops.select("listing_id", "name", "city", "website"))
-    pages = with_site_page(distinct_websites(shops), responses.select("page_key", "ok", "text"))
-    sites = pages.select("website", _terms("page.text").alias("site_terms"))
+    pages = with_site_page(distinct_websites(shops), responses.select("page_key", "ok", "terms"))
     values = {
         "city": F.array(F.lower("city")),
         "name": _terms("name"),
-        "site": F.array_except("site_terms", _terms(F.concat_ws(" ", "name", "city"))),
+        "site": F.array_except("terms", _terms(F.concat_ws(" ", "name", "city"))),
     }
     held = materialize(
-        lookup(shops, sites, ["website"])
+        lookup(shops, pages.select("website", "page.terms"), ["website"])
         .withColumns(values)
         .unpivot("listing_id", list(values), "kind", "values")
-        .select("listing_id", "kind", F.explode("values").alias("value"))
-        .where("value != ''")
+        .withColumn("value", F.explode(F.array_remove(F.array_compact("values"), "")))
+        .select("listing_id", F.concat_ws(":", "kind", "value").alias("trait"))
     )
-
     # Whole numbers, so that sums do not depend on the order in which they are taken.
-    weight = F.ceil(1000 * F.log1p(total / F.col("count"))).alias("weight")
-    counts = held.groupBy("value", "kind").count().where("count > 1")
-    weights = materialize(counts.select("value", "kind", weight))
-    weighted = lookup(held, weights, ["value", "kind"], "inner")
-
-    order = [F.desc("weight"), "value"]
-    quota = F.create_map(*[F.lit(part) for entry in PROFILE.items() for part in entry])
-    trait = F.struct(F.concat_ws(":", "kind", "value").alias("trait"), "weight")
+    weight = F.ceil(1000 * F.log1p(shop_count / F.count("*")) ** 2).alias("weight")
     return (
-        top_per_key(weighted, ["listing_id", "kind"], order, max(PROFILE.values()), "place")
-        .where(F.col("place") <= quota[F.col("kind")])
+        lookup(held, held.groupBy("trait").agg(weight), ["trait"])
         .groupBy("listing_id")
-        .agg(F.sort_array(F.collect_list(trait)).alias("profile"))
+        .agg(F.sort_array(F.collect_list(F.struct("trait", "weight"))).alias("profile"))
     )
 
 
-def nearest_shops(profiles: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
-    """For each shop the others that share the most weight with it; lower ids win ties.
+def nearest_shops(
+    profiles: DataFrame, count: int = NEIGHBOURS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """For each shop the others with the highest cosine of whole profiles; lower ids win ties.
 
-    The result is exact without comparing all pairs. Every shop joins one group for each subset of
-    its profile. A shop's best partners are among the first ``count + 1`` members of the group for
-    the traits they share, since any earlier member shares at least as much.
+    The search is approximate and takes linear work. Shops queue up once under each trait of a
+    weighted MinHash sample, so two with much weight in common are likely to stand close in some
+    place. Within each stretch of ``block_size`` places, all shops are compared.
     """
     profiles = materialize(profiles)
-    members = _subsets(profiles)
-    leaders = (
-        top_per_key(members, ["group"], ["listing_id"], count + 1, "place")
-        .groupBy("group")
-        .agg(F.collect_list("listing_id").alias("leaders"))
-        .where("size(leaders) > 1")
-    )
-    # Size estimates know nothing of the subsets' fan-out, so neither side may be broadcast.
+    queue = number_all(_draws(profiles), ["trait", "companion", "listing_id"], "place")
+    blocks = queue.select("listing_id", F.ceil(F.col("place") / block_size).alias("block"))
+    hashed = F.transform("profile.trait", lambda trait: F.xxhash64(trait)).alias("traits")
+    vectors = profiles.select("listing_id", hashed, F.col("profile.weight").alias("weights"))
+
+    def nearest(block: pa.Table) -> pa.Table:
+        return _nearest_in_block(block.sort_by("listing_id"), count)
+
     offers = (
-        lookup(members, leaders.hint("merge"), ["group"], "inner")
-        .groupBy("listing_id")
-        .agg(F.collect_list(F.struct("shared", "leaders", "subset")).alias("offers"))
+        blocks.distinct()
+        .join(vectors, "listing_id")
+        .groupBy("block")
+        .applyInArrow(nearest, "listing_id long, similar_id long, similarity double")
+        .distinct()
     )
-    best = _best_partners(offers, count).join(profiles, "listing_id")
-
-    in_common = F.filter("profile.trait", lambda _, place: F.bit_get("partner.subset", place) == 1)
-    own_weight = F.aggregate("profile.weight", F.lit(0).cast("long"), lambda a, b: a + b)
-    return best.select("*", F.posexplode_outer("partners").alias("place", "partner")).select(
-        "listing_id",
-        (F.col("place") + 1).alias("rank"),
-        F.col("partner.id").alias("similar_id"),
-        (-F.col("partner.distance") / own_weight).alias("similarity"),
-        F.array_join(in_common, ", ").alias("shared_traits"),
+    best = top_per_key(offers, ["listing_id"], [F.desc("similarity"), "similar_id"], count, "rank")
+    others = profiles.selectExpr("listing_id AS similar_id", "profile.trait AS other_traits")
+    shared = F.array_join(F.array_intersect("profile.trait", "other_traits"), ", ")
+    return lookup(best.join(profiles, "listing_id"), others, ["similar_id"]).select(
+        "listing_id", "rank", "similar_id", "similarity", shared.alias("shared_traits")
     )
 
 
-def _subsets(profiles: DataFrame) -> DataFrame:
-    """Every non-empty ``subset`` as a bit mask, with its ``group`` and ``shared`` weight."""
-    masks = F.sequence(F.lit(1), F.pow(2, F.size("profile")).cast("int") - 1)
-    chosen = [
-        F.when(F.bit_get("subset", F.lit(place)) == 1, F.get("profile", place))
-        for place in range(sum(PROFILE.values()))
-    ]
-    return profiles.withColumn("subset", F.explode(masks)).select(
-        "listing_id",
-        "subset",
-        F.xxhash64(*[entry["trait"] for entry in chosen]).alias("group"),
-        sum(F.zeroifnull(entry["weight"]) for entry in chosen).alias("shared"),
-    )
-
+def _draws(profiles: DataFrame) -> DataFrame:
+    """The drawn traits of each shop. The ``companion`` orders the many holders of a common one.
 
-def _best_partners(offers: DataFrame, count: int) -> DataFrame:
-    """Reduce a shop's offers to ``partners``: the nearest others, each with its best subset."""
+    Short profiles come first there, as one shared trait makes them most alike.
+    """
 
-    def others(offer: Column) -> Column:
-        distance, subset = (-offer["shared"]).alias("distance"), offer["subset"].alias("subset")
-        ids = F.array_remove(offer["leaders"], F.col("listing_id"))
-        return F.transform(ids, lambda other: F.struct(distance, other.alias("id"), subset))
+    def finish(entry: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(entry["trait"]), 11) + 1) / 2**53
+        return F.struct(-F.log(uniform) / entry["weight"], entry["trait"].alias("trait"))
 
-    ranked = computed_once(offers, ranked=F.sort_array(F.flatten(F.transform("offers", others))))
-    nearest = F.transform(
-        F.slice(F.array_distinct("ranked.id"), 1, count),
-        lambda other: F.element_at("ranked", F.array_position("ranked.id", other).cast("int")),
+    drawn = F.slice(F.sort_array(F.transform("profile", finish))["trait"], 1, DRAWS)
+    other = F.get("drawn", (F.col("place") == 0).cast("int"))
+    companion = F.struct(F.floor(F.log(8.0, F.size("profile"))).alias("size"), other.alias("other"))
+    return (
+        computed_once(profiles, drawn=drawn)
+        .select("*", F.posexplode("drawn").alias("place", "trait"))
+        .select("listing_id", "trait", companion.alias("companion"))
     )
-    return ranked.select("listing_id", nearest.alias("partners"))
+
+
+def _nearest_in_block(block: pa.Table, count: int) -> pa.Table:
+    ids = block["listing_id"].to_numpy()
+    rows = np.arange(len(ids)).repeat(pc.list_value_length(block["traits"]).to_numpy())
+    traits, weights = (pc.list_flatten(block[name]).to_numpy() for name in ("traits", "weights"))
+    _, numbers, holders = np.unique(traits, return_inverse=True, return_counts=True)
+    columns = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[numbers]
+
+    shared = np.zeros((len(ids), len(ids)))
+    for first in range(0, columns.max() + 1, _TRAITS_AT_ONCE):
+        at = np.flatnonzero((columns >= first) & (columns < first + _TRAITS_AT_ONCE))
+        held = np.zeros((len(ids), columns[at].max() + 1 - first))
+        held[rows[at], columns[at] - first] = weights[at]
+        shared += held @ np.sign(held).T
+    np.fill_diagonal(shared, 0)
+
+    totals = np.bincount(rows, weights)
+    cosines = shared / np.sqrt(np.outer(totals, totals))
+    others = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
+    shops, places = np.nonzero(np.take_along_axis(cosines, others, axis=1))
+    others = others[shops, places]
+    found = {"listing_id": ids[shops], "similar_id": ids[others]}
+    return pa.table({**found, "similarity": cosines[shops, others]})

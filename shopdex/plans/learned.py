@@ -13,7 +13,7 @@ from shopdex.listings.cleaning import distinct_shops
 from shopdex.search.candidates import keyed_hits, leading_hits
 from shopdex.sources.runs import Run
 from shopdex.sources.tables import Tables
-from shopdex.sources.workspace import materialize
+from shopdex.sources.workspace import materialize, materialize_counted
 
 
 def learned_website_choice(
@@ -104,13 +104,15 @@ def similar_shops(
 ) -> DataFrame:
     """Recommend for each shop the ``count`` others most like it in city, name and site text.
 
-    ``similarity`` is the weighted share of the shop's traits that the other has, and
-    ``shared_traits`` names them.
+    ``similarity`` is the cosine over all traits of both shops, rare ones weighing more, and
+    ``shared_traits`` names those in common.
     """
-    tables = Tables(spark, data_dir)
-    pages = responses.latest_responses(tables.spread("site_fetches"), **responses.text_fact())
-    shops = distinct_shops(tables["listings"], ["name", "city", "website"])
-    return similarity.nearest_shops(similarity.shop_profiles(shops, pages), count)
+    tables, columns = Tables(spark, data_dir), ["name", "city", "website"]
+    listed = distinct_shops(tables["listings"], columns).select("listing_id", *columns)
+    shops, shop_count = materialize_counted(listed)
+    fetches, websites = tables.spread("site_fetches"), sites.distinct_websites(shops)
+    pages = responses.site_responses(fetches, websites, **similarity.terms_fact())
+    return similarity.nearest_shops(similarity.shop_profiles(shops, pages, shop_count), count)
 
 
 def model_contact_extraction(

@@ -1,21 +1,33 @@
 """Models are judged on rows they were not trained on. All shops and model answers are made up."""
 
+import math
 import random
 import re
 from collections import defaultdict
-from itertools import product
+from itertools import permutations, product
 from statistics import mean
 
 import pytest
 
+from shopdex.crawl.responses import latest_responses
 from shopdex.learning.cross_fit import FOLDS, cross_score
-from shopdex.learning.similar_shops import nearest_shops
+from shopdex.learning.similar_shops import nearest_shops, shop_profiles, terms_fact
+from shopdex.listings.cleaning import distinct_shops
 from shopdex.plans import learned
 from shopdex.plans.sql import statement
 from shopdex.sources.runs import current_report
 from shopdex.sources.tables import Tables
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, day, dicts, run_sql, stated, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    day,
+    dicts,
+    numbered,
+    run_sql,
+    stated,
+    tuples,
+    write_tables,
+)
 
 
 def domain(url):
@@ -174,27 +186,58 @@ def test_odd_and_empty_tables_are_scored(spark, awkward_dir, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
-def test_nearest_shops_equal_a_comparison_of_all_pairs(spark):
-    draw = random.Random(3)
-    weights = {f"trait{n}": draw.randint(1, 4) for n in range(9)}
-    shops = {n: sorted(draw.sample(list(weights), draw.randint(1, 5))) for n in range(120)}
-    expected = []
-    for shop, traits in shops.items():
-        common = {
-            other: [t for t in traits if t in shops[other]] for other in shops if other != shop
-        }
-        ranked = sorted(
-            (-sum(map(weights.get, shared)), other) for other, shared in common.items() if shared
+def all_cosines(profiles):
+    """For each shop, the others with which it shares a trait, as (-cosine, id), nearest first."""
+    shops = {n: {t["trait"]: t["weight"] for t in profile} for n, profile in tuples(profiles)}
+    totals = {n: sum(traits.values()) for n, traits in shops.items()}
+    return {
+        n: sorted(
+            (-sum(map(traits.get, shared)) / math.sqrt(totals[n] * totals[other]), other)
+            for other in shops
+            if other != n and (shared := traits.keys() & shops[other].keys())
         )
-        expected += [
-            (shop, rank, other, -distance / sum(map(weights.get, traits)), ", ".join(common[other]))
-            for rank, (distance, other) in enumerate(ranked[:5], start=1)
-        ]
+        for n, traits in shops.items()
+    }
+
+
+def test_nearest_shops_within_a_block_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(3)
+    weights = [(f"trait{n}", draw.randint(1, 4)) for n in range(9)]
     profiles = spark.createDataFrame(
-        [(shop, [(trait, weights[trait]) for trait in traits]) for shop, traits in shops.items()],
+        [(shop, sorted(draw.sample(weights, draw.randint(1, 5)))) for shop in range(120)],
         "listing_id long, profile array<struct<trait: string, weight: long>>",
     )
-    assert_same_rows(tuples(nearest_shops(profiles)), expected)
+    expected = [
+        (shop, rank, other, -distance)
+        for shop, ranked in all_cosines(profiles).items()
+        for rank, (distance, other) in enumerate(ranked[:5], start=1)
+    ]
+    assert_same_rows(tuples(nearest_shops(profiles).drop("shared_traits")), expected)
+
+
+def test_small_blocks_still_recall_the_nearest_shops_of_the_sample(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    shops = distinct_shops(tables["listings"], ["name", "city", "website"])
+    pages = latest_responses(tables["site_fetches"], **terms_fact())
+    profiles = shop_profiles(shops, pages, shops.count())
+    true = {(n, other) for n, ranked in all_cosines(profiles).items() for _, other in ranked[:5]}
+    found = nearest_shops(profiles, block_size=64).select("listing_id", "similar_id")
+    assert len(true & set(tuples(found))) > 0.95 * len(true)
+
+
+def test_shops_whose_sites_share_eight_words_find_each_other(spark, tmp_path):
+    shared = "rooftop lounge vinyl espresso mural patio bonsai karaoke"
+    pairs = ["aaa aab", "aac aad", "aae aaf"]
+    texts = [f"{shared} {pair}" for pair in pairs] + pairs + ["This domain is for sale"] * 2
+    sites = [f"https://{letter}.example" for letter in "abcdefgh"]
+    listed = [(f"shop{site[8]}", f"city{site[8]}", site) for site in sites]
+    data_dir = write_tables(
+        tmp_path,
+        listings=numbered("listing_id", "name city website", listed),
+        site_fetches=numbered("fetch_id", "url html status", zip(sites, texts, [200] * 8)),
+    )
+    found = learned.similar_shops(spark, data_dir, count=2).select("listing_id", "similar_id")
+    assert_same_rows(tuples(found), [*permutations(range(3), 2), (3, 0), (4, 1), (5, 2)])
 
 
 def test_similar_shops_share_rare_words(spark, tmp_path):
@@ -216,7 +259,7 @@ def test_similar_shops_share_rare_words(spark, tmp_path):
     )
     words = "site:lounge, site:rooftop"
     assert_same_rows(
-        tuples(nearest), [(0, 1, words), (1, 0, words), (2, 0, "city:dell"), (3, 0, "city:dell")]
+        tuples(nearest), [(0, 1, words), (1, 0, words), (2, 3, "city:dell"), (3, 2, "city:dell")]
     )
 
 
@@ -249,7 +292,7 @@ def test_model_answers_count_only_if_the_evidence_bears_them_out(spark, tmp_path
         site_fetches=[
             {
                 "fetch_id": 1,
-                "url": "https://site.example",
+                "url": "https://site.example/contact",
                 "fetched_at": day(1),
                 "status": 200,
                 "html": spelled,
