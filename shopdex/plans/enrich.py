@@ -7,10 +7,11 @@ stopped and started again with the same ``out_dir`` carries on from there.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopdex.crawl import platforms, responses, sites
+from shopdex.crawl import platforms, sites
+from shopdex.crawl.responses import latest_responses
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import cards, contacts
 from shopdex.harvest.inputs import FINDER_TABLES, detail_panels, finder_elements
@@ -20,7 +21,9 @@ from shopdex.listings.websites import without_website
 from shopdex.reports import ledger, progress
 from shopdex.search.candidates import query_results
 from shopdex.search.websites import fill_from_search
+from shopdex.sources.files import Location
 from shopdex.sources.runs import Run
+from shopdex.sources.sheets import Sheet
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
 
 SAVES_PER_RUN = 3
@@ -56,7 +59,9 @@ def fill_from_panels(
         return _publish(run, fill_missing(tables["listings"], found), progress.BLANKS_FILLED)
 
 
-def find_websites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def find_websites(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
+) -> DataFrame:
     """Look up a website for each listing that has none, in the logged searches.
 
     Websites in ``saved_listings``, if there is such a table, are carried over first. Returns every
@@ -64,8 +69,38 @@ def find_websites(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     tables = Tables(spark, data_dir)
     tables.require("listings", "search_hits", "host_rules")
-    with Run("find_websites", tables, out_dir) as run:
-        return _publish(run, _search(run, tables, tables["listings"]), progress.WEBSITES_ADDED)
+    resumed = carry_over_websites(tables["listings"], tables.get("saved_listings"))
+    with Run("find_websites", tables, out_dir, state=state) as run:
+        return _publish(run, _search(run, tables, resumed, state), progress.WEBSITES_ADDED)
+
+
+def enrich_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    sheet: str,
+    out_dir: str | None = None,
+    state: str = DEFAULT_STATE,
+) -> DataFrame:
+    """Add websites and phones to a hand-edited CSV sheet, and write it out again.
+
+    ``sheet`` is a file or a folder of files of any size. Rows keep their order, and columns that
+    are not the listing's keep their heading and exact text. Numeric character references in pages
+    are decoded. Returns what the written files hold, with the other columns as ``extra_<n>``.
+    """
+    tables, given = Tables(spark, data_dir), Sheet.at(spark, sheet)
+    tables.require("search_hits", "site_fetches", "host_rules")
+    files = [sheet, Location(spark, sheet).fingerprint()]
+
+    def with_websites() -> DataFrame:
+        return _search(run, tables, carry_over_websites(given.read(), None), state)
+
+    with Run("enrich_sheet", tables, out_dir, sheet=files, state=state) as run:
+        searched = run.table("websites", with_websites, progress.WEBSITES_ADDED)
+        pages = _followed_pages(run, tables, searched, numeric_references=True)
+        with_phones = partial(sites.enrich_phones, searched, pages, tables.rules)
+        enriched = run.table("phones", with_phones, progress.SITES_VISITED)
+        written = run.stage("sheet", partial(given.write, enriched))
+    return Sheet.at(spark, written["path"]).read()
 
 
 def enrich_from_sites(
@@ -80,13 +115,13 @@ def enrich_from_sites(
     With ``guess``, a listing without a website tries its own name with each of the ``endings``.
     """
     tables = Tables(spark, data_dir)
+    tables.require("listings", "site_fetches")
     listing = tables["listings"]
     with Run("enrich_from_sites", tables, out_dir, guess=guess, endings=list(endings)) as run:
-        pages = _pages(run, tables, responses.phone_fact())
         if guess:
-            enriched = sites.enrich_with_guesses(listing, pages, endings).drop("slug", "guess")
+            enriched = _with_guesses(run, tables, listing, endings).drop("slug", "guess")
         else:
-            enriched = sites.enrich_from_home_pages(listing, pages)
+            enriched = sites.enrich_from_home_pages(listing, _home_pages(run, tables, listing))
         return _publish(run, enriched, progress.SITES_VISITED, order=["listing_id"])
 
 
@@ -102,12 +137,12 @@ def guess_websites(
     For the real web, pass ``sites.PUBLIC_ENDINGS``.
     """
     tables = Tables(spark, data_dir)
+    tables.require("listings", "site_fetches")
     lacking = without_website(tables["listings"])
     with Run("guess_websites", tables, out_dir, endings=list(endings)) as run:
-        pages = _pages(run, tables, responses.phone_fact())
         guessed = run.table(
             "guesses",
-            lambda: sites.enrich_with_guesses(lacking, pages, endings),
+            lambda: _with_guesses(run, tables, lacking, endings),
             {"websites_guessed": "guess IS NOT NULL", "phones_filled": "phone_filled"},
         )
     return guessed.select("listing_id", "slug", "guess", "website", "phone")
@@ -122,7 +157,7 @@ def enrich_phones(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Tables(spark, data_dir)
     tables.require("listings", "site_fetches", "host_rules")
     with Run("enrich_phones", tables, out_dir) as run:
-        pages = _pages(run, tables, responses.hop_facts(tables.rules))
+        pages = _followed_pages(run, tables, tables["listings"])
         enriched = sites.enrich_phones(tables["listings"], pages, tables.rules)
         return _publish(run, enriched, progress.SITES_VISITED)
 
@@ -138,7 +173,8 @@ def detect_menu_platforms(
     tables = Tables(spark, data_dir)
     tables.require("listings", "site_fetches", "host_rules")
     with Run("detect_menu_platforms", tables, out_dir) as run:
-        pages = _pages(run, tables, platforms.platform_fact(tables.rules))
+        inputs = tables["listings"], tables.spread("site_fetches"), tables.rules
+        pages = run.table("responses", partial(platforms.platform_pages, *inputs))
         detected = platforms.detect_platforms(tables["listings"], pages, tables.rules)
         columns = [*LISTING_COLUMNS, "platform"]
         listing = _publish(run, detected, progress.PLATFORMS_DETECTED, columns)
@@ -158,7 +194,7 @@ def enrich_checkpoints(
     listing, rules = tables["listings"], tables.rules
     websites = sites.distinct_websites(listing)
     with Run("enrich_checkpoints", tables, out_dir, saves=saves) as run:
-        pages = _pages(run, tables, responses.hop_facts(rules))
+        pages = _followed_pages(run, tables, listing)
         findings = run.table("findings", lambda: sites.follow_websites(websites, pages, rules))
         batched = run.table("batches", lambda: ledger.in_batches(listing))
 
@@ -185,15 +221,16 @@ def enrich_run_summary(
     tables = Tables(spark, data_dir)
     tables.require("listings", "detail_panels", "search_hits", "site_fetches", *FINDER_TABLES)
     listing = progress.with_baseline(tables["listings"])
+    resumed = carry_over_websites(listing, tables.get("saved_listings"))
     with Run("enrich_run_summary", tables, out_dir, state=state) as run:
-        pages = _pages(run, tables, responses.hop_facts(tables.rules))
+        homes, pages = _home_pages(run, tables, listing), _followed_pages(run, tables, listing)
         seen = run.table("cards", lambda: _cards(tables, state))
         on_cards = contacts.card_contacts(seen, tables["finder_captures"])
         outputs = {
             "fill_from_cards": fill_missing(listing, on_cards),
             "fill_from_panels": fill_missing(listing, _panel_contacts(tables, seen)),
-            "find_websites": _search(run, tables, listing),
-            "enrich_from_sites": sites.enrich_from_home_pages(listing, pages),
+            "find_websites": _search(run, tables, resumed, state),
+            "enrich_from_sites": sites.enrich_from_home_pages(listing, homes),
             "enrich_phones": sites.enrich_phones(listing, pages, tables.rules),
         }
         summary = run.table("summary", lambda: progress.compare_jobs(outputs))
@@ -211,17 +248,32 @@ def _panel_contacts(tables: Tables, seen: DataFrame) -> DataFrame:
     return contacts.clicked_card_contacts(seen, findings, tables["finder_captures"])
 
 
-def _search(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
+def _search(run: Run, tables: Tables, resumed: DataFrame, state: str) -> DataFrame:
     results = run.table(
         "search_picks",
         lambda: query_results(tables["search_hits"], tables.rules).select("query_key", "best"),
     )
-    return fill_from_search(carry_over_websites(listing, tables.get("saved_listings")), results)
+    return fill_from_search(resumed, results, state)
 
 
-def _pages(run: Run, tables: Tables, facts: Mapping[str, Column]) -> DataFrame:
+def _followed_pages(
+    run: Run, tables: Tables, listing: DataFrame, numeric_references: bool = False
+) -> DataFrame:
+    inputs = listing, tables.spread("site_fetches"), tables.rules, numeric_references
+    return run.table("responses", partial(sites.followed_pages, *inputs))
+
+
+def _home_pages(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
     fetches = tables.spread("site_fetches")
-    return run.table("responses", lambda: responses.latest_responses(fetches, **facts))
+    return run.table("home_responses", partial(sites.home_visit_pages, listing, fetches))
+
+
+def _with_guesses(
+    run: Run, tables: Tables, listing: DataFrame, endings: Sequence[str]
+) -> DataFrame:
+    answers = latest_responses(tables["site_fetches"])
+    guessed = run.table("domains", partial(sites.guess_domains, listing, answers, endings))
+    return sites.enrich_with_guesses(guessed, _home_pages(run, tables, guessed))
 
 
 def _publish(

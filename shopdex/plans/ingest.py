@@ -1,20 +1,24 @@
 """Jobs that take in open-data feeds, listing files and raw fetches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopdex.crawl.monitoring import archive_contents
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.listings import importing
-from shopdex.listings.cleaning import INCOMPLETE_REASONS
-from shopdex.operators.ordered import number_all
+from shopdex.listings.cleaning import INCOMPLETE_REASONS, clean_listing
+from shopdex.sources import sheets
 from shopdex.sources.archive import add_to_archive, read_archive
-from shopdex.sources.csv_files import land_csv_files
+from shopdex.sources.files import Location
 from shopdex.sources.runs import Run, each_value, job_folder
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
 
 # Consumers of the open-data file expect the phone before the website.
 FEED_CSV_COLUMNS = ("name", "street", "city", "state", "zip", "phone", "website", "source")
 
+_PER_REASON = each_value("reason", importing.UNREADABLE_REASONS)
+
 
 def feed_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Bring the records of all open-data pulls into the listing's columns.
@@ -65,27 +69,28 @@ def listing_files_import(
     tables = Tables(spark, data_dir)
     files = tables.spread("listing_files")
     with Run("listing_files_import", tables, out_dir) as run:
-        return _import_files(run, files)
+        run.table("unreadable_files", lambda: importing.unreadable_files(files), _PER_REASON)
+        return run.table("records", lambda: importing.file_listings(files))
 
 
 def listings_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Make a ``listings`` table from the CSV files at ``data_dir``, keeping their rows' order."""
-    with Run("listings_from_csv", Tables(spark, data_dir), out_dir) as run:
-        records = _import_files(run, run.table("files", lambda: land_csv_files(spark, data_dir)))
+    """Make a ``listings`` table from the CSV files at ``data_dir``, keeping their rows' order.
+
+    Files may have any size. Blank and cut-off ones go to ``unreadable_files``.
+    """
+    paths, files = sheets.csv_paths(spark, data_dir), Location(spark, data_dir).fingerprint()
+    with Run("listings_from_csv", Tables(spark, data_dir), out_dir, files=files) as run:
+        broken = partial(sheets.unreadable_files, spark, paths)
+        unreadable = run.table("unreadable_files", broken, _PER_REASON)
 
         def numbered() -> DataFrame:
-            rows = number_all(records, ["file_id", "row_no"], "listing_id")
-            return rows.select("listing_id", *LISTING_COLUMNS)
+            sound = sorted(set(paths) - {row.file_name for row in unreadable.collect()})
+            rows = clean_listing(sheets.Sheet.of(spark, sound).read())
+            return rows.selectExpr("row_no AS listing_id", *LISTING_COLUMNS)
 
         return run.table("listings", numbered)
 
 
-def _import_files(run: Run, files: DataFrame) -> DataFrame:
-    per_reason = each_value("reason", importing.UNREADABLE_REASONS)
-    run.table("unreadable_files", lambda: importing.unreadable_files(files), per_reason)
-    return run.table("records", lambda: importing.file_listings(files))
-
-
 def fetch_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the fetch log to an archive with a folder for each day.
 

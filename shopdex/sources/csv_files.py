@@ -39,16 +39,3 @@ def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) ->
         "*", F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("place")
     )
     return number_all(records, ["file_name", "place"], "row_no").select("row_no", *columns)
-
-
-def land_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files below a path as rows of ``listing_files``, numbered in name order."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
-    files = reader.option("pathGlobFilter", "*.[cC][sS][vV]").load(path)
-    numbers = number_all(files.select("path"), ["path"], "file_id")
-    return files.join(numbers, "path").select(
-        "file_id",
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
