@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import addresses, arrays, urls
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.harvest.captures import as_listing
+from shopdex.harvest.captures import as_listing, having_rows, in_captures, latest_captures
 from shopdex.harvest.frames import ELEMENT, FRAME, is_outside_link, tidy_elements
 from shopdex.harvest.surroundings import Reading, addresses_with_websites, read_chunks
 from shopdex.listings.cleaning import is_complete
@@ -15,6 +15,7 @@ from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import first_per_key, lookup
 from shopdex.operators.substrings import join_containing
 from shopdex.sources.host_rules import HostRules
+from shopdex.sources.workspace import materialize
 
 # A line with this word is taken for a page heading, not for a shop's name.
 HEADING_WORD = "dispensary"
@@ -129,3 +130,22 @@ def best_frame_listing(shops: DataFrame, captures: DataFrame) -> DataFrame:
         .agg(F.max_by("frame_no", F.struct("shops", "frame_no")).alias("frame_no"))
     )
     return as_listing(lookup(shops, best, FRAME, "semi"), captures)
+
+
+def current_listing(
+    elements: DataFrame, captures: DataFrame, rules: HostRules, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """The best embedded frame of each finder's newest capture that yields anything.
+
+    Older captures are only looked into for the finders whose newest one yields nothing.
+    """
+    embedded = elements.where("frame_no >= 1")
+
+    def fruitful(tried: DataFrame) -> DataFrame:
+        return having_rows(tried, frames_with_shops(in_captures(embedded, tried), state))
+
+    served = materialize(fruitful(latest_captures(captures)))
+    stand_ins = latest_captures(fruitful(lookup(captures, served.select("url"), ["url"], "anti")))
+    chosen = materialize(served.unionByName(stand_ins))
+    shops = frame_shops(in_captures(embedded, chosen), rules, state=state)
+    return best_frame_listing(materialize(shops), chosen)

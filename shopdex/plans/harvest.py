@@ -8,8 +8,10 @@ from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import blocks, captures, cards, contacts, frames, lines, strict
 from shopdex.harvest.inputs import FINDER_TABLES, detail_panels, finder_elements
 from shopdex.listings.cleaning import INCOMPLETE_REASONS, accepted, first_complete
+from shopdex.reports.accuracy import compare_harvests
 from shopdex.sources.runs import Run, each_value
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
+from shopdex.sources.workspace import materialize
 
 
 def address_lines(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
@@ -172,15 +174,8 @@ def harvest_medicinal_lines(
     One row per capture, name and street. Only the top page is read.
     """
     tables = _finder_tables(spark, data_dir)
-    visits = captures.of_category(tables["finder_captures"], "medicinal", "both")
-    top_pages = captures.in_captures(finder_elements(tables).where("frame_no = 0"), visits)
-
-    def harvest() -> DataFrame:
-        shops = lines.frame_shops(top_pages, tables.rules, lines.MAP_PAGE, state)
-        return captures.as_listing(shops.drop("frame_no"), visits)
-
     with Run("harvest_medicinal_lines", tables, out_dir, state=state) as run:
-        return _publish(run, harvest)
+        return _publish(run, lambda: _medicinal_lines(tables, state))
 
 
 def harvest_strict_lines(
@@ -188,14 +183,15 @@ def harvest_strict_lines(
 ) -> DataFrame:
     """Harvest strictly formed addresses from the top page, and from its frames if it has few.
 
-    The elements of the frames that were used are kept as ``frame_snapshots``.
+    The elements of the frames that were used are kept, once each, as ``frame_snapshots``.
     """
     tables = _finder_tables(spark, data_dir)
     elements, visits = finder_elements(tables), tables["finder_captures"]
     with Run("harvest_strict_lines", tables, out_dir, state=state) as run:
         records = run.table("records", lambda: strict.strict_records(elements, tables.rules, state))
         full = run.table("full_top_pages", lambda: strict.full_top_pages(records))
-        run.table("frame_snapshots", lambda: strict.in_frames_used(elements, full))
+        used = strict.in_frames_used(captures.in_captures(elements, visits), full)
+        run.table("frame_snapshots", used.distinct)
         return _publish(run, lambda: strict.strict_listing(records, full, visits))
 
 
@@ -214,6 +210,40 @@ def cards_from_raw_html(
     return accepted(first_complete(records, ["capture_id"], ["name", "street", "city"], order))
 
 
+def harvest_accuracy(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """Judge the five harvests against the hand-checked sheet, to see which of them to trust.
+
+    One row per harvest. A checked shop is ``found``, ``misnamed`` if the harvest has an unknown
+    name at its address instead, or ``missed``. The medicinal harvests answer only for medicinal
+    shops. ``unchecked`` shops were harvested at addresses that the sheet lacks.
+    """
+    tables = _finder_tables(spark, data_dir)
+    elements, visits, rules = finder_elements(tables), tables["finder_captures"], tables.rules
+    cut = cards.cut_cards(elements, rules, state)
+    on_cards = materialize(accepted(cards.card_listing(cut, visits, state)))
+    in_frames = materialize(lines.frame_shops(elements.where("frame_no >= 1"), rules, state=state))
+    records = materialize(strict.strict_records(elements, rules, state))
+    full = strict.full_top_pages(records)
+    newest_medicinal = captures.latest_captures(captures.of_category(visits, "medicinal"))
+    medicinal = {
+        "harvest_medicinal_cards": captures.in_captures(on_cards, newest_medicinal),
+        "harvest_medicinal_lines": _medicinal_lines(tables, state),
+    }
+    general = {
+        "harvest_cards": on_cards,
+        "harvest_best_frame": lines.best_frame_listing(in_frames, visits),
+        "harvest_strict_lines": strict.strict_listing(records, full, visits),
+    }
+    return compare_harvests(general | medicinal, tables["curated_listings"], medicinal)
+
+
+def _medicinal_lines(tables: Tables, state: str) -> DataFrame:
+    visits = captures.of_category(tables["finder_captures"], "medicinal", "both")
+    top_pages = captures.in_captures(finder_elements(tables).where("frame_no = 0"), visits)
+    shops = lines.frame_shops(top_pages, tables.rules, lines.MAP_PAGE, state)
+    return captures.as_listing(shops.drop("frame_no"), visits)
+
+
 def _finder_tables(spark: SparkSession, data_dir: str) -> Tables:
     tables = Tables(spark, data_dir)
     tables.require(*FINDER_TABLES)
