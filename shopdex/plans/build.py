@@ -1,26 +1,39 @@
 """The whole directory in one job: harvest, find websites, fill phones, detect menus, publish."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shopdex.crawl import platforms, responses, sites
+from shopdex.crawl import platforms, sites
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.harvest import captures, lines
+from shopdex.harvest import lines
 from shopdex.harvest.frames import ELEMENT
 from shopdex.harvest.inputs import FINDER_TABLES
+from shopdex.listings import history
 from shopdex.listings.merging import carry_over_websites
+from shopdex.operators.ordered import number_all
 from shopdex.reports import progress
 from shopdex.search.candidates import query_results
 from shopdex.search.websites import fill_from_search
 from shopdex.sources.csv_files import write_csv
-from shopdex.sources.runs import Run
-from shopdex.sources.tables import LISTING_COLUMNS, Tables
-from shopdex.sources.workspace import materialize
+from shopdex.sources.keyed_table import KeyedTable
+from shopdex.sources.runs import Run, job_folder
+from shopdex.sources.tables import LISTING_COLUMNS, SCHEMAS, Tables
+from shopdex.sources.workspace import fresh_folder, materialize
 
 STAGES = ("harvest", "websites", "phones", "platforms", "publish")
+QUARTERS = ("2025-04-01", "2025-07-01")
 
+_INPUTS = (*FINDER_TABLES, "search_hits", "site_fetches")
 _LISTING = (*ELEMENT, *LISTING_COLUMNS)
+_STORED_RUN = (
+    f"{SCHEMAS['saved_listings']}, capture_id bigint, frame_no int, pos bigint, platform string, "
+    "found_by string"
+)
 
 
 def directory_build(
@@ -33,80 +46,129 @@ def directory_build(
     """Build the directory end to end, and return the listing as the last stage left it.
 
     A call with the same ``out_dir`` skips the stages that an unfinished build has done. With
-    ``only`` it runs that one stage alone, so a scheduler can make each stage a task of its own.
+    ``only`` it runs that one stage alone, on the newest output of the stages before it, so a
+    scheduler can make each stage a task of its own and repeat any of them later.
     """
     if only not in (None, *STAGES):
         raise ValueError(f"only must be one of {', '.join(STAGES)}")
     tables = Tables(spark, data_dir)
-    tables.require(*FINDER_TABLES, "search_hits", "site_fetches")
+    tables.require(*_INPUTS)
     run = Run("directory_build", tables, out_dir, state=state)
-    last = STAGES.index(only or STAGES[-1])
-    if only and last and not run.has_finished(STAGES[last - 1]):
-        raise FileNotFoundError(f"stage {only} needs the output of stage {STAGES[last - 1]}")
+    if only:
+        run.take_over(STAGES[: STAGES.index(only)])
+    return getattr(_Build(run, tables, state), only or STAGES[-1])().drop("found_by")
 
-    listing = _harvest(run, tables, state)
-    for stage in (_find_websites, _fill_phones, _detect_platforms, _publish)[:last]:
-        listing = stage(run, tables, listing)
-    return listing
 
+def directory_run(
+    spark: SparkSession,
+    data_dir: str,
+    saved_at: str,
+    out_dir: str | None = None,
+    backdated: bool = False,
+    state: str = DEFAULT_STATE,
+) -> DataFrame:
+    """Do one scheduled run: build on the earlier runs, store the result, and report what changed.
+
+    ``saved_at`` is the run's ISO time, UTC unless it says otherwise. A ``backdated`` run sees only
+    what had happened by then. Websites are carried over from the runs stored under ``out_dir``, so
+    only shops without one are searched for. The run joins those in ``runs``, is merged into the
+    table ``directory``, and is compared with the one before in the stage ``changes``. A run that
+    is stored already stays as it is. Returns all stored runs.
+    """
+    moment = datetime.fromisoformat(saved_at)
+    moment = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+    tables = Tables(spark, data_dir, before=moment if backdated else None)
+    tables.require(*_INPUTS)
+    folder, load = job_folder(spark, "directory_run", out_dir), f"{moment:%Y%m%dT%H%M%S.%fZ}"
+    store = KeyedTable(spark, f"{folder}/runs", ["row_id"], StructType.fromDDL(_STORED_RUN))
+
+    def built() -> DataFrame:
+        earlier = store.read().where(F.col("saved_at") < moment)
+        listing = number_all(_Build(run, tables, state, earlier).platforms(), ELEMENT, "row_id")
+        last_id = store.read().agg(F.max("row_id")).first()[0] or 0
+        return listing.withColumns({"row_id": F.col("row_id") + last_id, "saved_at": F.lit(moment)})
+
+    with Run("builds", tables, folder, saved_at=load, backdated=backdated, state=state) as run:
+        store.upsert(load, built)
+        rows = store.read_load(load)
+        history.merge_runs(history.stored_directory(rows, f"{folder}/directory"), load, rows)
+        run.table("changes", lambda: history.snapshot_diff(store.read()))
+        added = rows.where(progress.WEBSITES_ADDED["websites_added"]).count()
+        run.report(saved_at=moment.isoformat(), websites_added=added)
+    return store.read().select("saved_at", *_LISTING, "platform", "found_by")
+
+
+def scheduled_directory_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Sequence[str] = QUARTERS,
+    state: str = DEFAULT_STATE,
+) -> DataFrame:
+    """Catch up on a schedule, with a ``directory_run`` for each of its times in turn.
+
+    All runs but the last are backdated. Returns one row per run and harvested shop.
+    """
+    out_dir, (*missed, current) = out_dir or fresh_folder(spark, "output"), schedule
+    for saved_at in missed:
+        directory_run(spark, data_dir, saved_at, out_dir, backdated=True, state=state)
+    return directory_run(spark, data_dir, current, out_dir, state=state)
 
-def _harvest(run: Run, tables: Tables, state: str) -> DataFrame:
-    """The best embedded frame of each finder's newest capture that yields anything."""
 
-    def current_listing() -> DataFrame:
-        embedded = tables["finder_elements"].where("frame_no >= 1")
-        fruitful = lines.frames_with_shops(embedded, state)
-        visits = captures.having_rows(tables["finder_captures"], fruitful)
-        newest = materialize(captures.latest_captures(visits))
-        shops = lines.frame_shops(captures.in_captures(embedded, newest), tables.rules, state=state)
-        return lines.best_frame_listing(materialize(shops), newest)
+@dataclass(frozen=True)
+class _Build:
+    """A method for each stage, which first runs, or reads back, the stage before it."""
 
-    return run.table("harvest", current_listing, {"with_website": "website IS NOT NULL"})
+    run: Run
+    tables: Tables
+    state: str
+    saved: DataFrame | None = None
 
+    def harvest(self) -> DataFrame:
+        def harvested() -> DataFrame:
+            elements, visits = self.tables["finder_elements"], self.tables["finder_captures"]
+            return lines.current_listing(elements, visits, self.tables.rules, self.state)
 
-def _find_websites(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
-    def searched() -> DataFrame:
-        results = query_results(tables["search_hits"], tables.rules)
-        picks = materialize(results.select("query_key", "best"))
-        return fill_from_search(carry_over_websites(listing, None), picks)
+        return self.run.table("harvest", harvested, {"with_website": "website IS NOT NULL"})
 
-    return run.table("websites", searched, progress.WEBSITES_ADDED).select(*_LISTING)
+    def websites(self) -> DataFrame:
+        listing = self.harvest()
 
+        def searched() -> DataFrame:
+            results = query_results(self.tables["search_hits"], self.tables.rules)
+            picks = materialize(results.select("query_key", "best"))
+            return fill_from_search(carry_over_websites(listing, self.saved), picks, self.state)
 
-def _fill_phones(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
-    enriched = run.table(
-        "phones",
-        lambda: sites.enrich_phones(listing, _pages(run, tables), tables.rules),
-        progress.SITES_VISITED,
-    )
-    return enriched.select(*_LISTING)
+        stored = self.run.table("websites", searched, progress.WEBSITES_ADDED)
+        return stored.select(*_LISTING, "found_by")
 
+    def phones(self) -> DataFrame:
+        listing, rules = self.websites(), self.tables.rules
 
-def _detect_platforms(run: Run, tables: Tables, listing: DataFrame) -> DataFrame:
-    detected = run.table(
-        "platforms",
-        lambda: platforms.detect_platforms(listing, _pages(run, tables), tables.rules),
-        progress.PLATFORMS_DETECTED,
-    )
-    return detected.select(*_LISTING, "platform")
+        def enriched() -> DataFrame:
+            pages = sites.followed_pages(listing, self.tables.spread("site_fetches"), rules)
+            return sites.enrich_phones(listing, materialize(pages), rules)
 
+        return self.run.table("phones", enriched, progress.SITES_VISITED).select(*listing.columns)
 
-def _publish(run: Run, _: Tables, listing: DataFrame) -> DataFrame:
-    def write(path: str) -> dict:
-        target = f"{path}/directory_{datetime.now(UTC):%Y%m%dT%H%M%SZ}"
-        write_csv(listing, target, [*LISTING_COLUMNS, "platform"])
-        return {"csv": target}
+    def platforms(self) -> DataFrame:
+        listing, rules = self.phones(), self.tables.rules
 
-    run.stage("publish", write)
-    run.finish()
-    return listing
+        def detected() -> DataFrame:
+            pages = platforms.platform_pages(listing, self.tables.spread("site_fetches"), rules)
+            return platforms.detect_platforms(listing, pages, rules)
 
+        stored = self.run.table("platforms", detected, progress.PLATFORMS_DETECTED)
+        return stored.select(*listing.columns, "platform")
 
-def _pages(run: Run, tables: Tables) -> DataFrame:
-    """The fetch log is read once for both stages that need it."""
+    def publish(self) -> DataFrame:
+        listing = self.platforms()
 
-    def parsed() -> DataFrame:
-        facts = {**responses.hop_facts(tables.rules), **platforms.platform_fact(tables.rules)}
-        return responses.latest_responses(tables.spread("site_fetches"), **facts)
+        def write(path: str) -> dict:
+            target = f"{path}/directory_{datetime.now(UTC):%Y%m%dT%H%M%SZ}"
+            write_csv(listing, target, [*LISTING_COLUMNS, "platform"])
+            return {"csv": target}
 
-    return run.table("responses", parsed)
+        self.run.stage("publish", write)
+        self.run.finish()
+        return listing

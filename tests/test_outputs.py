@@ -14,7 +14,7 @@ from shopdex.plans import build, enrich, harvest, history, ingest, listings, sea
 from shopdex.reports import ledger
 from shopdex.sources import runs
 from shopdex.sources.runs import current_report, current_table
-from shopdex.sources.tables import LISTING_COLUMNS
+from shopdex.sources.tables import LISTING_COLUMNS, Tables
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     Stopped,
@@ -24,6 +24,7 @@ from tests.support import (
     csv_rows,
     day,
     dicts,
+    numbered,
     stated,
     stop,
     stop_at_call,
@@ -139,7 +140,7 @@ def test_frame_reports_and_snapshots(spark, tmp_path, out_dir):
         }
         return [{**place, "pos": pos, "line": line} for pos, line in enumerate(texts)]
 
-    elements = frame(1, 0, 10) + frame(1, 1, 2) + frame(2, 0, 9) + frame(2, 1, 1)
+    elements = frame(1, 0, 10) + frame(1, 1, 2) + frame(2, 0, 9) + frame(2, 1, 1) + frame(3, 0, 1)
     visits = [{"capture_id": n, "url": "finder", "captured_at": day(n)} for n in (1, 2)]
     data_dir = write_tables(tmp_path, finder_elements=elements * 2, finder_captures=visits)
 
@@ -149,7 +150,8 @@ def test_frame_reports_and_snapshots(spark, tmp_path, out_dir):
 
     harvest.harvest_strict_lines(spark, data_dir, out_dir)
     kept = current_table(spark, out_dir, "harvest_strict_lines", "frame_snapshots")
-    assert set(tuples(kept.select("capture_id", "frame_no"))) == {(1, 0), (2, 0), (2, 1)}
+    sizes = Counter(tuples(kept.select("capture_id", "frame_no")))
+    assert sizes == {(1, 0): 20, (2, 0): 18, (2, 1): 2}
 
 
 def test_search_jobs_write_their_queries_and_count_their_verdicts(spark, awkward_dir, out_dir):
@@ -220,6 +222,55 @@ def test_the_directory_can_be_built_one_stage_at_a_time(spark, tiny_dir, out_dir
     assert_same_rows(records, tuples(directory.select(*header)))
     assert {report["figures"][stage]["rows"] for stage in build.STAGES[:-1]} == {len(records)}
 
+    # After the build has finished, a stage can still be done again without those before it.
+    build.directory_build(spark, tiny_dir, out_dir, only="platforms")
+    build.directory_build(spark, tiny_dir, out_dir, only="publish")
+    again = current_report(spark, out_dir, "directory_build")["stages"]
+    assert [again[s]["path"] == report["stages"][s]["path"] for s in build.STAGES].count(True) == 3
+    assert_same_rows(csv_rows(again["publish"]["csv"])[1], records)
+
+
+def test_a_stopped_run_starts_over_if_its_input_has_grown(spark, tmp_path, out_dir, monkeypatch):
+    data_dir = write_tables(tmp_path, listings=[{"listing_id": 1}])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(runs, "write_csv", stop)
+        enrich.enrich_phones(spark, data_dir, out_dir)
+    add_file(data_dir, "listings", [{"listing_id": 2}])
+    assert enrich.enrich_phones(spark, data_dir, out_dir).count() == 2
+
+
+def test_scheduled_runs_build_on_their_own_output(spark, tmp_path, out_dir, monkeypatch):
+    shown = [(0, "Fern"), (0, "Moss"), (1, "Fern"), (1, "Pine")]
+    elements = [(n, 1, "p", line) for n, name in shown for line in (name, "12 Elm St, Dell, NY")]
+    hits = [
+        (f"{name} Dell New York cannabis", day(when), "new", 1, f"https://{site}.example")
+        for name, when, site in [("Fern", 1, "fern"), ("Fern", 120, "rival"), ("Pine", 120, "pine")]
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        finder_captures=numbered("capture_id", "url captured_at", [("f", day(1)), ("f", day(120))]),
+        finder_elements=numbered("pos", "capture_id frame_no tag line", elements),
+        search_hits=numbered("search_id", "query_text searched_at layout pos href", hits),
+    )
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(listing_history, "merge_runs", stop)
+        build.scheduled_directory_runs(spark, data_dir, out_dir, state="NY")
+    stored = build.scheduled_directory_runs(spark, data_dir, out_dir, state="NY")
+    assert tuples(stored.orderBy("saved_at", "pos").select("name", "website", "found_by")) == [
+        ("Fern", "https://fern.example", "second_query"),
+        ("Moss", None, None),
+        ("Fern", "https://fern.example", "saved"),
+        ("Pine", "https://pine.example", "second_query"),
+    ]
+    folder = f"{out_dir}/directory_run"
+    changes = dicts(current_table(spark, folder, "builds", "changes"))
+    found = {row["match_key"][:4]: row["change_kind"] for row in changes}
+    assert found == {"moss": "removed", "pine": "added"}
+    like = Tables(spark, data_dir)["saved_listings"]
+    shops = listing_history.stored_directory(like, f"{folder}/directory").read()
+    expected = [("Fern", True), ("Moss", False), ("Pine", True)]
+    assert_same_rows(tuples(shops.select("place.name", "active")), expected)
+
 
 def test_runs_may_be_merged_late_twice_and_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     def merge(delivery, rows):
