@@ -18,6 +18,9 @@ BROADCAST_SETTING = "spark.shopdex.maxBroadcastBytes"
 _BROADCAST_BYTES = 32 << 20
 _FIELD_BYTES = 16
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
@@ -28,6 +31,15 @@ def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session sets their size itself.
+
+    A batch is held several times over outside the heap, where Spark cannot spill it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def per_text(
     function: Callable[[Texts], Sequence],
     result_type: str,
@@ -35,9 +47,11 @@ def per_text(
     slab_bytes: int = SLAB_BYTES,
 ) -> Column:
     """A column with the function's value for each text. Other columns never enter Python."""
+    limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pa.default_memory_pool().release_unused()
         for column in columns:
             for _, texts in slabs(column, slab_bytes):
                 yield pa.array(function(texts), arrow_type)
@@ -50,9 +64,11 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch, Texts], Sequence], columns: str
 ) -> DataFrame:
     """Any number of rows for each input row: the function turns a slab into the new columns."""
+    limit_batches(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             for part, texts in slabs(batch["text"]):
                 yield pa.record_batch(list(function(batch[part], texts)), schema=schema)

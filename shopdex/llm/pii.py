@@ -33,7 +33,7 @@ _SIZE_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 6, 9, 10, 12, 14, 20], np.arange
 _LEAST_USES = 3
 _UNKNOWN, _BEYOND_LINE, _KNOWN_FROM = 0, 1, 2
 # Viterbi takes one step per token of a slab's longest line, so larger slabs take fewer in all.
-_SLAB_BYTES = 1 << 21
+_SLAB_BYTES = 1 << 19
 
 
 @cache
