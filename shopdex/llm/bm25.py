@@ -11,7 +11,7 @@ SLOTS = 1 << 18
 
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 # A term in more than this share of the documents has its postings stored as one dense row.
-_DENSE_SHARE = 1 / 12
+_DENSE_SHARE = 1 / 32
 _ROWS_AT_ONCE = 64
 _TERM_BITS = 40
 

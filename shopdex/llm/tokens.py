@@ -129,8 +129,9 @@ class Encoder:
         encoding, token_bytes = self._ranks
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain)
-        ids = encoding.encode_to_numpy("".join(plain.to_numpy(zero_copy_only=False)))
-        bounds = bounds_of(token_bytes[ids]).searchsorted(bounds_of(pc.binary_length(plain)))
+        byte_bounds = bounds_of(pc.binary_length(plain))
+        ids = encoding.encode_to_numpy(bytes(plain.buffers()[2])[: byte_bounds[-1]].decode())
+        bounds = bounds_of(token_bytes[ids]).searchsorted(byte_bounds)
         other_ids, other_counts = self._encode_each(words.filter(~is_plain).to_pylist())
 
         starts, counts = np.empty((2, len(words)), np.int64)
