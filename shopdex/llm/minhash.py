@@ -15,14 +15,15 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopdex.llm.components import star_components
 from shopdex.llm.frames import beside, lists_of, map_texts, stored_for_join, stored_result
-from shopdex.llm.text import Texts, bounds_of, mix, ngrams, slabs
+from shopdex.llm.text import Texts, mix, ngrams, slabs
 from shopdex.operators.keyed import lookup
 from shopdex.sources.workspace import materialize, materialize_counted, materialize_measured
 
@@ -96,7 +97,7 @@ class MinHash:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 256
+    docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 128
 ) -> DataFrame:
     """One row per ``doc_id`` with ``n_shingles``, ``component_id``, ``kept`` and ``n_rows``.
 
@@ -146,8 +147,8 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def _digests(sets: list[np.ndarray]) -> list[bytes]:
-    return [xxhash.xxh3_128_digest(shingles) for shingles in sets]
+def _sets_of(block: pa.Table, minhash: MinHash) -> list[np.ndarray]:
+    return [found for _, slab in slabs(block["text"]) for found in minhash.shingle_sets(slab)]
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -155,7 +156,8 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
         sets = minhash.shingle_sets(slab)
         keys = minhash.band_keys(minhash.signatures(sets)).view(np.int64)
         buckets = lists_of(keys.ravel(), np.arange(len(sets) + 1) * minhash.bands)
-        return [batch["doc_id"], list(map(len, sets)), _digests(sets), buckets]
+        digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
+        return [batch["doc_id"], list(map(len, sets)), digests, buckets]
 
     columns = "doc_id long, n_shingles long, digest binary, buckets array<long>"
     return map_texts(texts, sketch, columns)
@@ -166,30 +168,33 @@ def _components(
 ) -> DataFrame:
     worded = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = worded.groupBy("digest").agg(
-        F.min("doc_id").alias("first"),
+        F.min("doc_id").alias("doc_id"),
         F.ceil(F.max("n_shingles") / _SHINGLES_PER_PLACE).alias("places"),
         F.any_value("buckets").alias("buckets"),
     )
-    copies = lookup(worded.select("doc_id", "digest"), firsts.select("digest", "first"), ["digest"])
-    buckets = firsts.selectExpr("first AS doc_id", "places", "explode(buckets) AS bucket")
-    members = _groups(buckets, differing="doc_id")
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("places") / block_size).alias("blocks"))
-    members, seen = materialize_measured(
-        lookup(members, sizes, ["leader"]), split=F.count_if(F.col("blocks") > 1)
+    buckets = firsts.select("doc_id", "places", F.explode("buckets").alias("bucket"))
+    members = materialize(_groups(buckets, differing="doc_id"))
+    sizes, seen = materialize_measured(
+        members.groupBy("leader").agg(F.ceil(F.sum("places") / block_size).alias("blocks")),
+        split=F.count_if(F.col("blocks") > 1),
     )
-
     wanted = stored_for_join(members.select("doc_id").distinct())
     candidates = materialize(lookup(texts, wanted, ["doc_id"], "semi").distinct())
-    links = _confirmed_links(_blocks(members, block_size), candidates, minhash)
-    components = star_components(links.union(copies.select("doc_id", "first")))
+
+    members = lookup(members, sizes, ["leader"])
+    links = materialize(_confirmed_links(_blocks(members, block_size), candidates, minhash))
+    copies = _groups(worded.selectExpr("doc_id", "digest AS bucket"), differing="doc_id")
+    components = star_components(links.union(copies))
     if not seen["split"]:
         return components
 
     labelled = _with_component(members.where("blocks > 1"), components)
     mixed = _leaders(labelled.withColumnRenamed("leader", "bucket"), differing="component")
     unsettled = lookup(labelled, mixed.selectExpr("bucket AS leader"), ["leader"], "semi")
-    unsettled = unsettled.select("doc_id", "places", "component").distinct()
-    buckets = _rare_shingle_buckets(lookup(unsettled, candidates, ["doc_id"], "inner"), minhash)
+    block = F.xxhash64("leader", _block_number(draw=0))
+    unsettled = unsettled.groupBy("doc_id", "places", "component").agg(F.min(block).alias("block"))
+    unsettled = materialize(lookup(unsettled, candidates, ["doc_id"], "inner"))
+    buckets = _rare_shingle_buckets(unsettled, minhash)
     tiles = _tiles(materialize(_groups(buckets, differing="component")), block_size)
     links, found = materialize_counted(_confirmed_links(tiles, candidates, minhash))
     return star_components(components.union(links)) if found else components
@@ -214,9 +219,13 @@ def _groups(buckets: DataFrame, differing: str) -> DataFrame:
     return led.drop("bucket").distinct()
 
 
+def _block_number(draw: int) -> Column:
+    return F.pmod(F.xxhash64("leader", "doc_id", F.lit(draw)), "blocks")
+
+
 def _blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Deal each group's documents into its blocks, each of which is one ``task``."""
-    own, other = (F.pmod(F.xxhash64("leader", "doc_id", F.lit(draw)), "blocks") for draw in (0, 1))
+    own, other = _block_number(draw=0), _block_number(draw=1)
     seat = F.pmod(F.xxhash64("doc_id", "leader"), F.lit(block_size))
     is_guest = (seat < _GUESTS) & (own != other)
     visited = F.when(is_guest, F.array(own, other)).otherwise(F.array(own))
@@ -229,29 +238,42 @@ def _rare_shingle_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
     That shingle and the more frequent ones must suffice for the overlap that a link needs, even
     with the smallest set that has it. So shared boilerplate brings no documents together.
+
+    Shingles are counted by ``block``, so those that its documents share are shuffled only once.
     """
 
-    def list_sets(batch: pa.RecordBatch, slab: Texts) -> list:
-        sets = minhash.shingle_sets(slab)
-        shingles = lists_of(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
-        return [batch["doc_id"], batch["places"], batch["component"], _digests(sets), shingles]
-
-    columns = "doc_id long, places long, component long, digest binary, shingles array<long>"
-    sets = materialize(map_texts(docs, list_sets, columns).withColumn("size", F.size("shingles")))
-    shingles = sets.withColumn("bucket", F.explode("shingles")).drop("shingles")
-    spread = shingles.groupBy("bucket").agg(
-        F.count("*").alias("holders"), F.min("size").cast("long").alias("least_size")
-    )
-    commonest_first = Window.partitionBy("doc_id", "digest").orderBy(F.desc("holders"), "bucket")
-    ranked = lookup(shingles, spread, ["bucket"]).withColumn(
-        "overlap", F.row_number().over(commonest_first).cast("long")
-    )
-    overlap, size, percent = F.col("overlap"), F.col("size").cast("long"), minhash.percent
-    suffices = (100 * overlap >= percent * size) & (
-        100 * overlap >= percent * (size + F.col("least_size") - overlap)
+    def count(block: pa.Table) -> pa.Table:
+        sets = sorted(_sets_of(block, minhash), key=len)
+        sizes = np.array(list(map(len, sets)))
+        shingles = np.concatenate(sets).view(np.int64)
+        distinct, firsts, holders = np.unique(shingles, return_index=True, return_counts=True)
+        columns = [distinct, holders, sizes.repeat(sizes)[firsts]]
+        names = ["block", "bucket", "holders", "least_size"]
+        return pa.table([pa.repeat(block["block"][0], len(distinct)), *columns], names)
+
+    def choose(block: pa.Table, shared: pa.Table) -> pa.Table:
+        shared = shared.sort_by([("holders", "descending"), ("bucket", "ascending")])
+        commonest_first = pd.Index(shared["bucket"].to_numpy().view(np.uint64))
+        least_sizes, chosen = shared["least_size"].to_numpy(), []
+        for shingles in _sets_of(block, minhash):
+            ranks = commonest_first.get_indexer(shingles)
+            ranks = np.sort(ranks[ranks >= 0])
+            overlaps = np.arange(1, len(ranks) + 1)
+            unions = len(shingles) + np.maximum(least_sizes[ranks] - overlaps, 0)
+            chosen.append(ranks[100 * overlaps >= minhash.percent * unions])
+        rows = np.arange(len(block)).repeat(list(map(len, chosen)))
+        members = block.select(["doc_id", "places", "component"]).take(rows)
+        return members.append_column("bucket", shared["bucket"].take(np.concatenate(chosen)))
+
+    blocks = docs.groupBy("block")
+    counts = blocks.applyInArrow(count, "block long, bucket long, holders long, least_size long")
+    counts = materialize(counts)
+    totals = counts.groupBy("bucket").agg(
+        F.sum("holders").alias("holders"), F.min("least_size").alias("least_size")
     )
-    rare = ranked.where(suffices & (F.col("holders") > 1))
-    return materialize(rare.select("bucket", "doc_id", "places", "component"))
+    shared = lookup(counts.select("block", "bucket"), totals, ["bucket"]).where("holders > 1")
+    columns = "doc_id long, places long, component long, bucket long"
+    return materialize(blocks.cogroup(shared.groupBy("block")).applyInArrow(choose, columns))
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
@@ -282,9 +304,8 @@ def _confirmed_links(dealt: DataFrame, texts: DataFrame, minhash: MinHash) -> Da
     """For each task, a link from every component to the least one that it is connected with."""
 
     def connect(block: pa.Table) -> pa.Table:
-        sets = [found for _, slab in slabs(block["text"]) for found in minhash.shingle_sets(slab)]
         before = block["component"].to_numpy()
-        after = _merge_linked(before, sets, minhash)
+        after = _merge_linked(before, _sets_of(block, minhash), minhash)
         moved = before != after
         return pa.table({"node": before[moved], "component": after[moved]})
 
