@@ -12,7 +12,6 @@ from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import cards
 from shopdex.harvest.frames import CHUNK
 from shopdex.listings.cleaning import accepted, clean_listing
-from shopdex.operators.keyed import lookup
 from shopdex.search.candidates import SEARCH, keyed_hits, leading_hits, with_candidates
 from shopdex.sources.host_rules import HostRules
 from shopdex.sources.keyed_table import KeyedTable, differences

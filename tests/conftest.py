@@ -11,7 +11,6 @@ from tests.support import write_tables
 # None of these changes a plan or a result. They save time in thousands of tiny jobs.
 LESS_OVERHEAD = {
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
