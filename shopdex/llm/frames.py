@@ -40,6 +40,12 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def share_one_heap() -> None:
+    """In a task, have Arrow allocate where numpy does, so that each reuses what the other frees."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def per_text(
     function: Callable[[Texts], Sequence],
     result_type: str,
@@ -51,7 +57,7 @@ def per_text(
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pa.default_memory_pool().release_unused()
+        share_one_heap()
         for column in columns:
             for _, texts in slabs(column, slab_bytes):
                 yield pa.array(function(texts), arrow_type)
@@ -68,7 +74,7 @@ def map_texts(
     schema = arrow_schema(columns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()
+        share_one_heap()
         for batch in batches:
             for part, texts in slabs(batch["text"]):
                 yield pa.record_batch(list(function(batch[part], texts)), schema=schema)

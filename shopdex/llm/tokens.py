@@ -25,6 +25,7 @@ _PLAIN_WORD = r"^[ \n][!-~\x{a1}-\x{52f}\x{2010}-\x{2027}]{1,64}$"
 _SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # An encoder remembers the words that it has seen until they take up this much memory.
 _MEMORY_BYTES = 16 << 20
+_WORDS_AT_ONCE = 1 << 15
 
 
 class _Encoded(NamedTuple):
@@ -82,8 +83,9 @@ class Encoder:
         distinct = words.dictionary_encode()
         _, ids, starts, counts = self._recall_or_encode(distinct.dictionary)
         numbers = distinct.indices.to_numpy()
-        counts = counts.take(numbers)
-        return ids.take(ranges(starts.take(numbers), counts)), bounds_of(counts)[word_bounds]
+        strips = np.split(numbers, range(_WORDS_AT_ONCE, len(numbers), _WORDS_AT_ONCE))
+        spelled = [ids.take(ranges(starts.take(strip), counts.take(strip))) for strip in strips]
+        return np.concatenate(spelled), bounds_of(counts.take(numbers))[word_bounds]
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
