@@ -110,6 +110,8 @@ class Encoder:
         for number, text in enumerate(texts):
             if any(token in text for token in self.added_tokens):
                 is_cut[offsets[number] : offsets[number + 1]] = False
+        # White space at the end of a text starts no word, whatever the next text begins with.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(whole.type, len(cuts) - 1, [None, pa.py_buffer(cuts), buffer])
@@ -130,6 +132,8 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> _Encoded:
         encoding, token_bytes = self._ranks
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for token in self.added_tokens:
+            is_plain &= ~pc.match_substring(words, token).to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain)
         byte_bounds = bounds_of(pc.binary_length(plain))
         ids = encoding.encode_to_numpy(bytes(plain.buffers()[2])[: byte_bounds[-1]].decode())

@@ -25,6 +25,10 @@ def test_any_texts(texts, specials_as_text):
     assert_same_ids(load_encoder(tokenizer_path(), specials_as_text), texts)
 
 
+def test_white_space_at_the_end_of_a_text_and_a_lone_special_token():
+    assert_same_ids(load_encoder(tokenizer_path()), ["a\n\n", "The", " <|endoftext|>"])
+
+
 def test_every_character_of_the_plain_scripts_and_very_long_runs():
     texts = [f"a {c}a {c}1 {c}! 1{c}{c} '{c}\n{c}'s" for c in map(chr, range(0x2100))]
     assert_same_ids(load_encoder(tokenizer_path()), [*texts, " " * 200_000, "x " + "ab" * 100_000])
