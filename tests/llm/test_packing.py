@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from shopdex.llm import queries
 from shopdex.llm.bm25 import SLOTS, Bags, Bm25Index, CorpusStatistics
-from shopdex.llm.packing import pack_documents, padded_sequences
+from shopdex.llm.packing import pack_documents, padded_sequences, row_draws
 from shopdex.llm.text import Texts
 from shopdex.llm.tokens import tokenizer_path
 from tests.llm.support import DOCS, prose, sql_rows, table, with_clashing_columns, words
@@ -74,6 +74,17 @@ def test_a_hot_text_and_a_hot_row_spread_over_shards(spark):
     assert shards.total() == 3000 and max(shards.values()) < 1.5 * 3000 / len(shards) < 500
 
 
+def test_a_task_that_meets_its_rows_in_another_order_draws_the_same():
+    def drawn(batches):
+        seen = Counter()
+        return sorted(pair for rows in batches for pair in zip(rows, row_draws(rows, seen, task=3)))
+
+    hashes = np.array([5, -9, 5, 7, -9, 5, -9, -9])
+    first = drawn(np.split(hashes, [3]))
+    assert first == drawn(np.split(np.sort(hashes), [1, 6]))
+    assert len({draw for _, draw in first}) == len(hashes)
+
+
 def test_windows_hold_documents_of_one_topic(spark):
     draw, topics = random.Random(1), [words(60, seed) for seed in range(8)]
     rows = [(n, " the ".join(draw.choices(topics[n % 8], k=12))) for n in range(320)]
