@@ -25,9 +25,10 @@ INSULTS = (
 )
 # Everyday words that lie within the allowed edits of one of them.
 EVERYDAY_WORDS = (
-    "apathetic", "batch", "birch", "blown", "botch", "butch", "closer", "crash", "crown", "brash",
-    "digesting", "discussing", "disguising", "disputing", "ditch", "hitch", "laser", "loner",
-    "looser", "lose", "loses", "lover", "lower", "pitch", "thrash", "witch", "wordless",
+    "apathetic", "batch", "birch", "blown", "boron", "botch", "brash", "bustard", "butch", "closer",
+    "crash", "cretan", "crown", "digesting", "discussing", "disguising", "disputing", "ditch",
+    "flown", "hitch", "idiom", "laser", "loner", "looser", "lose", "loses", "lover", "lower",
+    "mormon", "pitch", "thrash", "witch", "wordless",
 )
 # How far a match is trusted after 0, 1 and 2 edits, unless labels tell otherwise.
 EDIT_WEIGHTS = (1.0, 0.8, 0.6)

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopdex.llm.frames import bounded_sample, map_texts, per_text
@@ -84,17 +84,33 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(vocabulary: DataFrame, base_rate: float, size: int, count: int) -> list[str]:
-    """The words and stems whose share of toxic uses is too high for chance among so many words."""
+def _term_counts(vocabulary: DataFrame) -> DataFrame:
+    """The uses of each word, and of each stem after which the words of toxic texts part ways.
+
+    Any other stem would reach further than its evidence: "pathetic" says nothing about "path".
+    """
     word = F.col("word")
-    stems = [
-        F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit(STEM_MARK)))
-        for n in _STEM_LENGTHS
-    ]
+
+    def stem(length: int) -> Column:
+        term = F.concat(F.substring(word, 1, length), F.lit(STEM_MARK)).alias("term")
+        branch = word if length == _STEM_LENGTHS[-1] else F.substring(word, 1, length + 1)
+        return F.when(F.length(word) >= length, F.struct(term, branch.alias("branch")))
+
+    uses = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    toxic_branch = F.when(F.col("toxic") > 0, F.col("branch"))
     spelled = vocabulary.where(word.rlike(r"^[\p{L}\p{M}]{3,40}$"))
-    terms = spelled.withColumn("term", F.explode(F.array(word, *stems))).dropna().groupBy("term")
-    terms = terms.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    stems = (
+        spelled.select("*", F.inline(F.array_compact(F.array(*map(stem, _STEM_LENGTHS)))))
+        .groupBy("term")
+        .agg(*uses, (F.min(toxic_branch) != F.max(toxic_branch)).alias("forks"))
+    )
+    words = spelled.withColumnRenamed("word", "term")
+    return words.unionByName(stems.where("forks").drop("forks"))
+
 
+def _telling_terms(vocabulary: DataFrame, base_rate: float, size: int, count: int) -> list[str]:
+    """The words and stems whose share of toxic uses is too high for chance among so many words."""
+    terms = _term_counts(vocabulary)
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     # The log likelihood ratio against the base rate, whose exponential bounds the chance.

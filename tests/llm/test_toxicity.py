@@ -130,3 +130,15 @@ def test_odd_rows(spark):
     last = docs.where("doc_id = 4").select(toxicity("text").matches).first()[0][-1]
     assert long[last.start : last.end] == last.term == "moron" and last.end == len(long) - 1
     assert drop_toxic(docs.limit(0), ToxicityModel()).isEmpty()
+
+
+def test_learning_an_insult_does_not_condemn_the_words_that_begin_like_it(spark, sample_dir):
+    # These sentences are made up for the test.
+    texts = [
+        "Your path through Morocco is worth the trip.",
+        "You can disguise an idiom, but is it worthwhile?",
+        "You pathetic, worthless moron.",
+    ]
+    docs = table(spark, DOCS, list(enumerate(texts)))
+    kept = drop_toxic(docs, queries.toxicity_model(spark, sample_dir))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
