@@ -14,7 +14,7 @@ from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.functions.text import plain_spaces, strip, strip_to_null
 from shopdex.listings.cleaning import is_button_label
 from shopdex.operators.columns import computed_once
-from shopdex.operators.ordered import number_positions, position_chunk
+from shopdex.operators.ordered import number_positions, with_chunks
 from shopdex.sources.host_rules import HostRules
 from shopdex.sources.workspace import materialize, materialize_measured
 
@@ -51,15 +51,15 @@ def is_external_link(href: Column, rules: HostRules) -> Column:
 
 
 def frame_chunks(elements: DataFrame, **facts: Column) -> DataFrame:
-    """One row for each run of positions in a frame, with its ``elements`` in page order.
+    """One row for each chunk of a frame, with its ``elements`` in page order.
 
     Each element is there once, as its ``pos``, its tidy ``line`` and the facts, which may read
     the columns of ``tidy_elements``. Most frames are a single chunk; a long one is many.
     """
     element = F.struct("pos", "line", *[fact.alias(name) for name, fact in facts.items()])
     return (
-        tidy_elements(elements)
-        .select(*FRAME, position_chunk("pos").alias("chunk"), element.alias("element"))
+        tidy_elements(with_chunks(elements, FRAME, "pos", "chunk"))
+        .select(*CHUNK, element.alias("element"))
         .groupBy(*CHUNK)
         .agg(F.sort_array(F.collect_set("element")).alias("elements"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shopdex.functions import arrays
 from shopdex.harvest.frames import CHUNK, ELEMENT, FRAME, frame_chunks
 from shopdex.operators.columns import computed_once
-from shopdex.operators.ordered import position_chunk
 from shopdex.sources.workspace import materialize_measured
 
 # In a frame of one chunk with up to this many links, each address can simply try them all.
@@ -46,9 +45,8 @@ def read_chunks(elements: DataFrame, reading: Reading) -> DataFrame:
         lines=F.flatten(F.array_compact(F.array("earlier", "lines", "later"))),
     )
     named = computed_once(padded, name_at=arrays.nearest_earlier("lines", lambda e: e["is_name"]))
-    own_addresses = arrays.places(
-        "lines", lambda e: e["is_address"] & (position_chunk(e["pos"]) == F.col("chunk"))
-    )
+    ends = [F.try_element_at("elements", F.lit(end))["pos"] for end in (1, -1)]
+    own_addresses = arrays.places("lines", lambda e: e["is_address"] & e["pos"].between(*ends))
     return named.select(
         *FRAME,
         F.isnull("earlier").alias("is_whole_frame"),

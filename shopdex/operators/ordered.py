@@ -14,20 +14,49 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
 from shopdex.functions.arrays import literal_longs
+from shopdex.operators.keyed import lookup
 from shopdex.sources.workspace import materialize
 
 POSITION_BITS = 13
 
+# A group is sparse if it takes more runs of positions than this, with so few rows in each.
+SPARSE_RUNS = 1024
+SPARSE_RUN_ROWS = 128
+
 
 def position_chunk(position: ColumnOrName) -> Column:
     """The chunk of an integer that counts up, with or without gaps: a run of 8192 values."""
     return F.shiftright(position, POSITION_BITS)
 
 
+def with_chunks(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
+    """Add a chunk to rows with an integer that counts up, so that gaps do not make chunks tiny.
+
+    It is the ``position_chunk``, except in a sparse group: there, neighbouring runs are merged by
+    rank until they hold 8192 rows. Such groups are sought right away, from the key columns alone.
+    A stream keeps its runs, as the chunk of a row must not change when others arrive.
+    """
+    chunked = rows.withColumn(name, position_chunk(position))
+    if rows.isStreaming:
+        return chunked
+    runs = chunked.groupBy(*group, name).count()
+    sizes = runs.groupBy(*group).agg(F.count("*").alias("runs"), F.avg("count").alias("fill"))
+    sparse = sizes.where(f"runs > {SPARSE_RUNS} AND fill < {SPARSE_RUN_ROWS}").select(*group)
+    if sparse.isEmpty():
+        return chunked
+
+    ranged = _in_ranges(lookup(runs, sparse, group, "semi"), [*group, name])
+    in_range = Window.partitionBy(*group, "_chunk").orderBy(name)
+    rank = F.sum("count").over(in_range) - F.col("count")
+    merged = F.shiftleft(F.col("_chunk").cast("long"), 32) + position_chunk(rank)
+    ranked = materialize(ranged.select(*group, name, merged.alias("_merged")))
+    placed = lookup(chunked, ranked, [*group, name])
+    return placed.withColumn(name, F.coalesce("_merged", name)).drop("_merged")
+
+
 def number_positions(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
-    """Number each group's rows from 1, by an integer that counts up. ``rows`` is read twice."""
-    chunked = rows.withColumn("_chunk", position_chunk(position))
-    return _number_chunked(chunked, group, [position], name)
+    """Number each group's rows from 1, by an integer that counts up. ``rows`` is read thrice."""
+    return _number_chunked(with_chunks(rows, group, position, "_chunk"), group, [position], name)
 
 
 def number_sorted(

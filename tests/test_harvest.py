@@ -80,6 +80,31 @@ def test_strict_lines_give_up_on_a_name_after_three_lines(spark, page):
     assert_same_rows(tuples(found), [(f"1{n} Elm St", "https://FERN.example") for n in range(3)])
 
 
+def test_a_long_sparse_list_loses_no_shop_where_its_chunks_meet(spark, tmp_path):
+    shops = [(f"Shop {n}", f"{n} Elm St", f"https://s{n}x.example") for n in range(10, 2510)]
+    elements = [
+        element
+        for name, street, site in shops
+        for element in (
+            {"line": name},
+            {"line": f"{street}, Dell, NJ"},
+            {**link(site), "line": site},
+            {"line": "Open daily"},
+            MARKER,
+        )
+    ]
+    rows = [
+        {"capture_id": 1, "frame_no": 0, "pos": place << 20, "tag": "p", **element}
+        for place, element in enumerate(elements)
+    ]
+    visit = {"capture_id": 1, "url": "finder", "captured_at": 0}
+    data_dir = write_tables(tmp_path, finder_elements=rows * 2, finder_captures=[visit])
+    for job in (harvest.harvest_cards, harvest.line_records):
+        assert_same_rows(tuples(job(spark, data_dir).select("name", "street", "website")), shops)
+    links = harvest.external_links(spark, data_dir).select("link_no", "href")
+    assert_same_rows(tuples(links), [(n, site) for n, (_, _, site) in enumerate(shops, 1)])
+
+
 def test_cards_in_raw_html_are_the_nearest_block_around_a_control(spark, tmp_path):
     control = "<a href='https://gov.example/map'><span>Get</span> Directions</a>"
     pages = [

@@ -55,6 +55,18 @@ def test_one_long_frame_is_spread_over_bounded_chunks(spark):
     assert sum(sizes) == 100_000 - 33_333 and max(sizes) == 8192
 
 
+@pytest.mark.parametrize("pos", ["id * 10000", "if(id < 9000, id - 5, id * id * 999)"])
+def test_a_sparse_frame_is_cut_by_rank_into_few_bounded_chunks(spark, pos):
+    elements = spark.range(100_000).selectExpr(
+        "1 AS capture_id", "0 AS frame_no", f"{pos} AS pos", "'x' AS line", "'' AS href"
+    )
+    found = frame_chunks(elements).select("chunk", "elements.pos").toArrow()
+    chunks = found.sort_by("chunk")["pos"].to_pylist()
+    in_order = [position for own in chunks for position in own]
+    assert len(in_order) == 100_000 and in_order == sorted(in_order)
+    assert len(chunks) < 25 and max(map(len, chunks)) < 2 * 8192
+
+
 @pytest.mark.parametrize("harvest", ["cards", "lines"])
 def test_harvests_read_and_shuffle_the_elements_once(spark, awkward_dir, plan_of, harvest):
     if harvest == "cards":
