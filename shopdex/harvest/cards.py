@@ -13,6 +13,10 @@ from shopdex.sources.host_rules import HostRules
 
 CARD = (*FRAME, "marker_pos")
 
+# Cards of a capture that agree in these, but for case, are one shop; the first in this order wins.
+SHOP_COLUMNS = ("name", "street", "city")
+CARD_ORDER = ("frame_no", "marker_pos")
+
 
 def cut_cards(elements: DataFrame, rules: HostRules, state: str = DEFAULT_STATE) -> DataFrame:
     """One row per card, with what is picked from it.
@@ -63,11 +67,15 @@ def card_pieces(chunks: DataFrame) -> DataFrame:
     )
 
 
+def is_whole_card() -> Column:
+    """Whether a piece is surely a card. Only a chunk's first and last piece can be incomplete."""
+    return (F.col("piece_no") > 0) & F.isnotnull("marker_pos")
+
+
 def join_pieces(pieces: DataFrame) -> DataFrame:
-    """Make cards of ``card_pieces``. Only a chunk's first and last piece can be incomplete."""
-    is_whole = (F.col("piece_no") > 0) & F.isnotnull("marker_pos")
-    whole = pieces.where(is_whole).drop("chunk", "piece_no")
-    cards = whole.unionByName(_stitch(pieces.where(~is_whole)))
+    """Make cards of ``card_pieces``."""
+    whole = pieces.where(is_whole_card()).drop("chunk", "piece_no")
+    cards = whole.unionByName(_stitch(pieces.where(~is_whole_card())))
     phone = F.coalesce(phones.dial_string("tel"), phones.first_written_phone("text"))
     return cards.withColumn("phone", phone).drop("tel", "text")
 
@@ -104,8 +112,8 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     )
 
 
-def card_listing(cards: DataFrame, captures: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
-    """Each capture's first card for every shop; cards that name no shop come with a ``reason``.
+def card_records(cards: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """Each card's ``name``, ``website`` and the parts of its address.
 
     In a card of two or more lines, these stand in for a missing name and address.
     """
@@ -115,10 +123,10 @@ def card_listing(cards: DataFrame, captures: DataFrame, state: str = DEFAULT_STA
         F.coalesce("address_line", "second_line").alias("address"),
         "website",
     )
-    judged = first_complete(
-        records.withColumns(addresses.address_parts("address", state)).drop("address"),
-        within=["capture_id"],
-        alike=["name", "street", "city"],
-        order=["frame_no", "marker_pos"],
-    )
+    return records.withColumns(addresses.address_parts("address", state)).drop("address")
+
+
+def card_listing(cards: DataFrame, captures: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """Each capture's first card for every shop; cards that name no shop come with a ``reason``."""
+    judged = first_complete(card_records(cards, state), ["capture_id"], SHOP_COLUMNS, CARD_ORDER)
     return as_listing(judged, captures)

@@ -12,6 +12,7 @@ from shopdex.sources.runs import job_folder
 from shopdex.sources.tables import Tables
 from shopdex.streaming import aggregates, refresh
 from shopdex.streaming.arrivals import arrivals
+from shopdex.streaming.card_listing import maintain_card_listing
 
 
 def stream_latest_responses(
@@ -52,7 +53,7 @@ def stream_card_harvest(
     """Harvest shop cards while a long, lazily loaded list is still arriving."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_card_harvest", out_dir)
     elements, visits = arrivals(tables, "finder_elements", folder), tables["finder_captures"]
-    return refresh.maintain_card_listing(elements, visits, tables.rules, folder, state)
+    return maintain_card_listing(elements, visits, tables.rules, folder, state)
 
 
 def stream_phone_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

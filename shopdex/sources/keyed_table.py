@@ -139,12 +139,3 @@ class KeyedTable:
 
     def _without_marks(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_removed")).select(*self.schema.names)
-
-
-def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes for ``KeyedTable.upsert`` that turn the old rows into the new ones."""
-    values = [column for column in new.columns if column not in keys]
-    before = old.select(*keys, F.struct(*values).alias("old"))
-    after = new.select(*keys, F.struct(*values).alias("new"))
-    changed = before.join(after, list(keys), "full").where("NOT old <=> new")
-    return changed.select(*keys, "new.*", F.col("new").isNull().alias("removed"))

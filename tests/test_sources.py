@@ -12,7 +12,7 @@ from shopdex.sources.csv_files import read_csv_in_order, write_csv
 from shopdex.sources.database import Database
 from shopdex.sources.files import Location
 from shopdex.sources.host_rules import MAX_RULES, HostRules
-from shopdex.sources.keyed_table import KeyedTable, differences
+from shopdex.sources.keyed_table import KeyedTable
 from shopdex.sources.runs import Run, current_report, current_table
 from shopdex.sources.tables import Tables
 from tests.support import Stopped, assert_same_rows, stop, tuples
@@ -54,16 +54,17 @@ def test_keyed_table_follows_its_loads(spark, tmp_path, compact_after):
         return spark.createDataFrame(pairs, "key int, value string")
 
     table = KeyedTable(spark, str(tmp_path), ["key"], rows().schema, compact_after)
+    # Each load's changes, with "gone" for a removal, and the content after it.
     versions = [
-        [(1, "a"), (2, "b")],
-        [(1, None), (2, "b"), (3, "c")],
-        [(3, "c")],
-        [(2, "d"), (3, "c")],
+        ([(1, "a"), (2, "b")], [(1, "a"), (2, "b")]),
+        ([(1, None), (3, "c")], [(1, None), (2, "b"), (3, "c")]),
+        ([(1, "gone"), (2, "gone")], [(3, "c")]),
+        ([(2, "d")], [(2, "d"), (3, "c")]),
     ]
-    for number, content in enumerate(versions):
+    for number, (changed, content) in enumerate(versions):
         with pytest.raises(Exception, match="is not true"):
             table.upsert(f"load{number}", lambda: failing(rows((9, "lost"))))
-        changes = differences(table.read(), rows(*content), ["key"])
+        changes = rows(*changed).selectExpr("*", "value <=> 'gone' AS removed")
         assert table.upsert(f"load{number}", lambda changes=changes: changes)
         assert_same_rows(tuples(table.read()), content)
 

@@ -58,6 +58,32 @@ def test_a_late_element_changes_splits_and_overturns_cards(spark, tmp_path):
     assert after({1: "Fern", 8: "Get Directions"}) == [(8, "Fern")]
 
 
+def test_a_late_element_in_a_long_list_rewrites_only_its_card_and_shops(spark, tmp_path):
+    visit = {"capture_id": 1, "url": "finder", "captured_at": day(1)}
+    place = {"capture_id": 1, "frame_no": 0, "tag": "a"}
+    elements = [
+        {**place, "pos": 1000 * card + 10 * (step + 1), "line": line}
+        for card in range(300)
+        for step, line in enumerate([f"Shop {card % 200}", "12 Elm St, Dell, NJ", "Get Directions"])
+    ]
+    data_dir = write_tables(tmp_path, finder_captures=[visit], finder_elements=elements)
+    out_dir = tmp_path / "out"
+
+    def listed():
+        listing = streams.stream_card_harvest(spark, data_dir, str(out_dir))
+        return dict(tuples(listing.select("name", "marker_pos")))
+
+    def written(table):
+        (load,) = out_dir.glob(f"stream_card_harvest/{table}/*-load-batch1")
+        return spark.read.parquet(str(load)).count()
+
+    before = listed()
+    assert before == {f"Shop {card}": 1000 * card + 30 for card in range(200)}
+    add_file(data_dir, "finder_elements", [{**place, "pos": 7005, "line": "Fern"}])
+    assert listed() == before | {"Fern": 7030, "Shop 7": 207_030}
+    assert [written(table) for table in ("ends", "cards", "rivals", "listing")] == [1, 1, 2, 2]
+
+
 def test_a_newer_fetch_of_a_linked_site_replaces_or_withdraws_a_phone(spark, tmp_path):
     shop = {"listing_id": 1, "website": "https://guide.example/fern"}
     data_dir = write_tables(tmp_path, listings=[shop], host_rules=host_rules())
