@@ -6,15 +6,16 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopdex.llm import queries
 from shopdex.llm.bm25 import SLOTS, Bags, Bm25Index, CorpusStatistics
-from shopdex.llm.packing import pack_documents, padded_sequences, row_draws
+from shopdex.llm.packing import SHARDS_PER_TASK, pack_documents, padded_sequences, row_draws
 from shopdex.llm.text import Texts
 from shopdex.llm.tokens import tokenizer_path
 from tests.llm.support import DOCS, prose, sql_rows, table, with_clashing_columns, words
-from tests.support import dicts
+from tests.support import dicts, settings, tuples
 
 
 def token_ids(texts):
@@ -74,6 +75,15 @@ def test_a_hot_text_and_a_hot_row_spread_over_shards(spark):
     assert shards.total() == 3000 and max(shards.values()) < 1.5 * 3000 / len(shards) < 500
 
 
+def test_tasks_grow_in_number_with_the_corpus(spark):
+    docs = table(spark, DOCS, [(n, prose(20, n)) for n in range(600)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        firsts = pack_documents(docs, 512, end_id=1, shard_chars=1500).where("start = 0")
+        placed = tuples(firsts.select(F.spark_partition_id(), F.shiftright("sequence_id", 32)))
+    shards = Counter(task for task, _ in set(placed))
+    assert len(placed) == 600 and len(shards) == 3 and max(shards.values()) <= SHARDS_PER_TASK
+
+
 def test_a_task_that_meets_its_rows_in_another_order_draws_the_same():
     def drawn(batches):
         seen = Counter()
