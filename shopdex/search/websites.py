@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopdex.functions.addresses import DEFAULT_STATE, STATE_NAMES
+from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup
 
 
@@ -43,20 +44,22 @@ def fill_from_search(
 ) -> DataFrame:
     """Give the best result to rows of ``carry_over_websites`` that still lack a website.
 
-    ``found_by`` tells where each website came from.
+    ``found_by`` tells where each website came from. Rows that need no search bypass the joins.
     """
-    first = F.when(_needs_search(), F.col("first_result.best"))
-    second = F.when(_needs_search(), F.col("second_result.best"))
-    found_by = (
-        F.when(F.isnotnull("website"), F.when(F.col("matched"), "saved").otherwise("listing"))
-        .when(first.isNotNull(), "first_query")
-        .when(second.isNotNull(), "second_query")
+    # Both branches read the flag above the same plan, so they share its shuffles.
+    rows = computed_once(resumed.drop("website_fill_only"), needs_search=_needs_search())
+    origin = F.when(F.col("matched"), "saved").otherwise("listing")
+    settled = rows.where("NOT needs_search").withColumn(
+        "found_by", F.when(F.isnotnull("website"), origin)
     )
-    return (
-        with_results(resumed, results.select("query_key", "best").dropna(), state)
-        .withColumns({"website": F.coalesce("website", first, second), "found_by": found_by})
-        .drop("matched", "website_fill_only", "first_result", "second_result")
+
+    first, second = F.col("first_result.best"), F.col("second_result.best")
+    query = F.when(first.isNotNull(), "first_query").when(second.isNotNull(), "second_query")
+    picks = results.select("query_key", "best").dropna()
+    searched = with_results(rows.where("needs_search"), picks, state).withColumns(
+        {"website": F.coalesce(first, second), "found_by": query}
     )
+    return settled.union(searched.select(*settled.columns)).drop("matched", "needs_search")
 
 
 def pending_searches(

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shopdex.cli import jobs
 from shopdex.harvest.frames import frame_chunks
 from shopdex.harvest.surroundings import Reading, read_chunks
+from shopdex.listings.merging import carry_over_websites
 from shopdex.operators.keyed import lookup
+from shopdex.search.websites import fill_from_search
 from shopdex.sources import archive
 from shopdex.sources.tables import Tables
 from tests.support import settings
@@ -92,6 +94,15 @@ def test_page_bodies_are_parsed_in_the_jvm_and_never_shuffled(spark, request, pl
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_rows_that_bypass_the_search_cost_no_second_scan(spark, awkward_dir, plan_of):
+    tables, picks = Tables(spark, awkward_dir), spark.sql("SELECT 'x' AS query_key, 'y' AS best")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        resumed = carry_over_websites(tables["listings"], tables["saved_listings"])
+        rows = fill_from_search(resumed, picks)
+        assert len(rows.toArrow()) == tables["listings"].count()
+        assert plan_of(rows).count("FileScan") == 2
+
+
 def test_archiving_shuffles_the_bodies_once(spark, sample_dir, plan_of, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "FETCHES_PER_FILE", 30)
     fetches = Tables(spark, sample_dir)["site_fetches"]
