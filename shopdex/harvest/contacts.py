@@ -17,6 +17,8 @@ PANEL_WORDS = ("Directions", "Website")
 # The panel of the clicked shop is among the first containers; later ones are page furniture.
 PANELS_PER_CARD = 20
 
+HAS_CONTACT = "website IS NOT NULL OR phone IS NOT NULL"
+
 
 def first_outside_link(html: str, rules: HostRules, ban_list: str) -> Column:
     links = markup.links(html)
@@ -46,11 +48,16 @@ def panel_contacts(panels: DataFrame, rules: HostRules) -> DataFrame:
     return considered.groupBy(*CARD).agg(*firsts)
 
 
-def clicked_card_contacts(cards: DataFrame, findings: DataFrame, captures: DataFrame) -> DataFrame:
-    """For each shop, what the panels of its last fruitful click showed."""
-    fruitful = findings.dropna(how="all", subset=["website", "phone"])
-    clicked = cards.select(*CARD, "name", "address_line").join(fruitful, list(CARD))
-    return _last_seen(_with_place(clicked).dropna(how="all", subset=["name", "street"]), captures)
+def with_panel_contacts(cards: DataFrame, panels: DataFrame, rules: HostRules) -> DataFrame:
+    """Every card with the ``website`` and ``phone`` of its panels in place of its own."""
+    fruitful = panel_contacts(panels, rules).where(HAS_CONTACT).select(*CARD, "website", "phone")
+    return cards.select(*CARD, "name", "address_line").join(fruitful, list(CARD), "left")
+
+
+def clicked_card_contacts(cards: DataFrame, captures: DataFrame) -> DataFrame:
+    """For each shop, what its last fruitful click showed, given cards ``with_panel_contacts``."""
+    clicked = _with_place(cards.where(HAS_CONTACT))
+    return _last_seen(clicked.dropna(how="all", subset=["name", "street"]), captures)
 
 
 def _with_place(cards: DataFrame) -> DataFrame:

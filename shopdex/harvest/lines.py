@@ -9,7 +9,7 @@ from shopdex.functions import addresses, arrays, urls
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest.captures import as_listing, having_rows, in_captures, latest_captures
 from shopdex.harvest.frames import ELEMENT, FRAME, is_outside_link, tidy_elements
-from shopdex.harvest.surroundings import Reading, addresses_with_websites, read_chunks
+from shopdex.harvest.surroundings import Findings, Reading, addresses_with_websites, read_chunks
 from shopdex.listings.cleaning import is_complete
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import first_per_key, lookup
@@ -33,12 +33,12 @@ EMBEDDED_LIST = Neighbourhood(before=3, after=3, ban_list="frame_ban")
 MAP_PAGE = Neighbourhood(before=4, after=5, ban_list="line_ban")
 
 
-def line_records(
+def read_frames(
     elements: DataFrame,
     rules: HostRules,
     around: Neighbourhood = EMBEDDED_LIST,
     state: str = DEFAULT_STATE,
-) -> DataFrame:
+) -> Findings:
     """Every address line with the nearest name before it, and a website.
 
     The website is the frame's first link whose domain is mentioned around the address.
@@ -54,7 +54,8 @@ def line_records(
     )
     found = addresses_with_websites(read_chunks(elements, reading), _try_links, _join_links)
     parts = addresses.address_parts("line", state)
-    return computed_once(found, **parts).select(*ELEMENT, "name", *parts, "website")
+    records = computed_once(found.addresses, **parts).select(*ELEMENT, "name", *parts, "website")
+    return Findings(records, found.link_counts)
 
 
 def _may_be_name() -> Column:
@@ -84,9 +85,14 @@ def frame_shops(
     around: Neighbourhood = EMBEDDED_LIST,
     state: str = DEFAULT_STATE,
 ) -> DataFrame:
+    """The ``first_shops`` of the frames that these elements make up."""
+    return first_shops(read_frames(elements, rules, around, state).addresses)
+
+
+def first_shops(records: DataFrame) -> DataFrame:
     """Each frame's first complete line record for every name and street."""
-    records = line_records(elements, rules, around, state).where(is_complete())
-    return first_per_key(records, [*FRAME, F.lower("name"), F.lower("street")], ["pos"])
+    complete = records.where(is_complete())
+    return first_per_key(complete, [*FRAME, F.lower("name"), F.lower("street")], ["pos"])
 
 
 def frames_with_shops(elements: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
@@ -110,14 +116,12 @@ def frames_with_shops(elements: DataFrame, state: str = DEFAULT_STATE) -> DataFr
     )
 
 
-def frame_yields(shops: DataFrame, elements: DataFrame, rules: HostRules) -> DataFrame:
+def frame_yields(shops: DataFrame, link_counts: DataFrame) -> DataFrame:
     """The number of ``records`` and of ``external_links`` in every frame."""
-    is_link = is_outside_link(F.col("href"), rules, EMBEDDED_LIST.ban_list)
-    links = tidy_elements(elements).select(*FRAME, F.when(is_link, F.col("pos")).alias("link_pos"))
     return (
-        links.unionByName(shops.select(*ELEMENT), allowMissingColumns=True)
+        link_counts.unionByName(shops.select(*ELEMENT), allowMissingColumns=True)
         .groupBy(*FRAME)
-        .agg(F.count("pos").alias("records"), F.count_distinct("link_pos").alias("external_links"))
+        .agg(F.count("pos").alias("records"), F.sum("link_count").alias("external_links"))
     )
 
 

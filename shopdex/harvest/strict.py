@@ -37,7 +37,7 @@ def strict_records(elements: DataFrame, rules: HostRules, state: str = DEFAULT_S
     )
     found = addresses_with_websites(read_chunks(elements, reading), _try_links, _join_links)
     parts = addresses.strict_address_parts("line", state)
-    return found.withColumns(parts).select(*ELEMENT, "name", *parts, "website")
+    return found.addresses.withColumns(parts).select(*ELEMENT, "name", *parts, "website")
 
 
 def _name_words() -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ class Reading:
     name_may_be_far: bool
 
 
+class Findings(NamedTuple):
+    """What one pass over frames gives: a row per address, and the ``link_count`` of each chunk."""
+
+    addresses: DataFrame
+    link_counts: DataFrame
+
+
 def read_chunks(elements: DataFrame, reading: Reading) -> DataFrame:
     """For each chunk its ``addresses`` and ``links`` in order, and whether it ``is_whole_frame``.
 
@@ -97,8 +105,8 @@ def addresses_with_websites(
     chunks: DataFrame,
     try_links: Callable[[str], Column],
     join_links: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """One row per address of ``read_chunks``: its ``line``, ``name`` and ``website``.
+) -> Findings:
+    """The addresses of ``read_chunks``, each with its ``line``, ``name`` and ``website``.
 
     In a short frame, ``try_links`` picks the website from the named array of all its links. That
     would take quadratic time in a long one, so there ``join_links`` is given the addresses and the
@@ -110,9 +118,11 @@ def addresses_with_websites(
         few_links=F.when(is_short, F.col("links")),
         address=F.col("addresses"),
         link=F.when(is_short, F.array()).otherwise(F.col("links")),
+        link_count=F.array(F.size("links")),
     )
-    # Addresses and the links of long frames are stored side by side, to get both in one pass.
-    rows = sorted_out.select(*FRAME, "few_links", F.inline(F.arrays_zip("address", "link")))
+    # Addresses, counts and the links of long frames are stored side by side, to take one pass.
+    side_by_side = F.arrays_zip("address", "link", "link_count")
+    rows = sorted_out.select(*FRAME, "few_links", F.inline(side_by_side))
     stored, seen = materialize_measured(
         rows.select("*", "address.*")
         .withColumn("website", try_links("few_links"))
@@ -120,11 +130,12 @@ def addresses_with_websites(
         .drop("few_links", "address"),
         links=F.count("link"),
     )
-    found = stored.where("pos IS NOT NULL").drop("link")
+    found = stored.where("pos IS NOT NULL").drop("link", "link_count")
+    link_counts = stored.select(*FRAME, "link_count").dropna()
     if not seen["links"]:
-        return found.drop("text")
+        return Findings(found.drop("text"), link_counts)
 
     waiting = found.where("text IS NOT NULL").drop("website")
     links = stored.select(*FRAME, "link.*").where("pos IS NOT NULL")
     joined = waiting.join(join_links(waiting, links), list(ELEMENT), "left")
-    return found.where("text IS NULL").unionByName(joined).drop("text")
+    return Findings(found.where("text IS NULL").unionByName(joined).drop("text"), link_counts)

@@ -49,13 +49,16 @@ def fill_from_panels(
 ) -> DataFrame:
     """Complete the listing with what the finder shows when a card is clicked.
 
-    Like ``fill_from_cards``, for finders that keep contact details in a side panel.
+    Like ``fill_from_cards``, for finders that keep contact details in a side panel. The report
+    counts all cards; the stage ``cards`` holds those whose panels showed a contact.
     """
     tables = Tables(spark, data_dir)
     tables.require("listings", "detail_panels", *FINDER_TABLES)
     with Run("fill_from_panels", tables, out_dir, state=state) as run:
-        seen = run.table("cards", lambda: _cards(tables, state).drop(*CONTACT_COLUMNS))
-        found = _panel_contacts(tables, seen)
+        clicked = run.table(
+            "cards", lambda: _with_panels(tables, _cards(tables, state)), keep=contacts.HAS_CONTACT
+        )
+        found = contacts.clicked_card_contacts(clicked, tables["finder_captures"])
         return _publish(run, fill_missing(tables["listings"], found), progress.BLANKS_FILLED)
 
 
@@ -226,9 +229,11 @@ def enrich_run_summary(
         homes, pages = _home_pages(run, tables, listing), _followed_pages(run, tables, listing)
         seen = run.table("cards", lambda: _cards(tables, state))
         on_cards = contacts.card_contacts(seen, tables["finder_captures"])
+        clicked = _with_panels(tables, seen)
+        in_panels = contacts.clicked_card_contacts(clicked, tables["finder_captures"])
         outputs = {
             "fill_from_cards": fill_missing(listing, on_cards),
-            "fill_from_panels": fill_missing(listing, _panel_contacts(tables, seen)),
+            "fill_from_panels": fill_missing(listing, in_panels),
             "find_websites": _search(run, tables, resumed, state),
             "enrich_from_sites": sites.enrich_from_home_pages(listing, homes),
             "enrich_phones": sites.enrich_phones(listing, pages, tables.rules),
@@ -243,9 +248,8 @@ def _cards(tables: Tables, state: str) -> DataFrame:
     return cut.select(*cards.CARD, "name", "address_line", *CONTACT_COLUMNS)
 
 
-def _panel_contacts(tables: Tables, seen: DataFrame) -> DataFrame:
-    findings = contacts.panel_contacts(detail_panels(tables), tables.rules)
-    return contacts.clicked_card_contacts(seen, findings, tables["finder_captures"])
+def _with_panels(tables: Tables, seen: DataFrame) -> DataFrame:
+    return contacts.with_panel_contacts(seen, detail_panels(tables), tables.rules)
 
 
 def _search(run: Run, tables: Tables, resumed: DataFrame, state: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that harvest listings and contacts from captured finder pages."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +61,7 @@ def line_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE)
     domain is printed nearby.
     """
     tables = Tables(spark, data_dir)
-    return lines.line_records(finder_elements(tables), tables.rules, state=state)
+    return lines.read_frames(finder_elements(tables), tables.rules, state=state).addresses
 
 
 def card_contacts(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
@@ -160,9 +161,10 @@ def harvest_best_frame(
     """
     tables = _finder_tables(spark, data_dir)
     embedded, rules = finder_elements(tables).where("frame_no >= 1"), tables.rules
+    findings = cache(lambda: lines.read_frames(embedded, rules, state=state))
     with Run("harvest_best_frame", tables, out_dir, state=state) as run:
-        shops = run.table("frame_shops", lambda: lines.frame_shops(embedded, rules, state=state))
-        run.table("frames", lambda: lines.frame_yields(shops, embedded, rules))
+        shops = run.table("frame_shops", lambda: lines.first_shops(findings().addresses))
+        run.table("frames", lambda: lines.frame_yields(shops, findings().link_counts))
         return _publish(run, lambda: lines.best_frame_listing(shops, tables["finder_captures"]))
 
 

@@ -112,18 +112,19 @@ class Run:
         build: Callable[[], DataFrame],
         counts: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        keep: str = "true",
     ) -> DataFrame:
         """A stage that stores a Parquet table and returns it as stored.
 
         The rows, and those that meet each SQL condition in ``counts``, are counted for the report
-        while they are written.
+        while they are written. Rows that fail the condition ``keep`` are counted but not stored.
         """
 
         def write(path: str) -> dict:
             rows, seen = build(), Observation()
             tests = {"rows": "true", **(counts or {})}
             totals = [F.count_if(F.expr(test)).alias(label) for label, test in tests.items()]
-            rows.observe(seen, *totals).write.partitionBy(*partition_by).parquet(path)
+            rows.observe(seen, *totals).where(keep).write.partitionBy(*partition_by).parquet(path)
             return {"schema": rows.schema.json(), "counts": seen.get}
 
         details = self.stage(name, write)

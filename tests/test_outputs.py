@@ -129,6 +129,20 @@ def test_csv_files_become_a_listing_and_unreadable_ones_are_set_aside(spark, tmp
     assert aside["file_name"].endswith("c.csv") and aside["reason"] == "open_quote"
 
 
+@pytest.mark.parametrize("clicks", [0, 1])
+def test_all_cards_are_counted_and_only_clicked_ones_stored(spark, tmp_path, out_dir, clicks):
+    frame, texts = {"capture_id": 1, "frame_no": 0}, ["Fern", "Get Directions"] * 3
+    panel = {**frame, "marker_pos": 1, "panel_no": 0, "html": "<a href=http://a.example>Website"}
+    data_dir = write_tables(
+        tmp_path,
+        finder_elements=[{**frame, "pos": n, "tag": "a", "line": t} for n, t in enumerate(texts)],
+        detail_panels=[panel] * clicks,
+    )
+    enrich.fill_from_panels(spark, data_dir, out_dir)
+    assert current_report(spark, out_dir, "fill_from_panels")["figures"]["cards"] == {"rows": 3}
+    assert current_table(spark, out_dir, "fill_from_panels", "cards").count() == clicks
+
+
 def test_frame_reports_and_snapshots(spark, tmp_path, out_dir):
     def frame(capture_id, frame_no, shops):
         texts = [text for n in range(shops) for text in (f"Shop {n}", f"1{n} Elm St, Dell, NJ")]
@@ -141,12 +155,13 @@ def test_frame_reports_and_snapshots(spark, tmp_path, out_dir):
         return [{**place, "pos": pos, "line": line} for pos, line in enumerate(texts)]
 
     elements = frame(1, 0, 10) + frame(1, 1, 2) + frame(2, 0, 9) + frame(2, 1, 1) + frame(3, 0, 1)
+    elements.append({"capture_id": 1, "frame_no": 2, "pos": 0, "tag": "p"})
     visits = [{"capture_id": n, "url": "finder", "captured_at": day(n)} for n in (1, 2)]
     data_dir = write_tables(tmp_path, finder_elements=elements * 2, finder_captures=visits)
 
     harvest.harvest_best_frame(spark, data_dir, out_dir)
     yields = current_table(spark, out_dir, "harvest_best_frame", "frames")
-    assert_same_rows(tuples(yields), [(1, 1, 2, 4), (2, 1, 1, 2)])
+    assert_same_rows(tuples(yields), [(1, 1, 2, 4), (1, 2, 0, 0), (2, 1, 1, 2)])
 
     harvest.harvest_strict_lines(spark, data_dir, out_dir)
     kept = current_table(spark, out_dir, "harvest_strict_lines", "frame_snapshots")
