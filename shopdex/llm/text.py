@@ -42,10 +42,12 @@ class Spans:
             starts, ends = self.starts[part] - origin, self.ends[part] - origin
             size = int(ends[-1])
             powers, inverses = _powers(size.bit_length())
-            sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(values[origin : origin + size] * powers[1 : size + 1], out=sums[1:])
-            lengths = (ends - starts).view(np.uint64)
-            hashes[part] = mix((sums[ends] - sums[starts]) * inverses[starts] + lengths)
+            sums = np.empty(size + 1, np.uint64)
+            sums[0], sums[1:] = 0, values[origin : origin + size]
+            sums *= powers[: size + 1]
+            sums.cumsum(out=sums)
+            shifted, lengths = sums.take(ends) - sums.take(starts), (ends - starts).view(np.uint64)
+            hashes[part] = mix(shifted * inverses.take(starts) + lengths)
         return hashes
 
 
@@ -125,8 +127,9 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
-    bounds = bounds_of(lengths)
-    return (starts - bounds[:-1]).repeat(lengths) + np.arange(bounds[-1])
+    numbers = (starts + lengths - lengths.cumsum(dtype=np.int64)).repeat(lengths)
+    numbers += np.arange(len(numbers))
+    return numbers
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import os
 from collections.abc import Sequence
 from functools import cache
 from itertools import chain
-from typing import NamedTuple
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,35 +14,19 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from shopdex.llm.text import bounds_of, ranges
+from shopdex.llm.word_memory import WORDS_AT_ONCE, WordMemory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How byte-level BPE splits a text before it merges.
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE splits plain words before it merges. They have no runs of white space, so the
+# rule for those is left out: its look-ahead would force a much slower, backtracking matcher.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 # One white space, then a short word in scripts that every Unicode version splits alike.
 _PLAIN_WORD = r"^[ \n][!-~\x{a1}-\x{52f}\x{2010}-\x{2027}]{1,64}$"
 # The bytes with which a white space character can start in UTF-8.
 _SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# An encoder remembers the words that it has seen until they take up this much memory.
-_MEMORY_BYTES = 16 << 20
-_WORDS_AT_ONCE = 1 << 15
-
-
-class _Encoded(NamedTuple):
-    """Distinct words and their ids, with the start and number of each word's among them."""
-
-    words: pa.Array
-    ids: np.ndarray
-    starts: np.ndarray
-    counts: np.ndarray
-
-    def extended(self, more: "_Encoded") -> "_Encoded":
-        return _Encoded(
-            pa.concat_arrays([self.words, more.words]),
-            np.append(self.ids, more.ids),
-            np.append(self.starts, len(self.ids) + more.starts),
-            np.append(self.counts, more.counts),
-        )
+_LETTERS = np.isin(np.arange(256), list(ascii_letters.encode()))
+_STOPS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -56,7 +40,7 @@ class Encoder:
     """Gives the ids of ``tokenizers`` with ``add_special_tokens=False``.
 
     For plain byte-level BPE it does so several times faster: no merge crosses the start of a word,
-    so each distinct word is encoded only once, by ``tiktoken`` on the same vocabulary.
+    so only words that were not met lately are encoded, by ``tiktoken`` on the same vocabulary.
 
     With ``specials_as_text``, the strings of special tokens are encoded like any other text.
     """
@@ -71,8 +55,7 @@ class Encoder:
         definition = json.loads(self.tokenizer.to_str())
         self.added_tokens = [token["content"] for token in definition["added_tokens"]]
         self._ranks = _as_ranks(definition)
-        ids, counts = self._encode_each([])
-        self._memory = _Encoded(pa.array([], pa.large_string()), ids, counts, counts)
+        self._memory = WordMemory()
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text's ids in it."""
@@ -80,12 +63,11 @@ class Encoder:
             ids, counts = self._encode_each(texts)
             return ids, bounds_of(counts)
         words, word_bounds = self._words(texts)
-        distinct = words.dictionary_encode()
-        _, ids, starts, counts = self._recall_or_encode(distinct.dictionary)
-        numbers = distinct.indices.to_numpy()
-        strips = np.split(numbers, range(_WORDS_AT_ONCE, len(numbers), _WORDS_AT_ONCE))
-        spelled = [ids.take(ranges(starts.take(strip), counts.take(strip))) for strip in strips]
-        return np.concatenate(spelled), bounds_of(counts.take(numbers))[word_bounds]
+        starts, counts = self._recall_or_encode(words)
+        edges = range(WORDS_AT_ONCE, len(words), WORDS_AT_ONCE)
+        strips = zip(np.split(starts, edges), np.split(counts, edges))
+        spelled = [self._memory.ids.take(ranges(*strip)) for strip in strips]
+        return np.concatenate(spelled), bounds_of(counts)[word_bounds]
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
@@ -98,7 +80,8 @@ class Encoder:
     def _words(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
         """Cut texts before each space or line feed that starts a word, and bound each text's words.
 
-        A text that holds an added token stays whole, since such a token changes the split.
+        A stop that ends a word is cut off too, so that a word is the same anywhere in a sentence. A
+        text that holds an added token stays whole, since such a token changes the split.
         """
         whole = pa.array(texts, pa.large_string())
         _, offsets, buffer = whole.buffers()
@@ -107,6 +90,9 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = ~_SPACE_LEADS.take(data.take(spaces + 1))
+        ends = spaces[spaces.searchsorted(2) :] - 1
+        stops = ends[_STOPS.take(data.take(ends))]
+        is_cut[stops] = _LETTERS.take(data.take(stops - 1))
         for number, text in enumerate(texts):
             if any(token in text for token in self.added_tokens):
                 is_cut[offsets[number] : offsets[number + 1]] = False
@@ -117,19 +103,19 @@ class Encoder:
         words = pa.Array.from_buffers(whole.type, len(cuts) - 1, [None, pa.py_buffer(cuts), buffer])
         return words, cuts.searchsorted(offsets)
 
-    def _recall_or_encode(self, words: pa.Array) -> _Encoded:
-        # Remembered words that are not asked for all land in one spare place at the end.
-        places = np.full(len(words) + 1, -1)
-        asked = pc.index_in(self._memory.words, words).fill_null(len(words)).to_numpy()
-        places[asked] = np.arange(len(asked))
-        places, is_new = places[:-1], places[:-1] < 0
-        known = self._memory.extended(self._encode_words(words.filter(is_new)))
-        places[is_new] = np.arange(len(asked), len(known.words))
-        if sum(part.nbytes for part in known) <= _MEMORY_BYTES:
-            self._memory = known
-        return _Encoded(words, known.ids, known.starts[places], known.counts[places])
-
-    def _encode_words(self, words: pa.Array) -> _Encoded:
+    def _recall_or_encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The start and count of each word's ids in the memory, which gets those that it lacks."""
+        starts, counts = self._memory.find(words)
+        unknown = np.flatnonzero(counts == 0)
+        new = words.take(unknown).dictionary_encode()
+        ids, new_starts, new_counts = self._encode_words(new.dictionary)
+        origin = self._memory.add(new.dictionary, ids, new_starts, new_counts)
+        numbers = new.indices.to_numpy()
+        starts[unknown], counts[unknown] = origin + new_starts[numbers], new_counts[numbers]
+        return starts, counts
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, and the start and count of each word's among them."""
         encoding, token_bytes = self._ranks
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         for token in self.added_tokens:
@@ -143,7 +129,7 @@ class Encoder:
         starts, counts = np.empty((2, len(words)), np.int64)
         starts[is_plain], counts[is_plain] = bounds[:-1], np.diff(bounds)
         starts[~is_plain], counts[~is_plain] = len(ids) + bounds_of(other_counts)[:-1], other_counts
-        return _Encoded(words, np.append(ids, other_ids), starts, counts)
+        return np.append(ids, other_ids), starts, counts
 
 
 @cache

@@ -2,11 +2,14 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopdex.llm.tokens import load_encoder, tokenizer_path
+from shopdex.llm.word_memory import WordMemory
 from tests.llm.support import sql_rows
 
 PIECES = [*" \n\t\r\u00a0\u2003\u3000\x85\x1c'.é1😀漢", "  ", "'s", "The", "<|endoftext|>"]
@@ -29,6 +32,30 @@ def test_white_space_at_the_end_of_a_text_and_a_lone_special_token():
     assert_same_ids(load_encoder(tokenizer_path()), ["a\n\n", "The", " <|endoftext|>"])
 
 
+def test_stops_after_words_and_at_the_edges_of_texts():
+    texts = ["a", ". b", "it's. Then, no!\n\nYes?  so;\t x.. y 1. é, z:", " a.", " b", "a. "]
+    assert_same_ids(load_encoder(tokenizer_path()), texts)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.sampled_from([1, 7, 15, 16]), st.text("a\0é", max_size=2)))))
+def test_a_crowded_memory_forgets_words_but_never_confuses_them(batches):
+    memory, numbers = WordMemory(slot_bits=2, max_ids=8), {}
+    for batch in batches:
+        words = ["a" * length + ending for length, ending in batch]
+        ids = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.uint32)
+        column = pa.array(["skipped", *words], pa.large_string())[1:]
+        starts, counts = memory.find(column)
+        assert memory.ids[starts[counts > 0]].tolist() == ids[counts > 0].tolist()
+        memory.add(column, ids, np.arange(len(ids)), np.ones(len(ids), np.int64))
+
+
+def test_the_memory_recalls_words_of_up_to_sixteen_bytes():
+    memory, words = WordMemory(), pa.array(["a", "b" * 16, "b" * 17], pa.large_string())
+    memory.add(words, np.arange(6, dtype=np.uint32), np.array([0, 1, 3]), np.array([1, 2, 3]))
+    assert memory.find(words)[1].tolist() == [1, 2, 0]
+
+
 def test_every_character_of_the_plain_scripts_and_very_long_runs():
     texts = [f"a {c}a {c}1 {c}! 1{c}{c} '{c}\n{c}'s" for c in map(chr, range(0x2100))]
     assert_same_ids(load_encoder(tokenizer_path()), [*texts, " " * 200_000, "x " + "ab" * 100_000])
