@@ -6,11 +6,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopdex.llm import queries
-from shopdex.llm.bm25 import SLOTS, Bags, Bm25Index, CorpusStatistics
+from shopdex.llm import packing, queries
+from shopdex.llm.bm25 import SLOTS, Bags, Bm25Index, CorpusStatistics, Postings, Queries
 from shopdex.llm.packing import SHARDS_PER_TASK, pack_documents, padded_sequences, row_draws
 from shopdex.llm.text import Texts
 from shopdex.llm.tokens import tokenizer_path
@@ -120,7 +121,41 @@ def test_the_index_gives_the_scores_of_the_formula():
         count = doc.count(word)
         return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(doc) * 120 / total))
 
-    index = Bm25Index(bags, statistics)
+    postings = Postings.of(bags, statistics)
+    index = Bm25Index(postings, statistics.idf(postings.terms), np.ones(120, bool))
+    scores = index.scores(Queries.of(bags.terms, bags.bounds))
     for seed in range(0, 120, 7):
         expected = [sum(weight(word, doc) for word in set(docs[seed])) for doc in docs]
-        assert np.allclose(index.scores(seed), expected, atol=1e-4)
+        assert np.allclose(scores[seed], expected, atol=1e-4)
+
+
+@pytest.mark.parametrize("hits", [packing.HITS_AT_ONCE, 1000])
+def test_every_seed_gets_the_best_unused_documents_of_all_shards(spark, monkeypatch, hits):
+    monkeypatch.setattr(packing, "HITS_AT_ONCE", hits)
+    draw, vocabulary = random.Random(2), words(300, seed=2)
+    docs = [draw.choices(vocabulary, k=draw.randint(1, 25)) for _ in range(200)]
+    total, holders = sum(map(len, docs)), Counter(word for doc in docs for word in set(doc))
+
+    def score(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * len(doc) * 200 / total)
+        return sum(
+            math.log1p((200.5 - holders[word]) / (holders[word] + 0.5)) * n * 2.2 / (n + damping)
+            for word, n in Counter(doc).items()
+            if word in seed
+        )
+
+    texts = [" ".join(doc) for doc in docs]
+    rows = table(spark, DOCS, list(enumerate(texts)))
+    pieces = dicts(pack_documents(rows, window=128, end_id=1, shard_chars=5000))
+    sequences = grouped(pieces, "sequence_id", "offset")
+    assert len({sequence_id >> 32 for sequence_id in sequences}) > 5
+    left = Counter(dict(enumerate(map(len, token_ids(texts)))))
+    for sequence_id in sorted(sequences, key=lambda sequence_id: sequence_id % 2**32):
+        own = sequences[sequence_id]
+        scores = {n: score(docs[own[0]["doc_id"]], docs[n]) for n in left}
+        for piece in own:
+            if piece["offset"]:
+                assert scores[piece["doc_id"]] > max(map(scores.get, left)) - 1e-4
+            left -= Counter({piece["doc_id"]: piece["length"]})
+        assert not left or sum(piece["length"] for piece in own) == 128
+    assert not left
