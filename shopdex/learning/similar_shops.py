@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopdex.crawl.audit import offers_domain
@@ -17,11 +17,15 @@ from shopdex.sources.workspace import materialize
 
 NEIGHBOURS = 5
 
-# A shop looks for partners among the holders of this many of its traits, drawn by weight.
+# A shop's first partners come from this many of its traits. Neither number changes the result.
 DRAWS = 32
 BLOCK_SIZE = 512
 
 _TRAITS_AT_ONCE = 2048
+_ASKING_BLOCKS = 4
+# Widens a bound, so that rounding never excludes a tie.
+_SLACK = 1 + 1e-9
+_OFFER_COLUMNS = "listing_id long, similar_id long, similarity double"
 
 
 def _terms(text: ColumnOrName) -> Column:
@@ -66,9 +70,11 @@ def nearest_shops(
 ) -> DataFrame:
     """For each shop the others with the highest cosine of whole profiles; lower ids win ties.
 
-    The search is approximate and takes linear work. Shops queue up once under each trait of a
-    weighted MinHash sample, so two with much weight in common are likely to stand close in some
-    place. Within each stretch of ``block_size`` places, all shops are compared.
+    The search is exact. First, shops queue up under each trait of a weighted MinHash sample, and
+    are compared within each stretch of ``block_size`` places. That gives each a score to beat.
+    Then each meets all holders of its traits that could reach this score, tile by tile.
+
+    A trait must have the same weight in every profile.
     """
     profiles = materialize(profiles)
     queue = number_all(_draws(profiles), ["trait", "companion", "listing_id"], "place")
@@ -76,17 +82,25 @@ def nearest_shops(
     hashed = F.transform("profile.trait", lambda trait: F.xxhash64(trait)).alias("traits")
     vectors = profiles.select("listing_id", hashed, F.col("profile.weight").alias("weights"))
 
-    def nearest(block: pa.Table) -> pa.Table:
-        return _nearest_in_block(block.sort_by("listing_id"), count)
+    def within(block: pa.Table) -> pa.Table:
+        return _nearest_in_tile(block, block, count)
 
-    offers = (
-        blocks.distinct()
-        .join(vectors, "listing_id")
-        .groupBy("block")
-        .applyInArrow(nearest, "listing_id long, similar_id long, similarity double")
-        .distinct()
+    def across(askers: pa.Table, holders: pa.Table) -> pa.Table:
+        return _nearest_in_tile(askers, holders, count)
+
+    def ranked(offers: DataFrame) -> DataFrame:
+        order = [F.desc("similarity"), "similar_id"]
+        return top_per_key(offers.distinct(), ["listing_id"], order, count, "rank")
+
+    queued = blocks.distinct().join(vectors, "listing_id").groupBy("block")
+    first = materialize(ranked(queued.applyInArrow(within, _OFFER_COLUMNS)))
+    bars = first.where(F.col("rank") == count).selectExpr("listing_id", "similarity AS bar")
+    askers, holders = (
+        side.join(vectors, "listing_id").toDF("listing_id", "block", "part", "traits", "weights")
+        for side in _tiles(profiles, bars, block_size)
     )
-    best = top_per_key(offers, ["listing_id"], [F.desc("similarity"), "similar_id"], count, "rank")
+    tiles = askers.groupBy("block", "part").cogroup(holders.groupBy("block", "part"))
+    best = ranked(tiles.applyInArrow(across, _OFFER_COLUMNS))
     others = profiles.selectExpr("listing_id AS similar_id", "profile.trait AS other_traits")
     shared = F.array_join(F.array_intersect("profile.trait", "other_traits"), ", ")
     return lookup(best.join(profiles, "listing_id"), others, ["similar_id"]).select(
@@ -94,6 +108,49 @@ def nearest_shops(
     )
 
 
+def _tiles(profiles: DataFrame, bars: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The askers and the holders of each tile, as ``listing_id``, ``block`` and ``part``.
+
+    Every pair whose cosine reaches the asker's ``bar`` meets in a tile. With traits ordered rarest
+    first, a pair shares at most the ``rest`` of either shop's weight from their first common trait
+    on. So their cosine is at most the root of the product of these two shares of weight.
+    """
+    entries = profiles.select("listing_id", F.inline("profile"))
+    shop = Window.partitionBy("listing_id")
+    rest = F.sum("weight").over(shop.orderBy("weight", "trait"))
+    total = F.sum("weight").over(shop)
+    held = entries.select("listing_id", "trait", rest.alias("rest"), total.alias("total"))
+    queue = number_all(held, ["trait", "total", "listing_id"], "place")
+    queue = materialize(queue.withColumn("block", F.ceil(F.col("place") / block_size)))
+    stretches = queue.groupBy("trait", "block").agg(
+        F.max(F.col("rest") / F.col("total")).alias("most_share"),
+        F.min("total").alias("least_total"),
+        F.min("listing_id").alias("low_id"),
+        F.max("listing_id").alias("high_id"),
+    )
+
+    def reaches(other_share: Column) -> Column:
+        return F.sqrt(F.col("rest") / F.col("total") * other_share) * _SLACK >= F.col("bar")
+
+    prefixes = queue.join(bars, "listing_id", "left").fillna({"bar": 0}).where(reaches(F.lit(1)))
+    asked = materialize(
+        lookup(prefixes.drop("block"), stretches, ["trait"], "inner")
+        .where("low_id != listing_id OR high_id != listing_id")
+        .where(reaches(F.least("most_share", F.col("rest") / F.col("least_total"))))
+        .select("listing_id", "block")
+        .distinct()
+    )
+    parts = F.ceil(F.count("*") / (_ASKING_BLOCKS * block_size)).alias("parts")
+    splits = asked.groupBy("block").agg(parts)
+    members = queue.select("listing_id", "block").distinct()
+    one_part = F.pmod(F.xxhash64("listing_id"), "parts").alias("part")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    return (
+        lookup(asked, splits, ["block"], "inner").select("listing_id", "block", one_part),
+        lookup(members, splits, ["block"], "inner").select("listing_id", "block", every_part),
+    )
+
+
 def _draws(profiles: DataFrame) -> DataFrame:
     """The drawn traits of each shop. The ``companion`` orders the many holders of a common one.
 
@@ -114,25 +171,34 @@ def _draws(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_in_block(block: pa.Table, count: int) -> pa.Table:
-    ids = block["listing_id"].to_numpy()
-    rows = np.arange(len(ids)).repeat(pc.list_value_length(block["traits"]).to_numpy())
-    traits, weights = (pc.list_flatten(block[name]).to_numpy() for name in ("traits", "weights"))
-    _, numbers, holders = np.unique(traits, return_inverse=True, return_counts=True)
-    columns = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[numbers]
+def _entries(shops: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the trait and the weight of everything that the shops hold."""
+    rows = np.arange(len(shops)).repeat(pc.list_value_length(shops["traits"]).to_numpy())
+    return rows, *(pc.list_flatten(shops[name]).to_numpy() for name in ("traits", "weights"))
+
+
+def _nearest_in_tile(askers: pa.Table, holders: pa.Table, count: int) -> pa.Table:
+    holders = holders.sort_by("listing_id")
+    ids, other_ids = askers["listing_id"].to_numpy(), holders["listing_id"].to_numpy()
+    own, other = _entries(askers), _entries(holders)
+    common = np.intersect1d(own[1], other[1])
+
+    def held(entries: tuple, size: int, columns: np.ndarray) -> np.ndarray:
+        rows, traits, weights = entries
+        matrix, at = np.zeros((size, len(columns))), np.isin(traits, columns)
+        matrix[rows[at], columns.searchsorted(traits[at])] = weights[at]
+        return matrix
 
-    shared = np.zeros((len(ids), len(ids)))
-    for first in range(0, columns.max() + 1, _TRAITS_AT_ONCE):
-        at = np.flatnonzero((columns >= first) & (columns < first + _TRAITS_AT_ONCE))
-        held = np.zeros((len(ids), columns[at].max() + 1 - first))
-        held[rows[at], columns[at] - first] = weights[at]
-        shared += held @ np.sign(held).T
-    np.fill_diagonal(shared, 0)
+    shared = np.zeros((len(ids), len(other_ids)))
+    for first in range(0, len(common), _TRAITS_AT_ONCE):
+        columns = common[first : first + _TRAITS_AT_ONCE]
+        shared += held(own, len(ids), columns) @ np.sign(held(other, len(other_ids), columns)).T
+    shared[ids[:, None] == other_ids] = 0
 
-    totals = np.bincount(rows, weights)
-    cosines = shared / np.sqrt(np.outer(totals, totals))
+    totals = (np.bincount(rows, weights) for rows, _, weights in (own, other))
+    cosines = shared / np.sqrt(np.outer(*totals))
     others = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
     shops, places = np.nonzero(np.take_along_axis(cosines, others, axis=1))
     others = others[shops, places]
-    found = {"listing_id": ids[shops], "similar_id": ids[others]}
+    found = {"listing_id": ids[shops], "similar_id": other_ids[others]}
     return pa.table({**found, "similarity": cosines[shops, others]})

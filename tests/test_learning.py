@@ -215,6 +215,23 @@ def test_nearest_shops_within_a_block_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(tuples(nearest_shops(profiles).drop("shared_traits")), expected)
 
 
+def test_traits_with_more_holders_than_a_block_give_the_result_of_all_pairs(spark):
+    draw = random.Random(4)
+    weights = [(f"trait{n}", draw.randint(1, 9)) for n in range(50)]
+    held = [draw.sample(weights, draw.choice([1, 2, 5, 40])) for _ in range(150)]
+    held += [weights[:3]] * 40 + [[("pair", 20)]] * 2 + [[("alone", 30)]]
+    profiles = spark.createDataFrame(
+        list(enumerate(map(sorted, held))),
+        "listing_id long, profile array<struct<trait: string, weight: long>>",
+    )
+    expected = [
+        (shop, rank, other, -distance)
+        for shop, ranked in all_cosines(profiles).items()
+        for rank, (distance, other) in enumerate(ranked[:5], start=1)
+    ]
+    assert_same_rows(tuples(nearest_shops(profiles, block_size=8).drop("shared_traits")), expected)
+
+
 def test_small_blocks_still_recall_the_nearest_shops_of_the_sample(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     shops = distinct_shops(tables["listings"], ["name", "city", "website"])
