@@ -6,14 +6,11 @@ import numpy as np
 
 from shopdex.llm.text import bounds_of, owners_of, ranges
 
-# Corpus statistics are kept for this many hash slots, which bounds them at any size of corpus.
-SLOTS = 1 << 18
-
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 # A term in more than this share and number of the documents has its postings in one dense row.
 _DENSE_SHARE, _DENSE_LEAST = 1 / 32, 16
 _MATCHES_AT_ONCE = 1 << 20
-_TERM_BITS = 40
+_NUMBER_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -27,9 +24,10 @@ class Bags:
     @classmethod
     def of(cls, hashes: np.ndarray, bounds: np.ndarray) -> "Bags":
         """From the hashes of all words, and the bounds of each document's among them."""
-        keys = np.sort(owners_of(bounds) << _TERM_BITS | (hashes >> 64 - _TERM_BITS).view(np.int64))
+        distinct, numbers = np.unique((hashes >> 1).view(np.int64), return_inverse=True)
+        keys = np.sort(owners_of(bounds) << _NUMBER_BITS | numbers)
         firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-        terms = keys[firsts] & (1 << _TERM_BITS) - 1
+        terms = distinct[keys[firsts] & (1 << _NUMBER_BITS) - 1]
         return cls(terms, np.diff(firsts, append=len(keys)), firsts.searchsorted(bounds))
 
     @classmethod
@@ -40,14 +38,13 @@ class Bags:
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """Counts over the whole corpus: documents, words, and documents per slot of terms."""
+    """Counts over the whole corpus."""
 
     documents: int
     words: int
-    holders: np.ndarray
 
-    def idf(self, terms: np.ndarray) -> np.ndarray:
-        holders = np.minimum(self.holders[terms % SLOTS], self.documents)
+    def idf(self, holders: np.ndarray) -> np.ndarray:
+        """The weights of terms that so many documents of the corpus hold."""
         return np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopdex.llm import packing, queries
-from shopdex.llm.bm25 import SLOTS, Bags, Bm25Index, CorpusStatistics, Postings, Queries
+from shopdex.llm.bm25 import Bags, Bm25Index, CorpusStatistics, Postings, Queries
 from shopdex.llm.packing import SHARDS_PER_TASK, pack_documents, padded_sequences, row_draws
 from shopdex.llm.text import Texts
 from shopdex.llm.tokens import tokenizer_path
@@ -114,7 +114,7 @@ def test_the_index_gives_the_scores_of_the_formula():
     texts = Texts([" ".join(doc) for doc in docs])
     bags = Bags.of(texts.words().hashes(texts.letters), texts.words().bounds)
     total, holders = sum(map(len, docs)), Counter(word for doc in docs for word in set(doc))
-    statistics = CorpusStatistics(120, total, np.bincount(bags.terms % SLOTS, minlength=SLOTS))
+    statistics = CorpusStatistics(120, total)
 
     def weight(word, doc):
         idf = math.log1p((120 - holders[word] + 0.5) / (holders[word] + 0.5))
@@ -122,7 +122,7 @@ def test_the_index_gives_the_scores_of_the_formula():
         return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(doc) * 120 / total))
 
     postings = Postings.of(bags, statistics)
-    index = Bm25Index(postings, statistics.idf(postings.terms), np.ones(120, bool))
+    index = Bm25Index(postings, statistics.idf(postings.holders), np.ones(120, bool))
     scores = index.scores(Queries.of(bags.terms, bags.bounds))
     for seed in range(0, 120, 7):
         expected = [sum(weight(word, doc) for word in set(docs[seed])) for doc in docs]
@@ -159,3 +159,14 @@ def test_every_seed_gets_the_best_unused_documents_of_all_shards(spark, monkeypa
             left -= Counter({piece["doc_id"]: piece["length"]})
         assert not left or sum(piece["length"] for piece in own) == 128
     assert not left
+
+
+def test_a_rare_word_keeps_its_weight_beside_a_common_one_with_a_similar_hash(spark):
+    texts = Texts([f"w{n}" for n in range(3000)])
+    bits = (texts.words().hashes(texts.letters) >> 24) % 2**18
+    ((clash, _),) = Counter(bits.tolist()).most_common(1)
+    rare, common = (texts.strings[n] for n in np.flatnonzero(bits == clash)[:2])
+    rows = list(enumerate([f"{rare} fern", "fern", "fern", rare, *[common] * 30]))
+    pieces = dicts(pack_documents(table(spark, DOCS, rows), 512, end_id=1, shard_chars=3000))
+    (sequence,) = grouped(pieces, "sequence_id", "offset").values()
+    assert [piece["doc_id"] for piece in sequence[:4]] == [0, 3, 1, 2]
