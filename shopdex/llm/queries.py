@@ -91,9 +91,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages that an earlier one holds, and what was removed."""
+    """Each document without passages seen earlier in it or in another, and what was removed."""
     docs = read_table(spark, data_dir, "documents")
-    return remove_repeated_passages(docs.select("doc_id", "text"))
+    return remove_repeated_passages(docs.select("doc_id", "text"), within_documents=True)
 
 
 def is_held_out() -> Column:

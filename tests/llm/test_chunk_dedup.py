@@ -85,7 +85,7 @@ def test_odd_rows(spark):
 
 def test_all_that_goes_from_the_sample_stands_in_earlier_documents(spark, tiny_dir):
     texts = dict(sql_rows(tiny_dir, "SELECT doc_id, text FROM documents"))
-    found = dicts(queries.deduplicated_passages(spark, tiny_dir))
+    found = dicts(remove_repeated_passages(queries.read_table(spark, tiny_dir, "documents")))
     assert len(found) == len(texts) and any(row["removed"] for row in found)
     seen = set()
     for row in sorted(found, key=lambda row: row["doc_id"]):
@@ -93,3 +93,27 @@ def test_all_that_goes_from_the_sample_stands_in_earlier_documents(spark, tiny_d
         is_repeat = [chunk in seen for chunk in chunks for _ in chunk]
         assert all(all(is_repeat[cut["start"] : cut["end"]]) for cut in row["removed"])
         seen.update(chunks)
+
+
+def test_the_query_cuts_only_what_stands_earlier_in_the_sample(spark, tiny_dir):
+    texts = dict(sql_rows(tiny_dir, "SELECT doc_id, text FROM documents"))
+    found = dicts(queries.deduplicated_passages(spark, tiny_dir))
+    assert len(found) == len(texts) and any(row["removed"] for row in found)
+    seen = set()
+    for row in sorted(found, key=lambda row: row["doc_id"]):
+        is_repeat = []
+        for chunk in chunks_of(texts[row["doc_id"]]):
+            is_repeat += [chunk in seen] * len(chunk)
+            seen.add(chunk)
+        assert all(all(is_repeat[cut["start"] : cut["end"]]) for cut in row["removed"])
+
+
+def test_the_query_cuts_a_passage_that_repeats_within_one_document(spark, tmp_path):
+    passage, phrase = prose(60, seed=1), prose(8, seed=2)
+    first = f"{prose(30, seed=3)} {passage} {prose(30, seed=4)}"
+    clean = f"{phrase} {prose(200, seed=5)} {phrase}"
+    rows = [(1, f"{first} {passage} {prose(30, seed=6)}"), (2, clean)]
+    table(spark, DOCS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    cut, kept = dicts(queries.deduplicated_passages(spark, str(tmp_path)).orderBy("doc_id"))
+    assert cut["text"].startswith(first) and cut["removed_chars"] > len(passage) / 2
+    assert (kept["text"], kept["removed"]) == (clean, [])
