@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopdex.operators.keyed import lookup
 from shopdex.operators.ordered import number_all
 from shopdex.sources.csv_files import CSV_OPTIONS, ROWS_PER_FILE
 from shopdex.sources.files import Location
@@ -18,6 +19,10 @@ from shopdex.sources.workspace import materialize
 
 _HEADER_BYTES = 1 << 16
 
+# A quotation mark opens a value only at the start of a field. Anywhere else it is plain text.
+_OPEN_VALUE = '"(?:[^"]++|"")*+'
+_ENDS_OPEN = rf'\A(?:(?:{_OPEN_VALUE}"|(?!"))[^,]*+,)*+{_OPEN_VALUE}\z'
+
 
 @dataclass(frozen=True)
 class Sheet:
@@ -55,18 +60,21 @@ class Sheet:
         return cls(spark, headings | {c: c for c in LISTING_COLUMNS if c not in headings}, files)
 
     def read(self) -> DataFrame:
-        """All records as text, with ``row_no`` counting from 1. Empty fields are null."""
+        """All records as text, with ``row_no`` counting from 1. Empty fields are null.
+
+        A large file is read by many tasks, also if its values hold line breaks.
+        """
         order = ["file", "place"]
         schema = f"file string, place long, {_as_text(self.headings)}"
         parts = [self.spark.createDataFrame([], schema).limit(0)]
         for (columns, ending), paths in self.files.items():
-            options = {**CSV_OPTIONS, "lineSep": ending, "multiLine": "true"}
-            records = self.spark.read.schema(_as_text(columns)).options(**options).csv(paths)
-            # One task streams through a whole file, so its ids rise with the record's place.
-            place = F.col("_metadata.file_path"), F.monotonically_increasing_id()
-            parts.append(records.withColumns(dict(zip(order, place))))
+            fields = F.from_csv("text", _as_text(columns), {**CSV_OPTIONS, "header": "false"})
+            parsed = _records(self.spark, paths, ending).withColumn("fields", fields)
+            parts.append(parsed.select(*order, "fields.*"))
         stored = materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
-        return number_all(stored, order, "row_no").select("row_no", *self.headings)
+        headers = stored.groupBy("file").agg(F.min("place").alias("header"))
+        records = lookup(stored, headers, ["file"], "inner").where("place > header")
+        return number_all(records, order, "row_no").select("row_no", *self.headings)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows like those of ``read`` to a new folder, in order, under the sheet's headings.
@@ -106,6 +114,61 @@ def unreadable_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.union(every).groupBy("file_name").agg(reason.alias("reason")).dropna()
 
 
+def _records(spark: SparkSession, paths: list[str], ending: str) -> DataFrame:
+    """The ``file``, rising ``place`` and ``text`` of every record but empty lines, headers too.
+
+    Each block of a file is traced twice: as if it began outside a quoted value, and as if inside.
+    One row per block then settles which is so, and how many records end before the block.
+    """
+    block = ["file", "block"]
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+        F.col("value").rlike(_ENDS_OPEN).cast("int").alias("if_closed"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_OPEN).cast("int").alias("if_open"),
+    )
+    in_block = Window.partitionBy(*block).orderBy("line")
+    in_file = Window.partitionBy("file").orderBy("block")
+    traced = _traced(lines, in_block)
+    states = ("if_closed", "if_open")
+    blocks = traced.groupBy(*block).agg(
+        *[F.max_by(state, "line").alias(state) for state in states],
+        *[F.sum(1 - F.col(state)).alias(f"ends_{state}") for state in states],
+    )
+    ends = F.expr("if(begins_open, ends_if_open, ends_if_closed)")
+    entries = (
+        _traced(blocks, in_file)
+        .withColumn("begins_open", F.lag("if_closed", 1, 0).over(in_file) == 1)
+        .select(*block, "begins_open", (F.sum(ends).over(in_file) - ends).alias("before"))
+    )
+    is_end = F.expr("1 - if(begins_open, if_open, if_closed)")
+    ordered = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    text = F.array_join(ordered["value"], "\n")
+    return (
+        traced.join(entries, block)
+        .withColumn("place", F.col("before") + F.sum(is_end).over(in_block) - is_end)
+        .groupBy("file", "place")
+        .agg((F.regexp_replace(text, r"\r\z", "") if ending == "\r\n" else text).alias("text"))
+        .where("text != ''")
+    )
+
+
+def _traced(stretches: DataFrame, order: WindowSpec) -> DataFrame:
+    """Make ``if_closed`` and ``if_open`` speak of all stretches of text through the current one.
+
+    They are 1 if a stretch ends in an open value when it begins outside one, or inside. Where the
+    two agree, what came before does not matter; any other stretch keeps the state or flips it.
+    """
+    closed, opened = F.col("if_closed"), F.col("if_open")
+    flips = F.sum((closed > opened).cast("int")).over(order)
+    counted = stretches.withColumn("flips", flips)
+    settled = F.last(F.when(closed == opened, closed + F.col("flips")), True).over(order)
+    after = [(F.coalesce(settled, F.lit(state)) + F.col("flips")) % 2 for state in (0, 1)]
+    return counted.withColumns(dict(zip(("if_closed", "if_open"), after))).drop("flips")
+
+
 def _as_text(columns: Sequence[str]) -> str:
     return ", ".join(f"{column} string" for column in columns)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shopdex.functions.markup import decode_all_references
 from shopdex.plans.enrich import enrich_sheet
 from shopdex.sources.runs import current_report
-from tests.support import csv_rows, day, numbered, tuples, write_tables
+from shopdex.sources.sheets import Sheet
+from tests.support import csv_rows, day, numbered, settings, tuples, write_tables
 
 ADDED = ["street", "city", "state", "website", "phone", "source"]
 
@@ -44,6 +45,28 @@ def test_a_sheet_keeps_its_order_and_its_own_columns(spark, tmp_path):
     assert {file.name: file.read_bytes().decode() for file in sheet.iterdir()} == files
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_is_read_by_many_tasks_wherever_its_values_break(spark, tmp_path, ending):
+    values = ["a\nb", '"\n\n",\r\n', "long\n" * 400, "x,y\\", '""', "\n", " é "]
+    cells = [('"' + value.replace('"', '""') + '"', value) for value in values]
+    cells += [('5" pipe', '5" pipe'), ("", None), ('""', None), (" x ", " x ")]
+    pairs = [(one, other) for one in cells for other in cells]
+    lines = [f"{one[0]},{n},{other[0]}" for n, (one, other) in enumerate(pairs, 1)]
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_bytes(ending.join(["\ufeff", '"a\nb",name,c', *lines, "", "short"]).encode())
+    context, group = spark.sparkContext, str(tmp_path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        rows = Sheet.at(spark, str(sheet)).read()
+        context.setLocalProperty("spark.jobGroup.id", None)
+    expected = [(n, one[1], str(n), other[1]) for n, (one, other) in enumerate(pairs, 1)]
+    found = tuples(rows.select("row_no", "extra_1", "name", "extra_2").orderBy("row_no"))
+    assert found == [*expected, (len(pairs) + 1, "short", None, None)]
+    tracker = context.statusTracker()
+    scan = min(tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds)
+    assert tracker.getStageInfo(scan).numTasks > 20
+
+
 def test_a_missing_sheet_fails_and_an_empty_one_keeps_its_header(spark, empty_dir, tmp_path):
     sheet = tmp_path / "sheet.csv"
     with pytest.raises(FileNotFoundError, match="missing input"):
