@@ -50,6 +50,13 @@ class Spans:
             hashes[part] = mix(shifted * inverses.take(starts) + lengths)
         return hashes
 
+    def numbered(self, values: np.ndarray) -> pa.DictionaryArray:
+        """The bytes of each range, with one number for ranges whose values are exactly equal."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(values)) * values.itemsize
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(values)]
+        with_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(self), buffers)
+        return with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+
 
 class Texts:
     """Several texts as one array of code points, each followed by a line feed."""
@@ -82,6 +89,11 @@ class Texts:
             inside[gaps] = np.isin(self.points[gaps], code_points(joiners))
         return self.runs(inside)
 
+    def spaced_words(self) -> Spans:
+        """Runs of anything but ASCII white space."""
+        points = self.points
+        return self.runs((points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r"))))
+
     def line_ends(self) -> np.ndarray:
         return np.flatnonzero(self.points == ord("\n"))
 
