@@ -8,8 +8,11 @@ from shopdex.llm.decontamination import mark_contamination
 from shopdex.llm.licences import scan_licences
 from shopdex.llm.minhash import near_duplicate_classes
 from shopdex.llm.packing import pack_documents
+from shopdex.llm.periodic_runs import collapse_runs
 from shopdex.llm.pii import personal_data
 from shopdex.llm.pii_patterns import PATTERN_KINDS
+from shopdex.llm.ranked_search import rank_documents
+from shopdex.llm.secret_scan import RULES, secrets_in
 from shopdex.llm.top_k import quantized, top_inner_products
 from shopdex.llm.toxicity import ToxicityModel, toxicity
 from shopdex.llm.toxicity_training import train_toxicity
@@ -45,19 +48,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(written, ",")
-
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", personal_data("text").alias("found")).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
-        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("found")).alias("spans"),
+        F.sha2(_listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
     )
 
 
+def _listed(spans: Column) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(written, ",")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth id, the five embeddings with the highest product, in steps of 1/256."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -186,3 +191,95 @@ SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS ke
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of secrets, with counts and a digest of those in plain sight.
+
+    The kind of a span that only decoding brought to light starts with ``encoded_``.
+    """
+
+    def is_plain(span: Column) -> Column:
+        return F.size(span.encodings) == 0
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long")
+
+    def marked(span: Column) -> Column:
+        prefix = F.when(is_plain(span), "").otherwise("encoded_")
+        return span.withField("kind", F.concat(prefix, span.kind))
+
+    docs, plain = read_table(spark, data_dir, "documents"), F.filter("found", is_plain)
+    return docs.select("doc_id", secrets_in("text").alias("found")).select(
+        "doc_id",
+        *[count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES],
+        F.sha2(_listed(plain), 256).alias("base_sha256"),
+        _listed(F.transform("found", marked)).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
+    )
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``run_summaries`` of all documents."""
+    return run_summaries(read_table(spark, data_dir, "documents"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and of the words kept.
+
+    Of equally long runs the first counts. A document without a run has nulls in its place.
+    """
+    lengths = F.col("runs.length")
+    longest = F.get("runs", F.array_position(lengths, F.array_max(lengths)).cast("int") - 1)
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    kept_words = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
+    collapsed = collapse_runs(docs.select("doc_id", F.ifnull("text", F.lit("")).alias("text")))
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the fifty documents with the highest BM25 score."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark, k=50)
+
+
+BENCHMARK_RANKINGS_SQL = r"""
+WITH terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf,
+           sum(count(*)) OVER (PARTITION BY doc_id) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE doc_id IS NOT NULL
+    GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS total FROM counts
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * docs // total)))
+           )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE item_id IS NOT NULL)
+    JOIN counts USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 50
+"""
