@@ -1,15 +1,12 @@
-"""An inverted index over one shard of a corpus, which scores whole documents as BM25 queries."""
+"""Counting the terms of documents, and weighing them by BM25."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from shopdex.llm.text import bounds_of, owners_of, ranges
+from shopdex.llm.text import bounds_of, owners_of
 
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
-# A term in more than this share and number of the documents has its postings in one dense row.
-_DENSE_SHARE, _DENSE_LEAST = 1 / 32, 16
-_MATCHES_AT_ONCE = 1 << 20
 _NUMBER_BITS = 40
 
 
@@ -43,87 +40,13 @@ class CorpusStatistics:
     documents: int
     words: int
 
-    def idf(self, holders: np.ndarray) -> np.ndarray:
-        """The weights of terms that so many documents of the corpus hold."""
-        return np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
+    def impacts(self, holders: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What terms add to the scores of documents, in thousandths.
 
-
-@dataclass(frozen=True)
-class Postings:
-    """Ascending terms, how many documents hold each, and these with their weights before idf."""
-
-    terms: np.ndarray
-    holders: np.ndarray
-    docs: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, bags: Bags, corpus: CorpusStatistics) -> "Postings":
-        docs = owners_of(bags.bounds)
-        lengths = np.bincount(docs, bags.counts, len(bags.bounds) - 1)
-        relative = lengths * (corpus.documents / max(corpus.words, 1))
+        Each has so many ``holders`` in the corpus, and these ``counts`` in documents with these
+        ``lengths`` in words.
+        """
+        idf = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
+        relative = lengths * (self.documents / max(self.words, 1))
         damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative)
-        weights = bags.counts * (_SATURATION + 1) / (bags.counts + damping[docs])
-        by_term = np.argsort(bags.terms)
-        return cls(*np.unique(bags.terms, return_counts=True), docs[by_term], weights[by_term])
-
-    def by_document(self, count: int) -> list[np.ndarray]:
-        """The terms of each of the ``count`` documents."""
-        terms = self.terms.repeat(self.holders)[np.argsort(self.docs)]
-        return np.split(terms, np.bincount(self.docs, minlength=count).cumsum()[:-1])
-
-
-@dataclass(frozen=True)
-class Queries:
-    """The ascending terms of ``size`` queries, how many queries ask for each, and which."""
-
-    size: int
-    terms: np.ndarray
-    counts: np.ndarray
-    askers: np.ndarray
-
-    @classmethod
-    def of(cls, terms: np.ndarray, bounds: np.ndarray) -> "Queries":
-        """From the distinct terms of each query, and the bounds of each query's among them."""
-        askers = owners_of(bounds)[np.argsort(terms)].astype(np.int32)
-        return cls(len(bounds) - 1, *np.unique(terms, return_counts=True), askers)
-
-
-class Bm25Index:
-    def __init__(self, postings: Postings, idf: np.ndarray, is_included: np.ndarray):
-        self._size = int(is_included.sum())
-        kept = np.flatnonzero(is_included[postings.docs])
-        lengths = np.diff(bounds_of(is_included[postings.docs])[bounds_of(postings.holders)])
-        self._terms, self._lengths = postings.terms[lengths > 0], lengths[lengths > 0]
-        self._starts = bounds_of(self._lengths)
-        self._docs = (is_included.cumsum() - 1)[postings.docs[kept]]
-        self._weights = (postings.weights[kept] * idf.repeat(lengths)).astype(np.float32)
-
-        dense = np.flatnonzero(self._lengths > max(_DENSE_SHARE * self._size, _DENSE_LEAST))
-        self._dense_rows = np.full(len(self._terms), -1)
-        self._dense_rows[dense] = np.arange(len(dense))
-        self._dense = np.zeros((len(dense), self._size), np.float32)
-        places, rows = self._postings(dense), self._dense_rows[dense].repeat(self._lengths[dense])
-        self._dense[rows, self._docs[places]] = self._weights[places]
-
-    def scores(self, queries: Queries) -> np.ndarray:
-        """A row for each query, with the score of every included document."""
-        lists = self._terms.searchsorted(queries.terms)
-        known = np.flatnonzero(np.append(self._terms, -1)[lists] == queries.terms)
-        askers = queries.askers[ranges(bounds_of(queries.counts)[known], queries.counts[known])]
-        lists = lists[known].repeat(queries.counts[known])
-        rows = self._dense_rows[lists]
-        asked = np.zeros((queries.size, len(self._dense)), np.float32)
-        asked[askers[rows >= 0], rows[rows >= 0]] = 1
-        scores = asked @ self._dense
-
-        lists, origins = lists[rows < 0], askers[rows < 0].astype(np.int64) * self._size
-        cuts = np.flatnonzero(np.diff(self._lengths[lists].cumsum() // _MATCHES_AT_ONCE)) + 1
-        for own, origin in zip(np.split(lists, cuts), np.split(origins, cuts)):
-            places = self._postings(own)
-            cells = origin.repeat(self._lengths[own]) + self._docs[places]
-            np.add.at(scores.reshape(-1), cells, self._weights[places])
-        return scores
-
-    def _postings(self, lists: np.ndarray) -> np.ndarray:
-        return ranges(self._starts[lists], self._lengths[lists])
+        return np.rint(1000 * idf * counts * (_SATURATION + 1) / (counts + damping))

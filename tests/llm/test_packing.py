@@ -10,10 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopdex.llm import packing, queries
-from shopdex.llm.bm25 import Bags, Bm25Index, CorpusStatistics, Postings, Queries
-from shopdex.llm.packing import SHARDS_PER_TASK, pack_documents, padded_sequences, row_draws
+from shopdex.llm import queries
+from shopdex.llm.packing import pack_documents, padded_sequences
+from shopdex.llm.retrieval import (
+    DRAW_BITS,
+    KEY_TERMS,
+    LIST_SIZE,
+    index_list,
+    keyed_documents,
+    neighbours,
+)
 from shopdex.llm.text import Texts
+from shopdex.llm.token_blocks import BLOCKS_PER_TASK, POSITION_BITS, TokenBlocks
 from shopdex.llm.tokens import tokenizer_path
 from tests.llm.support import DOCS, prose, sql_rows, table, with_clashing_columns, words
 from tests.support import dicts, settings, tuples
@@ -55,7 +63,7 @@ def test_odd_rows_come_back_from_pieces_and_from_sequences(spark):
     texts = [None, "", "a <|endoftext|> b", "😀\0\n\n", prose(30_000, seed=1), "same", "same"]
     doc_ids = [None, *range(1, len(texts))]
     docs = with_clashing_columns(table(spark, DOCS, list(zip(doc_ids, texts))))
-    packed = pack_documents(docs, window=64, end_id=1, shard_chars=50_000)
+    packed = pack_documents(docs, window=64, end_id=1, block_chars=50_000)
     pieces = dicts(packed)
     by_document = grouped(pieces, "doc_id", "start")
     assert [ids_in(by_document[doc_id]) for doc_id in doc_ids] == token_ids(texts)
@@ -68,32 +76,51 @@ def test_odd_rows_come_back_from_pieces_and_from_sequences(spark):
     assert pack_documents(docs.limit(0), window=64, end_id=1).isEmpty()
 
 
-def test_a_hot_text_and_a_hot_row_spread_over_shards(spark):
-    hot = prose(20, seed=0)
-    rows = [(n, prose(20, n) if n % 2 else hot) for n in range(2000)] + [(0, hot)] * 1000
-    pieces = dicts(pack_documents(table(spark, DOCS, rows), 512, end_id=1, shard_chars=100_000))
-    shards = Counter(piece["sequence_id"] >> 32 for piece in pieces if piece["start"] == 0)
-    assert shards.total() == 3000 and max(shards.values()) < 1.5 * 3000 / len(shards) < 500
+def encoded(spark, texts, block_chars=2000):
+    """The blocks of texts in one partition, so that their places rise in the order given."""
+    docs = table(spark, DOCS, list(enumerate(texts))).coalesce(1)
+    return TokenBlocks.encode(docs, tokenizer_path(), 1, block_chars)
 
 
-def test_tasks_grow_in_number_with_the_corpus(spark):
-    docs = table(spark, DOCS, [(n, prose(20, n)) for n in range(600)])
-    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        firsts = pack_documents(docs, 512, end_id=1, shard_chars=1500).where("start = 0")
-        placed = tuples(firsts.select(F.spark_partition_id(), F.shiftright("sequence_id", 32)))
-    shards = Counter(task for task, _ in set(placed))
-    assert len(placed) == 600 and len(shards) == 3 and max(shards.values()) <= SHARDS_PER_TASK
+def hits_of(spark, texts, seeds, key_terms=KEY_TERMS, wanted=10**9):
+    """For each seed, the score of every text that it finds."""
+    keyed = keyed_documents(encoded(spark, texts), key_terms)
+    places = sorted(place for (place,) in tuples(keyed.select("place")))
+    assert len({place >> POSITION_BITS for place in places}) > 1
+    is_seed = F.col("place").isin([places[seed] for seed in seeds])
+    hits = neighbours(keyed.withColumn("wanted", is_seed.cast("long") * wanted), postings=10**6)
+    found = defaultdict(dict)
+    for seed, place, _, merit in sorted(tuples(hits)):
+        found[places.index(seed)][places.index(place)] = (merit >> DRAW_BITS) / 1000
+    return found
+
 
+def test_texts_without_words_are_packed(spark):
+    docs = table(spark, DOCS, [(n, [None, "", "?"][n % 3]) for n in range(9)])
+    sequences = grouped(dicts(pack_documents(docs, 5, end_id=1)), "sequence_id", "offset")
+    assert sorted(len(ids_in(own)) for own in sequences.values()) == [2, 5, 5]
 
-def test_a_task_that_meets_its_rows_in_another_order_draws_the_same():
-    def drawn(batches):
-        seen = Counter()
-        return sorted(pair for rows in batches for pair in zip(rows, row_draws(rows, seen, task=3)))
 
-    hashes = np.array([5, -9, 5, 7, -9, 5, -9, -9])
-    first = drawn(np.split(hashes, [3]))
-    assert first == drawn(np.split(np.sort(hashes), [1, 6]))
-    assert len({draw for _, draw in first}) == len(hashes)
+def test_a_hot_row_is_spread_over_bounded_lists_and_its_copies_still_meet(spark):
+    texts = [prose(20, n % 3 and n) for n in range(15_000)]
+    keyed = keyed_documents(encoded(spark, texts, block_chars=500_000))
+    listed = keyed.select("place", F.explode("terms").alias("term"))
+    sizes = listed.groupBy(index_list(F.col("term"), turn=0)).count()
+    assert max(size for _, size in tuples(sizes)) <= LIST_SIZE
+
+    docs = table(spark, DOCS, [(n % 3 and n, text) for n, text in enumerate(texts)])
+    firsts = dicts(pack_documents(docs, 512, end_id=1).where("start = 0"))
+    retrieved = [piece for piece in firsts if piece["doc_id"] == piece["sequence_id"] % 2 == 0]
+    assert len(firsts) == 15_000 and len(retrieved) > 2500
+
+
+def test_tasks_grow_in_number_with_the_corpus(spark):
+    blocks = encoded(spark, [prose(20, n) for n in range(600)], block_chars=500)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        placed = blocks.by_block(blocks.table).count().select(F.spark_partition_id())
+        tasks = Counter(tuples(placed))
+    assert len(tasks) == math.ceil(blocks.count / BLOCKS_PER_TASK) > 3
+    assert max(tasks.values()) < 1.5 * BLOCKS_PER_TASK
 
 
 def test_windows_hold_documents_of_one_topic(spark):
@@ -105,60 +132,39 @@ def test_windows_hold_documents_of_one_topic(spark):
     assert len(sequences) > 50
 
 
-def test_the_index_gives_the_scores_of_the_formula():
-    draw, vocabulary = random.Random(1), words(400, seed=1)
-    docs = [
-        draw.choices(vocabulary, [1 / (n + 1) for n in range(400)], k=draw.randint(0, 40))
-        for _ in range(120)
-    ]
-    texts = Texts([" ".join(doc) for doc in docs])
-    bags = Bags.of(texts.words().hashes(texts.letters), texts.words().bounds)
+@pytest.mark.parametrize("key_terms", [KEY_TERMS, 1000])
+def test_seeds_get_the_scores_of_the_formula_from_all_blocks(spark, key_terms):
+    draw, vocabulary = random.Random(1), sorted(set(words(400, seed=1)))
+    often = [1 / (n + 1) for n in range(len(vocabulary))]
+    docs = [draw.choices(vocabulary, often, k=draw.randint(0, 40)) for _ in range(120)]
     total, holders = sum(map(len, docs)), Counter(word for doc in docs for word in set(doc))
-    statistics = CorpusStatistics(120, total)
+    spelled = Texts(vocabulary)
+    hashes = dict(zip(vocabulary, spelled.words().hashes(spelled.letters)))
+
+    def keys(doc):
+        shared = {word for word in doc if 1 < holders[word] <= 60}
+        return set(sorted(shared, key=lambda word: (holders[word], hashes[word]))[:key_terms])
 
     def weight(word, doc):
         idf = math.log1p((120 - holders[word] + 0.5) / (holders[word] + 0.5))
         count = doc.count(word)
         return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(doc) * 120 / total))
 
-    postings = Postings.of(bags, statistics)
-    index = Bm25Index(postings, statistics.idf(postings.holders), np.ones(120, bool))
-    scores = index.scores(Queries.of(bags.terms, bags.bounds))
-    for seed in range(0, 120, 7):
-        expected = [sum(weight(word, doc) for word in set(docs[seed])) for doc in docs]
-        assert np.allclose(scores[seed], expected, atol=1e-4)
+    seeds = range(0, 120, 7)
+    found = hits_of(spark, [" ".join(doc) for doc in docs], seeds, key_terms)
+    for seed in seeds:
+        expected = {
+            n: sum(weight(word, doc) for word in common)
+            for n, doc in enumerate(docs)
+            if n not in seeds and (common := keys(doc) & keys(docs[seed]))
+        }
+        assert found[seed] == pytest.approx(expected, abs=0.02)
 
 
-@pytest.mark.parametrize("hits", [packing.HITS_AT_ONCE, 1000])
-def test_every_seed_gets_the_best_unused_documents_of_all_shards(spark, monkeypatch, hits):
-    monkeypatch.setattr(packing, "HITS_AT_ONCE", hits)
-    draw, vocabulary = random.Random(2), words(300, seed=2)
-    docs = [draw.choices(vocabulary, k=draw.randint(1, 25)) for _ in range(200)]
-    total, holders = sum(map(len, docs)), Counter(word for doc in docs for word in set(doc))
-
-    def score(seed, doc):
-        damping = 1.2 * (0.25 + 0.75 * len(doc) * 200 / total)
-        return sum(
-            math.log1p((200.5 - holders[word]) / (holders[word] + 0.5)) * n * 2.2 / (n + damping)
-            for word, n in Counter(doc).items()
-            if word in seed
-        )
-
-    texts = [" ".join(doc) for doc in docs]
-    rows = table(spark, DOCS, list(enumerate(texts)))
-    pieces = dicts(pack_documents(rows, window=128, end_id=1, shard_chars=5000))
-    sequences = grouped(pieces, "sequence_id", "offset")
-    assert len({sequence_id >> 32 for sequence_id in sequences}) > 5
-    left = Counter(dict(enumerate(map(len, token_ids(texts)))))
-    for sequence_id in sorted(sequences, key=lambda sequence_id: sequence_id % 2**32):
-        own = sequences[sequence_id]
-        scores = {n: score(docs[own[0]["doc_id"]], docs[n]) for n in left}
-        for piece in own:
-            if piece["offset"]:
-                assert scores[piece["doc_id"]] > max(map(scores.get, left)) - 1e-4
-            left -= Counter({piece["doc_id"]: piece["length"]})
-        assert not left or sum(piece["length"] for piece in own) == 128
-    assert not left
+def test_each_list_gives_its_best_documents_until_the_seed_has_enough(spark):
+    texts = ["moss fern", *[f"fern {prose(n, n)}" for n in range(20, 60)], f"moss {prose(50, 0)}"]
+    found = hits_of(spark, [*texts, f"fern moss {prose(30, 1)}"], seeds=[0], wanted=1)
+    assert list(found[0]) == [1, len(texts)]
 
 
 def test_a_rare_word_keeps_its_weight_beside_a_common_one_with_a_similar_hash(spark):
@@ -166,7 +172,5 @@ def test_a_rare_word_keeps_its_weight_beside_a_common_one_with_a_similar_hash(sp
     bits = (texts.words().hashes(texts.letters) >> 24) % 2**18
     ((clash, _),) = Counter(bits.tolist()).most_common(1)
     rare, common = (texts.strings[n] for n in np.flatnonzero(bits == clash)[:2])
-    rows = list(enumerate([f"{rare} fern", "fern", "fern", rare, *[common] * 30]))
-    pieces = dicts(pack_documents(table(spark, DOCS, rows), 512, end_id=1, shard_chars=3000))
-    (sequence,) = grouped(pieces, "sequence_id", "offset").values()
-    assert [piece["doc_id"] for piece in sequence[:4]] == [0, 3, 1, 2]
+    found = hits_of(spark, [f"{rare} fern", "fern", "fern", rare, *[common] * 900], seeds=[0])[0]
+    assert found.keys() == {1, 2, 3} and found[3] > found[1] == found[2]
