@@ -54,11 +54,14 @@ class MinHash:
         Words are split at ASCII white space, and A to Z are lower-cased. A text with too few words
         for a shingle has them all as its only one.
         """
-        points = texts.points
-        words = texts.runs((points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r"))))
+        points, words = texts.points, texts.spaced_words()
         is_upper = (points >= ord("A")) & (points <= ord("Z"))
+        # A polynomial hash would let long words be made to collide.
+        numbered = words.numbered(points + is_upper * np.uint32(32))
+        spelled = numbered.dictionary.to_numpy(zero_copy_only=False)
+        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
         shingles = ngrams(words.bounds, self.shingle_words, keep_short=True)
-        hashes = shingles.hashes(words.hashes(points + is_upper * np.uint32(32)))
+        hashes = shingles.hashes(distinct[numbered.indices.to_numpy()])
         return [_distinct(hashes[start:end]) for start, end in pairwise(shingles.bounds)]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:

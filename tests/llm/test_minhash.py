@@ -115,3 +115,9 @@ def test_stars_find_the_components_of_paths_hubs_and_random_links(spark):
     least = least_reachable({node for link in links for node in link}, links)
     found = star_components(table(spark, "a long, b long", [*links, *links[:9], (7, None)]))
     assert_same_rows(tuples(found), [(a, b) for a, b in least.items() if a != b])
+
+
+def test_words_made_to_collide_in_a_polynomial_hash_share_no_shingle():
+    # The Thue-Morse word and its complement.
+    pair = ["".join(letters[n.bit_count() % 2] for n in range(2048)) for letters in ("ab", "ba")]
+    assert not MinHash().are_linked(*MinHash().shingle_sets(Texts(pair)))
