@@ -8,7 +8,7 @@ searching the formatted text.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, pairwise
+from itertools import batched, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -82,9 +82,11 @@ class ChatCodec:
     def unescape(self, text: str) -> str:
         return self._escaped_head.sub(r"\1", text)
 
-    def assemble(self, conversations: Sequence[Sequence[Turn]]) -> tuple[pa.Array, pa.Array]:
-        """The ids and the loss mask of each conversation."""
-        layouts = [list(self._segments(turns)) for turns in conversations]
+    def assemble(
+        self, conversations: Sequence[Sequence[Turn]], parts: Sequence[int] | None = None
+    ) -> tuple[pa.Array, pa.Array]:
+        """The ids and the loss mask of each conversation, or of these ``parts`` of longer ones."""
+        layouts = list(map(list, map(self._segments, conversations, parts or repeat(0))))
         segments, is_trained = zip(*[segment for layout in layouts for segment in layout])
         # Texts are escaped, so none of them equals a marker.
         ids, bounds = self._encoder.encode([text for text in segments if text not in self._ids])
@@ -125,10 +127,11 @@ class ChatCodec:
         runs = [ids[start:end] for start, end in pairwise(edges) if mask[start]]
         return "".join(self.render(run) or self.unescape(self._encoder.decode(run)) for run in runs)
 
-    def _segments(self, turns: Sequence[Turn]) -> Iterator[tuple[str, bool]]:
+    def _segments(self, turns: Sequence[Turn], part: int) -> Iterator[tuple[str, bool]]:
         """Markers and escaped texts in order, each with whether the loss covers it."""
         template = self._template
-        yield template.start, False
+        if part == 0:
+            yield template.start, False
         for role, text in turns:
             if role in template.roles:
                 opening, closing = template.roles[role]
@@ -146,15 +149,17 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     tokenizer: str | None = None,
     max_turns: int = 1024,
+    max_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Turn the ``turn``, ``role``, ``text`` rows of a ``conv_id`` into ``ids``, ``loss_mask``.
 
-    A conversation is one row, ``part`` 0 of 1 ``parts``, unless it is longer than ``max_turns``.
-    Then it is cut into as many consecutive parts as it needs, which are formatted side by side.
+    A conversation is one row, ``part`` 0 of 1 ``parts``, unless it exceeds ``max_turns`` or
+    ``max_bytes``. Then it is cut between turns into parts, which are formatted side by side. Put
+    end to end, they are exactly what the uncut conversation would give.
 
     A null role or text counts as empty. Rows without a turn come last; ties are ordered by role and
-    text, and repeated rows all stay. Rows without an id form one conversation. Other columns are
-    ignored.
+    text, and repeated rows all stay. Rows without an id form one conversation. A long text is
+    encoded whole. Other columns are ignored, and an empty table gives no rows.
     """
     path, schema = tokenizer_path(tokenizer), arrow_schema(FORMATTED_COLUMNS)
     rows = turns.select(
@@ -165,7 +170,8 @@ def format_conversations(
         *[F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")],
     )
     order = rows.columns[1:]
-    grouped = _in_parts(rows, order, max_turns).groupBy("conversation.id", "part", "parts")
+    parts = _in_parts(rows, order, max_turns, max_bytes)
+    grouped = parts.groupBy("conversation.id", "part", "parts")
     conversations = grouped.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,18 +180,23 @@ def format_conversations(
             for start in range(0, len(batch), _CONVERSATIONS_AT_ONCE):
                 *keys, lists = batch.slice(start, _CONVERSATIONS_AT_ONCE).columns
                 said = [[(turn["role"], turn["text"]) for turn in own] for own in lists.to_pylist()]
-                yield pa.record_batch([*keys, *codec.assemble(said)], schema=schema)
+                formatted = codec.assemble(said, parts=keys[1].to_pylist())
+                yield pa.record_batch([*keys, *formatted], schema=schema)
 
     return conversations.mapInArrow(assemble, FORMATTED_COLUMNS)
 
 
-def _in_parts(rows: DataFrame, order: list[str], max_turns: int) -> DataFrame:
+def _in_parts(rows: DataFrame, order: list[str], max_turns: int, max_bytes: int) -> DataFrame:
     """Add ``part`` and ``parts``. Only the rows of long conversations are ranked."""
-    parts = F.ceil(F.count("*") / max_turns).alias("parts")
-    long = stored_for_join(rows.groupBy("conversation").agg(parts).where("parts > 1"))
+    size = F.octet_length("text")
+    fitting = F.when(F.sum(size) > max_bytes, F.greatest(F.floor(max_bytes / F.max(size)), F.lit(1)))
+    per_part = F.least(fitting, F.lit(max_turns))
+    sizes = per_part.alias("per_part"), F.ceil(F.count("*") / per_part).alias("parts")
+    long = stored_for_join(rows.groupBy("conversation").agg(*sizes).where("parts > 1"))
     key = ["conversation"]
     whole = lookup(rows, long, key, "anti").selectExpr("*", "0L AS part", "1L AS parts")
     if long.isEmpty():
         return whole
     cut = number_sorted(lookup(rows, long, key, "inner"), key, order, "part")
-    return whole.unionByName(cut.withColumn("part", F.floor((F.col("part") - 1) / max_turns)))
+    cut = cut.withColumn("part", F.expr("(part - 1) DIV per_part"))
+    return whole.unionByName(cut.drop("per_part"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopdex.llm.chat import ChatTemplate, format_conversations
+from shopdex.llm.chat_audit import conversation_digests
 from shopdex.llm.chunk_dedup import remove_repeated_passages
 from shopdex.llm.decontamination import mark_contamination
 from shopdex.llm.licences import scan_licences
@@ -88,6 +90,12 @@ QUALIFY rank <= 5
 """
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations with the loss on the answers' texts alone, and read them back."""
+    template = ChatTemplate(train_on_close=False)
+    return conversation_digests(format_conversations(turns, template), template)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and where it holds the best covered one."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -1,6 +1,7 @@
 """Chat formatting as a round trip. All turns here are made up for the tests."""
 
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -8,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopdex.llm.chat import ChatCodec, ChatTemplate, format_conversations
-from shopdex.llm.queries import read_table
+from shopdex.llm.queries import chat_digests, read_table
 from shopdex.llm.tokens import tokenizer_path
 from tests.llm.support import prose, sql_rows, table, with_clashing_columns
-from tests.support import dicts
+from tests.support import assert_same_rows, dicts, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 HOSTILE = [*ChatTemplate().markers, "<|endoftext|>", "/s>", "INST]", *"\\[< \n😀"]
@@ -80,3 +81,28 @@ def test_odd_rows_and_conversations_cut_into_parts(spark, codec):
     parts = formatted.where("conv_id IN (1, 3)").select("conv_id", "part", "parts").collect()
     assert sorted(parts) == [(1, 0, 1), (3, 0, 3), (3, 1, 3), (3, 2, 3)]
     assert format_conversations(given.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(("bound", "count"), [({}, 2), ({"max_bytes": 400}, 11)])
+def test_parts_put_end_to_end_are_the_uncut_conversation(spark, codec, bound, count):
+    said = [(("user", "assistant")[n % 2], str(n)) for n in range(1030)]
+    given = table(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(said)])
+    parts = format_conversations(given, **bound).toArrow().sort_by("part")
+    assert parts["parts"].to_pylist() == [count] * count
+    for name, whole in zip(("ids", "loss_mask"), codec.assemble([said])):
+        assert sum(parts[name].to_pylist(), []) == whole[0].as_py()
+
+
+def test_digests_read_back_equal_those_of_the_input(spark, sample_dir):
+    rows = sql_rows(sample_dir, "FROM conversations ORDER BY turn")
+    rows += [(10**6, n, "assistant", f"{n} <\\/s></s>" if n else None) for n in range(3000)]
+    conversations, expected = defaultdict(list), []
+    for conv_id, _, role, text in rows:
+        conversations[conv_id].append((role, text or ""))
+    for conv_id, said in conversations.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        answers = "".join(text for role, text in said if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, answers)]
+        expected.append((conv_id, len(said), digests[0], len(answers), digests[1]))
+    found = chat_digests(table(spark, TURNS, rows))
+    assert_same_rows(tuples(found.drop("formatted_chars")), expected)
