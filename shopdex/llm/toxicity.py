@@ -5,6 +5,7 @@ times the score of the words around it. The score of a text rises with its evide
 its length. ``toxicity_training`` extends the lexicon and sets all weights from labelled texts.
 """
 
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import cache
 from itertools import pairwise
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
 from shopdex.llm.frames import per_text
-from shopdex.llm.lexicon import load_lexicon
+from shopdex.llm.lexicon import STEM_MARK, load_lexicon
 from shopdex.llm.text import Spans, Texts, bounds_of, code_points
 
 # Common English insults, the lexicon before any training.
@@ -23,7 +24,19 @@ INSULTS = (
     "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile",
     "jackass", "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
 )
-# Everyday words that lie within the allowed edits of one of them.
+# Common English profanity. One edit away lie too many everyday words, so it must be spelled right.
+PROFANITY = (
+    "bullshit", "cunt", "dickhead", "fuck", "fucker", "fucking", "motherfucker", "shit", "slut",
+    "twat", "wanker", "whore",
+)
+# Verbs that make a threat if the reader is their object.
+THREATS = ("kill", "lynch", "murder", "rape", "shoot", "stab", "strangle")
+# Insults that also have a plain meaning.
+AMBIGUOUS = (
+    "clown", "disgusting", "dumb", "filth", "fool", "garbage", "loser", "pathetic", "pig", "rat",
+    "scum", "trash", "worthless",
+)
+# Everyday words that lie within the allowed edits of an insult.
 EVERYDAY_WORDS = (
     "apathetic", "batch", "birch", "blown", "boron", "botch", "brash", "bustard", "butch", "closer",
     "crash", "cretan", "crown", "digesting", "discussing", "disguising", "disputing", "ditch",
@@ -32,6 +45,7 @@ EVERYDAY_WORDS = (
 )
 # How far a match is trusted after 0, 1 and 2 edits, unless labels tell otherwise.
 EDIT_WEIGHTS = (1.0, 0.8, 0.6)
+_ONLY_EXACT = (1.0, 0.0, 0.0)
 
 # Marks with which a word is disguised, as in "id!ot"; each of them costs an edit.
 _DISGUISES = "*@$!"
@@ -55,7 +69,11 @@ class Cue:
 
 @dataclass(frozen=True)
 class Context:
-    """What tells abuse, which is aimed at someone, from quoting, reporting or denying it."""
+    """What tells abuse, which is aimed at someone, from quoting, reporting or denying it.
+
+    An ambiguous word is taken literally, unless it is ``said_of`` the reader or the text has
+    another term too. A threat counts only with its ``victim``.
+    """
 
     aimed: Cue = Cue("you your youre yourself u ur", before=4, after=2, factor=2.0)
     distancing: tuple[Cue, ...] = (
@@ -64,18 +82,28 @@ class Context:
         Cue("not never isn aren wasn", before=3, after=0, factor=0.3),
     )
     quoted_factor: float = 0.15
+    said_of: Cue = Cue("you youre u ur", before=4, after=0, factor=1.0)
+    literal_factor: float = 0.1
+    victim: Cue = Cue("you yourself u", before=0, after=1, factor=1.0)
 
-    def scores(self, texts: Texts, words: Spans, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    def scores(
+        self, texts: Texts, words: Spans, hashes: np.ndarray, at: np.ndarray, terms: list[str]
+    ) -> np.ndarray:
         """The factor for each of the words ``at``. A window never reaches into another text."""
-        first, end = words.bounds[words.owners[at]], words.bounds[words.owners[at] + 1]
+        owners = words.owners[at]
+        first, end = words.bounds[owners], words.bounds[owners + 1]
 
-        def factor(cue: Cue) -> np.ndarray:
+        def factor(cue: Cue, otherwise: float = 1.0) -> np.ndarray:
             places = at[:, None] + np.r_[-cue.before : 0, 1 : cue.after + 1]
             is_own = (places >= first[:, None]) & (places < end[:, None])
             is_cue = np.isin(hashes.take(places, mode="clip"), word_hashes(cue.words))
-            return np.where((is_own & is_cue).any(axis=1), cue.factor, 1.0)
+            return np.where((is_own & is_cue).any(axis=1), cue.factor, otherwise)
 
         scores = np.where(is_quoted(texts, words, at), self.quoted_factor, factor(self.aimed))
+        variety = Counter(owner for owner, _ in set(zip(owners, terms)))
+        is_alone = [variety[owner] == 1 and _is_ambiguous(t) for owner, t in zip(owners, terms)]
+        scores *= np.where(is_alone, factor(self.said_of, self.literal_factor), 1.0)
+        scores *= np.where([term in THREATS for term in terms], factor(self.victim, 0.0), 1.0)
         return np.prod([scores, *map(factor, self.distancing)], axis=0)
 
 
@@ -87,25 +115,31 @@ class ToxicityModel:
     """
 
     weights: dict[str, tuple[float, ...]] = field(
-        default_factory=lambda: dict.fromkeys(INSULTS, EDIT_WEIGHTS)
+        default_factory=lambda: (
+            dict.fromkeys(INSULTS, EDIT_WEIGHTS) | dict.fromkeys(PROFANITY, _ONLY_EXACT)
+        )
     )
     everyday: tuple[str, ...] = EVERYDAY_WORDS
     coefficients: tuple[float, float, float] = (-3.5, 4.5, -0.7)
     context: Context = Context()
 
     def assess(self, texts: Texts) -> list[tuple]:
-        lexicon, words = load_lexicon(tuple(self.weights)), words_of(texts)
+        # Training never sees the verbs of threats, since most of their uses are harmless.
+        known = self.weights | dict.fromkeys(THREATS, _ONLY_EXACT)
+        lexicon, words = load_lexicon(tuple(known)), words_of(texts)
         terms, edits = lexicon.match(texts.letters, words)
         hashes, at = words.hashes(texts.letters), np.flatnonzero(terms >= 0)
         at = at[~np.isin(hashes[at], word_hashes(" ".join(self.everyday)))]
-        by_edits = np.reshape(list(self.weights.values()), (-1, len(EDIT_WEIGHTS)))
+        by_edits = np.reshape(list(known.values()), (-1, len(EDIT_WEIGHTS)))
         at = at[by_edits[terms[at], edits[at]] > 0]
-        weights = by_edits[terms[at], edits[at]] * self.context.scores(texts, words, hashes, at)
+        names = [lexicon.terms[term] for term in terms[at]]
+        in_context = self.context.scores(texts, words, hashes, at, names)
+        weights = by_edits[terms[at], edits[at]] * in_context
 
         owners, word_counts = words.owners[at], np.diff(words.bounds)
         evidence = np.bincount(owners, weights, len(texts))
         scores = 1 / (1 + np.exp(-features(evidence, word_counts) @ self.coefficients))
-        names, origins = [lexicon.terms[term] for term in terms[at]], texts.bounds[owners]
+        origins = texts.bounds[owners]
         matches = list(
             zip(names, words.starts[at] - origins, words.ends[at] - origins, edits[at], weights)
         )
@@ -118,6 +152,7 @@ def toxicity(text: ColumnOrName, model: ToxicityModel = ToxicityModel()) -> Colu
 
     A match has its ``term``, its code points with the end exclusive, its ``edits`` and its
     ``weight`` in context. A null text counts as empty, and so has no evidence and a low score.
+    Each row is read alone and whole, however long, and an empty table stays empty.
     """
     return per_text(model.assess, _RESULT, text)
 
@@ -142,6 +177,12 @@ def word_hashes(words: str) -> np.ndarray:
     return words_of(texts).hashes(texts.letters)
 
 
+@cache
+def _is_ambiguous(term: str) -> bool:
+    is_stem = term.endswith(STEM_MARK)
+    return any(word.startswith(term[:-1]) if is_stem else word == term for word in AMBIGUOUS)
+
+
 def is_quoted(texts: Texts, words: Spans, at: np.ndarray) -> np.ndarray:
     """Whether each of these words is within quotation marks on its line, or its line starts with >.
 

@@ -30,11 +30,10 @@ def train_toxicity(
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
     """Improve a model on the texts of at most ``max_examples`` labelled documents, chosen by hash.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Up to ``max_terms`` words and stems that mark
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. All words and stems that significantly mark
     toxic texts join the lexicon. Every term is then weighted by where its matches occur, and the
     score is calibrated by logistic regression.
 
@@ -53,9 +52,9 @@ def train_toxicity(
         if not seen["toxic"] or not seen["clean"]:
             return start
         base_rate = seen["toxic"] / (seen["toxic"] + seen["clean"])
-        learned = _telling_terms(vocabulary, base_rate, seen["size"], max_terms)
+        learned = _telling_terms(vocabulary, base_rate, seen["size"])
         priors = start.weights | {t: EDIT_WEIGHTS for t in learned if t not in start.weights}
-        model = _weighted(replace(start, weights=priors), vocabulary, base_rate, 10 * max_terms)
+        model = _weighted(replace(start, weights=priors), vocabulary, base_rate)
         return _calibrated(model, examples)
 
 
@@ -108,7 +107,7 @@ def _term_counts(vocabulary: DataFrame) -> DataFrame:
     return words.unionByName(stems.where("forks").drop("forks"))
 
 
-def _telling_terms(vocabulary: DataFrame, base_rate: float, size: int, count: int) -> list[str]:
+def _telling_terms(vocabulary: DataFrame, base_rate: float, size: int) -> list[str]:
     """The words and stems whose share of toxic uses is too high for chance among so many words."""
     terms = _term_counts(vocabulary)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -118,7 +117,7 @@ def _telling_terms(vocabulary: DataFrame, base_rate: float, size: int, count: in
         clean * F.log((1 - share) / (1 - base_rate)), F.lit(0.0)
     )
     telling = terms.where((share > _neutral_share(base_rate)) & (surprise > math.log(size)))
-    return [row.term for row in telling.orderBy(surprise.desc(), "term").limit(count).collect()]
+    return [row.term for row in telling.orderBy(surprise.desc(), "term").collect()]
 
 
 def _neutral_share(base_rate: float) -> float:
@@ -126,9 +125,7 @@ def _neutral_share(base_rate: float) -> float:
     return (1 + base_rate) / 2
 
 
-def _weighted(
-    model: ToxicityModel, vocabulary: DataFrame, base_rate: float, max_everyday: int
-) -> ToxicityModel:
+def _weighted(model: ToxicityModel, vocabulary: DataFrame, base_rate: float) -> ToxicityModel:
     """Set aside the matching words that clean texts commonly use, and weigh terms by the others."""
     terms = tuple(model.weights)
 
@@ -138,9 +135,9 @@ def _weighted(
 
     matched = vocabulary.withColumn("match", per_text(match, "term int, edits int", "word"))
     matched = materialize(matched.where("match.term >= 0"))
-    common = matched.where("clean > greatest(toxic, 1)").orderBy(F.desc("clean"), "word")
-    everyday = [row.word for row in common.limit(max_everyday).collect()]
-    others = matched.join(F.broadcast(common.limit(max_everyday)), "word", "anti")
+    is_common = F.expr("clean > greatest(toxic, 1)")
+    everyday = [row.word for row in matched.where(is_common).collect()]
+    others = matched.where(~is_common)
 
     weights = {term: list(by_edits) for term, by_edits in model.weights.items()}
     neutral = _neutral_share(base_rate)

@@ -1,5 +1,6 @@
 """Toxicity scores. The insults here are made up for the tests and aimed at nobody."""
 
+import math
 import random
 from functools import cache
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shopdex.llm import queries
 from shopdex.llm.lexicon import Lexicon, allowed_edits
 from shopdex.llm.text import Texts
-from shopdex.llm.toxicity import ToxicityModel, drop_toxic, toxicity
+from shopdex.llm.toxicity import Context, ToxicityModel, drop_toxic, toxicity
 from shopdex.llm.toxicity_training import train_toxicity
 from shopdex.sources.tables import TABLE_SETTING
 from tests import support
@@ -25,6 +26,10 @@ ABUSE = [
     "you stupd IDOIT",
     "ur a w0rthl3ss id!ot",
     "What a pathetc, disgustign moron.",
+    "I will kill you",
+    "Go and shoot yourself.",
+    "Fuck you.",
+    "You are trash.",
 ]
 HARMLESS = [
     'The report quotes the message "you stupid idiot" in full.',
@@ -32,6 +37,10 @@ HARMLESS = [
     "The word 'moron' was coined in 1910.",
     "You are not stupid.",
     "You may come closer and lower your crown.",
+    "Your trash is collected on Monday.",
+    "The clown made the children laugh.",
+    "Skim the scum off your broth.",
+    "Frost can kill the seedlings, you know.",
     "",
 ]
 
@@ -142,3 +151,35 @@ def test_learning_an_insult_does_not_condemn_the_words_that_begin_like_it(spark,
     docs = table(spark, DOCS, list(enumerate(texts)))
     kept = drop_toxic(docs, queries.toxicity_model(spark, sample_dir))
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from("you your said word not calm idiot idoit trash kill".split())))
+def test_the_score_follows_from_the_words_around_each_match(said):
+    context, terms = Context(), {"idiot": "idiot", "idoit": "idiot", "trash": "trash", "kill": "kill"}
+
+    def factor(cue, place, otherwise=1.0):
+        around = said[max(0, place - cue.before) : place] + said[place + 1 :][: cue.after]
+        return cue.factor if set(around) & set(cue.words.split()) else otherwise
+
+    evidence = 0.0
+    for place, word in enumerate(said):
+        weight = 0.8 if word == "idoit" else float(word in terms)
+        weight *= math.prod(factor(cue, place) for cue in (context.aimed, *context.distancing))
+        if word == "kill":
+            weight *= factor(context.victim, place, 0.0)
+        if {terms[other] for other in said if other in terms} == {"trash"}:
+            weight *= factor(context.said_of, place, context.literal_factor)
+        evidence += weight
+    odds = -3.5 + 4.5 * math.log1p(evidence) - 0.7 * math.log1p(len(said) / 100)
+    assert scores(ToxicityModel(), [" ".join(said)]) == pytest.approx([1 / (1 + math.exp(-odds))])
+
+
+def test_every_significant_term_is_learned_however_many_there_are(spark):
+    draw = random.Random(3)
+    insults = {f"zq{word}" for word in words(1300, seed=3)}
+    rows = [" ".join(draw.sample(sorted(insults), len(insults))) for _ in range(12)]
+    rows += [prose(2000, n) for n in range(30)]
+    labels = table(spark, LABELS, [(n, int(n < 12)) for n in range(len(rows))])
+    model = train_toxicity(table(spark, DOCS, list(enumerate(rows))), labels)
+    assert len(insults) > 1200 and insults <= model.weights.keys()
