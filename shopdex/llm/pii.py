@@ -67,7 +67,13 @@ class _Tokens:
         )
         before, after = (points[at].astype(np.int64) for at in (spans.starts - 1, spans.ends))
         words, (members, word_classes) = spans.hashes(letters), _word_classes()
-        shape += digits + (word_classes[members.get_indexer(words)] << 8)
+        kinds = word_classes[members.get_indexer(words)]
+        # A capital tells more after a word, a comma or a title than at the start of a sentence.
+        earlier = (spans.starts - 2) % len(points)
+        goes_on = (letters[earlier] != 0) | (points[earlier] == ord(","))
+        goes_on |= np.roll(kinds, 1) == list(WORD_CLASSES).index("Title")
+        is_capital = (classes[spans.starts] == ord("A")) & (changes == 2)
+        shape += digits + (kinds << 8) + ((is_capital & goes_on & (before == ord(" "))) << 16)
         # A word that only repeats the one before it on its line says nothing by its shape.
         is_repeat = (words == np.roll(words, 1)) & (digits == 0)
         is_repeat[self.lines[:-1]] = False
@@ -181,7 +187,7 @@ def personal_data(text: ColumnOrName, tagger: Tagger | None = None) -> Column:
     """The text's spans of ``kind``, ``start`` and ``end``, in code points with the end exclusive.
 
     They are ordered by start, patterns first. Spans of different kinds may overlap. A null or empty
-    text has none. Each row is read alone and whole.
+    text has none. Each row is read alone and whole, and an empty table stays empty.
     """
     return per_text((tagger or default_tagger()).find, SPANS, text, _SLAB_BYTES)
 

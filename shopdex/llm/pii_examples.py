@@ -11,7 +11,16 @@ Example = tuple[str, list[Span]]
 # How values are written: # is a digit, % a hexadecimal digit, & a letter or digit, ^ a capital, and
 # a name in angle brackets is a word drawn by ``_word``.
 _FORMS = {
-    "name": ("<First> <Last>", "<First> <Last>", "<First> ^. <Last>", "<First> <Word>"),
+    "name": (
+        "<Word> <Word>",
+        "<Word> <Word>",
+        "<Word> <Word>",
+        "<Word> ^. <Word>",
+        "<Word> <Word>-<Word>",
+        "<Word> <Last>",
+        "<First> <Word>",
+        "<First> <Last>",
+    ),
     "address": (
         "## <Word> <Street>",
         "### <Last> <Street>",
@@ -56,6 +65,11 @@ _SENTENCES = (
     "<key>: {secret}", "The <key> is {secret}", "<key>={secret}", "Bearer {secret}",
     '"<key>": "{secret}"', "access <key> {secret}", "or {mailbox}", "Her name is {name:<Word>}",
     "name is {name:<Word> <Word>},", "Name: {name:<Word> <Word>}",
+    "I <spoke> with {name} <word>.", "They <spoke> to {name} about it.", "<word> with {name}",
+    "Please <contact> {name}", "<contact> {name} for <word>", "We <contact> {name} <word>.",
+    "{name} <said> that", "as {name} <said>.", "A letter from {name} came.", "<word> by {name}.",
+    "our <colleague> {name} <word>", "according to {name},", "Thanks to {name} and <word>",
+    "<Word> {mailbox}", "<Word> {mailbox} or", "<Word> {telephone}", "<Word> {account}",
 )
 
 # Sentences that resemble personal data and hold none.
@@ -65,7 +79,12 @@ _DECOYS = (
     "See ^^ ^^-^^ #.#.", "It costs $##.## or #,### in all.", "About ### <word> came in ####.",
     "from #### to ####", "pages ###-###", "Order ###### shipped.", "Room ##, floor #",
     "## ## ## ##",
-    "The <Word> <Word> Company", "in New <Word>", "<Word> <Word> <Word>", "<Word> <Word>",
+    "The <Word> <Word> Company", "in New <Word>", "<Word> <Word> <Word>", "the <Word> <Word>",
+    "in <Word> <Word>", "at <Word> <Word>", "a <Word> <Word> <word>", "<Word> <thing>",
+    "<Word> <thing>", "We flew to <Word> <Word>.", "<opening> <Word> <word>",
+    "<Word>. <Word> <word>", "<Word>. ^. <Word>", "<word>. ^. <Word>", "<word>. <Word> <word>",
+    "<Word>, <word>. <Word>.", "<Word> a <word>", "<Word> a,", "<word> | <Word> | <Word> | <word>",
+    "<Word>. ^, <word>", "<Word>. ^ <word>", "^^ ^ ^^, ^^^^", "^!! ^^^,!! ^^",
     "commit " + "%" * 40, "checksum " + "%" * 32, "ISBN ###-#-##-######-#", "###.##.###.#",
     "##.###.##.###", "Look at <word> for the dot.", "Visit <word>.<ending> today.",
     "Walk down the street.", "the way to the road", "The name is long.", "A token of thanks.",
@@ -83,6 +102,13 @@ WORD_CLASSES = {
     "Smith Taylor Williams Wilson".split(),
     "Street": "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd".split(),
     "ending": "com org net edu".split(),
+    "spoke": "spoke speak talked talk worked chatted wrote listened".split(),
+    "contact": "contact ask asked call called email emailed meet met tell told thank invited".split(),
+    "said": "said says explained replied reported agreed confirmed added".split(),
+    "colleague": "colleague friend manager customer patient client neighbour author".split(),
+    "thing": "License Licence Policy Service Company Inc Ltd University Bank City Center Page "
+    "Settings Us Reserved".split(),
+    "opening": "The A An In On At This That Our Every Last Next".split(),
 }
 _COMMON_WORDS = (
     "the of and a to in is it that for on was with as at by this be from or are he she we you not "
@@ -90,7 +116,7 @@ _COMMON_WORDS = (
 ).split()
 
 
-def labelled_examples(count: int = 2000, seed: int = 0) -> list[Example]:
+def labelled_examples(count: int = 3000, seed: int = 0) -> list[Example]:
     """Lines with their spans. Values stand alone, amid unknown words, in capitals and amid junk."""
     draw = random.Random(seed)
     return [_example(draw) for _ in range(count)]

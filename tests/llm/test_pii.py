@@ -132,3 +132,21 @@ def test_sample_documents(spark, sample_dir):
         for secret in re.finditer(r'(?i)(?<=token = ")\w{40}(?=")', text):
             assert f"secret:{secret.start()}:{secret.end()}" in spans
         assert re.search("[0-9@]", text) or not row["spans"]
+
+
+def test_names_that_no_list_holds_are_found_and_other_capitals_are_left_alone():
+    # These people are made up for the test.
+    named = {
+        "I spoke with {} yesterday": "Richard Hoffman",
+        "Please contact {}": "Oluwaseun Adeyemi",
+        "The parcel was left for {} this morning.": "Ingrid Solberg",
+        "Our new nurse, {}, starts soon.": "Tomasz Wieczorek",
+        "{} has signed the lease.": "Marguerite Okonkwo-Bell",
+    }
+    plain = ["We stayed in San Remo.", "Read the Privacy Policy first.", "On Monday it rained."]
+    texts = [sentence.format(name) for sentence, name in named.items()] + plain
+    found = [
+        [(kind, text[start:end]) for kind, start, end in spans]
+        for text, spans in zip(texts, default_tagger().tag(Texts(texts)))
+    ]
+    assert found == [[("name", name)] for name in named.values()] + [[]] * len(plain)
