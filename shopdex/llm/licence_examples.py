@@ -114,6 +114,25 @@ FAMILIES = {
     ),
 }
 
+
+def _gnu_identifiers(name: str, *versions: str) -> tuple[str, ...]:
+    return tuple(f"{name}-{v}{ending}" for v in versions for ending in ("", "-only", "-or-later"))
+
+
+# The SPDX identifiers of the families' usual licences, and the tags in which they stand.
+_IDENTIFIERS = {
+    "public-domain": ("CC0-1.0", "Unlicense"),
+    "mit": ("MIT", "MIT-0"),
+    "bsd": ("BSD-2-Clause", "BSD-3-Clause"),
+    "apache": ("Apache-2.0",),
+    "mpl": ("MPL-1.1", "MPL-2.0"),
+    "lgpl": _gnu_identifiers("LGPL", "2.0", "2.1", "3.0"),
+    "gpl": _gnu_identifiers("GPL", "2.0", "3.0"),
+    "agpl": _gnu_identifiers("AGPL", "3.0"),
+    **{key: (f"{key.upper()}-3.0", f"{key.upper()}-4.0") for key in FAMILIES if "cc-by" in key},
+}
+_TAGS = ("SPDX-License-Identifier: {}", "License: {}")
+
 # The usual wordings of a notice around a licence's name.
 _NOTICES = (
     "Licensed under {}.",
@@ -135,6 +154,8 @@ _MENTIONS = (
     "What is the difference between {} and the others?",
     "The article compares {} with older ones.",
     "Many people have never heard of {}.",
+    "This work is not licensed under {}.",
+    "It is no longer available under {}.",
     "She studied at MIT and later moved to Berkeley.",
     "The Apache web server was restarted after version 2.0 came out.",
     "The museum is open to the general public.",
@@ -161,7 +182,7 @@ def templates() -> dict[str, list[str]]:
     for key, family in FAMILIES.items():
         names = {*family.names, *(name.replace("icense", "icence") for name in family.names)}
         notices = [notice.format(name) for notice in _NOTICES for name in sorted(names)]
-        found[key] = [*notices, *family.passages]
+        found[key] = [*notices, *_tagged(key), *family.passages]
     return found
 
 
@@ -174,6 +195,7 @@ def labelled_paragraphs(per_family: int = 160, seed: int = 0) -> list[tuple[str,
             core = draw.choice(_NOTICES if is_notice else family.passages)
             core = core.format(draw.choice(family.names)) if is_notice else core
             examples.append((_surrounded(draw, _with_copyright(draw, core)), key))
+        examples += [(_surrounded(draw, tag), key) for tag in _tagged(key) * 3]
 
     names = [name for family in FAMILIES.values() for name in family.names]
     for _ in range(2 * per_family):
@@ -181,9 +203,18 @@ def labelled_paragraphs(per_family: int = 160, seed: int = 0) -> list[tuple[str,
         mention = draw.choice(_MENTIONS).format(draw.choice(names))
         prose = _filler(draw, draw.choice([1, 3, 10, 40, 150]))
         examples += [(_surrounded(draw, core), UNKNOWN) for core in (unheard_of, mention, prose)]
+    # Short words turn up by chance in any long text.
+    letters = sorted({own[0].partition("-")[0] for own in _IDENTIFIERS.values()})
+    for _ in range(per_family // 4):
+        scattered = (f"{word} {_filler(draw, 30)}" for word in draw.sample(letters, 4))
+        examples.append((" ".join(scattered), UNKNOWN))
     return examples
 
 
+def _tagged(family: str) -> list[str]:
+    return [tag.format(name) for tag in _TAGS for name in _IDENTIFIERS.get(family, ())]
+
+
 def _with_copyright(draw: random.Random, core: str) -> str:
     holder = f"Copyright (c) {draw.randint(1990, 2025)} {_invented_word(draw)}."
     return draw.choice([core, core, f"{holder} {core}", f"{holder} All rights reserved. {core}"])

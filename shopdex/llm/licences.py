@@ -5,6 +5,7 @@ Its temperature and the bias of ``unknown`` are calibrated on held-out examples.
 confirmed if the paragraph holds most of one of that family's templates.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -31,12 +32,23 @@ _HELD_OUT_SHARE = 0.2
 # An n-gram is a feature if a template or so many examples hold it.
 _LEAST_USES = 3
 
+# The words with which a denial starts (the last is the end of "isn't"), and its whole clause.
+_NEGATIONS = "not never no t"
+_DENIAL = re.compile(
+    r"(?i)(?:not|never|no\s+longer|(?<=n['’])t)\s+(?:(?!only|just)\w+\s+){0,2}?"
+    r"(?:under\b|(?:covered|governed)\s+by|subject\s+to|in\s+the\s+public\s+domain)"
+    r"(?:(?![.;!?]\s|\n\n|\b(?:but|and|it)\b).){0,200}",
+    re.DOTALL,
+)
+
 
 class _Paragraphs:
     """The paragraphs of some texts, as bounds among their words, and the n-grams of each.
 
     A line goes on in the next one if it is wrapped: it ends in a letter, digit, comma or semicolon,
     and the next is not blank. With ``whole``, each text is one paragraph.
+
+    The words of a clause that denies a licence are set apart from the same words elsewhere.
     """
 
     def __init__(self, texts: Texts, whole: bool = False):
@@ -49,6 +61,10 @@ class _Paragraphs:
             is_wrapped |= texts.letters[lasts] != 0
             self.bounds = np.union1d(words.bounds, words.starts.searchsorted(ends[~is_wrapped]))
         hashes, owners = words.hashes(texts.letters), owners_of(self.bounds)
+        for first in np.flatnonzero(np.isin(hashes, _negations())):
+            if denial := _DENIAL.match(texts.joined, words.starts[first]):
+                end = min(words.starts.searchsorted(denial.end()), self.bounds[owners[first] + 1])
+                hashes[first:end] = mix(hashes[first:end])
         is_pair = owners[1:] == owners[:-1]
         self.ngrams = np.append(hashes, (mix(hashes[:-1]) + hashes[1:])[is_pair])
         self.owners = np.append(owners, owners[1:][is_pair])
@@ -152,9 +168,11 @@ def scan_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
 
     Of several confirmed families the most restrictive governs, and one that is not built in counts
     as such. A reservation of rights yields to any licence, since open notices often start with one.
-    Without a confirmed notice, as for a null or empty text, both columns say ``unknown``.
+    Without a confirmed notice, as for a null or empty text, both columns say ``unknown``. They do
+    so too in place of a permissive licence if the text has an unconfirmed notice of a stricter one.
 
-    Each row is read alone and kept. Input columns stay unless an added one has their name.
+    Each row is read alone and whole, however long, and is kept; an empty table stays empty. Input
+    columns stay unless an added one has their name.
     """
     ranking = F.lit([RESERVED, *(family for family in FAMILIES if family != RESERVED)])
 
@@ -163,7 +181,10 @@ def scan_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
         return F.when(notice.confirmed, F.struct(rank == 0, rank, notice.family.alias("family")))
 
     terms = F.map_from_arrays(F.lit(list(FAMILIES)), F.lit([f.terms for f in FAMILIES.values()]))
-    governing = F.array_max(F.transform("notices", ranked)).family
+    permissive = [name for name, family in FAMILIES.items() if family.terms == "permissive"]
+    has_stricter = F.exists("notices", lambda notice: ~notice.family.isin(RESERVED, *permissive))
+    strictest = F.array_max(F.transform("notices", ranked)).family
+    governing = F.when(~(strictest.isin(permissive) & has_stricter), strictest)
     return (
         docs.withColumn("notices", licence_notices("text", model))
         .withColumn("licence", F.coalesce(governing, F.lit(UNKNOWN)))
@@ -171,6 +192,12 @@ def scan_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
     )
 
 
+@cache
+def _negations() -> np.ndarray:
+    texts = Texts([_NEGATIONS])
+    return texts.words().hashes(texts.letters)
+
+
 def _regression(
     rows: np.ndarray, columns: np.ndarray, truth: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,14 @@
 """Licence scans. The notices and their holders here are made up for the tests."""
 
+import re
+from itertools import pairwise
+
 import numpy as np
 
 from shopdex.llm import queries
 from shopdex.llm.licence_examples import labelled_paragraphs
 from shopdex.llm.licences import default_model, scan_licences, train_licence_model
+from shopdex.llm.text import Texts, mix
 from tests.llm.support import keeps_clashing_columns, prose, sql_rows, table, with_clashing_columns
 from tests.support import assert_same_rows, dicts, tuples
 
@@ -74,3 +78,32 @@ def test_sample_documents(spark, sample_dir):
     ]
     found = queries.document_licences(spark, sample_dir).select("doc_id", "licence")
     assert_same_rows(tuples(found), expected)
+
+
+def test_denials_and_identifier_tags_never_err_towards_permissive(spark):
+    mit, tag = "Released under the MIT License.\n\n", "SPDX-License-Identifier: "
+    expected = {
+        "This project is not licensed under the MIT License. All rights reserved.": "restricted",
+        "The logo isn't covered by the Apache License, Version 2.0.": "unknown",
+        "These scans are not in the public domain.": "unknown",
+        f"{tag}GPL-2.0-only": "copyleft",
+        f"// {tag}GPL-3.0": "copyleft",
+        f"/* {tag}LGPL-2.1+ */": "copyleft",
+        f"# {tag}BSD-2-Clause": "permissive",
+        f"{mit}{tag}GPL-2.0-only": "copyleft",
+        f"{mit}Some parts: GNU GPL": "unknown",
+    }
+    scanned = scan_licences(table(spark, "text string", list(zip(expected))))
+    assert dict(tuples(scanned.select("text", "terms"))) == expected
+
+
+def test_probabilities_equal_those_of_a_loop_over_words_and_pairs():
+    model, (paragraphs, _) = default_model(), zip(*labelled_paragraphs(5, seed=7))
+    weights = dict(zip(model.vocabulary.tolist(), model.weights))
+    for paragraph, found in zip(paragraphs, model.probabilities(paragraphs)):
+        spelled = Texts(re.findall(r"[^\W_]+", paragraph))
+        if not {"not", "no", "never"} & set(spelled.strings):
+            hashes = spelled.words().hashes(spelled.letters)[:, None]
+            grams = {int(gram[0]) for gram in [*hashes, *(mix(a) + b for a, b in pairwise(hashes))]}
+            odds = np.exp(model.biases + sum(weights.get(gram, 0) for gram in grams))
+            assert np.allclose(found, odds / odds.sum())
