@@ -1,6 +1,15 @@
-"""Exact top-k search by inner product, over blocks of queries and blocks of data."""
+"""Exact top-k search by inner product, with cover trees whose top level spans the cluster.
+
+That level is a net of pivots, and every row lies in the ball of its nearest one. A query first
+searches its most promising ball. The k-th score that it finds there rules out, by their covering
+radii, the balls that cannot hold a better row, and it is shuffled to the others only.
+
+In a ball, each block of visiting queries meets each block of rows in a task of its own, which
+indexes both in cover trees, walks them together and passes on ``k`` rows per query.
+"""
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shopdex.llm.cover_tree import CoverTree, DualTreeSearch
-from shopdex.llm.frames import arrow_schema
+from shopdex.llm.frames import arrow_schema, bounded_sample, lists_of
+from shopdex.llm.text import bounds_of
 from shopdex.operators.keyed import top_per_key
-from shopdex.sources.workspace import materialize_counted
+from shopdex.sources.workspace import materialize, materialize_counted
 
 _LEAF_SIZE = 128
 # Below these squared lengths, no inner product overflows the type.
 _MAX_SQUARED_LENGTH = {"long": 2.0**63 * (1 - 1e-9), "double": 1e300}
 
+# The net is chosen from a sample of at most ``_MAX_PIVOTS * _SAMPLE_PER_PIVOT`` rows.
+_ROWS_PER_PIVOT, _MAX_PIVOTS, _SAMPLE_PER_PIVOT = 1024, 2048, 16
+_ROWS_AT_ONCE = 1024
+# Widens a bound, so that rounding never prunes an answer or a tie.
+_SLACK = 1e-9
+
 
 def top_inner_products(
     queries: DataFrame, data: DataFrame, k: int, block_size: int = 8192
@@ -28,39 +44,75 @@ def top_inner_products(
     if both hold integers, else doubles. Ranks count from 1, ties go to the smaller id, and a query
     never finds its own id. A query with fewer candidates than ``k`` gets them all.
 
-    Every block of queries meets every block of data in a task of its own, which indexes both in
-    cover trees, walks them together and passes on ``k`` rows per query.
-
     A row takes no part if its id or vector is null, a component is null or not finite, or its
     scores could overflow. A shorter vector counts as padded with zeros. Of rows with one id, the
-    one with the least vector counts.
+    one with the least vector counts. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     kinds = [side.select("embedding").schema[0].dataType.elementType for side in (queries, data)]
     kind = "long" if all(isinstance(found, IntegralType) for found in kinds) else "double"
-    (queries, query_count), (data, data_count) = (
-        materialize_counted(_usable(side, kind)) for side in (queries, data)
-    )
-    blocks = {
-        "query_block": max(1, math.ceil(query_count / block_size)),
-        "data_block": max(1, math.ceil(data_count / block_size)),
-    }
-    dealt_queries = _dealt(queries, "query_block", "data_block", blocks)
-    dealt_data = _dealt(data, "data_block", "query_block", blocks)
+    balls = Balls(_usable(data, kind))
 
-    columns = f"query_id long, vec_id long, score {kind}"
-    schema = arrow_schema(columns)
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
-    def search(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
-        if not len(query_block) or not len(data_block):
-            return schema.empty_table()
-        return pa.table(_search_block(query_block, data_block.sort_by("vec_id"), k), schema=schema)
+    first_visits = materialize(_usable(queries, kind).withColumn("ball", balls.most_promising()))
+    first = materialize(best(_search(first_visits, balls, k, block_size, kind)))
+    bars = first.where(f"rank = {k}").selectExpr("query_id AS vec_id", "double(score) AS bar")
+    others = F.explode(F.array_remove(balls.in_reach(), F.col("ball")))
+    visits = first_visits.join(bars, "vec_id", "left").withColumn("ball", others).drop("bar")
+    found = _search(visits, balls, k, block_size, kind).union(first.drop("rank"))
+    return best(found).select("query_id", "rank", "vec_id", "score")
+
+
+class Balls:
+    """Stored ``rows`` with their ``ball``, and each ball's number of rows in ``sizes``."""
+
+    def __init__(self, data: DataFrame):
+        data, count = materialize_counted(data)
+        wanted = min(_MAX_PIVOTS, math.ceil(count / _ROWS_PER_PIVOT))
+        sample = bounded_sample(data, _SAMPLE_PER_PIVOT * wanted, "vec_id").toArrow()["embedding"]
+        pivots = _net(_padded([sample]).astype(np.float64), wanted) if count else np.zeros((1, 1))
+        self._pivots = data.sparkSession.sparkContext.broadcast(pivots)
+
+        nearest = self._beside_pivots(_nearest, "struct<ball: long, distance: double>")
+        placed = data.withColumn("nearest", nearest).select(*data.columns, "nearest.*")
+        self.rows = materialize(placed)
+        extents = F.count("*").alias("size"), F.max("distance").alias("radius")
+        self.sizes = materialize(self.rows.groupBy("ball").agg(*extents))
+        self._radii = np.zeros(len(pivots))
+        for ball, _, radius in self.sizes.collect():
+            self._radii[ball] = radius
+
+    def most_promising(self) -> Column:
+        return self._beside_pivots(lambda own, pivots: pa.array((own @ pivots.T).argmax(1)), "long")
+
+    def in_reach(self) -> Column:
+        """The balls in which an ``embedding`` may score its ``bar``; all if that is null."""
+        radii = self._radii
 
-    tasks = dealt_queries.groupBy(*blocks).cogroup(dealt_data.groupBy(*blocks))
-    found = tasks.applyInArrow(search, columns)
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+        def reachable(vectors: np.ndarray, pivots: np.ndarray, bars: pa.Array) -> pa.Array:
+            widths = radii + _SLACK * (radii + np.linalg.norm(pivots, axis=1))
+            bounds = vectors @ pivots.T + np.outer(np.linalg.norm(vectors, axis=1), widths)
+            is_near = bounds >= bars.fill_null(-np.inf).to_numpy()[:, None]
+            return lists_of(np.nonzero(is_near)[1], bounds_of(is_near.sum(axis=1)))
+
+        return self._beside_pivots(reachable, "array<long>", "bar")
+
+    def _beside_pivots(self, function: Callable[..., pa.Array], result: str, *more: str) -> Column:
+        """A column from a function of embeddings and pivots, padded alike, and ``more`` columns."""
+        shared = self._pivots
+
+        def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for first in range(0, len(batch), _ROWS_AT_ONCE):
+                    embeddings, *rest = batch.slice(first, _ROWS_AT_ONCE).flatten()
+                    vectors = _padded([embeddings], shared.value.shape[1]).astype(np.float64)
+                    padding = (0, 0), (0, vectors.shape[1] - shared.value.shape[1])
+                    yield function(vectors, np.pad(shared.value, padding), *rest)
+
+        return F.arrow_udf(apply, result)(F.struct("embedding", *more))
 
 
 def quantized(embedding: Column, scale: int) -> Column:
@@ -78,12 +130,54 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _dealt(rows: DataFrame, own: str, other: str, blocks: dict[str, int]) -> DataFrame:
-    """Each row in one block of its own side, once for each block of the other."""
-    return rows.select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other),
-        "*",
+def _net(sample: np.ndarray, size: int) -> np.ndarray:
+    """Up to ``size`` points, each the farthest from those before it."""
+    squares = np.einsum("ij,ij->i", sample, sample)
+    chosen, distances = set(), np.full(len(sample), np.inf)
+    for _ in range(size):
+        chosen.add(point := distances.argmax())
+        distances = np.minimum(distances, squares + squares[point] - 2 * (sample @ sample[point]))
+    return sample[sorted(chosen)]
+
+
+def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> pa.Array:
+    balls = (2 * vectors @ pivots.T - np.einsum("ij,ij->i", pivots, pivots)).argmax(axis=1)
+    distances = np.linalg.norm(vectors - pivots[balls], axis=1)
+    return pa.StructArray.from_arrays([balls, distances], ["ball", "distance"])
+
+
+def _search(visits: DataFrame, balls: Balls, k: int, block_size: int, kind: str) -> DataFrame:
+    """Each query's best rows in every block of the balls that it visits."""
+    blocks = materialize(
+        visits.groupBy("ball").count().join(balls.sizes, "ball").select(
+            "ball",
+            F.ceil(F.col("count") / block_size).alias("query_blocks"),
+            F.ceil(F.col("size") / block_size).alias("data_blocks"),
+        )
+    )
+    columns = f"query_id long, vec_id long, score {kind}"
+    schema = arrow_schema(columns)
+
+    def search(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
+        if not len(query_block) or not len(data_block):
+            return schema.empty_table()
+        return pa.table(_search_block(query_block, data_block.sort_by("vec_id"), k), schema=schema)
+
+    tile = "ball", "query_block", "data_block"
+    queries = _dealt(visits, blocks, "query_block", "data_block").groupBy(*tile)
+    data = _dealt(balls.rows, blocks, "data_block", "query_block").groupBy(*tile)
+    return queries.cogroup(data).applyInArrow(search, columns)
+
+
+def _dealt(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
+    """Each row in one block of its own side, once for each block of the other in its ball."""
+    # There are at most ``_MAX_PIVOTS`` balls.
+    return rows.join(F.broadcast(blocks), "ball").selectExpr(
+        "ball AS ball",
+        f"pmod(xxhash64(vec_id), {own}s) AS {own}",
+        f"explode(sequence(0, {other}s - 1)) AS {other}",
+        "vec_id",
+        "embedding",
     )
 
 
@@ -107,9 +201,9 @@ def _search_block(queries: pa.Table, data: pa.Table, k: int) -> list[np.ndarray]
     ]
 
 
-def _padded(columns: list[pa.ChunkedArray]) -> np.ndarray:
+def _padded(columns: list[pa.Array | pa.ChunkedArray], least_width: int = 0) -> np.ndarray:
     lengths = np.concatenate([pc.list_value_length(column).to_numpy() for column in columns])
     values = np.concatenate([pc.list_flatten(column).to_numpy() for column in columns])
-    matrix = np.zeros((len(lengths), lengths.max()), values.dtype)
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+    matrix = np.zeros((len(lengths), lengths.max(initial=least_width)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix

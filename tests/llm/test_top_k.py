@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopdex.llm import queries
+from shopdex.llm import queries, top_k
 from shopdex.llm.cover_tree import CoverTree, DualTreeSearch
 from shopdex.llm.top_k import quantized, top_inner_products
 from tests.llm.support import sql_rows, table, with_clashing_columns
@@ -83,3 +83,23 @@ def test_floats_are_searched_as_they_are_or_in_steps(spark):
     assert tuples(top_inner_products(rows.where("vec_id = 0"), rows, k=3)) == [(0, 1, 1, 0.499)]
     steps = rows.withColumn("embedding", quantized(F.col("embedding"), 256))
     assert tuples(top_inner_products(steps.where("vec_id = 0"), steps, 3)) == [(0, 1, 1, 127 * 256)]
+
+
+def test_on_clustered_data_most_queries_never_visit_most_balls(spark, monkeypatch):
+    draw, visits, search = np.random.default_rng(5), [], top_k._search
+    centres = draw.normal(scale=100, size=(24, 32))
+    vectors = (centres[np.arange(32_768) % 24] + draw.normal(size=(32_768, 32)) * 5).astype(int)
+
+    def counting(asked, balls, *rest):
+        visits.append((asked.count(), balls.sizes.count()))
+        return search(asked, balls, *rest)
+
+    monkeypatch.setattr(top_k, "_search", counting)
+    data = table(spark, "vec_id long, embedding array<long>", list(enumerate(vectors)))
+    found = top_inner_products(data.where("vec_id < 200"), data, k=5).toArrow()
+    scores = vectors[:200] @ vectors.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    expected = np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    in_order = found.sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    assert in_order["vec_id"].to_pylist() == expected
+    assert sum(count for count, _ in visits) < 0.1 * 200 * visits[0][1]
