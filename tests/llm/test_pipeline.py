@@ -1,5 +1,7 @@
 """The stages in turn. The insult and the address here are made up for the test."""
 
+from collections import defaultdict
+
 import numpy as np
 
 import corpus_pipeline
@@ -23,6 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir):
         5: "write to jo@shop.example",
         6: None,
         7: "",
+        8: prose(60_000, seed=3),
         None: "no id",
     }
     rows = [(doc_id, text, None, "web", None) for doc_id, text in texts.items()]
@@ -37,9 +40,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir):
     assert tuples(docs.where("doc_id = 5").select("n_chars")) == [(16,)]
 
     encoder, pieces = load_encoder(tokenizer_path()), corpus_pipeline.pack(spark, docs, tiny_dir)
-    ids = {piece["doc_id"]: np.frombuffer(piece["ids"], "<u4") for piece in dicts(pieces)}
-    packed = {doc_id: encoder.decode(own[:-1]) for doc_id, own in ids.items()}
-    assert packed == {2: texts[2], 5: "write to [EMAIL]", 6: "", 7: "", None: "no id"}
+    ids = defaultdict(bytes)
+    for piece in dicts(pieces.orderBy("start")):
+        ids[piece["doc_id"]] += piece["ids"]
+    packed = {key: encoder.decode(np.frombuffer(own, "<u4")[:-1]) for key, own in ids.items()}
+    assert packed == {2: texts[2], 5: "write to [EMAIL]", 6: "", 7: "", 8: texts[8], None: "no id"}
 
 
 def test_most_of_the_sample_is_packed(spark, tiny_dir):
