@@ -11,8 +11,9 @@ def _bodies(fetches: DataFrame) -> DataFrame:
     return fetches.where("html IS NOT NULL").select("fetch_id", "html")
 
 
-def page_text(fetches: DataFrame) -> DataFrame:
-    text = markup.visible_text("html").alias("visible_text")
+def page_text(fetches: DataFrame, all_references: bool = False) -> DataFrame:
+    decode = markup.decode_like_a_browser if all_references else markup.decode_entities
+    text = markup.visible_text("html", decode).alias("visible_text")
     return _bodies(fetches).select("fetch_id", text).distinct()
 
 

@@ -7,8 +7,10 @@ Repeated groups are possessive (``*+``). Java keeps a stack frame for each turn
 of group, which a long page would overflow.
 """
 
+import json
 import sys
 from collections.abc import Callable, Sequence
+from html.entities import html5
 from string import ascii_letters
 
 from pyspark.sql import Column
@@ -76,7 +78,7 @@ def decode_entities(text: Column) -> Column:
     return text
 
 
-def decode_all_references(text: Column) -> Column:
+def decode_all_references(text: Column, by_name: Decoder = decode_entities) -> Column:
     """``decode_entities`` that in the same pass decodes the numbers of valid characters too."""
 
     def decoded(piece: Column) -> Column:
@@ -85,11 +87,23 @@ def decode_all_references(text: Column) -> Column:
         is_valid = point.between(1, sys.maxunicode) & ~point.between(0xD800, 0xDFFF)
         utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(F.when(is_valid, point)), 8, "0")))
         replaced = F.concat(F.decode(utf32, "UTF-32"), F.regexp_replace(piece, "^[^;]*;", ""))
-        return F.coalesce(replaced, decode_entities(piece))
+        return F.coalesce(replaced, by_name(piece))
 
     return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
 
 
+def decode_like_a_browser(text: Column) -> Column:
+    """``decode_all_references`` with every name that HTML defines, such as ``&eacute;``."""
+    names = {name: value for name, value in html5.items() if name.endswith(";")}
+    characters = F.from_json(F.lit(json.dumps(names)), "map<string, string>")
+
+    def by_name(piece: Column) -> Column:
+        character = F.try_element_at(characters, first_match(piece, r"^&(\p{Alnum}++;)"))
+        return F.coalesce(F.concat(character, F.regexp_replace(piece, "^[^;]*;", "")), piece)
+
+    return decode_all_references(text, by_name)
+
+
 def without_hidden(html: ColumnOrName) -> Column:
     """The page with each comment, script and style reduced to an empty tag, ``<!>``."""
     shown = f"(?:[^<]+|<(?!{_HIDDEN})(?:{_TAG})?)*+"
@@ -101,9 +115,9 @@ def without_markup(html: ColumnOrName) -> Column:
     return F.regexp_replace(html, f"{_MARKUP}(?:{_MARKUP})*+", " ")
 
 
-def visible_text(html: ColumnOrName) -> Column:
+def visible_text(html: ColumnOrName, decode: Decoder = decode_entities) -> Column:
     """What a visitor can read, title included, on one line."""
-    return squeeze(decode_entities(without_markup(html)))
+    return squeeze(decode(without_markup(html)))
 
 
 def text_lines(html: ColumnOrName, line_tags: Sequence[str] = LINE_TAGS) -> Column:

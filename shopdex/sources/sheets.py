@@ -1,7 +1,6 @@
 """Hand-edited CSV sheets of any size, with whatever columns they have."""
 
-import csv
-import io
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,18 +9,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopdex.functions.text import null_if_empty
+from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup
 from shopdex.operators.ordered import number_all
-from shopdex.sources.csv_files import CSV_OPTIONS, ROWS_PER_FILE
+from shopdex.sources.csv_files import ROWS_PER_FILE
 from shopdex.sources.files import Location
 from shopdex.sources.tables import LISTING_COLUMNS
 from shopdex.sources.workspace import materialize
 
-_HEADER_BYTES = 1 << 16
+_FIRST_READ_BYTES = 1 << 16
 
 # A quotation mark opens a value only at the start of a field. Anywhere else it is plain text.
-_OPEN_VALUE = '"(?:[^"]++|"")*+'
-_ENDS_OPEN = rf'\A(?:(?:{_OPEN_VALUE}"|(?!"))[^,]*+,)*+{_OPEN_VALUE}\z'
+_INSIDE = '(?:[^"]++|"")*+'
+_ENDS_OPEN = rf'\A(?:(?:"{_INSIDE}"|(?!"))[^,]*+,)*+"{_INSIDE}\z'
+# A field after its comma: the part within quotation marks, and the rest.
+_FIELD = rf',(?:"({_INSIDE})"?)?([^,\r\n]*+)'
 
 
 @dataclass(frozen=True)
@@ -47,14 +50,13 @@ class Sheet:
         names = {(name, 1): name for name in LISTING_COLUMNS}
         headings, files = {}, {}
         for path in paths:
-            head = Location(spark, path).read_start(_HEADER_BYTES).decode("utf-8-sig", "replace")
+            header, ending = _header(Location(spark, path))
             columns, seen = [], Counter()
-            for heading in next(filter(None, csv.reader(io.StringIO(head, newline=""))), []):
+            for heading in header:
                 seen[key := heading.strip().lower()] += 1
                 extra = f"extra_{len(names) - len(LISTING_COLUMNS) + 1}"
                 columns.append(names.setdefault((key, seen[key]), extra))
                 headings.setdefault(columns[-1], heading)
-            ending = "\r\n" if head.partition("\n")[0].endswith("\r") else "\n"
             if columns:
                 files.setdefault((tuple(columns), ending), []).append(path)
         return cls(spark, headings | {c: c for c in LISTING_COLUMNS if c not in headings}, files)
@@ -62,15 +64,16 @@ class Sheet:
     def read(self) -> DataFrame:
         """All records as text, with ``row_no`` counting from 1. Empty fields are null.
 
-        A large file is read by many tasks, also if its values hold line breaks.
+        Outside quotation marks, any of LF, CRLF and CR ends a record, also mixed in one file. A large
+        file is read by many tasks, also if its values hold line breaks.
         """
         order = ["file", "place"]
         schema = f"file string, place long, {_as_text(self.headings)}"
         parts = [self.spark.createDataFrame([], schema).limit(0)]
         for (columns, ending), paths in self.files.items():
-            fields = F.from_csv("text", _as_text(columns), {**CSV_OPTIONS, "header": "false"})
-            parsed = _records(self.spark, paths, ending).withColumn("fields", fields)
-            parts.append(parsed.select(*order, "fields.*"))
+            parsed = computed_once(_records(self.spark, paths, ending), fields=_fields("text"))
+            named = [f"get(fields, {number}) AS {name}" for number, name in enumerate(columns)]
+            parts.append(parsed.selectExpr(*order, *named))
         stored = materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
         headers = stored.groupBy("file").agg(F.min("place").alias("header"))
         records = lookup(stored, headers, ["file"], "inner").where("place > header")
@@ -114,6 +117,31 @@ def unreadable_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.union(every).groupBy("file_name").agg(reason.alias("reason")).dropna()
 
 
+def _header(file: Location) -> tuple[list[str], str]:
+    """A file's first record, however long, and the character at which its lines are best split."""
+    size, field = _FIRST_READ_BYTES, re.compile(_FIELD)
+    while True:
+        start = file.read_start(size)
+        text = "," + start.decode("utf-8-sig", "replace").lstrip("\r\n")
+        headings, end = [], 0
+        while len(text) > 1 and (found := field.match(text, end)):
+            headings.append((found[1] or "").replace('""', '"') + found[2])
+            end = found.end()
+        if len(text) >= end + 2 or len(start) < size:
+            return headings, "\n" if "\n" in text[end : end + 2] else "\r"
+        size *= 4
+
+
+def _fields(record: str) -> Column:
+    text = F.concat(F.lit(","), record)
+    quoted, rest = (F.regexp_extract_all(text, F.lit(_FIELD), group) for group in (1, 2))
+
+    def value(inside: Column, after: Column) -> Column:
+        return null_if_empty(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+
+    return F.zip_with(quoted, rest, value)
+
+
 def _records(spark: SparkSession, paths: list[str], ending: str) -> DataFrame:
     """The ``file``, rising ``place`` and ``text`` of every record but empty lines, headers too.
 
@@ -121,9 +149,15 @@ def _records(spark: SparkSession, paths: list[str], ending: str) -> DataFrame:
     One row per block then settles which is so, and how many records end before the block.
     """
     block = ["file", "block"]
-    lines = spark.read.text(paths, lineSep="\n").select(
+    # The reader splits at one character only. Every line keeps the breaks after it.
+    broken = F.regexp_extract_all(F.concat("value", F.lit(ending)), F.lit(r"[^\r\n]*+[\r\n]++"), 0)
+    located = spark.read.text(paths, lineSep=ending).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        "value",
+    )
+    lines = located.withColumn("value", F.explode(broken)).select(
+        *block,
         F.monotonically_increasing_id().alias("line"),
         "value",
         F.col("value").rlike(_ENDS_OPEN).cast("int").alias("if_closed"),
@@ -145,12 +179,12 @@ def _records(spark: SparkSession, paths: list[str], ending: str) -> DataFrame:
     )
     is_end = F.expr("1 - if(begins_open, if_open, if_closed)")
     ordered = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
-    text = F.array_join(ordered["value"], "\n")
+    text = F.rtrim(F.array_join(ordered["value"], ""), F.lit("\r\n"))
     return (
         traced.join(entries, block)
         .withColumn("place", F.col("before") + F.sum(is_end).over(in_block) - is_end)
         .groupBy("file", "place")
-        .agg((F.regexp_replace(text, r"\r\z", "") if ending == "\r\n" else text).alias("text"))
+        .agg(text.alias("text"))
         .where("text != ''")
     )
 

@@ -1,9 +1,13 @@
 """Enriching CSV sheets from disk to disk. All shops, addresses and numbers are made up."""
 
+import csv
+import io
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from shopdex.functions.markup import decode_all_references
+from shopdex.functions.markup import decode_all_references, decode_like_a_browser
 from shopdex.plans.enrich import enrich_sheet
 from shopdex.sources.runs import current_report
 from shopdex.sources.sheets import Sheet
@@ -45,7 +49,7 @@ def test_a_sheet_keeps_its_order_and_its_own_columns(spark, tmp_path):
     assert {file.name: file.read_bytes().decode() for file in sheet.iterdir()} == files
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
 def test_one_file_is_read_by_many_tasks_wherever_its_values_break(spark, tmp_path, ending):
     values = ["a\nb", '"\n\n",\r\n', "long\n" * 400, "x,y\\", '""', "\n", " é "]
     cells = [('"' + value.replace('"', '""') + '"', value) for value in values]
@@ -67,6 +71,29 @@ def test_one_file_is_read_by_many_tasks_wherever_its_values_break(spark, tmp_pat
     assert tracker.getStageInfo(scan).numTasks > 20
 
 
+def test_files_with_mixed_endings_give_the_records_of_the_csv_module(spark, tmp_path):
+    draw, endings, expected = random.Random(4), ["\n", "\r\n", "\r"], []
+    bits = [*endings, ",", ",", '"', '""', "a", "é", " ", "\\"]
+    for number in range(40):
+        header = draw.choice(['"my\nnote",name,c', 'name,"my\nnote",c']) + draw.choice(endings)
+        body = "".join(draw.choices(bits, k=draw.randint(0, 200)))
+        # The last two lines close any value that the random ones have left open.
+        text = f'{header}{body}x"\nz{draw.choice(["", *endings])}'
+        (tmp_path / f"{number:02}.csv").write_bytes(text.encode())
+        for record in csv.DictReader(io.StringIO(text, newline="")):
+            expected.append(tuple(record[name] or None for name in ("name", "my\nnote", "c")))
+    rows = Sheet.at(spark, str(tmp_path)).read().orderBy("row_no")
+    assert tuples(rows.select("name", "extra_1", "extra_2")) == expected
+
+
+def test_a_header_of_any_length_keeps_its_last_columns(spark, tmp_path):
+    wrapped = "a very\r\nlong heading " * 20_000
+    (tmp_path / "sheet.csv").write_bytes(f'"{wrapped}",website\rx,fern.example\r'.encode())
+    sheet = Sheet.at(spark, str(tmp_path))
+    assert sheet.headings["extra_1"] == wrapped
+    assert tuples(sheet.read().select("extra_1", "website")) == [("x", "fern.example")]
+
+
 def test_a_missing_sheet_fails_and_an_empty_one_keeps_its_header(spark, empty_dir, tmp_path):
     sheet = tmp_path / "sheet.csv"
     with pytest.raises(FileNotFoundError, match="missing input"):
@@ -80,3 +107,10 @@ def test_references_are_decoded_once_and_only_if_valid(spark):
     text = "&#65;&#x1F600;&#0000066;&amp;#65;&#38;lt; &#0;&#xD800;&#1114112;&#65 &eacute;&lt;&"
     decoded = spark.range(1).select(decode_all_references(F.lit(text))).first()[0]
     assert decoded == "A😀B&#65;&lt; &#0;&#xD800;&#1114112;&#65 &eacute;<&"
+
+
+def test_every_named_reference_can_be_decoded(spark):
+    text = F.lit("Caf&eacute; &Eacute;&frac12;&amp;eacute; &#233; &nosuch; R&D")
+    assert spark.range(1).select(decode_like_a_browser(text)).first()[0] == (
+        "Café É½&eacute; é &nosuch; R&D"
+    )
