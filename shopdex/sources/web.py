@@ -36,7 +36,8 @@ def http_get(
 ) -> Answer:
     """Fetch a page within about ``timeout`` seconds. An error status is an answer like others.
 
-    A body over ``MAX_BODY_BYTES`` is a download and not a page, and counts as no answer.
+    A body over ``MAX_BODY_BYTES`` is a download and not a page. Its answer keeps its status and
+    address, and has None for a body, which an empty page never has.
     """
     deadline = time.monotonic() + timeout
     try:
@@ -47,9 +48,11 @@ def http_get(
         with response:
             body = bytearray()
             while chunk := response.read1(1 << 16):
-                if time.monotonic() > deadline or len(body) > MAX_BODY_BYTES:
+                if time.monotonic() > deadline:
                     return NO_ANSWER
                 body += chunk
+                if len(body) > MAX_BODY_BYTES:
+                    return response.status, response.url, None
             charset = response.headers.get_content_charset()
             return response.status, response.url, _decoded(body, charset)
     except (OSError, HTTPException, ValueError):

@@ -7,13 +7,14 @@ from urllib.response import addinfourl
 
 from shopdex.plans import crawl
 from shopdex.sources.tables import TABLE_SETTING
-from shopdex.sources.web import NO_ANSWER, http_get, web_opener
+from shopdex.sources.web import MAX_BODY_BYTES, NO_ANSWER, http_get, web_opener
 from tests.support import dicts, tuples, write_tables
 
 SITE = {
     "/old": (301, "Location: /caf%C3%A9", b""),
     "/caf%C3%A9": (200, "Content-Type: text/html; charset=latin-1", b"caf\xe9"),
     "/gone": (404, "Content-Type: text/html; charset=unheard-of", b"sorry"),
+    "/huge": (200, "Content-Type: video/mp4", bytes(MAX_BODY_BYTES + 1)),
     "/loop": (302, "Location: /loop", b""),
     "/trap": (302, "Location: file:///etc/hostname", b""),
 }
@@ -38,6 +39,7 @@ def test_one_request():
     found = (200, "http://a.example/caf%C3%A9", "café")
     assert get("http://a.example/old") == get("http://a.example/café") == found
     assert get("http://a.example/gone") == (404, "http://a.example/gone", "sorry")
+    assert get("http://a.example/huge") == (200, "http://a.example/huge", None)
     assert get("http://a.example/loop")[0] == get("http://a.example/trap")[0] == 302
     assert get("http://a.example/silent") == get("http://a.example/old", timeout=-1) == NO_ANSWER
     assert get("file:///etc/hostname") == get("http://[broken") == NO_ANSWER
