@@ -5,6 +5,8 @@ the stored table. The other input tables must stay as they are; if one changes,
 new ``out_dir``.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopdex.functions.addresses import DEFAULT_STATE
@@ -12,6 +14,7 @@ from shopdex.sources.runs import job_folder
 from shopdex.sources.tables import Tables
 from shopdex.streaming import aggregates, refresh
 from shopdex.streaming.arrivals import arrivals
+from shopdex.streaming.bursts import maintain_bursts
 from shopdex.streaming.card_listing import maintain_card_listing
 
 
@@ -31,6 +34,24 @@ def stream_fetch_health(
     return aggregates.maintain_fetch_health(arrivals(tables, "site_fetches", folder), folder)
 
 
+def stream_block_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    gap_hours: float = 24,
+    delay_hours: float = 72,
+) -> DataFrame:
+    """Find the bursts in which a host kept turning the crawler away, with status 403 or 429.
+
+    One row per burst, which ends after ``gap_hours`` without a blocked fetch. Its state is released
+    ``delay_hours`` later. Rows that come later still are kept in the table ``late`` and count too.
+    The gap must stay the same for an ``out_dir``.
+    """
+    tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_block_bursts", out_dir)
+    gap, delay = timedelta(hours=gap_hours), timedelta(hours=delay_hours)
+    return maintain_bursts(arrivals(tables, "site_fetches", folder), folder, gap, delay)
+
+
 def stream_new_shops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record when each shop first showed up in saved output, and whether it was checked by hand."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_new_shops", out_dir)

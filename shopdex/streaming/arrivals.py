@@ -51,7 +51,7 @@ def _deliveries(table: DataFrame, folder: Location) -> Location:
 
 
 def process_arrivals(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], object]
+    stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], object], mode: str = "update"
 ) -> None:
     """Call ``apply`` with every batch not yet processed and a name for it; then return.
 
@@ -63,7 +63,7 @@ def process_arrivals(
         with scratch_scope(stream.sparkSession):
             apply(batch, f"batch{number}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     writer.option("checkpointLocation", f"{folder}/checkpoint")
     with _state_defaults(stream.sparkSession):
         query = writer.trigger(availableNow=True).start()
@@ -74,7 +74,8 @@ def process_arrivals(
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, keep state in RocksDB, in one partition per bucket.
 
-    No row is dropped for being late, so state grows with the keys and must not live on the heap.
+    Without a watermark, state grows with the keys and must not live on the heap. Sessions are merged
+    before their shuffle too, so that a hot key does not send all its rows to one task.
     """
     defaults = {
         "spark.sql.shuffle.partitions": bucket_count(spark),
@@ -82,6 +83,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
     }
     with _STARTING:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]

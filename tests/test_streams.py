@@ -12,6 +12,7 @@ from tests.support import add_file, assert_matches_statement, day, stop, tuples,
 STREAMED_TABLES = {
     "stream_latest_responses": "site_fetches",
     "stream_fetch_health": "site_fetches",
+    "stream_block_bursts": "site_fetches",
     "stream_phone_fill": "site_fetches",
     "stream_new_shops": "saved_listings",
     "stream_search_picks": "search_hits",
