@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.listings.cleaning import distinct_shops
-from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.listings.merging import carry_over_websites
-from shopdex.search import candidates, directory, quality, websites
+from shopdex.search import candidates, directory, quality, screening, websites
 from shopdex.sources.runs import Run, each_value
 from shopdex.sources.tables import Tables
 
@@ -78,3 +77,16 @@ def directory_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     shops = distinct_shops(tables["listings"], ["name", "city"])
     return directory.answer_queries(tables["search_hits"], shops)
+
+
+def host_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the hosts in search results against all rules and all domains that shops already own.
+
+    One row per host and rule whose fragment it contains. Hand-checked domains form the list
+    ``claimed``. The rules stay a table, so there may be any number of them.
+    """
+    tables = Tables(spark, data_dir)
+    claimed = screening.claimed_domains(tables["curated_listings"])
+    rules = tables["host_rules"].select(*claimed.columns).union(claimed)
+    matches = screening.rule_matches(screening.hit_hosts(tables["search_hits"]), rules)
+    return matches.select("host", "list_name", "fragment", "strict", "hits")

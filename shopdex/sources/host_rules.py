@@ -22,7 +22,7 @@ class HostRules:
     """Hand-kept lists of host fragments, lowest ``rule_id`` first.
 
     They are configuration and do not grow with the data, so they become literal predicates in
-    the plan. As a table they would need a nested-loop join for every substring test.
+    the plan. Rules that do grow stay a table, which ``search.screening`` matches at any size.
     """
 
     def __init__(self, rules: Iterable[HostRule]):
@@ -32,7 +32,7 @@ class HostRules:
     def from_table(cls, table: DataFrame) -> "HostRules":
         rows = table.select(*HostRule._fields).take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:
-            raise ValueError(f"host_rules is configuration and may hold at most {MAX_RULES} rules")
+            raise ValueError(f"at most {MAX_RULES} rules fit in a plan; see search.screening")
         return cls(HostRule(*row) for row in rows)
 
     def of(self, *list_names: str) -> list[HostRule]:
@@ -44,3 +44,6 @@ class HostRules:
     def match(self, text: ColumnOrName, *list_names: str) -> Column:
         """Whether the text contains a fragment of one of the lists."""
         return contains_any(text, self.fragments(*list_names))
+
+    def match_any(self, text: ColumnOrName) -> Column:
+        return self.match(text, *{rule.list_name for rule in self._rules})
