@@ -6,10 +6,10 @@ rows: the window runs inside a chunk, and only a row or two per chunk meet acros
 A ``chunk`` is an expression that never falls as the order rises, such as the hour of a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
@@ -123,3 +123,40 @@ def with_previous(
         .withColumn("previous", across)
         .drop("_chunk", "_is_first")
     )
+
+
+def with_greatest_before(
+    rows: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], **values: Column
+) -> DataFrame:
+    """Add the greatest of each value over the group's earlier rows. ``rows`` is read twice."""
+    return _carried(rows, group, chunk, order, values, (F.asc, F.max, F.greatest))
+
+
+def with_least_after(
+    rows: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], **values: Column
+) -> DataFrame:
+    """Like ``with_greatest_before`` for the least over the later rows."""
+    return _carried(rows, group, chunk, order, values, (F.desc, F.min, F.least))
+
+
+def _carried(
+    rows: DataFrame,
+    group: Sequence[str],
+    chunk: str,
+    order: Sequence[str],
+    values: dict[str, Column],
+    functions: tuple[Callable[..., Column], ...],
+) -> DataFrame:
+    (direction, extreme, combine), part = functions, [*group, chunk]
+
+    def passed(keys: Sequence[str], by: Sequence[str]) -> WindowSpec:
+        ordered = Window.partitionBy(*keys).orderBy(*map(direction, by))
+        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+    chunks = rows.groupBy(*part).agg(*[extreme(value).alias(n) for n, value in values.items()])
+    carried = F.struct(*[extreme(n).over(passed(group, [chunk])).alias(n) for n in values])
+    joined = rows.join(chunks.select(*part, carried.alias("_carried")), part, "left")
+    inside = {name: extreme(value).over(passed(part, order)) for name, value in values.items()}
+    return joined.select(
+        *rows.columns, *[combine(own, f"_carried.{name}").alias(name) for name, own in inside.items()]
+    )

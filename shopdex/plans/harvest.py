@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from shopdex.functions.addresses import DEFAULT_STATE
-from shopdex.harvest import blocks, captures, cards, contacts, frames, lines, strict
+from shopdex.harvest import blocks, captures, cards, contacts, frames, lines, repeats, strict
 from shopdex.harvest.inputs import FINDER_TABLES, detail_panels, finder_elements
 from shopdex.listings.cleaning import INCOMPLETE_REASONS, accepted, first_complete
 from shopdex.reports.accuracy import compare_harvests
@@ -54,6 +54,23 @@ def finder_cards(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE)
     return cut.select(*cards.CARD, "line_count", "name", "address_line", "website")
 
 
+def markerless_cards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """Cut finder pages of any layout into shop cards, by their repeating structure alone.
+
+    One row per card. Directions controls are set aside before cutting. Where a frame has them, they
+    serve as the truth against which the report gives recall and precision.
+    """
+    tables = Tables(spark, data_dir)
+    tables.require("finder_elements", "host_rules")
+    with Run("markerless_cards", tables, out_dir, state=state) as run:
+        elements = repeats.describe_elements(finder_elements(tables), tables.rules, state)
+        found = run.table("cards", lambda: repeats.repeating_cards(elements.where("NOT is_marker")))
+        run.report(**repeats.agreement_with_markers(found, elements))
+    return found
+
+
 def line_records(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Show what the line harvests make of every address, before any record is judged.
 
