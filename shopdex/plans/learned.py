@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopdex.crawl import responses, sites
-from shopdex.learning import bad_names, extraction, menu_platform, pair_match, website_choice
+from shopdex.functions.addresses import DEFAULT_STATE
+from shopdex.learning import (
+    address_split,
+    bad_names,
+    extraction,
+    menu_platform,
+    pair_match,
+    website_choice,
+)
 from shopdex.learning import similar_shops as similarity
 from shopdex.listings.cleaning import distinct_shops
+from shopdex.operators.keyed import lookup
 from shopdex.search.candidates import keyed_hits, leading_hits
 from shopdex.sources.runs import Run
 from shopdex.sources.tables import Tables
@@ -40,6 +49,30 @@ def learned_website_choice(
     return choices.select("query_key", "website", "score")
 
 
+def learned_address_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """Split addresses into street and city by a model, also without commas or with accents.
+
+    One row per line that starts with a digit and has two or more words before the state's code. The
+    report compares the model's accuracy with the fixed pattern's, with commas and without.
+    """
+    tables = Tables(spark, data_dir)
+    labels = address_split.labelled_addresses(tables["curated_listings"])
+    lines = address_split.numbered_lines(tables["finder_elements"], state)
+
+    def split() -> DataFrame:
+        stored = materialize(lines)
+        parts = address_split.judged(address_split.split_lines(stored, model, state), labels, state)
+        return lookup(stored, materialize(parts), ["line"], "inner")
+
+    with Run("learned_address_split", tables, out_dir, state=state) as run:
+        model = run.table("model", lambda: address_split.train(labels))
+        found = run.table("addresses", split, address_split.ACCURACY_COUNTS)
+        run.report(accuracy=address_split.accuracies(run.counts("addresses")))
+    return found.select(*lines.columns, "street", "city", "zip")
+
+
 def learned_pair_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score suspected duplicates with a model trained on the pairs that were judged.
 
