@@ -31,10 +31,10 @@ def _runs(saved: DataFrame) -> DataFrame:
     return _named(saved).select(*RUN).distinct()
 
 
-def _next_runs(saved: DataFrame) -> DataFrame:
-    """Every run with the time of its source's next one as ``next_at``."""
+def next_runs(rows: DataFrame) -> DataFrame:
+    """The run of every row, with the time of its source's next one as ``next_at``."""
     in_order = Window.partitionBy("source").orderBy("saved_at")
-    return _runs(saved).withColumn("next_at", F.lead("saved_at").over(in_order))
+    return rows.select(*RUN).distinct().withColumn("next_at", F.lead("saved_at").over(in_order))
 
 
 def snapshot_diff(saved: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def snapshot_diff(saved: DataFrame) -> DataFrame:
 def contact_versions(saved: DataFrame) -> DataFrame:
     """One row per stretch of consecutive runs that list a shop with the same website and phone."""
     rows = _named(saved).select(*SHOP, "saved_at", "row_id", F.struct(*_CONTACT).alias("contact"))
-    sightings = last_per_key(lookup(rows, _next_runs(saved), RUN), [*SHOP, "saved_at"], ["row_id"])
+    sightings = last_per_key(lookup(rows, next_runs(_named(saved)), RUN), [*SHOP, "saved_at"], ["row_id"])
 
     in_order = Window.partitionBy("match_key", "source").orderBy("saved_at")
     expected = F.lag(F.struct(F.col("next_at").alias("saved_at"), "contact")).over(in_order)
@@ -84,7 +84,7 @@ def shop_lifetimes(saved: DataFrame) -> DataFrame:
         ["saved_at", "row_id"],
         first_seen=F.min("saved_at"),
     )
-    ended = lookup(shops, _next_runs(saved), RUN)
+    ended = lookup(shops, next_runs(_named(saved)), RUN)
     return ended.select("city", "first_seen", F.col("next_at").alias("left_at"))
 
 

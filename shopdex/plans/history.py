@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopdex.listings import history
+from shopdex.listings import history, identity
 from shopdex.sources.runs import Run, job_folder
 from shopdex.sources.tables import Tables
 
@@ -31,6 +31,21 @@ def listing_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
         return run.table("history", lambda: history.contact_versions(saved), current)
 
 
+def shop_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each shop one identity across runs, so that a rename is not a closure and an opening.
+
+    One row per source and match key, with the ``shop_id`` that all keys of a shop share. The stage
+    ``renames`` lists each one with its run and its old and new name, lower-cased.
+    """
+    tables = Tables(spark, data_dir)
+    saved = tables["saved_listings"]
+    with Run("shop_lineage", tables, out_dir) as run:
+        seen = run.table("sightings", lambda: identity.sightings(saved))
+        renamed = run.table("renames", lambda: identity.renames(seen))
+        counts = {"renamed": "renames > 0"}
+        return run.table("identities", lambda: identity.identities(seen, renamed), counts)
+
+
 def daily_refresh_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = BACKLOG_LOADS
 ) -> DataFrame:

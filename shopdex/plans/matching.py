@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopdex.listings import matching
+from shopdex.listings import identity, matching
 from shopdex.listings.cleaning import IDENTITY_COLUMNS, distinct_shops
 from shopdex.sources.tables import Tables
 
@@ -44,3 +44,13 @@ def approx_curated_matches(
     """
     tables = Tables(spark, data_dir)
     return matching.similar_to_curated(tables["listings"], tables["curated_listings"], threshold)
+
+
+def match_shops_at_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair listed with hand-checked shops one to one at each address, to repair names in malls too.
+
+    One row per listing with a street and a city. Equal names pair first, and the rest so that their
+    edit distances add up to the least.
+    """
+    tables = Tables(spark, data_dir)
+    return identity.partners_at_address(tables["listings"], tables["curated_listings"])
