@@ -13,6 +13,7 @@ from shopdex.sources.archive import add_to_archive, read_archive
 from shopdex.sources.files import Location
 from shopdex.sources.runs import Run, each_value, job_folder
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
+from shopdex.sources.web_archive import read_web_archive, write_web_archive
 
 # Consumers of the open-data file expect the phone before the website.
 FEED_CSV_COLUMNS = ("name", "street", "city", "state", "zip", "phone", "website", "source")
@@ -100,3 +101,17 @@ def fetch_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None
     folder = job_folder(spark, "fetch_archive", out_dir)
     add_to_archive(Tables(spark, data_dir)["site_fetches"], folder)
     return archive_contents(read_archive(spark, folder))
+
+
+def web_archive_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the fetch log as standard WARC files for other crawlers, and read it back from them.
+
+    One row per distinct fetch, failed ones too, with every value as it was.
+    """
+    tables = Tables(spark, data_dir)
+    fetches = tables["site_fetches"]
+    with Run("web_archive_round_trip", tables, out_dir) as run:
+        archive = run.stage("archive", partial(write_web_archive, fetches))
+    return read_web_archive(spark, archive["path"])
