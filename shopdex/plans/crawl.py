@@ -5,7 +5,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopdex.crawl import audit, fetching, frontier, links, monitoring, pages, responses, sites
+from shopdex.crawl import (
+    audit,
+    domains,
+    fetching,
+    frontier,
+    links,
+    monitoring,
+    pages,
+    responses,
+    sites,
+)
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.sources.archive import add_to_archive, read_archive
 from shopdex.sources.files import Location
@@ -14,6 +24,8 @@ from shopdex.sources.tables import Tables
 from shopdex.sources.web import http_get
 from shopdex.sources.workspace import materialize
 
+REPORTED_HUBS = 20
+
 
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the newest fetch of each page, which is what every crawl decides by.
@@ -24,13 +36,14 @@ def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.latest_responses(Tables(spark, data_dir)["site_fetches"])
 
 
-def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_text(spark: SparkSession, data_dir: str, all_references: bool = False) -> DataFrame:
     """Turn each fetched body into the text that a visitor would read.
 
     One row per fetch with a body. Scripts, styles and comments are left out, because they are full
-    of digits that look like phone numbers.
+    of digits that look like phone numbers. The common character references are decoded, and with
+    ``all_references`` every named or numeric one.
     """
-    return pages.page_text(Tables(spark, data_dir).spread("site_fetches"))
+    return pages.page_text(Tables(spark, data_dir).spread("site_fetches"), all_references)
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +132,43 @@ def website_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.website_status(tables["listings"], materialize(current))
 
 
+def link_hubs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = domains.HUB_ROUNDS
+) -> DataFrame:
+    """Discover directories that no list names: domains that link to many well-linked others.
+
+    One row per domain on a link, with its hub and authority score. The stage ``hubs`` ranks them
+    all, and the report names the strongest known and unlisted ones.
+    """
+    tables = Tables(spark, data_dir)
+    edges = domains.domain_links(tables.spread("site_fetches"), tables.rules)
+
+    def strongest(hubs: DataFrame) -> list[dict]:
+        return [row.asDict() for row in hubs.orderBy("rank").take(REPORTED_HUBS)]
+
+    with Run("link_hubs", tables, out_dir, rounds=rounds) as run:
+        scores = run.table("scores", lambda: domains.score_domains(edges, tables.rules, rounds))
+        hubs = run.table("hubs", lambda: domains.ranked_hubs(scores))
+        run.report(
+            known_directories=strongest(hubs.where("known_directory")),
+            unlisted_hubs=strongest(hubs.where(~tables.rules.match_any("domain"))),
+        )
+    return scores
+
+
+def registrable_domains(
+    spark: SparkSession, data_dir: str, branches: int = domains.SHARED_BRANCHES
+) -> DataFrame:
+    """Group hosts into sites, keeping tenants of shared hosting apart and a brand's hosts together.
+
+    One row per host. An ending counts as shared if ``branches`` or more labels are seen before it,
+    so no list of public suffixes is needed.
+    """
+    tables = Tables(spark, data_dir)
+    hosts = domains.known_hosts(tables["listings"], tables["search_hits"], tables["site_fetches"])
+    return domains.group_into_sites(hosts, branches)
+
+
 def unlisted_branches(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """Find addresses that shops give on their own sites and that the listing lacks.
 
