@@ -36,9 +36,12 @@ def platform_fact(rules: HostRules) -> dict[str, Column]:
     return {"platform_rule": _first_rule(markup.linked_hosts("html"), rules)}
 
 
-def platform_pages(listing: DataFrame, fetches: DataFrame, rules: HostRules) -> DataFrame:
+def platform_pages(
+    listing: DataFrame, fetches: DataFrame, rules: HostRules, newest: DataFrame | None = None
+) -> DataFrame:
     """The responses that ``detect_platforms`` looks at."""
-    return site_responses(fetches, with_website(listing.select("website")), **platform_fact(rules))
+    websites = with_website(listing.select("website"))
+    return site_responses(fetches, websites, newest, **platform_fact(rules))
 
 
 def detect_platforms(listing: DataFrame, responses: DataFrame, rules: HostRules) -> DataFrame:

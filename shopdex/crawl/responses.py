@@ -12,6 +12,7 @@ from shopdex.functions.text import strip_to_null
 from shopdex.operators.keyed import last_per_key, lookup
 from shopdex.operators.selection import transform_selected
 from shopdex.sources.host_rules import HostRules
+from shopdex.sources.workspace import materialize
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 FIRST_ERROR_STATUS = 400
@@ -46,22 +47,45 @@ def latest_responses(fetches: DataFrame, **facts: Column) -> DataFrame:
     return last_per_key(as_responses(fetches, **facts), ["page_key"], FETCH_ORDER)
 
 
-def wanted_responses(fetches: DataFrame, addresses: DataFrame, **facts: Column) -> DataFrame:
-    """The ``latest_responses`` for a column of addresses. No other fetch's body is parsed."""
+def newest_fetches(fetches: DataFrame) -> DataFrame:
+    """Each ``page_key`` with the ``fetch_id`` of its newest fetch, stored for several walks."""
+    key = urls.page_key("url").alias("page_key")
+    newest = F.max_by("fetch_id", F.struct(*FETCH_ORDER)).alias("fetch_id")
+    pages = fetches.select(key, *FETCH_ORDER).groupBy(F.xxhash64("page_key"), "page_key")
+    return materialize(pages.agg(newest).select("page_key", "fetch_id"))
+
+
+def wanted_responses(
+    fetches: DataFrame, addresses: DataFrame, newest: DataFrame | None = None, **facts: Column
+) -> DataFrame:
+    """The ``latest_responses`` for a column of addresses. No other fetch's body is parsed.
+
+    A job that asks more than once passes the ``newest_fetches``, so the log is aggregated once.
+    """
+    if newest is None:
+        ids = _newest_of(fetches, addresses)
+    else:
+        keys = addresses.toDF("url").select(urls.page_key("url").alias("page_key"))
+        ids = lookup(keys, newest, ["page_key"]).select("fetch_id")
+    return transform_selected(fetches, ids, lambda chosen: latest_responses(chosen, **facts))
+
+
+def _newest_of(fetches: DataFrame, addresses: DataFrame) -> DataFrame:
     # The addresses join the log as rows without an id, so that one aggregation does it all.
     log = fetches.select("url", *FETCH_ORDER).unionByName(addresses.toDF("url"), True)
     newest = log.groupBy(F.xxhash64(urls.page_key("url")), urls.page_key("url")).agg(
         F.max_by("fetch_id", F.struct(*FETCH_ORDER)).alias("fetch_id"),
         F.bool_or(F.isnull("fetch_id")).alias("is_wanted"),
     )
-    ids = newest.where("is_wanted").select("fetch_id").dropna()
-    return transform_selected(fetches, ids, lambda chosen: latest_responses(chosen, **facts))
+    return newest.where("is_wanted").select("fetch_id").dropna()
 
 
-def site_responses(fetches: DataFrame, websites: DataFrame, **facts: Column) -> DataFrame:
+def site_responses(
+    fetches: DataFrame, websites: DataFrame, newest: DataFrame | None = None, **facts: Column
+) -> DataFrame:
     """The responses that ``with_site_page`` looks at."""
     addresses = F.explode(F.array(urls.canonical("website"), urls.origin("website")))
-    return wanted_responses(fetches, websites.select(addresses), **facts)
+    return wanted_responses(fetches, websites.select(addresses), newest, **facts)
 
 
 def phone_fact(numeric_references: bool = False) -> dict[str, Column]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopdex.crawl.responses import (
     hop_facts,
     latest_responses,
+    newest_fetches,
     phone_fact,
     wanted_responses,
     with_page,
@@ -71,23 +72,31 @@ def _below_origin(site: Column, paths: Sequence[str]) -> Column:
     return F.zip_with(origins, F.lit(list(paths)), lambda origin, path: F.concat(origin, path))
 
 
-def walked_pages(sites: DataFrame, fetches: DataFrame, **facts: Column) -> DataFrame:
+def walked_pages(
+    sites: DataFrame, fetches: DataFrame, newest: DataFrame | None = None, **facts: Column
+) -> DataFrame:
     """The responses that ``crawl_sites`` looks at."""
     addresses = sites.select(F.explode(walk_addresses(F.col("site"))))
-    return wanted_responses(fetches, addresses, **facts)
+    return wanted_responses(fetches, addresses, newest, **facts)
 
 
 def followed_pages(
-    listing: DataFrame, fetches: DataFrame, rules: HostRules, numeric_references: bool = False
+    listing: DataFrame,
+    fetches: DataFrame,
+    rules: HostRules,
+    numeric_references: bool = False,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """The responses that ``follow_websites`` looks at: directory pages, and then brands' sites."""
     listed = with_website(listing.select("website"))
     on_directory = is_directory("website", rules)
     facts = hop_facts(rules, numeric_references)
-    directories = materialize(wanted_responses(fetches, listed.where(on_directory), **facts))
+    newest = newest_fetches(fetches) if newest is None else newest
+    directories = wanted_responses(fetches, listed.where(on_directory), newest, **facts)
+    directories = materialize(directories)
     links = directories.where("phone IS NULL").select("brand_link").dropna()
     brands = listed.where(~on_directory).union(links).select(urls.canonical("website"))
-    walked = walked_pages(brands.toDF("site"), fetches, **phone_fact(numeric_references))
+    walked = walked_pages(brands.toDF("site"), fetches, newest, **phone_fact(numeric_references))
     return directories.unionByName(walked, allowMissingColumns=True)
 
 
@@ -249,15 +258,23 @@ def enrich_from_home_pages(listing: DataFrame, responses: DataFrame) -> DataFram
     return apply_findings(listing, visit_home_pages(distinct_websites(listing), responses))
 
 
+def name_slug() -> Column:
+    """The letters and digits of a cleaned ``name``, if they are enough to guess a domain from."""
+    letters = F.regexp_replace(F.lower("name"), "[^a-z0-9]+", "")
+    return F.when(F.length(letters) >= SHORTEST_SLUG, letters)
+
+
+def guessed_addresses(slug: Column, endings: Sequence[str]) -> list[Column]:
+    return [F.concat(F.lit("https://"), slug, F.lit(ending)) for ending in endings]
+
+
 def guess_domains(listing: DataFrame, responses: DataFrame, endings: Sequence[str]) -> DataFrame:
     """Give rows without a website the first domain made from their name that answers.
 
     Adds the name's ``slug`` and the ``guess``, both null for rows that had a website.
     """
-    letters = F.regexp_replace(F.lower("name"), "[^a-z0-9]+", "")
-    usable = F.isnull("website") & (F.length(letters) >= SHORTEST_SLUG)
-    rows = computed_once(clean_listing(listing), slug=F.when(usable, letters))
-    addresses = [F.concat(F.lit("https://"), "slug", F.lit(ending)) for ending in endings]
+    rows = computed_once(clean_listing(listing), slug=F.when(F.isnull("website"), name_slug()))
+    addresses = guessed_addresses(F.col("slug"), endings)
     slugs = rows.select("slug").dropna().distinct()
     guesses = with_page(slugs, responses.select("page_key", "ok"), *addresses).select(
         "slug", F.get(F.array(*addresses), "page.turn").alias("guess")

@@ -1,5 +1,7 @@
 """Shop cards: a frame's elements after one directions control, through the next."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from shopdex.harvest.captures import as_listing
 from shopdex.harvest.frames import CHUNK, FRAME, frame_chunks, is_marker, is_outside_link
 from shopdex.listings.cleaning import first_complete, is_button_label
 from shopdex.operators.keyed import first_given, last_given
+from shopdex.operators.ordered import with_chunks, with_least_after
 from shopdex.sources.host_rules import HostRules
+from shopdex.sources.workspace import materialize
 
 CARD = (*FRAME, "marker_pos")
 
@@ -72,10 +76,30 @@ def is_whole_card() -> Column:
     return (F.col("piece_no") > 0) & F.isnotnull("marker_pos")
 
 
-def join_pieces(pieces: DataFrame) -> DataFrame:
+def close_by_frame(ends: DataFrame) -> DataFrame:
+    """Give the pieces at the ends of chunks the ``marker_pos`` of the next marker, if any."""
+    from_the_end = Window.partitionBy(*FRAME).orderBy(F.desc("chunk"), F.desc("piece_no"))
+    return ends.withColumn("marker_pos", F.min("marker_pos").over(from_the_end))
+
+
+def close_by_stretch(ends: DataFrame) -> DataFrame:
+    """Like ``close_by_frame``, for chunks so small that a frame has too many ends for one task.
+
+    The chunks are gathered into stretches, of which only the first markers meet.
+    """
+    stretches = with_chunks(materialize(ends), FRAME, "chunk", "stretch")
+    closed = with_least_after(
+        stretches, FRAME, "stretch", ["chunk", "piece_no"], next_marker=F.col("marker_pos")
+    )
+    return closed.withColumn("marker_pos", F.least("marker_pos", "next_marker")).select(ends.columns)
+
+
+def join_pieces(
+    pieces: DataFrame, close: Callable[[DataFrame], DataFrame] = close_by_frame
+) -> DataFrame:
     """Make cards of ``card_pieces``."""
     whole = pieces.where(is_whole_card()).drop("chunk", "piece_no")
-    cards = whole.unionByName(_stitch(pieces.where(~is_whole_card())))
+    cards = whole.unionByName(_stitch(close(pieces.where(~is_whole_card()))))
     phone = F.coalesce(phones.dial_string("tel"), phones.first_written_phone("text"))
     return cards.withColumn("phone", phone).drop("tel", "text")
 
@@ -86,7 +110,6 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     A frame that lost its markers is one giant card, so its text is not put together whole: only
     the few characters of each piece that can be part of the card's first phone number.
     """
-    from_the_end = Window.partitionBy(*FRAME).orderBy(F.desc("chunk"), F.desc("piece_no"))
     earlier = Window.partitionBy(*CARD).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.zeroifnull(F.sum("line_count").over(earlier))
     phones_before = F.count(phones.first_written_phone("text")).over(earlier)
@@ -99,7 +122,6 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     firsts = ("name", "address_line", "website", "first_line", "second_line")
     return (
         pieces.withColumn("text", phones.phone_digest("text"))
-        .withColumn("marker_pos", F.min("marker_pos").over(from_the_end))
         .where("marker_pos IS NOT NULL")
         .withColumns(in_card)
         .groupBy(*CARD)

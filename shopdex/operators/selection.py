@@ -29,6 +29,7 @@ def transform_selected(
     cell, bit = F.shiftright(name, 6), F.expr(f"shiftleft(1L, int({name} & 63))")
     bitmap = ids.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
     cells, count = materialize_counted(bitmap)
+    cells = cells.dropna()
 
     def selected(some_rows: DataFrame, some_cells: DataFrame) -> DataFrame:
         is_set = (cell == F.col("_cell")) & (bit.bitwiseAND(F.col("_bits")) != 0)

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopdex.crawl import platforms, sites
+from shopdex.crawl.responses import newest_fetches
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import lines
 from shopdex.harvest.frames import ELEMENT
@@ -124,6 +126,10 @@ class _Build:
     state: str
     saved: DataFrame | None = None
 
+    @cached_property
+    def _newest(self) -> DataFrame:
+        return newest_fetches(self.tables["site_fetches"])
+
     def harvest(self) -> DataFrame:
         def harvested() -> DataFrame:
             elements, visits = self.tables["finder_elements"], self.tables["finder_captures"]
@@ -146,7 +152,8 @@ class _Build:
         listing, rules = self.websites(), self.tables.rules
 
         def enriched() -> DataFrame:
-            pages = sites.followed_pages(listing, self.tables.spread("site_fetches"), rules)
+            fetches = self.tables.spread("site_fetches")
+            pages = sites.followed_pages(listing, fetches, rules, newest=self._newest)
             return sites.enrich_phones(listing, materialize(pages), rules)
 
         return self.run.table("phones", enriched, progress.SITES_VISITED).select(*listing.columns)
@@ -155,7 +162,8 @@ class _Build:
         listing, rules = self.phones(), self.tables.rules
 
         def detected() -> DataFrame:
-            pages = platforms.platform_pages(listing, self.tables.spread("site_fetches"), rules)
+            fetches = self.tables.spread("site_fetches")
+            pages = platforms.platform_pages(listing, fetches, rules, self._newest)
             return platforms.detect_platforms(listing, pages, rules)
 
         stored = self.run.table("platforms", detected, progress.PLATFORMS_DETECTED)

@@ -38,7 +38,7 @@ def maintain_card_listing(
     spark = elements.sparkSession
     pieces = cards.card_pieces(cards.card_chunks(elements, rules, state))
     no_pieces = spark.createDataFrame([], pieces.schema)
-    no_records = spark.createDataFrame([], _records(no_pieces, state).schema)
+    no_records = spark.createDataFrame([], _records(cards.join_pieces(no_pieces), state).schema)
 
     ends = KeyedTable(spark, f"{folder}/ends", CHUNK, _ends(no_pieces).schema, bucket_by=FRAME)
     known = KeyedTable(spark, f"{folder}/cards", CARD, _changed(no_records, no_records).schema)
@@ -52,7 +52,8 @@ def maintain_card_listing(
     def changed_cards(arrived: DataFrame) -> DataFrame:
         at_ends = ends.read(matching=arrived).select(F.inline("pieces"))
         affected = arrived.where(cards.is_whole_card()).unionByName(at_ends)
-        records = materialize(_records(affected, state))
+        # A stream cannot merge the chunks of a sparse frame, so each may be a single element.
+        records = materialize(_records(cards.join_pieces(affected, cards.close_by_stretch), state))
         return _changed(known.read(matching=records), records)
 
     def winners(moves: DataFrame) -> DataFrame:
@@ -78,9 +79,9 @@ def _ends(pieces: DataFrame) -> DataFrame:
     return at_ends.groupBy(*CHUNK).agg(F.collect_list(F.struct(*pieces.columns)).alias("pieces"))
 
 
-def _records(pieces: DataFrame, state: str) -> DataFrame:
+def _records(joined: DataFrame, state: str) -> DataFrame:
     """The ``card_records`` with a key for their capture and ``shop``, null if they name none."""
-    records = cards.card_records(cards.join_pieces(pieces), state)
+    records = cards.card_records(joined, state)
     shop = F.to_json(F.array(F.col("capture_id").cast("string"), *map(F.lower, SHOP_COLUMNS)))
     return records.withColumn("shop", F.when(is_complete(), shop))
 

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopdex.cli import jobs
+from shopdex.crawl import responses, sites
+from shopdex.harvest import cards
 from shopdex.harvest.frames import frame_chunks
 from shopdex.harvest.surroundings import Reading, read_chunks
 from shopdex.listings.merging import carry_over_websites
 from shopdex.operators.keyed import lookup
+from shopdex.plans import build
 from shopdex.search.websites import fill_from_search
 from shopdex.sources import archive
 from shopdex.sources.tables import Tables
-from tests.support import settings
+from tests.support import settings, stop, stop_at_call
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -69,6 +72,28 @@ def test_a_sparse_frame_is_cut_by_rank_into_few_bounded_chunks(spark, pos):
     assert len(chunks) < 25 and max(map(len, chunks)) < 2 * 8192
 
 
+def test_the_chunk_ends_of_a_sparse_frame_in_a_stream_are_closed_by_many_tasks(spark):
+    ends = spark.range(100_000).selectExpr(
+        "1 AS capture_id",
+        "0 AS frame_no",
+        "id * 100000 AS chunk",
+        "0 AS piece_no",
+        "if(id % 7 = 6 AND id NOT BETWEEN 30000 AND 69999, id, NULL) AS marker_pos",
+    )
+    with settings(spark, AS_ON_A_CLUSTER):
+        closed = cards.close_by_stretch(ends).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(closed["task"].value_counts().field("counts").to_pylist()) < 20_000
+    markers = [70_006 if 29_995 <= n < 70_000 else n + 6 - n % 7 for n in range(99_995)]
+    assert closed.sort_by("chunk")["marker_pos"].to_pylist() == markers + [None] * 5
+
+
+def test_a_build_aggregates_the_fetch_log_once(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(build, "newest_fetches", stop_at_call(2, responses.newest_fetches))
+    monkeypatch.setattr(sites, "newest_fetches", stop)
+    monkeypatch.setattr(responses, "_newest_of", stop)
+    assert not build.directory_build(spark, tiny_dir).isEmpty()
+
+
 @pytest.mark.parametrize("harvest", ["cards", "lines"])
 def test_harvests_read_and_shuffle_the_elements_once(spark, awkward_dir, plan_of, harvest):
     if harvest == "cards":
