@@ -75,13 +75,19 @@ def parking_pages(responses: DataFrame, least: int = PARKED_DOMAINS) -> DataFram
 
 
 def website_status(listing: DataFrame, responses: DataFrame) -> DataFrame:
-    """What has become of each listed website; responses need the ``parking_facts``.
+    """Each listing that has a website, with the ``status`` and ``final_url`` of that."""
+    judged = judge_websites(distinct_websites(listing), responses).drop("fetch_id")
+    return lookup(with_website(listing.select("listing_id", "website")), judged, ["website"])
+
+
+def judge_websites(websites: DataFrame, responses: DataFrame) -> DataFrame:
+    """What has become of each distinct ``website``; responses need the ``parking_facts``.
 
     The ``status`` is ``unfetched``, ``down``, ``parked``, ``moved`` to another domain, or ``live``.
     """
     keys = map(urls.page_key, (urls.canonical("website"), urls.origin("website")))
-    pages = responses.select("page_key", "ok", "final_url", "offers_domain", "body")
-    visited = with_pages(distinct_websites(listing), pages, *keys).withColumn(
+    pages = responses.select("page_key", "ok", "fetch_id", "final_url", "offers_domain", "body")
+    visited = with_pages(websites, pages, *keys).withColumn(
         "page", arrays.first_where("pages", lambda page: page["ok"])
     )
     status = (
@@ -91,10 +97,9 @@ def website_status(listing: DataFrame, responses: DataFrame) -> DataFrame:
         .when(urls.domain(strip("page.final_url")) != urls.domain("website"), "moved")
         .otherwise("live")
     )
-    judged = lookup(visited.select("*", "page.body"), parking_pages(responses), ["body"]).select(
-        "website", status.alias("status"), "page.final_url"
+    return lookup(visited.select("*", "page.body"), parking_pages(responses), ["body"]).select(
+        "website", status.alias("status"), "page.final_url", "page.fetch_id"
     )
-    return lookup(with_website(listing.select("listing_id", "website")), judged, ["website"])
 
 
 def address_fact(state: str = DEFAULT_STATE) -> dict[str, Column]:

@@ -29,3 +29,20 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("name", stated_jobs())
 def test_job_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "consensus_contacts",
+        "learned_address_split",
+        "link_hubs",
+        "markerless_cards",
+        "match_shops_at_address",
+        "shop_lineage",
+        "verify_websites",
+        "web_archive_round_trip",
+    ],
+)
+def test_a_job_without_a_statement_gives_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert not jobs()[name](spark, empty_dir).collect()
