@@ -1,7 +1,11 @@
 """Graph algorithms as repeated joins. Each step is stored, so a lost executor costs one step."""
 
+import heapq
+from collections import defaultdict
 from functools import reduce
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,8 @@ from shopdex.sources.workspace import materialize, materialize_counted, material
 
 # After this many steps of a search, what they found is folded into one table.
 _UNFOLDED_STEPS = 6
+# This many steps of a search are plain joins, which cost less than a sweep through the blocks.
+_SINGLE_STEPS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -85,20 +91,27 @@ def follow_to_end(moves: DataFrame) -> DataFrame:
     return walks.select("node", *[F.when(ended, F.col(c)).alias(c) for c in ("target", "hops")])
 
 
-def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
+def nearest_goal(edges: DataFrame, goals: DataFrame, block_edges: int = 200_000) -> DataFrame:
     """For each ``node`` that can reach a goal: the least ``label`` of the nearest, and ``hops``.
 
     Edges lead from ``node`` to ``target``; goals have a ``node`` and a ``label`` and no edges of
-    their own. The search runs backwards from all goals at once. It takes a step for each fork on
-    the way, while a stretch without forks is crossed in one, however long.
+    their own. The search runs backwards from all goals at once, and crosses a stretch without forks
+    in one step, however long. Most ways end within a few steps. After those, each step goes as far
+    as it can within blocks of nodes that are neighbours in sort order, like the pages of a site.
+    The steps then grow with the blocks that a way crosses, and not with its forks.
     """
     steps = materialize(_past_chains(edges, goals))
     frontier = goals.selectExpr("node", "struct(0L AS hops, label) AS way")
     found = [frontier]
-    while True:
-        arrivals = lookup(steps, frontier.toDF("target", "way"), ["target"], "inner").selectExpr(
-            "node", "struct(way.hops + length AS hops, way.label) AS way"
+    for taken in count():
+        if taken == _SINGLE_STEPS:
+            steps = materialize(_in_blocks(steps, block_edges))
+        arrivals = lookup(steps, frontier.toDF("target", "way"), ["target"], "inner").withColumn(
+            "way", F.expr("struct(way.hops + length AS hops, way.label)")
         )
+        if taken >= _SINGLE_STEPS:
+            arrivals = _swept(steps, materialize(arrivals))
+        arrivals = arrivals.select("node", "way")
         known = reduce(DataFrame.union, found).toDF("known_node", "known_way")
         no_better = F.expr("node = known_node AND known_way <= way")
         frontier, reached = materialize_counted(_best([arrivals]).join(known, no_better, "anti"))
@@ -127,5 +140,34 @@ def _past_chains(edges: DataFrame, goals: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(steps: DataFrame, size: int) -> DataFrame:
+    in_order = steps.repartitionByRange("node", "target").sortWithinPartitions("node", "target")
+    return in_order.withColumn("block", F.expr(f"monotonically_increasing_id() DIV {size}"))
+
+
+def _swept(steps: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The best ways that lead on from the arrivals without leaving their blocks."""
+    starts = arrivals.select("block", "way.hops", "way.label", "node")
+    touched = lookup(steps, starts.select("block").distinct(), ["block"], "semi")
+    blocks = materialize(touched).groupBy("block").cogroup(starts.groupBy("block"))
+    ways = blocks.applyInArrow(_shortest_ways, starts.drop("block").schema)
+    return ways.selectExpr("node", "struct(hops, label) AS way")
+
+
+def _shortest_ways(steps: pa.Table, starts: pa.Table) -> pa.Table:
+    """Dijkstra's algorithm, backwards along the steps of one block."""
+    leading_to, starts = defaultdict(list), starts.drop_columns("block")
+    for step in steps.to_pylist():
+        leading_to[step["target"]].append((step["node"], step["length"]))
+    queue, best = sorted(zip(*starts.to_pydict().values())), {}
+    while queue:
+        hops, label, node = heapq.heappop(queue)
+        if node not in best:
+            best[node] = {"hops": hops, "label": label, "node": node}
+            for earlier, length in leading_to[node]:
+                heapq.heappush(queue, (hops + length, label, earlier))
+    return pa.Table.from_pylist(list(best.values()), starts.schema)
+
+
 def _best(ways: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, ways).groupBy("node").agg(F.min("way").alias("way"))

@@ -206,6 +206,16 @@ def test_a_chain_of_a_thousand_nodes_takes_few_steps(spark, monkeypatch):
     assert_same_rows(tuples(graphs.nearest_goal(edges, goals)), expected)
 
 
+def test_a_ladder_with_a_fork_at_each_of_500_rungs_takes_few_steps(spark, monkeypatch):
+    ladder = [(n, n // 2 * 2 - side) for n in range(2, 1002) for side in (1, 2)]
+    edges = spark.createDataFrame(ladder, "node int, target int")
+    goals = spark.createDataFrame([(0, "b"), (1, "a")], "node int, label string")
+    monkeypatch.setattr(graphs, "materialize_counted", stop_at_call(9, graphs.materialize_counted))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = tuples(graphs.nearest_goal(edges, goals, block_edges=1000))
+    assert_same_rows(found, [(0, "b", 0)] + [(n, "a", n // 2) for n in range(1, 1002)])
+
+
 @pytest.mark.parametrize("max_cells", [4, 1000])
 def test_rows_are_selected_by_id_at_once_or_in_ranges(spark, draw, max_cells):
     wanted = {*draw.sample(range(-300, 300), 80), -65, -64, -1, 0, 63, 64}
