@@ -23,8 +23,8 @@ BLOCK_SIZE = 512
 
 _TRAITS_AT_ONCE = 2048
 _ASKING_BLOCKS = 4
-# Widens a bound, so that rounding never excludes a tie.
-_SLACK = 1 + 1e-9
+# A bound and a score that are equal but for rounding differ by less than this factor.
+_SLACK = 1 + 1e-14
 _OFFER_COLUMNS = "listing_id long, similar_id long, similarity double"
 
 
@@ -72,7 +72,8 @@ def nearest_shops(
 
     The search is exact. First, shops queue up under each trait of a weighted MinHash sample, and
     are compared within each stretch of ``block_size`` places. That gives each a score to beat.
-    Then each meets all holders of its traits that could reach this score, tile by tile.
+    Then each meets all holders of its traits that could reach this score, tile by tile. The
+    likeliest holders come first, which settles ties without visiting everyone who ties.
 
     A trait must have the same weight in every profile.
     """
@@ -93,14 +94,17 @@ def nearest_shops(
         return top_per_key(offers.distinct(), ["listing_id"], order, count, "rank")
 
     queued = blocks.distinct().join(vectors, "listing_id").groupBy("block")
-    first = materialize(ranked(queued.applyInArrow(within, _OFFER_COLUMNS)))
-    bars = first.where(F.col("rank") == count).selectExpr("listing_id", "similarity AS bar")
-    askers, holders = (
-        side.join(vectors, "listing_id").toDF("listing_id", "block", "part", "traits", "weights")
-        for side in _tiles(profiles, bars, block_size)
-    )
-    tiles = askers.groupBy("block", "part").cogroup(holders.groupBy("block", "part"))
-    best = ranked(tiles.applyInArrow(across, _OFFER_COLUMNS))
+    best = ranked(queued.applyInArrow(within, _OFFER_COLUMNS))
+    holdings, stretches = _by_trait(profiles, count, block_size)
+    for some in (stretches.where("is_head"), stretches.where("NOT is_head")):
+        best = materialize(best)
+        asked = _asked(holdings, some, best.where(F.col("rank") == count))
+        askers, holders = (
+            side.join(vectors, "listing_id").toDF("listing_id", "block", "part", "traits", "weights")
+            for side in _tiles(holdings, asked, block_size)
+        )
+        tiles = askers.groupBy("block", "part").cogroup(holders.groupBy("block", "part"))
+        best = ranked(tiles.applyInArrow(across, _OFFER_COLUMNS).union(best.drop("rank")))
     others = profiles.selectExpr("listing_id AS similar_id", "profile.trait AS other_traits")
     shared = F.array_join(F.array_intersect("profile.trait", "other_traits"), ", ")
     return lookup(best.join(profiles, "listing_id"), others, ["similar_id"]).select(
@@ -108,12 +112,10 @@ def nearest_shops(
     )
 
 
-def _tiles(profiles: DataFrame, bars: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
-    """The askers and the holders of each tile, as ``listing_id``, ``block`` and ``part``.
+def _by_trait(profiles: DataFrame, count: int, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """All holders of each trait in blocks, shortest profile first, and a summary of each stretch.
 
-    Every pair whose cosine reaches the asker's ``bar`` meets in a tile. With traits ordered rarest
-    first, a pair shares at most the ``rest`` of either shop's weight from their first common trait
-    on. So their cosine is at most the root of the product of these two shares of weight.
+    A stretch ``is_head`` if it has one of the holders to which this trait alone is the best match.
     """
     entries = profiles.select("listing_id", F.inline("profile"))
     shop = Window.partitionBy("listing_id")
@@ -127,19 +129,38 @@ def _tiles(profiles: DataFrame, bars: DataFrame, block_size: int) -> tuple[DataF
         F.min("total").alias("least_total"),
         F.min("listing_id").alias("low_id"),
         F.max("listing_id").alias("high_id"),
+        F.min("place").alias("start"),
     )
+    is_head = F.col("start") - F.min("start").over(Window.partitionBy("trait")) <= count
+    return queue, materialize(stretches.withColumn("is_head", is_head))
+
 
-    def reaches(other_share: Column) -> Column:
-        return F.sqrt(F.col("rest") / F.col("total") * other_share) * _SLACK >= F.col("bar")
+def _asked(queue: DataFrame, stretches: DataFrame, last: DataFrame) -> DataFrame:
+    """Each ``listing_id`` with every ``block`` that could displace the ``last`` of its best so far.
+
+    With traits ordered rarest first, a pair shares at most the ``rest`` of either shop's weight from
+    their first common trait on. So their cosine is at most the root of the product of these two
+    shares of weight. A stretch that can only tie must have a lower id to matter.
+    """
 
-    prefixes = queue.join(bars, "listing_id", "left").fillna({"bar": 0}).where(reaches(F.lit(1)))
-    asked = materialize(
-        lookup(prefixes.drop("block"), stretches, ["trait"], "inner")
+    def bound(other_share: Column) -> Column:
+        return F.sqrt(F.col("rest") / F.col("total") * other_share)
+
+    bars, bar = last.selectExpr("listing_id", "similarity AS bar", "similar_id"), F.col("bar")
+    barred = queue.drop("block").join(bars, "listing_id", "left").fillna({"bar": 0})
+    most = bound(F.least("most_share", F.col("rest") / F.col("least_total")))
+    wins_tie = (most * _SLACK >= bar) & (F.col("low_id") < F.col("similar_id"))
+    return materialize(
+        lookup(barred.where(bound(F.lit(1)) * _SLACK >= bar), stretches, ["trait"], "inner")
         .where("low_id != listing_id OR high_id != listing_id")
-        .where(reaches(F.least("most_share", F.col("rest") / F.col("least_total"))))
+        .where((most > bar * _SLACK) | wins_tie)
         .select("listing_id", "block")
         .distinct()
     )
+
+
+def _tiles(queue: DataFrame, asked: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The askers and the holders of each tile, as ``listing_id``, ``block`` and ``part``."""
     parts = F.ceil(F.count("*") / (_ASKING_BLOCKS * block_size)).alias("parts")
     splits = asked.groupBy("block").agg(parts)
     members = queue.select("listing_id", "block").distinct()

@@ -10,6 +10,7 @@ from statistics import mean
 import pytest
 
 from shopdex.crawl.responses import latest_responses
+from shopdex.learning import similar_shops
 from shopdex.learning.cross_fit import FOLDS, cross_score
 from shopdex.learning.similar_shops import nearest_shops, shop_profiles, terms_fact
 from shopdex.listings.cleaning import distinct_shops
@@ -257,6 +258,21 @@ def test_shops_whose_sites_share_eight_words_find_each_other(spark, tmp_path):
     assert_same_rows(tuples(found), [*permutations(range(3), 2), (3, 0), (4, 1), (5, 2)])
 
 
+def test_shops_that_all_tie_ask_one_block_each(spark, monkeypatch):
+    def counting(queue, asked, block_size):
+        asks.append(asked.count())
+        return tiles(queue, asked, block_size)
+
+    asks, tiles = [], similar_shops._tiles
+    monkeypatch.setattr(similar_shops, "_tiles", counting)
+    traits = [("'city:dell'", 10), ("'name:fern'", 20), ("concat('name:', id)", 70)]
+    profile = ", ".join(f"struct({trait} AS trait, {weight}L AS weight)" for trait, weight in traits)
+    profiles = spark.range(1024).selectExpr("id AS listing_id", f"array({profile}) AS profile")
+    found = tuples(nearest_shops(profiles, block_size=32).select("listing_id", "similar_id"))
+    assert sorted(found) == [(n, m) for n in range(1024) for m in range(6) if m != min(n, 5)]
+    assert sum(asks) == 1024
+
+
 def test_similar_shops_share_rare_words(spark, tmp_path):
     shops = [("Fern", "Dell", "a.example"), ("Moss", "Ash", "b.example"), ("Pine", "Dell", None)]
     shops += [("Oak", "Dell", "nan"), (None, "Dell", "a.example"), ("Lone", "Far", None)]
