@@ -88,7 +88,7 @@ def hits_of(spark, texts, seeds, key_terms=KEY_TERMS, wanted=10**9):
     places = sorted(place for (place,) in tuples(keyed.select("place")))
     assert len({place >> POSITION_BITS for place in places}) > 1
     is_seed = F.col("place").isin([places[seed] for seed in seeds])
-    hits = neighbours(keyed.withColumn("wanted", is_seed.cast("long") * wanted), postings=10**6)
+    hits = neighbours(keyed.withColumn("wanted", is_seed.cast("long") * wanted), 10**6, key_terms)
     found = defaultdict(dict)
     for seed, place, _, merit in sorted(tuples(hits)):
         found[places.index(seed)][places.index(place)] = (merit >> DRAW_BITS) / 1000
@@ -141,9 +141,9 @@ def test_seeds_get_the_scores_of_the_formula_from_all_blocks(spark, key_terms):
     spelled = Texts(vocabulary)
     hashes = dict(zip(vocabulary, spelled.words().hashes(spelled.letters)))
 
-    def keys(doc):
+    def keys(doc, count):
         shared = {word for word in doc if 1 < holders[word] <= 60}
-        return set(sorted(shared, key=lambda word: (holders[word], hashes[word]))[:key_terms])
+        return set(sorted(shared, key=lambda word: (holders[word], hashes[word]))[:count])
 
     def weight(word, doc):
         idf = math.log1p((120 - holders[word] + 0.5) / (holders[word] + 0.5))
@@ -156,7 +156,7 @@ def test_seeds_get_the_scores_of_the_formula_from_all_blocks(spark, key_terms):
         expected = {
             n: sum(weight(word, doc) for word in common)
             for n, doc in enumerate(docs)
-            if n not in seeds and (common := keys(doc) & keys(docs[seed]))
+            if n not in seeds and (common := keys(doc, 2 * key_terms) & keys(docs[seed], key_terms))
         }
         assert found[seed] == pytest.approx(expected, abs=0.02)
 
