@@ -71,8 +71,8 @@ class Cue:
 class Context:
     """What tells abuse, which is aimed at someone, from quoting, reporting or denying it.
 
-    An ambiguous word is taken literally, unless it is ``said_of`` the reader or the text has
-    another term too. A threat counts only with its ``victim``.
+    An ambiguous word is taken literally if it is the text's only term and comes just once or
+    after a ``determiner``, unless it is ``said_of`` the reader. A threat needs its ``victim``.
     """
 
     aimed: Cue = Cue("you your youre yourself u ur", before=4, after=2, factor=2.0)
@@ -83,6 +83,7 @@ class Context:
     )
     quoted_factor: float = 0.15
     said_of: Cue = Cue("you youre u ur", before=4, after=0, factor=1.0)
+    determiner: Cue = Cue("the my your his her its our their", before=1, after=0, factor=1.0)
     literal_factor: float = 0.1
     victim: Cue = Cue("you yourself u", before=0, after=1, factor=1.0)
 
@@ -102,7 +103,9 @@ class Context:
         scores = np.where(is_quoted(texts, words, at), self.quoted_factor, factor(self.aimed))
         variety = Counter(owner for owner, _ in set(zip(owners, terms)))
         is_alone = [variety[owner] == 1 and _is_ambiguous(t) for owner, t in zip(owners, terms)]
-        scores *= np.where(is_alone, factor(self.said_of, self.literal_factor), 1.0)
+        is_plain = (np.bincount(owners)[owners] == 1) | (factor(self.determiner, 0.0) > 0)
+        is_literal = np.array(is_alone, bool) & is_plain
+        scores *= np.where(is_literal, factor(self.said_of, self.literal_factor), 1.0)
         scores *= np.where([term in THREATS for term in terms], factor(self.victim, 0.0), 1.0)
         return np.prod([scores, *map(factor, self.distancing)], axis=0)
 

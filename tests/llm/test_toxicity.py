@@ -168,7 +168,8 @@ def test_the_score_follows_from_the_words_around_each_match(said):
         weight *= math.prod(factor(cue, place) for cue in (context.aimed, *context.distancing))
         if word == "kill":
             weight *= factor(context.victim, place, 0.0)
-        if {terms[other] for other in said if other in terms} == {"trash"}:
+        is_plain = said.count("trash") == 1 or factor(context.determiner, place, 0.0)
+        if {terms[other] for other in said if other in terms} == {"trash"} and is_plain:
             weight *= factor(context.said_of, place, context.literal_factor)
         evidence += weight
     odds = -3.5 + 4.5 * math.log1p(evidence) - 0.7 * math.log1p(len(said) / 100)
