@@ -80,6 +80,8 @@ def remove_repeated_passages(
     Every row is kept. Null and empty texts stay as they are. Rows with one id take nothing from
     each other, and rows without an id are not compared with others. Input columns stay unless an
     added one has their name.
+
+    A value of any length is read whole, and an empty table gives an empty one.
     """
     doc_id = F.col("doc_id").cast("long")
     chunks = _chunk_digests(docs.select(doc_id, "text").dropna(), chunking)

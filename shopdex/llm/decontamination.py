@@ -62,6 +62,8 @@ def mark_contamination(docs: DataFrame, items: DataFrame, tiling: Tiling = Tilin
 
     Null and empty texts, on either side, match nothing. Rows with equal texts are examined once and
     all kept; repeated items count once. Input columns stay unless an added one has their name.
+
+    A value of any length is read whole, and an empty table gives an empty one.
     """
     found = stored_result(docs.sparkSession, lambda: _best_items(docs, items, tiling))
     joined = beside(docs, _digest(), stored_for_join(found, extra_bytes=48 * F.size("tiles")))

@@ -111,6 +111,8 @@ def near_duplicate_classes(
     A null or wordless text is linked with nothing. Rows with one id are one document, which has
     the links of all their texts and the size of the largest. Rows without an id are compared with
     nothing; they share one row, which has no component and is kept. Other columns are ignored.
+
+    A value of any length is read whole, and an empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 

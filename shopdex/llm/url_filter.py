@@ -47,6 +47,8 @@ def judge_urls(rows: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     A URL that is null or lacks ``://`` has an empty host and path. Rules without a host or a known
     action are ignored, and a null path fits every path. Every row is kept, repeated ones too. Input
     columns stay unless an added one has their name.
+
+    A value of any length is read whole, and an empty table gives an empty one.
     """
     if default not in ACTIONS:
         raise ValueError(f"the default must be one of {ACTIONS}, not {default!r}")
