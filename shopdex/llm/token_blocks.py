@@ -26,10 +26,12 @@ PIECE_COLUMNS = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
     "offset long"
 )
-# ``terms`` are a block's distinct ones, ascending, and ``numbers`` point into them.
+# ``terms`` are a block's distinct ones, ascending, and ``steps`` lead through them from one that a
+# document holds to the next. ``ranks`` point into the ``alphabet`` of ids, the commonest first. Both
+# keep the numbers small, so that they compress well.
 _BLOCK_COLUMNS = (
     "block long, words long, doc_ids array<long>, terms binary, holders binary, "
-    "numbers binary, counts binary, sizes binary, lengths binary, ids binary"
+    "steps binary, counts binary, sizes binary, lengths binary, alphabet binary, ranks binary"
 )
 
 POSITION_BITS = 29
@@ -100,7 +102,7 @@ class TokenBlocks:
 
         Every token must lie in exactly one of them, and none may span two documents.
         """
-        encoded = self.table.select("block", "doc_ids", "lengths", "ids")
+        encoded = self.table.select("block", "doc_ids", "lengths", "alphabet", "ranks")
         placed = plan.withColumn("block", F.shiftright("place", POSITION_BITS))
         schema = arrow_schema(PIECE_COLUMNS)
 
@@ -156,13 +158,17 @@ def _block(number: int, parts: list[_Slab]) -> pa.RecordBatch:
     doc_ids, lengths, ids, bags = zip(*parts)
     doc_ids, bags = pa.concat_arrays(doc_ids), Bags.concatenate(bags)
     terms, numbers, holders = np.unique(bags.terms, return_inverse=True, return_counts=True)
+    ids = np.concatenate(ids)
+    uses = np.bincount(ids)
+    alphabet = np.argsort(-uses, kind="stable")
     integers = {
         "holders": holders,
-        "numbers": numbers,
+        "steps": np.diff(numbers, prepend=0),
         "counts": bags.counts,
         "sizes": np.diff(bags.bounds),
         "lengths": np.concatenate(lengths),
-        "ids": np.concatenate(ids),
+        "alphabet": alphabet[: np.count_nonzero(uses)],
+        "ranks": np.argsort(alphabet).astype(np.uint32)[ids],
     }
     return pa.record_batch(
         {
@@ -182,7 +188,7 @@ def _pieces(block: pa.Table, plan: pa.Table) -> dict:
     return {
         "doc_id": pc.list_flatten(block["doc_ids"]).take(docs),
         "start": cuts[:-1] - bounds[docs],
-        "ids": as_cells(inflated(block["ids"][0]), cuts),
+        "ids": as_cells(inflated(block["alphabet"][0])[inflated(block["ranks"][0])], cuts),
         "doc_tokens": lengths[docs],
         **{name: plan[name] for name in ("length", "sequence_id", "offset")},
     }
