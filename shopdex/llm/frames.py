@@ -1,6 +1,7 @@
 """Running batch functions over text columns, and joining their findings back to the rows."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ _FIELD_BYTES = 16
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -121,6 +123,22 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
     return spark.read.schema(result.schema).parquet(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a job's shuffle files when it ends, for jobs that store what they compute.
+
+    Otherwise they stay until the driver happens to collect its garbage.
+    """
+    is_ours = spark.conf.get(_CLEANUP_SETTING, None) is None
+    if is_ours:
+        spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_CLEANUP_SETTING)
+
+
 def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
     """At most ``size`` rows, chosen by a hash, and so the same however the rows are partitioned."""
     return rows.orderBy(F.xxhash64(*by), *by).limit(size)
