@@ -189,8 +189,8 @@ def format_conversations(
 def _in_parts(rows: DataFrame, order: list[str], max_turns: int, max_bytes: int) -> DataFrame:
     """Add ``part`` and ``parts``. Only the rows of long conversations are ranked."""
     size = F.octet_length("text")
-    fitting = F.when(F.sum(size) > max_bytes, F.greatest(F.floor(max_bytes / F.max(size)), F.lit(1)))
-    per_part = F.least(fitting, F.lit(max_turns))
+    fitting = F.greatest(F.floor(max_bytes / F.max(size)), F.lit(1))
+    per_part = F.least(F.when(F.sum(size) > max_bytes, fitting), F.lit(max_turns))
     sizes = per_part.alias("per_part"), F.ceil(F.count("*") / per_part).alias("parts")
     long = stored_for_join(rows.groupBy("conversation").agg(*sizes).where("parts > 1"))
     key = ["conversation"]

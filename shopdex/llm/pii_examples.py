@@ -103,7 +103,8 @@ WORD_CLASSES = {
     "Street": "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd".split(),
     "ending": "com org net edu".split(),
     "spoke": "spoke speak talked talk worked chatted wrote listened".split(),
-    "contact": "contact ask asked call called email emailed meet met tell told thank invited".split(),
+    "contact": "contact ask asked call called email emailed meet met tell told thank "
+    "invited".split(),
     "said": "said says explained replied reported agreed confirmed added".split(),
     "colleague": "colleague friend manager customer patient client neighbour author".split(),
     "thing": "License Licence Policy Service Company Inc Ltd University Bank City Center Page "

@@ -172,13 +172,14 @@ def _weights(counted: DataFrame, documents: int, size: int) -> np.ndarray:
 
 
 def _impact_vectors(counted: DataFrame, weights: Broadcast, dampings_of: partial) -> DataFrame:
-    """Each vector that is not zero, with its ``norm``. Saturations take half the room of impacts."""
+    """Each vector that is not zero, with its ``norm``. Saturations are smaller than impacts."""
     schema = arrow_schema(_VECTORS)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             terms, bounds = _entries(batch["terms"])
-            owners, counts = owners_of(bounds), batch["counts"].flatten().to_numpy().astype(np.int64)
+            owners = owners_of(bounds)
+            counts = batch["counts"].flatten().to_numpy().astype(np.int64)
             dampings = dampings_of(batch["n_terms"].to_numpy())
             saturations = 1_000_000_000 * counts // (1000 * counts + dampings[owners])
             impacts = (saturations * weights.value[terms.to_numpy()]).astype(np.float64)

@@ -7,7 +7,7 @@ Planning deals in places and lengths only, and the ids move just once, to be cut
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ PIECE_COLUMNS = (
     "offset long"
 )
 # ``terms`` are a block's distinct ones, ascending, and ``steps`` lead through them from one that a
-# document holds to the next. ``ranks`` point into the ``alphabet`` of ids, the commonest first. Both
-# keep the numbers small, so that they compress well.
+# document holds to the next. ``ranks`` point into the ``alphabet`` of ids, the commonest first.
+# Both keep the numbers small, so that they compress well.
 _BLOCK_COLUMNS = (
     "block long, words long, doc_ids array<long>, terms binary, holders binary, "
     "steps binary, counts binary, sizes binary, lengths binary, alphabet binary, ranks binary"
@@ -66,14 +66,15 @@ class TokenBlocks:
     corpus: CorpusStatistics
 
     @classmethod
-    def encode(cls, docs: DataFrame, tokenizer: str, end_id: int, block_chars: int) -> "TokenBlocks":
+    def encode(cls, docs: DataFrame, tokenizer: str, end_id: int, block_chars: int) -> Self:
         spark, seen = docs.sparkSession, Observation()
         limit_batches(spark)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             share_one_heap()
             first = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
-            for number, parts in enumerate(_slabs_by_block(batches, tokenizer, end_id, block_chars)):
+            blocks = _slabs_by_block(batches, tokenizer, end_id, block_chars)
+            for number, parts in enumerate(blocks):
                 if number == _BLOCKS_PER_PARTITION:
                     raise ValueError("a partition has too many blocks; repartition the documents")
                 yield _block(first + number, parts)
@@ -109,7 +110,8 @@ class TokenBlocks:
         def cut(block: pa.Table, own: pa.Table) -> pa.Table:
             return pa.table(_pieces(block, own.sort_by("place")), schema=schema)
 
-        return self.by_block(encoded).cogroup(self.by_block(placed)).applyInArrow(cut, PIECE_COLUMNS)
+        blocks = self.by_block(encoded).cogroup(self.by_block(placed))
+        return blocks.applyInArrow(cut, PIECE_COLUMNS)
 
 
 def deflated(values: np.ndarray) -> bytes:

@@ -1,6 +1,6 @@
 """Content-defined chunks, and the passages removed by them."""
 
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 from hypothesis import given
@@ -117,3 +117,33 @@ def test_the_query_cuts_a_passage_that_repeats_within_one_document(spark, tmp_pa
     cut, kept = dicts(queries.deduplicated_passages(spark, str(tmp_path)).orderBy("doc_id"))
     assert cut["text"].startswith(first) and cut["removed_chars"] > len(passage) / 2
     assert (kept["text"], kept["removed"]) == (clean, [])
+
+
+def plain_chunks(text, radius=16):
+    """Cut after each character whose rolling hash is below all others within the radius."""
+    gear = {letter: int(gear_hashes(code_points(letter))[0]) for letter in set(text)}
+    hashes = list(accumulate(map(gear.get, text), lambda rolled, own: (2 * rolled + own) % 2**16))
+    cuts = [
+        at + 1
+        for at in range(radius + 16, len(text) - radius)
+        if hashes[at] < min(hashes[at - radius : at] + hashes[at + 1 : at + radius + 1])
+    ]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
+def test_every_long_run_of_repeated_chunks_is_cut_and_nothing_else(spark, tiny_dir):
+    found = {row["doc_id"]: row for row in dicts(queries.deduplicated_passages(spark, tiny_dir))}
+    seen = set()
+    for doc_id, text in sql_rows(tiny_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id"):
+        is_repeat, expected = [], []
+        for chunk in plain_chunks(text):
+            is_repeat += [chunk in seen] * len(chunk)
+            seen.add(chunk)
+        breaks = {0, len(text), *(at + 1 for at, letter in enumerate(text) if letter.isspace())}
+        edges = accumulate((len(list(run)) for _, run in groupby(is_repeat)), initial=0)
+        for start, end in pairwise(edges):
+            if is_repeat[start] and end - start >= 100:
+                first = min(breaks.intersection(range(start, start + 32)), default=start)
+                last = max(breaks.intersection(range(end - 31, end + 1)), default=end)
+                expected.append({"start": first, "end": last})
+        assert found[doc_id]["removed"] == expected

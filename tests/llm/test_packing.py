@@ -163,7 +163,8 @@ def test_seeds_get_the_scores_of_the_formula_from_all_blocks(spark, key_terms):
 
 def test_each_list_gives_its_best_documents_until_the_seed_has_enough(spark):
     texts = ["moss fern", *[f"fern {prose(n, n)}" for n in range(20, 60)], f"moss {prose(50, 0)}"]
-    found = hits_of(spark, [*texts, f"fern moss {prose(30, 1)}"], seeds=[0], wanted=1)
+    unrelated = ["reed"] * 50
+    found = hits_of(spark, [*texts, f"fern moss {prose(30, 1)}", *unrelated], seeds=[0], wanted=1)
     assert list(found[0]) == [1, len(texts)]
 
 

@@ -42,7 +42,7 @@ def every_ranking(docs, items, k, k1_tenths=20, b=50):
 
 
 def searched(vectors, asked, k):
-    """Search the rows of a dense matrix, longest first; the result must equal the full product's."""
+    """Search a dense matrix's rows, longest first; the result must equal the full product's."""
     norms = np.linalg.norm(vectors, axis=1)
     sets = TermSets(np.nonzero(asked)[1], bounds_of(asked.sum(axis=1)))
     search = BucketSearch(sets, np.ones(len(asked), np.int64), k)

@@ -156,7 +156,8 @@ def test_learning_an_insult_does_not_condemn_the_words_that_begin_like_it(spark,
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from("you your said word not calm idiot idoit trash kill".split())))
 def test_the_score_follows_from_the_words_around_each_match(said):
-    context, terms = Context(), {"idiot": "idiot", "idoit": "idiot", "trash": "trash", "kill": "kill"}
+    context = Context()
+    terms = {"idiot": "idiot", "idoit": "idiot", "trash": "trash", "kill": "kill"}
 
     def factor(cue, place, otherwise=1.0):
         around = said[max(0, place - cue.before) : place] + said[place + 1 :][: cue.after]
