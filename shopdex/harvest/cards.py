@@ -89,9 +89,9 @@ def close_by_stretch(ends: DataFrame) -> DataFrame:
     """
     stretches = with_chunks(materialize(ends), FRAME, "chunk", "stretch")
     closed = with_least_after(
-        stretches, FRAME, "stretch", ["chunk", "piece_no"], next_marker=F.col("marker_pos")
+        stretches, FRAME, "stretch", ["chunk", "piece_no"], later=F.col("marker_pos")
     )
-    return closed.withColumn("marker_pos", F.least("marker_pos", "next_marker")).select(ends.columns)
+    return closed.withColumn("marker_pos", F.least("marker_pos", "later")).select(ends.columns)
 
 
 def join_pieces(

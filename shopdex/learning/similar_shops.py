@@ -100,7 +100,7 @@ def nearest_shops(
         best = materialize(best)
         asked = _asked(holdings, some, best.where(F.col("rank") == count))
         askers, holders = (
-            side.join(vectors, "listing_id").toDF("listing_id", "block", "part", "traits", "weights")
+            side.join(vectors, "listing_id").toDF(*side.columns, "traits", "weights")
             for side in _tiles(holdings, asked, block_size)
         )
         tiles = askers.groupBy("block", "part").cogroup(holders.groupBy("block", "part"))
@@ -138,9 +138,9 @@ def _by_trait(profiles: DataFrame, count: int, block_size: int) -> tuple[DataFra
 def _asked(queue: DataFrame, stretches: DataFrame, last: DataFrame) -> DataFrame:
     """Each ``listing_id`` with every ``block`` that could displace the ``last`` of its best so far.
 
-    With traits ordered rarest first, a pair shares at most the ``rest`` of either shop's weight from
-    their first common trait on. So their cosine is at most the root of the product of these two
-    shares of weight. A stretch that can only tie must have a lower id to matter.
+    With traits ordered rarest first, a pair shares at most the ``rest`` of either shop's weight
+    from their first common trait on. So their cosine is at most the root of the product of these
+    two shares of weight. A stretch that can only tie must have a lower id to matter.
     """
 
     def bound(other_share: Column) -> Column:

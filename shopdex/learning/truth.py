@@ -38,6 +38,7 @@ class Claims:
     def __init__(self, rows: DataFrame, sources: Sequence[str]):
         self.sources = list(sources)
         bit = F.coalesce(*[F.when(F.col("source") == s, 1 << n) for n, s in enumerate(sources)])
+        offer = F.struct("backers", "count", "value")
         offers = (
             rows.select("item", "field", "value", bit.alias("bit"))
             .dropna()
@@ -46,7 +47,7 @@ class Claims:
             .groupBy("item", "field", "backers")
             .agg(F.count("*").alias("count"), F.min("value").alias("value"))
             .groupBy("item", "field")
-            .agg(F.sort_array(F.collect_list(F.struct("backers", "count", "value"))).alias("offers"))
+            .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
         )
         lists = "offers.backers", "offers.count AS counts", "offers.value AS values"
         self._items = materialize(offers.selectExpr("item", "field", *lists))
@@ -74,8 +75,8 @@ class Claims:
     def settled(self, reliabilities: Reliabilities) -> DataFrame:
         """Each item's and field's likeliest ``value`` with its ``confidence``.
 
-        ``candidates`` counts its values and ``sources`` those that claim any. ``voted`` is the value
-        with the most sources. In both cases ties go to the least value.
+        ``candidates`` counts its values and ``sources`` those that claim any. ``voted`` is the
+        value with the most sources. In both cases ties go to the least value.
         """
 
         def best(merits: Column) -> Column:
@@ -117,7 +118,7 @@ def _total(values: Column) -> Column:
 
 
 def _sum_backed_by(source: int, values: Column) -> Column:
-    return _total(F.zip_with("backers", values, lambda b, value: F.bit_get(b, F.lit(source)) * value))
+    return _total(F.zip_with("backers", values, lambda b, own: F.bit_get(b, F.lit(source)) * own))
 
 
 def _source_count() -> Column:

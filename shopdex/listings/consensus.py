@@ -36,7 +36,7 @@ def contact_claims(listings: Mapping[str, DataFrame], rules: HostRules) -> DataF
 
 
 def website_accuracy(settled: DataFrame, claims: DataFrame, curated: DataFrame) -> dict:
-    """How often the consensus and a plain vote pick a hand-checked domain where there is a choice."""
+    """How often the consensus and a plain vote pick a hand-checked domain, given a choice."""
     checked = keyed_listing(curated, _COLUMNS).select(
         F.col("match_key").alias("item"), urls.domain("website").alias("right")
     )

@@ -62,7 +62,8 @@ def snapshot_diff(saved: DataFrame) -> DataFrame:
 def contact_versions(saved: DataFrame) -> DataFrame:
     """One row per stretch of consecutive runs that list a shop with the same website and phone."""
     rows = _named(saved).select(*SHOP, "saved_at", "row_id", F.struct(*_CONTACT).alias("contact"))
-    sightings = last_per_key(lookup(rows, next_runs(_named(saved)), RUN), [*SHOP, "saved_at"], ["row_id"])
+    followed = lookup(rows, next_runs(_named(saved)), RUN)
+    sightings = last_per_key(followed, [*SHOP, "saved_at"], ["row_id"])
 
     in_order = Window.partitionBy("match_key", "source").orderBy("saved_at")
     expected = F.lag(F.struct(F.col("next_at").alias("saved_at"), "contact")).over(in_order)

@@ -27,7 +27,8 @@ def partners_at_address(listing: DataFrame, curated: DataFrame) -> DataFrame:
     checked = materialize(first_per_key(checked.dropna(), shop, ["curated_id"]))
     pairs = cheapest_pairs(listed, checked, ADDRESS_KEY)
     named = pairs.join(checked.withColumnRenamed("name", "partner"), [*ADDRESS_KEY, "partner"])
-    return lookup(listed, named, shop).select("listing_id", "curated_id", "curated_name", "distance")
+    matched = lookup(listed, named, shop)
+    return matched.select("listing_id", "curated_id", "curated_name", "distance")
 
 
 def sightings(saved: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ _NOBODY = math.inf
 class Assignment:
     """Gives every row a column of its own at the least total cost, by shortest augmenting paths.
 
-    Rows are numbered from 0 and columns after them. ``costs`` has each row's known edges. A row with
-    an entry in ``bounds`` has further edges, which cost at least that much.
+    Rows are numbered from 0 and columns after them. ``costs`` has each row's known edges. A row
+    with an entry in ``bounds`` has further edges, which cost at least that much.
     """
 
     def __init__(self, costs: Sequence[Mapping[int, int]], bounds: Mapping[int, int]):

@@ -13,9 +13,9 @@ _ROUNDS_PER_JOB = 4
 def hubs_and_authorities(edges: DataFrame, rounds: int) -> DataFrame:
     """Each ``node`` with its ``links_out``, ``links_in``, ``hub`` and ``authority``.
 
-    Edges lead from ``source`` to ``target``, and equal ones count once. Hubs start at 1. In a round,
-    each authority becomes the sum of the hubs that link to it, and then each hub the sum of the
-    authorities that it links to. Both are scaled so that the greatest is 1.
+    Edges lead from ``source`` to ``target``, and equal ones count once. Hubs start at 1. In a
+    round, each authority becomes the sum of the hubs that link to it, and then each hub the sum of
+    the authorities that it links to. Both are scaled so that the greatest is 1.
     """
     if rounds < 1:
         raise ValueError(f"rounds must be positive, not {rounds}")
@@ -35,7 +35,7 @@ def hubs_and_authorities(edges: DataFrame, rounds: int) -> DataFrame:
 
 
 def _passed_on(edges: DataFrame, scores: DataFrame, to: str) -> DataFrame:
-    """For each node at that end of an edge, the sum of the scores at the other ends of its links."""
+    """For each node at that end of an edge, the sum of the scores at its links' other ends."""
     end = scores.columns[0]
     carried = lookup(edges, scores.select(end, "score"), [end], "inner")
     return carried.groupBy(to).agg(F.sum("score").alias("score"), F.count("*").alias("links"))

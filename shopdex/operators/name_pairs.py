@@ -44,9 +44,10 @@ def cheapest_pairs(
     greatest. ``tile_names`` and ``depth``, the length of the first lists, do not change the result.
     """
     pool = F.struct(*group).alias("pool")
-    sides = [rows.select(pool, "name", F.lit(n).alias("side")) for n, rows in enumerate([left, right])]
+    lefts = left.select(pool, "name", F.lit(0).alias("side"))
+    sides = lefts.union(right.select(pool, "name", F.lit(1)))
     flags = (F.min("side") == 0).alias("is_left"), (F.max("side") == 1).alias("is_right")
-    names = materialize(DataFrame.union(*sides).groupBy("pool", "name").agg(*flags))
+    names = materialize(sides.groupBy("pool", "name").agg(*flags))
     equal = names.where("is_left AND is_right")
     pairs = [equal.selectExpr("pool", "name", "name AS partner", "0 AS distance")]
 
@@ -113,7 +114,7 @@ def _choices(nearest: DataFrame) -> DataFrame:
 
 
 def choose(lists: list[dict], choosers_lead: bool) -> list[tuple]:
-    """One group's choices, from each chooser's ``name`` and ``nearest`` offers, in order of name."""
+    """One group's choices, from each chooser's ``name`` and ``nearest`` offers, sorted by name."""
     count = len(lists)
     offered = sorted({edge["offer"] for own in lists for edge in own["nearest"]})
     columns = {name: number for number, name in enumerate(offered, count)}

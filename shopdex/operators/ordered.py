@@ -157,6 +157,5 @@ def _carried(
     carried = F.struct(*[extreme(n).over(passed(group, [chunk])).alias(n) for n in values])
     joined = rows.join(chunks.select(*part, carried.alias("_carried")), part, "left")
     inside = {name: extreme(value).over(passed(part, order)) for name, value in values.items()}
-    return joined.select(
-        *rows.columns, *[combine(own, f"_carried.{name}").alias(name) for name, own in inside.items()]
-    )
+    whole = [combine(own, f"_carried.{name}").alias(name) for name, own in inside.items()]
+    return joined.select(*rows.columns, *whole)

@@ -26,10 +26,10 @@ CLAIMING_SOURCES = ("listings", "saved_listings", "open_data_listing", "card_con
 def consensus_contacts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:
-    """Settle conflicting websites and phones, trusting each source as far as the others bear it out.
+    """Settle conflicting websites and phones, trusting each source as far as others bear it out.
 
-    One row per shop and field. The report gives each source's reliability, which is learned from the
-    claims alone, and the accuracy on hand-checked websites beside that of a plain vote.
+    One row per shop and field. The report gives each source's reliability, which is learned from
+    the claims alone, and the accuracy on hand-checked websites beside that of a plain vote.
     """
     tables = Tables(spark, data_dir)
     tables.require("listings", "saved_listings", "feed_pulls", "search_hits", *FINDER_TABLES)
@@ -43,7 +43,8 @@ def consensus_contacts(
         made = run.table("claims", all_claims)
         claims = Claims(made, CLAIMING_SOURCES)
         trust = claims.reliabilities()
-        settled = run.table("contacts", lambda: claims.settled(trust), {"contested": "candidates > 1"})
+        counts = {"contested": "candidates > 1"}
+        settled = run.table("contacts", lambda: claims.settled(trust), counts)
         run.report(
             reliability={field: dict(zip(CLAIMING_SOURCES, own)) for field, own in trust.items()},
             website_accuracy=consensus.website_accuracy(settled, made, curated),

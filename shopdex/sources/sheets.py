@@ -64,8 +64,8 @@ class Sheet:
     def read(self) -> DataFrame:
         """All records as text, with ``row_no`` counting from 1. Empty fields are null.
 
-        Outside quotation marks, any of LF, CRLF and CR ends a record, also mixed in one file. A large
-        file is read by many tasks, also if its values hold line breaks.
+        Outside quotation marks, any of LF, CRLF and CR ends a record, also mixed in one file. A
+        large file is read by many tasks, also if its values hold line breaks.
         """
         order = ["file", "place"]
         schema = f"file string, place long, {_as_text(self.headings)}"

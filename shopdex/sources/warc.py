@@ -115,7 +115,8 @@ def records_between(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
 
     Adjacent ranges give every record exactly once, or else one of them raises ``DamagedArchive``.
     """
-    first = start and next((n for n in _likely_starts(file, start, end) if _is_start(file, n)), None)
+    starts = (offset for offset in _likely_starts(file, start, end) if _is_start(file, offset))
+    first = next(starts, None) if start else 0
     if first is None:
         return
     for stop, contents in _members(file, first):

@@ -55,7 +55,7 @@ def read_web_archive(
     """
     _register(spark)
     fetches = spark.read.format("warc").option("pieceBytes", piece_bytes).load(path)
-    # Spark plans a scan without any filter like the last one of the same DataFrame, pruning and all.
+    # With a filter always there, each query plans its own scan and inherits no earlier pruning.
     wanted = F.isnotnull("fetched_at")
     if hosts is not None:
         wanted &= F.col("host").isin(list(hosts))
@@ -179,7 +179,7 @@ class _Written(datasource.WriterCommitMessage):
 
 @dataclass
 class _Writer(datasource.DataSourceArrowWriter):
-    """Tasks write drafts that no reader takes for an archive, so a repeated task doubles nothing."""
+    """Tasks write drafts, which no reader takes up, so a repeated task doubles nothing."""
 
     path: str
     file_bytes: int

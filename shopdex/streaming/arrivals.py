@@ -74,8 +74,8 @@ def process_arrivals(
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, keep state in RocksDB, in one partition per bucket.
 
-    Without a watermark, state grows with the keys and must not live on the heap. Sessions are merged
-    before their shuffle too, so that a hot key does not send all its rows to one task.
+    Without a watermark, state grows with the keys and must not live on the heap. Sessions are
+    merged before their shuffle too, so that a hot key does not send all its rows to one task.
     """
     defaults = {
         "spark.sql.shuffle.partitions": bucket_count(spark),

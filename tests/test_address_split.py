@@ -15,7 +15,8 @@ def words(text):
 
 
 def split(spark, folder, checked, lines, **options):
-    elements = [{"capture_id": 1, "frame_no": 0, "tag": "p", **row} for row in numbered("pos", "line", zip(lines))]
+    frame = {"capture_id": 1, "frame_no": 0, "tag": "p"}
+    elements = [frame | row for row in numbered("pos", "line", zip(lines))]
     data_dir = write_tables(
         folder,
         curated_listings=numbered("curated_id", "street city", checked),

@@ -3,12 +3,12 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from shopdex.crawl.domains import group_into_sites
+from shopdex.crawl.domains import domain_links, group_into_sites
 from shopdex.operators.hubs import hubs_and_authorities
 from shopdex.plans.crawl import link_hubs
 from shopdex.sources.runs import current_report
 from shopdex.sources.tables import TABLE_SETTING, Tables
-from tests.support import settings, tuples
+from tests.support import assert_matches_statement, settings, tuples
 
 
 def test_scores_equal_those_of_a_dense_power_iteration(spark):
@@ -24,6 +24,12 @@ def test_scores_equal_those_of_a_dense_power_iteration(spark):
     assert np.allclose(found, expected, rtol=1e-12, atol=0)
 
 
+def test_the_links_between_domains_match_their_statement(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    links = domain_links(tables["site_fetches"], tables.rules).distinct()
+    assert assert_matches_statement(links, sample_dir, "domain_links") > 0
+
+
 def test_directories_that_are_struck_from_all_lists_are_found_again(spark, sample_dir, tmp_path):
     tables, out_dir = Tables(spark, sample_dir), str(tmp_path / "out")
     hidden = tables.rules.fragments("directory")

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from functools import cache
-from itertools import permutations
+from itertools import pairwise, permutations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,7 +58,7 @@ def chosen(left, right, depth):
 def test_short_lists_lead_to_the_first_of_all_cheapest_pairings(names, data):
     cut = data.draw(st.integers(max(1, len(names) - 6), min(6, len(names) - 1)))
     left, right = set(names[:cut]), set(names[cut:])
-    assert chosen(left, right, depth=1) == chosen(left, right, 9) == best_of_all_pairings(left, right)
+    assert chosen(left, right, 1) == chosen(left, right, 9) == best_of_all_pairings(left, right)
 
 
 def test_crowded_groups_are_tiled_and_widened_without_loss(spark, monkeypatch):
@@ -75,7 +75,7 @@ def test_crowded_groups_are_tiled_and_widened_without_loss(spark, monkeypatch):
     groups = [(names(lefts, "x"), names(rights, "y")) for lefts, rights in sizes]
     left, right = (
         spark.createDataFrame(
-            [(n, name) for n, group in enumerate(groups) for name in group[side]] + [(8 + side, "z")],
+            [(n, name) for n, own in enumerate(groups) for name in own[side]] + [(8 + side, "z")],
             "place int, name string",
         )
         for side in (0, 1)
@@ -109,8 +109,8 @@ def test_sample_listings_get_the_best_of_all_pairings(spark, sample_dir):
     for row in listed:
         street, city, name = shop(row)
         partner = best_of_all_pairings(*sides[street, city]).get(name)
-        match = (*checked[street, city, partner], distance(name, partner)) if partner else [None] * 3
-        expected.append((row["listing_id"], *match))
+        match = partner and (*checked[street, city, partner], distance(name, partner))
+        expected.append((row["listing_id"], *(match or [None] * 3)))
     assert_same_rows(tuples(match_shops_at_address(spark, sample_dir)), expected)
 
 
@@ -147,3 +147,30 @@ def test_shops_keep_their_identity_through_renames(spark, tmp_path):
         (day(3), "ferns", "fern"),
         (day(3), "moss co", "moss two"),
     ]
+
+
+def test_sample_identities_equal_those_of_a_walk_through_the_runs(spark, sample_dir):
+    rows = [row for row in stated(sample_dir, "clean_saved") if row["name"]]
+    runs, shops = defaultdict(lambda: defaultdict(set)), defaultdict(list)
+    for row in rows:
+        shops[row["source"], row["match_key"]].append(row)
+        places = runs[row["source"], row["saved_at"]]
+        if row["street"] and row["city"]:
+            places[f"|{row['street']}|{row['city']}".lower()].add(row["name"].lower())
+    renames = [
+        ((old[0], a + place), (old[0], b + place))
+        for old, new in pairwise(sorted(runs))
+        for place, names in runs[old].items()
+        if old[0] == new[0]
+        for a, b in best_of_all_pairings(names, runs[new].get(place, set())).items()
+        if a != b
+    ]
+    linked = {key: {key} for key in shops}
+    for a, b in renames:
+        linked |= dict.fromkeys(linked[a] | linked[b], linked[a] | linked[b])
+    expected = []
+    for key, keys in linked.items():
+        own = sorted((r["saved_at"], r["row_id"], r["name"]) for k in keys for r in shops[k])
+        count = sum(old in keys for old, _ in renames)
+        expected.append((*key, min(row[1] for row in own), own[-1][2], count))
+    assert_same_rows(tuples(shop_lineage(spark, sample_dir)), expected)

@@ -266,7 +266,7 @@ def test_shops_that_all_tie_ask_one_block_each(spark, monkeypatch):
     asks, tiles = [], similar_shops._tiles
     monkeypatch.setattr(similar_shops, "_tiles", counting)
     traits = [("'city:dell'", 10), ("'name:fern'", 20), ("concat('name:', id)", 70)]
-    profile = ", ".join(f"struct({trait} AS trait, {weight}L AS weight)" for trait, weight in traits)
+    profile = ", ".join(f"struct({trait} AS trait, {n}L AS weight)" for trait, n in traits)
     profiles = spark.range(1024).selectExpr("id AS listing_id", f"array({profile}) AS profile")
     found = tuples(nearest_shops(profiles, block_size=32).select("listing_id", "similar_id"))
     assert sorted(found) == [(n, m) for n in range(1024) for m in range(6) if m != min(n, 5)]

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shopdex.harvest import repeats
-from shopdex.harvest.frames import FRAME
+from shopdex.harvest.frames import FRAME, is_marker, tidy_elements
 from shopdex.plans.harvest import markerless_cards
 from shopdex.sources.host_rules import HostRules
 from shopdex.sources.runs import current_report
@@ -17,15 +17,16 @@ WITH flagged AS (
     FROM finder_elements
 ),
 closed AS (
-    SELECT *, min(pos) FILTER (ends) OVER (PARTITION BY capture_id, frame_no ORDER BY pos DESC) AS card
+    SELECT *, min(pos) FILTER (ends) OVER from_the_end AS card
     FROM flagged
+    WINDOW from_the_end AS (PARTITION BY capture_id, frame_no ORDER BY pos DESC)
 )
 SELECT capture_id, frame_no, min(pos) AS first_pos
 FROM closed WHERE card > pos GROUP BY capture_id, frame_no, card
 """
 
 
-def test_sample_cards_match_the_markers_whatever_the_tags_and_positions(spark, sample_dir, tmp_path):
+def test_sample_cards_match_the_markers_under_any_tags_and_gaps(spark, sample_dir, tmp_path):
     cards = markerless_cards(spark, sample_dir, str(tmp_path))
     true = {tuple(row.values()) for row in run_sql(sample_dir, TRUE_STARTS_SQL).to_pylist()}
     marked = {start[:2] for start in true}
@@ -43,14 +44,9 @@ def test_sample_cards_match_the_markers_whatever_the_tags_and_positions(spark, s
     assert sum(line in on_cards for line in lines) >= 0.85 * len(lines) > 0
 
     tables = Tables(spark, sample_dir)
-    disguised = tables["finder_elements"].withColumns({"tag": F.md5("tag"), "pos": F.col("pos") * 997})
-    elements = repeats.describe_elements(disguised, tables.rules).join(
-        repeats.describe_elements(tables["finder_elements"], tables.rules)
-        .where("is_marker")
-        .withColumn("pos", F.col("pos") * 997),
-        [*FRAME, "pos"],
-        "anti",
-    )
+    unmarked = tidy_elements(tables["finder_elements"]).where(~is_marker().eqNullSafe(True))
+    disguised = unmarked.withColumns({"tag": F.md5("tag"), "pos": F.col("pos") * 997})
+    elements = repeats.describe_elements(disguised, tables.rules)
     moved = cards.withColumns({name: F.col(name) * 997 for name in ("first_pos", "last_pos")})
     assert_same_rows(tuples(repeats.repeating_cards(elements)), tuples(moved))
 
@@ -75,7 +71,7 @@ def test_frames_of_different_layouts_and_one_that_spans_several_chunks(spark):
     given = spark.createDataFrame(arrow_table("finder_elements", rows + rows[:20]))
     elements = repeats.describe_elements(given, HostRules([]))
     assert elements.where("frame_no = 4").select("chunk").distinct().count() == 3
-    cards = dicts(repeats.repeating_cards(elements).drop("capture_id").orderBy("frame_no", "first_pos"))
+    cards = dicts(repeats.repeating_cards(elements).orderBy(*FRAME, "first_pos").drop("capture_id"))
     assert [tuple(card.values()) for card in cards[:7]] == [
         (0, 1, 3, "Fern", elm, None),
         (0, 4, 6, "Moss", oak, site),

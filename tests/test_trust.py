@@ -5,8 +5,16 @@ import pytest
 
 from shopdex.learning import truth
 from shopdex.plans.trust import consensus_contacts, verified_directory
-from shopdex.sources.runs import current_report
-from tests.support import csv_rows, day, dicts, numbered, tuples, write_tables
+from shopdex.sources.runs import current_report, current_table
+from tests.support import (
+    assert_matches_statement,
+    csv_rows,
+    day,
+    dicts,
+    numbered,
+    tuples,
+    write_tables,
+)
 
 
 def dense_beliefs(claimed, reliability):
@@ -25,8 +33,8 @@ def test_reliabilities_and_beliefs_equal_a_dense_version_and_beat_the_vote(spark
         claimed[item, source, true_values[item] if is_right else draw.integers(100)] = True
         claimed[item, source, draw.integers(100, size=draw.binomial(2, 0.05))] = True
     rows = [(item, "f", f"{value:02}", f"s{n}") for item, n, value in np.argwhere(claimed).tolist()]
-    columns = "item long, field string, value string, source string"
-    claims = truth.Claims(spark.createDataFrame(rows + rows[:99], columns), ["s0", "s1", "s2", "s3"])
+    made = spark.createDataFrame(rows + rows[:99], ["item", "field", "value", "source"])
+    claims = truth.Claims(made, ["s0", "s1", "s2", "s3"])
     learned = claims.reliabilities()
 
     compared, reliability = claimed[claimed.any(2).sum(1) > 1], np.full(4, 0.8)
@@ -36,7 +44,8 @@ def test_reliabilities_and_beliefs_equal_a_dense_version_and_beat_the_vote(spark
     assert learned["f"] == pytest.approx(reliability, abs=0.01)
     assert learned["f"] == pytest.approx(planted, abs=0.05)
 
-    beliefs, settled = dense_beliefs(claimed, np.array(learned["f"])), dicts(claims.settled(learned))
+    beliefs = dense_beliefs(claimed, np.array(learned["f"]))
+    settled = dicts(claims.settled(learned))
     assert len(settled) == claimed.any((1, 2)).sum()
     for row in settled:
         own = claimed[row["item"]]
@@ -54,7 +63,8 @@ def test_sample_consensus_is_judged_on_websites_that_it_never_saw(spark, sample_
     settled = dicts(consensus_contacts(spark, sample_dir, str(tmp_path)))
     assert len({(row["match_key"], row["field"]) for row in settled}) == len(settled)
     assert all(0 < row["confidence"] <= 1 for row in settled)
-    assert max(row["sources"] for row in settled if row["field"] == "phone") == 4
+    claims = current_table(spark, str(tmp_path), "consensus_contacts", "claims")
+    assert_matches_statement(claims, sample_dir, "contact_claims")
     figures = current_report(spark, str(tmp_path), "consensus_contacts")["figures"]
     accuracy, trust = figures["website_accuracy"], figures["reliability"]["website"]
     assert accuracy["cases"] >= 50 and accuracy["consensus"] >= max(0.75, accuracy["vote"])

@@ -41,8 +41,8 @@ def foreign_record(kind, block, number=0):
 
 
 def read_in_pieces(data, size):
-    ranges = pairwise(range(0, len(data) + size, size))
-    return [record.block for own in ranges for record in warc.records_between(io.BytesIO(data), *own)]
+    file, ranges = io.BytesIO(data), pairwise(range(0, len(data) + size, size))
+    return [record.block for own in ranges for record in warc.records_between(file, *own)]
 
 
 def test_odd_fetches_come_back_as_they_were(spark, tmp_path):
@@ -94,8 +94,8 @@ def test_many_tasks_read_one_file(spark, sample_dir, tmp_path):
 
 def test_filters_skip_files_and_give_the_rows_of_filtering_afterwards(spark, tmp_path):
     rows = [("u", f"host{n % 3}", day(n), 200, None, 1, "page") for n in range(12)]
-    fetches = spark.createDataFrame(arrow_table("site_fetches", numbered("fetch_id", COLUMNS, rows)))
-    write_web_archive(fetches, str(tmp_path), file_bytes=1000)
+    fetches = arrow_table("site_fetches", numbered("fetch_id", COLUMNS, rows))
+    write_web_archive(spark.createDataFrame(fetches), str(tmp_path), file_bytes=1000)
     (tmp_path / ".left-by-a-lost-task.open").write_bytes(next(tmp_path.iterdir()).read_bytes())
 
     everything = read_web_archive(spark, str(tmp_path))
