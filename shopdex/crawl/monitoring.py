@@ -15,6 +15,9 @@ TIMEOUT_SECONDS = 12
 # The statuses with which a host turns a crawler away.
 BLOCKED_STATUSES = (403, 429)
 
+HEALTH_INPUTS = ("fetch_id", "host", "fetched_at", "status", "elapsed_ms")
+HEALTH_KEYS = ("host", "fetch_date")
+
 # Percentiles are at most 1 / QUANTILE_ACCURACY of a group's rows off their true rank.
 QUANTILE_ACCURACY = 2000
 
@@ -96,7 +99,7 @@ def daily_health(fetches: DataFrame) -> DataFrame:
     status = F.col("status")
     blocked = status.isin(*BLOCKED_STATUSES)
     return (
-        fetches.select("fetch_id", "host", "fetched_at", "status", "elapsed_ms")
+        fetches.select(*HEALTH_INPUTS)
         .dropDuplicates(["fetch_id"])
         .groupBy(F.lower(strip("host")).alias("host"), utc_date("fetched_at").alias("fetch_date"))
         .agg(
@@ -110,6 +113,15 @@ def daily_health(fetches: DataFrame) -> DataFrame:
     )
 
 
+def combined_health(parts: DataFrame) -> DataFrame:
+    """The ``daily_health`` of a log, from that of parts which have no fetch in common."""
+    slowest = "max_elapsed_ms"
+    counts = [column for column in parts.columns if column not in (*HEALTH_KEYS, slowest)]
+    return parts.groupBy(*HEALTH_KEYS).agg(
+        *[F.sum(column).alias(column) for column in counts], F.max(slowest).alias(slowest)
+    )
+
+
 def response_times(fetches: DataFrame) -> DataFrame:
     """Weekly percentiles of the response time for each outcome, and how many fetches timed out."""
     timed = fetches.where("elapsed_ms IS NOT NULL")

@@ -16,6 +16,7 @@ from shopdex.streaming import aggregates, refresh
 from shopdex.streaming.arrivals import arrivals
 from shopdex.streaming.bursts import maintain_bursts
 from shopdex.streaming.card_listing import maintain_card_listing
+from shopdex.streaming.health import maintain_fetch_health
 
 
 def stream_latest_responses(
@@ -27,11 +28,16 @@ def stream_latest_responses(
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delay_hours: float = 72
 ) -> DataFrame:
-    """Watch for each host and day how often fetches fail or are blocked."""
+    """Watch for each host and day how often fetches fail or are blocked.
+
+    A fetch's id leaves the state once the log is ``delay_hours`` further on. Rows that come later
+    still are checked against the stored ids, so each fetch counts exactly once.
+    """
     tables, folder = Tables(spark, data_dir), job_folder(spark, "stream_fetch_health", out_dir)
-    return aggregates.maintain_fetch_health(arrivals(tables, "site_fetches", folder), folder)
+    fetches = arrivals(tables, "site_fetches", folder)
+    return maintain_fetch_health(fetches, folder, timedelta(hours=delay_hours))
 
 
 def stream_block_bursts(

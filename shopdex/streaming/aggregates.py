@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopdex.crawl.monitoring import daily_health
 from shopdex.crawl.responses import FETCH_ORDER, as_responses
 from shopdex.listings.cleaning import is_complete, keyed_listing
 from shopdex.listings.history import clean_saved
@@ -35,11 +34,6 @@ def maintain_responses(fetches: DataFrame, folder: str) -> DataFrame:
     return store_aggregate(pages, folder, ["page_key"])
 
 
-def maintain_fetch_health(fetches: DataFrame, folder: str) -> DataFrame:
-    """The counts of ``daily_health``. Every fetch id is remembered, since any may come again."""
-    return store_aggregate(daily_health(fetches), folder, ["host", "fetch_date"])
-
-
 def maintain_first_sightings(saved: DataFrame, curated: DataFrame, folder: str) -> DataFrame:
     """Each shop's earliest saved row, and whether the hand-checked sheet has the shop."""
     sightings = clean_saved(saved).where(is_complete())

@@ -1,15 +1,10 @@
 """Bursts of blocked fetches as session windows, whose state a watermark releases.
 
-The state store holds a few totals per open burst, and the ids of the fetches that are newer than
-the watermark. Three stored tables take each batch at most once:
-
-- ``finished``: the bursts that the watermark has closed.
-- ``timely``: the fetches that the sessions have counted, by which a later repeat is recognised.
-- ``late``: the fetches that came behind the watermark, which Spark alone would drop.
+The state store holds a few totals per open burst. The bursts that the watermark has closed go to
+the stored table ``finished``, and the ``Intake`` keeps the fetches that came too late for them.
 """
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +12,7 @@ from pyspark.sql import functions as F
 from shopdex.crawl.bursts import BURST_COLUMNS, blocked_fetches, burst_totals, find_bursts
 from shopdex.operators.keyed import lookup
 from shopdex.sources.keyed_table import KeyedTable
-from shopdex.sources.workspace import materialize
-from shopdex.streaming.arrivals import process_arrivals
+from shopdex.streaming.intake import Intake, interval
 
 
 def maintain_bursts(fetches: DataFrame, folder: str, gap: timedelta, delay: timedelta) -> DataFrame:
@@ -27,49 +21,21 @@ def maintain_bursts(fetches: DataFrame, folder: str, gap: timedelta, delay: time
     ``delay`` is how far behind the newest fetch a row may be and still reach the sessions. It
     trades the size of the state against that of the table ``late``, and never changes the result.
     """
-    spark = fetches.sparkSession
     watched = fetches.select("fetch_id", "host", "fetched_at", "status")
-    arrived = blocked_fetches(watched.withWatermark("fetched_at", _interval(delay)))
-    counted = arrived.dropDuplicates(["fetch_id", "fetched_at"])
-    # With the very same keys, Spark would reuse the shuffle above, and no watermark passes that.
+    arrived = blocked_fetches(watched.withWatermark("fetched_at", interval(delay)))
+    # With just the keys of the intake, Spark would reuse its shuffle, and no watermark passes that.
     distinct = arrived.dropDuplicates(["fetch_id", "fetched_at", "host"])
-    sessions = distinct.groupBy("host", F.session_window("fetched_at", _interval(gap)))
-    closed = sessions.agg(*burst_totals()).select(*BURST_COLUMNS)
-
-    finished = KeyedTable(spark, f"{folder}/finished", ["first_fetch_id"], closed.schema)
-    timely = KeyedTable(spark, f"{folder}/timely", ["fetch_id"], arrived.schema)
-    late = KeyedTable(spark, f"{folder}/late", ["fetch_id"], arrived.schema)
-
-    def apply(batch: DataFrame, load: str) -> None:
-        rows = materialize(batch)
-
-        def branch(name: str) -> DataFrame:
-            return rows.where(F.isnotnull(name)).select(f"{name}.*")
-
-        def never_counted() -> DataFrame:
-            offered = branch("arrived").distinct()
-            return offered.join(timely.read(matching=offered), "fetch_id", "anti")
+    sessions = distinct.groupBy("host", F.session_window("fetched_at", interval(gap)))
+    ended = sessions.agg(*burst_totals()).select(*BURST_COLUMNS)
 
-        timely.upsert(load, lambda: branch("counted"))
-        late.upsert(load, never_counted)
-        finished.upsert(load, lambda: branch("closed"))
-
-    branches = _side_by_side(arrived=arrived, counted=counted, closed=closed)
-    process_arrivals(branches, folder, apply, mode="append")
+    spark, intake = fetches.sparkSession, Intake(arrived, folder)
+    finished = KeyedTable(spark, f"{folder}/finished", ["first_fetch_id"], ended.schema)
+    intake.process(lambda load, closed: finished.upsert(load, lambda: closed), closed=ended)
 
     bursts = finished.read()
     ends = bursts.groupBy("host").agg(F.max("ended_at").alias("closed_through"))
-    still_open = lookup(timely.read(), ends, ["host"]).where(
+    still_open = lookup(intake.timely.read(), ends, ["host"]).where(
         "closed_through IS NULL OR fetched_at > closed_through"
     )
-    return find_bursts(late.read().union(still_open.drop("closed_through")), gap, known=bursts)
-
-
-def _side_by_side(**streams: DataFrame) -> DataFrame:
-    """One stream, with a struct for each of these, so that they share batches and a watermark."""
-    packed = [rows.select(F.struct(*rows.columns).alias(name)) for name, rows in streams.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed)
-
-
-def _interval(span: timedelta) -> str:
-    return f"{span // timedelta(microseconds=1)} microseconds"
+    unsettled = intake.late.read().union(still_open.drop("closed_through"))
+    return find_bursts(unsettled, gap, known=bursts)

@@ -118,6 +118,14 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in dicts(rows)]
 
 
+def state_rows(spark: SparkSession, folder: Path) -> int:
+    """How many rows the state store of the stream in a job's folder holds."""
+    checkpoint = str(folder / "checkpoint")
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId")
+    reader = spark.read.format("statestore")
+    return sum(reader.load(checkpoint, operatorId=n).count() for (n,) in tuples(operators))
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare rows in any order, counting repeats."""
     got, wanted = Counter(actual), Counter(expected)

@@ -11,6 +11,7 @@ from tests.support import (
     assert_matches_statement,
     day,
     settings,
+    state_rows,
     tuples,
     write_tables,
 )
@@ -30,12 +31,6 @@ def test_state_is_released_and_late_rows_are_kept_and_unite_bursts(spark, tmp_pa
         assert_matches_statement(bursts, data_dir, "stream_block_bursts")
         return sorted(tuples(bursts.where("host = 'fern'").select("first_fetch_id", "blocked")))
 
-    def state_rows():
-        checkpoint = str(folder / "checkpoint")
-        operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId")
-        reader = spark.read.format("statestore")
-        return sum(reader.load(checkpoint, operatorId=n).count() for (n,) in tuples(operators))
-
     def stored(table, column):
         rows = spark.read.option("recursiveFileLookup", True).parquet(str(folder / table))
         return {value for (value,) in tuples(rows.select(column))}
@@ -43,10 +38,10 @@ def test_state_is_released_and_late_rows_are_kept_and_unite_bursts(spark, tmp_pa
     others = [(100 + n, f"host{n}", 1, 429) for n in range(40)]
     early = [(1, "fern", 1, 403), (2, " Fern", 2, 429), (2, " Fern", 2, 429), (3, "fern", 4, 403)]
     assert after(*early, *others) == [(1, 2), (3, 1)]
-    assert state_rows() > 80
+    assert state_rows(spark, folder) > 80
 
     assert after((4, "moss", 30, 200)) == [(1, 2), (3, 1)]
-    assert state_rows() == 0 and len(stored("finished", "first_fetch_id")) == 42
+    assert state_rows(spark, folder) == 0 and len(stored("finished", "first_fetch_id")) == 42
 
     assert after((5, "fern", 3, 403), early[0], (6, "fern", 29, 403)) == [(1, 4), (6, 1)]
     assert stored("late", "fetch_id") == {5}
