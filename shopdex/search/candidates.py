@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shopdex.functions import urls
 from shopdex.functions.text import strip
 from shopdex.operators.columns import computed_once
-from shopdex.operators.keyed import top_per_key
+from shopdex.operators.fragment_join import contained_fragments
+from shopdex.operators.keyed import lookup, top_per_key
 from shopdex.operators.ordered import position_chunk
-from shopdex.sources.host_rules import HostRules
+from shopdex.sources.host_rules import SEARCH_BAN, HostRules
+from shopdex.sources.workspace import materialize
 
 LINKS_PER_SEARCH = 10
 
@@ -71,15 +73,33 @@ def hit_address(hit: Column) -> Column:
 def with_candidates(leading: DataFrame, rules: HostRules) -> DataFrame:
     """Add each query's distinct canonical ``urls``, their ``bans``, and the ``best`` of them.
 
-    The best is the first that is not banned, else the first.
+    The best is the first that is not banned, else the first. There may be any number of bans.
     """
     main = F.filter("hits", lambda hit: hit["tier"] == MAIN_TIER)
     either = F.filter("hits", lambda hit: hit["tier"] != NO_LINK)
     links = F.when(F.size(main) >= ENOUGH_MAIN_LINKS, main).otherwise(either)
     listed = computed_once(leading, urls=F.array_distinct(F.transform(links, hit_address)))
-    bans = F.transform("urls", lambda url: rules.match(urls.host(url), "search_ban"))
+    if rules.long_bans is None:
+        bans = F.transform("urls", lambda url: rules.match(urls.host(url), SEARCH_BAN))
+        flagged = computed_once(listed, bans=bans)
+    else:
+        flagged = _with_bans_from_table(materialize(listed), rules.long_bans)
     place = F.greatest(F.array_position("bans", False), F.lit(1)).cast("int")
-    return computed_once(listed, bans=bans).withColumn("best", F.try_element_at("urls", place))
+    return flagged.withColumn("best", F.try_element_at("urls", place))
+
+
+def _with_bans_from_table(listed: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Match each distinct host once. As with literal rules, an empty fragment bans them all."""
+    links = listed.select("query_key", F.explode(F.transform("urls", urls.host)).alias("text"))
+    caught = materialize(contained_fragments(links, fragments).select("text").distinct())
+    by_query = lookup(links, caught, ["text"], "semi").groupBy("query_key")
+    flagged = lookup(listed, by_query.agg(F.collect_set("text").alias("caught")), ["query_key"])
+    bans_all = not fragments.where("fragment = ''").isEmpty()
+
+    def is_banned(url: Column) -> Column:
+        return F.array_contains("caught", urls.host(url)).eqNullSafe(True) | bans_all
+
+    return computed_once(flagged, bans=F.transform("urls", is_banned)).drop("caught")
 
 
 def query_results(hits: DataFrame, rules: HostRules) -> DataFrame:

@@ -4,11 +4,13 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shopdex.functions import ColumnOrName
 from shopdex.functions.text import contains_any
 
 MAX_RULES = 10_000
+SEARCH_BAN = "search_ban"
 
 
 class HostRule(NamedTuple):
@@ -22,20 +24,26 @@ class HostRules:
     """Hand-kept lists of host fragments, lowest ``rule_id`` first.
 
     They are configuration and do not grow with the data, so they become literal predicates in
-    the plan. Rules that do grow stay a table, which ``search.screening`` matches at any size.
+    the plan. Only the bans on search results tend to grow. Once they do not fit, they stay the
+    table ``long_bans``, by which websites are picked just the same.
     """
 
-    def __init__(self, rules: Iterable[HostRule]):
+    def __init__(self, rules: Iterable[HostRule], long_bans: DataFrame | None = None):
         self._rules = sorted(rules, key=lambda rule: rule.rule_id)
+        self.long_bans = long_bans
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "HostRules":
-        rows = table.select(*HostRule._fields).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"at most {MAX_RULES} rules fit in a plan; see search.screening")
-        return cls(HostRule(*row) for row in rows)
+        rules, is_ban = table.select(*HostRule._fields), F.col("list_name") == SEARCH_BAN
+        for literal, long_bans in ((rules, None), (rules.where(~is_ban), rules.where(is_ban))):
+            rows = literal.take(MAX_RULES + 1)
+            if len(rows) <= MAX_RULES:
+                return cls((HostRule(*row) for row in rows), long_bans)
+        raise ValueError(f"at most {MAX_RULES} rules fit in a plan; see search.screening")
 
     def of(self, *list_names: str) -> list[HostRule]:
+        if SEARCH_BAN in list_names and self.long_bans is not None:
+            raise ValueError(f"this job takes at most {MAX_RULES} rules, {SEARCH_BAN} included")
         return [rule for rule in self._rules if rule.list_name in list_names]
 
     def fragments(self, *list_names: str) -> list[str]:
@@ -46,4 +54,4 @@ class HostRules:
         return contains_any(text, self.fragments(*list_names))
 
     def match_any(self, text: ColumnOrName) -> Column:
-        return self.match(text, *{rule.list_name for rule in self._rules})
+        return self.match(text, SEARCH_BAN, *{rule.list_name for rule in self._rules})
