@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.listings.cleaning import distinct_shops
 from shopdex.listings.merging import carry_over_websites
-from shopdex.search import candidates, directory, quality, screening, websites
+from shopdex.search import candidates, directory, ownership, quality, screening, websites
 from shopdex.sources.runs import Run, each_value
 from shopdex.sources.tables import Tables
 
@@ -90,3 +90,17 @@ def host_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = tables["host_rules"].select(*claimed.columns).union(claimed)
     matches = screening.rule_matches(screening.hit_hosts(tables["search_hits"]), rules)
     return matches.select("host", "list_name", "fragment", "strict", "hits")
+
+
+def unclaimed_websites(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """Pick websites from search results without giving any shop the site of another.
+
+    One row per named listing that lacks a website and has search results. The ``website`` is on a
+    domain that the hand-checked sheet gives to a shop of that name (``standing`` is ``own``), else
+    on one that it gives to nobody (``free``), and null if all results are banned or
+    ``rival_links``. ``top_result`` is what the ban list alone would pick.
+    """
+    tables = Tables(spark, data_dir)
+    results = candidates.query_results(tables["search_hits"], tables.rules)
+    links = ownership.offered_links(tables["listings"], results, state)
+    return ownership.unclaimed_picks(ownership.with_standing(links, tables["curated_listings"]))
