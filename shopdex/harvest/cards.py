@@ -134,18 +134,22 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     )
 
 
-def card_records(cards: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
-    """Each card's ``name``, ``website`` and the parts of its address.
+def card_texts(cards: DataFrame) -> DataFrame:
+    """Each card's ``name``, ``address`` and ``website``.
 
     In a card of two or more lines, these stand in for a missing name and address.
     """
-    records = cards.select(
+    return cards.select(
         *CARD,
         F.coalesce("name", F.when(F.col("line_count") >= 2, F.col("first_line"))).alias("name"),
         F.coalesce("address_line", "second_line").alias("address"),
         "website",
     )
-    return records.withColumns(addresses.address_parts("address", state)).drop("address")
+
+
+def card_records(cards: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """The ``card_texts`` with the parts of each address in its place."""
+    return card_texts(cards).withColumns(addresses.address_parts("address", state)).drop("address")
 
 
 def card_listing(cards: DataFrame, captures: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:

@@ -24,6 +24,8 @@ from shopdex.sources.workspace import materialize
 
 FOLDS = 10
 
+SPLIT_BY = BY_PATTERN, BY_MODEL = "pattern", "model"
+
 # What each judged line is counted for in a report.
 ACCURACY_COUNTS = {
     "labelled": "is_right IS NOT NULL",
@@ -112,6 +114,23 @@ def split_lines(lines: DataFrame, model: DataFrame, state: str = DEFAULT_STATE)
     return parsed.join(cuts, "digest").withColumns(parts).drop("digest", "pieces")
 
 
+def with_address_parts(rows: DataFrame, model: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """Replace each ``address`` by its parts and what it was ``split_by``; all null if by nothing.
+
+    The fixed pattern comes first. The model reads what that rejects, if it starts with a digit.
+    """
+    parsed = materialize(rows.withColumns(addresses.address_parts("address", state)))
+    is_rejected = F.isnull("state") & F.col("address").rlike("^[0-9]")
+    asking = parsed.withColumn("line", F.when(is_rejected, F.col("address")))
+    parts = ("street", "city", "zip")
+    split = split_lines(asking.dropna(subset="line"), model, state)
+    answered = lookup(asking, split.select("line", F.struct(*parts).alias("learned")), ["line"])
+    way = F.when(F.isnotnull("state"), BY_PATTERN).when(F.isnotnull("learned"), BY_MODEL)
+    completed = {part: F.coalesce(part, f"learned.{part}") for part in parts}
+    completed |= {"state": F.when(way.isNotNull(), state), "split_by": way}
+    return answered.withColumns(completed).drop("address", "line", "learned")
+
+
 def judged(split: DataFrame, labels: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """The results of ``split_lines`` with the flags that the ``ACCURACY_COUNTS`` read."""
     known = labels.groupBy("words").agg(F.collect_set("cut").alias("true_cuts"))

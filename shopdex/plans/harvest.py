@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopdex.functions.addresses import DEFAULT_STATE
 from shopdex.harvest import blocks, captures, cards, contacts, frames, lines, repeats, strict
 from shopdex.harvest.inputs import FINDER_TABLES, detail_panels, finder_elements
+from shopdex.harvest.layouts import CUT_BY, cards_of_any_layout, surest_listing
+from shopdex.learning import address_split
 from shopdex.listings.cleaning import INCOMPLETE_REASONS, accepted, first_complete
 from shopdex.reports.accuracy import compare_harvests
 from shopdex.sources.runs import Run, each_value
@@ -132,6 +134,29 @@ def harvest_cards(
         return _publish_cards(run, cards.card_listing(cut, tables["finder_captures"], state))
 
 
+def harvest_any_layout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """Make a listing from every frame, also without directions controls or well-formed addresses.
+
+    One row per capture and shop. ``cut_by`` tells whether a ``marker`` or the frame's ``repeats``
+    gave its card. ``split_by`` tells whether the fixed ``pattern`` read its address or a ``model``
+    learned from the hand-checked sheet. Cards without a name or a place are stored apart.
+    """
+    tables = _finder_tables(spark, data_dir)
+    tables.require("curated_listings")
+
+    def records() -> DataFrame:
+        model = address_split.train(address_split.labelled_addresses(tables["curated_listings"]))
+        found = cards_of_any_layout(finder_elements(tables), tables.rules, state)
+        return address_split.with_address_parts(found, model, state)
+
+    ways = each_value("cut_by", CUT_BY) | each_value("split_by", address_split.SPLIT_BY)
+    with Run("harvest_any_layout", tables, out_dir, state=state) as run:
+        read = run.table("cards", records, ways)
+        return _publish_cards(run, surest_listing(read, tables["finder_captures"]))
+
+
 def harvest_medicinal_cards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:

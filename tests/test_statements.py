@@ -35,6 +35,7 @@ def test_job_matches_its_statement(comparisons, name):
     "name",
     [
         "consensus_contacts",
+        "harvest_any_layout",
         "learned_address_split",
         "link_hubs",
         "markerless_cards",
