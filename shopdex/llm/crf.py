@@ -11,6 +11,8 @@ import numpy as np
 from shopdex.llm.optimize import minimize, sum_rows_by
 from shopdex.llm.text import bounds_of, owners_of
 
+_PIECE_TOKENS = 256
+
 
 class Chains:
     """Sequences laid out by step: all first tokens, then all second ones, longest sequence first.
@@ -39,19 +41,49 @@ class Crf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The likeliest labels of each of the bounded sequences, by the Viterbi algorithm."""
-        chains = Chains(bounds)
+    def decode(
+        self, features: np.ndarray, bounds: np.ndarray, piece_tokens: int = _PIECE_TOKENS
+    ) -> np.ndarray:
+        """The likeliest labels of each of the bounded sequences, by the Viterbi algorithm.
+
+        A long sequence is cut into pieces that are decoded side by side. From each seam the steps
+        are then taken again until one changes nothing, so the size of the pieces does not affect
+        the result (Maleki, Musuvathi and Mytkowicz, PPoPP 2014).
+        """
+        steps = np.arange(bounds[-1]) - bounds[owners_of(bounds)]
+        cuts, goes_on = np.flatnonzero(steps % piece_tokens == 0), np.append(steps > 0, False)
+        chains, seams = Chains(np.append(cuts, len(steps))), cuts[goes_on[cuts]]
+        rows = chains.rows
+
         best = _emissions(self.weights, features)[chains.tokens].T.copy()
-        moves = self.transitions[:, :, None]
         for before, now in chains.links:
-            best[:, now] += (best[:, None, before] + moves).max(axis=0)
-            # Only differences matter, and they keep their precision on any length.
-            best[:, now] -= best[0, now]
+            best[:, now] = self._forward(best[:, before], best[:, now])
+        at = seams
+        while len(at):
+            own = _emissions(self.weights, features[:, at]).T
+            scores = self._forward(best[:, rows[at - 1]], own)
+            differs = (scores != best[:, rows[at]]).any(axis=0)
+            best[:, rows[at]] = scores
+            at = at[differs & goes_on[at + 1]] + 1
+
         labels = best.argmax(axis=0)
         for before, now in reversed(chains.links):
-            labels[before] = (best[:, before] + self.transitions[:, labels[now]]).argmax(axis=0)
-        return labels[chains.rows]
+            labels[before] = self._backward(best[:, before], labels[now])
+        at = seams - 1
+        while len(at):
+            chosen = self._backward(best[:, rows[at]], labels[rows[at + 1]])
+            differs = chosen != labels[rows[at]]
+            labels[rows[at]] = chosen
+            at = at[differs & goes_on[at]] - 1
+        return labels[rows]
+
+    def _forward(self, before: np.ndarray, emissions: np.ndarray) -> np.ndarray:
+        scores = emissions + (before[:, None] + self.transitions[:, :, None]).max(axis=0)
+        # Only differences matter, and they keep their precision on any length.
+        return scores - scores[0]
+
+    def _backward(self, best: np.ndarray, next_labels: np.ndarray) -> np.ndarray:
+        return (best + self.transitions[:, next_labels]).argmax(axis=0)
 
 
 def train_crf(

@@ -51,6 +51,27 @@ def test_endless_runs_take_linear_time():
     assert not pattern_spans("a" * 10**6 + "@ " + "1" * 10**6 + ".1.1.1 +1" + " " * 10**6)
 
 
+@pytest.mark.parametrize("stickiness", [0, 3, 1000])
+@pytest.mark.parametrize("piece_tokens", [1, 2, 7, 64])
+def test_decoding_in_pieces_gives_the_labels_of_whole_sequences(piece_tokens, stickiness):
+    draw, bounds = np.random.default_rng(2), np.array([0, 0, 1, 8, 8, 72, 500])
+    # Whole numbers make many ties, and sticky labels carry a choice across many seams.
+    weights, transitions = np.split(draw.integers(-2, 3, size=(24, 4)).astype(np.float32), [20])
+    model = Crf(weights, transitions + stickiness * np.eye(4, dtype=np.float32))
+    features = draw.integers(20, size=(2, 500))
+    whole = model.decode(features, bounds, piece_tokens=500)
+    assert np.array_equal(model.decode(features, bounds, piece_tokens), whole)
+    assert not len(model.decode(features[:, :0], bounds[:2], piece_tokens))
+
+
+def test_one_very_long_sequence_takes_few_steps(monkeypatch):
+    draw, steps, forward = np.random.default_rng(3), [], Crf._forward
+    monkeypatch.setattr(Crf, "_forward", lambda *given: steps.append(1) or forward(*given))
+    model = Crf(*np.split(draw.normal(size=(24, 4)).astype(np.float32), [20]))
+    model.decode(draw.integers(20, size=(2, 200_000)), np.array([0, 200_000]))
+    assert len(steps) < 1000
+
+
 def test_viterbi_the_likelihood_and_its_gradient_against_all_paths():
     draw, bounds = np.random.default_rng(1), np.array([0, 3, 4, 9, 12])
     parameters, features = draw.normal(size=(9, 3)), draw.integers(6, size=(2, 12))
