@@ -8,13 +8,16 @@ import binascii
 import bz2
 import lzma
 import re
+import struct
 import sys
 import zlib
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
+
+import zstandard
 
 Locate = Callable[[int, int], tuple[int, int]]
 
@@ -24,6 +27,28 @@ class Opened(NamedTuple):
     locate: Locate
 
 
+class _Stream(Protocol):
+    """What the decompressors of the standard library have in common."""
+
+    eof: bool
+    unused_data: bytes
+
+    def decompress(self, data: bytes, max_length: int, /) -> bytes: ...
+
+
+class _ZstandardStream:
+    """A ``_Stream`` for one frame. The few bytes fed at once expand to 2 MB or so at most."""
+
+    def __init__(self) -> None:
+        self._frame = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, data: bytes, max_length: int, /) -> bytes:
+        contents = self._frame.decompress(data)
+        self.eof, self.unused_data = self._frame.eof, self._frame.unused_data
+        return contents[:max_length]
+
+
 Decoder = Callable[[bytes, int], Iterator[Opened]]
 
 _PERCENT = re.compile(rb"%([0-9A-Fa-f]{2})")
@@ -42,11 +67,15 @@ _NAMED_ESCAPES = {
 _BASE64 = re.compile(rb"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 _WIDE = re.compile(rb"[\t-\r -~](?:\0[\t-\r -~]){11,}+")
-# How gzip, zlib, bzip2 and xz streams start.
-_MAGIC = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\0")
+# How gzip and zlib, bzip2, xz and Zstandard streams start, and the header of a deflated member of a
+# zip archive, which ends with the lengths of the member's name and extra field.
+_MAGIC = re.compile(
+    rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\0|\x28\xb5\x2f\xfd"
+    rb"|PK\x03\x04(?s:.{4}\x08\0.{16}(?P<zip_lengths>.{4}))"
+)
 _PROMISING = re.compile(b"|".join([rb"[ -~]{12}", _WIDE.pattern, _MAGIC.pattern]))
 _BINARY = re.compile(rb"[\0-\x08\x0e-\x1f]")
-_STREAM_ERRORS = (zlib.error, lzma.LZMAError, OSError)
+_STREAM_ERRORS = (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError)
 _XZ_MEMORY = 128 << 20
 _FED_AT_ONCE = 64
 
@@ -104,9 +133,10 @@ def base64_runs(data: bytes, room: int) -> Iterator[Opened]:
 
 
 def compressed_streams(data: bytes, room: int) -> Iterator[Opened]:
-    """Each gzip, zlib, bzip2, xz or bare deflate stream; any span of it leads to the whole stream.
+    """Each gzip, zlib, bzip2, xz, Zstandard or bare deflate stream, and each member of a zip file.
 
-    A stream that is cut off or damaged gives what comes before the fault.
+    Any span of it leads to the whole stream. One that is cut off or damaged gives what could be
+    read before the fault.
     """
     if not _BINARY.search(data):
         return
@@ -114,13 +144,8 @@ def compressed_streams(data: bytes, room: int) -> Iterator[Opened]:
         yield Opened(contents, lambda *_: (0, len(data)))
     end = 0
     while magic := _MAGIC.search(data, end):
-        if magic[0].startswith(b"BZh"):
-            stream = bz2.BZ2Decompressor()
-        elif magic[0].startswith(b"\xfd"):
-            stream = lzma.LZMADecompressor(memlimit=_XZ_MEMORY)
-        else:
-            stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        contents, stop = _inflated(stream, data, magic.start(), room)
+        stream, start = _stream_after(magic)
+        contents, stop = _inflated(stream, data, start, room)
         if contents:
             yield Opened(contents, lambda *_, span=(magic.start(), stop): span)
         room, end = max(0, room - len(contents)), stop if stream.eof else magic.end()
@@ -167,6 +192,19 @@ def _locate_letters(unwrapped: Locate, skipped: int, start: int, end: int) -> tu
     return unwrapped(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
 
 
+def _stream_after(magic: re.Match) -> tuple[_Stream, int]:
+    """A decompressor for what a match of ``_MAGIC`` announces, and where its input starts."""
+    if lengths := magic["zip_lengths"]:
+        return zlib.decompressobj(-zlib.MAX_WBITS), magic.end() + sum(struct.unpack("<2H", lengths))
+    if magic[0].startswith(b"BZh"):
+        return bz2.BZ2Decompressor(), magic.start()
+    if magic[0].startswith(b"\xfd"):
+        return lzma.LZMADecompressor(memlimit=_XZ_MEMORY), magic.start()
+    if magic[0].startswith(b"\x28"):
+        return _ZstandardStream(), magic.start()
+    return zlib.decompressobj(zlib.MAX_WBITS | 32), magic.start()
+
+
 def _bare_deflate(data: bytes, room: int) -> bytes:
     """Without a header, only a stream that ends properly or fills the room is believed."""
     stream = zlib.decompressobj(-zlib.MAX_WBITS)
@@ -174,7 +212,7 @@ def _bare_deflate(data: bytes, room: int) -> bytes:
     return contents if stream.eof or len(contents) > room else b""
 
 
-def _inflated(stream, data: bytes, start: int, room: int) -> tuple[bytes, int]:
+def _inflated(stream: _Stream, data: bytes, start: int, room: int) -> tuple[bytes, int]:
     """A stream's contents, to one byte more than there is room for, and where its input ends."""
     contents = bytearray()
     for place in range(start, len(data), _FED_AT_ONCE):

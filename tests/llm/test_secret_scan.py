@@ -3,15 +3,18 @@
 import base64
 import bz2
 import gzip
+import io
 import json
 import lzma
 import random
 import re
+import zipfile
 import zlib
 from hashlib import sha256
 from urllib.parse import quote, quote_plus, unquote
 
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,6 +55,14 @@ def in_base64(pack=bytes):
     return lambda text: base64.b64encode(pack(text.encode())).decode()
 
 
+def zipped(*members):
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w") as archive:
+        for number, data in enumerate(members):
+            archive.writestr(zipfile.ZipInfo(f"conf/{number}.env"), data, zipfile.ZIP_DEFLATED)
+    return file.getvalue()
+
+
 WRAPPERS = {
     "url": lambda text: quote(text, safe=""),
     "form": quote_plus,
@@ -67,6 +78,8 @@ WRAPPERS = {
     "deflate": in_base64(lambda data: zlib.compress(data, wbits=-15)),
     "bzip2": in_base64(bz2.compress),
     "xz": in_base64(lambda data: lzma.compress(data, preset=0)),
+    "zstandard": in_base64(zstandard.compress),
+    "zip": in_base64(zipped),
     "zlib in a url": lambda text: quote(zlib.compress(text.encode())),
 }
 
@@ -155,6 +168,26 @@ def test_a_bomb_is_reported_and_masked_instead_of_opened():
     assert [found.fingerprint for found in scan(bomb)] == [FINGERPRINT]
 
 
+@pytest.mark.parametrize("pack", [zipped, lambda *own: b"".join(map(zstandard.compress, own))])
+def test_each_member_of_an_archive_is_opened_and_has_its_own_span(pack):
+    members = [f"{prose(300, seed=1)} {text}".encode() for text in (SETTING, "", ACCESS_ID)]
+    first, second = scan(base64.b64encode(pack(*members)).decode())
+    assert (first.fingerprint, second.kind) == (FINGERPRINT, "access") and first.end < second.start
+    assert first.encodings == second.encodings == ["base64", "compressed"]
+
+
+@pytest.mark.parametrize("pack", [zipped, zstandard.compress])
+def test_archives_that_are_bombs_damaged_or_cut_off_do_no_harm(pack):
+    wary, draw = SecretScanner(spare_bytes=1 << 20), random.Random(1)
+    bomb = in_base64(pack)(" " * 30_000_000)
+    assert "unread" in [found.kind for found in wary.scan(bomb)]
+    whole = pack(f"{prose(60, seed=1)} {SETTING}".encode())
+    for place in range(len(whole)):
+        for broken in (whole[:place], whole[:place] + draw.randbytes(1) + whole[place + 1 :]):
+            text = base64.b64encode(broken).decode()
+            assert all(0 <= found.start < found.end <= len(text) for found in wary.scan(text))
+
+
 def test_random_bytes_and_broken_escapes_hold_nothing():
     noise = base64.b64encode(random.Random(1).randbytes(200_000)).decode()
     assert not scan(f"{noise} %zz %ff \\ud800 \\UFFFFFFFF &#9999999; \\ \0")
