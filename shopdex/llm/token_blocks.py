@@ -92,11 +92,12 @@ class TokenBlocks:
         table = spark.read.schema(_BLOCK_COLUMNS).parquet(path)
         return cls(table, totals["blocks"], totals["terms"], corpus)
 
-    def by_block(self, rows: DataFrame) -> GroupedData:
-        """Rows grouped by their ``block``, in more tasks the more blocks there are."""
+    def by_block(self, rows: DataFrame, lanes: int = 1) -> GroupedData:
+        """Rows grouped by ``block``, and ``lane`` if there are several. More groups, more tasks."""
         least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(min(least, 2 * self.count), math.ceil(self.count / BLOCKS_PER_TASK))
-        return rows.repartition(tasks, "block").groupBy("block")
+        keys, groups = ["block", "lane"] if lanes > 1 else ["block"], self.count * lanes
+        tasks = max(min(least, 2 * groups), math.ceil(groups / BLOCKS_PER_TASK))
+        return rows.repartition(tasks, *keys).groupBy(*keys)
 
     def cut(self, plan: DataFrame) -> DataFrame:
         """The pieces of a plan: ``place``, ``length``, ``sequence_id`` and ``offset`` of each.

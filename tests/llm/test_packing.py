@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, namedtuple
 
 import numpy as np
 import pytest
@@ -12,20 +12,16 @@ from tokenizers import Tokenizer
 
 from shopdex.llm import queries
 from shopdex.llm.packing import pack_documents, padded_sequences
-from shopdex.llm.retrieval import (
-    DRAW_BITS,
-    KEY_TERMS,
-    LIST_SIZE,
-    index_list,
-    keyed_documents,
-    neighbours,
-)
+from shopdex.llm.retrieval import DRAW_BITS, KEY_TERMS, LANE_ASKS, keyed_documents, neighbours
 from shopdex.llm.text import Texts
 from shopdex.llm.token_blocks import BLOCKS_PER_TASK, POSITION_BITS, TokenBlocks
 from shopdex.llm.tokens import tokenizer_path
+from shopdex.sources.workspace import materialize
 from tests.llm.support import DOCS, prose, sql_rows, table, with_clashing_columns, words
 from tests.support import dicts, settings, tuples
 
+Hit = namedtuple("Hit", "seed score copies")
+
 
 def token_ids(texts):
     tokenizer = Tokenizer.from_file(tokenizer_path())
@@ -82,17 +78,19 @@ def encoded(spark, texts, block_chars=2000):
     return TokenBlocks.encode(docs, tokenizer_path(), 1, block_chars)
 
 
-def hits_of(spark, texts, seeds, key_terms=KEY_TERMS, wanted=10**9):
-    """For each seed, the score of every text that it finds."""
-    keyed = keyed_documents(encoded(spark, texts), key_terms)
+def hits_of(spark, texts, seeds, key_terms=KEY_TERMS, lane_asks=LANE_ASKS, used=(), chars=2000):
+    """For each text that is found: its seed, the score, and the copies that the seed stands for."""
+    blocks = encoded(spark, texts, chars)
+    keyed = materialize(keyed_documents(blocks, key_terms))
     places = sorted(place for (place,) in tuples(keyed.select("place")))
     assert len({place >> POSITION_BITS for place in places}) > 1
-    is_seed = F.col("place").isin([places[seed] for seed in seeds])
-    hits = neighbours(keyed.withColumn("wanted", is_seed.cast("long") * wanted), 10**6, key_terms)
-    found = defaultdict(dict)
-    for seed, place, _, merit in sorted(tuples(hits)):
-        found[places.index(seed)][places.index(place)] = (merit >> DRAW_BITS) / 1000
-    return found
+    is_seed, is_used = (F.col("place").isin([places[n] for n in own]) for own in (seeds, used))
+    hits = neighbours(blocks, keyed.where(~is_used), keyed.where(is_seed), lane_asks)
+    numbers = {place: n for n, place in enumerate(places)}
+    return {
+        numbers[place]: Hit(numbers[seed], (merit >> DRAW_BITS) / 1000, copies)
+        for place, _, seed, copies, merit in tuples(hits)
+    }
 
 
 def test_texts_without_words_are_packed(spark):
@@ -101,12 +99,10 @@ def test_texts_without_words_are_packed(spark):
     assert sorted(len(ids_in(own)) for own in sequences.values()) == [2, 5, 5]
 
 
-def test_a_hot_row_is_spread_over_bounded_lists_and_its_copies_still_meet(spark):
+def test_the_seeds_among_a_hot_row_ask_once_and_find_every_copy(spark):
     texts = [prose(20, n % 3 and n) for n in range(15_000)]
-    keyed = keyed_documents(encoded(spark, texts, block_chars=500_000))
-    listed = keyed.select("place", F.explode("terms").alias("term"))
-    sizes = listed.groupBy(index_list(F.col("term"), turn=0)).count()
-    assert max(size for _, size in tuples(sizes)) <= LIST_SIZE
+    found = hits_of(spark, texts, seeds=range(0, 300, 3), chars=500_000)
+    assert {(found[n].seed, found[n].copies) for n in range(0, 15_000, 3)} == {(0, 100)}
 
     docs = table(spark, DOCS, [(n % 3 and n, text) for n, text in enumerate(texts)])
     firsts = dicts(pack_documents(docs, 512, end_id=1).where("start = 0"))
@@ -132,8 +128,8 @@ def test_windows_hold_documents_of_one_topic(spark):
     assert len(sequences) > 50
 
 
-@pytest.mark.parametrize("key_terms", [KEY_TERMS, 1000])
-def test_seeds_get_the_scores_of_the_formula_from_all_blocks(spark, key_terms):
+@pytest.mark.parametrize("key_terms, lane_asks", [(2, LANE_ASKS), (KEY_TERMS, 20), (1000, 100)])
+def test_each_document_goes_to_the_best_seed_by_the_formula(spark, key_terms, lane_asks):
     draw, vocabulary = random.Random(1), sorted(set(words(400, seed=1)))
     often = [1 / (n + 1) for n in range(len(vocabulary))]
     docs = [draw.choices(vocabulary, often, k=draw.randint(0, 40)) for _ in range(120)]
@@ -150,22 +146,23 @@ def test_seeds_get_the_scores_of_the_formula_from_all_blocks(spark, key_terms):
         count = doc.count(word)
         return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(doc) * 120 / total))
 
-    seeds = range(0, 120, 7)
-    found = hits_of(spark, [" ".join(doc) for doc in docs], seeds, key_terms)
-    for seed in seeds:
-        expected = {
-            n: sum(weight(word, doc) for word in common)
-            for n, doc in enumerate(docs)
-            if n not in seeds and (common := keys(doc, 2 * key_terms) & keys(docs[seed], key_terms))
-        }
-        assert found[seed] == pytest.approx(expected, abs=0.02)
+    seeds, used = range(0, 120, 7), range(1, 120, 14)
+    found = hits_of(spark, [" ".join(doc) for doc in docs], seeds, key_terms, lane_asks, used)
+    asked = {seed: keys(docs[seed], key_terms) for seed in seeds}
+    for n, doc in enumerate(docs):
+        scores = {seed: sum(weight(word, doc) for word in asked[seed]) for seed in seeds}
+        if n in used or not any(scores.values()):
+            assert n not in found
+        elif asked.get(n):
+            assert found[n].seed == n
+        else:
+            best = pytest.approx(max(scores.values()), abs=0.02)
+            assert found[n].score == best and scores[found[n].seed] == best
 
 
-def test_each_list_gives_its_best_documents_until_the_seed_has_enough(spark):
-    texts = ["moss fern", *[f"fern {prose(n, n)}" for n in range(20, 60)], f"moss {prose(50, 0)}"]
-    unrelated = ["reed"] * 50
-    found = hits_of(spark, [*texts, f"fern moss {prose(30, 1)}", *unrelated], seeds=[0], wanted=1)
-    assert list(found[0]) == [1, len(texts)]
+def test_a_document_is_found_by_its_commonest_word(spark):
+    texts = ["fern", *[f"{prose(200, n // 2)} fern" for n in range(6)], *["reed"] * 10]
+    assert hits_of(spark, texts, seeds=[0]).keys() == set(range(7))
 
 
 def test_a_rare_word_keeps_its_weight_beside_a_common_one_with_a_similar_hash(spark):
@@ -173,5 +170,5 @@ def test_a_rare_word_keeps_its_weight_beside_a_common_one_with_a_similar_hash(sp
     bits = (texts.words().hashes(texts.letters) >> 24) % 2**18
     ((clash, _),) = Counter(bits.tolist()).most_common(1)
     rare, common = (texts.strings[n] for n in np.flatnonzero(bits == clash)[:2])
-    found = hits_of(spark, [f"{rare} fern", "fern", "fern", rare, *[common] * 900], seeds=[0])[0]
-    assert found.keys() == {1, 2, 3} and found[3] > found[1] == found[2]
+    found = hits_of(spark, [f"{rare} fern", "fern", "fern", rare, *[common] * 900], seeds=[0])
+    assert found.keys() == {0, 1, 2, 3} and found[3].score > found[1].score == found[2].score
