@@ -149,6 +149,7 @@ def test_each_document_goes_to_the_best_seed_by_the_formula(spark, key_terms, la
     seeds, used = range(0, 120, 7), range(1, 120, 14)
     found = hits_of(spark, [" ".join(doc) for doc in docs], seeds, key_terms, lane_asks, used)
     asked = {seed: keys(docs[seed], key_terms) for seed in seeds}
+    choices = {seed: sum(holders[word] - 1 for word in asked[seed]) for seed in seeds}
     for n, doc in enumerate(docs):
         scores = {seed: sum(weight(word, doc) for word in asked[seed]) for seed in seeds}
         if n in used or not any(scores.values()):
@@ -156,8 +157,15 @@ def test_each_document_goes_to_the_best_seed_by_the_formula(spark, key_terms, la
         elif asked.get(n):
             assert found[n].seed == n
         else:
-            best = pytest.approx(max(scores.values()), abs=0.02)
-            assert found[n].score == best and scores[found[n].seed] == best
+            claims = {seed: score / choices[seed] for seed, score in scores.items() if score}
+            assert found[n].score == pytest.approx(scores[found[n].seed], abs=0.02)
+            assert claims[found[n].seed] == pytest.approx(max(claims.values()), rel=0.002)
+
+
+def test_a_seed_with_many_choices_leaves_a_document_to_one_that_has_no_other(spark):
+    texts = ["moss", "a b c d", "moss a b c d", *["a b c d"] * 10, *["reed"] * 50]
+    found = hits_of(spark, texts, seeds=[0, 1], chars=100)
+    assert [found[n].seed for n in range(2, 13)] == [0, *[1] * 10]
 
 
 def test_a_document_is_found_by_its_commonest_word(spark):
