@@ -1,9 +1,13 @@
 """Exact joins of texts on the overlap of their token sets.
 
 Both joins use prefix filtering (Chaudhuri et al., ICDE 2006): with tokens ordered rarest first,
-two matching sets share one of their first few. A block is the first token that two sets share,
-and a crowded block is split by the next one. Bit masks of the sets (Sandes et al., "Bitmap
-Filter", 2020) discard nearly all false candidates before any text is fetched.
+two matching sets share one of their first few. A block is the first token that two sets share.
+Bit masks of the sets (Sandes et al., "Bitmap Filter", 2020) discard nearly all false candidates
+before any text is fetched.
+
+For containment, a crowded block is split by the next token. A similar set may lack any of several
+next tokens, so splitting would multiply its rows each time. There a set is shuffled as one narrow
+row for each token of its prefix, and the masks of a block are compared in memory.
 
 The filters work on hashes, where a collision can only add candidates. Every candidate is then
 checked on its real tokens.
@@ -11,60 +15,57 @@ checked on its real tokens.
 Both sides are tables with a column ``text``, which may repeat.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopdex.functions.arrays import literal_longs
 from shopdex.operators.blocking import CROWD, candidate_pairs
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup
-from shopdex.sources.workspace import materialize
+from shopdex.sources.workspace import materialize, materialize_measured
 
 # Gives the array of distinct tokens in the named column.
 Tokenizer = Callable[[str], Column]
 
 # Tokens are counted in this many hash slots, so the counts stay small whatever the vocabulary.
 _COUNTER_SLOTS = 1 << 15
+# A block with more sets than this is cut into tiles, which different tasks compare.
+TILE_SETS = 1 << 17
+_LEFT_SETS_AT_ONCE = 64
+# Added to a bound before it is rounded down, so that rounding errors lose no pair.
+_ROUNDING = 1e-6
 
 
 def similar_texts(
-    left: DataFrame, right: DataFrame, tokens: Tokenizer, threshold: float, crowd: int = CROWD
+    left: DataFrame, right: DataFrame, tokens: Tokenizer, threshold: float, crowd: int = TILE_SETS
 ) -> DataFrame:
     """All differing ``left_text`` and ``right_text`` with a Jaccard ``similarity`` this high."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     share, whole = Fraction(str(threshold)).as_integer_ratio()
-    left, right = _rarest_first(left, right, tokens, lambda mask, bit: mask.bitwiseXOR(bit))
+    sets = _rarest_first(left, right, tokens, lambda mask, bit: mask.bitwiseXOR(bit))
 
-    def may_miss(side: str) -> Column:
-        """How many of a set's tokens its partner may lack."""
-        return F.floor(F.col(f"{side}_size") * (whole - share) / whole).cast("int")
+    def flip_bit(mask: Column, token: Column) -> Column:
+        return mask.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token)))
 
-    def split(left: DataFrame, right: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
-        shares_more = F.col("left_size") - may_miss("left") > level + 1
-        left = _take_token(left, "left", may_miss("left") + level)
-        right = _take_token(right, "right", may_miss("right") + level)
-        return left.withColumn("splittable", shares_more), right
-
-    # Very long texts have very long prefixes. Starting from classes of size keeps them out of the
-    # crowded blocks of ordinary texts, which they cannot match anyway.
-    size = F.col("right_size")
-    classes = F.sequence(_size_class(size * share / whole), _size_class(size * whole / share))
-    both = F.col("left_size") + size
-    differing = F.bit_count(F.col("left_mask").bitwiseXOR(F.col("right_mask")))
-    pairs = candidate_pairs(
-        left.withColumn("block", _size_class(F.col("left_size"))),
-        right.withColumn("block", F.explode(classes)),
-        split,
-        plausible=differing * (whole + share) <= both * (whole - share),
-        crowd=crowd,
-    )
-    shared = F.col("shared")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _plausible_pairs(pa.Table.from_batches(batches), threshold)
+
+    may_miss = F.floor(F.col("size") * (whole - share) / whole).cast("int")
+    prefix = F.posexplode(F.slice("tokens", 1, may_miss + 1)).alias("place", "token")
+    masked = computed_once(sets, spare_mask=F.aggregate("tokens", F.lit(0).cast("long"), flip_bit))
+    entries = masked.select("id", "size", "mask", "spare_mask", "in_left", "in_right", prefix)
+    pairs = _in_tiles(entries, crowd).applyInArrow(compare, "left_id long, right_id long")
+    differing = _with_texts(pairs.distinct(), *_sides(sets)).where("NOT left_text <=> right_text")
+    both, shared = F.col("left_size") + F.col("right_size"), F.col("shared")
     return (
-        _with_overlap(_with_texts(pairs, left, right).where("NOT left_text <=> right_text"), tokens)
+        _with_overlap(differing, tokens)
         .where(shared * whole >= (both - shared) * share)
         .select("left_text", "right_text", (shared / (both - shared)).alias("similarity"))
     )
@@ -74,7 +75,7 @@ def contained_texts(
     left: DataFrame, right: DataFrame, tokens: Tokenizer, crowd: int = CROWD
 ) -> DataFrame:
     """All ``left_text`` and ``right_text`` where the left has tokens and the right has them all."""
-    left, right = _rarest_first(left, right, tokens, lambda mask, bit: mask.bitwiseOR(bit))
+    left, right = _sides(_rarest_first(left, right, tokens, lambda mask, bit: mask.bitwiseOR(bit)))
 
     def split(left: DataFrame, right: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
         left = _take_token(left, "left", F.lit(level))
@@ -95,8 +96,8 @@ def contained_texts(
 
 def _rarest_first(
     left: DataFrame, right: DataFrame, tokens: Tokenizer, mix: Callable[[Column, Column], Column]
-) -> list[DataFrame]:
-    """The distinct texts of each side with their hashed tokens in one order, size and mask."""
+) -> DataFrame:
+    """The distinct texts of both sides with their hashed tokens in one order, size and mask."""
     texts = materialize(
         left.select("text", F.lit(True).alias("is_left"))
         .unionByName(right.select("text", F.lit(False).alias("is_left")))
@@ -114,15 +115,19 @@ def _rarest_first(
 
     described = {
         "id": F.xxhash64("text"),
-        "text": F.col("text"),
         "tokens": F.sort_array(F.transform("tokens", ranked)),
         "size": F.size("tokens").cast("long"),
         "mask": F.aggregate("tokens", F.lit(0).cast("long"), add_bit),
     }
-    ordered = materialize(texts.where("size(tokens) > 0").withColumns(described))
+    return materialize(texts.where("size(tokens) > 0").withColumns(described))
+
+
+def _sides(sets: DataFrame) -> list[DataFrame]:
+    """The left and the right sets, with the side in the names of their columns."""
+    parts = ("id", "text", "tokens", "size", "mask")
     return [
-        ordered.where(f"in_{side}").select(
-            *[F.col(part).alias(f"{side}_{part}") for part in described], F.lit(-1).alias("place")
+        sets.where(f"in_{side}").select(
+            *[F.col(part).alias(f"{side}_{part}") for part in parts], F.lit(-1).alias("place")
         )
         for side in ("left", "right")
     ]
@@ -137,8 +142,60 @@ def _slot_ranks(texts: DataFrame) -> Column:
     return literal_longs(rank[count] for count in counts)
 
 
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log10(F.greatest(size, F.lit(1))))
+def _in_tiles(entries: DataFrame, crowd: int) -> GroupedData:
+    """Entries in groups of bounded size, where any left and right one of a token share a ``block``.
+
+    The entries of a crowded token are dealt into parts, and each two parts make a block.
+    """
+    counts, seen = materialize_measured(entries.groupBy("token").count(), total=F.sum("count"))
+    crowded = counts.where(F.col("count") > crowd)
+    parts = F.ceil(F.coalesce("count", F.lit(1)) / crowd)
+    step, own = F.col("step"), F.pmod("id", parts)
+    left_part, right_part = (F.pmod(own + F.greatest(n, F.lit(0)), parts) for n in (-step, step))
+    placed = {
+        "block": F.hash("token", left_part, right_part),
+        "in_left": F.col("in_left") & (step >= 0),
+        "in_right": F.col("in_right") & (step <= 0),
+    }
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(4 * tasks, math.ceil((seen["total"] or 0) / TILE_SETS))
+    return (
+        lookup(entries, materialize(crowded), ["token"])
+        .withColumn("step", F.explode(F.sequence(1 - parts, parts - 1)))
+        .withColumns(placed)
+        .where("in_left OR in_right")
+        .drop("token", "count", "step")
+        .withColumn("group", F.pmod("block", groups))
+        .groupBy("group")
+    )
+
+
+def _plausible_pairs(entries: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The pairs in each block that could be similar if its token is the first that they share."""
+    names = ("block", "id", "size", "mask", "place", "in_left", "in_right")
+    blocks, ids, sizes, masks, places, in_left, in_right = (entries[n].to_numpy() for n in names)
+    masks, order = masks.view(np.uint64), np.lexsort((sizes, places, blocks))
+    spare_masks = entries["spare_mask"].to_numpy().view(np.uint64)
+    # The size of the largest partner for which the tokens from this place on are enough.
+    reach = np.floor((sizes - places) * (1 + threshold) / threshold + _ROUNDING) - sizes
+    may_differ = sizes * (1 - threshold) / (1 + threshold) + _ROUNDING
+    for rows in np.split(order, 1 + np.flatnonzero(np.diff(blocks[order]))):
+        lefts, rights = rows[in_left[rows]], rows[in_right[rows]]
+        right_sizes, right_reach = sizes[rights], reach[rights]
+        for first in range(0, len(lefts), _LEFT_SETS_AT_ONCE):
+            some = lefts[first : first + _LEFT_SETS_AT_ONCE]
+            others = rights[(right_sizes <= reach[some].max()) & (right_reach >= sizes[some].min())]
+            if not len(others):
+                continue
+            differing = np.bitwise_count(masks[some, None] ^ masks[others]).ravel()
+            most = int(may_differ[some].max() + may_differ[others].max())
+            close = np.flatnonzero(differing <= min(most, 64))
+            left, right = some[close // len(others)], others[close % len(others)]
+            least = np.bitwise_count(spare_masks[left] ^ spare_masks[right]).clip(differing[close])
+            kept = (left != right) & (least <= may_differ[left] + may_differ[right])
+            kept &= (sizes[left] <= reach[right]) & (sizes[right] <= reach[left])
+            if kept.any():
+                yield pa.record_batch({"left_id": ids[left[kept]], "right_id": ids[right[kept]]})
 
 
 def _take_token(sets: DataFrame, side: str, furthest: Column) -> DataFrame:

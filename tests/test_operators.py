@@ -4,6 +4,7 @@ import random
 from functools import cache
 from itertools import combinations, groupby, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from shopdex.operators.edit_join import pairs_within_edits
 from shopdex.operators.selection import transform_selected
 from shopdex.operators.set_join import contained_texts, similar_texts
 from shopdex.operators.substrings import join_containing
+from shopdex.sources import workspace
 from tests.support import assert_same_rows, settings, stop_at_call, tuples
 
 
@@ -162,6 +164,22 @@ def test_similar_texts(word_sets, crowd):
     assert_same_rows(tuples(similar_texts(left, right, words, 0.8, crowd)), expected)
 
 
+def test_crowded_blocks_of_similar_texts_take_little_disk(spark, draw, tmp_path, monkeypatch):
+    sets = [{f"w{n}" for n in draw.sample(range(60), 30)} for _ in range(300)]
+    sets += [set(sorted(whole)[n % 8 :]) | {"extra"} for n, whole in enumerate(sets)]
+    texts = {" ".join(sorted(held)): held for held in sets}
+    expected = [
+        (a, b, len(x & y) / len(x | y))
+        for (a, x), (b, y) in product(texts.items(), repeat=2)
+        if a != b and 5 * len(x & y) >= 4 * len(x | y)
+    ]
+    rows = spark.createDataFrame(zip(texts), "text string")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    assert_same_rows(tuples(similar_texts(rows, rows, words, 0.8, crowd=40)), expected)
+    stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 3 * len(texts)
+
+
 @pytest.mark.parametrize("crowd", [10, 1000])
 def test_contained_texts(word_sets, crowd):
     left, right, pairs = word_sets
