@@ -1,5 +1,8 @@
 """Similar shops, by their city and all the words of their name and site."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +16,7 @@ from shopdex.functions import ColumnOrName, markup
 from shopdex.operators.columns import computed_once
 from shopdex.operators.keyed import lookup, top_per_key
 from shopdex.operators.ordered import number_all
-from shopdex.sources.workspace import materialize
+from shopdex.sources.workspace import materialize, materialize_measured
 
 NEIGHBOURS = 5
 
@@ -21,10 +24,16 @@ NEIGHBOURS = 5
 DRAWS = 32
 BLOCK_SIZE = 512
 
-_TRAITS_AT_ONCE = 2048
 _ASKING_BLOCKS = 4
+# The later stretches of a common trait are merged into this many, of at most so many blocks and
+# about so many traits of holders each.
+_WIDE_STRETCHES, _WIDEST, _TILE_TRAITS = 4, 32, 1 << 20
+# A trait that more than this share of a tile's pairs have in common is a column of a matrix.
+_DENSE_SHARE, _DENSE_TRAITS = 1 / 1024, 512
+_PAIRS_AT_ONCE = 1 << 21
 # A bound and a score that are equal but for rounding differ by less than this factor.
 _SLACK = 1 + 1e-14
+_SINGLE_PRECISION_SLACK = 1 + 1e-5
 _OFFER_COLUMNS = "listing_id long, similar_id long, similarity double"
 
 
@@ -73,21 +82,24 @@ def nearest_shops(
     The search is exact. First, shops queue up under each trait of a weighted MinHash sample, and
     are compared within each stretch of ``block_size`` places. That gives each a score to beat.
     Then each meets all holders of its traits that could reach this score, tile by tile. The
-    likeliest holders come first, which settles ties without visiting everyone who ties.
+    likeliest holders come first, which settles ties without visiting everyone who ties. Shops
+    that are alike only in common words rule out few holders, so their pairs grow as a square.
 
     A trait must have the same weight in every profile.
     """
-    profiles = materialize(profiles)
+    size = F.size("profile").cast("long")
+    profiles, seen = materialize_measured(profiles, size=F.try_divide(F.sum(size**2), F.sum(size)))
+    widest = int(np.clip(_TILE_TRAITS / block_size / (seen["size"] or 1), 1, _WIDEST))
     queue = number_all(_draws(profiles), ["trait", "companion", "listing_id"], "place")
     blocks = queue.select("listing_id", F.ceil(F.col("place") / block_size).alias("block"))
     hashed = F.transform("profile.trait", lambda trait: F.xxhash64(trait)).alias("traits")
     vectors = profiles.select("listing_id", hashed, F.col("profile.weight").alias("weights"))
 
     def within(block: pa.Table) -> pa.Table:
-        return _nearest_in_tile(block, block, count)
+        return _nearest_in_tile(block, block, count, np.zeros(len(block)))
 
     def across(askers: pa.Table, holders: pa.Table) -> pa.Table:
-        return _nearest_in_tile(askers, holders, count)
+        return _nearest_in_tile(askers, holders, count, askers["bar"].to_numpy())
 
     def ranked(offers: DataFrame) -> DataFrame:
         order = [F.desc("similarity"), "similar_id"]
@@ -96,12 +108,15 @@ def nearest_shops(
     queued = blocks.distinct().join(vectors, "listing_id").groupBy("block")
     best = ranked(queued.applyInArrow(within, _OFFER_COLUMNS))
     holdings, stretches = _by_trait(profiles, count, block_size)
-    for some in (stretches.where("is_head"), stretches.where("NOT is_head")):
+    heads = holdings, stretches.where("is_head"), block_size
+    wide_size = block_size * max(1, widest // _ASKING_BLOCKS)
+    tails = *_widened(holdings, stretches.where("NOT is_head"), widest), wide_size
+    for members, some, tile_size in (heads, tails):
         best = materialize(best)
         asked = _asked(holdings, some, best.where(F.col("rank") == count))
         askers, holders = (
             side.join(vectors, "listing_id").toDF(*side.columns, "traits", "weights")
-            for side in _tiles(holdings, asked, block_size)
+            for side in _tiles(members, asked, tile_size)
         )
         tiles = askers.groupBy("block", "part").cogroup(holders.groupBy("block", "part"))
         best = ranked(tiles.applyInArrow(across, _OFFER_COLUMNS).union(best.drop("rank")))
@@ -135,12 +150,30 @@ def _by_trait(profiles: DataFrame, count: int, block_size: int) -> tuple[DataFra
     return queue, materialize(stretches.withColumn("is_head", is_head))
 
 
+def _widened(queue: DataFrame, stretches: DataFrame, widest: int) -> tuple[DataFrame, DataFrame]:
+    """The holders and summaries of these stretches, with up to ``widest`` of a trait made one.
+
+    An asker's profile is shuffled once for each block that it asks, however many holders are in it.
+    """
+    trait, block = Window.partitionBy("trait"), F.col("block")
+    width = F.least(F.ceil(F.count("*").over(trait) / _WIDE_STRETCHES), F.lit(widest))
+    merged = stretches.withColumn("wide", block - (block - F.min(block).over(trait)) % width)
+    merged, wide = materialize(merged), F.col("wide").alias("block")
+    members = lookup(queue, merged.select("trait", "block", "wide"), ["block", "trait"], "inner")
+    summaries = merged.groupBy("trait", wide).agg(
+        *[F.max(name).alias(name) for name in ("most_share", "high_id")],
+        *[F.min(name).alias(name) for name in ("least_total", "low_id")],
+    )
+    return members.select("listing_id", wide), summaries
+
+
 def _asked(queue: DataFrame, stretches: DataFrame, last: DataFrame) -> DataFrame:
     """Each ``listing_id`` with every ``block`` that could displace the ``last`` of its best so far.
 
     With traits ordered rarest first, a pair shares at most the ``rest`` of either shop's weight
     from their first common trait on. So their cosine is at most the root of the product of these
-    two shares of weight. A stretch that can only tie must have a lower id to matter.
+    two shares of weight. A stretch that can only tie must have a lower id to matter. The score to
+    reach is passed on as ``bar``.
     """
 
     def bound(other_share: Column) -> Column:
@@ -154,7 +187,7 @@ def _asked(queue: DataFrame, stretches: DataFrame, last: DataFrame) -> DataFrame
         lookup(barred.where(bound(F.lit(1)) * _SLACK >= bar), stretches, ["trait"], "inner")
         .where("low_id != listing_id OR high_id != listing_id")
         .where((most > bar * _SLACK) | wins_tie)
-        .select("listing_id", "block")
+        .select("listing_id", "bar", "block")
         .distinct()
     )
 
@@ -167,7 +200,7 @@ def _tiles(queue: DataFrame, asked: DataFrame, block_size: int) -> tuple[DataFra
     one_part = F.pmod(F.xxhash64("listing_id"), "parts").alias("part")
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     return (
-        lookup(asked, splits, ["block"], "inner").select("listing_id", "block", one_part),
+        lookup(asked, splits, ["block"], "inner").select("listing_id", "bar", "block", one_part),
         lookup(members, splits, ["block"], "inner").select("listing_id", "block", every_part),
     )
 
@@ -192,34 +225,89 @@ def _draws(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _entries(shops: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the trait and the weight of everything that the shops hold."""
-    rows = np.arange(len(shops)).repeat(pc.list_value_length(shops["traits"]).to_numpy())
-    return rows, *(pc.list_flatten(shops[name]).to_numpy() for name in ("traits", "weights"))
+class _Entries(NamedTuple):
+    """The ascending row, the trait and the weight of everything that some shops hold."""
+
+    rows: np.ndarray
+    traits: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, shops: pa.Table) -> "_Entries":
+        rows = np.arange(len(shops)).repeat(pc.list_value_length(shops["traits"]).to_numpy())
+        return cls(rows, *(pc.list_flatten(shops[n]).to_numpy() for n in ("traits", "weights")))
 
+    def where(self, kept: np.ndarray | slice) -> "_Entries":
+        return _Entries(*(column[kept] for column in self))
 
-def _nearest_in_tile(askers: pa.Table, holders: pa.Table, count: int) -> pa.Table:
+
+def _nearest_in_tile(askers: pa.Table, holders: pa.Table, count: int, bars: np.ndarray) -> pa.Table:
+    """Each asker's best holders, as far as they reach its bar."""
     holders = holders.sort_by("listing_id")
     ids, other_ids = askers["listing_id"].to_numpy(), holders["listing_id"].to_numpy()
-    own, other = _entries(askers), _entries(holders)
-    common = np.intersect1d(own[1], other[1])
-
-    def held(entries: tuple, size: int, columns: np.ndarray) -> np.ndarray:
-        rows, traits, weights = entries
-        matrix, at = np.zeros((size, len(columns))), np.isin(traits, columns)
-        matrix[rows[at], columns.searchsorted(traits[at])] = weights[at]
-        return matrix
-
-    shared = np.zeros((len(ids), len(other_ids)))
-    for first in range(0, len(common), _TRAITS_AT_ONCE):
-        columns = common[first : first + _TRAITS_AT_ONCE]
-        shared += held(own, len(ids), columns) @ np.sign(held(other, len(other_ids), columns)).T
-    shared[ids[:, None] == other_ids] = 0
-
-    totals = (np.bincount(rows, weights) for rows, _, weights in (own, other))
-    cosines = shared / np.sqrt(np.outer(*totals))
-    others = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
-    shops, places = np.nonzero(np.take_along_axis(cosines, others, axis=1))
-    others = others[shops, places]
-    found = {"listing_id": ids[shops], "similar_id": other_ids[others]}
-    return pa.table({**found, "similarity": cosines[shops, others]})
+    own, other = _Entries.of(askers), _Entries.of(holders)
+    totals, other_totals = (np.bincount(side.rows, side.weights) for side in (own, other))
+    # Single precision is twice as fast, and adds whole numbers up to this size without error.
+    is_small = own.weights.dtype.kind == "i" and totals.max() <= 1 << 24
+    kind = np.float32 if is_small else np.float64
+    needed = (bars * np.sqrt(totals) / _SINGLE_PRECISION_SLACK).astype(kind)
+    scales = (other_totals**-0.5).astype(kind)
+    selves = other_ids.searchsorted(ids).clip(max=len(other_ids) - 1)
+
+    found = [(ids[:0], other_ids[:0], np.empty(0))]
+    for rows, shared in _shared_weights(own, other, kind):
+        shared[rows - rows[0], selves[rows]] *= other_ids[selves[rows]] != ids[rows]
+        promising = shared * scales > needed[rows, None]
+        some, others = (np.flatnonzero(promising.any(axis=axis)) for axis in (1, 0))
+        rows, each = rows[some], np.arange(len(some))
+        lengths = np.sqrt(np.outer(totals[rows], other_totals[others]))
+        cosines = shared.take(others, axis=1)[some] / lengths
+        for _ in range(min(count, len(others))):
+            best = cosines.argmax(axis=1)
+            scores, cosines[each, best] = cosines[each, best], 0
+            kept = (scores > 0) & (scores >= bars[rows])
+            found.append((ids[rows[kept]], other_ids[others[best[kept]]], scores[kept]))
+    columns = [np.concatenate(parts) for parts in zip(*found)]
+    return pa.table(columns, names=["listing_id", "similar_id", "similarity"])
+
+
+def _shared_weights(
+    own: _Entries, other: _Entries, kind: type
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few askers' rows at a time, with the weight that each of them shares with every holder.
+
+    The commonest traits are multiplied as matrices. The others are added for just their pairs.
+    """
+    askers, holders = own.rows[-1] + 1, other.rows[-1] + 1
+    numbered = pa.array(np.append(own.traits, other.traits)).dictionary_encode()
+    numbers = np.split(numbered.indices.to_numpy(), [len(own.traits)])
+    own, other = own._replace(traits=numbers[0]), other._replace(traits=numbers[1])
+    asking, holding = (np.bincount(side, minlength=len(numbered.dictionary)) for side in numbers)
+    pairs = asking * holding
+    dense = np.flatnonzero(pairs > _DENSE_SHARE * askers * holders)
+    dense = dense[np.argsort(-pairs[dense])[:_DENSE_TRAITS]]
+    columns = np.full(len(pairs), -1)
+    columns[dense] = np.arange(len(dense))
+
+    common, held = other.where(columns[other.traits] >= 0), np.zeros((len(dense), holders), kind)
+    held[columns[common.traits], common.rows] = 1
+    holding[(columns >= 0) | (asking == 0)] = 0
+    rare = other.where(holding[other.traits] > 0)
+    by_trait, ends = rare.rows[np.argsort(rare.traits)], holding.cumsum()
+
+    at_once = max(1, _PAIRS_AT_ONCE // max(holders, len(dense)))
+    for first in range(0, askers, at_once):
+        rows = np.arange(first, min(first + at_once, askers))
+        strip = own.where(slice(*own.rows.searchsorted([first, first + at_once])))
+        common = strip.where(columns[strip.traits] >= 0)
+        weights = np.zeros((len(rows), len(dense)), kind)
+        weights[common.rows - first, columns[common.traits]] = common.weights
+        shared = weights @ held
+        portions = holding[strip.traits].cumsum() // _PAIRS_AT_ONCE
+        for portion in range(portions[-1] + 1):
+            rare = strip.where(portions == portion)
+            fans = holding[rare.traits]
+            places = np.arange(fans.sum()) + (ends[rare.traits] - fans.cumsum()).repeat(fans)
+            cells = ((rare.rows - first) * holders).repeat(fans) + by_trait[places]
+            np.add.at(shared.ravel(), cells, rare.weights.astype(kind).repeat(fans))
+        yield rows, shared

@@ -273,6 +273,28 @@ def test_shops_that_all_tie_ask_one_block_each(spark, monkeypatch):
     assert sum(asks) == 1024
 
 
+@pytest.mark.parametrize("heaviest", [9, 1 << 26])
+def test_shops_alike_only_in_common_words_ask_few_blocks(spark, monkeypatch, heaviest):
+    def counting(queue, asked, block_size):
+        asks.append(asked.count())
+        return tiles(queue, asked, block_size)
+
+    asks, tiles, draw = [], similar_shops._tiles, random.Random(5)
+    monkeypatch.setattr(similar_shops, "_tiles", counting)
+    weights = [(f"trait{n}", draw.randint(heaviest // 2, heaviest)) for n in range(24)]
+    profiles = spark.createDataFrame(
+        [(shop, sorted(draw.sample(weights, 8))) for shop in range(500)],
+        "listing_id long, profile array<struct<trait: string, weight: long>>",
+    )
+    expected = [
+        (shop, rank, other, -distance)
+        for shop, ranked in all_cosines(profiles).items()
+        for rank, (distance, other) in enumerate(ranked[:5], start=1)
+    ]
+    assert_same_rows(tuples(nearest_shops(profiles, block_size=4).drop("shared_traits")), expected)
+    assert sum(asks) < 30 * 500
+
+
 def test_similar_shops_share_rare_words(spark, tmp_path):
     shops = [("Fern", "Dell", "a.example"), ("Moss", "Ash", "b.example"), ("Pine", "Dell", None)]
     shops += [("Oak", "Dell", "nan"), (None, "Dell", "a.example"), ("Lone", "Far", None)]
