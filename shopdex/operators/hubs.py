@@ -37,7 +37,8 @@ def hubs_and_authorities(edges: DataFrame, rounds: int) -> DataFrame:
 def _passed_on(edges: DataFrame, scores: DataFrame, to: str) -> DataFrame:
     """For each node at that end of an edge, the sum of the scores at its links' other ends."""
     end = scores.columns[0]
-    carried = lookup(edges, scores.select(end, "score"), [end], "inner")
+    # Both sides grow with the graph, and a broadcast would take one through the driver each round.
+    carried = lookup(edges, scores.select(end, "score").hint("merge"), [end], "inner")
     return carried.groupBy(to).agg(F.sum("score").alias("score"), F.count("*").alias("links"))
 
 

@@ -8,6 +8,7 @@ from shopdex.operators.hubs import hubs_and_authorities
 from shopdex.plans.crawl import link_hubs
 from shopdex.sources.runs import current_report
 from shopdex.sources.tables import TABLE_SETTING, Tables
+from shopdex.sources.workspace import materialize_measured
 from tests.support import assert_matches_statement, settings, tuples
 
 
@@ -24,6 +25,18 @@ def test_scores_equal_those_of_a_dense_power_iteration(spark):
     assert np.allclose(found, expected, rtol=1e-12, atol=0)
 
 
+def test_no_round_broadcasts_the_edges_or_the_scores(spark, monkeypatch):
+    def recording(rows, **measures):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize_measured(rows, **measures)
+
+    plans = []
+    monkeypatch.setattr("shopdex.operators.hubs.materialize_measured", recording)
+    hubs_and_authorities(spark.range(40).selectExpr("id % 7 AS source", "id AS target"), rounds=2)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_the_links_between_domains_match_their_statement(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     links = domain_links(tables["site_fetches"], tables.rules).distinct()
