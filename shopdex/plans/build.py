@@ -82,7 +82,8 @@ def directory_run(
     tables = Tables(spark, data_dir, before=moment if backdated else None)
     tables.require(*_INPUTS)
     folder, load = job_folder(spark, "directory_run", out_dir), f"{moment:%Y%m%dT%H%M%S.%fZ}"
-    store = KeyedTable(spark, f"{folder}/runs", ["row_id"], StructType.fromDDL(_STORED_RUN))
+    schema = StructType.fromDDL(_STORED_RUN)
+    store = KeyedTable(spark, f"{folder}/runs", ["row_id"], schema, append_only=True)
 
     def built() -> DataFrame:
         earlier = store.read().where(F.col("saved_at") < moment)

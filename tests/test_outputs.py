@@ -287,6 +287,18 @@ def test_scheduled_runs_build_on_their_own_output(spark, tmp_path, out_dir, monk
     assert_same_rows(tuples(shops.select("place.name", "active")), expected)
 
 
+def test_stored_runs_are_read_back_without_a_shuffle(spark, tmp_path, out_dir):
+    elements = [(0, 1, "p", line) for line in ("Fern", "12 Elm St, Dell, NJ")]
+    data_dir = write_tables(
+        tmp_path,
+        finder_captures=numbered("capture_id", "url captured_at", [("f", day(1))]),
+        finder_elements=numbered("pos", "capture_id frame_no tag line", elements),
+    )
+    stored = build.scheduled_directory_runs(spark, data_dir, out_dir)
+    assert [row["name"] for row in dicts(stored)] == ["Fern", "Fern"]
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_runs_may_be_merged_late_twice_and_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     def merge(delivery, rows):
         data_dir = write_tables(tmp_path / delivery, saved_listings=rows)
