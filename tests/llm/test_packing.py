@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopdex.llm import queries
+from shopdex.llm.bm25 import numbered_terms
 from shopdex.llm.packing import pack_documents, padded_sequences
 from shopdex.llm.retrieval import DRAW_BITS, KEY_TERMS, LANE_ASKS, keyed_documents, neighbours
 from shopdex.llm.text import Texts
@@ -180,3 +181,12 @@ def test_a_rare_word_keeps_its_weight_beside_a_common_one_with_a_similar_hash(sp
     rare, common = (texts.strings[n] for n in np.flatnonzero(bits == clash)[:2])
     found = hits_of(spark, [f"{rare} fern", "fern", "fern", rare, *[common] * 900], seeds=[0])
     assert found.keys() == {0, 1, 2, 3} and found[3].score > found[1].score == found[2].score
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize("bits", [4, 20, 63])
+def test_terms_are_numbered_in_order_even_if_only_their_low_bits_differ(size, bits):
+    draw = np.random.default_rng(bits)
+    terms = draw.choice(draw.integers(1 << bits, size=900), size)
+    for found, expected in zip(numbered_terms(terms), np.unique(terms, return_inverse=True)):
+        assert found.tolist() == expected.tolist()

@@ -56,6 +56,15 @@ def test_the_memory_recalls_words_of_up_to_sixteen_bytes():
     assert memory.find(words)[1].tolist() == [1, 2, 0]
 
 
+def test_adding_words_seldom_copies_the_ids_in_the_memory():
+    memory, copies = WordMemory(), 0
+    for number in range(200):
+        before, word = memory.ids, pa.array([str(number)], pa.large_string())
+        memory.add(word, np.array([number], np.uint32), np.array([0]), np.array([1]))
+        copies += not np.shares_memory(before, memory.ids)
+    assert memory.ids.tolist() == list(range(200)) and copies < 10
+
+
 def test_every_character_of_the_plain_scripts_and_very_long_runs():
     texts = [f"a {c}a {c}1 {c}! 1{c}{c} '{c}\n{c}'s" for c in map(chr, range(0x2100))]
     assert_same_ids(load_encoder(tokenizer_path()), [*texts, " " * 200_000, "x " + "ab" * 100_000])
