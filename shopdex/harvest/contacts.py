@@ -1,5 +1,7 @@
 """Websites and phones from finder cards and from the detail panels behind them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,23 @@ PANELS_PER_CARD = 20
 
 HAS_CONTACT = "website IS NOT NULL OR phone IS NOT NULL"
 
+_SEEN_COLUMNS = ("name", "street", "city", "website", "phone")
+
 
 def first_outside_link(html: str, rules: HostRules, ban_list: str) -> Column:
     links = markup.links(html)
     return arrays.first_where(links, lambda href: is_outside_link(href, rules, ban_list))
 
 
-def card_contacts(cards: DataFrame, captures: DataFrame) -> DataFrame:
-    """The website and phone on the last card seen for each shop."""
-    return _last_seen(_with_place(cards.dropna(subset=["name", "address_line"])), captures)
+def card_contacts(
+    cards: DataFrame, captures: DataFrame, values: Sequence[str] = _SEEN_COLUMNS
+) -> DataFrame:
+    """The website and phone on the last card seen for each shop.
+
+    Spark cannot prune the columns of a row that an aggregation picks, so a caller that needs only
+    some of the card's ``values`` names them.
+    """
+    return _last_seen(_with_place(cards.dropna(subset=["name", "address_line"])), captures, values)
 
 
 def panel_contacts(panels: DataFrame, rules: HostRules) -> DataFrame:
@@ -67,8 +77,9 @@ def _with_place(cards: DataFrame) -> DataFrame:
     )
 
 
-def _last_seen(cards: DataFrame, captures: DataFrame) -> DataFrame:
-    values = ["name", "street", "city", "website", "phone"]
+def _last_seen(
+    cards: DataFrame, captures: DataFrame, values: Sequence[str] = _SEEN_COLUMNS
+) -> DataFrame:
     order = ["captured_at", *CARD]
     key = match_key(clean("name"), clean("street"), clean("city"))
     timed = lookup(cards, captures.select("capture_id", "captured_at"), ["capture_id"], "inner")

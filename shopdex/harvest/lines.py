@@ -141,15 +141,11 @@ def current_listing(
 ) -> DataFrame:
     """The best embedded frame of each finder's newest capture that yields anything.
 
-    Older captures are only looked into for the finders whose newest one yields nothing.
+    All captures are judged in one pass, where their elements are read and without a join. Only the
+    chosen ones are then harvested.
     """
     embedded = elements.where("frame_no >= 1")
-
-    def fruitful(tried: DataFrame) -> DataFrame:
-        return having_rows(tried, frames_with_shops(in_captures(embedded, tried), state))
-
-    served = materialize(fruitful(latest_captures(captures)))
-    stand_ins = latest_captures(fruitful(lookup(captures, served.select("url"), ["url"], "anti")))
-    chosen = materialize(served.unionByName(stand_ins))
+    fruitful = having_rows(captures, frames_with_shops(embedded, state))
+    chosen = materialize(latest_captures(fruitful))
     shops = frame_shops(in_captures(embedded, chosen), rules, state=state)
     return best_frame_listing(materialize(shops), chosen)

@@ -27,10 +27,14 @@ def fill_missing(listing: DataFrame, contacts: DataFrame) -> DataFrame:
     """Fill a missing website and phone from contacts that are unique by ``match_key``.
 
     A value that is there is never replaced. ``website_filled`` and ``phone_filled`` tell what
-    was gained.
+    was gained. Rows that lack nothing bypass the join, so ``listing`` is read twice.
     """
-    offers = contacts.select("match_key", F.struct(*CONTACT_COLUMNS).alias("contact"))
-    matched = lookup(keyed_listing(listing), offers, ["match_key"])
+    offers = contacts.dropna(how="all", subset=CONTACT_COLUMNS).select(
+        "match_key", F.struct(*CONTACT_COLUMNS).alias("contact")
+    )
+    rows, has_blank = keyed_listing(listing), F.isnull("website") | F.isnull("phone")
+    looked_up = lookup(rows.where(has_blank), offers, ["match_key"])
+    matched = looked_up.unionByName(rows.where(~has_blank), allowMissingColumns=True)
     values = {c: F.coalesce(c, f"contact.{c}") for c in CONTACT_COLUMNS}
     flags = {f"{c}_filled": F.isnull(c) & F.isnotnull(f"contact.{c}") for c in CONTACT_COLUMNS}
     return matched.withColumns({**values, **flags}).drop("match_key", "contact")

@@ -40,7 +40,8 @@ def fill_from_cards(
     tables = Tables(spark, data_dir)
     tables.require("listings", *FINDER_TABLES)
     with Run("fill_from_cards", tables, out_dir, state=state) as run:
-        found = contacts.card_contacts(_cards(tables, state), tables["finder_captures"])
+        seen = _cards(tables, state)
+        found = contacts.card_contacts(seen, tables["finder_captures"], CONTACT_COLUMNS)
         return _publish(run, fill_missing(tables["listings"], found), progress.BLANKS_FILLED)
 
 

@@ -29,6 +29,10 @@ from shopdex.sources.tables import SCHEMAS
 FILE_BYTES = 10**9
 PIECE_BYTES = 32 << 20
 
+# Up to this many copies of one fetch may meet in a task.
+MANY_COPIES = 100
+
+_ORDER = ("fetched_at", "fetch_id")
 _BATCH_BYTES = 4 << 20
 _OWN_NAME = re.compile(r"fetches-(\d{14})-(\d{14})-[0-9a-f]{32}\.warc\.gz")
 
@@ -36,10 +40,26 @@ _OWN_NAME = re.compile(r"fetches-(\d{14})-(\d{14})-[0-9a-f]{32}\.warc\.gz")
 def write_web_archive(fetches: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Add each distinct fetch to a folder, in files that each cover a span of time."""
     _register(fetches.sparkSession)
-    in_order = fetches.dropDuplicates(["fetch_id"]).orderBy("fetched_at", "fetch_id")
+    in_order = _distinct_in_order(fetches)
     in_order.write.format("warc").option("fileBytes", file_bytes).mode("append").save(folder)
 
 
+def _distinct_in_order(fetches: DataFrame) -> DataFrame:
+    """One row per ``fetch_id``, in order of time. ``fetches`` is read thrice, once without bodies.
+
+    Copies of a fetch have the same time, so the shuffle that sorts the bodies also brings them
+    together. Only if an id has several times, or so many copies that they would crowd one task, do
+    the bodies take a shuffle by id first.
+    """
+    ids = fetches.groupBy("fetch_id").agg(
+        F.count("*").alias("copies"),
+        (F.min("fetched_at") < F.max("fetched_at")).alias("times_differ"),
+    )
+    if not ids.where(f"times_differ OR copies > {MANY_COPIES}").isEmpty():
+        return fetches.dropDuplicates(["fetch_id"]).orderBy(*_ORDER)
+    return fetches.repartitionByRange(*_ORDER).dropDuplicates(_ORDER).sortWithinPartitions(*_ORDER)
+
+
 def read_web_archive(
     spark: SparkSession,
     path: str,

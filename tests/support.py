@@ -1,6 +1,7 @@
 """Helpers to lay out input tables and to compare results."""
 
 import csv
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -62,6 +63,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def stage_total(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
+    """The sum of a metric, such as ``inputRecords``, over the stages that an action runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(getattr(core.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
+
+
 def csv_rows(folder: str) -> tuple[list[str], list[tuple]]:
     """The one header of a folder's CSV files, and their records in file order, empty as None."""
     headers, records = set(), []

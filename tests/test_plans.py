@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopdex.cli import jobs
 from shopdex.crawl import responses, sites
-from shopdex.harvest import cards
+from shopdex.harvest import cards, lines
 from shopdex.harvest.frames import frame_chunks
 from shopdex.harvest.surroundings import Reading, read_chunks
 from shopdex.listings.merging import carry_over_websites
@@ -16,7 +16,17 @@ from shopdex.plans import build
 from shopdex.search.websites import fill_from_search
 from shopdex.sources import archive
 from shopdex.sources.tables import Tables
-from tests.support import settings, stop, stop_at_call
+from tests.support import (
+    assert_same_rows,
+    day,
+    numbered,
+    settings,
+    stage_total,
+    stop,
+    stop_at_call,
+    tuples,
+    write_tables,
+)
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,7 +70,7 @@ def test_one_long_frame_is_spread_over_bounded_chunks(spark):
     assert sum(sizes) == 100_000 - 33_333 and max(sizes) == 8192
 
 
-@pytest.mark.parametrize("pos", ["id * 10000", "if(id < 9000, id - 5, id * id * 999)"])
+@pytest.mark.parametrize("pos", ["id * 10000", "-id * 10000", "if(id < 9000, id - 5, id * id * 999)"])
 def test_a_sparse_frame_is_cut_by_rank_into_few_bounded_chunks(spark, pos):
     elements = spark.range(100_000).selectExpr(
         "1 AS capture_id", "0 AS frame_no", f"{pos} AS pos", "'x' AS line", "'' AS href"
@@ -87,6 +97,26 @@ def test_the_chunk_ends_of_a_sparse_frame_in_a_stream_are_closed_by_many_tasks(s
     assert closed.sort_by("chunk")["marker_pos"].to_pylist() == markers + [None] * 5
 
 
+def test_the_current_listing_reads_the_elements_twice(spark, tmp_path):
+    visits = [("kept", 1), ("kept", 2), ("broken", 1), ("broken", 2), ("broken", 3), ("empty", 1)]
+    shops = [(0, 1, "Old"), (1, 1, "Fern"), (2, 1, "Older"), (3, 1, "Moss"), (4, 0, "Top page")]
+    address = "12 Elm St, Dell, NJ"
+    shown = [(*frame, line) for *frame, name in shops for line in (name, None, " ", address)]
+    filler = [(4, 1, None)] * 2000
+    elements = numbered("pos", "capture_id frame_no line", shown + filler) * 2
+    captures = numbered("capture_id", "url captured_at", [(url, day(n)) for url, n in visits])
+    data_dir = write_tables(tmp_path, files=2, finder_captures=captures, finder_elements=elements)
+    tables, found = Tables(spark, data_dir), []
+
+    def harvest():
+        inputs = tables["finder_elements"], tables["finder_captures"], tables.rules
+        found.extend(tuples(lines.current_listing(*inputs).select("source", "name")))
+
+    rows_read = stage_total(spark, "inputRecords", harvest)
+    assert_same_rows(found, [("kept", "Fern"), ("broken", "Moss")])
+    assert len(elements) <= rows_read < 2.5 * len(elements)
+
+
 def test_a_build_aggregates_the_fetch_log_once(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(build, "newest_fetches", stop_at_call(2, responses.newest_fetches))
     monkeypatch.setattr(sites, "newest_fetches", stop)

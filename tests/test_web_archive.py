@@ -13,7 +13,16 @@ from shopdex.plans.ingest import web_archive_round_trip
 from shopdex.sources import warc
 from shopdex.sources.tables import Tables
 from shopdex.sources.web_archive import read_web_archive, write_web_archive
-from tests.support import arrow_table, assert_same_rows, day, numbered, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    day,
+    numbered,
+    settings,
+    stage_total,
+    tuples,
+    write_tables,
+)
 
 COLUMNS = "url host fetched_at status final_url elapsed_ms html"
 LOOKALIKE = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n"
@@ -81,6 +90,32 @@ def test_pieces_lose_and_double_nothing_even_around_an_archive_inside_a_record(s
             read_in_pieces(damaged, size)
 
 
+def test_bodies_are_shuffled_once_into_files_that_follow_each_other_in_time(spark, tmp_path):
+    draw, folder = random.Random(1), str(tmp_path / "archive")
+    days = draw.sample(range(200), 200)
+    rows = [("u", "host", day(n), 200, None, 1, draw.randbytes(2500).hex()) for n in days]
+    log = numbered("fetch_id", COLUMNS, rows)
+    fetches = Tables(spark, write_tables(tmp_path, 3, site_fetches=log + log[:20]))["site_fetches"]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sent = stage_total(spark, "shuffleWriteBytes", lambda: write_web_archive(fetches, folder))
+    assert 200 * 2500 < sent < 1.5 * 200 * 5000
+    times = [t for file in sorted(tmp_path.glob("*/*.warc.gz")) for t in file.name.split("-")[1:3]]
+    assert len(times) > 2 and times == sorted(times)
+    assert_same_rows(tuples(read_web_archive(spark, folder)), set(tuples(fetches)))
+
+
+@pytest.mark.parametrize(
+    ("fetch_id", "days"), [(7, [1, 2]), (None, [1, 2]), (None, [1, 1]), (7, [1] * 2000)]
+)
+def test_a_repeated_id_is_written_once_and_crowds_no_task(spark, tmp_path, fetch_id, days):
+    log = [{"fetch_id": fetch_id, "url": "u", "host": "h", "fetched_at": day(n)} for n in days]
+    fetches = Tables(spark, write_tables(tmp_path, 2, site_fetches=log))["site_fetches"]
+    folder = str(tmp_path / "archive")
+    sent = stage_total(spark, "shuffleWriteRecords", lambda: write_web_archive(fetches, folder))
+    assert sent < 20
+    assert tuples(read_web_archive(spark, folder).select("fetch_id")) == [(fetch_id,)]
+
+
 def test_many_tasks_read_one_file(spark, sample_dir, tmp_path):
     fetches = Tables(spark, sample_dir)["site_fetches"]
     write_web_archive(fetches, str(tmp_path / "parts"))
