@@ -92,11 +92,15 @@ def directory_run(
         return listing.withColumns({"row_id": F.col("row_id") + last_id, "saved_at": F.lit(moment)})
 
     with Run("builds", tables, folder, saved_at=load, backdated=backdated, state=state) as run:
-        store.upsert(load, built)
+        is_new = store.upsert(load, built)
         rows = store.read_load(load)
         history.merge_runs(history.stored_directory(rows, f"{folder}/directory"), load, rows)
         run.table("changes", lambda: history.snapshot_diff(store.read()))
-        added = rows.where(progress.WEBSITES_ADDED["websites_added"]).count()
+        if is_new:
+            added = run.counts("websites")["websites_added"]
+        else:
+            # A run that is stored already skips the stage that counts its websites.
+            added = rows.where(progress.WEBSITES_ADDED["websites_added"]).count()
         run.report(saved_at=moment.isoformat(), websites_added=added)
     return store.read().select("saved_at", *_LISTING, "platform", "found_by")
 

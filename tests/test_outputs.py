@@ -13,6 +13,7 @@ from shopdex.listings import history as listing_history
 from shopdex.plans import build, enrich, harvest, history, ingest, listings, search
 from shopdex.reports import ledger
 from shopdex.sources import runs
+from shopdex.sources.keyed_table import KeyedTable
 from shopdex.sources.runs import current_report, current_table
 from shopdex.sources.tables import LISTING_COLUMNS, Tables
 from tests.awkward_tables import awkward_tables
@@ -287,6 +288,29 @@ def test_scheduled_runs_build_on_their_own_output(spark, tmp_path, out_dir, monk
     assert_same_rows(tuples(shops.select("place.name", "active")), expected)
 
 
+def test_a_new_run_reports_added_websites_without_a_recount(spark, tmp_path, out_dir, monkeypatch):
+    # The shops are made up. One line is null, and every element and hit comes twice.
+    shown = ("Fern", "12 Elm St, Dell, NY", None, "Moss", "14 Elm St, Dell, NY")
+    elements = [(0, 1, "p", line) for line in shown]
+    hits = [("Fern Dell New York cannabis", day(1), "new", 1, "https://fern.example")]
+    data_dir = write_tables(
+        tmp_path,
+        finder_captures=numbered("capture_id", "url captured_at", [("f", day(1))]),
+        finder_elements=numbered("pos", "capture_id frame_no tag line", elements) * 2,
+        search_hits=numbered("search_id", "query_text searched_at layout pos href", hits) * 2,
+    )
+
+    def reported():
+        build.directory_run(spark, data_dir, "2025-04-01", out_dir, state="NY")
+        report = current_report(spark, f"{out_dir}/directory_run", "builds")
+        return report["figures"]["websites_added"]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read_load", lambda store, _: store.read().limit(0))
+        assert reported() == 1
+    assert reported() == 1
+
+
 def test_stored_runs_are_read_back_without_a_shuffle(spark, tmp_path, out_dir):
     elements = [(0, 1, "p", line) for line in ("Fern", "12 Elm St, Dell, NJ")]
     data_dir = write_tables(
